@@ -1,0 +1,151 @@
+"""The few layers that the networks share. They run inside training and scoring tasks.
+
+A layer returns its output and a ``backward`` function, which takes the gradient of that output, stores
+the gradients of the layer's own weights and returns the gradient of its input. Sequences lie end to
+end, one token per row, with their ``lengths`` beside them, so nothing is spent on padding.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+from lexmill.models.training import Weights
+
+Backward = Callable[[np.ndarray, Weights], np.ndarray | None]
+Layer = tuple[np.ndarray, Backward]
+
+
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def cross_entropy(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray | float = 1.0) -> tuple[float, np.ndarray]:
+    """The weighted mean loss and its gradient with respect to the logits."""
+    rows, errors = np.arange(len(labels)), softmax(logits)
+    loss = float(np.mean(-weight * np.log(errors[rows, labels] + 1e-12)))
+    errors[rows, labels] -= 1
+    return loss, errors * np.asarray(weight / len(labels), logits.dtype).reshape(-1, 1)
+
+
+def back_propagate(gradient: np.ndarray, steps: list[Backward]) -> Weights:
+    gradients: Weights = {}
+    for backward in reversed(steps):
+        gradient = backward(gradient, gradients)
+    return gradients
+
+
+def random_matrix(rng: np.random.Generator, rows: int, columns: int) -> np.ndarray:
+    """Glorot initialization."""
+    return (rng.uniform(-1, 1, (rows, columns)) * np.sqrt(6 / (rows + columns))).astype(np.float32)
+
+
+def dense_weights(rng: np.random.Generator, name: str, inputs: int, outputs: int) -> Weights:
+    return {f"{name}.kernel": random_matrix(rng, inputs, outputs), f"{name}.bias": np.zeros(outputs, np.float32)}
+
+
+def dense(weights: Weights, name: str, x: np.ndarray, relu: bool = False) -> Layer:
+    kernel = weights[f"{name}.kernel"]
+    y = x @ kernel + weights[f"{name}.bias"]
+
+    def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
+        gradient = gradient * (y > 0) if relu else gradient
+        gradients[f"{name}.kernel"], gradients[f"{name}.bias"] = x.T @ gradient, gradient.sum(axis=0)
+        return gradient @ kernel.T
+
+    return (np.maximum(y, 0) if relu else y), backward
+
+
+def embedding(weights: Weights, name: str, ids: np.ndarray) -> Layer:
+    table = weights[name]
+
+    def backward(gradient: np.ndarray, gradients: Weights) -> None:
+        gradients[name] = np.stack([np.bincount(ids, component, len(table)) for component in gradient.T], axis=1)
+
+    return table[ids], backward
+
+
+def gru_weights(rng: np.random.Generator, name: str, inputs: int, units: int) -> Weights:
+    return dense_weights(rng, name, inputs, 3 * units) | {f"{name}.recurrent": random_matrix(rng, units, 3 * units)}
+
+
+def gru_step(recurrent: np.ndarray, projected: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """One step of a gated recurrent unit (Cho et al., 2014): the next state, and what its gradient needs."""
+    units = state.shape[1]
+    recalled = state @ recurrent
+    gates = logistic(projected[:, : 2 * units] + recalled[:, : 2 * units])
+    keep, reset, memory = gates[:, :units], gates[:, units:], recalled[:, 2 * units :]
+    candidate = np.tanh(projected[:, 2 * units :] + reset * memory)
+    return candidate + keep * (state - candidate), (state, keep, reset, memory, candidate)
+
+
+def gru(weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray, reverse: bool = False) -> Layer:
+    """The state after each token. Sequences are taken longest first, so the running ones form a prefix."""
+    recurrent = weights[f"{name}.recurrent"]
+    projected, project_backward = dense(weights, name, x)
+    order, ends = np.argsort(-lengths, kind="stable"), np.cumsum(lengths)
+    firsts, direction = ((ends - 1)[order], -1) if reverse else ((ends - lengths)[order], 1)
+    states = np.empty((len(x), len(recurrent)), projected.dtype)
+    state, history = np.zeros((len(lengths), len(recurrent)), projected.dtype), []
+    for step in range(lengths.max(initial=0)):
+        rows = firsts[: np.count_nonzero(lengths > step)] + direction * step
+        state, saved = gru_step(recurrent, projected[rows], state[: len(rows)])
+        states[rows] = state
+        history.append((rows, saved))
+
+    def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
+        of_projected, of_recurrent = np.empty_like(projected), np.zeros_like(recurrent)
+        carried = np.zeros((len(lengths), len(recurrent)), projected.dtype)
+        for rows, (before, keep, reset, memory, candidate) in reversed(history):
+            of_state = gradient[rows] + carried[: len(rows)]
+            of_candidate = of_state * (1 - keep) * (1 - candidate**2)
+            of_gates = [of_state * (before - candidate) * keep * (1 - keep), of_candidate * memory * reset * (1 - reset)]
+            of_projected[rows] = np.hstack([*of_gates, of_candidate])
+            of_recalled = np.hstack([*of_gates, of_candidate * reset])
+            of_recurrent += before.T @ of_recalled
+            carried[: len(rows)] = of_state * keep + of_recalled @ recurrent.T
+        gradients[f"{name}.recurrent"] = of_recurrent
+        return project_backward(of_projected, gradients)
+
+    return states, backward
+
+
+def two_way_gru_weights(rng: np.random.Generator, inputs: int, units: int) -> Weights:
+    return gru_weights(rng, "onward", inputs, units) | gru_weights(rng, "reverse", inputs, units)
+
+
+def two_way_gru(weights: Weights, x: np.ndarray, lengths: np.ndarray) -> Layer:
+    onward, onward_backward = gru(weights, "onward", x, lengths)
+    reverse, reverse_backward = gru(weights, "reverse", x, lengths, reverse=True)
+
+    def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
+        left, right = np.hsplit(gradient, 2)
+        return onward_backward(left, gradients) + reverse_backward(right, gradients)
+
+    return np.hstack([onward, reverse]), backward
+
+
+def max_pool(x: np.ndarray, lengths: np.ndarray) -> Layer:
+    """Each sequence's component-wise maximum. No sequence may be empty."""
+    pooled = np.maximum.reduceat(x, np.cumsum(lengths) - lengths)
+    return pooled, lambda gradient, _: np.repeat(gradient, lengths, axis=0) * (x == np.repeat(pooled, lengths, axis=0))
+
+
+def attention_pool(weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray) -> Layer:
+    """Each sequence's mean, with a token weighing ``exp(tanh(x . kernel + bias))``. None may be empty."""
+    starts = np.cumsum(lengths) - lengths
+    scores, score_backward = dense(weights, name, x)
+    odds = np.exp(np.tanh(scores))
+    shares = odds / np.repeat(np.add.reduceat(odds, starts), lengths, axis=0)
+    pooled = np.add.reduceat(shares * x, starts)
+
+    def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
+        per_token = np.repeat(gradient, lengths, axis=0)
+        gain = (per_token * (x - np.repeat(pooled, lengths, axis=0))).sum(axis=1, keepdims=True)
+        return shares * per_token + score_backward(gain * shares * (1 - np.tanh(scores) ** 2), gradients)
+
+    return pooled, backward

@@ -1,0 +1,202 @@
+"""Data-parallel training of small networks that MLlib does not offer.
+
+The examples are shuffled once and dealt into waves, and each wave into replicas. In a wave every
+replica runs Adam over its own share, starting from the same weights, and their changes are then
+averaged (McDonald, Hall and Mann, 2010). A wave has a bounded size, so replicas never drift far apart
+however large the data is. No task holds more than one Arrow batch, only weights are collected, and a
+lost task is simply run again.
+"""
+
+import logging
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lexmill.functions.randomness import random_key
+from lexmill.plans.arrays import PARTIAL_SUM, partial_sum, sum_parts, to_lists
+from lexmill.plans.staging import checkpoint, scratch_path, stage
+from lexmill.sources.folders import VersionedFolder
+
+logger = logging.getLogger(__name__)
+
+Weights = dict[str, np.ndarray]
+
+# A replica with fewer steps per wave learns too little to be worth averaging; with more, it drifts.
+_FEWEST_STEPS, _MOST_STEPS = 40, 2_000
+_MAX_GRADIENT_NORM = 5.0
+
+
+class Network(Protocol):
+    """The architecture of a model. Its methods run inside tasks, on Arrow batches of examples."""
+
+    prediction_type: str
+
+    def initial_weights(self, rng: np.random.Generator) -> Weights: ...
+
+    def gradients(self, weights: Weights, batch: pa.RecordBatch, rng: np.random.Generator) -> tuple[float, Weights]:
+        """The batch's mean loss and its gradient."""
+
+    def predict(self, weights: Weights, batch: pa.RecordBatch) -> pa.Array:
+        """One value of ``prediction_type`` per example."""
+
+
+class Epoch(NamedTuple):
+    number: int
+    weights: Weights
+    loss: float
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Runs epochs of a network over examples that are already laid out in shared storage."""
+
+    network: Network
+    waves: Sequence[DataFrame]
+    replicas: int
+    batch_size: int
+    seed: int
+
+    @classmethod
+    def over(cls, network: Network, examples: DataFrame, ids: Sequence[str], batch_size: int, seed: int = 0) -> "Trainer":
+        spark, staged = examples.sparkSession, stage(examples)
+        if staged.rows == 0:
+            raise ValueError("There are no examples to train on.")
+        steps = math.ceil(staged.rows / batch_size)
+        replicas = max(1, min(spark.sparkContext.defaultParallelism, steps // _FEWEST_STEPS))
+        count = math.ceil(steps / (replicas * _MOST_STEPS))
+        order = random_key(seed, *ids)
+
+        def deal(wave: DataFrame) -> DataFrame:
+            return wave.repartition(replicas, order).sortWithinPartitions(order).drop(*ids)
+
+        if count == 1:
+            return cls(network, [checkpoint(deal(staged.frame))], replicas, batch_size, seed)
+        folder = scratch_path(spark, "waves")
+        staged.frame.withColumn("wave", F.pmod(order, F.lit(count))).write.partitionBy("wave").parquet(folder)
+        waves = [deal(spark.read.schema(examples.schema).parquet(f"{folder}/wave={wave}")) for wave in range(count)]
+        return cls(network, waves, replicas, batch_size, seed)
+
+    def start(self) -> Epoch:
+        """The untrained network, as epoch 0."""
+        return Epoch(0, self.network.initial_weights(np.random.default_rng(self.seed)), math.inf)
+
+    def epochs(self, count: int, learning_rate: float, after: Epoch | None = None) -> Iterator[Epoch]:
+        """Run ``count`` epochs, from scratch or continuing ``after`` an earlier one."""
+        epoch = after or self.start()
+        for _ in range(count):
+            yield (epoch := self.next_epoch(epoch, learning_rate))
+
+    def next_epoch(self, last: Epoch, learning_rate: float) -> Epoch:
+        """One pass over all examples."""
+        weights, seen, loss = last.weights, 0.0, 0.0
+        for index, wave in enumerate(self.waves):
+            replica = _Replica(self.network, weights, self.batch_size, learning_rate, (self.seed, last.number, index))
+            summed = sum_parts(wave.mapInArrow(replica.train, PARTIAL_SUM), self.replicas)
+            seen, loss = seen + summed[0], loss + summed[1]
+            weights = _unflatten(_flatten(weights, weights) + (summed[2:] / summed[0]).astype(np.float32), weights)
+        logger.info("Epoch %d: training loss %.4f", last.number + 1, loss / seen)
+        return Epoch(last.number + 1, weights, float(loss / seen))
+
+    def improvements(
+        self, validation_loss: Callable[[Weights], float], most_epochs: int, learning_rate: float, patience: int = 2
+    ) -> Iterator[Epoch]:
+        """The epochs that beat all earlier ones. A miss lowers the rate, and ``patience`` in a row stop."""
+        epoch, best, misses = self.start(), math.inf, 0
+        while epoch.number < most_epochs and misses < patience:
+            epoch = self.next_epoch(epoch, learning_rate)
+            loss = validation_loss(epoch.weights)
+            logger.info("Epoch %d: validation loss %.4f", epoch.number, loss)
+            if loss < best:
+                best, misses = loss, 0
+                yield epoch
+            else:
+                learning_rate, misses = learning_rate * 0.6, misses + 1
+
+
+@dataclass(frozen=True)
+class _Replica:
+    network: Network
+    weights: Weights
+    batch_size: int
+    learning_rate: float
+    seed: tuple[int, ...]
+
+    def train(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Run Adam (Kingma and Ba, 2015); emit the example count, and the loss and weight change times it."""
+        part = TaskContext.get().partitionId()
+        rng = np.random.default_rng([*self.seed, part])
+        start = _flatten(self.weights, self.weights)
+        flat, mean, variance = start.copy(), np.zeros_like(start), np.zeros_like(start)
+        weights, seen, total_loss = _unflatten(flat, self.weights), 0, 0.0
+        for step, batch in enumerate(self._minibatches(batches, rng), start=1):
+            loss, gradients = self.network.gradients(weights, batch, rng)
+            gradient = _flatten(gradients, weights)
+            gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
+            mean += 0.1 * (gradient - mean)
+            variance += 0.001 * (gradient**2 - variance)
+            flat -= self.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(variance) + 1e-7)
+            seen, total_loss = seen + len(batch), total_loss + loss * len(batch)
+        yield from partial_sum(part, np.concatenate([[seen, total_loss], (flat - start) * seen])).to_batches()
+
+    def _minibatches(self, batches: Iterator[pa.RecordBatch], rng: np.random.Generator) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in np.array_split(rng.permutation(len(batch)), math.ceil(len(batch) / self.batch_size)):
+                yield batch.take(rows)
+
+
+def _flatten(arrays: Weights, like: Weights) -> np.ndarray:
+    return np.concatenate([arrays[name].ravel() for name in like], dtype=np.float32)
+
+
+def _unflatten(flat: np.ndarray, like: Weights) -> Weights:
+    """Views into ``flat`` with the names and shapes of ``like``."""
+    pieces = np.split(flat, np.cumsum([array.size for array in like.values()])[:-1])
+    return {name: piece.reshape(array.shape) for (name, array), piece in zip(like.items(), pieces)}
+
+
+def predict(network: Network, weights: Weights, examples: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
+    """The columns in ``keep`` and the network's prediction for every example."""
+    return predict_each(network, [weights], examples, keep, into).withColumn(into, F.get(into, 0))
+
+
+def predict_each(network: Network, versions: Sequence[Weights], examples: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
+    """Like ``predict`` for several sets of weights in one pass, giving an array with a value for each."""
+    added = StructType.fromDDL(f"{into} array<{network.prediction_type}>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_version = pa.concat_arrays([network.predict(weights, batch) for weights in versions])
+            by_example = by_version.take(np.arange(len(by_version)).reshape(len(versions), -1).T.ravel())
+            yield batch.select(keep).append_column(into, to_lists(by_example, np.full(len(batch), len(versions))))
+
+    return examples.mapInArrow(run, StructType([*examples.select(*keep).schema, *added]))
+
+
+class Checkpoints:
+    """The saved epochs of one network. Each is a Parquet table with a row per weight array."""
+
+    _SCHEMA = "name string, shape array<bigint>, values array<float>"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = VersionedFolder(spark, path)
+
+    def save(self, epoch: Epoch) -> "Checkpoints":
+        arrays = epoch.weights.values()
+        rows = {"name": list(epoch.weights), "shape": [a.shape for a in arrays], "values": [a.ravel() for a in arrays]}
+        with self.folder.new_version(f"epoch-{epoch.number}") as path:
+            self.folder.spark.createDataFrame(pa.table(rows), self._SCHEMA).coalesce(1).write.parquet(path)
+        return self
+
+    def latest(self) -> Epoch:
+        path = self.folder.latest()
+        rows = zip(*self.folder.spark.read.schema(self._SCHEMA).parquet(path).toArrow().columns)
+        weights = {name.as_py(): values.values.to_numpy().reshape(shape.as_py()) for name, shape, values in rows}
+        return Epoch(int(path.rpartition("-")[2]), weights, math.nan)
