@@ -30,6 +30,7 @@ from lexmill.plans.staging import Measured, measure, stage
 # MLlib keeps a model's coefficients in one array. Terms beyond this many share slots; none is dropped.
 MAX_FEATURES = 2**24
 _TRAINING_BYTES_PER_TASK = 8 * 2**20
+_ANCHOR_WEIGHT, _ANCHOR_SQUARES = 1e-14, 20.0
 
 CLEANING_PRESETS = {
     "plain_words": lambda text, _: presets.plain_words(text),
@@ -203,7 +204,7 @@ class LinearClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIte
     kind = _param("kind", "svm or logistic")
     cost = _param("cost", "the weight C of the loss against the L2 penalty")
 
-    def __init__(self, kind: str = "logistic", cost: float = 1.0, maxIter: int = 30, **params):
+    def __init__(self, kind: str = "logistic", cost: float = 1.0, maxIter: int = 20, **params):
         super().__init__(kind=kind, cost=cost, maxIter=maxIter, **params)
 
     def _fit(self, dataset: DataFrame) -> Model:
@@ -218,19 +219,34 @@ class LinearClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIte
         return stage(dataset.select(self.getLabelCol(), self.getFeaturesCol()))
 
     def _fit_staged(self, examples: Measured) -> Model:
-        kind, label, frame = self.getOrDefault("kind"), self.getLabelCol(), for_iterating(examples)
+        kind, cost, label = self.getOrDefault("kind"), self.getOrDefault("cost"), self.getLabelCol()
+        weighted = for_iterating(Measured(self._with_anchor(examples.frame), examples.rows, examples.bytes))
         if kind == "svm":
             # Declaring both classes lets the fit go on when the examples hold only one.
-            frame = frame.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
+            weighted = weighted.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
         estimator = {"svm": LinearSVC, "logistic": LogisticRegression}[kind](
             featuresCol=self.getFeaturesCol(),
             labelCol=label,
-            regParam=1 / (self.getOrDefault("cost") * examples.rows),
+            weightCol="weight",
+            regParam=1 / (cost * examples.rows),
             standardization=False,
             maxIter=self.getMaxIter(),
             tol=1e-4,
         )
-        return estimator.fit(frame)
+        return estimator.fit(weighted)
+
+    def _with_anchor(self, examples: DataFrame) -> DataFrame:
+        """Add ``weight``, and one example of negligible weight that is huge in every feature.
+
+        MLlib always optimizes over features divided by their deviation. That blows up the penalty on
+        rare terms, and the optimizer then stalls far from the optimum. The extra example leaves the loss
+        as it is but puts a floor under every deviation, so some twenty iterations reach the optimum.
+        """
+        label, features = examples.first()
+        value = math.sqrt(_ANCHOR_SQUARES * max(1.0, 1 / self.getOrDefault("cost")) / _ANCHOR_WEIGHT)
+        huge = array_to_vector(F.array_repeat(F.col("id") + value, features.size))
+        anchor = examples.sparkSession.range(1, numPartitions=1).select(F.lit(label), huge, F.lit(_ANCHOR_WEIGHT))
+        return examples.withColumn("weight", F.lit(1.0)).union(anchor)
 
 
 class DenseNetwork(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter):

@@ -106,7 +106,7 @@ class EntityTagger(_ContextTagger):
         return {basis: F.concat_ws(" ", *map(or_empty, columns)) for basis, columns in parts.items()}
 
     @staticmethod
-    def token_rows(sentences: DataFrame, keep: Sequence[str], gold: Column) -> DataFrame:
+    def token_rows(sentences: DataFrame, keep: Sequence[str], gold: Column | None = None) -> DataFrame:
         """One row per element of ``tokens``, with its ``position``, its neighbours and its entry in ``gold``."""
 
         def shifted(array: str, by: int) -> Column:
@@ -120,7 +120,7 @@ class EntityTagger(_ContextTagger):
             "shape_before": shifted("shapes", -1),
             "shape_two_before": shifted("shapes", -2),
             "shape_after": shifted("shapes", 1),
-            "gold": F.coalesce(gold, F.array()),
+            "gold": F.coalesce(F.lit(gold), F.array().cast("array<string>")),
         }
         zipped = F.arrays_zip(*(array.alias(name) for name, array in neighbours.items()))
         shaped = sentences.withColumn("shapes", F.transform("tokens", word_shape))

@@ -29,8 +29,8 @@ logger = logging.getLogger(__name__)
 
 Weights = dict[str, np.ndarray]
 
-# A replica with fewer steps per wave learns too little to be worth averaging; with more, it drifts.
-_FEWEST_STEPS, _MOST_STEPS = 40, 2_000
+# A replica with fewer steps than this learns too little to be worth averaging.
+_FEWEST_STEPS = 40
 _MAX_GRADIENT_NORM = 5.0
 
 
@@ -65,13 +65,14 @@ class Trainer:
     seed: int
 
     @classmethod
-    def over(cls, network: Network, examples: DataFrame, ids: Sequence[str], batch_size: int, seed: int = 0) -> "Trainer":
+    def over(cls, network: Network, examples: DataFrame, ids: Sequence[str], batch_size: int, seed: int = 0, steps_per_wave: int = 2_000) -> "Trainer":
+        """Shuffle the examples by their ``ids`` and lay them out, with up to one replica per core."""
         spark, staged = examples.sparkSession, stage(examples)
         if staged.rows == 0:
             raise ValueError("There are no examples to train on.")
         steps = math.ceil(staged.rows / batch_size)
         replicas = max(1, min(spark.sparkContext.defaultParallelism, steps // _FEWEST_STEPS))
-        count = math.ceil(steps / (replicas * _MOST_STEPS))
+        count = math.ceil(steps / (replicas * steps_per_wave))
         order = random_key(seed, *ids)
 
         def deal(wave: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def match_gazetteer(lines: DataFrame, ids: Sequence[str], tokens: str, gazetteer
 
     places = lines.select(*ids, tokens, F.posexplode_outer(tokens).alias("start", "opening"))
     places = places.select(*ids, "start", "opening", F.slice(tokens, F.col("start") + 1, longest).alias("ahead"))
-    phrases = lookup(places, Measured(openings, names.rows, names.bytes), "opening").select(
+    opened = lookup(places, Measured(openings, names.rows, names.bytes), "opening")
+    phrases = opened.where(F.col("length") <= F.array_size("ahead")).select(
         *ids,
         "start",
         (F.col("start") + F.col("length")).alias("end"),
