@@ -88,7 +88,8 @@ def _strip_verb_ending(word: Column) -> Column:
 def swedish_stem(word: ColumnOrName) -> Column:
     """The classic Snowball stem of a lower-case Swedish word."""
     # Endings only count behind the first consonant after a vowel, and behind the third letter.
-    protected = F.regexp_extract(word, f"^(?:.{{3,}}?(?<=[{_SWEDISH_VOWELS}][^{_SWEDISH_VOWELS}].?)|.*)", 0)
+    vowel, consonant = f"[{_SWEDISH_VOWELS}]", f"[^{_SWEDISH_VOWELS}]"
+    protected = F.regexp_extract(word, f"^(?:{vowel}{consonant}.|{consonant}*{vowel}+{consonant}|.*)", 0)
 
     def strip_endings(head: Column) -> Column:
         tail = F.substr(word, F.length(head) + 1)

@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

@@ -31,11 +31,13 @@ class MergeTable:
         self.folder = VersionedFolder(initial.sparkSession, path)
         self._initial, self._keys, self._merge, self._compact_every = initial, keys, merge, compact_every
 
+    def holds(self, batch: str) -> bool:
+        return any(version.label == f"batch-{batch}" for version in self.folder.versions())
+
     def add(self, changes: DataFrame, batch: str) -> None:
         """Store a batch of changes, unless a batch of that name is stored already."""
-        label = f"batch-{batch}"
-        if all(version.label != label for version in self.folder.versions()):
-            self._write(label, self._merge(changes))
+        if not self.holds(batch):
+            self._write(f"batch-{batch}", self._merge(changes))
         if len(self._live_versions()[1]) >= self._compact_every:
             self.compact()
 

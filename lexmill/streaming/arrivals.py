@@ -46,7 +46,7 @@ class StreamedTable:
         reader = self.spark.readStream.schema(TABLES[self.source].schema).option("maxFilesPerTrigger", files_per_batch)
         writer = (
             self.prepare(reader.parquet(folder))
-            .writeStream.foreachBatch(lambda batch, batch_id: self.table.add(self.changes(batch), str(batch_id)))
+            .writeStream.foreachBatch(self._store)
             .option("checkpointLocation", f"{self.table.folder.path}/_checkpoint")
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
@@ -55,3 +55,10 @@ class StreamedTable:
         """Take in every file that has arrived since the last run, and return the result."""
         self.follow(folder, files_per_batch).awaitTermination()
         return self.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.holds(str(batch_id)):
+            # The stream's own state advances only when the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.add(self.changes(batch), str(batch_id))
