@@ -12,7 +12,6 @@ from lexmill.models.taggers import OUTSIDE, EntityTagger, WordClassTagger, is_an
 from lexmill.operators import entities, splits
 from lexmill.operators.metrics import tagging_scores
 from lexmill.operators.segmentation import locate_sentences, locate_tokens, with_token_ends
-from lexmill.plans.staging import checkpoint
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
 from lexmill.sources.word_lists import word_list

@@ -9,7 +9,7 @@ from lexmill.functions.stemming import porter_stem, swedish_stem
 from lexmill.functions.tokens import Analyzer, tokenize, without
 from lexmill.jobs import inputs
 from lexmill.operators.conflation import conflate, count_changes, stem_groups, stem_table
-from lexmill.operators.posts import search
+from lexmill.operators.posts import matches
 from lexmill.plans.staging import checkpoint, measure
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
@@ -100,7 +100,7 @@ def _lemmatize(documents: DataFrame, id_column: str, data_dir: str, into: str) -
 def stem_groups_swedish(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Group the words of Swedish posts by stem, and write the posts as stems to ``stemmed_posts``."""
     forms = Analyzer(pattern=LETTER_RUNS, stop_words=stop_words(spark, data_dir, "sv"))
-    swedish = search(inputs.posts(spark, data_dir), language="sv").where(F.isnotnull("tweet"))
+    swedish = inputs.posts(spark, data_dir, where=matches(language="sv") & F.isnotnull("tweet"))
     posts = checkpoint(swedish.select("post_id", forms("tweet").alias("stems")))
     stems = stem_table(posts, "stems", swedish_stem)
     with job_output(spark, output_dir) as output:

@@ -7,10 +7,9 @@ from lexmill.functions.tokens import Analyzer, tokenize
 from lexmill.jobs import inputs
 from lexmill.operators import embeddings
 from lexmill.operators.cooccurrence import learn_word_vectors, neighbour_probabilities
-from lexmill.sources.files import read_numbered_lines
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
-from lexmill.sources.word_vectors import DIMENSION, parse_word_vectors
+from lexmill.sources.word_vectors import DIMENSION
 
 # A fixed attention query, for when no trained one is at hand.
 DEFAULT_ATTENTION = tuple((component % 7 - 3) / 10 for component in range(DIMENSION))
@@ -24,7 +23,7 @@ def build_embedding_matrix(
     Vectors come from the text file ``vector_file``, or from the data folder without one. Words that have
     none get random vectors with the same mean and spread.
     """
-    vectors = parse_word_vectors(read_numbered_lines(spark, vector_file)) if vector_file else inputs.word_vectors(spark, data_dir)
+    vectors = inputs.word_vectors(spark, data_dir, vector_file)
     matrix = embeddings.embedding_matrix(inputs.word_index(inputs.questions(spark, data_dir)), vectors, seed)
     with job_output(spark, output_dir) as output:
         return output.table("embedding_matrix", matrix)

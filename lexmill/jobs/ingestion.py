@@ -6,27 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.jobs import inputs
+from lexmill.operators.segmentation import split_lines
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import scratch_path
 from lexmill.sources.label_lines import label_line, write_label_lines
 from lexmill.sources.merge_table import MergeTable
 from lexmill.sources.outputs import job_output
-from lexmill.sources.questions import TRAIN_FIELDS, delivered_records
+from lexmill.sources.questions import TRAIN_SCHEMA, delivered_records, read_deliveries
 from lexmill.sources.reviews import labelled_reviews
 from lexmill.sources.tables import read_corpus, read_table
 
 
-def ingest_question_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Read delivered question CSV files into the table ``questions``.
+def ingest_question_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_dir: str | None = None,
+    test_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Read delivered question CSV files into the table ``records``, and return the valid ones.
 
-    A record with the wrong number of fields, no qid or a bad target goes to the table ``rejected`` with
-    its path and the reason, so that the sender can be told. Raw deliveries need a ``train`` folder;
-    ``test`` is optional.
+    A record with the wrong number of fields, no qid or a bad target is quarantined in the partition
+    ``status=rejected`` with its path, its raw text and the reason. The files are those of the data
+    folder, or those of ``train_dir`` and the optional ``test_dir``.
     """
-    records = delivered_records(read_corpus(spark, data_dir, "question_files"))
+    if train_dir or test_dir:
+        files = read_deliveries(spark, train_dir, test_dir)
+    else:
+        files = read_corpus(spark, data_dir, "question_files")
+    rejected = F.isnotnull("reason")
+    records = delivered_records(files).withColumns(
+        {"record": F.when(rejected, F.col("record")), "status": F.when(rejected, "rejected").otherwise("valid")}
+    )
     with job_output(spark, output_dir) as output:
-        output.table("rejected", records.where(F.isnotnull("reason")).select("path", "record_no", "record", "reason"))
-        return output.table("questions", records.where(F.isnull("reason")).select("path", *TRAIN_FIELDS))
+        stored = output.table("records", records, partition_by=["status"])
+    return stored.where(F.col("status") == "valid").select("path", *TRAIN_SCHEMA.names)
 
 
 def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
@@ -38,17 +53,17 @@ def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir:
     """
     origin = ["received_at", "path", "record_no"]
     records = delivered_records(read_corpus(spark, data_dir, "question_files"))
-    changes = records.where(F.isnull("reason")).select(*TRAIN_FIELDS, *origin)
+    changes = records.where(F.isnull("reason")).select(*TRAIN_SCHEMA.names, *origin)
     no_origin = (F.lit(None).cast(changes.schema[name].dataType).alias(name) for name in origin)
 
     def keep_latest(versions: DataFrame) -> DataFrame:
         return top_per_group(versions, ["qid"], [F.desc(name) for name in origin], 1).drop("rank")
 
-    initial = read_table(spark, data_dir, "questions").select(*TRAIN_FIELDS, *no_origin)
-    table = MergeTable(table_dir or scratch_path(spark, "questions"), initial, ["qid"], keep_latest)
+    initial = read_table(spark, data_dir, "questions").select(*TRAIN_SCHEMA.names, *no_origin)
+    table = MergeTable(spark, table_dir or scratch_path(spark, "questions"), initial.schema, ["qid"], keep_latest, initial)
     table.add(changes, uuid.uuid4().hex)
     table.compact()
-    return table.read().select(*TRAIN_FIELDS, F.col("path").alias("source_path"))
+    return table.read().select(*TRAIN_SCHEMA.names, F.col("path").alias("source_path"))
 
 
 def load_review_folders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -58,24 +73,25 @@ def load_review_folders(spark: SparkSession, data_dir: str, *, output_dir: str |
         return output.table("reviews", reviews, partition_by=["split"])
 
 
-def load_word_vectors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_word_vectors(spark: SparkSession, data_dir: str, *, vector_file: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Parse a pretrained word-vector text file into the table ``vectors``, leaving out malformed lines."""
     with job_output(spark, output_dir) as output:
-        return output.table("vectors", inputs.word_vectors(spark, data_dir))
+        return output.table("vectors", inputs.word_vectors(spark, data_dir, vector_file))
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn whole text files into their non-blank lines, numbered from 0 within each file."""
-    return inputs.report_lines(spark, data_dir)
+    return split_lines(read_corpus(spark, data_dir, "text_files"), ["file_id"], "content")
 
 
 def export_label_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the labelled questions as ``__label__`` lines: the first 80% to ``train``, the rest to ``test``.
+    """Write the labelled questions as ``__label__`` lines, for tools that train on that format.
 
+    The first 80% go to ``lines/split=train`` and the rest to ``lines/split=test``.
     A rerun replaces the earlier export as the ``latest_output``, once it is complete.
     """
     split = inputs.questions_split_in_order(spark, data_dir)
     lines = split.select("qid", "split", label_line("target", "question_text").alias("line"))
     with job_output(spark, output_dir) as output:
-        write_label_lines(lines, output.folder)
+        write_label_lines(lines, output.path("lines"))
     return lines

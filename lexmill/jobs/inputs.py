@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.characters import BETWEEN_SPACES
+from lexmill.functions.expressions import ColumnOrName
 from lexmill.functions.tokens import tokenize
 from lexmill.operators.posts import latest_versions
-from lexmill.operators.segmentation import split_lines
+from lexmill.operators.segmentation import split_lines, split_pieces
 from lexmill.operators.splits import split_in_order
 from lexmill.operators.vocabulary import index_by_appearance
 from lexmill.plans.staging import Measured
+from lexmill.sources.files import read_numbered_lines
 from lexmill.sources.reviews import labelled_reviews
-from lexmill.sources.tables import read_corpus
+from lexmill.sources.tables import read_corpus, read_table, spread_if_small
 from lexmill.sources.word_vectors import parse_word_vectors, ranked_words
 
 TRAIN_SHARE = 0.8
@@ -20,6 +22,7 @@ SEED = 2
 WORD_ID_LIMIT = 250_000
 SEQUENCE_LENGTH = 80
 LINE_IDS = ["file_id", "line_no"]
+PIECE_IDS = ["file_id", "piece_no"]
 
 
 def is_labelled() -> Column:
@@ -58,9 +61,9 @@ def word_index(question_rows: DataFrame) -> Measured:
     return index_by_appearance(question_rows, question_words(), "row_no", first_id=1, max_terms=WORD_ID_LIMIT - 1)
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest fetch of every post."""
-    return latest_versions(read_corpus(spark, data_dir, "posts"))
+def posts(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The latest fetch of every post, or of those whose latest fetch meets a condition."""
+    return latest_versions(read_table(spark, data_dir, "posts"), where)
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +72,20 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines of the text files, identified by ``LINE_IDS``."""
-    return split_lines(read_corpus(spark, data_dir, "text_files"), ["file_id"], "content")
+    lines = split_lines(read_corpus(spark, data_dir, "text_files"), ["file_id"], "content")
+    return spread_if_small(lines, data_dir, "text_files", LINE_IDS)
 
 
-def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_word_vectors(read_corpus(spark, data_dir, "vector_lines"))
+def report_pieces(spark: SparkSession, data_dir: str, pattern: str, overlap: int, text: ColumnOrName = "content") -> DataFrame:
+    """The text files in pieces of bounded length that overlap by some tokens, identified by ``PIECE_IDS``."""
+    pieces = split_pieces(read_corpus(spark, data_dir, "text_files"), ["file_id"], text, pattern, overlap)
+    return spread_if_small(pieces, data_dir, "text_files", PIECE_IDS)
+
+
+def word_vectors(spark: SparkSession, data_dir: str, vector_file: str | None = None) -> DataFrame:
+    """The pretrained vectors of a text file, or without one those of the data folder."""
+    lines = read_numbered_lines(spark, vector_file) if vector_file else read_corpus(spark, data_dir, "vector_lines")
+    return parse_word_vectors(lines)
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.jobs import inputs
 from lexmill.operators import kneser_ney
 from lexmill.operators.generation import Sampler
 from lexmill.operators.language_models import (
@@ -53,10 +54,10 @@ def generate_words(spark: SparkSession, data_dir: str, *, order: int = 2, length
 
 
 def backoff_next_words(
-    spark: SparkSession, data_dir: str, *, top: int = 5, min_count: int = 2, min_successors: int = 3
+    spark: SparkSession, data_dir: str, *, order: int = 2, top: int = 5, min_count: int = 2, min_successors: int = 3
 ) -> DataFrame:
     """Predict each prompt's likeliest next words, even if its own words are rare or never seen."""
-    model = BackoffModel.fit(read_corpus(spark, data_dir, "text_files"), ["file_id"], "content", min_count=min_count)
+    model = BackoffModel.fit(inputs.report_pieces(spark, data_dir, WORD.pattern, order), inputs.PIECE_IDS, order, min_count)
     predicted = model.predict(_prompts(spark, data_dir), ["prompt_id"], "prompt", top, min_successors)
     return predicted.withColumnRenamed("next", "next_word")
 
@@ -73,7 +74,7 @@ def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transitions(spark: SparkSession, data_dir: str, unit: Unit, order: int) -> DataFrame:
-    return count_transitions(read_corpus(spark, data_dir, "text_files"), "content", unit, order)
+    return count_transitions(inputs.report_pieces(spark, data_dir, unit.pattern, order), unit, order)
 
 
 def _trigrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions import presets
 from lexmill.functions.characters import BETWEEN_WHITE_SPACE, WORDS
-from lexmill.functions.tokens import overlapping_pieces, tokenize, word_ngrams
+from lexmill.functions.tokens import tokenize, word_ngrams
 from lexmill.jobs import inputs
 from lexmill.operators import splits
 from lexmill.operators.profiling import approximate_profile, frequent_items, profile
@@ -29,9 +29,8 @@ def approx_frequent_bigrams(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.0005, max_error: float = 0.0001
 ) -> DataFrame:
     """Find the word pairs that make up at least ``min_share`` of the text files, without counting all pairs."""
-    pieces = F.explode(overlapping_pieces(F.lower("content"), WORDS, overlap=1)).alias("piece")
     bigrams = F.explode(word_ngrams(tokenize("piece", WORDS), 2, 2)).alias("bigram")
-    occurrences = read_corpus(spark, data_dir, "text_files").select(pieces).select(bigrams)
+    occurrences = inputs.report_pieces(spark, data_dir, WORDS, overlap=1, text=F.lower("content")).select(bigrams)
     return frequent_items(occurrences, "bigram", min_share, max_error)
 
 
@@ -52,4 +51,4 @@ def sample_documents(spark: SparkSession, data_dir: str, *, size: int = 5, seed:
     """Preview a corpus by its first documents and by as many random ones."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     previews = {"first": splits.preview(documents, "doc_id", size), "random": splits.preview(documents, "doc_id", size, seed)}
-    return splits.combine(previews).select(F.col("split").alias("mode"), "position", "doc_id", "text")
+    return splits.combine(previews, "mode")

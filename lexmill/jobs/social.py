@@ -12,7 +12,7 @@ from lexmill.jobs import inputs
 from lexmill.models.authors import AuthorModel
 from lexmill.operators import splits, weighting
 from lexmill.operators.metrics import classification_report
-from lexmill.operators.posts import keep_columns, search, tag_kind, tags
+from lexmill.operators.posts import keep_columns, matches, newest, tag_kind, tags
 from lexmill.operators.vocabulary import count_occurrences, term_cloud, term_statistics
 from lexmill.plans.lookups import lookup
 from lexmill.plans.staging import checkpoint
@@ -31,22 +31,23 @@ def search_posts(
     topic: str = "nätbruk",
     language: str = "sv",
     author: str = "vumneavi_live",
-    newest: int = 10,
+    limit: int = 10,
     columns: Sequence[str] = ("post_id", "username", "tweet", "stats.likes"),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run three searches over the stored posts and write each one's hits as CSV.
 
-    They find the newest posts on both the brand and the topic, all posts on the brand in one language,
+    They find the ``limit`` newest posts on both the brand and the topic, all posts on the brand in one language,
     and all posts by one author. Names in ``columns`` that the posts lack are ignored.
     """
-    posts = inputs.posts(spark, data_dir)
+    on_topic, in_language, by_author = matches([brand, topic]), matches([brand], language), matches(author=author)
+    posts = checkpoint(inputs.posts(spark, data_dir, where=by_author | in_language | on_topic))
     searches = {
-        "terms": search(posts, [brand, topic], limit=newest),
-        "language": search(posts, [brand], language=language),
-        "author": search(posts, author=author),
+        "terms": newest(posts.where(on_topic), limit),
+        "language": posts.where(in_language),
+        "author": posts.where(by_author),
     }
-    hits = checkpoint(keep_columns(splits.combine(searches).withColumnRenamed("split", "search"), ["search", *columns]))
+    hits = keep_columns(splits.combine(searches, "search"), ["search", *columns])
     with job_output(spark, output_dir) as output:
         output.csv("posts", hits, partition_by=["search"])
     return hits
@@ -56,7 +57,7 @@ def brand_perception_report(
     spark: SparkSession, data_dir: str, *, brand: str = "vörlex", language: str = "sv", output_dir: str | None = None
 ) -> DataFrame:
     """Rank the words, hashtags and mentions in posts about a brand, and write those posts as CSV."""
-    selected = checkpoint(search(inputs.posts(spark, data_dir), [brand], language).select("tweet", "username"))
+    selected = checkpoint(inputs.posts(spark, data_dir, where=matches([brand], language)).select("tweet", "username"))
     with job_output(spark, output_dir) as output:
         output.csv("posts", selected)
     words = Analyzer(pattern=LONG_LETTER_RUNS, stop_words=stop_words(spark, data_dir, language))

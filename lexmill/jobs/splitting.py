@@ -39,9 +39,9 @@ def shuffled_holdout_batches(
 
     Batches grow from 4 to 32 questions, which gives quick early steps and steadier late ones.
     """
-    shuffled, rows = splits.shuffle(_labelled(spark, data_dir).select("qid", "target"), ["qid"], seed)
-    trains = F.col("position") < splits.quota(rows, share)
-    return shuffled.withColumns(
+    shuffled = splits.shuffle(_labelled(spark, data_dir).select("qid", "target"), ["qid"], seed)
+    trains = F.col("position") < splits.quota(shuffled.rows, share)
+    return shuffled.frame.withColumns(
         {"split": F.when(trains, "train").otherwise("holdout"), "batch_no": F.when(trains, splits.growing_batch("position"))}
     )
 
@@ -65,7 +65,7 @@ def label_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         "target": _labelled(spark, data_dir).select(F.col("target").cast("string").alias("label")),
         "author": inputs.posts(spark, data_dir).select(F.col("username").alias("label")).dropna(),
     }
-    return splits.index_labels(splits.combine(tasks).withColumnRenamed("split", "task"), "label", by=["task"])
+    return splits.index_labels(splits.combine(tasks, "task"), "label", by=["task"])
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

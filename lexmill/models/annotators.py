@@ -17,7 +17,7 @@ from lexmill.models.training import Checkpoints, Epoch, Trainer, predict
 from lexmill.operators.embeddings import embedding_matrix
 from lexmill.operators.entities import match_gazetteer, with_mentions
 from lexmill.operators.sequences import encode
-from lexmill.operators.vocabulary import assign_ids, count_occurrences
+from lexmill.operators.vocabulary import index_by_frequency
 from lexmill.plans.lookups import lookup_elements
 from lexmill.plans.staging import Measured, checkpoint, measure
 
@@ -59,16 +59,14 @@ class NeuralAnnotator:
         if len(tags) > _MAX_ENTITY_TAGS:
             raise ValueError(f"The sentences hold more than {_MAX_ENTITY_TAGS} different entity tags.")
 
-        # Words seen once are read as unknown, which teaches the network what to do with unknown words.
-        repeated = count_occurrences(annotated, F.array_compact("tokens")).where(F.col("n") > 1)
-        vocabulary = assign_ids(repeated, [F.desc("n"), "term"], 1, MAX_FROZEN_VECTORS - 1)
+        vocabulary = index_by_frequency(annotated, F.array_compact("tokens"), 1, MAX_FROZEN_VECTORS - 1)
         matrix = checkpoint(embedding_matrix(vocabulary, vectors))
         network = RecurrentTagger(freeze_vectors(matrix), len(tags))
 
         tag_ids = F.transform("gold", lambda tag: F.array_position(constant(tags, "array<string>"), tag) - 1)
         inputs = _network_inputs(annotated, [id_column], word_classes, vocabulary, network.traits)
         examples = inputs.select(id_column, "token_ids", "trait_ids", tag_ids.alias("tag_ids"))
-        *_, last = Trainer.over(network, examples, [id_column], batch_size=16).epochs(epochs, learning_rate=0.01)
+        *_, last = Trainer.over(network, examples, [id_column], batch_size=32).epochs(epochs, learning_rate=0.01)
         return cls(word_classes, matrix, tags, last)
 
     def save(self, path: str) -> None:

@@ -118,7 +118,12 @@ def named_model(name: str) -> NamedModel:
 def fit(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
     """Like ``pipeline.fit``, but the first stage runs over the examples only once."""
     counter, counted = _count(pipeline, examples)
-    return PipelineModel([counter, *Pipeline(stages=pipeline.getStages()[1:]).fit(counted).stages])
+    return PipelineModel([*_flat_stages(counter), *_flat_stages(Pipeline(stages=pipeline.getStages()[1:]).fit(counted))])
+
+
+def _flat_stages(model: Transformer) -> list[Transformer]:
+    nested = isinstance(model, PipelineModel)
+    return [leaf for inner in model.stages for leaf in _flat_stages(inner)] if nested else [model]
 
 
 def fit_on_names(pipeline: Pipeline, examples: DataFrame, name_column: str) -> PipelineModel:

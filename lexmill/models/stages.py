@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
@@ -27,8 +27,6 @@ from lexmill.operators.sequences import encode
 from lexmill.operators.vocabulary import index_by_frequency
 from lexmill.plans.staging import Measured, measure, stage
 
-# MLlib keeps a model's coefficients in one array. Terms beyond this many share slots; none is dropped.
-MAX_FEATURES = 2**24
 _TRAINING_BYTES_PER_TASK = 8 * 2**20
 _ANCHOR_WEIGHT, _ANCHOR_SQUARES = 1e-14, 20.0
 
@@ -85,24 +83,29 @@ class TermExtractor(_Stage, Transformer, HasInputCol, HasOutputCol):
         return dataset.withColumn(self.getOutputCol(), analyze(or_empty(self.getInputCol())))
 
 
-class _HasIdCols(Params):
+class _CounterParams(HasInputCol, HasOutputCol):
     idCols = _param("idCols", "the columns that identify a row")
+    maxSlots = _param("maxSlots", "the largest size of the vectors")
 
 
-class TermCounter(_Stage, Estimator, HasInputCol, HasOutputCol, _HasIdCols):
-    """Like ``CountVectorizer``, but its vocabulary is a table and ties in it are ordered."""
+class TermCounter(_Stage, Estimator, _CounterParams):
+    """Like ``CountVectorizer``, but its vocabulary is a table and may have any size.
+
+    MLlib keeps a model's coefficients in one array, so the vectors need a bound. If the vocabulary has
+    more terms than ``maxSlots``, the rarest terms share the last quarter of the slots; none is dropped.
+    """
 
     maxTerms = _param("maxTerms", "keep only this many of the most frequent terms; all if None")
 
-    def __init__(self, maxTerms: int | None = None, **params):
-        super().__init__(maxTerms=maxTerms, **params)
+    def __init__(self, maxTerms: int | None = None, maxSlots: int = 2**20, **params):
+        super().__init__(maxTerms=maxTerms, maxSlots=maxSlots, **params)
 
     def _fit(self, dataset: DataFrame) -> "TermCounterModel":
         vocabulary = index_by_frequency(dataset, self.getInputCol(), max_terms=self.getOrDefault("maxTerms"))
         return self._copyValues(TermCounterModel(vocabulary.select("term", "term_id")))
 
 
-class TermCounterModel(_Stage, Model, HasInputCol, HasOutputCol, _HasIdCols):
+class TermCounterModel(_Stage, Model, _CounterParams):
     """Replaces the terms column by a sparse vector of counts. Unseen terms are ignored."""
 
     def __init__(self, vocabulary: Measured | None = None, **params):
@@ -110,8 +113,12 @@ class TermCounterModel(_Stage, Model, HasInputCol, HasOutputCol, _HasIdCols):
         self.vocabulary = vocabulary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms, size = self.getInputCol(), min(max(self.vocabulary.rows, 1), MAX_FEATURES)
-        slots = self.vocabulary.select("term", (F.col("term_id") % size).cast("int").alias("term_id"))
+        terms, slot = self.getInputCol(), F.col("term_id")
+        size = min(max(self.vocabulary.rows, 1), self.getOrDefault("maxSlots"))
+        if self.vocabulary.rows > size:
+            own = size * 3 // 4
+            slot = F.when(slot < own, slot).otherwise(own + slot % (size - own))
+        slots = self.vocabulary.select("term", slot.cast("int").alias("term_id"))
         counted = encode(dataset, self.getOrDefault("idCols"), terms, slots, into=terms).withColumn(terms, tally(terms))
         vector = _sparse_vector(size, F.col(terms)["term"], F.col(terms)["tf"])
         return counted.withColumn(terms, vector).withColumnRenamed(terms, self.getOutputCol())
@@ -220,7 +227,7 @@ class LinearClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIte
 
     def _fit_staged(self, examples: Measured) -> Model:
         kind, cost, label = self.getOrDefault("kind"), self.getOrDefault("cost"), self.getLabelCol()
-        weighted = for_iterating(Measured(self._with_anchor(examples.frame), examples.rows, examples.bytes))
+        weighted = for_iterating(replace(examples, frame=self._with_anchor(examples.frame)))
         if kind == "svm":
             # Declaring both classes lets the fit go on when the examples hold only one.
             weighted = weighted.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
@@ -270,5 +277,6 @@ class DenseNetwork(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter):
 
 
 def for_iterating(examples: Measured) -> DataFrame:
-    """Merge partitions that are too small to be worth a task, and a gradient, in every iteration."""
-    return examples.frame.coalesce(max(1, math.ceil(examples.bytes / _TRAINING_BYTES_PER_TASK)))
+    """At most one partition per core, because each sends a whole gradient in every iteration."""
+    cores = examples.frame.sparkSession.sparkContext.defaultParallelism
+    return examples.frame.coalesce(max(1, min(cores, math.ceil(examples.bytes / _TRAINING_BYTES_PER_TASK))))

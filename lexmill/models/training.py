@@ -32,6 +32,8 @@ Weights = dict[str, np.ndarray]
 # A replica with fewer steps than this learns too little to be worth averaging.
 _FEWEST_STEPS = 40
 _MAX_GRADIENT_NORM = 5.0
+# An epoch counts as an improvement if it lowers the validation loss by this share.
+_SMALLEST_GAIN = 0.02
 
 
 class Network(Protocol):
@@ -115,7 +117,7 @@ class Trainer:
             epoch = self.next_epoch(epoch, learning_rate)
             loss = validation_loss(epoch.weights)
             logger.info("Epoch %d: validation loss %.4f", epoch.number, loss)
-            if loss < best:
+            if loss < best * (1 - _SMALLEST_GAIN):
                 best, misses = loss, 0
                 yield epoch
             else:

@@ -1,6 +1,7 @@
 """Finding listed names in tokenized text, and counting what was found."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.annotations import leftmost_longest
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_rows
-from lexmill.plans.staging import Measured, stage
+from lexmill.plans.staging import stage
 
 
 def match_gazetteer(lines: DataFrame, ids: Sequence[str], tokens: str, gazetteer: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def match_gazetteer(lines: DataFrame, ids: Sequence[str], tokens: str, gazetteer
 
     places = lines.select(*ids, tokens, F.posexplode_outer(tokens).alias("start", "opening"))
     places = places.select(*ids, "start", "opening", F.slice(tokens, F.col("start") + 1, longest).alias("ahead"))
-    opened = lookup(places, Measured(openings, names.rows, names.bytes), "opening")
+    opened = lookup(places, replace(names, frame=openings), "opening")
     phrases = opened.where(F.col("length") <= F.array_size("ahead")).select(
         *ids,
         "start",

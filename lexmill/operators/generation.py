@@ -91,9 +91,9 @@ class Sampler:
 
     def _steps(self, model: Measured, walks: DataFrame) -> Iterator[DataFrame]:
         """For each step, the walks that are still going and the symbol ``next`` that each has drawn."""
-        numbered = number_rows(model.frame, ["history", F.desc("n"), "next"], "edge").frame
-        edges = Measured(numbered.select("edge", "next"), model.rows, model.bytes)
-        tiers = numbered.groupBy("history", "n").agg(F.min("edge").alias("first"), F.count("*").alias("size"))
+        numbered = number_rows(model.frame, ["history", F.desc("n"), "next"], "edge")
+        edges = numbered.select("edge", "next")
+        tiers = numbered.frame.groupBy("history", "n").agg(F.min("edge").alias("first"), F.count("*").alias("size"))
         in_order = F.sort_array(F.collect_list(F.struct("first", "n", "size")))
         histories = stage(tiers.groupBy("history").agg(in_order.alias("tiers")))
 

@@ -1,8 +1,9 @@
 """Count-based language models as tables.
 
-Every document is padded on its own, so no history crosses documents. Totals per history come from
-an aggregate and a skew-safe join, not a window, because a common history has as many successors as
-the language has words.
+A model is counted over ``pieces``, as ``segmentation.split_pieces`` cuts them with an overlap equal to
+its order. Every document is padded on its own, so no history crosses documents. Totals per history
+come from an aggregate and a skew-safe join, not a window, because a common history has as many
+successors as the language has words.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.characters import WORDS_AND_MARKS
 from lexmill.functions.expressions import ColumnOrName, or_empty
-from lexmill.functions.tokens import overlapping_pieces, surround, tokenize
+from lexmill.functions.tokens import surround, tokenize
 from lexmill.operators.sequences import UNKNOWN
 from lexmill.operators.vocabulary import count_occurrences
 from lexmill.plans.lookups import lookup, lookup_elements
@@ -51,14 +52,9 @@ def count_ngrams(sequences: DataFrame, symbols: Column, names: Sequence[str]) ->
     return ngrams.groupBy(*names).agg(F.count("*").alias("n"))
 
 
-def count_transitions(documents: DataFrame, text: str, unit: Unit, order: int) -> DataFrame:
+def count_transitions(pieces: DataFrame, unit: Unit, order: int) -> DataFrame:
     """``history``, ``next`` and ``n``: how often each symbol follows the ``order`` symbols before it."""
-    return _transitions(_pieces(documents, [], text, unit, order), unit, order)
-
-
-def _pieces(documents: DataFrame, ids: Sequence[str], text: str, unit: Unit, overlap: int) -> DataFrame:
-    cut = F.posexplode(overlapping_pieces(text, unit.pattern, overlap)).alias("piece_no", "piece")
-    return documents.select(*ids, cut).select(*ids, "piece_no", unit.symbols("piece").alias("symbols"))
+    return _transitions(pieces.withColumn("symbols", unit.symbols("piece")), unit, order)
 
 
 def _transitions(pieces: DataFrame, unit: Unit, order: int) -> DataFrame:
@@ -90,11 +86,12 @@ class BackoffModel:
     order: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, ids: Sequence[str], text: str, order: int = 2, min_count: int = 2):
-        counts = count_occurrences(_pieces(documents, [], text, WORD, 0), "symbols")
+    def fit(cls, pieces: DataFrame, ids: Sequence[str], order: int = 2, min_count: int = 2) -> "BackoffModel":
+        words = pieces.select(*ids, WORD.symbols("piece").alias("symbols"))
+        repeated_from_last_piece = F.when(F.col("piece_no") > 0, order).otherwise(0)
+        counts = count_occurrences(words, F.slice("symbols", repeated_from_last_piece + 1, F.array_size("symbols")))
         known = stage(counts.where(F.col("n") >= min_count))
-        pieces = _hide_rare(_pieces(documents, ids, text, WORD, order), [*ids, "piece_no"], known)
-        return cls(known, _transitions(pieces, WORD, order), order)
+        return cls(known, _transitions(_hide_rare(words, ids, known), WORD, order), order)
 
     def predict(self, prompts: DataFrame, ids: Sequence[str], text: str, k: int, min_successors: int) -> DataFrame:
         """Each prompt's ``k`` likeliest next words, after its longest history with enough successors."""

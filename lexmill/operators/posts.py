@@ -1,6 +1,8 @@
 """Selecting social posts and reading their hashtags and mentions."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +14,28 @@ from lexmill.functions.tokens import tokenize
 from lexmill.plans.ranking import top_per_group
 
 
-def latest_versions(fetches: DataFrame) -> DataFrame:
-    """One row per ``post_id``: the fetch with the latest ``scraped_at``."""
-    return top_per_group(fetches, ["post_id"], [F.desc("scraped_at")], 1).drop("rank")
+def latest_versions(fetches: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per ``post_id``, the fetch with the latest ``scraped_at``, if that fetch meets ``where``.
 
+    The condition cannot be applied first, since a later fetch that fails it must still hide an earlier
+    one. But such a fetch goes through the shuffle as a bare key, without its text.
+    """
+    if where is None:
+        return top_per_group(fetches, ["post_id"], [F.desc("scraped_at")], 1).drop("rank")
+    marked = fetches.select("post_id", "scraped_at", F.when(where, F.struct("*")).alias("fetch"))
+    return latest_versions(marked).where(F.isnotnull("fetch")).select("fetch.*")
 
-def search(
-    posts: DataFrame,
-    terms: Sequence[str] = (),
-    language: str | None = None,
-    author: str | None = None,
-    limit: int | None = None,
-) -> DataFrame:
-    """The posts that hold all ``terms``, in any case, and match the other conditions that are given.
 
-    With ``limit``, only that many of the newest.
-    """
-    for term in terms:
-        posts = posts.where(F.lower("tweet").contains(term.lower()))
-    if language is not None:
-        posts = posts.where(F.col("lang") == language)
-    if author is not None:
-        posts = posts.where(F.col("username") == author)
-    if limit is not None:
-        posts = posts.orderBy(F.desc_nulls_last("created_at"), F.desc("post_id")).limit(limit)
-    return posts
+def matches(terms: Sequence[str] = (), language: str | None = None, author: str | None = None) -> Column:
+    """Whether a post holds all ``terms``, in any case, and has the language and author that are given."""
+    conditions = [F.col(name) == value for name, value in {"lang": language, "username": author}.items() if value]
+    conditions += [F.lower("tweet").contains(term.lower()) for term in terms]
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def newest(posts: DataFrame, count: int) -> DataFrame:
+    """The posts written last. Those without a date come behind all others."""
+    return posts.orderBy(F.desc_nulls_last("created_at"), F.desc("post_id")).limit(count)
 
 
 def keep_columns(frame: DataFrame, names: Sequence[str], lowercase: bool = False) -> DataFrame:

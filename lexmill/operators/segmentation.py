@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from lexmill.functions.annotations import letters_only
 from lexmill.functions.characters import NON_SPACE, SENTENCES, SPACE, WORDS_AND_MARKS
-from lexmill.functions.tokens import tokenize
+from lexmill.functions.expressions import ColumnOrName
+from lexmill.functions.tokens import overlapping_pieces, tokenize
 from lexmill.plans.arrays import to_lists
 
 
@@ -20,6 +21,11 @@ def split_lines(files: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     return files.select(*ids, F.posexplode(lines).alias("line_no", "text"))
 
 
+def split_pieces(documents: DataFrame, ids: Sequence[str], text: ColumnOrName, pattern: str, overlap: int) -> DataFrame:
+    """``piece_no`` and ``piece``: parts of bounded length that hold each run of ``overlap + 1`` tokens once."""
+    return documents.select(*ids, F.posexplode(overlapping_pieces(text, pattern, overlap)).alias("piece_no", "piece"))
+
+
 def locate_sentences(documents: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     """One row per sentence. A sentence ends at ``.``, ``!`` or ``?`` before white space."""
     return _located_rows(documents, ids, text, SENTENCES, "sentence_no", "sentence")

@@ -10,7 +10,7 @@ from lexmill.functions.expressions import ColumnOrName
 from lexmill.functions.tokens import tokenize, windows
 from lexmill.plans.lookups import lookup_elements
 from lexmill.plans.ranking import number_rows
-from lexmill.plans.staging import Measured, measure
+from lexmill.plans.staging import Measured
 
 UNKNOWN = "UNK"
 
@@ -44,7 +44,7 @@ def decode(
 def index_ngrams(sequences: DataFrame, term_ids: str, first_id: int, longest: int = 2) -> Measured:
     """Give each distinct run of 2 to ``longest`` ids an ``ngram_id`` from ``first_id``, repeatably."""
     ngrams = sequences.select(F.explode(_id_ngrams(term_ids, longest)).alias("ngram")).distinct()
-    return measure(number_rows(ngrams, [F.xxhash64("ngram"), "ngram"], "ngram_id", first_id).frame)
+    return number_rows(ngrams, [F.xxhash64("ngram"), "ngram"], "ngram_id", first_id)
 
 
 def append_ngrams(

@@ -12,6 +12,7 @@ Words must not hold spaces, because a space is the blank. A dictionary has ``wor
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from os.path import commonprefix
 
@@ -40,17 +41,23 @@ def unknown_words(words: DataFrame, dictionary: DataFrame | Measured) -> DataFra
 
 def candidates(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
     """Every ``candidate`` one or two ``edits`` away from each distinct ``word`` outside the dictionary."""
-    dictionary = stage(dictionary)
-    nearest = _matches(words, dictionary, best_only=False).groupBy("word", "rank").agg(F.min("edits").alias("edits"))
-    return _name_entries(nearest, dictionary, "candidate")
+    index = _EditIndex.build(dictionary, best_only=False)
+    unknown = index.within_reach(words)
+    found = index.matches(unknown, 1).unionByName(index.matches(unknown, 2))
+    return index.name_entries(found.groupBy("word", "rank").agg(F.min("edits").alias("edits")), "candidate")
 
 
 def corrections(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
     """For each ``word`` that has candidates, the ``correction`` with the fewest ``edits``, then the lowest rank."""
-    dictionary = stage(dictionary)
-    tiers = _matches(words, dictionary, best_only=True).groupBy("word", "edits").agg(F.min("rank").alias("rank"))
-    best = tiers.groupBy("word").agg(F.min("edits").alias("edits"), F.min_by("rank", "edits").alias("rank"))
-    return _name_entries(best, dictionary, "correction")
+    index = _EditIndex.build(dictionary, best_only=True)
+
+    def best(unsolved: Measured, edits: int) -> DataFrame:
+        return index.matches(unsolved, edits).groupBy("word", "edits").agg(F.min("rank").alias("rank"))
+
+    unknown = index.within_reach(words)
+    near = stage(best(unknown, 1))
+    far = best(replace(unknown, frame=unknown_words(unknown.frame, near)), 2)
+    return index.name_entries(near.frame.unionByName(far), "correction")
 
 
 def correct_texts(documents: DataFrame, ids: Sequence[str], text: str, dictionary: DataFrame | Measured) -> DataFrame:
@@ -65,26 +72,43 @@ def correct_texts(documents: DataFrame, ids: Sequence[str], text: str, dictionar
     ).drop("_fixes")
 
 
-def _name_entries(matches: DataFrame, dictionary: Measured, name: str) -> DataFrame:
-    return lookup(matches, dictionary.select("rank", F.col("word").alias(name)), "rank").select("word", name, "edits")
-
-
-def _matches(words: DataFrame, dictionary: Measured, best_only: bool) -> DataFrame:
-    """``word``, ``rank`` and ``edits``, once per way of editing. With ``best_only``, a key gives its top entry."""
-    length = F.length("word")
-    reach = (dictionary.frame.agg(F.max(length)).collect()[0][0] or 0) + MAX_EDITS
-    unknown = stage(unknown_words(words.select("word").where(length <= reach).distinct(), dictionary))
-
-    entries = dictionary.where(length <= _LONGEST_KEYED_WORD + MAX_EDITS).spread("rank", rows_per_task=_WORDS_PER_TASK)
-    entry_keys = _entry_keys(entries)
-    if best_only:
-        entry_keys = entry_keys.groupBy("key", "inserts").agg(F.min("rank").alias("rank"))
-    word_keys = _word_keys(unknown.where(length <= _LONGEST_KEYED_WORD).spread("word", rows_per_task=_WORDS_PER_TASK))
-    found = lookup(word_keys, entry_keys, ["key", "inserts"]).select("word", "rank", "edits")
-    if reach <= _LONGEST_KEYED_WORD:
-        return found
-    long_entries = dictionary.frame.where(length > _LONGEST_KEYED_WORD - MAX_EDITS)
-    return found.unionByName(_long_matches(unknown.frame.where(length > _LONGEST_KEYED_WORD), long_entries))
+@dataclass(frozen=True)
+class _EditIndex:
+    """A dictionary with the ``keys`` of its entries. No word longer than ``reach`` can match any of them."""
+
+    dictionary: Measured
+    keys: Measured
+    reach: int
+
+    @classmethod
+    def build(cls, dictionary: DataFrame | Measured, best_only: bool) -> "_EditIndex":
+        """With ``best_only``, a key keeps only its top-ranked entry, so that the join multiplies nothing."""
+        dictionary, length = stage(dictionary), F.length("word")
+        keyed = dictionary.where(length <= _LONGEST_KEYED_WORD + MAX_EDITS)
+        keys = _entry_keys(keyed.spread("rank", rows_per_task=_WORDS_PER_TASK))
+        if best_only:
+            keys = keys.groupBy("key", "inserts").agg(F.min("rank").alias("rank"))
+        longest = dictionary.frame.agg(F.max(length)).first()[0] or 0
+        return cls(dictionary, stage(keys), longest + MAX_EDITS)
+
+    def within_reach(self, words: DataFrame) -> Measured:
+        """The distinct unknown words that are short enough to match."""
+        distinct = words.select("word").where(F.length("word") <= self.reach).distinct()
+        return stage(unknown_words(distinct, self.dictionary))
+
+    def matches(self, words: Measured, edits: int) -> DataFrame:
+        """``word``, the ``rank`` of an entry that so many ``edits`` reach, once per way of editing."""
+        length = F.length("word")
+        keyed = words.where(length <= _LONGEST_KEYED_WORD).spread("word", rows_per_task=_WORDS_PER_TASK)
+        found = lookup(_word_keys(keyed, edits), self.keys, ["key", "inserts"]).select("word", "rank")
+        if self.reach > _LONGEST_KEYED_WORD:
+            long_entries = self.dictionary.frame.where(length > _LONGEST_KEYED_WORD - MAX_EDITS)
+            found = found.union(_long_matches(words.frame.where(length > _LONGEST_KEYED_WORD), long_entries, edits))
+        return found.withColumn("edits", F.lit(edits))
+
+    def name_entries(self, matches: DataFrame, name: str) -> DataFrame:
+        entries = self.dictionary.select("rank", F.col("word").alias(name))
+        return lookup(matches, entries, "rank").select("word", name, "edits")
 
 
 def _splice(removed: int, inserted: Column) -> Column:
@@ -98,7 +122,7 @@ def _at_each_position(keys: DataFrame, first: Column) -> DataFrame:
     return keys.withColumn("at", F.explode(F.when(first <= last, F.sequence(first, last))))
 
 
-def _word_keys(words: DataFrame) -> DataFrame:
+def _word_keys(words: DataFrame, edits: int) -> DataFrame:
     """A word's keys, each with the ``inserts`` that the entry must account for to reach ``edits``."""
 
     def edit(keys: DataFrame) -> DataFrame:
@@ -108,12 +132,10 @@ def _word_keys(words: DataFrame) -> DataFrame:
         return _at_each_position(keys, F.greatest(F.col("at") - 1, F.lit(1))).withColumn("key", F.explode(edited))
 
     levels = [words.select("word", F.col("word").alias("key"), F.lit(1).alias("at"))]
-    for _ in range(MAX_EDITS):
+    for _ in range(edits):
         levels.append(edit(levels[-1]))
-    keys = reduce(DataFrame.unionByName, (level.withColumn("made", F.lit(made)) for made, level in enumerate(levels)))
-    edits = F.explode(F.sequence(F.greatest("made", F.lit(1)), F.lit(MAX_EDITS)))
-    totalled = keys.withColumn("edits", edits)
-    return totalled.select("word", "key", "edits", (F.col("edits") - F.col("made")).alias("inserts"))
+    keys = (level.select("word", "key", F.lit(edits - made).alias("inserts")) for made, level in enumerate(levels))
+    return reduce(DataFrame.unionByName, keys)
 
 
 def _entry_keys(dictionary: DataFrame) -> DataFrame:
@@ -132,7 +154,7 @@ def _entry_keys(dictionary: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).drop("at")
 
 
-def _long_matches(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _long_matches(words: DataFrame, dictionary: DataFrame, edits: int) -> DataFrame:
     """Match long words exactly, in time linear in their length.
 
     An entry is cut into three pieces with a gap between them. Two edits leave one piece whole and move
@@ -150,8 +172,7 @@ def _long_matches(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     guesses = words.withColumn("length", F.explode(F.transform(nearby, lambda change: F.length("word") + change)))
     shifted = pieces(guesses.withColumn("shift", F.explode(nearby)), "word", F.col("shift"))
     pairs = lookup(shifted, pieces(entries, "entry", F.lit(0)), ["length", "third", "piece"])
-    checked = pairs.select("word", "entry", "rank").distinct().withColumn("edits", _count_edits("word", "entry"))
-    return checked.where(F.isnotnull("edits")).drop("entry")
+    return pairs.select("word", "entry", "rank").distinct().where(_count_edits("word", "entry") == edits).drop("entry")
 
 
 @F.arrow_udf(IntegerType())

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lexmill.functions.expressions import ColumnOrName, as_column, constant, quotient
 from lexmill.functions.randomness import random_key
 from lexmill.plans.lookups import lookup
-from lexmill.plans.ranking import Numbered, number_rows, number_within, top_rows
-from lexmill.plans.staging import checkpoint
+from lexmill.plans.ranking import number_rows, number_within, top_rows
+from lexmill.plans.staging import Measured, checkpoint
 
 
 def quota(size: int, share: float) -> int:
@@ -46,8 +46,8 @@ def split_in_order(
         last = quotient(F.col("group_size") * fraction.numerator, fraction.denominator) - 1
         keyed = lookup(keyed, ranked.where(F.col("place") == last).select(*by, cut), by, "left")
     else:
-        ranked, size = number_rows(keyed.select(*keys), list(keys), "place")
-        last_row = checkpoint(ranked.where(F.col("place") == quota(size, share) - 1).select(cut))
+        ranked = number_rows(keyed.select(*keys), list(keys), "place")
+        last_row = checkpoint(ranked.frame.where(F.col("place") == quota(ranked.rows, share) - 1).select(cut))
         keyed = keyed.withColumn("_cut", last_row.scalar())
     split = F.when(F.struct(*keys) <= F.col("_cut"), names[0]).otherwise(names[1])
     return keyed.select(*examples.columns, split.alias("split"))
@@ -70,9 +70,9 @@ def part(examples: DataFrame, name: str) -> DataFrame:
     return examples.where(F.col("split") == name)
 
 
-def combine(parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack named corpora, repeats kept, to transform them together. ``part`` separates them again."""
-    labelled = (frame.withColumn("split", F.lit(name)) for name, frame in parts.items())
+def combine(parts: Mapping[str, DataFrame], origin: str = "split") -> DataFrame:
+    """Stack named tables, repeats kept, with each row's table name first. ``part`` separates them again."""
+    labelled = (frame.select(F.lit(name).alias(origin), "*") for name, frame in parts.items())
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), labelled)
 
 
@@ -111,16 +111,16 @@ def class_weights(examples: DataFrame, label: str) -> tuple[float, float]:
     return tuple(sum(sizes) / (2 * max(size, 1)) for size in sizes)
 
 
-def shuffle(examples: DataFrame, ids: Sequence[str], seed: int) -> Numbered:
+def shuffle(examples: DataFrame, ids: Sequence[str], seed: int) -> Measured:
     """Add ``position``, a random permutation of 0 to n-1."""
     return number_rows(examples, [random_key(seed, *ids), *ids], "position")
 
 
 def full_batches(examples: DataFrame, ids: Sequence[str], size: int, seed: int) -> DataFrame:
     """Shuffle and add ``batch_no`` for batches of exactly ``size``; it is null for what is left over."""
-    shuffled, rows = shuffle(examples, ids, seed)
-    batch = F.when(F.col("position") < rows - rows % size, quotient("position", size))
-    return shuffled.withColumn("batch_no", batch).drop("position")
+    shuffled = shuffle(examples, ids, seed)
+    batch = F.when(F.col("position") < shuffled.rows - shuffled.rows % size, quotient("position", size))
+    return shuffled.frame.withColumn("batch_no", batch).drop("position")
 
 
 def growing_batch(position: ColumnOrName, smallest: int = 4, largest: int = 32, growth: float = 1.001) -> Column:

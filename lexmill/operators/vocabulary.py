@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.plans.ranking import number_rows, top_per_group
-from lexmill.plans.staging import Measured, measure
+from lexmill.plans.staging import Measured, stage
 
 
 def count_occurrences(documents: DataFrame, terms: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -39,11 +39,11 @@ def assign_ids(
     terms: DataFrame, order_by: Sequence[ColumnOrName], first_id: int = 0, max_terms: int | None = None
 ) -> Measured:
     """Add ``term_id`` in the given order. A vocabulary cut to ``max_terms`` gets 32-bit ids."""
-    numbered = number_rows(terms, order_by, "term_id", first_id).frame
-    if max_terms is not None:
-        kept = numbered.where(F.col("term_id") < first_id + max_terms)
-        numbered = kept.withColumn("term_id", F.col("term_id").cast("int"))
-    return measure(numbered)
+    numbered = number_rows(terms, order_by, "term_id", first_id)
+    if max_terms is None:
+        return numbered
+    kept = numbered.where(F.col("term_id") < first_id + max_terms).select(*terms.columns, F.col("term_id").cast("int"))
+    return kept if numbered.rows <= max_terms else stage(kept.frame)
 
 
 def index_by_frequency(

@@ -2,36 +2,31 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, constant
 from lexmill.plans.lookups import lookup
-from lexmill.plans.staging import checkpoint
+from lexmill.plans.staging import Measured, checkpoint, size_figures
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row index.
 _ROW_BITS = 33
 
 
-class Numbered(NamedTuple):
-    frame: DataFrame
-    rows: int
-
-
-def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 0) -> Numbered:
+def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 0) -> Measured:
     """Number all rows without gaps in the given order, which should leave no ties.
 
-    The rows are range-sorted in parallel. Only the size of each partition is collected, to give
-    every partition its first number.
+    The rows are range-sorted in parallel and checkpointed. Only the size of each partition is collected,
+    to give every partition its first number.
     """
-    ordered = checkpoint(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    frozen = checkpoint(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
+    sizes = frozen.groupBy(partition).agg(*size_figures(frozen)).collect()
+    counts = {index: count for index, count, _ in sizes}
+    firsts = list(accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=start))
     number = F.get(constant(firsts, "array<bigint>"), partition) + F.col(name) % 2**_ROW_BITS
-    return Numbered(ordered.withColumn(name, number), sum(sizes.values()))
+    return Measured(frozen.withColumn(name, number), sum(counts.values()), sum(size for _, _, size in sizes))
 
 
 def number_within(

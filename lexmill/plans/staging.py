@@ -78,11 +78,16 @@ class Measured:
 
 def measure(frame: DataFrame) -> Measured:
     """Measure a table that is cheap to read again. The optimizer's estimates are no use after an explode."""
-    row_bytes = reduce(operator.add, (_bytes(F.col(column.name), column.dataType) for column in frame.schema))
-    rows, size = frame.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+    rows, size = frame.agg(*size_figures(frame)).collect()[0]
     return Measured(frame, rows, size or 0)
 
 
+def size_figures(frame: DataFrame) -> list[Column]:
+    """The aggregates that give the rows and the bytes of a table."""
+    row_bytes = reduce(operator.add, (_bytes(F.col(column.name), column.dataType) for column in frame.schema))
+    return [F.count("*"), F.sum(row_bytes)]
+
+
 def stage(frame: DataFrame | Measured) -> Measured:
     """Checkpoint and measure a table, unless it is measured already."""
     # An ``Observation`` would save the second pass, but in Spark 4.1 it leaves the session unable to

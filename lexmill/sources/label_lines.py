@@ -1,7 +1,5 @@
 """The one-line format for labelled text: ``__label__<label> <text>``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,9 @@ def label_line(label: ColumnOrName, text: ColumnOrName) -> Column:
     return F.concat(F.lit(LABEL_PREFIX), as_column(label).cast("string"), F.lit(" "), one_line)
 
 
-def write_label_lines(lines: DataFrame, folder: str, splits: Sequence[str] = ("train", "test")) -> None:
-    """Write the column ``line`` to one UTF-8 text folder per value of ``split``."""
-    for split in splits:
-        lines.where(F.col("split") == split).select("line").write.text(f"{folder}/{split}")
+def write_label_lines(lines: DataFrame, folder: str) -> None:
+    """Write the column ``line`` as UTF-8 text, to one folder ``split=<name>`` per value of ``split``."""
+    lines.select("split", "line").write.partitionBy("split").text(folder)
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:

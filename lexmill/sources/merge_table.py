@@ -1,8 +1,10 @@
 """A stored Parquet table that takes upserts."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lexmill.plans.lookups import lookup
 from lexmill.plans.staging import measure
@@ -11,25 +13,27 @@ from lexmill.sources.folders import Version, VersionedFolder
 _SNAPSHOT = "snapshot"
 
 
+@dataclass(frozen=True)
 class MergeTable:
     """A snapshot plus the batches of changes that came after it.
 
     ``merge`` reduces rows to one per key, whatever their order and grouping. Adding a batch writes only
     that batch, and reading shuffles only the keys that changed. Each write is a version of a
-    ``VersionedFolder``, so one that is stopped leaves no trace and can be repeated. ``initial`` gives
-    the schema and stands in for the first snapshot.
+    ``VersionedFolder``, so one that is stopped has no effect and can be repeated. ``initial`` stands in
+    for the snapshot until the first one is written.
     """
 
-    def __init__(
-        self,
-        path: str,
-        initial: DataFrame,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 50,
-    ):
-        self.folder = VersionedFolder(initial.sparkSession, path)
-        self._initial, self._keys, self._merge, self._compact_every = initial, keys, merge, compact_every
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
+    initial: DataFrame | None = None
+    compact_every: int = 50
+
+    @property
+    def folder(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
 
     def holds(self, batch: str) -> bool:
         return any(version.label == f"batch-{batch}" for version in self.folder.versions())
@@ -37,8 +41,8 @@ class MergeTable:
     def add(self, changes: DataFrame, batch: str) -> None:
         """Store a batch of changes, unless a batch of that name is stored already."""
         if not self.holds(batch):
-            self._write(f"batch-{batch}", self._merge(changes))
-        if len(self._live_versions()[1]) >= self._compact_every:
+            self._write(f"batch-{batch}", self.merge(changes))
+        if len(self._live_versions()[1]) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
@@ -48,13 +52,14 @@ class MergeTable:
     def read(self) -> DataFrame:
         """The current table, with one row per key."""
         stored, batches = self._live_versions()
-        snapshot = self._read(stored) if stored else self._initial
+        snapshot, changes = self._read(stored) if stored else self.initial, self._read(batches)
+        if snapshot is None:
+            return self.merge(changes).select(self.schema.names)
         if not batches:
             return snapshot
-        changes = self._read(batches)
-        changed_keys = measure(changes.select(*self._keys))
-        untouched, touched = (lookup(snapshot, changed_keys, self._keys, how) for how in ("anti", "semi"))
-        return untouched.unionByName(self._merge(touched.unionByName(changes))).select(snapshot.columns)
+        changed_keys = measure(changes.select(*self.keys))
+        untouched, touched = (lookup(snapshot, changed_keys, self.keys, how) for how in ("anti", "semi"))
+        return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
     def superseded(self) -> list[str]:
         """The paths that the latest snapshot replaces. A retention job may delete them."""
@@ -68,7 +73,7 @@ class MergeTable:
         return versions[:after][-1:], versions[after:]
 
     def _read(self, versions: list[Version]) -> DataFrame:
-        return self.folder.spark.read.schema(self._initial.schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
     def _write(self, label: str, rows: DataFrame) -> None:
         with self.folder.new_version(label) as path:

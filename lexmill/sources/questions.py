@@ -6,12 +6,13 @@ each record's place in its file. Spark's CSV reader gives neither that nor the r
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lexmill.sources.files import read_whole_files
 from lexmill.sources.folders import StoragePath
 
-TRAIN_FIELDS = ("qid", "question_text", "target")
-TEST_FIELDS = ("qid", "question_text")
+TEST_SCHEMA = StructType([StructField("qid", StringType()), StructField("question_text", StringType())])
+TRAIN_SCHEMA = StructType([*TEST_SCHEMA, StructField("target", IntegerType())])
 
 _RECORD_END = r"(?:\r?\n|\z)"
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -50,23 +51,18 @@ def delivered_records(files: DataFrame) -> DataFrame:
         .drop("content")
         .where(F.col("record_no") > 0)
         .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1))
-        .withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(TRAIN_FIELDS)})
+        .withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(TRAIN_SCHEMA.names)})
     )
     in_train = F.col("path").startswith("train/")
-    expected_fields = F.when(in_train, len(TRAIN_FIELDS)).otherwise(len(TEST_FIELDS))
+    expected_fields = F.when(in_train, len(TRAIN_SCHEMA)).otherwise(len(TEST_SCHEMA))
     reason = (
         F.when(~in_train & ~F.col("path").startswith("test/"), "unknown folder")
         .when(F.array_size("fields") != expected_fields, "wrong number of fields")
         .when(F.col("qid") == "", "empty qid")
         .when(in_train & ~F.col("target").isin("0", "1"), "bad target")
     )
-    return records.withColumns(
-        {
-            "reason": reason,
-            "question_text": F.nullif("question_text", F.lit("")),
-            "target": F.col("target").try_cast("int"),
-        }
-    ).drop("fields")
+    typed = {field.name: F.nullif(field.name, F.lit("")).try_cast(field.dataType) for field in TRAIN_SCHEMA}
+    return records.withColumn("reason", reason).withColumns(typed).drop("fields")
 
 
 def _unquote(field: Column) -> Column:

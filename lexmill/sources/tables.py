@@ -4,8 +4,7 @@ Table ``x`` is the Parquet file or folder ``x.parquet``. A table that stands for
 instead be those files themselves, under ``x``; every job reads either form.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,62 +15,57 @@ from lexmill.sources.questions import read_delivery_tree
 # Parquet splits only between row groups, which are commonly this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
-
-@dataclass(frozen=True)
-class Table:
-    schema: str
-    key: str
-    read_raw: Callable[[SparkSession, str], DataFrame] | None = None
-
-
-TABLES = {
-    "questions": Table("qid string, row_no bigint, question_text string, target int", "qid"),
-    "question_files": Table("path string, received_at timestamp, content string", "path", read_delivery_tree),
-    "review_files": Table("path string, content string", "path", read_whole_files),
-    "text_files": Table("file_id bigint, path string, content string", "file_id", read_numbered_files),
-    "vector_lines": Table("line_no bigint, line string", "line_no", read_numbered_lines),
-    "posts": Table(
+SCHEMAS = {
+    "questions": "qid string, row_no bigint, question_text string, target int",
+    "question_files": "path string, received_at timestamp, content string",
+    "review_files": "path string, content string",
+    "text_files": "file_id bigint, path string, content string",
+    "vector_lines": "line_no bigint, line string",
+    "posts": (
         "post_id bigint, created_at timestamp, scraped_at timestamp, username string, lang string, "
-        "tweet string, stats struct<likes: int, replies: int>",
-        "post_id",
-    ),
-    "model_scores": Table("run_id bigint, fold int, epoch int, qid string, score double", "qid"),
-    "tagged_sentences": Table(
-        "sentence_id bigint, tokens array<string>, pos_tags array<string>, entity_tags array<string>",
-        "sentence_id",
-    ),
-    "prompts": Table("prompt_id bigint, prompt string, temperature double", "prompt_id"),
-    "screenshots": Table(
-        "image_id bigint, width int, height int, words array<struct<x: int, y: int, word: string>>", "image_id"
+        "tweet string, stats struct<likes: int, replies: int>"
     ),
-    "detector_cells": Table(
-        "image_id bigint, y int, x int, score float, d0 float, d1 float, d2 float, d3 float, angle float",
-        "image_id",
-    ),
-    "word_lists": Table("entry_no bigint, list_name string, term string, mapped string", "entry_no"),
-    "documents": Table("doc_id bigint, text string, lang string", "doc_id"),
-    "embeddings": Table("vec_id bigint, embedding array<float>, label int", "vec_id"),
+    "model_scores": "run_id bigint, fold int, epoch int, qid string, score double",
+    "tagged_sentences": "sentence_id bigint, tokens array<string>, pos_tags array<string>, entity_tags array<string>",
+    "prompts": "prompt_id bigint, prompt string, temperature double",
+    "screenshots": "image_id bigint, width int, height int, words array<struct<x: int, y: int, word: string>>",
+    "detector_cells": "image_id bigint, y int, x int, score float, d0 float, d1 float, d2 float, d3 float, angle float",
+    "word_lists": "entry_no bigint, list_name string, term string, mapped string",
+    "documents": "doc_id bigint, text string, lang string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
+_RAW_READERS = {
+    "question_files": read_delivery_tree,
+    "review_files": read_whole_files,
+    "text_files": read_numbered_files,
+    "vector_lines": read_numbered_lines,
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    table, packed, raw = TABLES[name], f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
+    packed, raw = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
     if StoragePath(spark, packed).exists():
-        return spark.read.schema(table.schema).parquet(packed)
-    if table.read_raw and StoragePath(spark, raw).exists():
-        return table.read_raw(spark, raw)
+        return spark.read.schema(SCHEMAS[name]).parquet(packed)
+    if name in _RAW_READERS and StoragePath(spark, raw).exists():
+        return _RAW_READERS[name](spark, raw)
     raise FileNotFoundError(f"{data_dir} holds no table {name}.")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with a unique key for heavy per-row work.
+    """Read a table with a unique first column, for heavy per-row work."""
+    frame = read_table(spark, data_dir, name)
+    return spread_if_small(frame, data_dir, name, frame.columns[:1])
+
+
+def spread_if_small(rows: DataFrame, data_dir: str, name: str, ids: Sequence[str]) -> DataFrame:
+    """Spread rows of table ``name``, or rows cut from them, evenly over the cores if the table is small.
 
-    A table too small to give every core a row group is spread over the cores first. A larger one is
-    left as it lies, unshuffled.
+    Such a table has fewer row groups than there are cores, and one long text can be much of it. A larger
+    table is balanced by its file splits and is left as it lies, unshuffled.
     """
-    frame, packed = read_table(spark, data_dir, name), StoragePath(spark, f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    packed, cores = StoragePath(spark, f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
     if packed.exists() and packed.size() < cores * _ROW_GROUP_BYTES:
-        return frame.repartition(cores, TABLES[name].key)
-    return frame
+        return rows.repartition(cores, *ids)
+    return rows

@@ -4,9 +4,10 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lexmill.sources.merge_table import MergeTable
-from lexmill.sources.tables import TABLES
+from lexmill.sources.tables import SCHEMAS
 
 
 class StreamedTable:
@@ -23,7 +24,7 @@ class StreamedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = MergeTable(path, spark.createDataFrame([], self.schema).limit(0), self.keys, self.merge)
+        self.table = MergeTable(spark, path, StructType.fromDDL(self.schema), self.keys, self.merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Work on the stream itself, for steps that keep state across batches."""
@@ -43,11 +44,11 @@ class StreamedTable:
 
     def follow(self, folder: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
         """Start the stream. It polls at every ``interval``, or without one ends when it has caught up."""
-        reader = self.spark.readStream.schema(TABLES[self.source].schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = (
             self.prepare(reader.parquet(folder))
             .writeStream.foreachBatch(self._store)
-            .option("checkpointLocation", f"{self.table.folder.path}/_checkpoint")
+            .option("checkpointLocation", f"{self.table.path}/_checkpoint")
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 

@@ -15,7 +15,7 @@ from lexmill.jobs import question_models, sentiment, social
 from lexmill.models import classifiers
 from lexmill.models.authors import AuthorModel
 from lexmill.models.scoring import ExternalModel, TermWeightModel
-from lexmill.models.stages import LinearClassifier, SmoothedTfidf, TextCleaner
+from lexmill.models.stages import LinearClassifier, SmoothedTfidf, TermCounter, TextCleaner
 from lexmill.sources.word_lists import word_list
 from tests.support import assert_same_rows, auc, labelled_questions, latest_posts, read, rows, with_tables, written, written_csv
 
@@ -48,6 +48,15 @@ def test_stages_compose_and_are_saved_with_their_pipeline(spark, tmp_path):
     assert not second.any()
 
 
+def test_rare_terms_share_slots_but_are_all_counted(spark):
+    words = [f"w{n}" for n in range(20) for _ in range(20 - n)]
+    documents = spark.createDataFrame([(1, words)], "id int, terms array<string>")
+    counter = TermCounter(maxSlots=8, inputCol="terms", outputCol="counts", idCols=["id"])
+    counts = counter.fit(documents).transform(documents).first().counts.toArray()
+    assert counts[:6].tolist() == [20, 19, 18, 17, 16, 15]
+    assert len(counts) == 8 and counts.sum() == len(words)
+
+
 def test_any_estimator_can_be_tuned(spark):
     examples = spark.createDataFrame([(n, ("good fine", "bad poor")[n % 2], n % 2) for n in range(20)], "id int, text string, label int")
     pipeline = Pipeline(stages=[classifiers.term_counts(Analyzer(), "features"), NaiveBayes()])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexmill.functions import annotations, cleaning, presets, tokens
 from lexmill.functions.characters import BETWEEN_WHITE_SPACE, SENTENCES, WORDS, WORDS_AND_MARKS
 from lexmill.functions.randomness import normal, uniform
-from lexmill.functions.style import style_features
+from lexmill.functions.style import required_letters, style_features
 from tests.support import rows
 
 RULES = presets.CleaningRules(contractions={"can't": "can not", "n't": " not"}, replacements={"colour": "color"})
@@ -99,6 +99,19 @@ def test_style_features_follow_python_string_rules(spark):
     assert list(question.values()) == [6, 6, 22, 4, 1, 1, 1, 17 / 6]
 
 
+@pytest.mark.parametrize(
+    ("pattern", "letters"),
+    [
+        ("[Ff]ato(s|ed|ing)?", "ato"),
+        (r"\bcolou?r\s+[a-z]{0,6}ish", "colo"),
+        ("abc{0,2}d", "ab"),
+        *((pattern, "") for pattern in ["abc|d", "(?i)abc", r"\x41bc", "[^]abc]", "(a(bc))?", r"\Qabc\E*", "(?!abc)."]),
+    ],
+)
+def test_a_pattern_is_guarded_only_by_letters_that_it_surely_needs(pattern, letters):
+    assert required_letters(pattern) == letters
+
+
 def test_stop_words_keep_order_and_repeats(spark):
     def remove(text):
         return tokens.without(tokens.tokenize(text, BETWEEN_WHITE_SPACE), ["the"], ignore_case=True)

@@ -55,9 +55,9 @@ def test_element_lookup_keeps_order_nulls_and_other_columns(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 50_000])
 def test_row_numbers_have_no_gaps(spark, size):
-    numbered, count = number_rows(spark.range(size).withColumn("pad", F.md5(F.col("id").cast("string"))), [F.desc("id")], "n", 1)
-    assert count == size
-    assert_same_rows(numbered.select("id", "n"), [(value, size - value) for value in range(size)])
+    numbered = number_rows(spark.range(size).withColumn("pad", F.md5(F.col("id").cast("string"))), [F.desc("id")], "n", 1)
+    assert numbered.rows == size
+    assert_same_rows(numbered.frame.select("id", "n"), [(value, size - value) for value in range(size)])
 
 
 def test_numbers_within_groups(spark, skewed):

@@ -9,7 +9,6 @@ import pytest
 from lexmill.jobs import ingestion
 from lexmill.sources.folders import VersionedFolder
 from lexmill.sources.label_lines import read_label_lines
-from lexmill.sources.questions import read_deliveries
 from lexmill.sources.tables import read_table
 from tests.support import assert_same_rows, read, rows, with_tables, written
 
@@ -48,7 +47,7 @@ def merged_questions(data_dir) -> list[tuple]:
 def test_deliveries_are_split_into_valid_and_rejected(spark, data_dir, tmp_path):
     valid, invalid = parse_deliveries(data_dir)
     assert_same_rows(ingestion.ingest_question_files(spark, data_dir, output_dir=str(tmp_path)), valid)
-    rejected = rows(spark.read.parquet(str(written(spark, tmp_path, "rejected"))).select("reason"))
+    rejected = rows(spark.read.parquet(str(written(spark, tmp_path, "records/status=rejected"))).select("reason"))
     assert len(rejected) == invalid
     assert set(rejected) == {("wrong number of fields",), ("empty qid",), ("bad target",)}
 
@@ -56,10 +55,10 @@ def test_deliveries_are_split_into_valid_and_rejected(spark, data_dir, tmp_path)
 def test_deliveries_are_read_from_real_folders(spark, edge_dir, tmp_path):
     raw = unpack(edge_dir, "question_files", tmp_path)
     assert_same_rows(ingestion.ingest_question_files(spark, raw), parse_deliveries(edge_dir)[0])
-    train_only = read_deliveries(spark, f"{raw}/question_files/train")
+    train_only = ingestion.ingest_question_files(spark, raw, train_dir=f"{raw}/question_files/train")
     assert all(path.startswith("train/") for (path,) in rows(train_only.select("path")))
     with pytest.raises(ValueError, match="training files"):
-        read_deliveries(spark, None, f"{raw}/question_files/test")
+        ingestion.ingest_question_files(spark, raw, test_dir=f"{raw}/question_files/test")
 
 
 def test_the_latest_delivery_wins(spark, data_dir):
@@ -107,7 +106,7 @@ def test_an_export_holds_its_lines_and_replaces_the_last_one(spark, sample_dir,
     lines = rows(ingestion.export_label_lines(spark, edge_dir, output_dir=str(tmp_path)))
     for name in ("train", "test"):
         expected = [tuple(line.split(" ", 1)) for _, split, line in lines if split == name]
-        assert_same_rows(read_label_lines(spark, str(written(spark, tmp_path, name))), expected)
+        assert_same_rows(read_label_lines(spark, str(written(spark, tmp_path, f"lines/split={name}"))), expected)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

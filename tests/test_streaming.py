@@ -72,7 +72,11 @@ def test_compaction_changes_nothing_and_remembers_old_batches(spark, tmp_path):
     def ones(count):
         return spark.range(count).withColumn("n", F.lit(1).cast("long"))
 
-    table = MergeTable(str(tmp_path), ones(5), ["id"], lambda all_: all_.groupBy("id").agg(F.sum("n").alias("n")), compact_every=2)
+    def add_up(versions):
+        return versions.groupBy("id").agg(F.sum("n").alias("n"))
+
+    assert MergeTable(spark, str(tmp_path), ones(0).schema, ["id"], add_up).read().isEmpty()
+    table = MergeTable(spark, str(tmp_path), ones(0).schema, ["id"], add_up, initial=ones(5), compact_every=2)
     for batch in (1, 2, 3, 1, 3):
         table.add(ones(batch), str(batch))
     assert_same_rows(table.read(), [(0, 4), (1, 3), (2, 2), (3, 1), (4, 1)])
