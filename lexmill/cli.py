@@ -27,7 +27,9 @@ _OPTION_KINDS = {
 def all_jobs() -> dict[str, Job]:
     """The public functions of the modules in ``lexmill.jobs``, by name."""
     names = [module.name for module in iter_modules(jobs.__path__)]
-    modules = [import_module(f"{jobs.__name__}.{name}") for name in names if name != "inputs" and not name.endswith("_sql")]
+    modules = [
+        import_module(f"{jobs.__name__}.{name}") for name in names if name != "inputs" and not name.endswith("_sql")
+    ]
     return {
         name: function
         for module in modules
@@ -41,7 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
@@ -52,7 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    presence = {"required": True} if option.default is option.empty else {"default": option.default, "help": "default: %(default)s"}
+    presence = {"required": True} if option.default is option.empty else {
+        "default": option.default,
+        "help": "default: %(default)s",
+    }
     command.add_argument(f"--{option.name.replace('_', '-')}", **presence, **_OPTION_KINDS[option.annotation])
 
 

@@ -33,7 +33,9 @@ def pos_tag_sentences(spark: SparkSession, data_dir: str, *, output_dir: str | N
     tagger = WordClassTagger.from_sentences(sentences, "pos_tags")
     with job_output(spark, output_dir) as output:
         tagger.save(output.path("tagger"))
-    tokens = sentences.where(~is_annotated("pos_tags")).select("sentence_id", F.posexplode("tokens").alias("position", "token"))
+    tokens = sentences.where(~is_annotated("pos_tags")).select(
+        "sentence_id", F.posexplode("tokens").alias("position", "token")
+    )
     return tagger.tag(tokens.where(F.isnotnull("token")))
 
 
@@ -55,7 +57,9 @@ def train_entity_tagger(
     """Train an entity tagger on 80% of the annotated sentences, test it on the rest, and tag every sentence."""
     sentences = _sentences(spark, data_dir)
     annotated = is_annotated("entity_tags") & (F.array_size("tokens") > 0)
-    known = splits.split_at_random(sentences.where(annotated), "sentence_id", inputs.TRAIN_SHARE, seed, names=("train", "test"))
+    known = splits.split_at_random(
+        sentences.where(annotated), "sentence_id", inputs.TRAIN_SHARE, seed, names=("train", "test")
+    )
     everything = known.unionByName(sentences.where(~annotated).withColumn("split", F.lit("new")))
     gold = F.when(F.col("split") != "new", F.transform("entity_tags", lambda tag: F.coalesce(tag, F.lit(OUTSIDE))))
     tokens = EntityTagger.token_rows(everything, ["sentence_id", "split"], gold)
@@ -84,7 +88,9 @@ def tag_entities(spark: SparkSession, data_dir: str, *, output_dir: str | None =
         start = F.get("token_ends", mention["start"]) - F.length(F.get("tokens", mention["start"]))
         end = F.get("token_ends", mention["end"] - 1)
         text = F.substring("text", start + 1, end - start)
-        return F.struct(start.alias("start_offset"), end.alias("end_offset"), text.alias("text"), mention["label"].alias("label"))
+        return F.struct(
+            start.alias("start_offset"), end.alias("end_offset"), text.alias("text"), mention["label"].alias("label")
+        )
 
     with_names = with_token_ends(tagged.where(F.array_size("mentions") > 0), "text")
     return with_names.select(*inputs.LINE_IDS, F.inline(F.transform("mentions", locate)))
@@ -119,7 +125,9 @@ def pretrained_report_annotation(
     with job_output(spark, output_dir) as output:
         if models_dir is None:
             models_dir = output.path("models")
-            NeuralAnnotator.fit(_sentences(spark, data_dir), "sentence_id", inputs.word_vectors(spark, data_dir)).save(models_dir)
+            NeuralAnnotator.fit(
+                _sentences(spark, data_dir), "sentence_id", inputs.word_vectors(spark, data_dir)
+            ).save(models_dir)
         annotator = NeuralAnnotator.load(spark, models_dir)
         lines = output.table("annotations", annotator.annotate(inputs.report_lines(spark, data_dir), inputs.LINE_IDS))
     found = lines.select("file_id", F.inline(F.arrays_zip("entities", "entity_labels")).alias("entity", "label"))
@@ -132,7 +140,9 @@ def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_rows(sentences: DataFrame, spans: Column, text_name: str) -> DataFrame:
     worded = F.transform(spans, lambda span: span.withField(text_name, span_text("tokens", span)))
-    return sentences.select("sentence_id", F.inline(worded)).withColumnsRenamed({"start": "start_token", "end": "end_token"})
+    return sentences.select("sentence_id", F.inline(worded)).withColumnsRenamed(
+        {"start": "start_token", "end": "end_token"}
+    )
 
 
 def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +154,6 @@ def _tokenized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entities.match_gazetteer(_tokenized_lines(spark, data_dir), inputs.LINE_IDS, "tokens", _gazetteer(spark, data_dir))
+    return entities.match_gazetteer(
+        _tokenized_lines(spark, data_dir), inputs.LINE_IDS, "tokens", _gazetteer(spark, data_dir)
+    )

@@ -16,7 +16,9 @@ RUN_EPOCH = ["run_id", "epoch"]
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute confusion counts, accuracy, precision, recall and F1 per run and epoch, under two decision rules."""
     rules = F.create_map(
-        F.lit("above_0.35"), metrics.decide("score", 0.35), F.lit("from_0.5"), metrics.decide("score", 0.5, inclusive=True)
+        F.lit("above_0.35"), metrics.decide("score", 0.35), F.lit("from_0.5"), metrics.decide(
+            "score", 0.5, inclusive=True
+        )
     )
     decided = _labelled_scores(spark, data_dir).select("*", F.explode(rules).alias("rule", "prediction"))
     return metrics.binary_metrics(decided, "target", "prediction", [*RUN_EPOCH, "rule"])
@@ -29,7 +31,9 @@ def roc_auc_and_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(scores, "target", "score", RUN_EPOCH).join(losses, RUN_EPOCH)
 
 
-def classification_report(spark: SparkSession, data_dir: str, *, threshold: float = metrics.DECISION_THRESHOLD) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, *, threshold: float = metrics.DECISION_THRESHOLD
+) -> DataFrame:
     """Report precision, recall, F1 and support per class, with their means and the accuracy, per run and epoch."""
     decided = _labelled_scores(spark, data_dir).withColumn("prediction", metrics.decide("score", threshold))
     return metrics.classification_report(decided, "target", "prediction", RUN_EPOCH, classes=["0", "1"])
@@ -40,7 +44,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(_labelled_scores(spark, data_dir), "target", "score", RUN_EPOCH).drop("tn")
 
 
-def fold_score_report(spark: SparkSession, data_dir: str, *, folds: int = 5, output_dir: str | None = None) -> DataFrame:
+def fold_score_report(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, output_dir: str | None = None
+) -> DataFrame:
     """Write one CSV per run with each fold's F1 by threshold at its last epoch, and the mean best threshold."""
     scores = _labelled_scores(spark, data_dir).where(F.col("fold").between(0, folds - 1))
     sweeps = checkpoint(metrics.sweep_thresholds(scores, "target", "score", ["run_id", "fold", "epoch"]))

@@ -14,6 +14,7 @@ from lexmill.operators.vocabulary import assign_ids, index_alphabetically, total
 from lexmill.plans.lookups import lookup
 from lexmill.plans.staging import checkpoint, measure
 from lexmill.sources.outputs import job_output
+from lexmill.sources.tables import read_corpus
 from lexmill.sources.word_lists import rule_lists, stop_words
 
 
@@ -21,7 +22,9 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each review, over an alphabetical vocabulary of the training reviews."""
     reviews = inputs.reviews(spark, data_dir)
     terms = Analyzer(delete_quotes=True, stop_words=stop_words(spark, data_dir, "en"))("text")
-    counts = lookup(weighting.count_terms(reviews, ["path"], terms), index_alphabetically(part(reviews, "train"), terms), "term")
+    counts = lookup(
+        weighting.count_terms(reviews, ["path"], terms), index_alphabetically(part(reviews, "train"), terms), "term"
+    )
     return counts.select("path", "term", "term_id", F.col("tf").alias("n"))
 
 
@@ -39,10 +42,20 @@ def tfidf_weights(
     return weights.select("path", "term", "tf", "tfidf")
 
 
+def document_top_terms(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
+    """List the terms that set each document apart from the whole corpus, by TF-IDF."""
+    documents, terms = read_corpus(spark, data_dir, "documents"), Analyzer(delete_quotes=True)("text")
+    counts = weighting.count_terms(documents, ["doc_id"], terms)
+    weights = weighting.tfidf(counts, ["doc_id"], weighting.fit_idf(documents, terms))
+    return weighting.top_terms(weights, ["doc_id"], top).select("doc_id", "rank", "term", "tfidf")
+
+
 def line_tfidf_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the tokens of every report line by unnormalized TF-IDF, the usual input of a topic model."""
     lines, tokens = inputs.report_lines(spark, data_dir), tokenize("text", WORDS_AND_MARKS)
-    counts = lookup(weighting.count_terms(lines, inputs.LINE_IDS, tokens), weighting.document_frequencies(lines, tokens), "term")
+    counts = lookup(
+        weighting.count_terms(lines, inputs.LINE_IDS, tokens), weighting.document_frequencies(lines, tokens), "term"
+    )
     weight = F.col("tf") * weighting.plain_idf(total(lines, F.count("*")))
     return counts.select(*inputs.LINE_IDS, "term", "tf", "df", weight.alias("weight"))
 
@@ -54,7 +67,9 @@ def word_char_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     questions = inputs.questions(spark, data_dir)
     analyzers = {"word": Analyzer(pattern=WORDS), "char": Analyzer(pattern=WORDS, char_ngram=3)}
-    blocks = weighting.stack_blocks(questions, ["qid"], {name: terms("question_text") for name, terms in analyzers.items()})
+    blocks = weighting.stack_blocks(
+        questions, ["qid"], {name: terms("question_text") for name, terms in analyzers.items()}
+    )
     frequencies = weighting.document_frequencies(blocks, "terms", by=["block"])
     idf = frequencies.withColumn("idf", weighting.smoothed_idf(total(questions, F.count("*"))))
     features = assign_ids(idf, [F.col("block") != "word", "term"])

@@ -7,6 +7,7 @@ from lexmill.jobs.inputs_sql import (
     REVIEWS,
     WORDS,
     WORDS_AND_MARKS,
+    plain_words,
     word_list,
 )
 
@@ -22,6 +23,17 @@ WITH words AS (
 SELECT path, term, term_id, count(*)::INT AS n FROM words JOIN vocabulary USING (term) GROUP BY ALL
 """
 
+DOCUMENT_TOP_TERMS = f"""
+WITH weights AS (
+    SELECT doc_id, term,
+        count(*) * (ln((1 + (SELECT count(*) FROM documents)) / (1 + count(*) OVER (PARTITION BY term))) + 1) AS weight
+    FROM (SELECT doc_id, unnest(regexp_extract_all({plain_words("text")}, {LONG_WORDS})) AS term FROM documents)
+    GROUP BY doc_id, term
+)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY round(tfidf, 9) DESC, term)::INT AS rank, term, tfidf
+FROM (SELECT *, weight / sqrt(sum(weight ** 2) OVER (PARTITION BY doc_id)) AS tfidf FROM weights) QUALIFY rank <= 5
+"""
+
 LINE_TFIDF_PLAIN = f"""
 SELECT file_id, line_no, term, count(*)::INT AS tf, count(*) OVER (PARTITION BY term) AS df,
     tf * ln(((SELECT count(*) FROM {LINES}) + 1) / (df + 1)) AS weight

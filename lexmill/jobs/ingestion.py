@@ -60,7 +60,9 @@ def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir:
         return top_per_group(versions, ["qid"], [F.desc(name) for name in origin], 1).drop("rank")
 
     initial = read_table(spark, data_dir, "questions").select(*TRAIN_SCHEMA.names, *no_origin)
-    table = MergeTable(spark, table_dir or scratch_path(spark, "questions"), initial.schema, ["qid"], keep_latest, initial)
+    table = MergeTable(
+        spark, table_dir or scratch_path(spark, "questions"), initial.schema, ["qid"], keep_latest, initial
+    )
     table.add(changes, uuid.uuid4().hex)
     table.compact()
     return table.read().select(*TRAIN_SCHEMA.names, F.col("path").alias("source_path"))
@@ -73,7 +75,9 @@ def load_review_folders(spark: SparkSession, data_dir: str, *, output_dir: str |
         return output.table("reviews", reviews, partition_by=["split"])
 
 
-def load_word_vectors(spark: SparkSession, data_dir: str, *, vector_file: str | None = None, output_dir: str | None = None) -> DataFrame:
+def load_word_vectors(
+    spark: SparkSession, data_dir: str, *, vector_file: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Parse a pretrained word-vector text file into the table ``vectors``, leaving out malformed lines."""
     with job_output(spark, output_dir) as output:
         return output.table("vectors", inputs.word_vectors(spark, data_dir, vector_file))

@@ -76,7 +76,9 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(lines, data_dir, "text_files", LINE_IDS)
 
 
-def report_pieces(spark: SparkSession, data_dir: str, pattern: str, overlap: int, text: ColumnOrName = "content") -> DataFrame:
+def report_pieces(
+    spark: SparkSession, data_dir: str, pattern: str, overlap: int, text: ColumnOrName = "content"
+) -> DataFrame:
     """The text files in pieces of bounded length that overlap by some tokens, identified by ``PIECE_IDS``."""
     pieces = split_pieces(read_corpus(spark, data_dir, "text_files"), ["file_id"], text, pattern, overlap)
     return spread_if_small(pieces, data_dir, "text_files", PIECE_IDS)

@@ -19,14 +19,18 @@ from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
 
 
-def char_language_model(spark: SparkSession, data_dir: str, *, order: int = 4, output_dir: str | None = None) -> DataFrame:
+def char_language_model(
+    spark: SparkSession, data_dir: str, *, order: int = 4, output_dir: str | None = None
+) -> DataFrame:
     """Learn which character follows each run of ``order`` characters, and save the table as ``model``."""
     model = with_probabilities(_transitions(spark, data_dir, CHARACTER, order))
     with job_output(spark, output_dir) as output:
         return output.table("model", model.withColumnRenamed("next", "next_char"))
 
 
-def word_language_model(spark: SparkSession, data_dir: str, *, order: int = 2, output_dir: str | None = None) -> DataFrame:
+def word_language_model(
+    spark: SparkSession, data_dir: str, *, order: int = 2, output_dir: str | None = None
+) -> DataFrame:
     """Learn which word follows each run of ``order`` words, and save the table as ``model``."""
     model = with_probabilities(_transitions(spark, data_dir, WORD, order))
     with job_output(spark, output_dir) as output:
@@ -41,10 +45,14 @@ def next_character_lookup(spark: SparkSession, data_dir: str, *, order: int = 4)
     return successors.select("prompt_id", "history", F.col("next").alias("next_char"), "probability")
 
 
-def generate_characters(spark: SparkSession, data_dir: str, *, order: int = 4, length: int = 1000, seed: int = 0) -> DataFrame:
+def generate_characters(
+    spark: SparkSession, data_dir: str, *, order: int = 4, length: int = 1000, seed: int = 0
+) -> DataFrame:
     """Continue every prompt, at its own temperature, with characters sampled from a model of the text files."""
     transitions, prompts = _transitions(spark, data_dir, CHARACTER, order), _prompts(spark, data_dir)
-    return Sampler(CHARACTER, order, length, seed).generate(transitions, prompts, "prompt_id", "prompt", F.col("temperature"))
+    return Sampler(CHARACTER, order, length, seed).generate(
+        transitions, prompts, "prompt_id", "prompt", F.col("temperature")
+    )
 
 
 def generate_words(spark: SparkSession, data_dir: str, *, order: int = 2, length: int = 25, seed: int = 0) -> DataFrame:
@@ -57,7 +65,9 @@ def backoff_next_words(
     spark: SparkSession, data_dir: str, *, order: int = 2, top: int = 5, min_count: int = 2, min_successors: int = 3
 ) -> DataFrame:
     """Predict each prompt's likeliest next words, even if its own words are rare or never seen."""
-    model = BackoffModel.fit(inputs.report_pieces(spark, data_dir, WORD.pattern, order), inputs.PIECE_IDS, order, min_count)
+    model = BackoffModel.fit(
+        inputs.report_pieces(spark, data_dir, WORD.pattern, order), inputs.PIECE_IDS, order, min_count
+    )
     predicted = model.predict(_prompts(spark, data_dir), ["prompt_id"], "prompt", top, min_successors)
     return predicted.withColumnRenamed("next", "next_word")
 
@@ -70,7 +80,9 @@ def kneser_ney_model(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every token of every prompt with the smoothed trigram model, unseen trigrams included."""
-    return kneser_ney.score_tokens(_prompts(spark, data_dir), ["prompt_id"], WORD.symbols("prompt"), _trigrams(spark, data_dir))
+    return kneser_ney.score_tokens(
+        _prompts(spark, data_dir), ["prompt_id"], WORD.symbols("prompt"), _trigrams(spark, data_dir)
+    )
 
 
 def _transitions(spark: SparkSession, data_dir: str, unit: Unit, order: int) -> DataFrame:

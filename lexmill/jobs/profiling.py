@@ -50,5 +50,8 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_documents(spark: SparkSession, data_dir: str, *, size: int = 5, seed: int = inputs.SEED) -> DataFrame:
     """Preview a corpus by its first documents and by as many random ones."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    previews = {"first": splits.preview(documents, "doc_id", size), "random": splits.preview(documents, "doc_id", size, seed)}
+    previews = {
+        "first": splits.preview(documents, "doc_id", size),
+        "random": splits.preview(documents, "doc_id", size, seed),
+    }
     return splits.combine(previews, "mode")

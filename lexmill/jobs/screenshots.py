@@ -14,7 +14,9 @@ def decode_crop_boxes(spark: SparkSession, data_dir: str, *, min_score: float =
     return sized.select(*boxes.columns, crop(F.col("box"), padding).alias("crop"))
 
 
-def screenshot_text_regions(spark: SparkSession, data_dir: str, *, min_score: float = 0.5, padding: float = 0.0) -> DataFrame:
+def screenshot_text_regions(
+    spark: SparkSession, data_dir: str, *, min_score: float = 0.5, padding: float = 0.0
+) -> DataFrame:
     """Reduce each screenshot's overlapping boxes to one per piece of text, in reading order, with that text."""
     boxes = decode_boxes(read_corpus(spark, data_dir, "detector_cells"), min_score)
     return read_regions(suppress_overlaps(boxes), read_table(spark, data_dir, "screenshots"), padding)

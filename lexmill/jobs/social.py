@@ -15,6 +15,7 @@ from lexmill.operators.metrics import classification_report
 from lexmill.operators.posts import keep_columns, matches, newest, tag_kind, tags
 from lexmill.operators.vocabulary import count_occurrences, term_cloud, term_statistics
 from lexmill.plans.lookups import lookup
+from lexmill.plans.ranking import top_rows
 from lexmill.plans.staging import checkpoint
 from lexmill.sources.outputs import job_output
 from lexmill.sources.word_lists import stop_words
@@ -73,6 +74,18 @@ def author_term_clouds(spark: SparkSession, data_dir: str, *, size: int = CLOUD_
     return term_cloud(counts, ["username"], size)
 
 
+def author_top_tags(spark: SparkSession, data_dir: str, *, top: int = TOP_TAGS) -> DataFrame:
+    """Rank the hashtags and the mentions that each author uses most, exactly as written."""
+    counts = count_occurrences(_signed_posts(spark, data_dir), tags("tweet"), by=["username"])
+    return term_cloud(counts.withColumn("kind", tag_kind("term")), ["username", "kind"], top).drop("weight")
+
+
+def top_post_words(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
+    """List the most frequent words of all cleaned posts, as a first look at what they are about."""
+    counts = count_occurrences(inputs.posts(spark, data_dir), _post_terms(spark, data_dir))
+    return top_rows(counts, [-F.col("n"), "term"], top)
+
+
 def author_top_terms(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """List the terms that set each post apart from its author's other posts, by TF-IDF fitted per author."""
     ids, author = ["post_id", "username"], ["username"]
@@ -101,8 +114,12 @@ def author_classifier(
     prolific = posts.groupBy("username").count().orderBy(F.desc("count"), "username").limit(2)
     balanced = splits.balance(lookup(posts, prolific, "username", "semi"), "username", ["post_id"]).drop("class_rank")
     split = checkpoint(splits.split_at_random(balanced, "post_id", 0.9, seed, names=("train", "test")))
-    model = AuthorModel.fit(splits.part(split, "train"), "post_id", "tweet", "username", stop_words(spark, data_dir, "sv"))
-    predictions = checkpoint(model.predict(split, "post_id", "tweet").select("post_id", "username", "split", "predicted"))
+    model = AuthorModel.fit(
+        splits.part(split, "train"), "post_id", "tweet", "username", stop_words(spark, data_dir, "sv")
+    )
+    predictions = checkpoint(
+        model.predict(split, "post_id", "tweet").select("post_id", "username", "split", "predicted")
+    )
     with job_output(spark, output_dir) as output:
         output.report("authors", classification_report(splits.part(predictions, "test"), "username", "predicted"))
         model.save(output.path("model"))

@@ -45,6 +45,19 @@ SELECT username, row_number() OVER (PARTITION BY username ORDER BY count(*) DESC
 FROM {_AUTHOR_TERMS} GROUP BY username, term QUALIFY rank <= 200
 """
 
+AUTHOR_TOP_TAGS = f"""
+SELECT username, if(starts_with(term, '#'), 'hashtag', 'mention') AS kind,
+    row_number() OVER (PARTITION BY username, kind ORDER BY count(*) DESC, term)::INT AS rank, term, count(*) AS n
+FROM (SELECT username, unnest(regexp_extract_all(tweet, {BETWEEN_WHITE_SPACE})) AS term FROM {POSTS})
+WHERE username IS NOT NULL AND regexp_matches(term, '^[#@]') GROUP BY username, kind, term QUALIFY rank <= 10
+"""
+
+TOP_POST_WORDS = f"""
+SELECT row_number() OVER (ORDER BY count(*) DESC, term)::INT AS rank, term, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(cleaned, {LONG_WORDS})) AS term FROM {CLEANED_POSTS})
+GROUP BY term QUALIFY rank <= 100
+"""
+
 AUTHOR_TOP_TERMS = f"""
 WITH weights AS (
     SELECT post_id, username, term,

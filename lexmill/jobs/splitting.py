@@ -42,7 +42,10 @@ def shuffled_holdout_batches(
     shuffled = splits.shuffle(_labelled(spark, data_dir).select("qid", "target"), ["qid"], seed)
     trains = F.col("position") < splits.quota(shuffled.rows, share)
     return shuffled.frame.withColumns(
-        {"split": F.when(trains, "train").otherwise("holdout"), "batch_no": F.when(trains, splits.growing_batch("position"))}
+        {
+            "split": F.when(trains, "train").otherwise("holdout"),
+            "batch_no": F.when(trains, splits.growing_batch("position")),
+        }
     )
 
 

@@ -21,7 +21,9 @@ def report_topics(spark: SparkSession, data_dir: str, *, topics: int = 5, output
 
     Each line's share of the topics is written as ``mixtures``.
     """
-    lines = inputs.report_lines(spark, data_dir).select(*inputs.LINE_IDS, tokenize("text", WORDS_AND_MARKS).alias("terms"))
+    lines = inputs.report_lines(spark, data_dir).select(
+        *inputs.LINE_IDS, tokenize("text", WORDS_AND_MARKS).alias("terms")
+    )
     model = TopicModel.fit(lines, inputs.LINE_IDS, "terms", topics, max_terms=2**18, seed=SEED, use_idf=True)
     with job_output(spark, output_dir) as output:
         output.table("mixtures", model.mixtures())
@@ -37,12 +39,16 @@ def report_topic_digest(spark: SparkSession, data_dir: str, *, topics: int = 5,
     return typical.join(keywords, "topic").select("topic", "rank", "keywords", *inputs.LINE_IDS, "text", "share")
 
 
-def line_topic_mixtures(spark: SparkSession, data_dir: str, *, topics: int = 5, output_dir: str | None = None) -> DataFrame:
+def line_topic_mixtures(
+    spark: SparkSession, data_dir: str, *, topics: int = 5, output_dir: str | None = None
+) -> DataFrame:
     """Give every report line its share of each topic and its three leading ones; write the topics' top words."""
     model = _word_topics(spark, data_dir, topics)
     with job_output(spark, output_dir) as output:
         output.report("topics", model.top_terms(TERMS_PER_TOPIC))
-    return model.mixtures().select(*inputs.LINE_IDS, "n_words", "mixture", leading_topics("mixture", 3).alias("top_topics"))
+    return model.mixtures().select(
+        *inputs.LINE_IDS, "n_words", "mixture", leading_topics("mixture", 3).alias("top_topics")
+    )
 
 
 def report_keywords(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:

@@ -123,6 +123,10 @@ def _network_inputs(
     tokenized: DataFrame, ids: Sequence[str], word_classes: WordClassTagger, vocabulary: Measured, traits: int
 ) -> DataFrame:
     """Add ``pos_tags``, ``token_ids``, and ``trait_ids`` that stand for each token's shape and word class."""
-    encoded = encode(_with_word_classes(tokenized, ids, word_classes), ids, "tokens", vocabulary, "token_ids", unknown_id=0)
-    trait_ids = F.zip_with("tokens", "pos_tags", lambda token, tag: F.pmod(F.hash(word_shape(token), tag), F.lit(traits)))
+    encoded = encode(
+        _with_word_classes(tokenized, ids, word_classes), ids, "tokens", vocabulary, "token_ids", unknown_id=0
+    )
+    trait_ids = F.zip_with(
+        "tokens", "pos_tags", lambda token, tag: F.pmod(F.hash(word_shape(token), tag), F.lit(traits))
+    )
     return encoded.withColumn("trait_ids", trait_ids)

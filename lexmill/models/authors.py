@@ -19,17 +19,25 @@ class AuthorModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, posts: DataFrame, id_column: str, text: str, author: str, stop_words: Collection[str]) -> "AuthorModel":
+    def fit(
+        cls, posts: DataFrame, id_column: str, text: str, author: str, stop_words: Collection[str]
+    ) -> "AuthorModel":
         cleaner = TextCleaner("social", CleaningRules(stop_words=stop_words), inputCol="post", outputCol="text")
         counter, *rest = classifiers.tfidf_svm(Analyzer(longest_ngram=2)).getStages()
         pipeline = Pipeline(stages=[Pipeline(stages=[cleaner, counter]), *rest])
-        return cls(classifiers.fit_on_names(pipeline, posts.select(id_column, text, author).toDF("id", "post", "author"), "author"))
+        return cls(
+            classifiers.fit_on_names(
+                pipeline, posts.select(id_column, text, author).toDF("id", "post", "author"), "author"
+            )
+        )
 
     def predict(self, texts: DataFrame, id_column: str, text: str) -> DataFrame:
         """Add ``predicted``, the likelier author. Empty and null texts get one too."""
         names = {id_column: "id", text: "post"}
         predicted = self.pipeline.transform(texts.withColumnsRenamed(names))
-        return predicted.select(*(names.get(name, name) for name in texts.columns), "predicted").toDF(*texts.columns, "predicted")
+        return predicted.select(
+            *(names.get(name, name) for name in texts.columns), "predicted"
+        ).toDF(*texts.columns, "predicted")
 
     def save(self, path: str) -> None:
         self.pipeline.save(path)

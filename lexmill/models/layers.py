@@ -103,7 +103,10 @@ def gru(weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray, reverse
         for rows, (before, keep, reset, memory, candidate) in reversed(history):
             of_state = gradient[rows] + carried[: len(rows)]
             of_candidate = of_state * (1 - keep) * (1 - candidate**2)
-            of_gates = [of_state * (before - candidate) * keep * (1 - keep), of_candidate * memory * reset * (1 - reset)]
+            of_gates = [
+                of_state * (before - candidate) * keep * (1 - keep),
+                of_candidate * memory * reset * (1 - reset),
+            ]
             of_projected[rows] = np.hstack([*of_gates, of_candidate])
             of_recalled = np.hstack([*of_gates, of_candidate * reset])
             of_recurrent += before.T @ of_recalled

@@ -27,6 +27,9 @@ from lexmill.operators.sequences import encode
 from lexmill.operators.vocabulary import index_by_frequency
 from lexmill.plans.staging import Measured, measure, stage
 
+SLOTS_SETTING = "spark.lexmill.featureSlots"
+DEFAULT_SLOTS = 2**18
+
 _TRAINING_BYTES_PER_TASK = 8 * 2**20
 _ANCHOR_WEIGHT, _ANCHOR_SQUARES = 1e-14, 20.0
 
@@ -85,7 +88,7 @@ class TermExtractor(_Stage, Transformer, HasInputCol, HasOutputCol):
 
 class _CounterParams(HasInputCol, HasOutputCol):
     idCols = _param("idCols", "the columns that identify a row")
-    maxSlots = _param("maxSlots", "the largest size of the vectors")
+    maxSlots = _param("maxSlots", f"the largest size of the vectors; the setting {SLOTS_SETTING} if None")
 
 
 class TermCounter(_Stage, Estimator, _CounterParams):
@@ -97,12 +100,13 @@ class TermCounter(_Stage, Estimator, _CounterParams):
 
     maxTerms = _param("maxTerms", "keep only this many of the most frequent terms; all if None")
 
-    def __init__(self, maxTerms: int | None = None, maxSlots: int = 2**20, **params):
+    def __init__(self, maxTerms: int | None = None, maxSlots: int | None = None, **params):
         super().__init__(maxTerms=maxTerms, maxSlots=maxSlots, **params)
 
     def _fit(self, dataset: DataFrame) -> "TermCounterModel":
         vocabulary = index_by_frequency(dataset, self.getInputCol(), max_terms=self.getOrDefault("maxTerms"))
-        return self._copyValues(TermCounterModel(vocabulary.select("term", "term_id")))
+        slots = self.getOrDefault("maxSlots") or int(dataset.sparkSession.conf.get(SLOTS_SETTING, str(DEFAULT_SLOTS)))
+        return self._copyValues(TermCounterModel(vocabulary.select("term", "term_id")), {self.maxSlots: slots})
 
 
 class TermCounterModel(_Stage, Model, _CounterParams):
@@ -146,7 +150,9 @@ class _VocabularyReader(DefaultParamsReader):
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Build an MLlib vector inside the JVM. No cast leads to its type, but the JSON reader does."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 

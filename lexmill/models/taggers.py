@@ -39,7 +39,9 @@ class _ContextTagger:
     @classmethod
     def fit(cls, token_rows: DataFrame, tag: str) -> Self:
         """Learn from the rows that have a tag. Ties go to the tag that is first in code point order."""
-        contexts = F.create_map(*(part for basis, context in cls.contexts().items() for part in (F.lit(basis), context)))
+        contexts = F.create_map(
+            *(part for basis, context in cls.contexts().items() for part in (F.lit(basis), context))
+        )
         seen = token_rows.select(F.explode(contexts).alias("basis", "context"), F.col(tag).alias("tag")).dropna()
         counts = seen.groupBy("basis", "context", "tag").count()
         best = counts.groupBy("basis", "context").agg(

@@ -31,6 +31,7 @@ Weights = dict[str, np.ndarray]
 
 # A replica with fewer steps than this learns too little to be worth averaging.
 _FEWEST_STEPS = 40
+_MAX_BATCH_GROWTH = 8
 _MAX_GRADIENT_NORM = 5.0
 # An epoch counts as an improvement if it lowers the validation loss by this share.
 _SMALLEST_GAIN = 0.02
@@ -67,13 +68,26 @@ class Trainer:
     seed: int
 
     @classmethod
-    def over(cls, network: Network, examples: DataFrame, ids: Sequence[str], batch_size: int, seed: int = 0, steps_per_wave: int = 2_000) -> "Trainer":
-        """Shuffle the examples by their ``ids`` and lay them out, with up to one replica per core."""
+    def over(
+        cls,
+        network: Network,
+        examples: DataFrame,
+        ids: Sequence[str],
+        batch_size: int,
+        seed: int = 0,
+        steps_per_wave: int = 2_000,
+    ) -> "Trainer":
+        """Shuffle the examples by their ``ids`` and lay them out, with up to one replica per core.
+
+        Batches grow beyond ``batch_size`` when there are plenty of steps, since large ones cost less per row.
+        """
         spark, staged = examples.sparkSession, stage(examples)
         if staged.rows == 0:
             raise ValueError("There are no examples to train on.")
+        cores = spark.sparkContext.defaultParallelism
+        batch_size *= max(1, min(_MAX_BATCH_GROWTH, staged.rows // (batch_size * cores * 2 * _FEWEST_STEPS)))
         steps = math.ceil(staged.rows / batch_size)
-        replicas = max(1, min(spark.sparkContext.defaultParallelism, steps // _FEWEST_STEPS))
+        replicas = max(1, min(cores, steps // _FEWEST_STEPS))
         count = math.ceil(steps / (replicas * steps_per_wave))
         order = random_key(seed, *ids)
 
@@ -145,7 +159,9 @@ class _Replica:
             gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
             mean += 0.1 * (gradient - mean)
             variance += 0.001 * (gradient**2 - variance)
-            flat -= self.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(variance) + 1e-7)
+            flat -= self.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (
+                np.sqrt(variance) + 1e-7
+            )
             seen, total_loss = seen + len(batch), total_loss + loss * len(batch)
         yield from partial_sum(part, np.concatenate([[seen, total_loss], (flat - start) * seen])).to_batches()
 
@@ -170,7 +186,9 @@ def predict(network: Network, weights: Weights, examples: DataFrame, keep: Seque
     return predict_each(network, [weights], examples, keep, into).withColumn(into, F.get(into, 0))
 
 
-def predict_each(network: Network, versions: Sequence[Weights], examples: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
+def predict_each(
+    network: Network, versions: Sequence[Weights], examples: DataFrame, keep: Sequence[str], into: str
+) -> DataFrame:
     """Like ``predict`` for several sets of weights in one pass, giving an array with a value for each."""
     added = StructType.fromDDL(f"{into} array<{network.prediction_type}>")
 

@@ -65,7 +65,9 @@ def _pack(entries: DataFrame, blocks: int, entries_per_block: int) -> DataFrame:
     needed = F.least(F.ceil(F.count("*") / (entries_per_block / 4)), F.lit(blocks))
     dense = stage(entries.groupBy("column").agg(needed.alias("spread")).where(F.col("spread") > 1))
     entries = lookup(entries, dense, "column", "left")
-    entries = lookup(entries, dense.select(F.col("column").alias("row"), F.col("spread").alias("copies")), "row", "left")
+    entries = lookup(
+        entries, dense.select(F.col("column").alias("row"), F.col("spread").alias("copies")), "row", "left"
+    )
     block = (F.col("column") + F.pmod(random_key(0, "row"), "spread")) % blocks
     placed = entries.fillna(1, ["spread", "copies"]).withColumn("block", block.cast("int"))
 
@@ -145,7 +147,11 @@ def _multiply(block: pa.Table, basis: np.ndarray, blocks: int) -> pa.Table:
     targets, sizes = np.unique(target, return_counts=True)
     values = [product[source[end - size : end]].tobytes() for size, end in zip(sizes, np.cumsum(sizes))]
     return pa.table(
-        {"block": targets.astype(np.int32), "ids": to_lists(rows[source], sizes), "values": pa.array(values, pa.binary())}
+        {
+            "block": targets.astype(np.int32),
+            "ids": to_lists(rows[source], sizes),
+            "values": pa.array(values, pa.binary()),
+        }
     )
 
 

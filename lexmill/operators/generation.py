@@ -113,7 +113,9 @@ class Sampler:
 
 
 def _draw(
-    tiers: dict[str, np.ndarray], first: np.ndarray, count: np.ndarray, temperature: np.ndarray, keys: np.ndarray, step: int
+    tiers: dict[
+        str, np.ndarray
+    ], first: np.ndarray, count: np.ndarray, temperature: np.ndarray, keys: np.ndarray, step: int
 ) -> np.ndarray:
     """Draw one edge for each walk, whose tiers are the ``count`` from ``first``, most frequent first."""
     starts = np.cumsum(count) - count
@@ -131,7 +133,9 @@ def _draw(
 def _draw_from_tiers(tiers: pa.Array, temperature: pa.Array, key: pa.Array, step: pa.Array) -> pa.Array:
     flat = {name: tiers.flatten().field(name).to_numpy() for name in ("first", "n", "size")}
     count = tiers.value_lengths().to_numpy()
-    return pa.array(_draw(flat, np.cumsum(count) - count, count, temperature.to_numpy(), key.to_numpy(), step[0].as_py()))
+    return pa.array(
+        _draw(flat, np.cumsum(count) - count, count, temperature.to_numpy(), key.to_numpy(), step[0].as_py())
+    )
 
 
 def _as_arrays(edges: pa.Table) -> dict:

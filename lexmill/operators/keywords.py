@@ -26,12 +26,16 @@ _GROUPS_PER_TASK = 100_000
 
 
 def extract_keywords(
-    documents: DataFrame, id_column: str, text: str, stop_words: Collection[str], k: int = 5, frequent_share: float = 0.3
+    documents: DataFrame, id_column: str, text: str, stop_words: Collection[
+        str
+    ], k: int = 5, frequent_share: float = 0.3
 ) -> DataFrame:
     """Each document's top ``k`` terms: ``rank``, ``keyword`` and ``chi2``. It needs two distinct terms."""
     groups = stage(_term_groups(documents.select(F.col(id_column).alias("id"), text), text, stop_words, frequent_share))
     spread = groups.spread("id", "group", rows_per_task=_GROUPS_PER_TASK)
-    terms = spread.drop("sentences").join(_observed_sums(spread), ["id", "group"], "left").select("*", F.inline("terms"))
+    terms = spread.drop("sentences").join(
+        _observed_sums(spread), ["id", "group"], "left"
+    ).select("*", F.inline("terms"))
 
     n, size = F.col("n").cast("double"), F.col("document_size")
     over_all = size / n * F.zeroifnull("squares") - 2 * F.zeroifnull("shared") + n * F.col("frequent_size") / size
@@ -78,7 +82,9 @@ def _term_groups(documents: DataFrame, text: str, stop_words: Collection[str], f
 def _observed_sums(groups: DataFrame) -> DataFrame:
     """Per group, over the frequent terms ``g``: ``shared = sum(f)`` and ``squares = sum(f^2 / n(g))``."""
     sentence = F.explode("sentences").alias("sentence_no")
-    partners = groups.where(F.col("n_frequent") > 0).select("id", sentence, F.col("group").alias("partner"), "n", "n_frequent")
+    partners = groups.where(F.col("n_frequent") > 0).select(
+        "id", sentence, F.col("group").alias("partner"), "n", "n_frequent"
+    )
     pairs = groups.select("id", "group", sentence).join(partners, ["id", "sentence_no"])
     together = pairs.groupBy("id", "group", "partner", "n", "n_frequent").agg(F.count("*").alias("f"))
     shared = F.col("n_frequent") * F.col("f")

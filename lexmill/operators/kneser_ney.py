@@ -61,7 +61,9 @@ def score_tokens(texts: DataFrame, ids: Sequence[str], tokens: ColumnOrName, tri
     seen, successors = F.isnotnull("n"), F.col("successors")
     unseen = ratio(DISCOUNT * successors, "total") * ratio("predecessors", F.col("contexts") - successors)
     probability = F.when(seen, (F.col("n") - DISCOUNT) / F.col("total")).otherwise(unseen)
-    return asked.select(*ids, "position", F.col("w3").alias("token"), seen.alias("seen"), probability.alias("probability"))
+    return asked.select(
+        *ids, "position", F.col("w3").alias("token"), seen.alias("seen"), probability.alias("probability")
+    )
 
 
 def _histories(counts: DataFrame) -> DataFrame:

@@ -96,9 +96,11 @@ class BackoffModel:
     def predict(self, prompts: DataFrame, ids: Sequence[str], text: str, k: int, min_successors: int) -> DataFrame:
         """Each prompt's ``k`` likeliest next words, after its longest history with enough successors."""
         words = prompts.select(*ids, WORD.symbols(text).alias("symbols"))
-        asked = checkpoint(_hide_rare(words, ids, self.known_words).select(*ids, self._endings(F.col("symbols"))))
+        asked = checkpoint(
+            _hide_rare(words, ids, self.known_words).select(*ids, self._endings(WORD.history("symbols", self.order)))
+        )
 
-        shortened = self.transitions.select("next", "n", self._endings(F.split("history", WORD.separator)))
+        shortened = self.transitions.select("next", "n", self._endings("history"))
         wanted = lookup(shortened, asked.select("history").distinct(), "history", "semi")
         counts = checkpoint(wanted.groupBy("history", "next").agg(F.sum("n").alias("n")))
 
@@ -109,9 +111,9 @@ class BackoffModel:
         probability = (F.col("n") / F.col("total")).alias("probability")
         return lookup(chosen, likeliest, "history").select(*ids, "rank", "history_length", "next", probability)
 
-    def _endings(self, words: Column) -> Column:
+    def _endings(self, history: ColumnOrName) -> Column:
         """One row per ``history_length`` from 0 to the order, with that many last words as ``history``."""
-        histories = F.array(*(WORD.history(words, length) for length in range(self.order + 1)))
+        histories = F.array(*(F.substring_index(history, WORD.separator, -length) for length in range(self.order + 1)))
         return F.posexplode(histories).alias("history_length", "history")
 
 

@@ -84,7 +84,9 @@ def roc_auc(examples: DataFrame, label: str, score: str, by: Sequence[str] = ())
 
 
 def scorecard(
-    examples: DataFrame, label: str, score: str, prediction: ColumnOrName, by: Sequence[str] = (), also: Sequence[Column] = ()
+    examples: DataFrame, label: str, score: str, prediction: ColumnOrName, by: Sequence[str] = (), also: Sequence[
+        Column
+    ] = ()
 ) -> DataFrame:
     """``binary_metrics`` of the predictions together with the ``auc`` of the scores."""
     counted, ranked = binary_metrics(examples, label, prediction, by, also), roc_auc(examples, label, score, by)

@@ -96,4 +96,6 @@ def training_windows(documents: DataFrame, ids: Sequence[str], text: str, charac
     """Inputs and targets of up to ``length`` ids in which every character but a text's first is a target once."""
     chunks = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{2,{length + 1}}})).{{1,{length}}}"), 1)
     cut = documents.select(*ids, F.posexplode(chunks).alias("chunk_no", "chunk"))
-    return cut.withColumn("chunk", character_ids("chunk", characters)).select(*ids, "chunk_no", *input_and_target("chunk"))
+    return cut.withColumn("chunk", character_ids("chunk", characters)).select(
+        *ids, "chunk_no", *input_and_target("chunk")
+    )

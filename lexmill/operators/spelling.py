@@ -145,7 +145,9 @@ def _entry_keys(dictionary: DataFrame) -> DataFrame:
         letters = _at_each_position(keys, F.col("at")).where(F.substring("key", F.col("at"), 1).between("a", "z"))
         choices = letters.select("*", F.posexplode(F.array(F.lit(" "), F.lit(""))).alias("dropped", "filler"))
         return choices.select(
-            _splice(1, F.col("filler")).alias("key"), (F.col("inserts") + F.col("dropped")).alias("inserts"), "rank", "at"
+            _splice(1, F.col("filler")).alias("key"), (
+                F.col("inserts") + F.col("dropped")
+            ).alias("inserts"), "rank", "at"
         )
 
     levels = [dictionary.select(F.col("word").alias("key"), F.lit(0).alias("inserts"), "rank", F.lit(1).alias("at"))]

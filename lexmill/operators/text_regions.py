@@ -49,7 +49,12 @@ def suppress_overlaps(boxes: DataFrame, max_overlap: float = 0.3) -> DataFrame:
         return F.greatest(x1 - x0 + 1, F.lit(0)).cast("long") * F.greatest(y1 - y0 + 1, F.lit(0))
 
     def covers(kept: Column, box: Column) -> Column:
-        inner = [F.greatest(kept[0], box[0]), F.greatest(kept[1], box[1]), F.least(kept[2], box[2]), F.least(kept[3], box[3])]
+        inner = [
+            F.greatest(kept[0], box[0]),
+            F.greatest(kept[1], box[1]),
+            F.least(kept[2], box[2]),
+            F.least(kept[3], box[3]),
+        ]
         return F.try_divide(area(*inner), area(*(box[corner] for corner in range(4)))) > max_overlap
 
     def keep_if_free(kept: Column, one: Column) -> Column:
@@ -80,5 +85,7 @@ def read_regions(kept_boxes: DataFrame, screenshots: DataFrame, padding: float =
     rows = kept_boxes.join(screenshots, "image_id").select("image_id", F.posexplode(regions))
     text = cleaning.strip(cleaning.drop_non_ascii(or_empty("col.text")))
     return rows.select(
-        "image_id", (F.col("pos") + 1).alias("position"), "col.x0", "col.y0", "col.x1", "col.y1", "col.score", text.alias("text")
+        "image_id", (
+            F.col("pos") + 1
+        ).alias("position"), "col.x0", "col.y0", "col.x1", "col.y1", "col.score", text.alias("text")
     )

@@ -21,7 +21,9 @@ def count_terms(documents: DataFrame, keep: Sequence[str], terms: ColumnOrName)
 
 def stack_blocks(documents: DataFrame, keep: Sequence[str], blocks: Mapping[str, Column]) -> DataFrame:
     """One row per document and feature ``block`` with its ``terms``, so that blocks are fitted together."""
-    parts = (documents.select(*keep, F.lit(name).alias("block"), terms.alias("terms")) for name, terms in blocks.items())
+    parts = (
+        documents.select(*keep, F.lit(name).alias("block"), terms.alias("terms")) for name, terms in blocks.items()
+    )
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -39,7 +39,9 @@ class DailyTagCounts(StreamedTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / _SECONDS_PER_DAY).cast("int"))
-        uses = stream.where(F.isnotnull("created_at")).select(day.alias("day"), F.explode(tags("tweet")).alias("tag"), "post_id")
+        uses = stream.where(F.isnotnull("created_at")).select(
+            day.alias("day"), F.explode(tags("tweet")).alias("tag"), "post_id"
+        )
         # The state is keyed by post as well as tag, so a viral tag spreads over all partitions.
         return uses.dropDuplicates()
 

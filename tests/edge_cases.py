@@ -21,7 +21,9 @@ TEXTS = [
     "<br /><<b>> <> a<\n>b < c > <>x> ~ ~ UNK BOS EOS",
     "One.  Two!\u00a0Three?\nFour\r\nfive e.g. six...  . ",
     "Faihon   Braiskpresk and Braiskpresk met Beafe, Beafe and Faihon",
-    "teh hte th eth Teh tHe ÅÄ ca " + " ".join([LONG_WORD[1:], LONG_WORD[:20] + "X" + LONG_WORD[20:] + "Y", LONG_WORD * 9]),
+    "teh hte th eth Teh tHe ÅÄ ca " + " ".join(
+        [LONG_WORD[1:], LONG_WORD[:20] + "X" + LONG_WORD[20:] + "Y", LONG_WORD * 9]
+    ),
     " ".join(f"w{number % 90}" for number in range(3000)),
     "the the the",
     "the the the",
@@ -39,7 +41,13 @@ def _post(post_id: int, tweet: str | None, hours: int = 0, **fields) -> dict:
 
 
 def _cell(image_id: int, y: int, x: int, score: float, sides=(2, 6, 3, 4), angle: float = 0.0) -> dict:
-    return {"image_id": image_id, "y": y, "x": x, "score": score, "angle": angle} | dict(zip(("d0", "d1", "d2", "d3"), sides))
+    return {
+        "image_id": image_id,
+        "y": y,
+        "x": x,
+        "score": score,
+        "angle": angle,
+    } | dict(zip(("d0", "d1", "d2", "d3"), sides))
 
 
 def _extra_rows() -> dict[str, list[dict]]:
@@ -70,7 +78,10 @@ def _extra_rows() -> dict[str, list[dict]]:
         _vector_line("w1", count=299),
         _vector_line("w2", count=301),
         _vector_line("w2", "2."),
-        *(_vector_line(f"w{3 + index}", bad) for index, bad in enumerate(["NaN", "Infinity", "1e39", "1f", "0x1p3", ""])),
+        *(
+            _vector_line(f"w{3 + index}", bad)
+            for index, bad in enumerate(["NaN", "Infinity", "1e39", "1f", "0x1p3", ""])
+        ),
         _vector_line("two\u00a0words"),
         _vector_line("two words"),
     ]
@@ -91,25 +102,39 @@ def _extra_rows() -> dict[str, list[dict]]:
             _post(101, "VÖRLEX Nätbruk hoppade hoppas klokheterna #a #a", created_at=None),
         ],
         "review_files": [
-            *({"path": f"{('train', 'test')[n % 3 == 0]}/{('neg', 'pos')[n % 2]}/e {n}", "content": t} for n, t in filled),
+            *(
+                {"path": f"{('train', 'test')[n % 3 == 0]}/{('neg', 'pos')[n % 2]}/e {n}", "content": t}
+                for n, t in filled
+            ),
             *({"path": path, "content": "solo"} for path in ("Train/pos/x.txt", "train/pos/a/b.txt", "x/train/pos/c")),
         ],
         "text_files": [{"file_id": n, "path": f"edge/{n}", "content": text} for n, text in filled],
         "documents": [{"doc_id": -n - 1, "text": text} for n, text in numbered],
-        "prompts": [{"prompt_id": n, "prompt": text, "temperature": (None, 0.0, -1.0, 0.01)[n % 4]} for n, text in numbered],
+        "prompts": [
+            {"prompt_id": n, "prompt": text, "temperature": (None, 0.0, -1.0, 0.01)[n % 4]} for n, text in numbered
+        ],
         "tagged_sentences": [
             {"sentence_id": n, "tokens": tokens, "pos_tags": classes, "entity_tags": entities}
             for n, (tokens, classes, entities) in enumerate(sentences)
         ],
         "vector_lines": [{"line_no": 1000 + n, "line": line} for n, line in enumerate(vector_lines)],
         "model_scores": [
-            *({"run_id": 1, "fold": 0, "epoch": epoch, "qid": q, "score": s} for epoch in (1, 2) for q, s in scores + unusable),
+            *(
+                {"run_id": 1, "fold": 0, "epoch": epoch, "qid": q, "score": s}
+                for epoch in (1, 2)
+                for q, s in scores + unusable
+            ),
             {"run_id": 1, "fold": 0, "epoch": 3, "qid": "edge1", "score": None},
             {"run_id": 2, "fold": 7, "epoch": 1, "qid": "edge2", "score": 0.2},
         ],
         "screenshots": [
             {"image_id": 1, "width": 640, "height": 640, "words": None},
-            {"image_id": 2, "width": 333, "height": 1, "words": [{"x": 2, "y": 0, "word": w} for w in (" é", None, "ok\t")]},
+            {
+                "image_id": 2,
+                "width": 333,
+                "height": 1,
+                "words": [{"x": 2, "y": 0, "word": w} for w in (" é", None, "ok\t")],
+            },
         ],
         "detector_cells": [
             *[_cell(1, 5, 10, 0.9)] * 2,

@@ -40,14 +40,18 @@ def test_report_annotation(spark, data_dir):
                 counts[token].update([tag] if tag else [])
     tag_of = {token: max(sorted(tags), key=tags.get) for token, tags in counts.items() if tags}
     gazetteer = word_list(data_dir, "gazetteer")
-    expected = [(file_id, line_no, *annotate(text, tag_of, gazetteer)) for file_id, line_no, text in report_lines(data_dir)]
+    expected = [
+        (file_id, line_no, *annotate(text, tag_of, gazetteer)) for file_id, line_no, text in report_lines(data_dir)
+    ]
     assert_same_rows(annotation.annotate_reports(spark, data_dir), expected)
 
 
 def test_a_saved_tagger_annotates_any_table(spark, edge_dir, tmp_path):
     annotation.pos_tag_sentences(spark, edge_dir, output_dir=str(tmp_path))
     tagger = WordClassTagger.load(spark, str(written(spark, tmp_path, "tagger")))
-    names = spark.createDataFrame([(name, "ORG") for name in ("A", "A B", "B C", "C", "A B C D")], "name string, label string")
+    names = spark.createDataFrame(
+        [(name, "ORG") for name in ("A", "A B", "B C", "C", "A B C D")], "name string, label string"
+    )
     texts = spark.createDataFrame([("x", "the dihu of A B C"), ("y", ""), ("z", None)], "key string, body string")
     annotated = GazetteerAnnotator(tagger, names).annotate(texts, ["key"], "body")
     assert_same_rows(annotated.select("key", "entities"), [("x", ["A B", "C"]), ("y", []), ("z", [])])
@@ -87,8 +91,12 @@ def test_neural_annotator_finds_listed_names_without_the_list(spark, sample_dir,
 
     models_dir = str(written(spark, tmp_path, "models"))
     annotation.pretrained_report_annotation(spark, edge_dir, models_dir=models_dir, output_dir=str(tmp_path))
-    lines = spark.read.parquet(str(written(spark, tmp_path, "annotations"))).selectExpr("file_id", "line_no", "size(entity_tags)")
-    assert_same_rows(lines, [(file_id, number, len(words_and_marks(text))) for file_id, number, text in report_lines(edge_dir)])
+    lines = spark.read.parquet(
+        str(written(spark, tmp_path, "annotations"))
+    ).selectExpr("file_id", "line_no", "size(entity_tags)")
+    assert_same_rows(
+        lines, [(file_id, number, len(words_and_marks(text))) for file_id, number, text in report_lines(edge_dir)]
+    )
 
 
 def test_planted_topics_are_found(spark):
@@ -110,7 +118,9 @@ def test_report_topics(spark, sample_dir, tmp_path):
 
     lines = [words_and_marks(text) for _, _, text in report_lines(sample_dir)]
     counts, frequencies = Counter(t for line in lines for t in line), Counter(t for line in lines for t in set(line))
-    heaviest = sorted(counts, key=lambda token: counts[token] * np.log((frequencies[token] + 1) / (len(lines) + 1)))[:1000]
+    heaviest = sorted(
+        counts, key=lambda token: counts[token] * np.log((frequencies[token] + 1) / (len(lines) + 1))
+    )[:1000]
     assert sum(row[2] in heaviest for row in result) > 40
     mixtures = rows(spark.read.parquet(str(written(spark, tmp_path, "mixtures"))).select("mixture"))
     assert np.sum(mixtures, axis=2).ravel() == pytest.approx([1] * len(lines))

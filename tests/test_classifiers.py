@@ -17,14 +17,26 @@ from lexmill.models.authors import AuthorModel
 from lexmill.models.scoring import ExternalModel, TermWeightModel
 from lexmill.models.stages import LinearClassifier, SmoothedTfidf, TermCounter, TextCleaner
 from lexmill.sources.word_lists import word_list
-from tests.support import assert_same_rows, auc, labelled_questions, latest_posts, read, rows, with_tables, written, written_csv
+from tests.support import (
+    assert_same_rows,
+    auc,
+    labelled_questions,
+    latest_posts,
+    read,
+    rows,
+    with_tables,
+    written,
+    written_csv,
+)
 
 
 def test_logistic_regression_reaches_the_optimum_on_rare_features(spark):
     rng = np.random.default_rng(0)
     x = (rng.random((400, 300)) < 1 / np.arange(2, 302)) * rng.lognormal(-1, 2, 300).clip(max=2)
     y = (x @ rng.normal(size=300) + rng.normal(size=400) / 4 > 0).astype(int)
-    examples = spark.createDataFrame([(int(label), Vectors.dense(row)) for label, row in zip(y, x)], ["label", "features"])
+    examples = spark.createDataFrame(
+        [(int(label), Vectors.dense(row)) for label, row in zip(y, x)], ["label", "features"]
+    )
     model = LinearClassifier("logistic", cost=2.0).fit(examples)
 
     design, penalty, exact = np.c_[x, np.ones(len(x))], np.diag([1 / 2.0] * 300 + [0]), np.zeros(301)
@@ -43,7 +55,10 @@ def test_stages_compose_and_are_saved_with_their_pipeline(spark, tmp_path):
     ]
     Pipeline(stages=stages).fit(examples).save(str(tmp_path / "model"))
     new = spark.createDataFrame([(1, "colour unseen aa"), (2, None)], examples.schema)
-    first, second = (row.features.toArray() for row in PipelineModel.load(str(tmp_path / "model")).transform(new).sort("id").collect())
+    first, second = (
+        row.features.toArray()
+        for row in PipelineModel.load(str(tmp_path / "model")).transform(new).sort("id").collect()
+    )
     assert sorted(first) == pytest.approx([0, 0.579739, 0.814802], abs=1e-6)
     assert not second.any()
 
@@ -58,16 +73,25 @@ def test_rare_terms_share_slots_but_are_all_counted(spark):
 
 
 def test_any_estimator_can_be_tuned(spark):
-    examples = spark.createDataFrame([(n, ("good fine", "bad poor")[n % 2], n % 2) for n in range(20)], "id int, text string, label int")
+    examples = spark.createDataFrame(
+        [(n, ("good fine", "bad poor")[n % 2], n % 2) for n in range(20)], "id int, text string, label int"
+    )
     pipeline = Pipeline(stages=[classifiers.term_counts(Analyzer(), "features"), NaiveBayes()])
     scores = rows(classifiers.score_settings(pipeline, examples, examples, "smoothing", [0.5, 2.0]))
-    assert Counter((value, label == (probability > 0.5)) for value, label, _, probability in scores) == {(0.5, True): 20, (2.0, True): 20}
+    assert Counter(
+        (value, label == (probability > 0.5)) for value, label, _, probability in scores
+    ) == {(0.5, True): 20, (2.0, True): 20}
 
 
-@pytest.mark.parametrize(("job", "threshold"), [(question_models.question_baseline_svm, 0), (question_models.combined_feature_classifier, 0.35)])
+@pytest.mark.parametrize(
+    ("job", "threshold"),
+    [(question_models.question_baseline_svm, 0), (question_models.combined_feature_classifier, 0.35)],
+)
 def test_held_out_questions_are_ranked_well(spark, sample_dir, tmp_path, job, threshold):
     questions, result = labelled_questions(sample_dir), rows(job(spark, sample_dir, output_dir=str(tmp_path)))
-    assert_same_rows([row[:2] for row in result], [(q["qid"], q["target"]) for q in questions[len(questions) * 4 // 5 :]])
+    assert_same_rows(
+        [row[:2] for row in result], [(q["qid"], q["target"]) for q in questions[len(questions) * 4 // 5 :]]
+    )
     _, targets, scores, predictions = zip(*result)
     assert list(predictions) == [int(score > threshold) for score in scores]
     assert auc(targets, scores) > 0.7
@@ -77,13 +101,20 @@ def test_held_out_questions_are_ranked_well(spark, sample_dir, tmp_path, job, th
 def test_held_out_labels_do_not_reach_the_model(spark, edge_dir, tmp_path):
     questions = labelled_questions(edge_dir)
     cut = len(questions) * 4 // 5
-    flipped = with_tables(edge_dir, tmp_path, questions=questions[:cut] + [q | {"target": 1 - q["target"]} for q in questions[cut:]])
-    before, after = (dict(rows(question_models.question_baseline_svm(spark, d).select("qid", "margin"))) for d in (edge_dir, flipped))
+    flipped = with_tables(
+        edge_dir, tmp_path, questions=questions[:cut] + [q | {"target": 1 - q["target"]} for q in questions[cut:]]
+    )
+    before, after = (
+        dict(rows(question_models.question_baseline_svm(spark, d).select("qid", "margin"))) for d in (edge_dir, flipped)
+    )
     assert after == pytest.approx(before, abs=1e-6)
 
 
 @pytest.mark.parametrize(
-    ("job", "model", "metric"), [(question_models.tune_svm_cost, "svm", "f1"), (question_models.tune_nb_logistic_cost, "nb_logistic", "auc")]
+    ("job", "model", "metric"), [
+        (question_models.tune_svm_cost, "svm", "f1"),
+        (question_models.tune_nb_logistic_cost, "nb_logistic", "auc"),
+    ]
 )
 def test_the_best_cost_is_marked_and_written(spark, sample_dir, tmp_path, job, model, metric):
     result = sorted(job(spark, sample_dir, output_dir=str(tmp_path)).collect())
@@ -105,7 +136,9 @@ def test_holdout_thresholds_from_a_fit_and_from_its_saved_copy(spark, sample_dir
     assert best.f1 >= 0.35
     assert len(written_csv(spark, tmp_path, "thresholds_nb_logistic")) == 51
     saved = str(written(spark, tmp_path, "model"))
-    assert_same_rows(question_models.evaluate_holdout_thresholds(spark, sample_dir, saved_model=saved), map(tuple, result))
+    assert_same_rows(
+        question_models.evaluate_holdout_thresholds(spark, sample_dir, saved_model=saved), map(tuple, result)
+    )
 
 
 def test_cross_validation_averages_the_best_thresholds(spark, sample_dir, tmp_path):
@@ -115,8 +148,12 @@ def test_cross_validation_averages_the_best_thresholds(spark, sample_dir, tmp_pa
     assert [row for row in result if row.is_best] == best
     assert sum(row.tp + row.fp + row.fn + row.tn for row in best) == len(labelled_questions(sample_dir))
     assert np.mean([row.f1 for row in best]) >= 0.35
-    assert np.array([row.mean_threshold for row in result]) == pytest.approx(np.mean([row.threshold_pct for row in best]) / 100)
-    assert list(written_csv(spark, tmp_path, "folds_nb_logistic")[0]) == ["threshold_pct", *(f"f1_fold_{n}" for n in range(5))]
+    assert np.array([row.mean_threshold for row in result]) == pytest.approx(
+        np.mean([row.threshold_pct for row in best]) / 100
+    )
+    assert list(
+        written_csv(spark, tmp_path, "folds_nb_logistic")[0]
+    ) == ["threshold_pct", *(f"f1_fold_{n}" for n in range(5))]
 
 
 def test_submission_covers_every_unlabelled_question(spark, sample_dir, tmp_path):
@@ -128,7 +165,9 @@ def test_submission_covers_every_unlabelled_question(spark, sample_dir, tmp_path
     assert sorted(row[0] for row in result) == sorted(q["qid"] for q in blanked if q["target"] is None)
     assert auc(*zip(*((hidden[qid], probability) for qid, probability, _ in result if qid in hidden))) > 0.7
     assert any(prediction for _, _, prediction in result)
-    submitted = [(record["qid"], int(record["prediction"])) for record in written_csv(spark, tmp_path, "submission_nb_logistic")]
+    submitted = [
+        (record["qid"], int(record["prediction"])) for record in written_csv(spark, tmp_path, "submission_nb_logistic")
+    ]
     assert_same_rows(submitted, [(qid, int(probability > 0.35)) for qid, probability, _ in result])
 
 
@@ -139,7 +178,9 @@ def test_jobs_refuse_unknown_models_and_missing_data(spark, edge_dir, tmp_path):
     with pytest.raises(ValueError, match="no labelled"):
         question_models.tune_svm_cost(spark, with_tables(edge_dir, tmp_path / "a", questions=unlabelled))
     with pytest.raises(ValueError, match="no unlabelled"):
-        question_models.create_submission(spark, with_tables(edge_dir, tmp_path / "b", questions=labelled_questions(edge_dir)))
+        question_models.create_submission(
+            spark, with_tables(edge_dir, tmp_path / "b", questions=labelled_questions(edge_dir))
+        )
 
 
 def test_label_line_classifier(spark, sample_dir, tmp_path):
@@ -153,11 +194,16 @@ def test_label_line_classifier(spark, sample_dir, tmp_path):
     assert model.transform(spark.createDataFrame([("",)], "text string")).first().predicted == "__label__0"
 
 
-@pytest.mark.parametrize("job", [sentiment.review_sentiment_unigrams, sentiment.review_sentiment_bigrams, sentiment.review_centroid_classifier])
+@pytest.mark.parametrize(
+    "job",
+    [sentiment.review_sentiment_unigrams, sentiment.review_sentiment_bigrams, sentiment.review_centroid_classifier],
+)
 def test_review_sentiment(spark, sample_dir, tmp_path, job):
     result = job(spark, sample_dir, output_dir=str(tmp_path)).collect()
     accuracies = [float(report["accuracy"]) for report in written_csv(spark, tmp_path, "test")]
-    paths = [file["path"] for file in read(sample_dir, "review_files") if file["path"].startswith(("test/neg/", "test/pos/"))]
+    paths = [
+        file["path"] for file in read(sample_dir, "review_files") if file["path"].startswith(("test/neg/", "test/pos/"))
+    ]
     assert sorted(row.path for row in result) == sorted(paths * len(accuracies))
     assert np.mean(accuracies) == pytest.approx(np.mean([row.sentiment == row.prediction for row in result]))
     assert min(accuracies) > 0.6
@@ -187,4 +233,7 @@ def test_saved_and_external_models(spark, sample_dir, tmp_path):
         return lambda texts: np.array([float("?" in text and len(texts) <= 1024) for text in texts])
 
     expected = [(q["qid"], int("?" in (q["question_text"] or ""))) for q in read(sample_dir, "questions")]
-    assert_same_rows(question_models.batch_score_questions(spark, sample_dir, scorer=ExternalModel(load)).drop("probability"), expected)
+    assert_same_rows(
+        question_models.batch_score_questions(spark, sample_dir, scorer=ExternalModel(load)).drop("probability"),
+        expected,
+    )

@@ -66,7 +66,9 @@ def blank(text):
     return "".join(" " if c in string.punctuation and c != "\\" else c for c in text)
 
 
-@pytest.mark.parametrize("job", ["clean_spaced", "clean_stripped", "clean_for_analyzer", "clean_for_embeddings", "analyze_tokens"])
+@pytest.mark.parametrize(
+    "job", ["clean_spaced", "clean_stripped", "clean_for_analyzer", "clean_for_embeddings", "analyze_tokens"]
+)
 def test_question_cleaning(spark, data_dir, job):
     result, clean = getattr(cleaning, job)(spark, data_dir), getattr(Cleaner(data_dir), job)
     nulls = [None] * (len(result.columns) - 1)
@@ -104,7 +106,9 @@ def test_swedish_stem_groups(spark, data_dir, tmp_path):
                 forms[stem][word] += 1
                 posts[stem].add(post["post_id"])
     groups = cleaning.stem_groups_swedish(spark, data_dir, output_dir=str(tmp_path))
-    assert_same_rows(groups, [(stem, sorted(counts), counts.total(), len(posts[stem])) for stem, counts in forms.items()])
+    assert_same_rows(
+        groups, [(stem, sorted(counts), counts.total(), len(posts[stem])) for stem, counts in forms.items()]
+    )
     assert_same_rows(spark.read.parquet(str(written(spark, tmp_path, "stemmed_posts"))), stemmed)
 
 
@@ -117,7 +121,10 @@ def test_swedish_stem_groups(spark, data_dir, tmp_path):
             "happy:happi relational:relat generalizations:gener oscillators:oscil adoption:adopt controlling:control "
             "rate:rate cease:ceas sensibly:sensibli analogy:analogi is:is Cats:Cats",
         ),
-        (swedish_stem, "hoppade:hopp klokheterna:klok friskt:frisk klarlagd:klarlag huset:huset kärlekslöst:kärlekslös öar:öar"),
+        (
+            swedish_stem,
+            "hoppade:hopp klokheterna:klok friskt:frisk klarlagd:klarlag huset:huset kärlekslöst:kärlekslös öar:öar",
+        ),
     ],
     ids=["porter", "swedish"],
 )
@@ -136,6 +143,9 @@ def test_known_stems(spark, stemmer, examples):
 )
 def test_stemmers_on_random_words(spark, stemmer, in_python, letters, endings):
     rng = random.Random(0)
-    words = {"".join(rng.choices(letters, k=rng.randint(0, 6)) + rng.choices(endings, k=rng.randint(0, 3))) for _ in range(30_000)}
+    words = {
+        "".join(rng.choices(letters, k=rng.randint(0, 6)) + rng.choices(endings, k=rng.randint(0, 3)))
+        for _ in range(30_000)
+    }
     frame = spark.createDataFrame([(word,) for word in words], "word string")
     assert_same_rows(frame.select("word", stemmer("word")), [(word, in_python(word)) for word in words])

@@ -13,7 +13,17 @@ from lexmill.operators import weighting
 from lexmill.operators.posts import keep_columns
 from lexmill.operators.profiling import frequent_items
 from lexmill.operators.sequences import append_ngrams
-from tests.support import ascii_only, assert_same_rows, labelled_questions, nfkd, read, rows, word_list, written, written_csv
+from tests.support import (
+    ascii_only,
+    assert_same_rows,
+    labelled_questions,
+    nfkd,
+    read,
+    rows,
+    word_list,
+    written,
+    written_csv,
+)
 
 
 def folded_terms(text) -> Counter:
@@ -33,14 +43,20 @@ def weigh(counts: Counter, idf) -> dict[str, float]:
 
 
 def test_review_tfidf_and_its_reuse_on_new_text(spark, data_dir, tmp_path):
-    files = [file for file in read(data_dir, "review_files") if re.fullmatch("(train|test)/(neg|pos)/[^/]+", file["path"])]
+    files = [
+        file for file in read(data_dir, "review_files") if re.fullmatch("(train|test)/(neg|pos)/[^/]+", file["path"])
+    ]
     reviews = {file["path"]: folded_terms(file["content"]) for file in files}
     idf = fit([counts for path, counts in reviews.items() if path.startswith("train")], max_share=0.98)
-    expected = [(path, term, counts[term], w) for path, counts in reviews.items() for term, w in weigh(counts, idf).items()]
+    expected = [
+        (path, term, counts[term], w) for path, counts in reviews.items() for term, w in weigh(counts, idf).items()
+    ]
     assert_same_rows(features.tfidf_weights(spark, data_dir, output_dir=str(tmp_path)), expected)
 
     text = "The dihu was not a neverseenword"
-    counts = weighting.count_terms(spark.createDataFrame([(1, text)], "id int, text string"), ["id"], FOLDED_BIGRAMS("text"))
+    counts = weighting.count_terms(
+        spark.createDataFrame([(1, text)], "id int, text string"), ["id"], FOLDED_BIGRAMS("text")
+    )
     weights = weighting.tfidf(counts, ["id"], spark.read.parquet(str(written(spark, tmp_path, "idf"))))
     assert_same_rows(weights.select("term", "tfidf"), weigh(folded_terms(text), idf).items())
 
@@ -52,7 +68,9 @@ def test_log_ratios_and_scaled_features(spark, data_dir, tmp_path):
     sums, frequencies = defaultdict(lambda: [0.0, 0.0]), Counter(term for _, _, term, _ in weights)
     for _, target, term, weight in weights:
         sums[term][target] += weight
-    ratios = {term: math.log((one + 1) / (sizes[1] + 1) / ((zero + 1) / (sizes[0] + 1))) for term, (zero, one) in sums.items()}
+    ratios = {
+        term: math.log((one + 1) / (sizes[1] + 1) / ((zero + 1) / (sizes[0] + 1))) for term, (zero, one) in sums.items()
+    }
 
     result = features.nb_log_ratios(spark, data_dir, output_dir=str(tmp_path))
     assert_same_rows(result, [(term, frequencies[term], one, zero, ratios[term]) for term, (zero, one) in sums.items()])
@@ -63,7 +81,9 @@ def test_log_ratios_and_scaled_features(spark, data_dir, tmp_path):
 def test_pattern_counts_as_named_columns(spark, edge_dir):
     wide = features.pattern_features(spark, edge_dir, as_columns=True)
     assert wide.columns == ["qid", *word_list(edge_dir, "patterns")]
-    assert_same_rows(wide.dropna(), [(qid, *counts) for qid, counts in rows(features.pattern_features(spark, edge_dir).dropna())])
+    assert_same_rows(
+        wide.dropna(), [(qid, *counts) for qid, counts in rows(features.pattern_features(spark, edge_dir).dropna())]
+    )
 
 
 def test_listed_ngrams_are_appended_by_length_and_position(spark):
@@ -77,7 +97,10 @@ def test_listed_ngrams_are_appended_by_length_and_position(spark):
 def test_every_bigram_gets_one_new_id(spark, data_dir):
     questions = sorted(read(data_dir, "questions"), key=lambda question: question["row_no"])
     words = {q["qid"]: re.findall("[^ ]+", q["question_text"] or "") for q in questions}
-    index = {word: rank for rank, (word, _) in enumerate(Counter(w for text in words.values() for w in text).most_common(), 1)}
+    index = {
+        word: rank
+        for rank, (word, _) in enumerate(Counter(w for text in words.values() for w in text).most_common(), 1)
+    }
     result, assigned = rows(sequences.append_ngram_ids(spark, data_dir)), {}
     assert len(result) == len(words)
     for qid, token_ids, ids, n_ids, _ in result:
@@ -145,19 +168,27 @@ def test_frequent_bigrams_are_within_their_bounds(spark, data_dir):
 
 
 def test_frequent_items_hold_when_the_sketch_overflows(spark):
-    items = spark.range(1, 300_000, numPartitions=5).selectExpr("string(floor(pow(1e7, pmod(hash(id), 1e6) / 1e6))) AS item")
-    assert_frequent(rows(frequent_items(items, "item", 0.01, 0.005)), Counter(item for (item,) in rows(items)), 0.01, 0.005)
+    items = spark.range(1, 300_000, numPartitions=5).selectExpr(
+        "string(floor(pow(1e7, pmod(hash(id), 1e6) / 1e6))) AS item"
+    )
+    assert_frequent(
+        rows(frequent_items(items, "item", 0.01, 0.005)), Counter(item for (item,) in rows(items)), 0.01, 0.005
+    )
 
 
 def test_selected_posts_round_trip_through_csv(spark, edge_dir, tmp_path):
-    found = social.search_posts(spark, edge_dir, author="made_up", columns=["tweet", "absent", "post_id"], output_dir=str(tmp_path))
+    found = social.search_posts(
+        spark, edge_dir, author="made_up", columns=["tweet", "absent", "post_id"], output_dir=str(tmp_path)
+    )
     assert found.columns == ["search", "tweet", "post_id"]
     stored = [(record["tweet"], int(record["post_id"])) for record in written_csv(spark, tmp_path, "posts")]
     assert_same_rows(stored, [(tweet or "", post_id) for _, tweet, post_id in rows(found)])
 
     social.brand_perception_report(spark, edge_dir, brand="NÄTBRUK", output_dir=str(tmp_path))
     selected = written_csv(spark, tmp_path, "posts")
-    assert selected and all(list(post) == ["tweet", "username"] and "nätbruk" in post["tweet"].lower() for post in selected)
+    assert selected and all(
+        list(post) == ["tweet", "username"] and "nätbruk" in post["tweet"].lower() for post in selected
+    )
 
 
 def test_columns_can_be_kept_as_lower_case_text(spark):

@@ -46,7 +46,9 @@ CLEANING_CASES = {
     ),
     "spaced": (partial(presets.spaced, rules=RULES), PRICE, "I can ' t pay # # # for color TVs !"),
     "stripped": (partial(presets.stripped, rules=RULES), PRICE, "I can not pay for color TVs"),
-    "tokenizing": (lambda text: presets.for_tokenizing(presets.separated(text, RULES)), PRICE, "i can not pay for colour tvs !"),
+    "tokenizing": (
+        lambda text: presets.for_tokenizing(presets.separated(text, RULES)), PRICE, "i can not pay for colour tvs !"
+    ),
 }
 
 
@@ -81,7 +83,9 @@ def test_overlapping_pieces_hold_every_trigram_once(spark, pattern, in_python):
         return list(zip(found, found[1:], found[2:]))
 
     texts = ["".join(random.Random(seed).choices("ab𝔞😀  .\n", k=seed)) for seed in range(80)]
-    for text, pieces in zip(texts, apply(spark, lambda text: tokens.overlapping_pieces(text, pattern, 2, length=5), texts)):
+    for text, pieces in zip(
+        texts, apply(spark, lambda text: tokens.overlapping_pieces(text, pattern, 2, length=5), texts)
+    ):
         assert [trigram for piece in pieces for trigram in trigrams(piece)] == trigrams(text)
 
 
@@ -95,7 +99,9 @@ def test_style_features_follow_python_string_rules(spark):
     words = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product("aÅ1'ǅ", repeat=size)]
     for word, style in zip(words, apply(spark, lambda text: style_features(text, []), words)):
         assert (style["num_words_upper"], style["num_words_title"]) == (word.isupper(), word.istitle()), word
-    (question,) = apply(spark, lambda text: style_features(text, ["why", "is", "the", "so"]), ["Why is the USA so big?"])
+    (question,) = apply(
+        spark, lambda text: style_features(text, ["why", "is", "the", "so"]), ["Why is the USA so big?"]
+    )
     assert list(question.values()) == [6, 6, 22, 4, 1, 1, 1, 17 / 6]
 
 
@@ -127,11 +133,15 @@ def test_phrase_grammar_is_a_parameter(spark):
 
 def test_iob_tags_and_spans_round_trip(spark):
     tags = [["B-PER", "O", "B-ORG", "I-ORG", "B-ORG", "O"], ["O"], []]
-    again = apply(spark, lambda column: annotations.iob_tags(annotations.iob_spans(column), F.size(column)), tags, "array<string>")
+    again = apply(
+        spark, lambda column: annotations.iob_tags(annotations.iob_spans(column), F.size(column)), tags, "array<string>"
+    )
     assert again == tags
 
 
 def test_random_draws_have_the_right_moments(spark):
-    draws = spark.range(50_000).select(uniform(1, "id").alias("u"), uniform(2, "id").alias("v"), normal(1, "id").alias("z"))
+    draws = spark.range(50_000).select(
+        uniform(1, "id").alias("u"), uniform(2, "id").alias("v"), normal(1, "id").alias("z")
+    )
     moments = draws.agg(F.avg("u"), F.corr("u", "v"), F.avg("z"), F.stddev("z"), F.kurtosis("z")).first()
     assert list(moments) == pytest.approx([0.5, 0, 0, 1, 0], abs=0.05)

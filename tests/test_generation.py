@@ -41,7 +41,9 @@ def test_a_model_too_large_to_broadcast_draws_the_same_text(spark, edge_dir, req
 
 def test_only_the_seed_decides(spark, edge_dir, tmp_path):
     result = rows(language.generate_characters(spark, edge_dir, length=50))
-    reordered = with_tables(edge_dir, tmp_path, **{table: read(edge_dir, table)[::-1] for table in ("prompts", "text_files")})
+    reordered = with_tables(
+        edge_dir, tmp_path, **{table: read(edge_dir, table)[::-1] for table in ("prompts", "text_files")}
+    )
     assert_same_rows(language.generate_characters(spark, reordered, length=50), result)
     assert set(rows(language.generate_characters(spark, edge_dir, length=50, seed=1))) != set(result)
 
@@ -52,7 +54,10 @@ def test_draws_follow_tempered_counts(spark, temperature):
     transitions = [(history, symbol, n) for history in "~abcd" for symbol, n in counts.items()]
     model = spark.createDataFrame(transitions, "history string, next string, n bigint")
     prompts = spark.range(400).withColumn("prompt", F.lit(""))
-    texts = [row[2] for row in rows(Sampler(CHARACTER, 1, 100, 0).generate(model, prompts, "id", "prompt", F.lit(temperature)))]
+    texts = [
+        row[2]
+        for row in rows(Sampler(CHARACTER, 1, 100, 0).generate(model, prompts, "id", "prompt", F.lit(temperature)))
+    ]
     drawn, weights = Counter("".join(texts)), {symbol: n ** (1 / temperature) for symbol, n in counts.items()}
     for symbol, weight in weights.items():
         assert drawn[symbol] / drawn.total() == pytest.approx(weight / sum(weights.values()), abs=0.01)

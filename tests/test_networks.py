@@ -42,7 +42,10 @@ def test_gradients_match_finite_differences(name):
     _, gradients = network.gradients(weights, BATCH, np.random.default_rng(2))
     for key, array in weights.items():
         step = 1e-6 * rng.normal(size=array.shape)
-        up, down = (network.gradients(weights | {key: array + sign * step}, BATCH, np.random.default_rng(2))[0] for sign in (1, -1))
+        up, down = (
+            network.gradients(weights | {key: array + sign * step}, BATCH, np.random.default_rng(2))[0]
+            for sign in (1, -1)
+        )
         assert (up - down) / 2 == pytest.approx((gradients[key] * step).sum(), rel=1e-4, abs=1e-13), key
 
 
@@ -55,7 +58,7 @@ def quadrants(spark):
 
 def test_training_in_several_waves_sees_every_example_and_learns(quadrants):
     network = networks.DenseClassifier(inputs=2, hidden=(16,))
-    trainer = Trainer.over(network, quadrants, ["id"], batch_size=8, steps_per_wave=100)
+    trainer = Trainer.over(network, quadrants, ["id"], batch_size=2, steps_per_wave=40)
     assert len(trainer.waves) > 1
     assert sum(wave.count() for wave in trainer.waves) == quadrants.count()
     (epoch,) = trainer.epochs(1, learning_rate=0.02)
@@ -76,7 +79,9 @@ def test_categorizer_improves_and_continues_from_its_saved_model(spark, sample_d
     assert [row[:2] for row in history] == [(iteration, n - n * 4 // 5) for iteration in range(1, 21)]
     assert all(row.tp + row.fp + row.fn + row.tn == row.n_eval for row in history)
     assert history[-1].loss < history[0].loss and history[-1].f1 > 0.1
-    (continued,) = neural.train_text_categorizer(spark, sample_dir, passes=1, saved_model=str(written(spark, tmp_path, "model"))).collect()
+    (continued,) = neural.train_text_categorizer(
+        spark, sample_dir, passes=1, saved_model=str(written(spark, tmp_path, "model"))
+    ).collect()
     assert continued.iteration == 21 and continued.loss < history[9].loss
 
 
@@ -104,7 +109,9 @@ def test_submission_uses_the_best_validation_threshold(spark, sample_dir, tmp_pa
     assert len(result) == len(read(sample_dir, "questions"))
     targets, scores = np.array([(row.target, row.probability) for row in result if row.split == "validation"]).T
     assert auc(targets, scores) > 0.6
-    best = max(range(10, 51), key=lambda pct: (targets * (scores > pct / 100)).sum() / (targets + (scores > pct / 100)).sum())
+    best = max(
+        range(10, 51), key=lambda pct: (targets * (scores > pct / 100)).sum() / (targets + (scores > pct / 100)).sum()
+    )
     assert all(row.threshold_pct == best and row.prediction == (row.probability > best / 100) for row in result)
     submitted = [(record["qid"], int(record["prediction"])) for record in written_csv(spark, tmp_path, "submission")]
     assert_same_rows(submitted, [(row.qid, row.prediction) for row in result if row.target is None])
@@ -113,7 +120,9 @@ def test_submission_uses_the_best_validation_threshold(spark, sample_dir, tmp_pa
 def test_style_network_scores_the_same_after_reloading(spark, edge_dir, tmp_path):
     result = neural.dense_feature_network(spark, edge_dir, output_dir=str(tmp_path))
     questions = labelled_questions(edge_dir)
-    held_out = spark.createDataFrame([(q["qid"], q["question_text"]) for q in questions[len(questions) * 4 // 5 :]], "qid string, text string")
+    held_out = spark.createDataFrame(
+        [(q["qid"], q["question_text"]) for q in questions[len(questions) * 4 // 5 :]], "qid string, text string"
+    )
     scored = PipelineModel.load(str(written(spark, tmp_path, "model"))).transform(held_out).collect()
     assert_same_rows(result.select("qid", "probability"), [(row.qid, row.probability[1]) for row in scored])
 
@@ -127,7 +136,11 @@ def test_dense_network_takes_more_than_two_classes(spark):
 def test_generator_learns_a_repeating_text(spark, edge_dir, tmp_path):
     verse = "the quick brown 😀 jumps. "
     files = [{"file_id": 1, "path": "a", "content": verse * 6000}, {"file_id": 2, "path": "b", "content": ""}]
-    prompts = [{"prompt_id": 1, "prompt": "the qui", "temperature": 0.1}, {"prompt_id": 2, "prompt": "雲"}, {"prompt_id": 3}]
+    prompts = [
+        {"prompt_id": 1, "prompt": "the qui", "temperature": 0.1},
+        {"prompt_id": 2, "prompt": "雲"},
+        {"prompt_id": 3},
+    ]
     data_dir = with_tables(edge_dir, tmp_path / "data", text_files=files, prompts=prompts)
     result = sorted(neural.recurrent_text_generator(spark, data_dir, length=40, output_dir=str(tmp_path)).collect())
     assert "the qui" + result[0].generated == (verse * 2)[:47]

@@ -55,7 +55,9 @@ def test_element_lookup_keeps_order_nulls_and_other_columns(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 50_000])
 def test_row_numbers_have_no_gaps(spark, size):
-    numbered = number_rows(spark.range(size).withColumn("pad", F.md5(F.col("id").cast("string"))), [F.desc("id")], "n", 1)
+    numbered = number_rows(
+        spark.range(size).withColumn("pad", F.md5(F.col("id").cast("string"))), [F.desc("id")], "n", 1
+    )
     assert numbered.rows == size
     assert_same_rows(numbered.frame.select("id", "n"), [(value, size - value) for value in range(size)])
 
@@ -79,7 +81,9 @@ def test_sums_over_many_parts_use_a_tree(spark):
 
 
 def test_measured_size_follows_the_content(spark):
-    staged = stage(spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("a"), F.array_repeat(F.lit("yy"), 100).alias("b")))
+    staged = stage(
+        spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("a"), F.array_repeat(F.lit("yy"), 100).alias("b"))
+    )
     assert staged.rows == 10
     assert 12_000 < staged.bytes < 40_000
 

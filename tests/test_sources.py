@@ -41,7 +41,9 @@ def parse_deliveries(data_dir) -> tuple[list[tuple], int]:
 
 def merged_questions(data_dir) -> list[tuple]:
     table = {q["qid"]: (q["qid"], q["question_text"], q["target"], None) for q in read(data_dir, "questions")}
-    return list((table | {qid: (qid, text, target, path) for path, qid, text, target in parse_deliveries(data_dir)[0]}).values())
+    return list(
+        (table | {qid: (qid, text, target, path) for path, qid, text, target in parse_deliveries(data_dir)[0]}).values()
+    )
 
 
 def test_deliveries_are_split_into_valid_and_rejected(spark, data_dir, tmp_path):
@@ -81,7 +83,9 @@ def test_review_tree_equals_its_table_with_empty_files_and_odd_names(spark, edge
     loaded = ingestion.load_review_folders(spark, raw, output_dir=str(tmp_path / "out"))
     assert_same_rows(loaded, rows(ingestion.load_review_folders(spark, edge_dir)))
     assert loaded.where("text = ''").count() > 0
-    assert {path.name for path in written(spark, tmp_path / "out", "reviews").glob("split=*")} == {"split=train", "split=test"}
+    assert {
+        path.name for path in written(spark, tmp_path / "out", "reviews").glob("split=*")
+    } == {"split=train", "split=test"}
 
 
 def test_text_files_are_numbered_in_path_order(spark, edge_dir, tmp_path):

@@ -48,9 +48,13 @@ def runs(text: str) -> list[str]:
 
 def check_operators(spark, words, dictionary):
     word_rows = spark.createDataFrame([(word,) for word in words], "word string")
-    entries = spark.createDataFrame([(entry, rank) for rank, entry in enumerate(dictionary)], "word string, rank bigint")
+    entries = spark.createDataFrame(
+        [(entry, rank) for rank, entry in enumerate(dictionary)], "word string, rank bigint"
+    )
     assert_same_rows(spelling.candidates(word_rows, entries), all_candidates(words, dictionary))
-    assert_same_rows(spelling.corrections(word_rows, entries), [(w, *best) for w, best in best_candidates(words, dictionary).items()])
+    assert_same_rows(
+        spelling.corrections(word_rows, entries), [(w, *best) for w, best in best_candidates(words, dictionary).items()]
+    )
 
 
 SHORT_STRINGS = ["".join(letters) for size in range(1, 5) for letters in product("abC😀", repeat=size)]
@@ -97,4 +101,6 @@ def test_question_jobs(spark, edge_dir):
             return None, None
         return "".join(fixes.get(run, [run])[0] for run in runs(text)), sum(run in fixes for run in runs(text))
 
-    assert_same_rows(jobs.correct_question_spelling(spark, edge_dir), [(q["qid"], *correct(q["question_text"])) for q in questions])
+    assert_same_rows(
+        jobs.correct_question_spelling(spark, edge_dir), [(q["qid"], *correct(q["question_text"])) for q in questions]
+    )

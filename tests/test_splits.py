@@ -34,7 +34,10 @@ def test_stratified_split_keeps_class_shares(spark, data_dir):
 
 def test_a_class_of_one_has_no_training_example(spark):
     examples = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "id int, label string")
-    assert_same_rows(splits.split_in_order(examples, ["id"], 0.8, by=["label"]), [(1, "a", "test"), (2, "b", "train"), (3, "b", "test")])
+    assert_same_rows(
+        splits.split_in_order(examples, ["id"], 0.8, by=["label"]),
+        [(1, "a", "test"), (2, "b", "train"), (3, "b", "test")],
+    )
     assert_same_rows(splits.split_in_order(examples.limit(1), ["id"], 0.8), [(1, "a", "test")])
 
 
@@ -60,7 +63,9 @@ def test_shuffled_holdout(spark, sample_dir):
     result = sorted(rows(splitting.shuffled_holdout_batches(spark, sample_dir)), key=lambda row: row[2])
     n, train = len(input_order), len(input_order) * 4 // 5
     assert [row[2] for row in result] == list(range(n))
-    assert [row[3:] for row in result] == [("train", batch) for batch in expected_batches(train)] + [("holdout", None)] * (n - train)
+    assert [row[3:] for row in result] == [
+        ("train", batch) for batch in expected_batches(train)
+    ] + [("holdout", None)] * (n - train)
     assert abs(np.corrcoef(range(n), [input_order[row[0]] for row in result])[0, 1]) < 0.1
 
 

@@ -40,7 +40,10 @@ def test_post_archive(edge_dir, deliver):
     fetches = sorted(read(edge_dir, "posts"), key=lambda post: post["scraped_at"], reverse=True)
     first = {post["post_id"]: post["scraped_at"] for post in fetches}
     archive = deliver(streams.archive_arriving_posts, "posts")
-    posts = [p | {"first_scraped_at": first[p["post_id"]], "likes": (p["stats"] or {}).get("likes")} for p in latest_posts(edge_dir)]
+    posts = [
+        p | {"first_scraped_at": first[p["post_id"]], "likes": (p["stats"] or {}).get("likes")}
+        for p in latest_posts(edge_dir)
+    ]
     assert_same_rows(archive, [tuple(post[name] for name in archive.columns) for post in posts])
 
 
@@ -63,8 +66,12 @@ def test_each_question_is_scored_once(spark, edge_dir, tmp_path, deliver):
 
 def test_document_frequencies(edge_dir, deliver):
     documents = [re.findall(r"\w{2,}", file["content"].lower()) for file in read(edge_dir, "review_files")]
-    counts, frequencies = Counter(t for terms in documents for t in terms), Counter(t for terms in documents for t in set(terms))
-    expected = [(term, counts[term], df, math.log((1 + len(documents)) / (1 + df)) + 1) for term, df in frequencies.items()]
+    counts, frequencies = Counter(t for terms in documents for t in terms), Counter(
+        t for terms in documents for t in set(terms)
+    )
+    expected = [
+        (term, counts[term], df, math.log((1 + len(documents)) / (1 + df)) + 1) for term, df in frequencies.items()
+    ]
     assert_same_rows(deliver(streams.count_arriving_terms, "review_files"), expected)
 
 

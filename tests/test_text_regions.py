@@ -22,16 +22,22 @@ def regions(image: dict, boxes: list[tuple]) -> list[tuple]:
         scaled.append((max(y0, 0), max(x0, 0), min(y1, image["height"]), min(x1, image["width"]), score))
     found = []
     for position, (y0, x0, y1, x1, score) in enumerate(sorted(scaled), start=1):
-        words = [w["word"] for w in image["words"] or [] if w["word"] is not None and x0 <= w["x"] < x1 and y0 <= w["y"] < y1]
+        words = [
+            w["word"] for w in image["words"] or [] if w["word"] is not None and x0 <= w["x"] < x1 and y0 <= w["y"] < y1
+        ]
         found.append((image["image_id"], position, x0, y0, x1, y1, score, ascii_only(" ".join(words)).strip()))
     return found
 
 
 def test_text_regions(spark, data_dir):
     boxes = defaultdict(list)
-    for image_id, _, _, score, box, _ in sorted(rows(screenshots.decode_crop_boxes(spark, data_dir)), key=lambda r: (-r[3], r[1], r[2])):
+    for image_id, _, _, score, box, _ in sorted(
+        rows(screenshots.decode_crop_boxes(spark, data_dir)), key=lambda r: (-r[3], r[1], r[2])
+    ):
         boxes[image_id].append((score, box))
-    expected = [region for image in read(data_dir, "screenshots") for region in regions(image, boxes[image["image_id"]])]
+    expected = [
+        region for image in read(data_dir, "screenshots") for region in regions(image, boxes[image["image_id"]])
+    ]
     assert_same_rows(screenshots.screenshot_text_regions(spark, data_dir), expected)
 
 
