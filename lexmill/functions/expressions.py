@@ -32,6 +32,11 @@ def indexes(array: ColumnOrName) -> Column:
     return F.transform(array, lambda _, index: index)
 
 
+def all_finite(numbers: ColumnOrName) -> Column:
+    """Whether an array is free of infinities and NaNs; null if it holds a null."""
+    return F.forall(numbers, lambda number: F.abs(number) < float("inf"))
+
+
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 

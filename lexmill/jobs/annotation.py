@@ -8,10 +8,10 @@ from lexmill.functions.characters import WORDS_AND_MARKS
 from lexmill.functions.tokens import tokenize
 from lexmill.jobs import inputs
 from lexmill.models.annotators import GazetteerAnnotator, NeuralAnnotator
-from lexmill.models.taggers import OUTSIDE, EntityTagger, WordClassTagger, is_annotated
+from lexmill.models.taggers import OUTSIDE, EntityTagger, WordClassTagger, entity_tags_or_outside, is_annotated
 from lexmill.operators import entities, splits
 from lexmill.operators.metrics import tagging_scores
-from lexmill.operators.segmentation import locate_sentences, locate_tokens, with_token_ends
+from lexmill.operators.segmentation import locate_sentences, locate_tokens
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
 from lexmill.sources.word_lists import word_list
@@ -33,9 +33,8 @@ def pos_tag_sentences(spark: SparkSession, data_dir: str, *, output_dir: str | N
     tagger = WordClassTagger.from_sentences(sentences, "pos_tags")
     with job_output(spark, output_dir) as output:
         tagger.save(output.path("tagger"))
-    tokens = sentences.where(~is_annotated("pos_tags")).select(
-        "sentence_id", F.posexplode("tokens").alias("position", "token")
-    )
+    untagged = sentences.where(~is_annotated("pos_tags"))
+    tokens = untagged.select("sentence_id", F.posexplode("tokens").alias("position", "token"))
     return tagger.tag(tokens.where(F.isnotnull("token")))
 
 
@@ -56,12 +55,10 @@ def train_entity_tagger(
 ) -> DataFrame:
     """Train an entity tagger on 80% of the annotated sentences, test it on the rest, and tag every sentence."""
     sentences = _sentences(spark, data_dir)
-    annotated = is_annotated("entity_tags") & (F.array_size("tokens") > 0)
-    known = splits.split_at_random(
-        sentences.where(annotated), "sentence_id", inputs.TRAIN_SHARE, seed, names=("train", "test")
-    )
-    everything = known.unionByName(sentences.where(~annotated).withColumn("split", F.lit("new")))
-    gold = F.when(F.col("split") != "new", F.transform("entity_tags", lambda tag: F.coalesce(tag, F.lit(OUTSIDE))))
+    annotated, new = sentences.where(is_annotated("entity_tags")), sentences.where(~is_annotated("entity_tags"))
+    known = splits.split_at_random(annotated, "sentence_id", inputs.TRAIN_SHARE, seed, names=("train", "test"))
+    everything = known.unionByName(new.withColumn("split", F.lit("new")))
+    gold = F.when(F.col("split") != "new", entity_tags_or_outside())
     tokens = EntityTagger.token_rows(everything, ["sentence_id", "split"], gold)
 
     tagger = EntityTagger.fit(splits.part(tokens, "train"), "gold")
@@ -83,17 +80,7 @@ def tag_entities(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     tags = iob_tags("mentions", F.array_size("tokens"))
     with job_output(spark, output_dir) as output:
         tagged = output.table("tagged_lines", mentioned.withColumn("entity_tags", tags))
-
-    def locate(mention: Column) -> Column:
-        start = F.get("token_ends", mention["start"]) - F.length(F.get("tokens", mention["start"]))
-        end = F.get("token_ends", mention["end"] - 1)
-        text = F.substring("text", start + 1, end - start)
-        return F.struct(
-            start.alias("start_offset"), end.alias("end_offset"), text.alias("text"), mention["label"].alias("label")
-        )
-
-    with_names = with_token_ends(tagged.where(F.array_size("mentions") > 0), "text")
-    return with_names.select(*inputs.LINE_IDS, F.inline(F.transform("mentions", locate)))
+    return entities.locate_mentions(tagged, inputs.LINE_IDS)
 
 
 def report_entity_counts(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
@@ -124,10 +111,8 @@ def pretrained_report_annotation(
     """
     with job_output(spark, output_dir) as output:
         if models_dir is None:
-            models_dir = output.path("models")
-            NeuralAnnotator.fit(
-                _sentences(spark, data_dir), "sentence_id", inputs.word_vectors(spark, data_dir)
-            ).save(models_dir)
+            models_dir, vectors = output.path("models"), inputs.word_vectors(spark, data_dir)
+            NeuralAnnotator.fit(_sentences(spark, data_dir), "sentence_id", vectors).save(models_dir)
         annotator = NeuralAnnotator.load(spark, models_dir)
         lines = output.table("annotations", annotator.annotate(inputs.report_lines(spark, data_dir), inputs.LINE_IDS))
     found = lines.select("file_id", F.inline(F.arrays_zip("entities", "entity_labels")).alias("entity", "label"))
@@ -140,9 +125,8 @@ def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_rows(sentences: DataFrame, spans: Column, text_name: str) -> DataFrame:
     worded = F.transform(spans, lambda span: span.withField(text_name, span_text("tokens", span)))
-    return sentences.select("sentence_id", F.inline(worded)).withColumnsRenamed(
-        {"start": "start_token", "end": "end_token"}
-    )
+    rows = sentences.select("sentence_id", F.inline(worded))
+    return rows.withColumnsRenamed({"start": "start_token", "end": "end_token"})
 
 
 def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:

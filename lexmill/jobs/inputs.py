@@ -8,7 +8,7 @@ from lexmill.functions.expressions import ColumnOrName
 from lexmill.functions.tokens import tokenize
 from lexmill.operators.posts import latest_versions
 from lexmill.operators.segmentation import split_lines, split_pieces
-from lexmill.operators.splits import split_in_order
+from lexmill.operators.splits import split_at_random, split_in_order
 from lexmill.operators.vocabulary import index_by_appearance
 from lexmill.plans.staging import Measured
 from lexmill.sources.files import read_numbered_lines
@@ -42,6 +42,13 @@ def questions_split_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_in_order(labelled_questions(spark, data_dir), ["row_no", "qid"], TRAIN_SHARE)
 
 
+def questions_split_at_random(
+    spark: SparkSession, data_dir: str, share: float = TRAIN_SHARE, stratified: bool = True
+) -> DataFrame:
+    """The labelled questions with ``split``: ``train`` for a random share of them, else ``validation``."""
+    return split_at_random(labelled_questions(spark, data_dir), "qid", share, SEED, by=["target"] if stratified else [])
+
+
 def as_examples(question_rows: DataFrame) -> DataFrame:
     """Questions under the column names that classifiers use."""
     return question_rows.drop("row_no").withColumnsRenamed({"qid": "id", "question_text": "text", "target": "label"})

@@ -1,4 +1,4 @@
-"""Annotators that add every layer to a table of ids and text, one array column per layer."""
+"""Annotators that add every layer to a table of ids and text, one array column per layer. Null text is empty."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.annotations import iob_spans, letters_only, phrase_spans, span_text, word_shape
 from lexmill.functions.characters import SENTENCES, WORDS_AND_MARKS
-from lexmill.functions.expressions import constant
+from lexmill.functions.expressions import constant, or_empty
 from lexmill.functions.tokens import tokenize
 from lexmill.models.networks import MAX_FROZEN_VECTORS, RecurrentTagger, freeze_vectors
-from lexmill.models.taggers import DEFAULT_WORD_CLASS, OUTSIDE, WordClassTagger, is_annotated
+from lexmill.models.taggers import DEFAULT_WORD_CLASS, WordClassTagger, entity_tags_or_outside, is_annotated
 from lexmill.models.training import Checkpoints, Epoch, Trainer, predict
 from lexmill.operators.embeddings import embedding_matrix
 from lexmill.operators.entities import match_gazetteer, with_mentions
@@ -52,9 +52,8 @@ class NeuralAnnotator:
     def fit(cls, sentences: DataFrame, id_column: str, vectors: DataFrame, epochs: int = 4) -> "NeuralAnnotator":
         """Learn from ``tokens``, ``pos_tags`` and ``entity_tags``, on top of pretrained word ``vectors``."""
         word_classes = WordClassTagger.from_sentences(sentences, "pos_tags")
-        gold = F.transform("entity_tags", lambda tag: F.coalesce(tag, F.lit(OUTSIDE))).alias("gold")
-        usable = is_annotated("entity_tags") & (F.array_size("tokens") > 0)
-        annotated = sentences.where(usable).select(id_column, "tokens", gold)
+        gold = entity_tags_or_outside().alias("gold")
+        annotated = sentences.where(is_annotated("entity_tags")).select(id_column, "tokens", gold)
         tags = sorted(tag for (tag,) in annotated.select(F.explode("gold")).distinct().take(_MAX_ENTITY_TAGS + 1))
         if len(tags) > _MAX_ENTITY_TAGS:
             raise ValueError(f"The sentences hold more than {_MAX_ENTITY_TAGS} different entity tags.")
@@ -66,8 +65,8 @@ class NeuralAnnotator:
         tag_ids = F.transform("gold", lambda tag: F.array_position(constant(tags, "array<string>"), tag) - 1)
         inputs = _network_inputs(annotated, [id_column], word_classes, vocabulary, network.traits)
         examples = inputs.select(id_column, "token_ids", "trait_ids", tag_ids.alias("tag_ids"))
-        *_, last = Trainer.over(network, examples, [id_column], batch_size=32).epochs(epochs, learning_rate=0.01)
-        return cls(word_classes, matrix, tags, last)
+        trained = Trainer.over(network, examples, [id_column], batch_size=32).train(epochs, learning_rate=0.01)
+        return cls(word_classes, matrix, tags, trained)
 
     def save(self, path: str) -> None:
         spark = self.matrix.sparkSession
@@ -101,7 +100,7 @@ class NeuralAnnotator:
 
 
 def _tokenize(texts: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-    return texts.select(*ids, F.col(text).alias("text"), tokenize(text, WORDS_AND_MARKS).alias("tokens"))
+    return texts.select(*ids, or_empty(text).alias("text")).withColumn("tokens", tokenize("text", WORDS_AND_MARKS))
 
 
 def _with_word_classes(tokenized: DataFrame, ids: Sequence[str], tagger: WordClassTagger) -> DataFrame:

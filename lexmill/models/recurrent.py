@@ -1,0 +1,125 @@
+"""Recurrent models of raw text. Each lives in a folder that holds its vocabulary and its checkpoints."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexmill.functions.characters import WORDS_AND_MARKS, any_of
+from lexmill.functions.expressions import or_empty
+from lexmill.functions.randomness import random_key
+from lexmill.functions.tokens import tokenize
+from lexmill.models.networks import CharacterNetwork, RecurrentClassifier, freeze_vectors
+from lexmill.models.training import Checkpoints, Trainer, Weights, predict
+from lexmill.operators import sequences
+from lexmill.operators.embeddings import embedding_matrix
+from lexmill.operators.generation import usable_temperature
+from lexmill.operators.metrics import log_loss
+from lexmill.operators.splits import part
+from lexmill.operators.vocabulary import index_by_frequency
+from lexmill.plans.staging import Measured, checkpoint, measure
+
+
+@dataclass(frozen=True)
+class SequenceClassifier:
+    """A two-way recurrent classifier over frozen word vectors. Examples have ``id``, ``text`` and ``label``."""
+
+    vocabulary: Measured
+    network: RecurrentClassifier
+    checkpoints: Checkpoints
+
+    @classmethod
+    def fit(
+        cls,
+        path: str,
+        examples: DataFrame,
+        vectors: DataFrame,
+        pooling: str,
+        units: int,
+        most_epochs: int,
+        max_terms: int = 120_000,
+    ) -> "SequenceClassifier":
+        """Train on the split ``train`` until the loss on ``validation`` stalls, saving every improvement."""
+        spark = examples.sparkSession
+        vocabulary = index_by_frequency(examples, _words(), first_id=1, max_terms=max_terms)
+        embedding_matrix(vocabulary, vectors).write.parquet(f"{path}/embedding_matrix")
+        frozen = freeze_vectors(spark.read.parquet(f"{path}/embedding_matrix"))
+        network = RecurrentClassifier(vectors=frozen, units=units, pooling=pooling)
+        model = cls(vocabulary, network, Checkpoints(spark, f"{path}/checkpoints"))
+        encoded = checkpoint(model._encode(examples))
+
+        def validation_loss(weights: Weights) -> float:
+            scored = predict(network, weights, part(encoded, "validation"), ["label"], "probability")
+            return scored.agg(log_loss("label", "probability")).first()[0]
+
+        trainer = Trainer.over(network, part(encoded, "train"), ["id"], batch_size=64)
+        for improvement in trainer.improvements(validation_loss, most_epochs, learning_rate=0.003):
+            model.checkpoints.save(improvement)
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SequenceClassifier":
+        matrix, checkpoints = spark.read.parquet(f"{path}/embedding_matrix"), Checkpoints(spark, f"{path}/checkpoints")
+        pooling = "attention" if "attention.kernel" in checkpoints.latest().weights else "max"
+        network = RecurrentClassifier(vectors=freeze_vectors(matrix), pooling=pooling)
+        return cls(measure(matrix.select("term", "term_id")), network, checkpoints)
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``probability`` of class 1 under the best checkpoint."""
+        keep = [name for name in examples.columns if name != "text"]
+        return predict(self.network, self.checkpoints.latest().weights, self._encode(examples), keep, "probability")
+
+    def _encode(self, examples: DataFrame) -> DataFrame:
+        tokenized = examples.withColumn("token_ids", _words()).drop("text")
+        encoded = sequences.encode(tokenized, ["id"], "token_ids", self.vocabulary, "token_ids", unknown_id=0)
+        # The leading padding id gives a text without tokens a sequence too.
+        return encoded.withColumn("token_ids", F.array_prepend("token_ids", 0))
+
+
+def _words() -> Column:
+    return tokenize(or_empty("text"), WORDS_AND_MARKS)
+
+
+@dataclass(frozen=True)
+class CharacterGenerator:
+    """A recurrent next-character network. It reads every text, and every prompt, as the start of a new line."""
+
+    characters: str
+    checkpoints: Checkpoints
+
+    @classmethod
+    def fit(
+        cls, path: str, documents: DataFrame, ids: Sequence[str], text: str, epochs: int, units: int, window: int = 100
+    ) -> "CharacterGenerator":
+        """Train on every character of the documents, saving a checkpoint after each epoch."""
+        spark, texts = documents.sparkSession, documents.select(*ids, _on_new_line(text).alias("text"))
+        model = cls(sequences.alphabet(texts, "text"), Checkpoints(spark, f"{path}/checkpoints"))
+        sequences.character_table(spark, model.characters).write.parquet(f"{path}/characters")
+        windows = sequences.training_windows(texts, ids, "text", model.characters, window)
+        trainer = Trainer.over(CharacterNetwork(model.characters, units), windows, [*ids, "chunk_no"], batch_size=32)
+        for epoch in trainer.epochs(epochs, learning_rate=0.01):
+            model.checkpoints.save(epoch)
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CharacterGenerator":
+        table = spark.read.parquet(f"{path}/characters").toArrow().sort_by("id")
+        return cls("".join(table["character"].to_pylist()), Checkpoints(spark, f"{path}/checkpoints"))
+
+    def generate(
+        self, prompts: DataFrame, id_column: str, text: str, temperature: Column, length: int, seed: int
+    ) -> DataFrame:
+        """Add ``generated``, drawn under the latest checkpoint. Characters that it never saw are not read."""
+        readable = F.array_join(tokenize(_on_new_line(text), f"{any_of(self.characters)}+"), "")
+        inputs = {
+            "temperature": usable_temperature(temperature),
+            "input_ids": sequences.character_ids(readable, self.characters),
+            "key": random_key(seed, id_column),
+        }
+        network, weights = CharacterNetwork(self.characters, length=length), self.checkpoints.latest().weights
+        return predict(network, weights, prompts.withColumns(inputs), prompts.columns, "generated")
+
+
+def _on_new_line(text: str) -> Column:
+    return F.concat(F.lit("\n"), or_empty(text))

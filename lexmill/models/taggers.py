@@ -21,8 +21,14 @@ OUTSIDE = "O"
 
 
 def is_annotated(tags: str) -> Column:
-    """Whether a sentence has exactly one entry in ``tags`` for each of its ``tokens``."""
-    return F.coalesce(F.array_size("tokens") == F.array_size(tags), F.lit(False))
+    """Whether a sentence has ``tokens``, and exactly one entry in ``tags`` for each."""
+    length = F.array_size("tokens")
+    return F.coalesce((length > 0) & (length == F.array_size(tags)), F.lit(False))
+
+
+def entity_tags_or_outside() -> Column:
+    """The column ``entity_tags``, with a missing tag read as outside any entity."""
+    return F.transform("entity_tags", lambda tag: F.coalesce(tag, F.lit(OUTSIDE)))
 
 
 @dataclass(frozen=True)

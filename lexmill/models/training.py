@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from lexmill.functions.randomness import random_key
 from lexmill.plans.arrays import PARTIAL_SUM, partial_sum, sum_parts, to_lists
-from lexmill.plans.staging import checkpoint, scratch_path, stage
+from lexmill.plans.staging import checkpoint, scratch_path
 from lexmill.sources.folders import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -54,7 +54,6 @@ class Network(Protocol):
 class Epoch(NamedTuple):
     number: int
     weights: Weights
-    loss: float
 
 
 @dataclass(frozen=True)
@@ -81,12 +80,12 @@ class Trainer:
 
         Batches grow beyond ``batch_size`` when there are plenty of steps, since large ones cost less per row.
         """
-        spark, staged = examples.sparkSession, stage(examples)
-        if staged.rows == 0:
+        spark, rows = examples.sparkSession, examples.count()
+        if rows == 0:
             raise ValueError("There are no examples to train on.")
         cores = spark.sparkContext.defaultParallelism
-        batch_size *= max(1, min(_MAX_BATCH_GROWTH, staged.rows // (batch_size * cores * 2 * _FEWEST_STEPS)))
-        steps = math.ceil(staged.rows / batch_size)
+        batch_size *= max(1, min(_MAX_BATCH_GROWTH, rows // (batch_size * cores * 2 * _FEWEST_STEPS)))
+        steps = math.ceil(rows / batch_size)
         replicas = max(1, min(cores, steps // _FEWEST_STEPS))
         count = math.ceil(steps / (replicas * steps_per_wave))
         order = random_key(seed, *ids)
@@ -95,21 +94,27 @@ class Trainer:
             return wave.repartition(replicas, order).sortWithinPartitions(order).drop(*ids)
 
         if count == 1:
-            return cls(network, [checkpoint(deal(staged.frame))], replicas, batch_size, seed)
+            return cls(network, [checkpoint(deal(examples))], replicas, batch_size, seed)
         folder = scratch_path(spark, "waves")
-        staged.frame.withColumn("wave", F.pmod(order, F.lit(count))).write.partitionBy("wave").parquet(folder)
+        examples.withColumn("wave", F.pmod(order, F.lit(count))).write.partitionBy("wave").parquet(folder)
         waves = [deal(spark.read.schema(examples.schema).parquet(f"{folder}/wave={wave}")) for wave in range(count)]
         return cls(network, waves, replicas, batch_size, seed)
 
     def start(self) -> Epoch:
         """The untrained network, as epoch 0."""
-        return Epoch(0, self.network.initial_weights(np.random.default_rng(self.seed)), math.inf)
+        return Epoch(0, self.network.initial_weights(np.random.default_rng(self.seed)))
 
     def epochs(self, count: int, learning_rate: float, after: Epoch | None = None) -> Iterator[Epoch]:
         """Run ``count`` epochs, from scratch or continuing ``after`` an earlier one."""
         epoch = after or self.start()
         for _ in range(count):
-            yield (epoch := self.next_epoch(epoch, learning_rate))
+            epoch = self.next_epoch(epoch, learning_rate)
+            yield epoch
+
+    def train(self, epochs: int, learning_rate: float) -> Epoch:
+        """The last of so many epochs from scratch."""
+        *_, last = self.epochs(epochs, learning_rate)
+        return last
 
     def next_epoch(self, last: Epoch, learning_rate: float) -> Epoch:
         """One pass over all examples."""
@@ -120,7 +125,7 @@ class Trainer:
             seen, loss = seen + summed[0], loss + summed[1]
             weights = _unflatten(_flatten(weights, weights) + (summed[2:] / summed[0]).astype(np.float32), weights)
         logger.info("Epoch %d: training loss %.4f", last.number + 1, loss / seen)
-        return Epoch(last.number + 1, weights, float(loss / seen))
+        return Epoch(last.number + 1, weights)
 
     def improvements(
         self, validation_loss: Callable[[Weights], float], most_epochs: int, learning_rate: float, patience: int = 2
@@ -220,4 +225,4 @@ class Checkpoints:
         path = self.folder.latest()
         rows = zip(*self.folder.spark.read.schema(self._SCHEMA).parquet(path).toArrow().columns)
         weights = {name.as_py(): values.values.to_numpy().reshape(shape.as_py()) for name, shape, values in rows}
-        return Epoch(int(path.rpartition("-")[2]), weights, math.nan)
+        return Epoch(int(path.rpartition("-")[2]), weights)

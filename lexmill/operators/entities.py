@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.annotations import leftmost_longest
+from lexmill.operators.segmentation import with_token_ends
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_rows
 from lexmill.plans.staging import stage
@@ -43,6 +44,18 @@ def with_mentions(lines: DataFrame, ids: Sequence[str], mentions: DataFrame) ->
     return joined.withColumn("mentions", F.coalesce("mentions", F.array()))
 
 
+def locate_mentions(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """One row per mention in lines of ``text``, ``tokens`` and ``mentions``, with its offsets and wording."""
+
+    def locate(mention: Column) -> Column:
+        start = F.get("token_ends", mention["start"]) - F.length(F.get("tokens", mention["start"]))
+        end = F.get("token_ends", mention["end"] - 1)
+        return F.struct(start, end, F.substring("text", start + 1, end - start), mention["label"])
+
+    located = F.inline(F.transform("mentions", locate)).alias("start_offset", "end_offset", "text", "label")
+    return with_token_ends(lines.where(F.array_size("mentions") > 0), "text").select(*ids, located)
+
+
 def most_mentioned(mentions: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent names: ``rank``, ``entity`` and ``n``."""
     names = mentions.select(F.explode("mentions.name").alias("entity"))

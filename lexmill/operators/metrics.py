@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.expressions import ColumnOrName, as_column, bind, ratio
+from lexmill.functions.expressions import ColumnOrName, all_finite, as_column, bind, ratio
 
 DECISION_THRESHOLD = 0.35
 _SMALLEST_PROBABILITY = 1e-7
@@ -197,8 +197,7 @@ def tagging_scores(tokens: DataFrame, gold: str, prediction: str, outside: str)
 def categorical_log_loss(examples: DataFrame, label: str, logits: str, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``n_correct`` and ``mean_loss`` of raw logits. Rows with unusable logits or labels are skipped."""
     values, index = F.col(logits).cast("array<double>"), F.col(label)
-    finite = F.forall(values, lambda logit: F.abs(logit) < float("inf"))
-    usable = examples.where(finite & (index >= 0) & (index < F.array_size(values)))
+    usable = examples.where(all_finite(values) & (index >= 0) & (index < F.array_size(values)))
 
     def loss(top: Column) -> Column:
         shifted_sum = F.aggregate(values, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))

@@ -40,8 +40,11 @@ class Output:
         frame.write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(self.path(f"{name}.csv"))
 
     def report(self, name: str, figures: DataFrame) -> DataFrame:
-        """Log a few rows of figures and write them as one CSV file. The row count must not grow with the data."""
-        table = figures.toArrow()
+        """Log figures, sorted by their first column, and write them as one CSV file.
+
+        They are collected, so their row count must not grow with the data.
+        """
+        table = figures.toArrow().sort_by(figures.columns[0])
         for row in table.to_pylist():
             logger.info("%s: %s", name, row)
         computed = figures.sparkSession.createDataFrame(table, figures.schema)

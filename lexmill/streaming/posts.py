@@ -1,5 +1,8 @@
 """Tables that follow scraped posts. Fetches may come months late, so there is no watermark."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +42,10 @@ class DailyTagCounts(StreamedTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / _SECONDS_PER_DAY).cast("int"))
-        uses = stream.where(F.isnotnull("created_at")).select(
-            day.alias("day"), F.explode(tags("tweet")).alias("tag"), "post_id"
-        )
-        # The state is keyed by post as well as tag, so a viral tag spreads over all partitions.
-        return uses.dropDuplicates()
+        uses = stream.select(day.alias("day"), F.explode(tags("tweet")).alias("tag"), "post_id").dropna()
+        # The state is keyed by post as well as tag, so a viral tag spreads over all partitions. A stream
+        # has no map-side aggregate, so the copies of a post that was fetched very often are thinned first.
+        return uses.mapInArrow(_distinct_per_batch, uses.schema).dropDuplicates()
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return batch.select("day", "tag", F.lit(1).alias("n_posts"))
@@ -53,3 +55,8 @@ class DailyTagCounts(StreamedTable):
 
     def read(self) -> DataFrame:
         return self.table.read().select("day", "tag", tag_kind("tag").alias("kind"), "n_posts")
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -63,8 +63,8 @@ def _extra_rows() -> dict[str, list[dict]]:
         (["x y", "c"], None, None),
     ]
     deliveries = {
-        "train/a.csv": 'qid,question_text,target\r\ne1,"a, ""b""\r\nc\\",1\r\n\r\ne2,,0\n,text,1\ne3,x,2\ne4,x\n"e5",nan,"0"\n'
-        'e1, later\rsame ,0\ne6,"",1\ne7,x, 1\n""\nedge3,new,1',
+        "train/a.csv": 'qid,question_text,target\r\ne1,"a, ""b""\r\nc\\",1\r\n\r\ne2,,0\n,text,1\ne3,x,2\ne4,x\n'
+        '"e5",nan,"0"\ne1, later\rsame ,0\ne6,"",1\ne7,x, 1\n""\nedge3,new,1',
         "train/b.csv": "qid,question_text,target\ne2,from b,1\n",
         "train/header.csv": "qid,question_text,target",
         "test/a.csv": 'qid,question_text\ne2,"from\n\ntest"\nedge5,\ne8,x,1\n',

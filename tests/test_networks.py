@@ -104,6 +104,14 @@ def test_equal_and_empty_questions_get_equal_scores(spark, edge_dir):
         assert scores["edge0"] == scores["edge1"] and scores["edge15"] == scores["edge16"]
 
 
+def test_a_saved_recurrent_classifier_scores_the_same(spark, edge_dir, tmp_path):
+    trained = rows(
+        neural.recurrent_question_classifier(spark, edge_dir, units=8, most_epochs=1, output_dir=str(tmp_path))
+    )
+    saved_model = str(written(spark, tmp_path, "model"))
+    assert_same_rows(neural.recurrent_question_classifier(spark, edge_dir, saved_model=saved_model), trained)
+
+
 def test_submission_uses_the_best_validation_threshold(spark, sample_dir, tmp_path):
     result = neural.tuned_threshold_submission(spark, sample_dir, output_dir=str(tmp_path)).collect()
     assert len(result) == len(read(sample_dir, "questions"))
@@ -133,6 +141,14 @@ def test_dense_network_takes_more_than_two_classes(spark):
     assert DenseNetwork().fit(examples).transform(examples).where("label <> prediction").isEmpty()
 
 
+def test_vector_classifier_skips_unusable_rows_and_finds_planted_classes(spark, edge_dir, tmp_path):
+    unusable = [row for row in read(edge_dir, "embeddings") if row["vec_id"] < 0]
+    planted = [{"vec_id": n, "embedding": [n % 4 + n % 7 / 20, n % 5, n % 2, 1], "label": n % 4} for n in range(200)]
+    result = rows(neural.dense_vector_classifier(spark, with_tables(edge_dir, tmp_path, embeddings=unusable + planted)))
+    assert len(result) == 40
+    assert all(label == prediction for _, label, prediction in result)
+
+
 def test_generator_learns_a_repeating_text(spark, edge_dir, tmp_path):
     verse = "the quick brown 😀 jumps. "
     files = [{"file_id": 1, "path": "a", "content": verse * 6000}, {"file_id": 2, "path": "b", "content": ""}]
@@ -142,7 +158,9 @@ def test_generator_learns_a_repeating_text(spark, edge_dir, tmp_path):
         {"prompt_id": 3},
     ]
     data_dir = with_tables(edge_dir, tmp_path / "data", text_files=files, prompts=prompts)
-    result = sorted(neural.recurrent_text_generator(spark, data_dir, length=40, output_dir=str(tmp_path)).collect())
+    result = sorted(
+        neural.recurrent_text_generator(spark, data_dir, epochs=3, length=40, output_dir=str(tmp_path)).collect()
+    )
     assert "the qui" + result[0].generated == (verse * 2)[:47]
     assert all(len(row.generated) == 40 and set(row.generated) <= set(verse + "\n") for row in result)
-    assert Checkpoints(spark, str(written(spark, tmp_path, "checkpoints"))).latest().number == 3
+    assert Checkpoints(spark, str(written(spark, tmp_path, "model/checkpoints"))).latest().number == 3
