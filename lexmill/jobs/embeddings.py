@@ -16,7 +16,12 @@ DEFAULT_ATTENTION = tuple((component % 7 - 3) / 10 for component in range(DIMENS
 
 
 def build_embedding_matrix(
-    spark: SparkSession, data_dir: str, *, vector_file: str | None = None, seed: int = inputs.SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vector_file: str | None = None,
+    seed: int = inputs.SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Build the embedding matrix for the word index of all questions, and save it as ``embedding_matrix``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.text_regions import crop, decode_boxes, read_regions, suppress_overlaps
-from lexmill.sources.tables import read_corpus, read_table
+from lexmill.sources.tables import read_table, spread_if_small
 
 
 def decode_crop_boxes(spark: SparkSession, data_dir: str, *, min_score: float = 0.5, padding: float = 0.1) -> DataFrame:
@@ -18,5 +18,6 @@ def screenshot_text_regions(
     spark: SparkSession, data_dir: str, *, min_score: float = 0.5, padding: float = 0.0
 ) -> DataFrame:
     """Reduce each screenshot's overlapping boxes to one per piece of text, in reading order, with that text."""
-    boxes = decode_boxes(read_corpus(spark, data_dir, "detector_cells"), min_score)
-    return read_regions(suppress_overlaps(boxes), read_table(spark, data_dir, "screenshots"), padding)
+    boxes = decode_boxes(read_table(spark, data_dir, "detector_cells"), min_score)
+    kept = suppress_overlaps(spread_if_small(boxes, data_dir, "detector_cells", ["image_id"]))
+    return read_regions(kept, read_table(spark, data_dir, "screenshots"), padding)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.randomness import random_key, uniform_at_step
-from lexmill.plans.arrays import PARTIAL_SUM, flat_values, from_matrix, partial_sum, sum_parts, to_lists
+from lexmill.plans.arrays import PARTIAL_SUM, by_block, flat_values, from_matrix, partial_sum, sum_parts, to_lists
 from lexmill.plans.lookups import lookup
 from lexmill.plans.staging import checkpoint, stage
 
@@ -80,11 +80,7 @@ def _pack(entries: DataFrame, blocks: int, entries_per_block: int) -> DataFrame:
         ordered = packed[np.lexsort((packed["row"], packed["column"]))]
         return pa.table({"block": table["block"][:1], **lists, "entries": [ordered.tobytes()]})
 
-    return checkpoint(_by_block(placed, blocks).applyInArrow(pack, _BLOCK))
-
-
-def _by_block(frame: DataFrame, blocks: int):
-    return frame.repartitionById(blocks, "block").groupBy("block")
+    return checkpoint(by_block(placed, blocks).applyInArrow(pack, _BLOCK))
 
 
 @dataclass(frozen=True)
@@ -104,10 +100,10 @@ class _BlockMatrix:
             ids, basis = _add_panels(received, len(mixing))
             return _multiply(block, basis[np.searchsorted(ids, flat_values(block["columns"]))] @ mixing, blocks)
 
-        own = _by_block(self.packed, blocks)
+        own = by_block(self.packed, blocks)
         if panels is None:
             return own.applyInArrow(start, _PANELS)
-        return own.cogroup(_by_block(panels, blocks)).applyInArrow(advance, _PANELS)
+        return own.cogroup(by_block(panels, blocks)).applyInArrow(advance, _PANELS)
 
     def principal_axes(self, panels: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The non-zero singular values of the panels, largest first, and their right singular vectors."""
@@ -117,7 +113,7 @@ class _BlockMatrix:
             _, basis = _own_rows(received, width, blocks)
             return partial_sum(received["block"][0].as_py(), basis.T @ basis)
 
-        summed = sum_parts(_by_block(panels, blocks).applyInArrow(gram, PARTIAL_SUM), blocks)
+        summed = sum_parts(by_block(panels, blocks).applyInArrow(gram, PARTIAL_SUM), blocks)
         directions, squares, _ = np.linalg.svd(summed.reshape(width, width), hermitian=True)
         kept = squares > squares[0] * _NEGLIGIBLE**2
         return np.sqrt(squares[kept]), directions[:, kept]
@@ -130,7 +126,7 @@ class _BlockMatrix:
             ids, basis = _own_rows(received, len(mixing), blocks)
             return pa.table({"row": ids, "vector": from_matrix(basis @ mixing)})
 
-        return _by_block(panels, blocks).applyInArrow(unpack, "row bigint, vector array<double>")
+        return by_block(panels, blocks).applyInArrow(unpack, "row bigint, vector array<double>")
 
 
 def _multiply(block: pa.Table, basis: np.ndarray, blocks: int) -> pa.Table:

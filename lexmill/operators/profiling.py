@@ -71,7 +71,8 @@ def frequent_items(occurrences: DataFrame, item: str, min_share: float, max_erro
     sketches = grouped.agg(
         F.call_function("approx_top_k_accumulate", item, F.lit(capacity)).alias("sketch"), F.count(item).alias("n")
     )
-    merged = sketches.agg(
+    # Spark 4.1 cannot combine an empty partition's sketches, and only a global aggregate would try to.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(capacity)).alias("sketch"), F.sum("n").alias("total")
     )
     most = min(capacity, math.ceil(1 / (min_share - max_error)))

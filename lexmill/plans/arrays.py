@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from lexmill.functions.expressions import quotient
 
@@ -32,6 +32,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def by_block(frame: DataFrame, blocks: int, column: str = "block") -> GroupedData:
+    """Group rows by a block number from 0, one block per task. Hashing would leave some tasks with several."""
+    return frame.repartitionById(blocks, column).groupBy(column)
+
+
 def partial_sum(part: int, values: np.ndarray) -> pa.Table:
     """One task's term for ``sum_parts``, as a row of the schema ``PARTIAL_SUM``."""
     row = values.astype(np.float64).reshape(1, -1)

@@ -52,11 +52,12 @@ class MergeTable:
     def read(self) -> DataFrame:
         """The current table, with one row per key."""
         stored, batches = self._live_versions()
-        snapshot, changes = self._read(stored) if stored else self.initial, self._read(batches)
+        snapshot = self._read(stored) if stored else self.initial
         if snapshot is None:
-            return self.merge(changes).select(self.schema.names)
+            return self.merge(self._read(batches)).select(self.schema.names)
         if not batches:
             return snapshot
+        changes = self._read(batches)
         changed_keys = measure(changes.select(*self.keys))
         untouched, touched = (lookup(snapshot, changed_keys, self.keys, how) for how in ("anti", "semi"))
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
