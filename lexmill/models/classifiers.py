@@ -18,17 +18,11 @@ from pyspark.sql import functions as F
 from lexmill.functions.characters import BETWEEN_WHITE_SPACE, WORDS
 from lexmill.functions.expressions import sigmoid
 from lexmill.functions.tokens import Analyzer
-from lexmill.models.stages import (
-    LinearClassifier,
-    LogRatioScaler,
-    SmoothedTfidf,
-    StyleFeatures,
-    TermCounter,
-    TermExtractor,
-)
+from lexmill.models.estimators import LinearClassifier, stage_examples
+from lexmill.models.stages import LogRatioScaler, SmoothedTfidf, StyleFeatures, TermCounter, TermExtractor
 from lexmill.operators.splits import fold_sets
 from lexmill.plans.concurrency import side_by_side
-from lexmill.plans.staging import stage
+from lexmill.plans.staging import checkpoint
 
 FOLDED_BIGRAMS = Analyzer(fold_ascii=True, longest_ngram=2)
 COSTS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
@@ -162,7 +156,7 @@ def score_settings(
         weighting.transform(counted), [{classifier.getParam(param): value} for value in values]
     )
     models = dict(side_by_side(train.sparkSession, lambda _: next(fits), values))
-    held_out = stage(weighting.transform(counter.transform(validation)).select("label", "features")).frame
+    held_out = checkpoint(weighting.transform(counter.transform(validation)).select("label", "features"))
     scores = (score(models[index], held_out).withColumn(param, F.lit(value)) for index, value in enumerate(values))
     return reduce(DataFrame.unionByName, scores).select(param, "label", "margin", "probability")
 
@@ -183,7 +177,4 @@ def score_out_of_fold(pipeline: Pipeline, examples: DataFrame, folds: int) -> Da
 
 def _count(pipeline: Pipeline, examples: DataFrame) -> tuple[Transformer, DataFrame]:
     (counter,) = Pipeline(stages=pipeline.getStages()[:1]).fit(examples).stages
-    counted = stage(counter.transform(examples).drop("text", "terms"))
-    if counted.rows == 0:
-        raise ValueError("There are no labelled examples to train on.")
-    return counter, counted.frame
+    return counter, stage_examples(counter.transform(examples).drop("text", "terms")).frame

@@ -1,38 +1,32 @@
-"""``pyspark.ml`` stages for text. They mix with MLlib's own in a ``Pipeline`` and are saved with it."""
+"""``pyspark.ml`` stages that turn text into features. They mix with MLlib's own and are saved with them."""
 
 import json
-import math
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, replace
+from collections.abc import Collection, Mapping
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import ElementwiseProduct, Normalizer, StandardScaler
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasMaxIter, HasOutputCol
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lexmill.functions import presets
-from lexmill.functions.expressions import or_empty
+from lexmill.functions.expressions import indexes, or_empty
 from lexmill.functions.style import pattern_counts, style_features
 from lexmill.functions.tokens import Analyzer, tally
 from lexmill.operators.sequences import encode
 from lexmill.operators.vocabulary import index_by_frequency
-from lexmill.plans.staging import Measured, measure, stage
+from lexmill.plans.staging import Measured, measure
 
 SLOTS_SETTING = "spark.lexmill.featureSlots"
 DEFAULT_SLOTS = 2**18
 
-_TRAINING_BYTES_PER_TASK = 8 * 2**20
-_ANCHOR_WEIGHT, _ANCHOR_SQUARES = 1e-14, 20.0
-
 CLEANING_PRESETS = {
     "plain_words": lambda text, _: presets.plain_words(text),
     "social": lambda text, rules: presets.social(text, rules.stop_words),
@@ -43,7 +37,7 @@ CLEANING_PRESETS = {
 }
 
 
-def _param(name: str, doc: str) -> Param:
+def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
@@ -51,7 +45,7 @@ def _as_json(settings: object) -> str:
     return json.dumps(asdict(settings), default=list)
 
 
-class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its params as keyword arguments and saves them with the pipeline."""
 
     def __init__(self, **params):
@@ -59,11 +53,11 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**params)
 
 
-class TextCleaner(_Stage, Transformer, HasInputCol, HasOutputCol):
+class TextCleaner(Stage, Transformer, HasInputCol, HasOutputCol):
     """Applies one of the ``CLEANING_PRESETS``."""
 
-    preset = _param("preset", "the name of the cleaning chain")
-    rules = _param("rules", "the word lists of the chain, as JSON")
+    preset = param("preset", "the name of the cleaning chain")
+    rules = param("rules", "the word lists of the chain, as JSON")
 
     def __init__(self, preset: str = "plain_words", rules: presets.CleaningRules = presets.CleaningRules(), **params):
         super().__init__(preset=preset, rules=_as_json(rules), **params)
@@ -73,10 +67,10 @@ class TextCleaner(_Stage, Transformer, HasInputCol, HasOutputCol):
         return dataset.withColumn(self.getOutputCol(), clean(self.getInputCol(), presets.CleaningRules(**rules)))
 
 
-class TermExtractor(_Stage, Transformer, HasInputCol, HasOutputCol):
+class TermExtractor(Stage, Transformer, HasInputCol, HasOutputCol):
     """Turns text into an array of terms. Null text counts as empty."""
 
-    analyzer = _param("analyzer", "the fields of an Analyzer, as JSON")
+    analyzer = param("analyzer", "the fields of an Analyzer, as JSON")
 
     def __init__(self, analyzer: Analyzer = Analyzer(), **params):
         super().__init__(analyzer=_as_json(analyzer), **params)
@@ -87,18 +81,18 @@ class TermExtractor(_Stage, Transformer, HasInputCol, HasOutputCol):
 
 
 class _CounterParams(HasInputCol, HasOutputCol):
-    idCols = _param("idCols", "the columns that identify a row")
-    maxSlots = _param("maxSlots", f"the largest size of the vectors; the setting {SLOTS_SETTING} if None")
+    idCols = param("idCols", "the columns that identify a row")
+    maxSlots = param("maxSlots", f"the largest size of the vectors; the setting {SLOTS_SETTING} if None")
 
 
-class TermCounter(_Stage, Estimator, _CounterParams):
+class TermCounter(Stage, Estimator, _CounterParams):
     """Like ``CountVectorizer``, but its vocabulary is a table and may have any size.
 
     MLlib keeps a model's coefficients in one array, so the vectors need a bound. If the vocabulary has
     more terms than ``maxSlots``, the rarest terms share the last quarter of the slots; none is dropped.
     """
 
-    maxTerms = _param("maxTerms", "keep only this many of the most frequent terms; all if None")
+    maxTerms = param("maxTerms", "keep only this many of the most frequent terms; all if None")
 
     def __init__(self, maxTerms: int | None = None, maxSlots: int | None = None, **params):
         super().__init__(maxTerms=maxTerms, maxSlots=maxSlots, **params)
@@ -109,7 +103,7 @@ class TermCounter(_Stage, Estimator, _CounterParams):
         return self._copyValues(TermCounterModel(vocabulary.select("term", "term_id")), {self.maxSlots: slots})
 
 
-class TermCounterModel(_Stage, Model, _CounterParams):
+class TermCounterModel(Stage, Model, _CounterParams):
     """Replaces the terms column by a sparse vector of counts. Unseen terms are ignored."""
 
     def __init__(self, vocabulary: Measured | None = None, **params):
@@ -157,11 +151,11 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 
 
-class StyleFeatures(_Stage, Transformer, HasInputCol, HasOutputCol):
+class StyleFeatures(Stage, Transformer, HasInputCol, HasOutputCol):
     """A vector of the eight style counts and of each pattern's matches, all as ``ln(1 + count)``."""
 
-    stopWords = _param("stopWords", "the words that count as stop words")
-    patterns = _param("patterns", "regular expressions by name")
+    stopWords = param("stopWords", "the words that count as stop words")
+    patterns = param("patterns", "regular expressions by name")
 
     def __init__(self, stopWords: Collection[str] = (), patterns: Mapping[str, str] | None = None, **params):
         super().__init__(stopWords=list(stopWords), patterns=dict(patterns or {}), **params)
@@ -174,20 +168,19 @@ class StyleFeatures(_Stage, Transformer, HasInputCol, HasOutputCol):
         return styled.withColumn(output, array_to_vector(F.transform(counts, lambda n: F.log1p(F.zeroifnull(n)))))
 
 
-class SmoothedTfidf(_Stage, Estimator, HasInputCol, HasOutputCol):
+class SmoothedTfidf(Stage, Estimator, HasInputCol, HasOutputCol):
     """Scales count vectors by ``ln((1 + N) / (1 + df)) + 1`` and then to unit length.
 
     Terms that no fitted document holds, or more than ``maxShare`` of them, get weight 0.
     """
 
-    maxShare = _param("maxShare", "the highest share of documents that a term may be in")
+    maxShare = param("maxShare", "the highest share of documents that a term may be in")
 
     def __init__(self, maxShare: float = 1.0, **params):
         super().__init__(maxShare=maxShare, **params)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        n, present = dataset.agg(F.count("*"), Summarizer.numNonZeros(F.col(self.getInputCol()))).collect()[0]
-        df = present.toArray()
+        (df,), (n,) = _feature_totals(dataset, self.getInputCol(), [F.count_if(F.col("value") != 0)])
         idf = np.where((df > 0) & (df / n <= self.getOrDefault("maxShare")), np.log((1 + n) / (1 + df)) + 1, 0.0)
         scaled = f"{self.getOutputCol()}_unnormalized"
         return PipelineModel(
@@ -198,91 +191,28 @@ class SmoothedTfidf(_Stage, Estimator, HasInputCol, HasOutputCol):
         )
 
 
-class LogRatioScaler(_Stage, Estimator, HasInputCol, HasOutputCol, HasLabelCol):
+class LogRatioScaler(Stage, Estimator, HasInputCol, HasOutputCol, HasLabelCol):
     """Multiplies each feature by its naive Bayes log ratio between class 1 and 0 (Wang and Manning, 2012)."""
 
     def _fit(self, dataset: DataFrame) -> ElementwiseProduct:
-        summaries = dataset.groupBy(self.getLabelCol()).agg(F.count("*"), Summarizer.sum(F.col(self.getInputCol())))
-        rates = {label: (sums.toArray() + 1) / (n + 1) for label, n, sums in summaries.collect()}
-        ratios = Vectors.dense(np.log(rates.get(1, 1.0) / rates.get(0, 1.0)))
+        label = F.col(self.getLabelCol())
+        class_sums = [F.sum(F.when(label == value, F.col("value")).otherwise(0.0)) for value in (0, 1)]
+        sums, sizes = _feature_totals(dataset, self.getInputCol(), class_sums)
+        rates = (sums + 1) / (sizes[:, None] + 1)
+        ratios = Vectors.dense(np.log(rates[1] / rates[0]))
         return ElementwiseProduct(scalingVec=ratios, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
 
 
-class LinearClassifier(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter):
-    """MLlib's ``svm`` or ``logistic`` classifier, regularized by a cost C on the summed loss.
+def _feature_totals(dataset: DataFrame, column: str, aggregates: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+    """Aggregates of each feature's stored ``value``s, one row per aggregate, and of a feature that is always 1.
 
-    MLlib averages the loss, so the same C needs a ``regParam`` that falls with the number of examples.
+    It groups by feature, whereas ``Summarizer`` would send a dense vector from every task to a single one.
     """
-
-    kind = _param("kind", "svm or logistic")
-    cost = _param("cost", "the weight C of the loss against the L2 penalty")
-
-    def __init__(self, kind: str = "logistic", cost: float = 1.0, maxIter: int = 20, **params):
-        super().__init__(kind=kind, cost=cost, maxIter=maxIter, **params)
-
-    def _fit(self, dataset: DataFrame) -> Model:
-        return self._fit_staged(self._stage(dataset))
-
-    def fitMultiple(self, dataset: DataFrame, paramMaps):
-        """Fit several settings on one staged copy of the examples. The iterator is thread-safe."""
-        examples = self._stage(dataset)
-        return map(lambda index: (index, self.copy(paramMaps[index])._fit_staged(examples)), range(len(paramMaps)))
-
-    def _stage(self, dataset: DataFrame) -> Measured:
-        return stage(dataset.select(self.getLabelCol(), self.getFeaturesCol()))
-
-    def _fit_staged(self, examples: Measured) -> Model:
-        kind, cost, label = self.getOrDefault("kind"), self.getOrDefault("cost"), self.getLabelCol()
-        weighted = for_iterating(replace(examples, frame=self._with_anchor(examples.frame)))
-        if kind == "svm":
-            # Declaring both classes lets the fit go on when the examples hold only one.
-            weighted = weighted.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        estimator = {"svm": LinearSVC, "logistic": LogisticRegression}[kind](
-            featuresCol=self.getFeaturesCol(),
-            labelCol=label,
-            weightCol="weight",
-            regParam=1 / (cost * examples.rows),
-            standardization=False,
-            maxIter=self.getMaxIter(),
-            tol=1e-4,
-        )
-        return estimator.fit(weighted)
-
-    def _with_anchor(self, examples: DataFrame) -> DataFrame:
-        """Add ``weight``, and one example of negligible weight that is huge in every feature.
-
-        MLlib always optimizes over features divided by their deviation. That blows up the penalty on
-        rare terms, and the optimizer then stalls far from the optimum. The extra example leaves the loss
-        as it is but puts a floor under every deviation, so some twenty iterations reach the optimum.
-        """
-        label, features = examples.first()
-        value = math.sqrt(_ANCHOR_SQUARES * max(1.0, 1 / self.getOrDefault("cost")) / _ANCHOR_WEIGHT)
-        huge = array_to_vector(F.array_repeat(F.col("id") + value, features.size))
-        anchor = examples.sparkSession.range(1, numPartitions=1).select(F.lit(label), huge, F.lit(_ANCHOR_WEIGHT))
-        return examples.withColumn("weight", F.lit(1.0)).union(anchor)
-
-
-class DenseNetwork(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter):
-    """MLlib's multilayer perceptron on standardized features, sized to the data. Labels count from 0."""
-
-    hidden = _param("hidden", "the sizes of the hidden layers")
-
-    def __init__(self, hidden: Sequence[int] = (12,), maxIter: int = 30, **params):
-        super().__init__(hidden=list(hidden), maxIter=maxIter, **params)
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        label = self.getLabelCol()
-        examples = for_iterating(stage(dataset.select(label, self.getFeaturesCol())))
-        scaler = StandardScaler(withMean=True, inputCol=self.getFeaturesCol(), outputCol="standardized").fit(examples)
-        classes = max(2, int(examples.agg(F.max(label)).first()[0]) + 1)
-        sizes = [len(scaler.mean), *self.getOrDefault("hidden"), classes]
-        network = MultilayerPerceptronClassifier(
-            featuresCol="standardized", labelCol=label, layers=sizes, maxIter=self.getMaxIter(), seed=0
-        )
-        return PipelineModel([scaler, network.fit(scaler.transform(examples))])
-
-
-def for_iterating(examples: Measured) -> DataFrame:
-    """At most one partition per core, because each sends a whole gradient in every iteration."""
-    cores = examples.frame.sparkSession.sparkContext.defaultParallelism
-    return examples.frame.coalesce(max(1, min(cores, math.ceil(examples.bytes / _TRAINING_BYTES_PER_TASK))))
+    vector = F.unwrap_udt(column)
+    size = F.coalesce(vector["size"], F.array_size(vector["values"]))
+    slots = F.array_append(F.coalesce(vector["indices"], indexes(vector["values"])), size)
+    entries = F.inline(F.arrays_zip(slots, F.array_append(vector["values"], 1.0))).alias("slot", "value")
+    slot, *figures = dataset.drop("slot", "value").select("*", entries).groupBy("slot").agg(*aggregates).toArrow()
+    totals = np.zeros((len(figures), np.max(slot) + 1))
+    totals[:, slot.to_numpy()] = [figure.to_numpy() for figure in figures]
+    return totals[:, :-1], totals[:, -1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.annotations import word_shape
 from lexmill.functions.expressions import or_empty
 from lexmill.functions.tokens import surround
-from lexmill.plans.lookups import lookup
+from lexmill.plans.lookups import lookup_each
 from lexmill.plans.staging import Measured, measure, stage
 
 DEFAULT_WORD_CLASS = "NN"
@@ -67,13 +67,15 @@ class _ContextTagger:
 
     def _with_guesses(self, token_rows: DataFrame) -> DataFrame:
         """Add ``guesses``: a struct of ``confidence``, ``tag`` and ``basis`` for each context that was learned."""
-        rows = token_rows
-        for basis, context in self.contexts().items():
-            guess = F.struct("confidence", "tag", "basis").alias(f"_{basis}")
-            learned = self.table.where(F.col("basis") == basis).select("context", guess)
-            rows = lookup(rows.withColumn("context", context), learned, "context", "left")
-        guesses = F.array_compact(F.array(*(f"_{basis}" for basis in self.contexts())))
-        return rows.select(*token_rows.columns, guesses.alias("guesses"))
+        contexts = self.contexts()
+
+        def learned(basis: str) -> tuple[Measured, list[str]]:
+            key, guess = f"_{basis}_context", F.struct("confidence", "tag", "basis").alias(f"_{basis}_guess")
+            return self.table.where(F.col("basis") == basis).select(F.col("context").alias(key), guess), [key]
+
+        keyed = token_rows.withColumns({f"_{basis}_context": context for basis, context in contexts.items()})
+        guesses = F.array_compact(F.array(*(f"_{basis}_guess" for basis in contexts))).alias("guesses")
+        return lookup_each(keyed, [learned(basis) for basis in contexts], "left").select(*token_rows.columns, guesses)
 
 
 class WordClassTagger(_ContextTagger):

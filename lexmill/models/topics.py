@@ -9,12 +9,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.models.estimators import training_tasks
 from lexmill.models.stages import TermCounter
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import Measured, stage
 
-_DOCUMENTS_PER_TASK = 200_000
+# Inferring a mixture takes about as long as this many passes of a linear model.
+_WORK_PER_BYTE = 50
 # Online updates from fewer documents than this are too noisy, so a small corpus is read whole each time.
 _SMALLEST_BATCH = 4_000
 
@@ -44,7 +46,9 @@ class TopicModel:
         It uses online variational Bayes (Hoffman, Blei and Bach, 2010), whose batches add up to at
         least the size of the corpus.
         """
-        counter = TermCounter(max_terms, inputCol=terms, outputCol="counts", idCols=list(ids)).fit(documents)
+        counter = TermCounter(max_terms, max_terms, inputCol=terms, outputCol="counts", idCols=list(ids)).fit(documents)
+        if counter.vocabulary.rows == 0:
+            raise ValueError("The documents hold no terms to find topics in.")
         occurrences = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, n: total + n)
         counted = stage(counter.transform(documents))
         vectors = counted.frame.withColumn("n_words", occurrences.cast("int")).where(F.col("n_words") > 0)
@@ -59,7 +63,7 @@ class TopicModel:
             learningOffset=1.0,
             optimizeDocConcentration=False,
         )
-        return cls(lda.fit(vectors), counter.vocabulary, vectors)
+        return cls(lda.fit(vectors.coalesce(training_tasks(counted, _WORK_PER_BYTE))), counter.vocabulary, vectors)
 
     def top_terms(self, k: int) -> DataFrame:
         """``topic``, ``rank``, ``term`` and ``weight``, the term's probability within the topic."""

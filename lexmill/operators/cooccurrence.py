@@ -1,13 +1,13 @@
 """Word co-occurrence statistics, and word vectors learned from them (Levy and Goldberg, 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.operators.factorization import factorize_symmetric
 from lexmill.operators.language_models import count_ngrams
 from lexmill.operators.vocabulary import assign_ids, count_occurrences, total
-from lexmill.plans.lookups import lookup
+from lexmill.plans.lookups import lookup_each
 from lexmill.plans.staging import Measured, checkpoint, stage
 
 
@@ -17,7 +17,7 @@ def neighbour_probabilities(documents: DataFrame, tokens: ColumnOrName) -> DataF
 
 
 def _mutual_information(documents: DataFrame, tokens: ColumnOrName, words: Measured) -> DataFrame:
-    def pair(word: str, context: str):
+    def pair(word: str, context: str) -> Column:
         return F.struct(F.col(word).alias("word"), F.col(context).alias("context"))
 
     bigrams = count_ngrams(documents, as_column(tokens), ["first", "second"])
@@ -25,18 +25,22 @@ def _mutual_information(documents: DataFrame, tokens: ColumnOrName, words: Measu
     pairs = checkpoint(both_ways.groupBy("word", "context").agg(F.sum("n").alias("n")))
     pairs = pairs.withColumn("p_pair", F.col("n") / total(pairs, F.sum("n")))
     share = F.col("n") / total(words.frame, F.sum("n"))
-    for role in ("word", "context"):
-        pairs = lookup(pairs, words.select(F.col("term").alias(role), share.alias(f"p_{role}")), role)
+    pairs = _look_up_both(pairs, words, share, "p_word", "p_context")
     pmi = F.log(F.col("p_pair") / (F.col("p_word") * F.col("p_context")))
     return pairs.select("word", "context", "n", "p_pair", "p_word", "p_context", pmi.alias("pmi"))
 
 
+def _look_up_both(pairs: DataFrame, words: Measured, value: Column, for_word: str, for_context: str) -> DataFrame:
+    names = {"word": for_word, "context": for_context}
+    tables = [(words.select(F.col("term").alias(role), value.alias(name)), [role]) for role, name in names.items()]
+    return lookup_each(pairs, tables)
+
+
 def learn_word_vectors(documents: DataFrame, tokens: ColumnOrName, rank: int) -> DataFrame:
     """Each ``word`` with its count ``n`` and its ``vector`` from a truncated SVD of the positive PMI matrix."""
     words = assign_ids(count_occurrences(documents, tokens), [F.desc("n"), "term"])
     entries = _mutual_information(documents, tokens, words).where(F.col("pmi") > 0)
-    for role, axis in (("word", "row"), ("context", "column")):
-        entries = lookup(entries, words.select(F.col("term").alias(role), F.col("term_id").alias(axis)), role)
+    entries = _look_up_both(entries, words, F.col("term_id"), "row", "column")
     vectors = factorize_symmetric(entries.select("row", "column", F.col("pmi").alias("value")), rank)
     joined = words.frame.join(vectors.withColumnRenamed("row", "term_id"), "term_id", "left")
     vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), rank))

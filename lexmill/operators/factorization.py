@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.randomness import random_key, uniform_at_step
 from lexmill.plans.arrays import PARTIAL_SUM, by_block, flat_values, from_matrix, partial_sum, sum_parts, to_lists
-from lexmill.plans.lookups import lookup
+from lexmill.plans.lookups import lookup_each
 from lexmill.plans.staging import checkpoint, stage
 
 _PANELS = "block int, ids array<bigint>, values binary"
@@ -64,10 +64,8 @@ def _pack(entries: DataFrame, blocks: int, entries_per_block: int) -> DataFrame:
     """One row per block, with its distinct columns and rows and its entries as indexes into them."""
     needed = F.least(F.ceil(F.count("*") / (entries_per_block / 4)), F.lit(blocks))
     dense = stage(entries.groupBy("column").agg(needed.alias("spread")).where(F.col("spread") > 1))
-    entries = lookup(entries, dense, "column", "left")
-    entries = lookup(
-        entries, dense.select(F.col("column").alias("row"), F.col("spread").alias("copies")), "row", "left"
-    )
+    as_rows = dense.select(F.col("column").alias("row"), F.col("spread").alias("copies"))
+    entries = lookup_each(entries, [(dense, ["column"]), (as_rows, ["row"])], "left")
     block = (F.col("column") + F.pmod(random_key(0, "row"), "spread")) % blocks
     placed = entries.fillna(1, ["spread", "copies"]).withColumn("block", block.cast("int"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.expressions import ColumnOrName, as_column, ratio
 from lexmill.functions.tokens import surround
 from lexmill.operators.language_models import count_ngrams
-from lexmill.plans.lookups import lookup
+from lexmill.plans.lookups import lookup, lookup_each
 from lexmill.plans.staging import checkpoint
 
 SENTENCE_START, SENTENCE_END = "BOS", "EOS"
@@ -56,8 +56,7 @@ def score_tokens(texts: DataFrame, ids: Sequence[str], tokens: ColumnOrName, tri
         (counts.groupBy("w2", "w3").agg(F.count("*").alias("predecessors")), ["w2", "w3"]),
         (counts.groupBy("w2").agg(F.count("*").alias("contexts")), ["w2"]),
     ]
-    for table, keys in figures:
-        asked = lookup(asked, table, keys, "left")
+    asked = lookup_each(asked, figures, "left")
     seen, successors = F.isnotnull("n"), F.col("successors")
     unseen = ratio(DISCOUNT * successors, "total") * ratio("predecessors", F.col("contexts") - successors)
     probability = F.when(seen, (F.col("n") - DISCOUNT) / F.col("total")).otherwise(unseen)

@@ -18,6 +18,9 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
     An iterative fit leaves the cluster idle between its iterations; several at once fill the gaps.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [work(items[0])]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, as_column
+from lexmill.plans.concurrency import side_by_side
 from lexmill.plans.staging import Measured, checkpoint, stage
 
 BROADCAST_SETTING = "spark.lexmill.broadcastBytes"
@@ -33,16 +34,29 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str]
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Rows of one key are spread by their other
     columns, so aggregate exact copies first.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    table = stage(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table.frame), keys, how)
-    return _salted_join(rows, table.frame, keys, how)
+    return lookup_each(rows, [(table, [on] if isinstance(on, str) else on)], how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame | Measured, Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup`` for several pairs of a table and its keys, all of which ``rows`` must have.
+
+    The tables are staged at the same time, and hot keys are sampled from ``rows``, not from earlier joins.
+    """
+    staged = side_by_side(rows.sparkSession, stage, [table for table, _ in tables])
+    joined = rows
+    for table, keys in zip(staged, (list(keys) for _, keys in tables)):
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table.frame), keys, how)
+        else:
+            joined = _salted_join(joined, table.frame, keys, how, _hot_keys(rows, keys))
+    return joined
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """Split each hot key into as many salts as its row count asks for, and copy its table rows to each."""
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(hot_keys)
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -43,8 +43,13 @@ def data_dir(request):
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Treat every table as too large to broadcast, and every repeated key as hot."""
-    settings = {BROADCAST_SETTING: "-1", HOT_KEY_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Plan as for huge tables: nothing is broadcast, repeated keys are hot, and no partitions are merged."""
+    settings = {
+        BROADCAST_SETTING: "-1",
+        HOT_KEY_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

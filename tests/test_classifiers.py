@@ -14,8 +14,9 @@ from lexmill.functions.tokens import Analyzer
 from lexmill.jobs import question_models, sentiment, social
 from lexmill.models import classifiers
 from lexmill.models.authors import AuthorModel
+from lexmill.models.estimators import LinearClassifier
 from lexmill.models.scoring import ExternalModel, TermWeightModel
-from lexmill.models.stages import LinearClassifier, SmoothedTfidf, TermCounter, TextCleaner
+from lexmill.models.stages import SmoothedTfidf, TermCounter, TextCleaner
 from lexmill.sources.word_lists import word_list
 from tests.support import (
     assert_same_rows,

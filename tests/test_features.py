@@ -167,7 +167,7 @@ def test_frequent_bigrams_are_within_their_bounds(spark, data_dir):
     assert_frequent(rows(profiling.approx_frequent_bigrams(spark, data_dir)), counts, 0.0005, 0.0001)
 
 
-def test_frequent_items_hold_when_the_sketch_overflows(spark):
+def test_frequent_items_hold_when_the_sketch_overflows(spark, no_broadcast):
     items = spark.range(1, 300_000, numPartitions=5).selectExpr(
         "string(floor(pow(1e7, pmod(hash(id), 1e6) / 1e6))) AS item"
     )

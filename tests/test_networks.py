@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexmill.jobs import neural
 from lexmill.models import networks
-from lexmill.models.stages import DenseNetwork
+from lexmill.models.estimators import DenseNetwork
 from lexmill.models.training import Checkpoints, Trainer, predict
 from tests.support import assert_same_rows, auc, labelled_questions, read, rows, with_tables, written, written_csv
 
