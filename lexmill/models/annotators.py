@@ -58,7 +58,7 @@ class NeuralAnnotator:
         if len(tags) > _MAX_ENTITY_TAGS:
             raise ValueError(f"The sentences hold more than {_MAX_ENTITY_TAGS} different entity tags.")
 
-        vocabulary = index_by_frequency(annotated, F.array_compact("tokens"), 1, MAX_FROZEN_VECTORS - 1)
+        vocabulary = index_by_frequency(annotated, "tokens", 1, MAX_FROZEN_VECTORS - 1)
         matrix = checkpoint(embedding_matrix(vocabulary, vectors))
         network = RecurrentTagger(freeze_vectors(matrix), len(tags))
 

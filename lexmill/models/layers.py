@@ -50,7 +50,8 @@ def dense_weights(rng: np.random.Generator, name: str, inputs: int, outputs: int
 
 def dense(weights: Weights, name: str, x: np.ndarray, relu: bool = False) -> Layer:
     kernel = weights[f"{name}.kernel"]
-    y = x @ kernel + weights[f"{name}.bias"]
+    y = x @ kernel
+    y += weights[f"{name}.bias"]
 
     def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
         gradient = gradient * (y > 0) if relu else gradient
@@ -70,17 +71,25 @@ def embedding(weights: Weights, name: str, ids: np.ndarray) -> Layer:
 
 
 def gru_weights(rng: np.random.Generator, name: str, inputs: int, units: int) -> Weights:
-    return dense_weights(rng, name, inputs, 3 * units) | {f"{name}.recurrent": random_matrix(rng, units, 3 * units)}
+    recurrent = by_gate(random_matrix(rng, units, 3 * units))
+    return dense_weights(rng, name, inputs, 3 * units) | {f"{name}.recurrent": recurrent}
 
 
 def gru_step(recurrent: np.ndarray, projected: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """One step of a gated recurrent unit (Cho et al., 2014): the next state, and what its gradient needs."""
-    units = state.shape[1]
+    """One step of a gated recurrent unit (Cho et al., 2014): the next state, and what its gradient needs.
+
+    The first axis of ``recurrent`` and ``projected`` is over the keep gate, the reset gate and the candidate.
+    """
     recalled = state @ recurrent
-    gates = logistic(projected[:, : 2 * units] + recalled[:, : 2 * units])
-    keep, reset, memory = gates[:, :units], gates[:, units:], recalled[:, 2 * units :]
-    candidate = np.tanh(projected[:, 2 * units :] + reset * memory)
-    return candidate + keep * (state - candidate), (state, keep, reset, memory, candidate)
+    keep, reset = logistic(projected[:2] + recalled[:2])
+    candidate = np.tanh(projected[2] + reset * recalled[2])
+    kept = keep * (state - candidate)
+    return candidate + kept, (state, keep, kept, reset, recalled[2], candidate)
+
+
+def by_gate(projected: np.ndarray) -> np.ndarray:
+    """A dense layer's rows, cut into the three equal parts that ``gru_step`` takes."""
+    return np.ascontiguousarray(projected.reshape(len(projected), 3, -1).swapaxes(0, 1))
 
 
 def gru(weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray, reverse: bool = False) -> Layer:
@@ -89,28 +98,27 @@ def gru(weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray, reverse
     projected, project_backward = dense(weights, name, x)
     order, ends = np.argsort(-lengths, kind="stable"), np.cumsum(lengths)
     firsts, direction = ((ends - 1)[order], -1) if reverse else ((ends - lengths)[order], 1)
-    states = np.empty((len(x), len(recurrent)), projected.dtype)
-    state, history = np.zeros((len(lengths), len(recurrent)), projected.dtype), []
+    blank = np.zeros((len(lengths), recurrent.shape[1]), projected.dtype)
+    state, states, history = blank, np.empty((len(x), blank.shape[1]), blank.dtype), []
     for step in range(lengths.max(initial=0)):
         rows = firsts[: np.count_nonzero(lengths > step)] + direction * step
-        state, saved = gru_step(recurrent, projected[rows], state[: len(rows)])
+        state, saved = gru_step(recurrent, by_gate(projected[rows]), state[: len(rows)])
         states[rows] = state
         history.append((rows, saved))
 
     def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
         of_projected, of_recurrent = np.empty_like(projected), np.zeros_like(recurrent)
-        carried = np.zeros((len(lengths), len(recurrent)), projected.dtype)
-        for rows, (before, keep, reset, memory, candidate) in reversed(history):
+        carried, transposed = blank.copy(), recurrent.swapaxes(1, 2).copy()
+        for rows, (before, keep, kept, reset, memory, candidate) in reversed(history):
             of_state = gradient[rows] + carried[: len(rows)]
-            of_candidate = of_state * (1 - keep) * (1 - candidate**2)
-            of_gates = [
-                of_state * (before - candidate) * keep * (1 - keep),
-                of_candidate * memory * reset * (1 - reset),
-            ]
-            of_projected[rows] = np.hstack([*of_gates, of_candidate])
-            of_recalled = np.hstack([*of_gates, of_candidate * reset])
+            of_new = of_state * (1 - keep)
+            of_keep, of_candidate = of_new * kept, of_new * (1 - candidate * candidate)
+            of_memory = of_candidate * reset
+            of_reset = of_memory * memory * (1 - reset)
+            of_projected[rows] = np.concatenate([of_keep, of_reset, of_candidate], axis=1)
+            of_recalled = np.array([of_keep, of_reset, of_memory])
             of_recurrent += before.T @ of_recalled
-            carried[: len(rows)] = of_state * keep + of_recalled @ recurrent.T
+            carried[: len(rows)] = of_state - of_new + (of_recalled @ transposed).sum(axis=0)
         gradients[f"{name}.recurrent"] = of_recurrent
         return project_backward(of_projected, gradients)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.annotations import leftmost_longest
 from lexmill.operators.segmentation import with_token_ends
+from lexmill.operators.vocabulary import count_occurrences
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_rows
 from lexmill.plans.staging import stage
@@ -58,8 +59,8 @@ def locate_mentions(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 def most_mentioned(mentions: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent names: ``rank``, ``entity`` and ``n``."""
-    names = mentions.select(F.explode("mentions.name").alias("entity"))
-    return top_rows(names.groupBy("entity").agg(F.count("*").alias("n")), [-F.col("n"), "entity"], k)
+    counts = count_occurrences(mentions, "mentions.name").withColumnRenamed("term", "entity")
+    return top_rows(counts, [-F.col("n"), "entity"], k)
 
 
 def co_mentions(mentions: DataFrame, document: str) -> DataFrame:

@@ -10,10 +10,18 @@ from lexmill.plans.ranking import number_rows, top_per_group
 from lexmill.plans.staging import Measured, stage
 
 
+def term_rows(documents: DataFrame, terms: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null ``term``.
+
+    For a plain ``explode`` of a named column, the optimizer adds a test for emptiness and pushes it down,
+    so that the text is tokenized twice.
+    """
+    return documents.select(*keep, F.explode_outer(terms).alias("term")).where(F.isnotnull("term"))
+
+
 def count_occurrences(documents: DataFrame, terms: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """``term`` and its occurrences ``n``, per group if ``by`` is given."""
-    occurrences = documents.select(*by, F.explode(terms).alias("term"))
-    return occurrences.groupBy(*by, "term").agg(F.count("*").alias("n"))
+    return term_rows(documents, terms, by).groupBy(*by, "term").agg(F.count("*").alias("n"))
 
 
 def term_statistics(documents: DataFrame, terms: ColumnOrName, order: str | None = None) -> DataFrame:
@@ -24,9 +32,8 @@ def term_statistics(documents: DataFrame, terms: ColumnOrName, order: str | None
     ordering = [order] if order else []
     listed = documents.select(*ordering, as_column(terms).alias("all")).withColumn("once", F.array_distinct("all"))
     # Each document's distinct terms go first, so that one hash aggregate gives both counts.
-    entries = listed.select(
-        *ordering, F.array_size("once").alias("distinct"), F.posexplode(F.concat("once", "all")).alias("place", "term")
-    )
+    entry = F.posexplode(F.concat("once", "all")).alias("place", "term")
+    entries = listed.withColumn("distinct", F.array_size("once")).select(*ordering, "distinct", entry)
     opening = F.col("place") < F.col("distinct")
     figures = [F.count_if(~opening).alias("n"), F.count_if(opening).alias("df")]
     if order:
@@ -64,7 +71,7 @@ def index_by_appearance(
 
 def index_alphabetically(documents: DataFrame, terms: ColumnOrName) -> Measured:
     """A vocabulary of all terms, numbered from 0 in code point order."""
-    return assign_ids(documents.select(F.explode(terms).alias("term")).distinct(), ["term"])
+    return assign_ids(term_rows(documents, terms).distinct(), ["term"])
 
 
 def term_cloud(counts: DataFrame, by: Sequence[str], size: int) -> DataFrame:

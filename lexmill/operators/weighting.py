@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.functions.tokens import tally
-from lexmill.operators.vocabulary import total
+from lexmill.operators.vocabulary import count_occurrences, total
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import Measured
@@ -29,8 +29,7 @@ def stack_blocks(documents: DataFrame, keep: Sequence[str], blocks: Mapping[str,
 
 def document_frequencies(documents: DataFrame, terms: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """``term`` and the number of documents ``df`` that hold it, per group if ``by`` is given."""
-    present = documents.select(*by, F.explode(F.array_distinct(terms)).alias("term"))
-    return present.groupBy(*by, "term").agg(F.count("*").alias("df"))
+    return count_occurrences(documents, F.array_distinct(terms), by).withColumnRenamed("n", "df")
 
 
 def plain_idf(n_documents: ColumnOrName) -> Column:
@@ -66,8 +65,8 @@ def tfidf(counts: DataFrame, ids: Sequence[str], idf: DataFrame | Measured, by:
 
 
 def top_terms(weights: DataFrame, ids: Sequence[str], k: int) -> DataFrame:
-    """Each document's ``k`` heaviest terms. Weights that differ only by floating-point noise tie."""
-    return top_per_group(weights, ids, [F.round("tfidf", 9).desc(), "term"], k)
+    """Each document's ``k`` heaviest terms. Weights that are equal to nine decimals tie."""
+    return top_per_group(weights, ids, [F.rint(F.col("tfidf") * 1e9).desc(), "term"], k)
 
 
 def log_ratios(weights: DataFrame, documents: DataFrame, label: str) -> DataFrame:

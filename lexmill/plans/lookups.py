@@ -89,17 +89,13 @@ def lookup_elements(
     """
     kept = [name for name in rows.columns if name not in (*ids, into)]
     # The other columns ride on a row's first element, which saves joining them back.
-    rest = F.struct(*kept, F.col("_elements").isNotNull().alias("_present"))
-    exploded = (
-        rows.withColumn("_elements", as_column(elements))
-        .select(*ids, rest.alias("_rest"), F.posexplode_outer("_elements").alias("_position", on))
-        .withColumn("_rest", F.when(F.coalesce("_position", F.lit(0)) == 0, F.col("_rest")))
+    rest = F.array(F.struct(*kept, F.array_size("_elements").alias("_length"))).alias("_rest")
+    zipped = F.arrays_zip(F.coalesce("_elements", F.array()).alias(on), rest)
+    exploded = rows.withColumn("_elements", as_column(elements)).select(*ids, F.posexplode(zipped))
+    matched = lookup(exploded.select(*ids, F.col("pos").alias("_position"), "col.*"), table, on, "left")
+    regrouped = matched.groupBy(*ids).agg(
+        F.first("_rest", ignorenulls=True).alias("_rest"),
+        F.collect_list(F.struct("_position", as_column(value).alias("value"))).alias("_entries"),
     )
-    entry = F.when(F.col("_position").isNotNull(), F.struct("_position", as_column(value).alias("value")))
-    regrouped = (
-        lookup(exploded, table, on, "left")
-        .groupBy(*ids)
-        .agg(F.first("_rest", ignorenulls=True).alias("_rest"), F.collect_list(entry).alias("_entries"))
-    )
-    values = F.when(F.col("_rest._present"), F.sort_array("_entries")["value"])
+    values = F.slice(F.sort_array("_entries")["value"], 1, F.col("_rest._length"))
     return regrouped.select(*ids, *(F.col("_rest")[name].alias(name) for name in kept), values.alias(into))

@@ -45,13 +45,18 @@ def delivered_records(files: DataFrame) -> DataFrame:
     ``record_no`` is its place in the file and ``record`` its raw text. ``reason`` says why it is
     invalid, and is null for a valid record.
     """
+
+    def with_fields(record: Column) -> Column:
+        fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+        return F.struct(record.alias("record"), F.transform(fields, _unquote).alias("fields"))
+
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
+    others = [name for name in files.columns if name != "content"]
     records = (
-        files.select("*", F.posexplode(lines).alias("record_no", "record"))
-        .drop("content")
+        files.select(*others, F.posexplode(F.transform(lines, with_fields)).alias("record_no", "line"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1))
-        .withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(TRAIN_SCHEMA.names)})
+        .select(*others, "record_no", "line.*")
+        .withColumns({name: F.get("fields", index) for index, name in enumerate(TRAIN_SCHEMA.names)})
     )
     in_train = F.col("path").startswith("train/")
     expected_fields = F.when(in_train, len(TRAIN_SCHEMA)).otherwise(len(TEST_SCHEMA))
