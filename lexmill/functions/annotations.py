@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.expressions import ColumnOrName, as_column, bind, constant, indexes
 
 NOUN_PHRASE = "<DT>?<JJ>*<NN>"
+WORD_SHAPES = {"x": r"\A\p{Ll}", "Xx": r"\A\p{Lu}\p{Ll}", "X": r"\A\p{L}", "0": r"\A\p{N}"}
 
 _TAG_IN_GRAMMAR = re.compile("<([^<>]+)>")
 
@@ -21,15 +22,9 @@ def letters_only(token: ColumnOrName) -> Column:
 
 
 def word_shape(token: ColumnOrName) -> Column:
-    """A coarse class that unseen words share: ``Xx``, ``X``, ``x``, ``0``, or the token's first character."""
-    token = as_column(token)
-    return (
-        F.when(token.rlike(r"\A\p{Ll}"), "x")
-        .when(token.rlike(r"\A\p{Lu}\p{Ll}"), "Xx")
-        .when(token.rlike(r"\A\p{L}"), "X")
-        .when(token.rlike(r"\A\p{N}"), "0")
-        .otherwise(F.substring(token, 1, 1))
-    )
+    """A coarse class that unseen words share: one of the ``WORD_SHAPES``, or else the token's first character."""
+    matched = (F.when(as_column(token).rlike(start), shape) for shape, start in WORD_SHAPES.items())
+    return F.coalesce(*matched, F.substring(token, 1, 1))
 
 
 def span_text(tokens: ColumnOrName, span: Column) -> Column:

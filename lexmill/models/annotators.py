@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.functions.annotations import iob_spans, letters_only, phrase_spans, span_text, word_shape
+from lexmill.functions.annotations import WORD_SHAPES, iob_spans, letters_only, phrase_spans, span_text, word_shape
 from lexmill.functions.characters import SENTENCES, WORDS_AND_MARKS
 from lexmill.functions.expressions import constant, or_empty
 from lexmill.functions.tokens import tokenize
@@ -23,6 +23,7 @@ from lexmill.plans.staging import Measured, checkpoint, measure
 
 LAYERS = ("sentences", "tokens", "normalized", "pos_tags", "chunks", "entities")
 _MAX_ENTITY_TAGS = 1_000
+_SHAPE_IDS = len(WORD_SHAPES) + 1
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,11 @@ class NeuralAnnotator:
 
         vocabulary = index_by_frequency(annotated, "tokens", 1, MAX_FROZEN_VECTORS - 1)
         matrix = checkpoint(embedding_matrix(vocabulary, vectors))
-        network = RecurrentTagger(freeze_vectors(matrix), len(tags))
+        network = RecurrentTagger(freeze_vectors(matrix), len(tags), _SHAPE_IDS)
 
         tag_ids = F.transform("gold", lambda tag: F.array_position(constant(tags, "array<string>"), tag) - 1)
-        inputs = _network_inputs(annotated, [id_column], word_classes, vocabulary, network.traits)
-        examples = inputs.select(id_column, "token_ids", "trait_ids", tag_ids.alias("tag_ids"))
+        inputs = _network_inputs(annotated, [id_column], vocabulary)
+        examples = inputs.select(id_column, "token_ids", "shape_ids", tag_ids.alias("tag_ids"))
         trained = Trainer.over(network, examples, [id_column], batch_size=32).train(epochs, learning_rate=0.01)
         return cls(word_classes, matrix, tags, trained)
 
@@ -86,9 +87,10 @@ class NeuralAnnotator:
 
     def annotate(self, texts: DataFrame, ids: Sequence[str], text: str = "text") -> DataFrame:
         """The usual layers, then each token's ``entity_tags`` and each entity's ``entity_labels``."""
-        network = RecurrentTagger(freeze_vectors(self.matrix), len(self.tags))
+        network = RecurrentTagger(freeze_vectors(self.matrix), len(self.tags), _SHAPE_IDS)
         vocabulary = measure(self.matrix.select("term", "term_id"))
-        inputs = _network_inputs(_tokenize(texts, ids, text), ids, self.word_classes, vocabulary, network.traits)
+        classed = _with_word_classes(_tokenize(texts, ids, text), ids, self.word_classes)
+        inputs = _network_inputs(classed, ids, vocabulary)
         predicted = predict(network, self.trained.weights, inputs, [*ids, "text", "tokens", "pos_tags"], "tag_ids")
         names = constant(list(self.tags), "array<string>")
         tagged = predicted.withColumn("entity_tags", F.transform("tag_ids", lambda tag_id: F.get(names, tag_id)))
@@ -118,14 +120,8 @@ def _with_surface_layers(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _network_inputs(
-    tokenized: DataFrame, ids: Sequence[str], word_classes: WordClassTagger, vocabulary: Measured, traits: int
-) -> DataFrame:
-    """Add ``pos_tags``, ``token_ids``, and ``trait_ids`` that stand for each token's shape and word class."""
-    encoded = encode(
-        _with_word_classes(tokenized, ids, word_classes), ids, "tokens", vocabulary, "token_ids", unknown_id=0
-    )
-    trait_ids = F.zip_with(
-        "tokens", "pos_tags", lambda token, tag: F.pmod(F.hash(word_shape(token), tag), F.lit(traits))
-    )
-    return encoded.withColumn("trait_ids", trait_ids)
+def _network_inputs(tokenized: DataFrame, ids: Sequence[str], vocabulary: Measured) -> DataFrame:
+    """Add ``token_ids``, and ``shape_ids`` from 1 for the ``WORD_SHAPES`` and 0 for any mark."""
+    shapes = constant(list(WORD_SHAPES), "array<string>")
+    shape_ids = F.transform("tokens", lambda token: F.zeroifnull(F.array_position(shapes, word_shape(token))))
+    return encode(tokenized, ids, "tokens", vocabulary, "token_ids", unknown_id=0).withColumn("shape_ids", shape_ids)

@@ -21,7 +21,7 @@ BATCH = pa.record_batch(
     {
         "label": [1, 0, 1],
         "features": VECTORS.value[:3].tolist(),
-        **dict.fromkeys(["slots", "token_ids", "trait_ids", "input_ids"], SEQUENCES),
+        **dict.fromkeys(["slots", "token_ids", "shape_ids", "input_ids"], SEQUENCES),
         **dict.fromkeys(["tag_ids", "target_ids"], [[0, 1, 2], [1], [2, 2, 0, 1]]),
     }
 )
@@ -30,7 +30,7 @@ NETWORKS = {
     "dense": networks.DenseClassifier(inputs=4, hidden=(5, 3), class_weights=(0.5, 2.0)),
     "max": networks.RecurrentClassifier(vectors=VECTORS, units=3, hidden=(4,), pooling="max"),
     "attention": networks.RecurrentClassifier(vectors=VECTORS, units=3, hidden=(4,), pooling="attention"),
-    "tagger": networks.RecurrentTagger(VECTORS, tags=3, traits=5, units=3),
+    "tagger": networks.RecurrentTagger(VECTORS, tags=3, shapes=5, units=3),
     "characters": networks.CharacterNetwork("abcde", length=1, embedding=2, units=3),
 }
 
