@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lexmill.functions import cleaning
-from lexmill.functions.characters import ASCII_PUNCTUATION, BETWEEN_SPACES
+from lexmill.functions.characters import ASCII_PUNCTUATION, BETWEEN_SPACES, BETWEEN_WHITE_SPACE
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.functions.tokens import tokenize, without
 
@@ -115,8 +115,14 @@ def for_tokenizing(separated_text: ColumnOrName, punctuation: bool = True, numbe
     )
 
 
-def for_embeddings(text: ColumnOrName, rules: CleaningRules) -> Column:
-    """Text whose tokens look like the words of a pretrained vector file. Case is kept."""
+def content_tokens(text: ColumnOrName, rules: CleaningRules) -> Column:
+    """The lower-case words and symbols of a text, with contractions expanded and without numbers or stop words."""
+    steps = (cleaning.decompose, F.lower, rules.expand_contractions, rules.space_symbols, cleaning.blank_numbers)
+    return without(tokenize(chain(text, *steps), BETWEEN_WHITE_SPACE), rules.stop_words)
+
+
+def for_embeddings(text: ColumnOrName, rules: CleaningRules, numbers: bool = True) -> Column:
+    """Text whose tokens look like the words of a pretrained vector file. Numbers that stay become single digits."""
     return chain(
         text,
         cleaning.decompose,
@@ -126,7 +132,7 @@ def for_embeddings(text: ColumnOrName, rules: CleaningRules) -> Column:
         rules.split_glued_words,
         rules.spell_out_formulas,
         rules.space_symbols,
-        cleaning.space_digits,
+        cleaning.space_digits if numbers else cleaning.blank_numbers,
         cleaning.squeeze_white_space,
         F.rtrim,
     )

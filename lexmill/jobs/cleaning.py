@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions import cleaning, presets
-from lexmill.functions.characters import BETWEEN_SPACES, LETTER_RUNS
+from lexmill.functions.characters import LETTER_RUNS
 from lexmill.functions.stemming import porter_stem, swedish_stem
-from lexmill.functions.tokens import Analyzer, tokenize, without
+from lexmill.functions.tokens import Analyzer
 from lexmill.jobs import inputs
 from lexmill.operators.conflation import conflate, count_changes, stem_groups, stem_table
 from lexmill.operators.posts import matches
@@ -75,9 +75,7 @@ def normalize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_tokens(spark: SparkSession, data_dir: str, *, stem: bool = True, lemmatize: bool = False) -> DataFrame:
     """Turn questions into cleaned tokens without stop words, then stem and optionally lemmatize them."""
-    rules = cleaning_rules(spark, data_dir)
-    cleaned = presets.for_tokenizing(presets.separated("question_text", rules))
-    tokens = without(tokenize(cleaned, BETWEEN_SPACES), rules.stop_words)
+    tokens = presets.content_tokens("question_text", cleaning_rules(spark, data_dir))
     analyzed = inputs.questions(spark, data_dir).select("qid", tokens.alias("tokens"))
     if stem:
         analyzed = checkpoint(analyzed)

@@ -16,9 +16,10 @@ RUN_EPOCH = ["run_id", "epoch"]
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute confusion counts, accuracy, precision, recall and F1 per run and epoch, under two decision rules."""
     rules = F.create_map(
-        F.lit("above_0.35"), metrics.decide("score", 0.35), F.lit("from_0.5"), metrics.decide(
-            "score", 0.5, inclusive=True
-        )
+        F.lit("above_0.35"),
+        metrics.decide("score", 0.35),
+        F.lit("from_0.5"),
+        metrics.decide("score", 0.5, inclusive=True),
     )
     decided = _labelled_scores(spark, data_dir).select("*", F.explode(rules).alias("rule", "prediction"))
     return metrics.binary_metrics(decided, "target", "prediction", [*RUN_EPOCH, "rule"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.characters import WORDS, WORDS_AND_MARKS
 from lexmill.functions.style import pattern_counts, style_features
-from lexmill.functions.tokens import Analyzer, tokenize
+from lexmill.functions.tokens import Analyzer, char_ngrams, tokenize
 from lexmill.jobs import inputs
 from lexmill.models.classifiers import FOLDED_BIGRAMS
 from lexmill.operators import weighting
@@ -22,9 +22,8 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each review, over an alphabetical vocabulary of the training reviews."""
     reviews = inputs.reviews(spark, data_dir)
     terms = Analyzer(delete_quotes=True, stop_words=stop_words(spark, data_dir, "en"))("text")
-    counts = lookup(
-        weighting.count_terms(reviews, ["path"], terms), index_alphabetically(part(reviews, "train"), terms), "term"
-    )
+    vocabulary = index_alphabetically(part(reviews, "train"), terms)
+    counts = lookup(weighting.count_terms(reviews, ["path"], terms), vocabulary, "term")
     return counts.select("path", "term", "term_id", F.col("tf").alias("n"))
 
 
@@ -53,9 +52,8 @@ def document_top_terms(spark: SparkSession, data_dir: str, *, top: int = 5) -> D
 def line_tfidf_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the tokens of every report line by unnormalized TF-IDF, the usual input of a topic model."""
     lines, tokens = inputs.report_lines(spark, data_dir), tokenize("text", WORDS_AND_MARKS)
-    counts = lookup(
-        weighting.count_terms(lines, inputs.LINE_IDS, tokens), weighting.document_frequencies(lines, tokens), "term"
-    )
+    frequencies = weighting.document_frequencies(lines, tokens)
+    counts = lookup(weighting.count_terms(lines, inputs.LINE_IDS, tokens), frequencies, "term")
     weight = F.col("tf") * weighting.plain_idf(total(lines, F.count("*")))
     return counts.select(*inputs.LINE_IDS, "term", "tf", "df", weight.alias("weight"))
 
@@ -66,10 +64,8 @@ def word_char_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Trigrams still match when a word is misspelt. Each block has unit length on its own.
     """
     questions = inputs.questions(spark, data_dir)
-    analyzers = {"word": Analyzer(pattern=WORDS), "char": Analyzer(pattern=WORDS, char_ngram=3)}
-    blocks = weighting.stack_blocks(
-        questions, ["qid"], {name: terms("question_text") for name, terms in analyzers.items()}
-    )
+    words = Analyzer(pattern=WORDS)("question_text")
+    blocks = weighting.stack_blocks(questions, ["qid"], {"word": words, "char": char_ngrams(words, 3)})
     frequencies = weighting.document_frequencies(blocks, "terms", by=["block"])
     idf = frequencies.withColumn("idf", weighting.smoothed_idf(total(questions, F.count("*"))))
     features = assign_ids(idf, [F.col("block") != "word", "term"])

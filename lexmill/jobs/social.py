@@ -114,13 +114,11 @@ def author_classifier(
     prolific = posts.groupBy("username").count().orderBy(F.desc("count"), "username").limit(2)
     balanced = splits.balance(lookup(posts, prolific, "username", "semi"), "username", ["post_id"]).drop("class_rank")
     split = checkpoint(splits.split_at_random(balanced, "post_id", 0.9, seed, names=("train", "test")))
-    model = AuthorModel.fit(
-        splits.part(split, "train"), "post_id", "tweet", "username", stop_words(spark, data_dir, "sv")
-    )
-    predictions = checkpoint(
-        model.predict(split, "post_id", "tweet").select("post_id", "username", "split", "predicted")
-    )
+    train = splits.part(split, "train")
+    model = AuthorModel.fit(train, "post_id", "tweet", "username", stop_words(spark, data_dir, "sv"))
+    predicted = model.predict(split, "post_id", "tweet").select("post_id", "username", "split", "predicted")
     with job_output(spark, output_dir) as output:
+        predictions = output.table("predictions", predicted)
         output.report("authors", classification_report(splits.part(predictions, "test"), "username", "predicted"))
         model.save(output.path("model"))
     return predictions

@@ -29,6 +29,5 @@ def spelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_question_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every question with its misspelt words replaced by their likeliest dictionary word."""
     questions = inputs.questions(spark, data_dir).select("qid", "question_text")
-    return spelling.correct_texts(
-        questions, ["qid"], "question_text", inputs.dictionary(spark, data_dir)
-    ).drop("question_text")
+    corrected = spelling.correct_texts(questions, ["qid"], "question_text", inputs.dictionary(spark, data_dir))
+    return corrected.drop("question_text")

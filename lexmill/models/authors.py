@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexmill.functions.presets import CleaningRules
 from lexmill.functions.tokens import Analyzer
@@ -25,19 +26,13 @@ class AuthorModel:
         cleaner = TextCleaner("social", CleaningRules(stop_words=stop_words), inputCol="post", outputCol="text")
         counter, *rest = classifiers.tfidf_svm(Analyzer(longest_ngram=2)).getStages()
         pipeline = Pipeline(stages=[Pipeline(stages=[cleaner, counter]), *rest])
-        return cls(
-            classifiers.fit_on_names(
-                pipeline, posts.select(id_column, text, author).toDF("id", "post", "author"), "author"
-            )
-        )
+        examples = posts.select(id_column, text, author).toDF("id", "post", "author")
+        return cls(classifiers.fit_on_names(pipeline, examples, "author"))
 
     def predict(self, texts: DataFrame, id_column: str, text: str) -> DataFrame:
         """Add ``predicted``, the likelier author. Empty and null texts get one too."""
-        names = {id_column: "id", text: "post"}
-        predicted = self.pipeline.transform(texts.withColumnsRenamed(names))
-        return predicted.select(
-            *(names.get(name, name) for name in texts.columns), "predicted"
-        ).toDF(*texts.columns, "predicted")
+        examples = texts.withColumns({"id": F.col(id_column), "post": F.col(text)})
+        return self.pipeline.transform(examples).select(*texts.columns, "predicted")
 
     def save(self, path: str) -> None:
         self.pipeline.save(path)

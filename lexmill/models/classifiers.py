@@ -65,7 +65,8 @@ def combined_logistic(stop_words: Collection[str], patterns: Mapping[str, str],
     counting = [
         term_counts(Analyzer(pattern=WORDS), "word_counts"),
         term_counts(Analyzer(pattern=WORDS, char_ngram=3), "char_counts"),
-        StyleFeatures(stop_words, patterns, inputCol="text", outputCol="style"),
+        # The scale brings the counts near the unit length of the other two blocks.
+        StyleFeatures(stop_words, patterns, scale=0.25, inputCol="text", outputCol="style"),
     ]
     return Pipeline(
         stages=[
@@ -80,10 +81,9 @@ def combined_logistic(stop_words: Collection[str], patterns: Mapping[str, str],
 
 def hashed_logistic(buckets: int = 2**18, cost: float = 100.0) -> Pipeline:
     """Logistic regression, for any number of classes, on hashed unigrams and bigrams of uncleaned text."""
+    analyzer = Analyzer(lowercase=False, pattern=BETWEEN_WHITE_SPACE, longest_ngram=2)
     counting = [
-        TermExtractor(
-            Analyzer(lowercase=False, pattern=BETWEEN_WHITE_SPACE, longest_ngram=2), inputCol="text", outputCol="terms"
-        ),
+        TermExtractor(analyzer, inputCol="text", outputCol="terms"),
         HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts"),
     ]
     weighting = SmoothedTfidf(inputCol="counts", outputCol="features")
@@ -114,9 +114,8 @@ def named_model(name: str) -> NamedModel:
 def fit(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
     """Like ``pipeline.fit``, but the first stage runs over the examples only once."""
     counter, counted = _count(pipeline, examples)
-    return PipelineModel(
-        [*_flat_stages(counter), *_flat_stages(Pipeline(stages=pipeline.getStages()[1:]).fit(counted))]
-    )
+    rest = Pipeline(stages=pipeline.getStages()[1:]).fit(counted)
+    return PipelineModel([*_flat_stages(counter), *_flat_stages(rest)])
 
 
 def _flat_stages(model: Transformer) -> list[Transformer]:
@@ -152,9 +151,8 @@ def score_settings(
     *preparation, classifier = pipeline.getStages()
     counter, counted = _count(pipeline, train)
     weighting = Pipeline(stages=preparation[1:]).fit(counted)
-    fits = classifier.fitMultiple(
-        weighting.transform(counted), [{classifier.getParam(param): value} for value in values]
-    )
+    settings = [{classifier.getParam(param): value} for value in values]
+    fits = classifier.fitMultiple(weighting.transform(counted), settings)
     models = dict(side_by_side(train.sparkSession, lambda _: next(fits), values))
     held_out = checkpoint(weighting.transform(counter.transform(validation)).select("label", "features"))
     scores = (score(models[index], held_out).withColumn(param, F.lit(value)) for index, value in enumerate(values))

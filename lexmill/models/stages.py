@@ -152,20 +152,24 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 class StyleFeatures(Stage, Transformer, HasInputCol, HasOutputCol):
-    """A vector of the eight style counts and of each pattern's matches, all as ``ln(1 + count)``."""
+    """A vector of the eight style counts and of each pattern's matches, all as ``scale * ln(1 + count)``."""
 
     stopWords = param("stopWords", "the words that count as stop words")
     patterns = param("patterns", "regular expressions by name")
+    scale = param("scale", "the factor by which every feature is multiplied")
 
-    def __init__(self, stopWords: Collection[str] = (), patterns: Mapping[str, str] | None = None, **params):
-        super().__init__(stopWords=list(stopWords), patterns=dict(patterns or {}), **params)
+    def __init__(
+        self, stopWords: Collection[str] = (), patterns: Mapping[str, str] | None = None, scale: float = 1.0, **params
+    ):
+        super().__init__(stopWords=list(stopWords), patterns=dict(patterns or {}), scale=scale, **params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text, output = or_empty(self.getInputCol()), self.getOutputCol()
         styled = dataset.withColumn(output, style_features(text, self.getOrDefault("stopWords")))
         style = [F.col(output)[name] for name in styled.schema[output].dataType.names]
         counts = F.array(*style, *pattern_counts(text, self.getOrDefault("patterns")))
-        return styled.withColumn(output, array_to_vector(F.transform(counts, lambda n: F.log1p(F.zeroifnull(n)))))
+        damped = F.transform(counts, lambda count: self.getOrDefault("scale") * F.log1p(F.zeroifnull(count)))
+        return styled.withColumn(output, array_to_vector(damped))
 
 
 class SmoothedTfidf(Stage, Estimator, HasInputCol, HasOutputCol):

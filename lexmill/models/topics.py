@@ -73,8 +73,10 @@ class TopicModel:
 
     def mixtures(self) -> DataFrame:
         """The documents with ``n_words`` and ``mixture``, their share of each topic."""
-        inferred = self.lda.transform(self.documents)
-        mixture = vector_to_array(F.col("topicDistribution"))
+        inferred = self.lda.transform(self.documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+        # MLlib gives zeros to a document whose terms all weigh 0. Knowing nothing means equal shares.
+        equal_shares = F.array_repeat(F.lit(1 / self.lda.getK()), self.lda.getK())
+        mixture = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(equal_shares)
         return inferred.withColumn("mixture", mixture).drop("counts", "features", "topicDistribution")
 
 

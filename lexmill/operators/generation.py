@@ -11,6 +11,7 @@ no prompt is ever paired with all the successors of its history.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from lexmill.operators.language_models import Unit
 from lexmill.plans.arrays import to_lists
 from lexmill.plans.lookups import fits_broadcast, lookup
 from lexmill.plans.ranking import number_rows
-from lexmill.plans.staging import Measured, scratch_path, stage
+from lexmill.plans.staging import Measured, checkpoint, stage
 
 # Weights are scaled to whole numbers, whose sums do not depend on which prompts share a batch.
 _WEIGHT_SCALE = 2**40
@@ -78,15 +79,15 @@ class Sampler:
         return walks.withColumn("generated", walk("history", "temperature", "key"))
 
     def _walk_by_joins(self, model: Measured, walks: DataFrame) -> DataFrame:
-        spark = walks.sparkSession
-        folder = scratch_path(spark, "draws")
-        draws = walks.limit(0).select("id", F.lit(0).alias("step"), F.lit("").alias("next"))
-        draws.write.parquet(folder)
-        for step, drawn in enumerate(self._steps(model, walks)):
-            drawn.select("id", F.lit(step).alias("step"), "next").write.mode("append").parquet(folder)
-        in_order = F.sort_array(F.collect_list(F.struct("step", "next")))["next"]
-        by_prompt = spark.read.schema(draws.schema).parquet(folder).groupBy("id")
-        texts = by_prompt.agg(F.array_join(in_order, self.unit.separator).alias("generated"))
+        draws = [
+            drawn.select(
+                "id", F.lit(step).alias("step"), "next"
+            ) for step, drawn in enumerate(self._steps(model, walks))
+        ]
+        if not draws:
+            return walks.withColumn("generated", F.lit(""))
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("step", "next")))["next"], self.unit.separator)
+        texts = reduce(DataFrame.union, draws).groupBy("id").agg(text.alias("generated"))
         return walks.join(texts, "id", "left").withColumn("generated", or_empty("generated"))
 
     def _steps(self, model: Measured, walks: DataFrame) -> Iterator[DataFrame]:
@@ -97,25 +98,28 @@ class Sampler:
         in_order = F.sort_array(F.collect_list(F.struct("first", "n", "size")))
         histories = stage(tiers.groupBy("history").agg(in_order.alias("tiers")))
 
-        going = stage(walks)
-        few_prompts = fits_broadcast(going)
+        prompts = stage(walks)
+        going, few_prompts = prompts.frame, fits_broadcast(prompts)
 
         def join(rows: DataFrame, table: Measured, key: str) -> DataFrame:
             return table.frame.join(F.broadcast(rows), key) if few_prompts else lookup(rows, table, key)
 
         for step in range(self.length):
-            at_history = join(going.frame.select(walks.columns), histories, "history")
+            at_history = join(going.select(walks.columns), histories, "history")
             at_edge = at_history.withColumn("edge", _draw_from_tiers("tiers", "temperature", "key", F.lit(step)))
-            going = stage(join(at_edge.drop("tiers"), edges, "edge").withColumn("history", self._next_history()))
-            if going.rows == 0:
+            going = checkpoint(join(at_edge.drop("tiers"), edges, "edge").withColumn("history", self._next_history()))
+            if going.isEmpty():
                 return
-            yield going.frame
+            yield going
 
 
 def _draw(
-    tiers: dict[
-        str, np.ndarray
-    ], first: np.ndarray, count: np.ndarray, temperature: np.ndarray, keys: np.ndarray, step: int
+    tiers: dict[str, np.ndarray],
+    first: np.ndarray,
+    count: np.ndarray,
+    temperature: np.ndarray,
+    keys: np.ndarray,
+    step: int,
 ) -> np.ndarray:
     """Draw one edge for each walk, whose tiers are the ``count`` from ``first``, most frequent first."""
     starts = np.cumsum(count) - count

@@ -26,16 +26,18 @@ _GROUPS_PER_TASK = 100_000
 
 
 def extract_keywords(
-    documents: DataFrame, id_column: str, text: str, stop_words: Collection[
-        str
-    ], k: int = 5, frequent_share: float = 0.3
+    documents: DataFrame,
+    id_column: str,
+    text: str,
+    stop_words: Collection[str],
+    k: int = 5,
+    frequent_share: float = 0.3,
 ) -> DataFrame:
     """Each document's top ``k`` terms: ``rank``, ``keyword`` and ``chi2``. It needs two distinct terms."""
     groups = stage(_term_groups(documents.select(F.col(id_column).alias("id"), text), text, stop_words, frequent_share))
     spread = groups.spread("id", "group", rows_per_task=_GROUPS_PER_TASK)
-    terms = spread.drop("sentences").join(
-        _observed_sums(spread), ["id", "group"], "left"
-    ).select("*", F.inline("terms"))
+    summed = spread.drop("sentences").join(_observed_sums(spread), ["id", "group"], "left")
+    terms = summed.select("*", F.inline("terms"))
 
     n, size = F.col("n").cast("double"), F.col("document_size")
     over_all = size / n * F.zeroifnull("squares") - 2 * F.zeroifnull("shared") + n * F.col("frequent_size") / size
@@ -43,7 +45,7 @@ def extract_keywords(
     with_itself = F.pow(F.col("df") - expected_with_itself, 2) / expected_with_itself
     chi2 = F.greatest(over_all - F.when(F.col("frequent"), with_itself).otherwise(0.0), F.lit(0.0))
     scored = terms.select(F.col("id").alias(id_column), F.col("term").alias("keyword"), chi2.alias("chi2"))
-    top = top_per_group(scored, [id_column], [F.round("chi2", 6).desc(), "keyword"], k)
+    top = top_per_group(scored, [id_column], [F.rint(F.col("chi2") * 1e6).desc(), "keyword"], k)
     return top.select(id_column, "rank", "keyword", "chi2")
 
 

@@ -84,9 +84,12 @@ def roc_auc(examples: DataFrame, label: str, score: str, by: Sequence[str] = ())
 
 
 def scorecard(
-    examples: DataFrame, label: str, score: str, prediction: ColumnOrName, by: Sequence[str] = (), also: Sequence[
-        Column
-    ] = ()
+    examples: DataFrame,
+    label: str,
+    score: str,
+    prediction: ColumnOrName,
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """``binary_metrics`` of the predictions together with the ``auc`` of the scores."""
     counted, ranked = binary_metrics(examples, label, prediction, by, also), roc_auc(examples, label, score, by)
@@ -146,9 +149,8 @@ def class_scores(
     Labels are reported as text. Those in ``classes`` get a row even if they never occur.
     """
     actual, guess, n = F.col("actual"), F.col("guess"), F.col("count")
-    cells = examples.groupBy(
-        *by, F.col(label).cast("string").alias("actual"), F.col(prediction).cast("string").alias("guess")
-    ).count()
+    as_text = examples.withColumns({"actual": F.col(label).cast("string"), "guess": F.col(prediction).cast("string")})
+    cells = as_text.groupBy(*by, actual, guess).count()
     concerned = F.explode(F.array_distinct(F.array(actual, guess, *map(F.lit, classes))))
     is_actual, is_guess = actual == F.col("label"), guess == F.col("label")
     conditions = {"support": is_actual, "predicted": is_guess, "correct": is_actual & is_guess}

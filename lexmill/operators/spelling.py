@@ -34,6 +34,11 @@ _LONGEST_KEYED_WORD = 32
 _WORDS_PER_TASK = 20_000
 
 
+def known_words(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
+    """The rows whose ``word`` is in the dictionary."""
+    return lookup(words, dictionary.select("word"), "word", "semi")
+
+
 def unknown_words(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
     """The rows whose ``word`` is not in the dictionary."""
     return lookup(words, dictionary.select("word"), "word", "anti")
@@ -67,9 +72,8 @@ def correct_texts(documents: DataFrame, ids: Sequence[str], text: str, dictionar
     fixed = lookup_elements(documents, ids, runs, fixes, on="word", value="correction", into="_fixes")
     words = F.zip_with("_fixes", runs, lambda fix, run: F.coalesce(fix, run))
     pieces = F.zip_with(F.split(text, LETTER_RUNS), words, lambda gap, word: F.concat_ws("", gap, word))
-    return fixed.withColumns(
-        {"corrected": F.array_join(pieces, ""), "n_changed": F.array_size(F.array_compact("_fixes"))}
-    ).drop("_fixes")
+    n_changed = F.array_size(F.array_compact("_fixes"))
+    return fixed.withColumns({"corrected": F.array_join(pieces, ""), "n_changed": n_changed}).drop("_fixes")
 
 
 @dataclass(frozen=True)
@@ -145,9 +149,10 @@ def _entry_keys(dictionary: DataFrame) -> DataFrame:
         letters = _at_each_position(keys, F.col("at")).where(F.substring("key", F.col("at"), 1).between("a", "z"))
         choices = letters.select("*", F.posexplode(F.array(F.lit(" "), F.lit(""))).alias("dropped", "filler"))
         return choices.select(
-            _splice(1, F.col("filler")).alias("key"), (
-                F.col("inserts") + F.col("dropped")
-            ).alias("inserts"), "rank", "at"
+            _splice(1, F.col("filler")).alias("key"),
+            (F.col("inserts") + F.col("dropped")).alias("inserts"),
+            "rank",
+            "at",
         )
 
     levels = [dictionary.select(F.col("word").alias("key"), F.lit(0).alias("inserts"), "rank", F.lit(1).alias("at"))]

@@ -96,6 +96,12 @@ def balance(examples: DataFrame, label: str, order_by: Sequence[ColumnOrName], s
     return kept.select(*examples.columns, (F.col("class_rank") + 1).alias("class_rank"))
 
 
+def category_flags(label: ColumnOrName, categories: Sequence[str]) -> Column:
+    """A map from each category to whether it is the label, the form in which multi-label tools take it."""
+    names = constant(list(categories), "array<string>")
+    return F.map_from_arrays(names, F.transform(names, lambda name: name == as_column(label).cast("string")))
+
+
 def index_labels(examples: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """Per task in ``by``: each label's count ``n``, its ``label_index`` by frequency and a balancing ``weight``."""
     counts = examples.groupBy(*by, label).agg(F.count("*").alias("n"))

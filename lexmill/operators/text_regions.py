@@ -85,7 +85,12 @@ def read_regions(kept_boxes: DataFrame, screenshots: DataFrame, padding: float =
     rows = kept_boxes.join(screenshots, "image_id").select("image_id", F.posexplode(regions))
     text = cleaning.strip(cleaning.drop_non_ascii(or_empty("col.text")))
     return rows.select(
-        "image_id", (
-            F.col("pos") + 1
-        ).alias("position"), "col.x0", "col.y0", "col.x1", "col.y1", "col.score", text.alias("text")
+        "image_id",
+        (F.col("pos") + 1).alias("position"),
+        "col.x0",
+        "col.y0",
+        "col.x1",
+        "col.y1",
+        "col.score",
+        text.alias("text"),
     )

@@ -1,7 +1,6 @@
 """Document-term matrices in long form: counts, TF-IDF and naive Bayes log ratios."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +20,8 @@ def count_terms(documents: DataFrame, keep: Sequence[str], terms: ColumnOrName)
 
 def stack_blocks(documents: DataFrame, keep: Sequence[str], blocks: Mapping[str, Column]) -> DataFrame:
     """One row per document and feature ``block`` with its ``terms``, so that blocks are fitted together."""
-    parts = (
-        documents.select(*keep, F.lit(name).alias("block"), terms.alias("terms")) for name, terms in blocks.items()
-    )
-    return reduce(DataFrame.unionByName, parts)
+    by_name = F.create_map(*(part for name, terms in blocks.items() for part in (F.lit(name), terms)))
+    return documents.select(*keep, F.explode(by_name).alias("block", "terms"))
 
 
 def document_frequencies(documents: DataFrame, terms: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:

@@ -4,15 +4,18 @@ Table ``x`` is the Parquet file or folder ``x.parquet``. A table that stands for
 instead be those files themselves, under ``x``; every job reads either form.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmill.sources.files import read_numbered_files, read_numbered_lines, read_whole_files
 from lexmill.sources.folders import StoragePath
 from lexmill.sources.questions import read_delivery_tree
 
-# Parquet splits only between row groups, which are commonly this large.
+# Spark makes no split below the first size, and splits Parquet only between row groups, often of the second.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 
 SCHEMAS = {
@@ -53,19 +56,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with a unique first column, for heavy per-row work."""
+    """Read a table with a unique first column for heavy per-row work, so that every core has some."""
     frame = read_table(spark, data_dir, name)
+    if _SMALLEST_SPLIT_BYTES <= _bytes_per_core(spark, data_dir, name) < _ROW_GROUP_BYTES:
+        splits_with_rows = frame.select(F.spark_partition_id()).distinct().count()
+        if splits_with_rows >= spark.sparkContext.defaultParallelism:
+            return frame
     return spread_if_small(frame, data_dir, name, frame.columns[:1])
 
 
 def spread_if_small(rows: DataFrame, data_dir: str, name: str, ids: Sequence[str]) -> DataFrame:
     """Spread rows of table ``name``, or rows cut from them, evenly over the cores if the table is small.
 
-    Such a table has fewer row groups than there are cores, and one long text can be much of it. A larger
-    table is balanced by its file splits and is left as it lies, unshuffled.
+    Such a table may have fewer row groups than there are cores, and one long text can be much of it. A
+    larger table is balanced by its file splits and is left as it lies, unshuffled.
     """
-    spark = rows.sparkSession
-    packed, cores = StoragePath(spark, f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
-    if packed.exists() and packed.size() < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *ids)
+    if _bytes_per_core(rows.sparkSession, data_dir, name) < _ROW_GROUP_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *ids)
     return rows
+
+
+def _bytes_per_core(spark: SparkSession, data_dir: str, name: str) -> float:
+    packed = StoragePath(spark, f"{data_dir}/{name}.parquet")
+    return packed.size() / spark.sparkContext.defaultParallelism if packed.exists() else math.inf

@@ -91,9 +91,8 @@ def test_neural_annotator_finds_listed_names_without_the_list(spark, sample_dir,
 
     models_dir = str(written(spark, tmp_path, "models"))
     annotation.pretrained_report_annotation(spark, edge_dir, models_dir=models_dir, output_dir=str(tmp_path))
-    lines = spark.read.parquet(
-        str(written(spark, tmp_path, "annotations"))
-    ).selectExpr("file_id", "line_no", "size(entity_tags)")
+    annotated = spark.read.parquet(str(written(spark, tmp_path, "annotations")))
+    lines = annotated.selectExpr("file_id", "line_no", "size(entity_tags)")
     assert_same_rows(
         lines, [(file_id, number, len(words_and_marks(text))) for file_id, number, text in report_lines(edge_dir)]
     )
@@ -118,9 +117,8 @@ def test_report_topics(spark, sample_dir, tmp_path):
 
     lines = [words_and_marks(text) for _, _, text in report_lines(sample_dir)]
     counts, frequencies = Counter(t for line in lines for t in line), Counter(t for line in lines for t in set(line))
-    heaviest = sorted(
-        counts, key=lambda token: counts[token] * np.log((frequencies[token] + 1) / (len(lines) + 1))
-    )[:1000]
+    mass = Counter({token: n * np.log((len(lines) + 1) / (frequencies[token] + 1)) for token, n in counts.items()})
+    heaviest = dict(mass.most_common(1000))
     assert sum(row[2] in heaviest for row in result) > 40
     mixtures = rows(spark.read.parquet(str(written(spark, tmp_path, "mixtures"))).select("mixture"))
     assert np.sum(mixtures, axis=2).ravel() == pytest.approx([1] * len(lines))

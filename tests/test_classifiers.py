@@ -79,9 +79,8 @@ def test_any_estimator_can_be_tuned(spark):
     )
     pipeline = Pipeline(stages=[classifiers.term_counts(Analyzer(), "features"), NaiveBayes()])
     scores = rows(classifiers.score_settings(pipeline, examples, examples, "smoothing", [0.5, 2.0]))
-    assert Counter(
-        (value, label == (probability > 0.5)) for value, label, _, probability in scores
-    ) == {(0.5, True): 20, (2.0, True): 20}
+    correct = Counter(value for value, label, _, probability in scores if label == (probability > 0.5))
+    assert correct == {0.5: 20, 2.0: 20} and len(scores) == 40
 
 
 @pytest.mark.parametrize(
@@ -152,9 +151,8 @@ def test_cross_validation_averages_the_best_thresholds(spark, sample_dir, tmp_pa
     assert np.array([row.mean_threshold for row in result]) == pytest.approx(
         np.mean([row.threshold_pct for row in best]) / 100
     )
-    assert list(
-        written_csv(spark, tmp_path, "folds_nb_logistic")[0]
-    ) == ["threshold_pct", *(f"f1_fold_{n}" for n in range(5))]
+    report = written_csv(spark, tmp_path, "folds_nb_logistic")
+    assert list(report[0]) == ["threshold_pct", *(f"f1_fold_{n}" for n in range(5))]
 
 
 def test_submission_covers_every_unlabelled_question(spark, sample_dir, tmp_path):

@@ -46,6 +46,7 @@ CLEANING_CASES = {
     ),
     "spaced": (partial(presets.spaced, rules=RULES), PRICE, "I can ' t pay # # # for color TVs !"),
     "stripped": (partial(presets.stripped, rules=RULES), PRICE, "I can not pay for color TVs"),
+    "embeddings": (partial(presets.for_embeddings, rules=RULES, numbers=False), PRICE, "I can not pay for color TVs !"),
     "tokenizing": (
         lambda text: presets.for_tokenizing(presets.separated(text, RULES)), PRICE, "i can not pay for colour tvs !"
     ),

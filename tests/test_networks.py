@@ -79,9 +79,8 @@ def test_categorizer_improves_and_continues_from_its_saved_model(spark, sample_d
     assert [row[:2] for row in history] == [(iteration, n - n * 4 // 5) for iteration in range(1, 21)]
     assert all(row.tp + row.fp + row.fn + row.tn == row.n_eval for row in history)
     assert history[-1].loss < history[0].loss and history[-1].f1 > 0.1
-    (continued,) = neural.train_text_categorizer(
-        spark, sample_dir, passes=1, saved_model=str(written(spark, tmp_path, "model"))
-    ).collect()
+    saved_model = str(written(spark, tmp_path, "model"))
+    (continued,) = neural.train_text_categorizer(spark, sample_dir, passes=1, saved_model=saved_model).collect()
     assert continued.iteration == 21 and continued.loss < history[9].loss
 
 

@@ -51,6 +51,7 @@ def check_operators(spark, words, dictionary):
     entries = spark.createDataFrame(
         [(entry, rank) for rank, entry in enumerate(dictionary)], "word string, rank bigint"
     )
+    assert_same_rows(spelling.known_words(word_rows, entries), [(word,) for word in words if word in dictionary])
     assert_same_rows(spelling.candidates(word_rows, entries), all_candidates(words, dictionary))
     assert_same_rows(
         spelling.corrections(word_rows, entries), [(w, *best) for w, best in best_candidates(words, dictionary).items()]

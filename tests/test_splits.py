@@ -77,6 +77,11 @@ def test_class_weights_balance_the_classes(spark):
     assert splits.class_weights(spark.createDataFrame([(0,), (0,), (0,), (1,)], "label int"), "label") == (2 / 3, 2)
 
 
+def test_labels_as_category_flags(spark):
+    flags = spark.range(1, 2).select(splits.category_flags("id", ["0", "1"])).first()[0]
+    assert flags == {"0": False, "1": True}
+
+
 def test_preview_gives_whole_documents(spark, data_dir):
     texts = {document["doc_id"]: document["text"] for document in read(data_dir, "documents")}
     result = sorted(rows(profiling.sample_documents(spark, data_dir)))
