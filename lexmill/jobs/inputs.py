@@ -20,6 +20,7 @@ TRAIN_SHARE = 0.8
 SEED = 2
 # Word ids count from 1, since 0 is the padding, and stay below this.
 WORD_ID_LIMIT = 250_000
+# The number of words in the fixed-length input of a network.
 SEQUENCE_LENGTH = 80
 LINE_IDS = ["file_id", "line_no"]
 PIECE_IDS = ["file_id", "piece_no"]

@@ -25,6 +25,7 @@ from lexmill.plans.concurrency import side_by_side
 from lexmill.plans.staging import checkpoint
 
 FOLDED_BIGRAMS = Analyzer(fold_ascii=True, longest_ngram=2)
+# The values of C that tuning tries.
 COSTS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
 
 

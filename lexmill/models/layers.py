@@ -48,7 +48,8 @@ def dense_weights(rng: np.random.Generator, name: str, inputs: int, outputs: int
     return {f"{name}.kernel": random_matrix(rng, inputs, outputs), f"{name}.bias": np.zeros(outputs, np.float32)}
 
 
-def dense(weights: Weights, name: str, x: np.ndarray, relu: bool = False) -> Layer:
+def dense(weights: Weights, name: str, x: np.ndarray, relu: bool = False, fixed_input: bool = False) -> Layer:
+    """With ``fixed_input``, nothing before this layer learns, so the input's gradient is not worked out."""
     kernel = weights[f"{name}.kernel"]
     y = x @ kernel
     y += weights[f"{name}.bias"]
@@ -56,7 +57,7 @@ def dense(weights: Weights, name: str, x: np.ndarray, relu: bool = False) -> Lay
     def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
         gradient = gradient * (y > 0) if relu else gradient
         gradients[f"{name}.kernel"], gradients[f"{name}.bias"] = x.T @ gradient, gradient.sum(axis=0)
-        return gradient @ kernel.T
+        return np.zeros(0) if fixed_input else gradient @ kernel.T
 
     return (np.maximum(y, 0) if relu else y), backward
 
@@ -92,10 +93,12 @@ def by_gate(projected: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(projected.reshape(len(projected), 3, -1).swapaxes(0, 1))
 
 
-def gru(weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray, reverse: bool = False) -> Layer:
+def gru(
+    weights: Weights, name: str, x: np.ndarray, lengths: np.ndarray, reverse: bool = False, fixed_input: bool = False
+) -> Layer:
     """The state after each token. Sequences are taken longest first, so the running ones form a prefix."""
     recurrent = weights[f"{name}.recurrent"]
-    projected, project_backward = dense(weights, name, x)
+    projected, project_backward = dense(weights, name, x, fixed_input=fixed_input)
     order, ends = np.argsort(-lengths, kind="stable"), np.cumsum(lengths)
     firsts, direction = ((ends - 1)[order], -1) if reverse else ((ends - lengths)[order], 1)
     blank = np.zeros((len(lengths), recurrent.shape[1]), projected.dtype)
@@ -129,9 +132,9 @@ def two_way_gru_weights(rng: np.random.Generator, inputs: int, units: int) -> We
     return gru_weights(rng, "onward", inputs, units) | gru_weights(rng, "reverse", inputs, units)
 
 
-def two_way_gru(weights: Weights, x: np.ndarray, lengths: np.ndarray) -> Layer:
-    onward, onward_backward = gru(weights, "onward", x, lengths)
-    reverse, reverse_backward = gru(weights, "reverse", x, lengths, reverse=True)
+def two_way_gru(weights: Weights, x: np.ndarray, lengths: np.ndarray, fixed_input: bool = False) -> Layer:
+    onward, onward_backward = gru(weights, "onward", x, lengths, fixed_input=fixed_input)
+    reverse, reverse_backward = gru(weights, "reverse", x, lengths, reverse=True, fixed_input=fixed_input)
 
     def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
         left, right = np.hsplit(gradient, 2)

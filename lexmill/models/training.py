@@ -35,6 +35,8 @@ _MAX_BATCH_GROWTH = 8
 _MAX_GRADIENT_NORM = 5.0
 # An epoch counts as an improvement if it lowers the validation loss by this share.
 _SMALLEST_GAIN = 0.02
+# The share of the learning rate that is kept after an epoch without improvement.
+_RATE_AFTER_MISS = 0.6
 
 
 class Network(Protocol):
@@ -95,8 +97,10 @@ class Trainer:
 
         if count == 1:
             return cls(network, [checkpoint(deal(examples))], replicas, batch_size, seed)
-        folder = scratch_path(spark, "waves")
-        examples.withColumn("wave", F.pmod(order, F.lit(count))).write.partitionBy("wave").parquet(folder)
+        folder, files = scratch_path(spark, "waves"), count * replicas
+        # Every task gets rows of a single wave, and so writes a single file.
+        shuffled = examples.repartitionById(files, F.pmod(order, F.lit(files)).cast("int"))
+        shuffled.withColumn("wave", F.pmod(order, F.lit(count))).write.partitionBy("wave").parquet(folder)
         waves = [deal(spark.read.schema(examples.schema).parquet(f"{folder}/wave={wave}")) for wave in range(count)]
         return cls(network, waves, replicas, batch_size, seed)
 
@@ -140,7 +144,7 @@ class Trainer:
                 best, misses = loss, 0
                 yield epoch
             else:
-                learning_rate, misses = learning_rate * 0.6, misses + 1
+                learning_rate, misses = learning_rate * _RATE_AFTER_MISS, misses + 1
 
 
 @dataclass(frozen=True)

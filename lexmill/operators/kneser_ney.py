@@ -12,6 +12,7 @@ from lexmill.plans.lookups import lookup, lookup_each
 from lexmill.plans.staging import checkpoint
 
 SENTENCE_START, SENTENCE_END = "BOS", "EOS"
+# What is taken off every count and shared out among unseen trigrams.
 DISCOUNT = 0.75
 TRIGRAM = ["w1", "w2", "w3"]
 

@@ -54,9 +54,18 @@ def count_ngrams(sequences: DataFrame, symbols: Column, names: Sequence[str]) ->
 
 def count_transitions(pieces: DataFrame, unit: Unit, order: int) -> DataFrame:
     """``history``, ``next`` and ``n``: how often each symbol follows the ``order`` symbols before it."""
+    if unit == CHARACTER:
+        return _character_transitions(pieces, order)
     return _transitions(pieces.withColumn("symbols", unit.symbols("piece")), unit, order)
 
 
+def _character_transitions(pieces: DataFrame, order: int) -> DataFrame:
+    """Counts each run of characters as one string, which takes half the time of one string per character."""
+    padded = F.when(F.col("piece_no") == 0, F.concat(F.lit(PADDING * order), "piece")).otherwise(F.col("piece"))
+    counts = count_occurrences(pieces, F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1))
+    return counts.select(F.left("term", F.lit(order)).alias("history"), F.right("term", F.lit(1)).alias("next"), "n")
+
+
 def _transitions(pieces: DataFrame, unit: Unit, order: int) -> DataFrame:
     before = [f"symbol_{index}" for index in range(order)]
     padded = F.when(F.col("piece_no") == 0, surround("symbols", order, PADDING)).otherwise(F.col("symbols"))

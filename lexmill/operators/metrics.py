@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, all_finite, as_column, bind, ratio
 
+# The probability above which a question is flagged. Flagged questions are rare, so it lies below one half.
 DECISION_THRESHOLD = 0.35
 _SMALLEST_PROBABILITY = 1e-7
 

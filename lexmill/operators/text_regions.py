@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexmill.functions import cleaning
 from lexmill.functions.expressions import or_empty
 
+# The side of the detector's canvas, and of one cell of its grid.
 CANVAS_PIXELS = 320
 CELL_PIXELS = 4
 

@@ -67,6 +67,13 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No join of all pairs, no row-at-a-time Python and no window over a whole table."""
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*Exchange SinglePartition", plan)
+
+
 def written(spark, output_dir, name: str) -> Path:
     """The path of something that the last run under ``output_dir`` wrote."""
     return Path(latest_output(spark, str(output_dir)).path(name))

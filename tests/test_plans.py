@@ -7,11 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexmill.functions.tokens import tokenize
+from lexmill.jobs.evaluation import binary_metrics
+from lexmill.jobs.social import word_ngram_counts
+from lexmill.operators.vocabulary import count_occurrences
 from lexmill.plans.arrays import sum_parts
 from lexmill.plans.lookups import lookup, lookup_elements
 from lexmill.plans.ranking import number_rows, number_within, top_per_group, top_rows
 from lexmill.plans.staging import shared_folder, stage
-from tests.support import assert_same_rows, plan_of, rows
+from tests.support import assert_same_rows, assert_scalable_plan, plan_of, rows
 
 
 @pytest.fixture
@@ -70,6 +74,23 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
     assert rows(top_rows(skewed.select("id"), [-F.col("id")], 2)) == [(1, 2999), (2, 2998)]
 
 
+def test_the_plan_check_notices_a_window_over_a_whole_table(skewed):
+    with pytest.raises(AssertionError):
+        assert_scalable_plan(top_per_group(skewed, [], ["key"], 5000))
+
+
+def test_scans_read_only_what_a_job_needs(spark, edge_dir):
+    assert "ReadSchema: struct<post_id:bigint,scraped_at:timestamp,tweet:string>" in plan_of(
+        word_ngram_counts(spark, edge_dir)
+    )
+    assert "In(target, [0,1])" in plan_of(binary_metrics(spark, edge_dir))
+
+
+def test_counting_a_named_token_column_tokenizes_once(spark):
+    tokenized = spark.range(3).select(tokenize(F.col("id").cast("string"), ".").alias("tokens"))
+    assert plan_of(count_occurrences(tokenized, "tokens")).count("regexp_extract_all") == 1
+
+
 def test_sums_over_many_parts_use_a_tree(spark):
     parts = [(part, [random.Random(part).random(), 1.0]) for part in range(300)]
     summed = sum_parts(spark.createDataFrame(parts, "part int, values array<double>"), len(parts))
