@@ -109,7 +109,8 @@ def drop_picture_links(text: ColumnOrName) -> Column:
 
 def shorten_urls(text: ColumnOrName) -> Column:
     """Reduce a URL's start to the name before its first dot: ``http://example.com`` gives ``example``."""
-    return F.regexp_replace(text, rf"https?.*?({WORD_CHARACTER}++)\.{WORD_CHARACTER}+(?:/{SPACE})?", "$1")
+    up_to_a_word = f"(?:|.*?(?!{WORD_CHARACTER}).)"
+    return F.regexp_replace(text, rf"https?{up_to_a_word}({WORD_CHARACTER}++)\.{WORD_CHARACTER}+(?:/{SPACE})?", "$1")
 
 
 def rewrite_in_turn(text: ColumnOrName, rules: Mapping[str, str]) -> Column:

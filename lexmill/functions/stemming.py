@@ -24,6 +24,7 @@ _PORTER_STEP_4 = "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|(?<=[st])ion|o
 
 # While a word is being stemmed, a y that acts as a consonant is written Y.
 _VOWEL, _CONSONANT = "[aeiouy]", "[^aeiouy]"
+_HOLDS_VOWEL = f"^{_CONSONANT}*+{_VOWEL}.*"
 _MEASURE_ABOVE_0 = _VOWEL + _CONSONANT
 _MEASURE_ABOVE_1 = f"{_MEASURE_ABOVE_0}.*{_MEASURE_ABOVE_0}"
 _ONE_SHORT_SYLLABLE = f"{_CONSONANT}+{_VOWEL}[^aeiouywxY]"
@@ -45,7 +46,7 @@ def porter_stem(token: ColumnOrName) -> Column:
     steps = (
         lambda word: F.regexp_replace(word, "(?:(?<=ss|i)es|(?<!s)s)$", ""),
         _strip_verb_ending,
-        lambda word: F.regexp_replace(word, f"({_VOWEL}.*)[yY]$", "$1i"),
+        lambda word: F.regexp_replace(word, f"({_HOLDS_VOWEL})[yY]$", "$1i"),
         _replace_suffix("|".join(_PORTER_STEP_2), _MEASURE_ABOVE_0, _PORTER_STEP_2),
         _replace_suffix("|".join(_PORTER_STEP_3), _MEASURE_ABOVE_0, _PORTER_STEP_3),
         _replace_suffix(_PORTER_STEP_4, _MEASURE_ABOVE_1),
@@ -80,7 +81,7 @@ def _strip_verb_ending(word: Column) -> Column:
 
     return (
         F.when(word.endswith("eed"), F.regexp_replace(word, f"({_MEASURE_ABOVE_0}.*ee)d$", "$1"))
-        .when(word.rlike(f"{_VOWEL}.*(?:ed|ing)$"), bind(F.regexp_replace(word, "(?:ed|ing)$", ""), repair))
+        .when(word.rlike(f"{_HOLDS_VOWEL}(?:ed|ing)$"), bind(F.regexp_replace(word, "(?:ed|ing)$", ""), repair))
         .otherwise(word)
     )
 

@@ -38,11 +38,6 @@ def term_counts(analyzer: Analyzer, into: str = "counts") -> Pipeline:
     )
 
 
-def count_svm(analyzer: Analyzer) -> Pipeline:
-    """A support vector machine on raw term counts."""
-    return Pipeline(stages=[term_counts(analyzer, "features"), LinearClassifier("svm")])
-
-
 def tfidf_svm(analyzer: Analyzer = FOLDED_BIGRAMS, max_share: float = 1.0) -> Pipeline:
     """A support vector machine on unit-length TF-IDF."""
     weighting = SmoothedTfidf(max_share, inputCol="counts", outputCol="features")

@@ -94,7 +94,8 @@ def lookup_elements(
     exploded = rows.withColumn("_elements", as_column(elements)).select(*ids, F.posexplode(zipped))
     matched = lookup(exploded.select(*ids, F.col("pos").alias("_position"), "col.*"), table, on, "left")
     regrouped = matched.groupBy(*ids).agg(
-        F.first("_rest", ignorenulls=True).alias("_rest"),
+        # Unlike ``first``, this does not copy the value again for every further element.
+        F.collect_list("_rest")[0].alias("_rest"),
         F.collect_list(F.struct("_position", as_column(value).alias("value"))).alias("_entries"),
     )
     values = F.slice(F.sort_array("_entries")["value"], 1, F.col("_rest._length"))

@@ -59,6 +59,13 @@ def test_cleaning_rewrites_text_and_keeps_null_and_empty(spark, case):
     assert apply(spark, function, [text, None, ""]) == [expected, None, ""]
 
 
+def test_url_and_markup_rules_equal_their_simple_forms(spark):
+    pieces = ["http", "s", "://", "a", "å𝔞", ".", "/", " ", "\n", "<", ">"]
+    texts = ["".join(random.Random(seed).choices(pieces, k=14)) for seed in range(3000)]
+    assert apply(spark, cleaning.shorten_urls, texts) == [re.sub(r"https?.*?(\w+)\.\w+(/\s)?", r"\1", t) for t in texts]
+    assert apply(spark, cleaning.strip_markup, texts) == [re.sub("<.+?>", " ", text) for text in texts]
+
+
 def test_ngrams_of_short_and_missing_input(spark):
     values = [["a", "b", "c"], ["a"], [], None]
     bigrams = apply(spark, lambda words: tokens.word_ngrams(words, 2, 3), values, "array<string>")

@@ -53,6 +53,15 @@ def test_element_lookup_keeps_order_nulls_and_other_columns(spark):
     assert_same_rows(result, [(1, "x", [2, None, None, 1]), (2, None, []), (3, "y", None)])
 
 
+def test_element_lookup_on_a_very_long_array(spark):
+    documents = spark.range(1).withColumn("numbers", F.sequence("id", F.lit(300_000)))
+    table = spark.range(5).select(F.col("id").alias("number"), (-F.col("id")).alias("code"))
+    ((_, numbers, codes),) = rows(
+        lookup_elements(documents, ["id"], "numbers", table, on="number", value="code", into="codes")
+    )
+    assert codes == [-number if number < 5 else None for number in numbers]
+
+
 @pytest.mark.parametrize("size", [0, 1, 50_000])
 def test_row_numbers_have_no_gaps(spark, size):
     numbered = number_rows(
