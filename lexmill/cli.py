@@ -39,6 +39,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="lexmill", description="Text analytics jobs for Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -64,6 +65,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -74,10 +74,12 @@ def space_matches(text: ColumnOrName, *patterns: str) -> Column:
 
 
 def space_digits(text: ColumnOrName) -> Column:
+    """Put a space on both sides of each ASCII digit."""
     return space_matches(text, "[0-9]")
 
 
 def space_numbers(text: ColumnOrName) -> Column:
+    """Put a space on both sides of each run of ASCII digits."""
     return space_matches(text, "[0-9]+")
 
 

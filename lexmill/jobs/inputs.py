@@ -27,6 +27,7 @@ PIECE_IDS = ["file_id", "piece_no"]
 
 
 def is_labelled() -> Column:
+    """Whether a question has the target 0 or 1. It is never null, so it can be negated."""
     return F.isnotnull("target") & F.col("target").isin(0, 1)
 
 
@@ -56,6 +57,7 @@ def as_examples(question_rows: DataFrame) -> DataFrame:
 
 
 def as_questions(examples: DataFrame) -> DataFrame:
+    """The inverse of ``as_examples``."""
     return examples.withColumnsRenamed({"id": "qid", "text": "question_text", "label": "target"})
 
 
@@ -75,6 +77,7 @@ def posts(spark: SparkSession, data_dir: str, where: Column | None = None) -> Da
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews with their ``split`` and ``sentiment``."""
     return labelled_reviews(read_corpus(spark, data_dir, "review_files"))
 
 

@@ -30,6 +30,7 @@ COSTS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
 
 
 def term_counts(analyzer: Analyzer, into: str = "counts") -> Pipeline:
+    """The stages that turn ``text`` into a vector of term counts."""
     return Pipeline(
         stages=[
             TermExtractor(analyzer, inputCol="text", outputCol="terms"),
@@ -102,6 +103,7 @@ MODELS = {
 
 
 def named_model(name: str) -> NamedModel:
+    """Look up a model in ``MODELS``, with an error that lists the choices."""
     if name not in MODELS:
         raise ValueError(f"Unknown model {name!r}; choose one of {', '.join(MODELS)}.")
     return MODELS[name]

@@ -33,6 +33,7 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray | f
 
 
 def back_propagate(gradient: np.ndarray, steps: list[Backward]) -> Weights:
+    """Run the layers' ``backward`` functions from last to first, and return the gradients of all weights."""
     gradients: Weights = {}
     for backward in reversed(steps):
         gradient = backward(gradient, gradients)
@@ -63,6 +64,7 @@ def dense(weights: Weights, name: str, x: np.ndarray, relu: bool = False, fixed_
 
 
 def embedding(weights: Weights, name: str, ids: np.ndarray) -> Layer:
+    """A learned vector for each id."""
     table = weights[name]
 
     def backward(gradient: np.ndarray, gradients: Weights) -> None:
@@ -133,6 +135,7 @@ def two_way_gru_weights(rng: np.random.Generator, inputs: int, units: int) -> We
 
 
 def two_way_gru(weights: Weights, x: np.ndarray, lengths: np.ndarray, fixed_input: bool = False) -> Layer:
+    """Each token's states from reading its sequence in both directions, side by side."""
     onward, onward_backward = gru(weights, "onward", x, lengths, fixed_input=fixed_input)
     reverse, reverse_backward = gru(weights, "reverse", x, lengths, reverse=True, fixed_input=fixed_input)
 

@@ -38,6 +38,7 @@ CLEANING_PRESETS = {
 
 
 def param(name: str, doc: str) -> Param:
+    """Declare one of a stage's params."""
     return Param(Params._dummy(), name, doc)
 
 

@@ -54,6 +54,8 @@ class Network(Protocol):
 
 
 class Epoch(NamedTuple):
+    """The weights after so many passes over the examples."""
+
     number: int
     weights: Weights
 

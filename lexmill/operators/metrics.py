@@ -30,6 +30,7 @@ def confusion_counts(label: ColumnOrName, prediction: ColumnOrName) -> list[Colu
 
 
 def f1_score(tp: ColumnOrName = "tp", fp: ColumnOrName = "fp", fn: ColumnOrName = "fn") -> Column:
+    """F1 from confusion counts."""
     doubled = 2 * as_column(tp)
     return ratio(doubled, doubled + as_column(fp) + as_column(fn))
 

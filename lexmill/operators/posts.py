@@ -60,4 +60,5 @@ def tags(text: ColumnOrName) -> Column:
 
 
 def tag_kind(tag: ColumnOrName) -> Column:
+    """``hashtag`` or ``mention``."""
     return F.when(as_column(tag).startswith("#"), "hashtag").otherwise("mention")

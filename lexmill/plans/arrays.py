@@ -29,6 +29,7 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``to_matrix``."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 

@@ -24,6 +24,7 @@ _MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: Measured) -> bool:
+    """Whether a table's measured size is within the session's limit for broadcasts."""
     limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return table.bytes <= int(limit)
 
