@@ -87,7 +87,11 @@ def pad_left(ids: ColumnOrName, length: int) -> Column:
 
 @dataclass(frozen=True)
 class Analyzer:
-    """How text becomes terms. Call it on a text column; the steps run in the order of the fields."""
+    """How text becomes terms. Call it on a text column; the steps run in the order of the fields.
+
+    Word n-grams and character n-grams are added to the words. A character n-gram starts with a space, so
+    that it is never the same term as a short word.
+    """
 
     delete_quotes: bool = False
     lowercase: bool = True
@@ -107,6 +111,11 @@ class Analyzer:
         terms = tokenize(text, self.pattern)
         if self.stop_words:
             terms = without(terms, self.stop_words)
-        if self.longest_ngram > 1:
-            terms = word_ngrams(terms, 1, self.longest_ngram)
-        return char_ngrams(terms, self.char_ngram) if self.char_ngram else terms
+        return bind(terms, self._with_ngrams) if self.longest_ngram > 1 or self.char_ngram else terms
+
+    def _with_ngrams(self, words: Column) -> Column:
+        terms = word_ngrams(words, 1, self.longest_ngram)
+        if self.char_ngram:
+            marked = F.transform(char_ngrams(words, self.char_ngram), lambda ngram: F.concat(F.lit(" "), ngram))
+            terms = F.concat(terms, marked)
+        return terms

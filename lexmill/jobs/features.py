@@ -97,9 +97,9 @@ def meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_features(spark: SparkSession, data_dir: str, *, as_columns: bool = False) -> DataFrame:
     """Count the matches of each listed pattern in every question, as one array or one column per pattern."""
-    questions = inputs.questions(spark, data_dir)
-    counts = pattern_counts("question_text", rule_lists(spark, data_dir, "patterns")["patterns"])
+    patterns = rule_lists(spark, data_dir, "patterns")["patterns"]
+    counts = pattern_counts("question_text", patterns.values()).alias("counts")
+    counted = inputs.questions(spark, data_dir).select("qid", counts)
     if as_columns:
-        return questions.select("qid", *counts)
-    in_order = F.when(F.isnotnull("question_text"), F.array(*counts).cast("array<int>"))
-    return questions.select("qid", in_order.alias("counts"))
+        return counted.select("qid", *(F.get("counts", index).alias(name) for index, name in enumerate(patterns)))
+    return counted

@@ -103,12 +103,17 @@ def word_ngram_counts(spark: SparkSession, data_dir: str, *, longest: int = 3) -
 
 
 def author_classifier(
-    spark: SparkSession, data_dir: str, *, seed: int = inputs.SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    new_texts: Sequence[str] = (),
+    seed: int = inputs.SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn to tell the two most prolific authors apart, on equally many posts of each.
 
-    A tenth of the posts is held out for the report per author. The saved ``model`` loads as an
-    ``AuthorModel``, which names the likely author of any new text.
+    A tenth of the posts is held out for the report per author, and the likely author of each of the
+    ``new_texts`` is reported too. Given an ``output_dir``, the ``model`` is saved for ``AuthorModel.load``.
     """
     posts = checkpoint(_signed_posts(spark, data_dir).select("post_id", "username", "tweet"))
     prolific = posts.groupBy("username").count().orderBy(F.desc("count"), "username").limit(2)
@@ -120,7 +125,11 @@ def author_classifier(
     with job_output(spark, output_dir) as output:
         predictions = output.table("predictions", predicted)
         output.report("authors", classification_report(splits.part(predictions, "test"), "username", "predicted"))
-        model.save(output.path("model"))
+        if new_texts:
+            texts = spark.createDataFrame(list(enumerate(new_texts)), "number int, new_text string")
+            output.report("new_texts", model.predict(texts, "number", "new_text"))
+        if output_dir:
+            model.save(output.path("model"))
     return predictions
 
 

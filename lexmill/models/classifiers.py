@@ -5,7 +5,7 @@ text into counts. It is the costly one and learns nothing but an index, so its o
 and shared by the later stages, by all settings of a search and by all folds.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,20 +57,18 @@ def nb_logistic(analyzer: Analyzer = FOLDED_BIGRAMS) -> Pipeline:
     )
 
 
-def combined_logistic(stop_words: Collection[str], patterns: Mapping[str, str], cost: float = 10.0) -> Pipeline:
-    """Logistic regression on word TF-IDF, character-trigram TF-IDF, style counts and pattern matches."""
+def combined_logistic(stop_words: Collection[str], patterns: Iterable[str], cost: float = 10.0) -> Pipeline:
+    """Logistic regression on the TF-IDF of words and character trigrams, style counts and pattern matches."""
     counting = [
-        term_counts(Analyzer(pattern=WORDS), "word_counts"),
-        term_counts(Analyzer(pattern=WORDS, char_ngram=3), "char_counts"),
-        # The scale brings the counts near the unit length of the other two blocks.
-        StyleFeatures(stop_words, patterns, scale=0.25, inputCol="text", outputCol="style"),
+        term_counts(Analyzer(pattern=WORDS, char_ngram=3)),
+        # The scale brings the counts near the unit length of the TF-IDF.
+        StyleFeatures(stop_words, patterns, scale=0.15, inputCol="text", outputCol="style"),
     ]
     return Pipeline(
         stages=[
             Pipeline(stages=counting),
-            SmoothedTfidf(inputCol="word_counts", outputCol="words"),
-            SmoothedTfidf(inputCol="char_counts", outputCol="chars"),
-            VectorAssembler(inputCols=["words", "chars", "style"], outputCol="features"),
+            SmoothedTfidf(inputCol="counts", outputCol="tfidf"),
+            VectorAssembler(inputCols=["tfidf", "style"], outputCol="features"),
             LinearClassifier("logistic", cost),
         ]
     )

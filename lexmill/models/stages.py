@@ -1,7 +1,7 @@
 """``pyspark.ml`` stages that turn text into features. They mix with MLlib's own and are saved with them."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable
 from dataclasses import asdict
 
 import numpy as np
@@ -156,19 +156,19 @@ class StyleFeatures(Stage, Transformer, HasInputCol, HasOutputCol):
     """A vector of the eight style counts and of each pattern's matches, all as ``scale * ln(1 + count)``."""
 
     stopWords = param("stopWords", "the words that count as stop words")
-    patterns = param("patterns", "regular expressions by name")
+    patterns = param("patterns", "the regular expressions whose matches are counted")
     scale = param("scale", "the factor by which every feature is multiplied")
 
     def __init__(
-        self, stopWords: Collection[str] = (), patterns: Mapping[str, str] | None = None, scale: float = 1.0, **params
+        self, stopWords: Collection[str] = (), patterns: Iterable[str] = (), scale: float = 1.0, **params
     ):
-        super().__init__(stopWords=list(stopWords), patterns=dict(patterns or {}), scale=scale, **params)
+        super().__init__(stopWords=list(stopWords), patterns=list(patterns), scale=scale, **params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text, output = or_empty(self.getInputCol()), self.getOutputCol()
         styled = dataset.withColumn(output, style_features(text, self.getOrDefault("stopWords")))
         style = [F.col(output)[name] for name in styled.schema[output].dataType.names]
-        counts = F.array(*style, *pattern_counts(text, self.getOrDefault("patterns")))
+        counts = F.concat(F.array(*style), pattern_counts(text, self.getOrDefault("patterns")))
         damped = F.transform(counts, lambda count: self.getOrDefault("scale") * F.log1p(F.zeroifnull(count)))
         return styled.withColumn(output, array_to_vector(damped))
 

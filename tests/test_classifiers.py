@@ -212,7 +212,7 @@ def test_author_classifier(spark, sample_dir, tmp_path):
     posts = sorted((post["post_id"], post["username"]) for post in latest_posts(sample_dir) if post["username"])
     (first, _), (second, size) = Counter(author for _, author in posts).most_common(2)
     kept = [post for author in (first, second) for post in [post for post in posts if post[1] == author][:size]]
-    result = rows(social.author_classifier(spark, sample_dir, output_dir=str(tmp_path)))
+    result = rows(social.author_classifier(spark, sample_dir, new_texts=["", "HEJ hej"], output_dir=str(tmp_path)))
     assert_same_rows([row[:2] for row in result], kept)
     correct = [author == predicted for _, author, split, predicted in result if split == "test"]
     assert len(correct) == -(-2 * size // 10)
@@ -221,6 +221,8 @@ def test_author_classifier(spark, sample_dir, tmp_path):
     texts = spark.createDataFrame([(1, ""), (2, None), (3, "Hej hej")], "n int, body string")
     predicted = rows(AuthorModel.load(str(written(spark, tmp_path, "model"))).predict(texts, "n", "body"))
     assert len(predicted) == 3 and {row[2] for row in predicted} <= {first, second}
+    reported = [record["predicted"] for record in written_csv(spark, tmp_path, "new_texts")]
+    assert reported == [author for _, body, author in sorted(predicted) if body is not None]
 
 
 def test_saved_and_external_models(spark, sample_dir, tmp_path):

@@ -74,6 +74,11 @@ def test_ngrams_of_short_and_missing_input(spark):
     assert trigrams == [["tal", "alk", "lki", "kin", "ing", "𝔞𝔟𝔞", "𝔟𝔞𝔟"]]
 
 
+def test_analyzer_keeps_character_ngrams_apart_from_words(spark):
+    analyzer = tokens.Analyzer(stop_words=["of"], longest_ngram=2, char_ngram=3)
+    assert apply(spark, analyzer, ["Cat of cats", None]) == [["cat", "cats", "cat cats", " cat", " cat", " ats"], None]
+
+
 def test_tally_counts_within_the_row(spark):
     counted = apply(spark, tokens.tally, [["b", "a", "b"], [], None], "array<string>")
     assert counted == [[{"term": "a", "tf": 1}, {"term": "b", "tf": 2}], [], None]
