@@ -95,9 +95,8 @@ def swedish_stem(word: ColumnOrName) -> Column:
     def strip_endings(head: Column) -> Column:
         tail = F.substr(word, F.length(head) + 1)
         loses_s = as_column(word).rlike(f"[{_SWEDISH_BEFORE_S}]s$")
-        tail = F.when(loses_s, F.regexp_replace(tail, f"(?:{_SWEDISH_ENDINGS}|s)$", "")).otherwise(
-            F.regexp_replace(tail, f"(?:{_SWEDISH_ENDINGS})$", "")
-        )
+        with_s, without_s = (F.regexp_replace(tail, f"(?:{_SWEDISH_ENDINGS}{more})$", "") for more in ("|s", ""))
+        tail = F.when(loses_s, with_s).otherwise(without_s)
         tail = F.regexp_replace(tail, f".$(?<={_SWEDISH_CONSONANT_PAIRS})", "")
         return F.concat(head, F.regexp_replace(tail, f"(?:{_SWEDISH_LAST_ENDINGS})$", ""))
 

@@ -49,7 +49,7 @@ def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir:
 
     Per qid the record received last wins, then the greatest path, then the last in its file. Each stored
     row remembers where it came from, so deliveries may be merged in any order, or twice. A new table
-    starts from ``questions``.
+    starts from ``questions``; later runs write only their changes.
     """
     origin = ["received_at", "path", "record_no"]
     records = delivered_records(read_corpus(spark, data_dir, "question_files"))
@@ -64,7 +64,6 @@ def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir:
         spark, table_dir or scratch_path(spark, "questions"), initial.schema, ["qid"], keep_latest, initial
     )
     table.add(changes, uuid.uuid4().hex)
-    table.compact()
     return table.read().select(*TRAIN_SCHEMA.names, F.col("path").alias("source_path"))
 
 

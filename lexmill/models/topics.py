@@ -15,9 +15,9 @@ from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import Measured, stage
 
-# Inferring a mixture takes about as long as this many passes of a linear model.
+# Inferring a mixture is far more work than a gradient of a linear model, so it gets more tasks.
 _WORK_PER_BYTE = 50
-# Online updates from fewer documents than this are too noisy, so a small corpus is read whole each time.
+# Online updates from fewer documents than this are too noisy.
 _SMALLEST_BATCH = 4_000
 
 

@@ -84,9 +84,8 @@ def _term_groups(documents: DataFrame, text: str, stop_words: Collection[str], f
 def _observed_sums(groups: DataFrame) -> DataFrame:
     """Per group, over the frequent terms ``g``: ``shared = sum(f)`` and ``squares = sum(f^2 / n(g))``."""
     sentence = F.explode("sentences").alias("sentence_no")
-    partners = groups.where(F.col("n_frequent") > 0).select(
-        "id", sentence, F.col("group").alias("partner"), "n", "n_frequent"
-    )
+    with_frequent = groups.where(F.col("n_frequent") > 0)
+    partners = with_frequent.select("id", sentence, F.col("group").alias("partner"), "n", "n_frequent")
     pairs = groups.select("id", "group", sentence).join(partners, ["id", "sentence_no"])
     together = pairs.groupBy("id", "group", "partner", "n", "n_frequent").agg(F.count("*").alias("f"))
     shared = F.col("n_frequent") * F.col("f")

@@ -4,7 +4,9 @@ Word frequencies are always skewed, and a dictionary that is fitted on the corpu
 the table is broadcast only if its measured size allows; otherwise the join is salted on hot keys.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +60,10 @@ def lookup_each(
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """Split each hot key into as many salts as its row count asks for, and copy its table rows to each."""
     hot = F.broadcast(hot_keys)
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    salts, draw = F.coalesce("_salts", F.lit(1)), F.xxhash64(*rows.columns)
+    # Rows with a null key match nothing, so they may go to any task. Unsalted, they would all go to one.
+    keyless = reduce(operator.or_, map(F.isnull, keys))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.when(keyless, draw).otherwise(F.pmod(draw, salts)))
     copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -19,8 +19,8 @@ class MergeTable:
 
     ``merge`` reduces rows to one per key, whatever their order and grouping. Adding a batch writes only
     that batch, and reading shuffles only the keys that changed. Each write is a version of a
-    ``VersionedFolder``, so one that is stopped has no effect and can be repeated. ``initial`` stands in
-    for the snapshot until the first one is written.
+    ``VersionedFolder``, so one that is stopped has no effect and can be repeated. A new table starts
+    from the rows in ``initial``, which are stored with the first batch.
     """
 
     spark: SparkSession
@@ -42,7 +42,8 @@ class MergeTable:
         """Store a batch of changes, unless a batch of that name is stored already."""
         if not self.holds(batch):
             self._write(f"batch-{batch}", self.merge(changes))
-        if len(self._live_versions()[1]) >= self.compact_every:
+        stored, batches = self._live_versions()
+        if len(batches) >= self.compact_every or (not stored and self.initial is not None):
             self.compact()
 
     def compact(self) -> None:

@@ -31,10 +31,11 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
     assert_same_rows(lookup(skewed, table, "key", how), rows(skewed.join(table, "key", how)))
 
 
-def test_a_hot_key_is_spread_over_partitions(spark, skewed, no_broadcast):
-    joined = lookup(skewed, spark.range(500).toDF("key"), "key")
-    shares = rows(joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count())
-    assert max(count for _, count in shares) < 400
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_spread_over_partitions(spark, skewed, no_broadcast, hot_key):
+    joined = lookup(skewed.replace(0, hot_key, "key"), spark.range(500).toDF("key"), "key", "left")
+    hot_rows = joined.withColumn("task", F.spark_partition_id()).where(F.col("key").eqNullSafe(hot_key))
+    assert max(count for _, count in rows(hot_rows.groupBy("task").count())) < 400
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark, skewed, request):

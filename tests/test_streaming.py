@@ -84,7 +84,8 @@ def test_compaction_changes_nothing_and_remembers_old_batches(spark, tmp_path):
 
     assert MergeTable(spark, str(tmp_path), ones(0).schema, ["id"], add_up).read().isEmpty()
     table = MergeTable(spark, str(tmp_path), ones(0).schema, ["id"], add_up, initial=ones(5), compact_every=2)
-    for batch in (1, 2, 3, 1, 3):
+    for batch in (1, 2, 3, 1, 4, 4):
         table.add(ones(batch), str(batch))
-    assert_same_rows(table.read(), [(0, 4), (1, 3), (2, 2), (3, 1), (4, 1)])
-    assert [Path(path).name for path in table.superseded()] == ["00000001-batch-1", "00000002-batch-2"]
+    assert_same_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
+    superseded = [Path(path).name.partition("-")[2] for path in table.superseded()]
+    assert superseded == ["batch-1", "snapshot", "batch-2", "batch-3"]
