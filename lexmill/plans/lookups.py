@@ -8,7 +8,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, as_column
@@ -20,15 +20,21 @@ DEFAULT_BROADCAST_BYTES = 256 * 2**20
 HOT_KEY_SETTING = "spark.lexmill.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 1_000_000
 
+_HEAP_PER_BROADCAST_BYTE = 16
 _SAMPLED_ROWS_PER_SALT = 100
 # Any key beyond the 100,000 hottest holds under 0.001% of the rows and joins unsalted.
 _MAX_HOT_KEYS = 100_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast. Unless it is set, it also leaves room in the heap where broadcasts are built."""
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST_BYTE))))
+
+
 def fits_broadcast(table: Measured) -> bool:
     """Whether a table's measured size is within the session's limit for broadcasts."""
-    limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return table.bytes <= int(limit)
+    return table.bytes <= broadcast_limit(table.frame.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,6 +63,11 @@ def lookup_each(
     return joined
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup`` for a table that is known to be large, so that it need not be staged and measured."""
+    return _salted_join(rows, table, keys, how, _hot_keys(rows, keys))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """Split each hot key into as many salts as its row count asks for, and copy its table rows to each."""
     hot = F.broadcast(hot_keys)

@@ -28,6 +28,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables with over 10,000 questions, on which the quality of models is asserted."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def edge_dir(tmp_path_factory):
     """The smallest tables, extended by rows that are awkward in every way the schemas allow."""

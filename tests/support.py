@@ -4,13 +4,16 @@ import csv
 import math
 import re
 import unicodedata
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.sources.outputs import latest_output
 
@@ -67,11 +70,35 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(frame: DataFrame) -> None:
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of everything that is checkpointed, written or fetched within the block."""
+    plans, frame_class = [], type(SparkSession.active().range(0))
+
+    def recording(method):
+        def call(frame, *arguments, **options):
+            plans.append(plan_of(frame))
+            return method(frame, *arguments, **options)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+        patch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+        yield plans
+
+
+def assert_scalable_plans(plans: list[str]) -> None:
     """No join of all pairs, no row-at-a-time Python and no window over a whole table."""
-    plan = plan_of(frame)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*Exchange SinglePartition", plan)
+    assert plans
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*Exchange SinglePartition", plan)
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    assert_scalable_plans([plan_of(frame)])
 
 
 def written(spark, output_dir, name: str) -> Path:
