@@ -37,6 +37,11 @@ def all_finite(numbers: ColumnOrName) -> Column:
     return F.forall(numbers, lambda number: F.abs(number) < float("inf"))
 
 
+def fill_nulls(array: ColumnOrName, value: object) -> Column:
+    """An array with its null elements replaced."""
+    return F.transform(array, lambda element: F.coalesce(element, F.lit(value)))
+
+
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -37,15 +37,14 @@ def tfidf_weights(
     reviews, terms = inputs.reviews(spark, data_dir), FOLDED_BIGRAMS("text")
     with job_output(spark, output_dir) as output:
         idf = measure(output.table("idf", weighting.fit_idf(part(reviews, "train"), terms, max_share=max_share)))
-    weights = weighting.tfidf(weighting.count_terms(reviews, ["path"], terms), ["path"], idf)
+    weights = weighting.tfidf(reviews, ["path"], terms, idf)
     return weights.select("path", "term", "tf", "tfidf")
 
 
 def document_top_terms(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """List the terms that set each document apart from the whole corpus, by TF-IDF."""
     documents, terms = read_corpus(spark, data_dir, "documents"), Analyzer(delete_quotes=True)("text")
-    counts = weighting.count_terms(documents, ["doc_id"], terms)
-    weights = weighting.tfidf(counts, ["doc_id"], weighting.fit_idf(documents, terms))
+    weights = weighting.tfidf(documents, ["doc_id"], terms, weighting.fit_idf(documents, terms))
     return weighting.top_terms(weights, ["doc_id"], top).select("doc_id", "rank", "term", "tfidf")
 
 
@@ -69,8 +68,7 @@ def word_char_features(spark: SparkSession, data_dir: str) -> DataFrame:
     frequencies = weighting.document_frequencies(blocks, "terms", by=["block"])
     idf = frequencies.withColumn("idf", weighting.smoothed_idf(total(questions, F.count("*"))))
     features = assign_ids(idf, [F.col("block") != "word", "term"])
-    ids = ["qid", "block"]
-    weights = weighting.tfidf(weighting.count_terms(blocks, ids, "terms"), ids, features, by=["block"])
+    weights = weighting.tfidf(blocks, ["qid", "block"], "terms", features, by=["block"])
     return weights.select("qid", F.col("term_id").alias("feature_id"), "block", "term", "tfidf")
 
 
@@ -80,8 +78,7 @@ def nb_log_ratios(spark: SparkSession, data_dir: str, *, output_dir: str | None
     The questions' TF-IDF features, multiplied by those ratios, are written as ``scaled_features``.
     """
     questions, terms = inputs.labelled_questions(spark, data_dir), FOLDED_BIGRAMS("question_text")
-    counts = weighting.count_terms(questions, ["qid", "target"], terms)
-    weights = weighting.tfidf(counts, ["qid"], weighting.fit_idf(questions, terms))
+    weights = weighting.tfidf(questions, ["qid", "target"], terms, weighting.fit_idf(questions, terms))
     weights = checkpoint(weights.select("qid", "target", "term", "tfidf"))
     with job_output(spark, output_dir) as output:
         ratios = output.table("log_ratios", weighting.log_ratios(weights, questions, "target"))

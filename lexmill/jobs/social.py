@@ -91,7 +91,7 @@ def author_top_terms(spark: SparkSession, data_dir: str, *, top: int = 5) -> Dat
     ids, author = ["post_id", "username"], ["username"]
     posts = checkpoint(_signed_posts(spark, data_dir).select(*ids, _post_terms(spark, data_dir).alias("terms")))
     idf = weighting.fit_idf(posts, "terms", by=author)
-    weights = weighting.tfidf(weighting.count_terms(posts, ids, "terms"), ["post_id"], idf, by=author)
+    weights = weighting.tfidf(posts, ids, "terms", idf, by=author)
     return weighting.top_terms(weights, ["post_id"], top).select(*ids, "rank", "term", "tfidf")
 
 

@@ -21,8 +21,8 @@ def conflate(
     documents: DataFrame, ids: Sequence[str], tokens: str, bases: DataFrame | Measured, into: str
 ) -> DataFrame:
     """Replace each token that is a ``form`` in ``bases`` by its ``base``; all others stay."""
-    table, base = bases.select("form", "base"), F.coalesce("base", "form")
-    return lookup_elements(documents, ids, tokens, table, on="form", value=base, into=into)
+    found = lookup_elements(documents, ids, tokens, bases.select("form", "base"), on="form", value="base", into="_base")
+    return found.withColumn(into, F.zip_with("_base", tokens, lambda base, form: F.coalesce(base, form))).drop("_base")
 
 
 def count_changes(before: str, after: str) -> Column:

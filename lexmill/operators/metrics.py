@@ -4,9 +4,11 @@ Counts are global, never averages over batches, and a ratio with denominator 0 i
 on the map side or in score ranges, so one group may hold any share of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, all_finite, as_column, bind, ratio
@@ -65,16 +67,11 @@ def roc_auc(examples: DataFrame, label: str, score: str, by: Sequence[str] = ())
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     class_sizes = [F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives")]
-    at_or_below = F.sum(negatives).over(Window.partitionBy(*by, "range").orderBy(score))
-    ranges = (
-        examples.groupBy(*by, score)
-        .agg(*_class_counts(label))
-        .repartitionByRange(*by, score)
-        .withColumn("range", F.spark_partition_id())
-        .withColumn("wins", positives * (at_or_below - negatives / 2))
-        .groupBy(*by, "range")
-        .agg(F.min(score).alias("lowest"), *class_sizes, F.sum("wins").alias("wins"))
+    counts = examples.groupBy(*by, F.col(score).alias("lowest")).agg(*_class_counts(label))
+    tied = counts.orderBy(*by, "lowest").withColumns(
+        {"wins": positives * (negatives / 2), "group": F.xxhash64(F.lit(0), *by, *map(F.isnull, by))}
     )
+    ranges = tied.mapInArrow(_join_ranges, tied.schema)
 
     def add_range(sums: Column, one: Column) -> Column:
         return F.array(sums[0] + one["wins"] + one["positives"] * sums[1], sums[1] + one["negatives"])
@@ -85,6 +82,21 @@ def roc_auc(examples: DataFrame, label: str, score: str, by: Sequence[str] = ())
     return summed.withColumn("auc", F.try_divide("wins", positives.cast("double") * negatives)).drop("wins")
 
 
+def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's score ranges, which are sorted by group and score, to one range per group."""
+    joined = []
+    for batch in batches:
+        ranges = pa.concat_batches([*joined, batch])
+        sums, groups = {name: ranges[name].to_numpy() for name in ("positives", "negatives", "wins")}, ranges["group"]
+        opens = np.r_[True, np.diff(groups) != 0]
+        starts, below = np.flatnonzero(opens), sums["negatives"].cumsum() - sums["negatives"]
+        sums["wins"] = sums["wins"] + sums["positives"] * (below - below[starts][opens.cumsum() - 1]).astype(float)
+        firsts = dict(zip(ranges.column_names, ranges.take(starts).columns))
+        totals = {name: np.add.reduceat(values, starts) for name, values in sums.items()}
+        joined = [pa.record_batch(firsts | totals, schema=ranges.schema)]
+    yield from joined
+
+
 def scorecard(
     examples: DataFrame,
     label: str,

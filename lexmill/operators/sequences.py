@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.functions.expressions import ColumnOrName
+from lexmill.functions.expressions import ColumnOrName, fill_nulls
 from lexmill.functions.tokens import tokenize, windows
 from lexmill.plans.lookups import lookup_elements
 from lexmill.plans.ranking import number_rows
@@ -27,18 +27,18 @@ def encode(
     unknown_id: int | None = None,
 ) -> DataFrame:
     """Add the tokens' ids in order. Unknown tokens get ``unknown_id``, or are dropped if there is none."""
-    term_id = F.coalesce("term_id", F.lit(unknown_id))
     table = vocabulary.select("term", "term_id")
-    encoded = lookup_elements(documents, ids, tokens, table, on="term", value=term_id, into=into)
-    return encoded.withColumn(into, F.array_compact(into)) if unknown_id is None else encoded
+    encoded = lookup_elements(documents, ids, tokens, table, on="term", value="term_id", into=into)
+    return encoded.withColumn(into, F.array_compact(into) if unknown_id is None else fill_nulls(into, unknown_id))
 
 
 def decode(
     sequences: DataFrame, ids: Sequence[str], term_ids: ColumnOrName, vocabulary: DataFrame | Measured, into: str
 ) -> DataFrame:
     """Add the terms that the ids stand for, with ``UNK`` for an id that has none."""
-    table, term = vocabulary.select("term_id", "term"), F.coalesce("term", F.lit(UNKNOWN))
-    return lookup_elements(sequences, ids, term_ids, table, on="term_id", value=term, into=into)
+    table = vocabulary.select("term_id", "term")
+    decoded = lookup_elements(sequences, ids, term_ids, table, on="term_id", value="term", into=into)
+    return decoded.withColumn(into, fill_nulls(into, UNKNOWN))
 
 
 def index_ngrams(sequences: DataFrame, term_ids: str, first_id: int, longest: int = 2) -> Measured:
@@ -90,12 +90,3 @@ def input_and_target(sequence: ColumnOrName) -> list[Column]:
     """``input_ids`` and ``target_ids`` for next-symbol training: a sequence without its last and its first."""
     length = F.array_size(sequence) - 1
     return [F.slice(sequence, 1, length).alias("input_ids"), F.slice(sequence, 2, length).alias("target_ids")]
-
-
-def training_windows(documents: DataFrame, ids: Sequence[str], text: str, characters: str, length: int) -> DataFrame:
-    """Inputs and targets of up to ``length`` ids in which every character but a text's first is a target once."""
-    chunks = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{2,{length + 1}}})).{{1,{length}}}"), 1)
-    cut = documents.select(*ids, F.posexplode(chunks).alias("chunk_no", "chunk"))
-    return cut.withColumn("chunk", character_ids("chunk", characters)).select(
-        *ids, "chunk_no", *input_and_target("chunk")
-    )

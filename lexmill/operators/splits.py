@@ -89,11 +89,24 @@ def fold_sets(examples: DataFrame, folds: int) -> Iterator[tuple[DataFrame, Data
 
 
 def balance(examples: DataFrame, label: str, order_by: Sequence[ColumnOrName], size: int | None = None) -> DataFrame:
-    """The first ``size`` examples of each class, with ``class_rank`` from 1. The default is the smallest class."""
-    ranked = number_within(examples, [label], order_by, "class_rank")
+    """The first ``size`` examples of each class, with ``class_rank`` from 1. The default is the smallest class.
+
+    ``order_by`` must leave no ties. Only those keys are ranked, so the other columns are not sorted.
+    """
+    keyed = examples.withColumn("_key", F.struct(*order_by))
+    ranked = number_within(keyed.select(label, "_key"), [label], ["_key"], "class_rank")
     limit = ranked.agg(F.min("group_size")).scalar() if size is None else size
-    kept = ranked.where(F.col("class_rank") < limit)
-    return kept.select(*examples.columns, (F.col("class_rank") + 1).alias("class_rank"))
+    kept = ranked.where(F.col("class_rank") < limit).select("_key", (F.col("class_rank") + 1).alias("class_rank"))
+    return lookup(keyed, kept, "_key").select(*examples.columns, "class_rank")
+
+
+def repeat_to_balance(examples: DataFrame, id_column: str, label: str, seed: int) -> DataFrame:
+    """Repeat the examples of the smaller classes, as evenly as possible, until all classes are as large as any."""
+    ranked = number_within(examples.select(id_column, label), [label], [random_key(seed, id_column), id_column], "rank")
+    largest = ranked.agg(F.max("group_size")).scalar()
+    copies = quotient(largest - 1 - F.col("rank"), F.col("group_size")) + 1
+    counted = lookup(examples, ranked.select(id_column, copies.alias("_copies")), id_column)
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(examples.columns)
 
 
 def category_flags(label: ColumnOrName, categories: Sequence[str]) -> Column:

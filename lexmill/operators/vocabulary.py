@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.plans.ranking import number_rows, top_per_group
-from lexmill.plans.staging import Measured, stage
+from lexmill.plans.staging import Measured, checkpoint, stage
 
 
 def term_rows(documents: DataFrame, terms: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,14 +45,28 @@ def term_statistics(documents: DataFrame, terms: ColumnOrName, order: str | None
 def assign_ids(
     terms: DataFrame, order_by: Sequence[ColumnOrName], first_id: int = 0, max_terms: int | None = None
 ) -> Measured:
-    """Add ``term_id`` in the given order. A vocabulary cut to ``max_terms`` gets 32-bit ids."""
-    numbered = number_rows(terms, order_by, "term_id", first_id)
+    """Add ``term_id`` in the given order.
+
+    A vocabulary that is cut to ``max_terms`` must be ordered by descending ``n`` first, and gets 32-bit ids.
+    """
     if max_terms is None:
-        return numbered
+        return number_rows(terms, order_by, "term_id", first_id)
+    counts = checkpoint(terms)
+    numbered = number_rows(counts.where(F.col("n") >= _cut_off(counts, max_terms)), order_by, "term_id", first_id)
     kept = numbered.where(F.col("term_id") < first_id + max_terms).select(*terms.columns, F.col("term_id").cast("int"))
     return kept if numbered.rows <= max_terms else stage(kept.frame)
 
 
+def _cut_off(counts: DataFrame, max_terms: int) -> int:
+    """The count of the last term that stays. N tokens give at most the root of 2N different counts."""
+    ranked = 0
+    for n, terms in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        ranked += terms
+        if ranked >= max_terms:
+            return n
+    return 0
+
+
 def index_by_frequency(
     documents: DataFrame, terms: ColumnOrName, first_id: int = 0, max_terms: int | None = None
 ) -> Measured:

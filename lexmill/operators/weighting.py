@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.functions.tokens import tally
 from lexmill.operators.vocabulary import count_occurrences, total
-from lexmill.plans.lookups import lookup
+from lexmill.plans.lookups import fits_broadcast, lookup, lookup_elements
 from lexmill.plans.ranking import top_per_group
-from lexmill.plans.staging import Measured
+from lexmill.plans.staging import Measured, stage
 
 
 def count_terms(documents: DataFrame, keep: Sequence[str], terms: ColumnOrName) -> DataFrame:
@@ -54,11 +54,33 @@ def fit_idf(documents: DataFrame, terms: ColumnOrName, by: Sequence[str] = (), m
     return sized.select(*by, "term", "df", smoothed_idf("n_documents").alias("idf"))
 
 
-def tfidf(counts: DataFrame, ids: Sequence[str], idf: DataFrame | Measured, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``tfidf``, of unit length per ``ids``, and the other columns of ``idf``. Unfitted terms are dropped."""
-    weight = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*ids)))
-    return lookup(counts, idf, [*by, "term"]).withColumn("tfidf", weight / length)
+def tfidf(
+    documents: DataFrame, keep: Sequence[str], terms: ColumnOrName, idf: DataFrame | Measured, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per document and fitted ``term``: ``tf``, the other columns of ``idf``, and ``tfidf`` of unit length.
+
+    ``keep`` must identify a document and include ``by``. If ``idf`` fits a broadcast, nothing is shuffled.
+    """
+    idf, keys, weight = stage(idf), [*by, "term"], F.col("tf") * F.col("idf")
+    fitted = [name for name in idf.frame.columns if name not in keys]
+    if not fits_broadcast(idf):
+        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keep)))
+        joined = lookup(count_terms(documents, keep, terms), idf, keys)
+        return joined.select(*keep, "term", "tf", *fitted, (weight / length).alias("tfidf"))
+
+    def key(term: Column) -> Column:
+        groups = (F.col(name).cast("string") for name in by)
+        return F.concat(*(F.concat(F.length(group).cast("string"), F.lit(":"), group) for group in groups), term)
+
+    tallied = documents.select(*keep, F.explode(F.array(tally(terms))).alias("counts"))
+    asked = F.transform("counts.term", key) if by else F.col("counts.term")
+    table = idf.select(key(F.col("term")).alias("key"), F.struct(*fitted).alias("fitted"))
+    found = lookup_elements(tallied, keep, asked, table, on="key", value="fitted", into="fitted")
+    squares = F.zip_with("counts.tf", "fitted.idf", lambda tf, idf: F.coalesce(tf * idf * tf * idf, F.lit(0.0)))
+    measured = found.withColumn("length", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, one: total + one)))
+    entries = measured.select(*keep, "length", F.inline(F.arrays_zip("counts", "fitted"))).where(F.isnotnull("fitted"))
+    unpacked = entries.select(*keep, "length", "counts.*", "fitted.*")
+    return unpacked.withColumn("tfidf", weight / F.col("length")).drop("length")
 
 
 def top_terms(weights: DataFrame, ids: Sequence[str], k: int) -> DataFrame:

@@ -33,6 +33,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def from_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples, or none at all, as a batch."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def by_block(frame: DataFrame, blocks: int, column: str = "block") -> GroupedData:
     """Group rows by a block number from 0, one block per task. Hashing would leave some tasks with several."""
     return frame.repartitionById(blocks, column).groupBy(column)

@@ -8,8 +8,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType
 
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.plans.concurrency import side_by_side
@@ -100,19 +104,43 @@ def lookup_elements(
 ) -> DataFrame:
     """Look up every element of an array and put the results, in order, in the column ``into``.
 
-    ``value`` sees the element under the name ``on`` and the table's other columns, which are null
-    without a match. ``ids`` must identify a row. Null and empty arrays stay as they are.
+    ``table`` has one row per key ``on``. An element's result is that row's ``value``, or null without a match.
+    ``ids`` must identify a row. Null and empty arrays stay as they are. If the table fits a broadcast, the lookup
+    happens within the row and nothing is shuffled.
     """
+    table = stage(table).select(F.col(on).alias("_key"), as_column(value).alias("_value"))
+    if fits_broadcast(table) and isinstance(table.frame.schema["_key"].dataType, AtomicType):
+        # Behind a generator the lookup runs once, however often its result is used.
+        return rows.withColumn(into, F.explode(F.array(_lookup_in_row(elements, table.frame))))
     kept = [name for name in rows.columns if name not in (*ids, into)]
     # The other columns ride on a row's first element, which saves joining them back.
     rest = F.array(F.struct(*kept, F.array_size("_elements").alias("_length"))).alias("_rest")
-    zipped = F.arrays_zip(F.coalesce("_elements", F.array()).alias(on), rest)
+    zipped = F.arrays_zip(F.coalesce("_elements", F.array()).alias("_key"), rest)
     exploded = rows.withColumn("_elements", as_column(elements)).select(*ids, F.posexplode(zipped))
-    matched = lookup(exploded.select(*ids, F.col("pos").alias("_position"), "col.*"), table, on, "left")
+    matched = lookup(exploded.select(*ids, F.col("pos").alias("_position"), "col.*"), table, "_key", "left")
     regrouped = matched.groupBy(*ids).agg(
         # Unlike ``first``, this does not copy the value again for every further element.
         F.collect_list("_rest")[0].alias("_rest"),
-        F.collect_list(F.struct("_position", as_column(value).alias("value"))).alias("_entries"),
+        F.collect_list(F.struct("_position", "_value")).alias("_entries"),
     )
-    values = F.slice(F.sort_array("_entries")["value"], 1, F.col("_rest._length"))
-    return regrouped.select(*ids, *(F.col("_rest")[name].alias(name) for name in kept), values.alias(into))
+    values = F.slice(F.sort_array("_entries")["_value"], 1, F.col("_rest._length"))
+    unpacked = regrouped.select(*ids, *(F.col("_rest")[name].alias(name) for name in kept), values.alias(into))
+    return unpacked.select(*dict.fromkeys([*rows.columns, into]))
+
+
+def _lookup_in_row(elements: ColumnOrName, table: DataFrame) -> Column:
+    entries = table.where(F.isnotnull("_key")).toArrow()
+    shared = table.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+
+    @F.arrow_udf(ArrayType(table.schema["_value"].dataType).toNullable())
+    def look_up(arrays: pa.Array) -> pa.Array:
+        (keys, values), asked = shared.value, arrays.flatten().dictionary_encode()
+        # Hashing the batch's distinct elements is cheaper than hashing the table anew for every batch.
+        places = pc.index_in(keys, asked.dictionary).fill_null(len(asked.dictionary)).to_numpy()
+        entry = np.full(len(asked.dictionary) + 1, -1)
+        entry[places] = np.arange(len(keys))
+        found = values.take(pa.array(entry, mask=entry < 0).take(asked.indices))
+        offsets = pc.subtract(arrays.offsets, arrays.offsets[0])
+        return pa.ListArray.from_arrays(offsets, found, mask=arrays.is_null())
+
+    return look_up(elements)

@@ -97,10 +97,6 @@ def assert_scalable_plans(plans: list[str]) -> None:
         assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*Exchange SinglePartition", plan)
 
 
-def assert_scalable_plan(frame: DataFrame) -> None:
-    assert_scalable_plans([plan_of(frame)])
-
-
 def written(spark, output_dir, name: str) -> Path:
     """The path of something that the last run under ``output_dir`` wrote."""
     return Path(latest_output(spark, str(output_dir)).path(name))

@@ -54,10 +54,8 @@ def test_review_tfidf_and_its_reuse_on_new_text(spark, data_dir, tmp_path):
     assert_same_rows(features.tfidf_weights(spark, data_dir, output_dir=str(tmp_path)), expected)
 
     text = "The dihu was not a neverseenword"
-    counts = weighting.count_terms(
-        spark.createDataFrame([(1, text)], "id int, text string"), ["id"], FOLDED_BIGRAMS("text")
-    )
-    weights = weighting.tfidf(counts, ["id"], spark.read.parquet(str(written(spark, tmp_path, "idf"))))
+    new, saved = spark.createDataFrame([(1, text)], "id int, text string"), str(written(spark, tmp_path, "idf"))
+    weights = weighting.tfidf(new, ["id"], FOLDED_BIGRAMS("text"), spark.read.parquet(saved))
     assert_same_rows(weights.select("term", "tfidf"), weigh(folded_terms(text), idf).items())
 
 

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from lexmill.cli import all_jobs
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tests.support import assert_matches_sql, assert_scalable_plans, recorded_plans
 
 
 def _sql_of(job) -> str | None:
@@ -33,9 +33,9 @@ JOBS_WITH_LOOKUPS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, data_dir, name):
     job, sql = JOBS[name]
-    result = job(spark, data_dir)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, sql, data_dir)
+    with recorded_plans() as plans:
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    assert_scalable_plans(plans)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)

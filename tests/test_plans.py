@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from lexmill.functions.tokens import tokenize
 from lexmill.jobs.evaluation import binary_metrics
 from lexmill.jobs.social import word_ngram_counts
+from lexmill.operators.conflation import conflate
+from lexmill.operators.metrics import roc_auc
 from lexmill.operators.vocabulary import count_occurrences
+from lexmill.operators.weighting import fit_idf, tfidf
 from lexmill.plans.arrays import sum_parts
 from lexmill.plans.lookups import lookup, lookup_elements
 from lexmill.plans.ranking import number_rows, number_within, top_per_group, top_rows
 from lexmill.plans.staging import shared_folder, stage
-from tests.support import assert_same_rows, assert_scalable_plan, plan_of, rows
+from tests.support import assert_same_rows, assert_scalable_plans, auc, plan_of, recorded_plans, rows
 
 
 @pytest.fixture
@@ -45,7 +48,9 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, skewed, request):
     assert "SortMergeJoin" in plan_of(lookup(skewed, table, "key"))
 
 
-def test_element_lookup_keeps_order_nulls_and_other_columns(spark):
+@pytest.mark.parametrize("settings", ["spark", "no_broadcast"])
+def test_element_lookup_keeps_order_nulls_and_other_columns(spark, request, settings):
+    request.getfixturevalue(settings)
     documents = spark.createDataFrame(
         [(1, "x", ["b", None, "z", "a"]), (2, None, []), (3, "y", None)], "id int, note string, words array<string>"
     )
@@ -84,9 +89,34 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
     assert rows(top_rows(skewed.select("id"), [-F.col("id")], 2)) == [(1, 2999), (2, 2998)]
 
 
-def test_the_plan_check_notices_a_window_over_a_whole_table(skewed):
+def test_the_plan_check_notices_a_window_over_a_whole_table_behind_a_checkpoint(skewed):
+    with recorded_plans() as plans:
+        stage(top_per_group(skewed, [], ["key"], 5000))
     with pytest.raises(AssertionError):
-        assert_scalable_plan(top_per_group(skewed, [], ["key"], 5000))
+        assert_scalable_plans(plans)
+
+
+def test_small_dictionaries_are_applied_without_a_shuffle(spark, request):
+    sentences = spark.range(50).withColumn("tokens", F.split(F.format_string("a b a w%d", F.col("id") % 7), " "))
+    lemmas = spark.createDataFrame([("a", "A"), ("w1", "W")], "form string, base string")
+
+    def results():
+        weights = tfidf(sentences, ["id"], "tokens", fit_idf(sentences.where("id < 3"), "tokens"))
+        return conflate(sentences, ["id"], "tokens", lemmas, "lemmas"), weights
+
+    within_rows = results()
+    assert not any("Exchange" in plan_of(result) for result in within_rows)
+    request.getfixturevalue("no_broadcast")
+    for joined, expected in zip(results(), within_rows):
+        assert_same_rows(joined, rows(expected))
+
+
+def test_roc_area_is_summed_within_its_sorted_ranges(spark, no_broadcast):
+    scored = spark.range(150_000).selectExpr("id % 3 AS run", "int(id < 500) AS label", "id * id % 99991 AS score")
+    areas = roc_auc(scored, "label", "score", ["run"])
+    assert "Window" not in plan_of(areas)
+    for run, _, _, area in rows(areas):
+        assert area == pytest.approx(auc(*zip(*rows(scored.where(f"run = {run}").drop("run")))))
 
 
 def test_scans_read_only_what_a_job_needs(spark, edge_dir):
