@@ -41,7 +41,8 @@ def phrase_spans(tags: ColumnOrName, grammar: str = NOUN_PHRASE) -> Column:
     codes = {tag: chr(0x100 + number) for number, tag in enumerate(named)}
     code_of = constant(codes, "map<string,string>")
     coded = F.array_join(F.transform(tags, lambda tag: F.try_element_at(code_of, tag)), "", "-")
-    bracketed = F.regexp_replace(coded, _TAG_IN_GRAMMAR.sub(lambda tag: codes[tag[1]], grammar), "[$0]")
+    pattern = _TAG_IN_GRAMMAR.sub(lambda tag: codes[tag[1]], grammar)
+    bracketed = F.regexp_replace(coded, f"(?<phrase>{pattern})|(?<passed>{_hopeless(pattern)})", "[${phrase}]${passed}")
 
     def spans(marks: Column) -> Column:
         def positions(bracket: str, brackets_before: int) -> Column:
@@ -53,6 +54,15 @@ def phrase_spans(tags: ColumnOrName, grammar: str = NOUN_PHRASE) -> Column:
     return F.filter(bind(F.split(bracketed, ""), spans), lambda span: span["end"] > span["start"])
 
 
+def _hopeless(pattern: str) -> str:
+    """What may be passed over at once where the pattern has just failed, instead of being tried tag by tag.
+
+    Unless it counts or repeats groups, a pattern cannot tell how long a run of one tag is beyond its own length.
+    Having failed in such a run, it fails until that much of the run is left.
+    """
+    return "(?!)" if re.search(r"\)[*+]|\{|\(\?<", pattern) else rf"(?<tag>[^-])\k<tag>*(?=\k<tag>{{{len(pattern)}}})"
+
+
 def iob_spans(tags: ColumnOrName) -> Column:
     """Merge ``B-X`` and ``I-X`` tags into labelled spans. An ``I-X`` that continues nothing starts one."""
 

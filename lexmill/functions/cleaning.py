@@ -101,7 +101,16 @@ def mask_numbers(text: ColumnOrName) -> Column:
 
 def strip_markup(text: ColumnOrName) -> Column:
     """Turn each ``<...>`` that lies within one line into a space."""
-    return F.regexp_replace(text, r"<[^\n][^>\n]*+>", " ")
+    opening = r"<[^\n][^>\n]*+"
+    return _replace_after(text, rf"[^<]++|{opening}(?!>)|<(?![^\n])", f"{opening}>", " ")
+
+
+def _replace_after(text: ColumnOrName, passed_over: str, pattern: str, replacement: str) -> Column:
+    """Replace matches in linear time, given a pattern for the stretches in which none can start.
+
+    A plain search would read such a stretch again from each of its characters. The pattern's groups count from 2.
+    """
+    return F.regexp_replace(text, rf"\G((?:{passed_over})*+){pattern}", f"$1{replacement}")
 
 
 def drop_picture_links(text: ColumnOrName) -> Column:
@@ -112,7 +121,9 @@ def drop_picture_links(text: ColumnOrName) -> Column:
 def shorten_urls(text: ColumnOrName) -> Column:
     """Reduce a URL's start to the name before its first dot: ``http://example.com`` gives ``example``."""
     up_to_a_word = f"(?:|.*?(?!{WORD_CHARACTER}).)"
-    return F.regexp_replace(text, rf"https?{up_to_a_word}({WORD_CHARACTER}++)\.{WORD_CHARACTER}+(?:/{SPACE})?", "$1")
+    rest_of_a_line_without_url = rf"(?!https?{up_to_a_word}{WORD_CHARACTER}++\.{WORD_CHARACTER})http.*+"
+    url = rf"https?{up_to_a_word}({WORD_CHARACTER}++)\.{WORD_CHARACTER}+(?:/{SPACE})?"
+    return _replace_after(text, f"[^h]++|h(?!ttp)|{rest_of_a_line_without_url}", url, "$2")
 
 
 def rewrite_in_turn(text: ColumnOrName, rules: Mapping[str, str]) -> Column:

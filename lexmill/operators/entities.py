@@ -13,6 +13,9 @@ from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_rows
 from lexmill.plans.staging import stage
 
+_NAMES_PER_BLOCK = 64
+_BLOCKS_PER_TASK = 500_000
+
 
 def match_gazetteer(lines: DataFrame, ids: Sequence[str], tokens: str, gazetteer: DataFrame) -> DataFrame:
     """The lines that hold names, each with its leftmost-longest ``mentions``.
@@ -67,11 +70,16 @@ def co_mentions(mentions: DataFrame, document: str) -> DataFrame:
     """The edges of the co-mention graph, with the lines and the documents that hold both names.
 
     Every pair within a line is an edge of the result, so none is made in vain. Lines of a document
-    that hold the same names are merged before they are expanded.
+    that hold the same names are merged before they are expanded. A line with many names is cut into
+    blocks of first names, which go to different tasks.
     """
     names = F.col("names")
     groups = mentions.groupBy(document, F.sort_array(F.array_distinct("mentions.name")).alias("names")).count()
-    firsts = groups.select(document, "count", names, F.posexplode(F.slice(names, 1, F.array_size(names) - 1)))
+    starts = F.sequence(F.lit(1), F.array_size(names) - 1, F.lit(_NAMES_PER_BLOCK))
+    blocks = groups.where(F.array_size(names) > 1).withColumn("start", F.explode(starts))
+    blocks = stage(blocks.withColumn("names", F.slice(names, F.col("start"), F.array_size(names))))
+    spread = blocks.spread(document, "names", rows_per_task=_BLOCKS_PER_TASK)
+    firsts = spread.select(document, "count", names, F.posexplode(F.slice(names, 1, _NAMES_PER_BLOCK)))
     later = F.slice(names, F.col("pos") + 2, F.array_size(names))
     edges = firsts.select(document, "count", F.col("col").alias("entity_a"), F.explode(later).alias("entity_b"))
     return edges.groupBy("entity_a", "entity_b").agg(

@@ -23,6 +23,7 @@ from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import stage
 
 _GROUPS_PER_TASK = 100_000
+_TERMS_PER_SALT = 128
 
 
 def extract_keywords(
@@ -52,13 +53,14 @@ def extract_keywords(
 def _term_groups(documents: DataFrame, text: str, stop_words: Collection[str], frequent_share: float) -> DataFrame:
     """One row per set of ``sentences`` and the ``terms`` found in exactly those."""
     distinct_terms = without(F.array_distinct(tokenize(F.lower("sentence"), LONG_LETTER_RUNS)), stop_words)
+    sentence = F.struct("sentence_no", F.ceil(F.col("size") / _TERMS_PER_SALT).alias("salts"))
     terms = (
         documents.select("id", F.posexplode(tokenize(text, "[^.!?]+")).alias("sentence_no", "sentence"))
         .select("id", "sentence_no", distinct_terms.alias("terms"))
         .select("id", "sentence_no", F.array_size("terms").alias("size"), F.explode_outer("terms").alias("term"))
         .where(F.isnotnull("term"))
         .groupBy("id", "term")
-        .agg(F.sort_array(F.collect_list("sentence_no")).alias("sentences"), F.sum("size").alias("n"))
+        .agg(F.sort_array(F.collect_list(sentence)).alias("sentences"), F.sum("size").alias("n"))
         .withColumn("df", F.array_size("sentences"))
     )
     # A document is one row, which bounds these windows over its distinct terms.
@@ -82,11 +84,18 @@ def _term_groups(documents: DataFrame, text: str, stop_words: Collection[str], f
 
 
 def _observed_sums(groups: DataFrame) -> DataFrame:
-    """Per group, over the frequent terms ``g``: ``shared = sum(f)`` and ``squares = sum(f^2 / n(g))``."""
-    sentence = F.explode("sentences").alias("sentence_no")
+    """Per group, over the frequent terms ``g``: ``shared = sum(f)`` and ``squares = sum(f^2 / n(g))``.
+
+    The groups of a long sentence are dealt over several salts, and its frequent terms are copied to each.
+    """
+    sentence, keys = F.inline("sentences"), ["id", "sentence_no", "salt"]
     with_frequent = groups.where(F.col("n_frequent") > 0)
     partners = with_frequent.select("id", sentence, F.col("group").alias("partner"), "n", "n_frequent")
-    pairs = groups.select("id", "group", sentence).join(partners, ["id", "sentence_no"])
+    copied = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    dealt = groups.select("id", "group", sentence).withColumn("salt", F.col("group") % F.col("salts"))
+    # A stated number of tasks keeps Spark from merging them again for the small size of their input.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys)
     together = pairs.groupBy("id", "group", "partner", "n", "n_frequent").agg(F.count("*").alias("f"))
     shared = F.col("n_frequent") * F.col("f")
     return together.groupBy("id", "group").agg(

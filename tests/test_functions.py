@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from functools import partial
 
 import pytest
@@ -24,7 +25,7 @@ def apply(spark, function, values, data_type="string"):
 
 
 CLEANING_CASES = {
-    "plain": (presets.plain_words, "Wow, we_2 can. Isn't that \"great\"!?", "wow we_2 can isnt that great"),
+    "plain": (presets.plain_words, "Gate_7: Ann's \"late\" again?!", "gate_7 anns late again"),
     "markup": (cleaning.strip_markup, "a<br />b < c\n> d", "a b < c\n> d"),
     "fold": (cleaning.fold_ascii, "é ß ﬁ", "e  fi"),
     "strip": (cleaning.strip, "  a \t b\n　", "a \t b"),
@@ -40,9 +41,9 @@ CLEANING_CASES = {
     "longest": (partial(cleaning.rewrite_once, rules={"c+": "$1", "c++": "\\"}, longest_first=True), "c++", "\\"),
     "no rules": (partial(cleaning.rewrite_once, rules={}), "ab", "ab"),
     "social": (
-        partial(presets.social, stop_words=["där", "hur", "du"]),
-        "Hej där  borta. Hur mår du? http:/example.com pic.made_up",
-        "hej borta mår example",
+        partial(presets.social, stop_words=["är", "och", "på"]),
+        "Tåget är  sent. Och kallt på perrongen! http:/example.com pic.made_up",
+        "tåget sent kallt perrongen example",
     ),
     "spaced": (partial(presets.spaced, rules=RULES), PRICE, "I can ' t pay # # # for color TVs !"),
     "stripped": (partial(presets.stripped, rules=RULES), PRICE, "I can not pay for color TVs"),
@@ -158,3 +159,26 @@ def test_random_draws_have_the_right_moments(spark):
     )
     moments = draws.agg(F.avg("u"), F.corr("u", "v"), F.avg("z"), F.stddev("z"), F.kurtosis("z")).first()
     assert list(moments) == pytest.approx([0.5, 0, 0, 1, 0], abs=0.05)
+
+
+@pytest.mark.parametrize("function, stretch", [(cleaning.strip_markup, "<"), (cleaning.shorten_urls, "http ")])
+def test_a_million_hopeless_characters_take_seconds(spark, function, stretch):
+    hopeless, started = stretch * (1_000_000 // len(stretch)), time.monotonic()
+    cleaned, last_line = apply(spark, function, [f"{hopeless}\n<b>http://a.b"])[0].split("\n")
+    assert cleaned == hopeless and last_line in (" http://a.b", "<b>a")
+    assert time.monotonic() - started < 30
+
+
+def test_a_million_adjectives_without_a_noun_take_seconds(spark):
+    tags, started = F.concat(F.array_repeat(F.lit("JJ"), 1_000_000), F.lit(["DT", "JJ", "NN"])), time.monotonic()
+    assert spark.range(1).select(annotations.phrase_spans(tags)).first()[0] == [(1_000_000, 1_000_003)]
+    assert time.monotonic() - started < 30
+
+
+@pytest.mark.parametrize("grammar", ["<D>?<J>*<N>", "<J><J>?<N>+", "<J>+<D>|<J><J><N>", "(<J><J>)+<N>", "<J>{20}<N>"])
+def test_passing_over_long_runs_loses_no_phrase(spark, grammar):
+    draw = random.Random(0)
+    texts = ["".join(draw.choice("DJJNX") * draw.choice([1, 1, 2, 21, 40]) for _ in range(6)) for _ in range(300)]
+    found = apply(spark, lambda tags: annotations.phrase_spans(tags, grammar), map(list, texts), "array<string>")
+    matches = [re.finditer(re.sub("[<>]", "", grammar), text) for text in texts]
+    assert found == [[{"start": match.start(), "end": match.end()} for match in some] for some in matches]
