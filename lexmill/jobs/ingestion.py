@@ -1,7 +1,5 @@
 """Jobs that turn raw files into tables, and tables into files for other tools."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +61,7 @@ def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir:
     table = MergeTable(
         spark, table_dir or scratch_path(spark, "questions"), initial.schema, ["qid"], keep_latest, initial
     )
-    table.add(changes, uuid.uuid4().hex)
+    table.add(changes)
     return table.read().select(*TRAIN_SCHEMA.names, F.col("path").alias("source_path"))
 
 

@@ -1,38 +1,86 @@
-"""Raw text files as tables."""
+"""Raw text files as tables.
+
+Spark's own readers pass over empty files and names that start with a dot or an underscore, and they list a tree in
+one place. So folders of whole files are listed and read inside tasks, through Arrow's file systems.
+"""
+
+import posixpath
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexmill.functions.expressions import ColumnOrName
+from lexmill.plans.arrays import from_rows
 from lexmill.plans.ranking import number_rows
+from lexmill.plans.staging import Measured, measure, stage
 from lexmill.sources.folders import StoragePath
 
+_FOLDERS_PER_TASK = 100
+_FILES_PER_TASK = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.int64()})
+_PART = pa.schema({"path": pa.string(), "modified_at": pa.int64(), "part_no": pa.int32(), "content": pa.binary()})
+
+Cutter = Callable[[pa.NativeFile], Iterable[bytes]]
+
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """Every UTF-8 file under ``root`` as ``path`` (relative to the root), ``modified_at`` and ``content``.
 
-    Like every Spark reader it passes over names that start with a dot or an underscore.
+    Any name counts, and so does an empty file. Only Hadoop's checksum ``.x.crc`` beside a file ``x`` is passed over.
     """
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    root_length = len(StoragePath(spark, root).absolute().rstrip("/"))
-    filled = files.select(
-        _relative("_metadata.file_path", root_length).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.make_valid_utf8("value").alias("content"),
-    )
-    # Spark lists empty files but gives no row for them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    with_bytes = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    empty = listed.select(_relative("uri", root_length).alias("path")).join(
-        with_bytes.select(_relative("_metadata.file_path", root_length).alias("path")), "path", "anti"
+    return read_file_parts(spark, root, lambda file: [file.read()]).drop("part_no")
+
+
+def read_file_parts(spark: SparkSession, root: str, cut: Cutter) -> DataFrame:
+    """Like ``read_whole_files``, with a row and a ``part_no`` for each part that ``cut`` reads from an open file."""
+    uri = re.sub("^s3[an]:", "s3:", StoragePath(spark, root).uri())
+    files = _list_tree(spark, uri).spread("path", rows_per_task=_FILES_PER_TASK)
+    parts = files.mapInArrow(partial(_read, uri, cut), from_arrow_schema(_PART))
+    return parts.withColumns(
+        {"modified_at": F.timestamp_micros("modified_at"), "content": F.make_valid_utf8(parts.content.cast("string"))}
     )
-    return filled.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 
-def _relative(uri: ColumnOrName, root_length: int) -> Column:
-    path = F.regexp_replace(uri, r"^[^/:]+:(//[^/]*)?", "")
-    return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(root_length + 2))
+def _list_tree(spark: SparkSession, uri: str) -> Measured:
+    """The files of a tree, found level by level with many folders at a time."""
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        levels.append(stage(folders.mapInArrow(partial(_list, uri), from_arrow_schema(_ENTRY))))
+        folders = levels[-1].where(F.col("is_folder")).spread("path", rows_per_task=_FOLDERS_PER_TASK)
+    return measure(reduce(DataFrame.union, (level.frame for level in levels)).where(~F.col("is_folder")))
+
+
+def _list(uri: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for folder in (path for batch in folders for path in batch["path"].to_pylist()):
+        found = system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+        checksums = {f".{entry.base_name}.crc" for entry in found}
+        entries = [
+            (posixpath.join(folder, entry.base_name), not entry.is_file, (entry.mtime_ns or 0) // 1000)
+            for entry in found
+            if entry.type in (fs.FileType.File, fs.FileType.Directory) and entry.base_name not in checksums
+        ]
+        yield from_rows(entries, _ENTRY)
+
+
+def _read(uri: str, cut: Cutter, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    parts, size = [], 0
+    for entry in (entry for batch in files for entry in batch.to_pylist()):
+        with system.open_input_stream(posixpath.join(root, entry["path"])) as file:
+            for number, content in enumerate(cut(file)):
+                parts.append((entry["path"], entry["modified_at"], number, content))
+                size += len(content)
+                if size >= _BYTES_PER_BATCH:
+                    yield from_rows(parts, _PART)
+                    parts, size = [], 0
+    yield from_rows(parts, _PART)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,12 +26,19 @@ class StoragePath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def absolute(self) -> str:
-        """The path from the root of its file system, without scheme and host."""
-        return self._file_system.makeQualified(self._path).toUri().getPath()
+    def uri(self) -> str:
+        """The full address, with scheme and host."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
-    def touch(self) -> None:
-        self._file_system.create(self._path, False).close()
+    def create(self, text: str = "") -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
 
 class Version(NamedTuple):
@@ -51,6 +58,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_number = None
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -67,8 +75,10 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, label: str) -> Iterator[str]:
         """Give an unused path to write to, and commit it if the block ends without an error."""
-        prefixes = (name.partition("-")[0] for name in StoragePath(self.spark, self.path).names())
-        number = 1 + max((int(prefix) for prefix in prefixes if prefix.isdecimal()), default=0)
-        name = f"{number:08d}-{label}"
+        if self._last_number is None:
+            prefixes = (name.partition("-")[0] for name in StoragePath(self.spark, self.path).names())
+            self._last_number = max((int(prefix) for prefix in prefixes if prefix.isdecimal()), default=0)
+        self._last_number += 1
+        name = f"{self._last_number:08d}-{label}"
         yield f"{self.path}/{name}"
-        StoragePath(self.spark, f"{self.path}/{self._MARKERS}/{name}").touch()
+        StoragePath(self.spark, f"{self.path}/{self._MARKERS}/{name}").create()

@@ -1,82 +1,137 @@
-"""A stored Parquet table that takes upserts."""
+"""Stored Parquet tables that take batches of new rows or of upserts, for one writer at a time.
 
+Each write is a version of a ``VersionedFolder``, so one that is stopped has no effect and can be repeated. Batches
+are numbered upwards, and a table ignores a number that it has passed.
+"""
+
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexmill.plans.lookups import lookup
 from lexmill.plans.staging import measure
-from lexmill.sources.folders import Version, VersionedFolder
-
-_SNAPSHOT = "snapshot"
+from lexmill.sources.folders import StoragePath, VersionedFolder
 
+_MANIFEST = "_manifest.json"
 
-@dataclass(frozen=True)
-class MergeTable:
-    """A snapshot plus the batches of changes that came after it.
 
-    ``merge`` reduces rows to one per key, whatever their order and grouping. Adding a batch writes only
-    that batch, and reading shuffles only the keys that changed. Each write is a version of a
-    ``VersionedFolder``, so one that is stopped has no effect and can be repeated. A new table starts
-    from the rows in ``initial``, which are stored with the first batch.
-    """
+class Run(NamedTuple):
+    """A folder, relative to the table, that holds at most one row per key of one bucket."""
 
-    spark: SparkSession
     path: str
-    schema: StructType
-    keys: Sequence[str]
-    merge: Callable[[DataFrame], DataFrame]
-    initial: DataFrame | None = None
-    compact_every: int = 50
+    bytes: int
 
-    @property
-    def folder(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.path)
 
-    def holds(self, batch: str) -> bool:
-        return any(version.label == f"batch-{batch}" for version in self.folder.versions())
+class AppendTable:
+    """A table that only grows. Nothing that it has written is ever written again."""
 
-    def add(self, changes: DataFrame, batch: str) -> None:
-        """Store a batch of changes, unless a batch of that name is stored already."""
-        if not self.holds(batch):
-            self._write(f"batch-{batch}", self.merge(changes))
-        stored, batches = self._live_versions()
-        if len(batches) >= self.compact_every or (not stored and self.initial is not None):
-            self.compact()
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.schema, self.folder = spark, schema, VersionedFolder(spark, path)
+        self.last_batch = max((int(version.label.rpartition("-")[2]) for version in self.folder.versions()), default=-1)
 
-    def compact(self) -> None:
-        """Fold all batches into a new snapshot."""
-        self._write(_SNAPSHOT, self.read())
+    def holds(self, batch: int) -> bool:
+        return batch <= self.last_batch
+
+    def add(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Store a batch, by default under the next number."""
+        batch = self.last_batch + 1 if batch is None else batch
+        if not self.holds(batch):
+            self._store(changes, f"batch-{batch}")
+            self.last_batch = batch
 
     def read(self) -> DataFrame:
-        """The current table, with one row per key."""
-        stored, batches = self._live_versions()
-        snapshot = self._read(stored) if stored else self.initial
-        if snapshot is None:
-            return self.merge(self._read(batches)).select(self.schema.names)
-        if not batches:
-            return snapshot
-        changes = self._read(batches)
-        changed_keys = measure(changes.select(*self.keys))
-        untouched, touched = (lookup(snapshot, changed_keys, self.keys, how) for how in ("anti", "semi"))
-        return untouched.unionByName(self.merge(touched.unionByName(changes)))
-
-    def superseded(self) -> list[str]:
-        """The paths that the latest snapshot replaces. A retention job may delete them."""
-        live = [version for versions in self._live_versions() for version in versions]
-        return [version.path for version in self.folder.versions() if version not in live]
-
-    def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        versions = self.folder.versions()
-        after = max((index + 1 for index, version in enumerate(versions) if version.label == _SNAPSHOT), default=0)
-        return versions[:after][-1:], versions[after:]
+        """The current table."""
+        return self.spark.read.schema(self.schema).parquet(*(version.path for version in self.folder.versions()))
+
+    def _store(self, changes: DataFrame, label: str) -> None:
+        with self.folder.new_version(label) as path:
+            changes.write.parquet(path)
+
+
+class MergeTable(AppendTable):
+    """A table with one row per key, kept in hash buckets as runs of decreasing size.
+
+    ``merge`` reduces rows to one per key, whatever their order and grouping. A batch adds one run to each bucket that
+    it touches. A run is rewritten only once at least ``min_runs`` newer ones hold ``merge_share`` of its bytes, so a
+    row is rewritten a logarithmic number of times. Every version has a manifest of the runs that are then in use.
+    A new table starts from the rows in ``initial``, which are stored with the first batch, and has ``buckets`` for
+    life.
+    """
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        initial: DataFrame | None = None,
+        *,
+        buckets: int = 8,
+        merge_share: float = 0.5,
+        min_runs: int = 8,
+    ):
+        super().__init__(spark, path, schema)
+        self.keys, self.merge, self.initial = keys, merge, initial
+        self.merge_share, self.min_runs = merge_share, min_runs
+        self._runs = self._stored_runs() or [[] for _ in range(buckets)]
 
-    def _write(self, label: str, rows: DataFrame) -> None:
+    def read(self) -> DataFrame:
+        """The current table. Only the keys that changed after their bucket's oldest run are merged."""
+        runs = self._stored_runs()
+        if not runs and self.initial is not None:
+            return self.initial
+        oldest, newer = self._read([run for own in runs for run in own[:1]]), [run for own in runs for run in own[1:]]
+        if not newer:
+            return oldest
+        changed_keys = measure(self._read(newer).select(*self.keys))
+        untouched, touched = (lookup(oldest, changed_keys, self.keys, how) for how in ("anti", "semi"))
+        return untouched.unionByName(self.merge(touched.unionByName(self._read(newer)))).select(self.schema.names)
+
+    def paths_in_use(self) -> list[str]:
+        """The folders that hold the current table. A retention job may delete all other ``bucket=`` folders."""
+        return [f"{self.folder.path}/{run.path}" for own in self._stored_runs() for run in own]
+
+    def _store(self, changes: DataFrame, label: str) -> None:
+        runs = [list(own) for own in self._runs]
         with self.folder.new_version(label) as path:
-            rows.write.parquet(path)
+            if self.last_batch < 0 and self.initial is not None:
+                self._write(self.initial, f"{path}/initial", runs)
+            self._write(self.merge(changes), f"{path}/changes", runs)
+            due = []
+            for own in runs:
+                first = self._first_due(own)
+                due += own[first:]
+                del own[first:]
+            if due:
+                self._write(self.merge(self._read(due)), f"{path}/merged", runs)
+            StoragePath(self.spark, f"{path}/{_MANIFEST}").create(json.dumps(runs))
+        self._runs = runs
+
+    def _first_due(self, runs: list[Run]) -> int:
+        """Where the runs start that are to become one; at their end if there are none."""
+        for index, run in enumerate(runs[: -self.min_runs]):
+            if sum(newer.bytes for newer in runs[index + 1 :]) >= self.merge_share * run.bytes:
+                return index
+        return len(runs)
+
+    def _write(self, rows: DataFrame, path: str, runs: list[list[Run]]) -> None:
+        """Write rows by bucket, and note the new run of every bucket that got some."""
+        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(len(runs))))
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        for name in StoragePath(self.spark, path).names():
+            if name.startswith("bucket="):
+                size, relative = StoragePath(self.spark, f"{path}/{name}").size(), path[len(self.folder.path) + 1 :]
+                runs[int(name.removeprefix("bucket="))].append(Run(f"{relative}/{name}", size))
+
+    def _stored_runs(self) -> list[list[Run]]:
+        versions = self.folder.versions()
+        manifest = StoragePath(self.spark, f"{versions[-1].path}/{_MANIFEST}").text() if versions else "[]"
+        return [[Run(*run) for run in own] for own in json.loads(manifest)]
+
+    def _read(self, runs: list[Run]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{run.path}" for run in runs))

@@ -1,19 +1,25 @@
 """Question deliveries: CSV files under ``train/`` with a target and under ``test/`` without.
 
-Deliveries are taken as whole files, because a quoted field may span lines, and because merging needs
-each record's place in its file. Spark's CSV reader gives neither that nor the reason for a bad record.
+Merging needs each record's place in its file, and Spark's CSV reader gives neither that nor the reason for
+a bad record. So records are parsed from whole texts, and a large file is first cut, between records, into parts.
 """
 
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from lexmill.sources.files import read_whole_files
+from lexmill.sources.files import read_file_parts
 from lexmill.sources.folders import StoragePath
 
 TEST_SCHEMA = StructType([StructField("qid", StringType()), StructField("question_text", StringType())])
 TRAIN_SCHEMA = StructType([*TEST_SCHEMA, StructField("target", IntegerType())])
 
+_PART_BYTES = 8 * 2**20
+_RECORDS_PER_PART = 2**32
 _RECORD_END = r"(?:\r?\n|\z)"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?>{_QUOTED}(?=,|{_RECORD_END})|(?:[^,\r\n]++|\r(?!\n))*+)"
@@ -21,18 +27,32 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 
 
 def read_deliveries(spark: SparkSession, train_dir: str | None, test_dir: str | None = None) -> DataFrame:
-    """The files of a train folder and an optional test folder: ``path``, ``received_at``, ``content``."""
+    """The files of a train folder and an optional test one: ``path``, ``received_at``, ``part_no``, ``content``."""
     if not train_dir:
         raise ValueError("A folder of training files is required.")
 
     def read(folder: str, prefix: str) -> DataFrame:
         path = F.concat(F.lit(prefix), "path").alias("path")
-        return read_whole_files(spark, folder).select(path, F.col("modified_at").alias("received_at"), "content")
+        parts = read_file_parts(spark, folder, cut_between_records)
+        return parts.select(path, F.col("modified_at").alias("received_at"), "part_no", "content")
 
     train = read(train_dir, "train/")
     return train.unionByName(read(test_dir, "test/")) if test_dir else train
 
 
+def cut_between_records(file: BinaryIO, part_bytes: int = _PART_BYTES) -> Iterator[bytes]:
+    """Read a CSV file in parts that end at a line break outside quotes."""
+    rest = b""
+    while block := file.read(part_bytes):
+        data = np.frombuffer(rest + block, np.uint8)
+        quoted = np.logical_xor.accumulate(data == ord('"'))
+        end = np.flatnonzero((data == ord("\n")) & ~quoted).max(initial=-1) + 1 if len(block) == part_bytes else 0
+        part, rest = data[:end].tobytes(), data[end:].tobytes()
+        if part.strip(b"\r\n"):
+            yield part
+    yield rest
+
+
 def read_delivery_tree(spark: SparkSession, root: str) -> DataFrame:
     """The deliveries in ``root/train`` and, if it exists, ``root/test``."""
     test_dir = f"{root}/test"
@@ -42,8 +62,8 @@ def read_delivery_tree(spark: SparkSession, root: str) -> DataFrame:
 def delivered_records(files: DataFrame) -> DataFrame:
     """One row per record, with the file's other columns and the record's three fields.
 
-    ``record_no`` is its place in the file and ``record`` its raw text. ``reason`` says why it is
-    invalid, and is null for a valid record.
+    ``record_no`` rises with its place in the file, and ``record`` is its raw text. ``reason`` says why it
+    is invalid, and is null for a valid record.
     """
 
     def with_fields(record: Column) -> Column:
@@ -51,9 +71,11 @@ def delivered_records(files: DataFrame) -> DataFrame:
         return F.struct(record.alias("record"), F.transform(fields, _unquote).alias("fields"))
 
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    others = [name for name in files.columns if name != "content"]
+    others = [name for name in files.columns if name not in ("content", "part_no")]
+    part_no = F.col("part_no") if "part_no" in files.columns else F.lit(0)
     records = (
-        files.select(*others, F.posexplode(F.transform(lines, with_fields)).alias("record_no", "line"))
+        files.select("*", F.posexplode(F.transform(lines, with_fields)).alias("record_no", "line"))
+        .withColumn("record_no", part_no * _RECORDS_PER_PART + F.col("record_no"))
         .where(F.col("record_no") > 0)
         .select(*others, "record_no", "line.*")
         .withColumns({name: F.get("fields", index) for index, name in enumerate(TRAIN_SCHEMA.names)})

@@ -34,6 +34,9 @@ SCHEMAS = {
     "screenshots": "image_id bigint, width int, height int, words array<struct<x: int, y: int, word: string>>",
     "detector_cells": "image_id bigint, y int, x int, score float, d0 float, d1 float, d2 float, d3 float, angle float",
     "word_lists": "entry_no bigint, list_name string, term string, mapped string",
+    "tagger_weights": "weight_no bigint, feature string, term string, tag string, weight int",
+    "token_vectors": "token string, vector array<int>",
+    "entity_network": "unit_no bigint, layer string, tag string, bias int, weights array<int>",
     "documents": "doc_id bigint, text string, lang string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }

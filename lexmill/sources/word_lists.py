@@ -1,5 +1,7 @@
 """Dictionaries and rules that jobs take as parameters, from the table ``word_lists``."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ def word_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def rule_lists(spark: SparkSession, data_dir: str, *names: str) -> dict[str, dict[str, str]]:
     """Short lists by name, each as a mapping in entry order."""
     listed = read_table(spark, data_dir, "word_lists").where(F.col("list_name").isin(*names))
-    entries = listed.orderBy("entry_no").limit(MAX_RULES + 1).collect()
-    if len(entries) > MAX_RULES:
-        raise ValueError(f"The lists {', '.join(names)} hold more than {MAX_RULES} rules.")
+    entries = listed.orderBy("entry_no").limit(len(names) * MAX_RULES + 1).collect()
+    for name, size in Counter(entry.list_name for entry in entries).items():
+        if size > MAX_RULES:
+            raise ValueError(f"The list {name} holds more than {MAX_RULES} rules.")
     return {name: {entry.term: entry.mapped for entry in entries if entry.list_name == name} for name in names}
 
 

@@ -1,4 +1,4 @@
-"""What every stream here shares: a folder of arriving Parquet files feeds a ``MergeTable`` exactly once."""
+"""What every stream here shares: a folder of arriving Parquet files feeds a stored table exactly once."""
 
 from typing import ClassVar
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lexmill.sources.merge_table import MergeTable
+from lexmill.sources.merge_table import AppendTable, MergeTable
 from lexmill.sources.tables import SCHEMAS
 
 
@@ -15,16 +15,16 @@ class StreamedTable:
 
     After a stop, Spark replays the unfinished batch under the same id, and the table ignores an id
     that it already holds. The stream's checkpoint lies inside the table's folder, so the two cannot
-    get out of step.
+    get out of step. A table without ``keys`` is only appended to.
     """
 
     source: ClassVar[str]
     schema: ClassVar[str]
-    keys: ClassVar[tuple[str, ...]]
+    keys: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = MergeTable(spark, path, StructType.fromDDL(self.schema), self.keys, self.merge)
+        self.spark, place = spark, (spark, path, StructType.fromDDL(self.schema))
+        self.table = MergeTable(*place, self.keys, self.merge) if self.keys else AppendTable(*place)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Work on the stream itself, for steps that keep state across batches."""
@@ -48,7 +48,7 @@ class StreamedTable:
         writer = (
             self.prepare(reader.parquet(folder))
             .writeStream.foreachBatch(self._store)
-            .option("checkpointLocation", f"{self.table.path}/_checkpoint")
+            .option("checkpointLocation", f"{self.table.folder.path}/_checkpoint")
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
@@ -58,8 +58,8 @@ class StreamedTable:
         return self.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.holds(str(batch_id)):
+        if self.table.holds(batch_id):
             # The stream's own state advances only when the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.add(self.changes(batch), str(batch_id))
+            self.table.add(self.changes(batch), batch_id)

@@ -16,11 +16,10 @@ _EVERY_DOCUMENT = ""
 
 
 class QuestionPredictions(StreamedTable):
-    """One prediction per arriving question, from a model that is loaded once."""
+    """One prediction per arriving question, from a model that is loaded once. They are only appended."""
 
     source = "questions"
     schema = "qid string, probability double, prediction int"
-    keys = ("qid",)
 
     def __init__(self, spark: SparkSession, path: str, model: TermWeightModel | ExternalModel):
         super().__init__(spark, path)
@@ -29,10 +28,6 @@ class QuestionPredictions(StreamedTable):
     def changes(self, batch: DataFrame) -> DataFrame:
         return self.model.score(batch, ["qid"], "question_text").withColumn("prediction", decide("probability"))
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """A question arrives once, so predictions are only ever appended."""
-        return rows
-
 
 class DocumentFrequencies(StreamedTable):
     """A vocabulary with occurrences and document frequencies. The IDF is derived on reading."""

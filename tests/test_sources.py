@@ -2,13 +2,16 @@
 
 import csv
 import io
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from lexmill.jobs import ingestion
+from lexmill.sources.files import read_file_parts
 from lexmill.sources.folders import VersionedFolder
 from lexmill.sources.label_lines import read_label_lines
+from lexmill.sources.questions import cut_between_records, delivered_records
 from lexmill.sources.tables import read_table
 from tests.support import assert_same_rows, read, rows, with_tables, written
 
@@ -72,7 +75,7 @@ def test_deliveries_merge_in_any_order_and_after_a_stop(spark, edge_dir, tmp_pat
     for name, delivered in {"late": files[1::2], "early": files[::2], "again": files[:2]}.items():
         data_dir = with_tables(edge_dir, tmp_path / name, question_files=delivered)
         merged = ingestion.upsert_question_deliveries(spark, data_dir, table_dir=str(table_dir))
-        with pytest.raises(InterruptedError), VersionedFolder(spark, str(table_dir)).new_version("snapshot") as path:
+        with pytest.raises(InterruptedError), VersionedFolder(spark, str(table_dir)).new_version("batch-9") as path:
             merged.limit(1).write.parquet(path)
             raise InterruptedError
     assert_same_rows(merged, merged_questions(edge_dir))
@@ -88,6 +91,27 @@ def test_review_tree_equals_its_table_with_empty_files_and_odd_names(spark, edge
     } == {"split=train", "split=test"}
 
 
+def test_every_file_of_a_folder_is_a_review_whatever_its_name(spark, tmp_path):
+    files = {"a.txt": "plain", "_b.txt": "underscore", ".c.txt": "dot", "empty": ""}
+    folder = tmp_path / "review_files/train/pos"
+    folder.mkdir(parents=True)
+    for name, content in (files | {".a.txt.crc": "checksum"}).items():
+        (folder / name).write_text(content)
+    expected = [(f"train/pos/{name}", "train", 1, content) for name, content in files.items()]
+    assert_same_rows(ingestion.load_review_folders(spark, str(tmp_path)), expected)
+
+
+def test_a_large_delivery_is_read_in_parts(spark, tmp_path):
+    records = [(f"q{number}", f'line\n"{number}",\r\né' * (number % 9), number % 2) for number in range(200)]
+    (tmp_path / "train").mkdir()
+    with (tmp_path / "train/large.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("qid", "question_text", "target"), *records])
+    parts = read_file_parts(spark, str(tmp_path), partial(cut_between_records, part_bytes=64))
+    assert parts.count() > 100
+    parsed = delivered_records(parts).orderBy("record_no").fillna("")
+    assert rows(parsed.select("qid", "question_text", "target")) == records
+
+
 def test_text_files_are_numbered_in_path_order(spark, edge_dir, tmp_path):
     files = sorted(read(edge_dir, "text_files"), key=lambda file: file["path"])
     loaded = read_table(spark, unpack(edge_dir, "text_files", tmp_path), "text_files")

@@ -4,7 +4,7 @@ import math
 import random
 import re
 from collections import Counter
-from pathlib import Path
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +62,8 @@ def test_each_question_is_scored_once(spark, edge_dir, tmp_path, deliver):
     TermWeightModel.from_word_list(word_list(spark, edge_dir, "term_weights")).save(str(tmp_path / "model"))
     streamed = deliver(streams.score_arriving_questions, "questions", saved_model=str(tmp_path / "model"))
     assert_same_rows(streamed, rows(batch_score_questions(spark, edge_dir)))
+    ever_written = (pq.read_metadata(path).num_rows for path in (tmp_path / "table").rglob("part-*.parquet"))
+    assert sum(ever_written) == streamed.count()
 
 
 def test_document_frequencies(edge_dir, deliver):
@@ -75,17 +77,36 @@ def test_document_frequencies(edge_dir, deliver):
     assert_same_rows(deliver(streams.count_arriving_terms, "review_files"), expected)
 
 
-def test_compaction_changes_nothing_and_remembers_old_batches(spark, tmp_path):
-    def ones(count):
-        return spark.range(count).withColumn("n", F.lit(1).cast("long"))
+@pytest.fixture
+def counters(spark, tmp_path):
+    """A function that opens a table of counts, and one that makes a batch with a 1 for each given key."""
+
+    def ones(first: int, stop: int):
+        return spark.range(first, stop).withColumn("n", F.lit(1).cast("long"))
 
     def add_up(versions):
         return versions.groupBy("id").agg(F.sum("n").alias("n"))
 
-    assert MergeTable(spark, str(tmp_path), ones(0).schema, ["id"], add_up).read().isEmpty()
-    table = MergeTable(spark, str(tmp_path), ones(0).schema, ["id"], add_up, initial=ones(5), compact_every=2)
+    return partial(MergeTable, spark, str(tmp_path), ones(0, 0).schema, ["id"], add_up, min_runs=2), ones
+
+
+def test_merging_runs_changes_nothing_and_remembers_old_batches(counters):
+    table, ones = counters
+    assert table().read().isEmpty()
     for batch in (1, 2, 3, 1, 4, 4):
-        table.add(ones(batch), str(batch))
-    assert_same_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
-    superseded = [Path(path).name.partition("-")[2] for path in table.superseded()]
-    assert superseded == ["batch-1", "snapshot", "batch-2", "batch-3"]
+        table(ones(0, 5)).add(ones(0, batch), batch)
+    assert_same_rows(table().read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
+
+
+def test_small_batches_rewrite_neither_other_buckets_nor_large_runs(counters):
+    open_table, ones = counters
+    table = open_table(buckets=4)
+    table.add(ones(0, 40_000))
+    large_runs = set(table.paths_in_use())
+    for _ in range(5):
+        table.add(ones(0, 1))
+    assert large_runs < set(table.paths_in_use()) and len(table.paths_in_use()) == 5
+    for _ in range(2):
+        table.add(ones(0, 15_000))
+    assert not large_runs & set(table.paths_in_use())
+    assert_same_rows(table.read().groupBy("n").count(), [(8, 1), (3, 14_999), (1, 25_000)])
