@@ -32,9 +32,9 @@ def normal(seed: int, *keys: ColumnOrName) -> Column:
     return radius * F.cos(2 * math.pi * uniform(seed, *keys, F.lit(1)))
 
 
-def uniform_at_step(keys: np.ndarray, step: int) -> np.ndarray:
+def uniform_at_step(keys: np.ndarray, step: int | np.ndarray) -> np.ndarray:
     """Inside a task: draw number ``step``, from 0 up to 1, of each ``random_key``'s own stream."""
-    state = keys.astype(np.uint64) + np.uint64(_INCREMENT * (step + 1) % 2**64)
+    state = keys.astype(np.uint64) + np.atleast_1d(step + 1).astype(np.uint64) * np.uint64(_INCREMENT)
     state = (state ^ (state >> 30)) * np.uint64(_FIRST_MIX)
     state = (state ^ (state >> 27)) * np.uint64(_SECOND_MIX)
     return ((state ^ (state >> 31)) >> 11) / 2.0**53

@@ -1,10 +1,13 @@
-"""Jobs that train count-based language models and use them to score, predict and generate text."""
+"""Jobs that train count-based language models and use them to score, predict and generate text.
+
+A job that is given a ``saved_model`` counts nothing, and takes its order from that model.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.jobs import inputs
-from lexmill.operators import kneser_ney
+from lexmill.operators import kneser_ney, trigram_model
 from lexmill.operators.generation import Sampler
 from lexmill.operators.language_models import (
     CHARACTER,
@@ -12,11 +15,14 @@ from lexmill.operators.language_models import (
     BackoffModel,
     Unit,
     count_transitions,
+    load_transitions,
     next_symbols,
     with_probabilities,
 )
+from lexmill.operators.splits import part, split_in_order
+from lexmill.operators.trigram_model import TrigramModel
 from lexmill.sources.outputs import job_output
-from lexmill.sources.tables import read_corpus
+from lexmill.sources.tables import read_corpus, read_table
 
 
 def char_language_model(
@@ -37,28 +43,75 @@ def word_language_model(
         return output.table("model", model.withColumnRenamed("next", "next_word"))
 
 
-def next_character_lookup(spark: SparkSession, data_dir: str, *, order: int = 4) -> DataFrame:
+def next_character_lookup(
+    spark: SparkSession, data_dir: str, *, order: int = 4, saved_model: str | None = None
+) -> DataFrame:
     """Give every prompt the distribution of the character that comes next."""
+    transitions, order = _model(spark, data_dir, CHARACTER, order, saved_model)
     history = CHARACTER.history(CHARACTER.symbols("prompt"), order)
-    prompts = _prompts(spark, data_dir).select("prompt_id", history.alias("history"))
-    successors = next_symbols(prompts, _transitions(spark, data_dir, CHARACTER, order))
+    successors = next_symbols(_prompts(spark, data_dir).select("prompt_id", history.alias("history")), transitions)
     return successors.select("prompt_id", "history", F.col("next").alias("next_char"), "probability")
 
 
 def generate_characters(
-    spark: SparkSession, data_dir: str, *, order: int = 4, length: int = 1000, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order: int = 4,
+    length: int = 1000,
+    seed: int = 0,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Continue every prompt, at its own temperature, with characters sampled from a model of the text files."""
-    transitions, prompts = _transitions(spark, data_dir, CHARACTER, order), _prompts(spark, data_dir)
-    return Sampler(CHARACTER, order, length, seed).generate(
-        transitions, prompts, "prompt_id", "prompt", F.col("temperature")
-    )
+    transitions, order = _model(spark, data_dir, CHARACTER, order, saved_model)
+    sampler = Sampler(CHARACTER, order, length, seed)
+    return sampler.generate(transitions, _prompts(spark, data_dir), "prompt_id", "prompt", F.col("temperature"))
+
+
+def generate_words(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order: int = 2,
+    length: int = 25,
+    seed: int = 0,
+    saved_model: str | None = None,
+) -> DataFrame:
+    """Continue every prompt with words sampled, in proportion to their counts, from a model of the text files."""
+    transitions, order = _model(spark, data_dir, WORD, order, saved_model)
+    sampler = Sampler(WORD, order, length, seed)
+    return sampler.generate(transitions, _prompts(spark, data_dir), "prompt_id", "prompt", F.lit(1.0))
 
 
-def generate_words(spark: SparkSession, data_dir: str, *, order: int = 2, length: int = 25, seed: int = 0) -> DataFrame:
-    """Continue every prompt with words sampled, in proportion to their counts, from a model of the text files."""
-    transitions, prompts = _transitions(spark, data_dir, WORD, order), _prompts(spark, data_dir)
-    return Sampler(WORD, order, length, seed).generate(transitions, prompts, "prompt_id", "prompt", F.lit(1.0))
+def evaluate_saved_language_model(
+    spark: SparkSession, data_dir: str, *, saved_model: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Save a word trigram ``model`` of the first 80% of the text files, and compare three smoothings on the rest.
+
+    With ``saved_model``, nothing is counted and all text files of the data folder are scored. Each smoothing's loss
+    over all scored tokens goes to ``smoothings.csv``.
+    """
+    pieces = inputs.report_pieces(spark, data_dir, WORD.pattern, trigram_model.ORDER)
+    with job_output(spark, output_dir) as output:
+        if saved_model is None:
+            files = split_in_order(read_table(spark, data_dir, "text_files"), ["file_id"], inputs.TRAIN_SHARE)
+            held_out = F.col("file_id") >= part(files, "test").agg(F.min("file_id")).first()[0]
+            saved_model = output.path("model")
+            TrigramModel.fit(pieces.where(~held_out), inputs.PIECE_IDS).save(saved_model)
+            pieces = pieces.where(held_out)
+        model = TrigramModel.load(spark, saved_model)
+        losses = output.table("losses", model.losses(pieces, inputs.PIECE_IDS, "file_id"))
+        overall = F.sum(F.col("log_loss") * F.col("n_tokens")) / F.sum("n_tokens")
+        output.report("smoothings", losses.groupBy("smoothing").agg(overall.alias("log_loss")))
+    return losses
+
+
+def continue_prompts(
+    spark: SparkSession, data_dir: str, *, saved_model: str, length: int = 25, seed: int = 0
+) -> DataFrame:
+    """Continue every prompt from a trigram model that ``evaluate_saved_language_model`` has saved."""
+    model = TrigramModel.load(spark, saved_model)
+    return model.generate(_prompts(spark, data_dir), "prompt_id", "prompt", length, seed)
 
 
 def backoff_next_words(
@@ -78,13 +131,18 @@ def kneser_ney_model(spark: SparkSession, data_dir: str, *, output_dir: str | No
         return output.table("model", kneser_ney.discount(_trigrams(spark, data_dir)))
 
 
-def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def kneser_ney_scores(spark: SparkSession, data_dir: str, *, saved_model: str | None = None) -> DataFrame:
     """Score every token of every prompt with the smoothed trigram model, unseen trigrams included."""
+    trigrams = spark.read.parquet(saved_model) if saved_model else _trigrams(spark, data_dir)
     return kneser_ney.score_tokens(
-        _prompts(spark, data_dir), ["prompt_id"], WORD.symbols("prompt"), _trigrams(spark, data_dir)
+        _prompts(spark, data_dir), ["prompt_id"], WORD.symbols("prompt"), trigrams.select(*kneser_ney.TRIGRAM, "n")
     )
 
 
+def _model(spark: SparkSession, data_dir: str, unit: Unit, order: int, saved: str | None) -> tuple[DataFrame, int]:
+    return load_transitions(spark, saved, unit) if saved else (_transitions(spark, data_dir, unit, order), order)
+
+
 def _transitions(spark: SparkSession, data_dir: str, unit: Unit, order: int) -> DataFrame:
     return count_transitions(inputs.report_pieces(spark, data_dir, unit.pattern, order), unit, order)
 

@@ -1,32 +1,31 @@
 """Sampling continuations of many prompts from a count-based language model.
 
-Generation is sequential per prompt, so the parallelism is across prompts. A model that is small
-enough to broadcast is walked inside the tasks. A larger one stays a table, and all prompts advance
-together by one join per step. Both ways draw the same symbols.
+Generation is sequential per prompt, so the parallelism is across prompts. The most frequent
+histories, as many as fit a broadcast, are walked inside the tasks. A prompt that leaves them draws one
+symbol by a join with the rest of the model, and then walks on. Either way it draws the same symbols.
 
 A draw has two stages: first among a history's tiers, the groups of successors with equal counts, and
 then uniformly within the tier. A history with a million successors has only a few thousand tiers, so
 no prompt is ever paired with all the successors of its history.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
-from lexmill.functions.expressions import or_empty
 from lexmill.functions.randomness import random_key, uniform_at_step
 from lexmill.operators.language_models import Unit
 from lexmill.plans.arrays import to_lists
-from lexmill.plans.lookups import fits_broadcast, lookup
+from lexmill.plans.lookups import broadcast_limit, fits_broadcast, lookup
 from lexmill.plans.ranking import number_rows
-from lexmill.plans.staging import Measured, checkpoint, stage
+from lexmill.plans.staging import Measured, size_figures, stage
 
 # Weights are scaled to whole numbers, whose sums do not depend on which prompts share a batch.
 _WEIGHT_SCALE = 2**40
@@ -50,67 +49,86 @@ class Sampler:
         self, transitions: DataFrame, prompts: DataFrame, id_column: str, text: str, temperature: Column
     ) -> DataFrame:
         """``start_history`` and ``generated`` per prompt. It stops early at a history without successors."""
-        model = stage(transitions)
+        frequent, rare = _split_by_frequency(stage(transitions))
+        start = self.unit.history(self.unit.symbols(text), self.order)
         walks = prompts.select(
             F.col(id_column).alias("id"),
-            self.unit.history(self.unit.symbols(text), self.order).alias("history"),
+            start.alias("start"),
             usable_temperature(temperature).alias("temperature"),
             random_key(self.seed, id_column).alias("key"),
-        )
-        walked = self._walk_in_tasks(model.frame, walks) if fits_broadcast(model) else self._walk_by_joins(model, walks)
-        return walked.select("id", "history", "generated").toDF(id_column, "start_history", "generated")
-
-    def _next_history(self) -> Column:
-        extended = F.concat_ws(self.unit.separator, "history", "next")
+        ).withColumns({"history": F.col("start"), "step": F.lit(0), "generated": F.lit("")})
+        walk_on = self._walker(frequent)
+        walks = walk_on(walks)
+        if rare is not None:
+            step_by_join, is_going = self._joiner(rare), F.isnotnull("history") & (F.col("step") < self.length)
+            staged = stage(walks)
+            while not staged.frame.where(is_going).isEmpty():
+                advanced = walk_on(step_by_join(staged.where(is_going)))
+                staged = stage(staged.frame.where(~is_going).unionByName(advanced).repartition("id"))
+            walks = staged.frame
+        return walks.select("id", "start", "generated").toDF(id_column, "start_history", "generated")
+
+    def _history_after(self, drawn: Column) -> Column:
+        extended = F.concat_ws(self.unit.separator, "history", F.nullif(drawn, F.lit("")))
         if self.unit.separator:
             return F.substring_index(extended, self.unit.separator, -self.order)
         return F.right(extended, F.lit(self.order))
 
-    def _walk_in_tasks(self, model: DataFrame, walks: DataFrame) -> DataFrame:
-        edges = model.orderBy("history", F.desc("n"), "next").withColumn("leads_to", self._next_history())
+    def _advanced(self, drawn: Column, count: Column | int) -> dict[str, Column]:
+        """A walk's columns after it has drawn ``count`` symbols, which ``drawn`` spells."""
+        generated = F.concat_ws(self.unit.separator, *(F.nullif(part, F.lit("")) for part in ("generated", drawn)))
+        return {"history": self._history_after(drawn), "step": F.col("step") + count, "generated": generated}
+
+    def _walker(self, model: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that advances walks, without a shuffle, for as long as they stay within ``model``."""
+        edges = model.orderBy("history", F.desc("n"), "next").withColumn("leads_to", self._history_after(F.col("next")))
         shared = model.sparkSession.sparkContext.broadcast(_as_arrays(edges.toArrow()))
         length, separator = self.length, self.unit.separator
 
-        @F.arrow_udf(StringType())
-        def walk(history: pa.Array, temperature: pa.Array, key: pa.Array) -> pa.Array:
-            symbols = _walk(shared.value, history, temperature.to_numpy(), key.to_numpy(), length)
-            return pc.binary_join(symbols, separator)
-
-        return walks.withColumn("generated", walk("history", "temperature", "key"))
-
-    def _walk_by_joins(self, model: Measured, walks: DataFrame) -> DataFrame:
-        draws = [
-            drawn.select(
-                "id", F.lit(step).alias("step"), "next"
-            ) for step, drawn in enumerate(self._steps(model, walks))
-        ]
-        if not draws:
-            return walks.withColumn("generated", F.lit(""))
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("step", "next")))["next"], self.unit.separator)
-        texts = reduce(DataFrame.union, draws).groupBy("id").agg(text.alias("generated"))
-        return walks.join(texts, "id", "left").withColumn("generated", or_empty("generated"))
-
-    def _steps(self, model: Measured, walks: DataFrame) -> Iterator[DataFrame]:
-        """For each step, the walks that are still going and the symbol ``next`` that each has drawn."""
-        numbered = number_rows(model.frame, ["history", F.desc("n"), "next"], "edge")
-        edges = numbered.select("edge", "next")
+        @F.arrow_udf("symbols string, count int")
+        def walk(history: pa.Array, temperature: pa.Array, key: pa.Array, step: pa.Array) -> pa.Array:
+            symbols = _walk(shared.value, history, temperature.to_numpy(), key.to_numpy(), step.to_numpy(), length)
+            fields = pc.binary_join(symbols, separator), symbols.value_lengths()
+            return pa.StructArray.from_arrays(fields, ["symbols", "count"])
+
+        def walk_on(walks: DataFrame) -> DataFrame:
+            walked = walks.withColumn("drawn", walk("history", "temperature", "key", "step"))
+            return walked.withColumns(self._advanced(F.col("drawn.symbols"), F.col("drawn.count"))).drop("drawn")
+
+        return walk_on
+
+    def _joiner(self, model: DataFrame) -> Callable[[Measured], DataFrame]:
+        """A function that advances walks by one symbol. A walk whose history ``model`` lacks ends with a null one."""
+        numbered = number_rows(model, ["history", F.desc("n"), "next"], "edge")
         tiers = numbered.frame.groupBy("history", "n").agg(F.min("edge").alias("first"), F.count("*").alias("size"))
         in_order = F.sort_array(F.collect_list(F.struct("first", "n", "size")))
         histories = stage(tiers.groupBy("history").agg(in_order.alias("tiers")))
 
-        prompts = stage(walks)
-        going, few_prompts = prompts.frame, fits_broadcast(prompts)
+        def step_by_join(walks: Measured) -> DataFrame:
+            def join(rows: DataFrame, table: Measured, key: str) -> DataFrame:
+                return table.frame.join(F.broadcast(rows), key) if fits_broadcast(walks) else lookup(rows, table, key)
+
+            at_history = join(walks.frame.drop("start", "generated"), histories, "history")
+            at_edge = at_history.select("id", _draw_from_tiers("tiers", "temperature", "key", "step").alias("edge"))
+            drawn = walks.frame.join(join(at_edge, numbered.select("edge", "next"), "edge"), "id", "left")
+            advanced = self._advanced(F.col("next"), 1)
+            advanced["history"] = F.when(F.isnotnull("next"), advanced["history"])
+            return drawn.withColumns(advanced).drop("edge", "next")
+
+        return step_by_join
 
-        def join(rows: DataFrame, table: Measured, key: str) -> DataFrame:
-            return table.frame.join(F.broadcast(rows), key) if few_prompts else lookup(rows, table, key)
 
-        for step in range(self.length):
-            at_history = join(going.select(walks.columns), histories, "history")
-            at_edge = at_history.withColumn("edge", _draw_from_tiers("tiers", "temperature", "key", F.lit(step)))
-            going = checkpoint(join(at_edge.drop("tiers"), edges, "edge").withColumn("history", self._next_history()))
-            if going.isEmpty():
-                return
-            yield going
+def _split_by_frequency(model: Measured) -> tuple[DataFrame, DataFrame | None]:
+    """The transitions of the most frequent histories that together fit a broadcast, and the rest if there is any."""
+    if fits_broadcast(model):
+        return model.frame, None
+    # Eight grades per doubling of a history's count leave a few hundred grades to collect.
+    grades = model.frame.groupBy("history").agg(F.floor(8 * F.log2(F.sum("n"))).alias("grade"))
+    graded = lookup(model.frame, grades, "history")
+    sizes = sorted(graded.groupBy("grade").agg(*size_figures(model.frame)).collect(), reverse=True)
+    limit, totals = broadcast_limit(model.frame.sparkSession), accumulate(size for _, _, size in sizes)
+    is_frequent = F.col("grade").isin([row.grade for row, total in zip(sizes, totals) if total <= limit])
+    return graded.where(is_frequent).drop("grade"), graded.where(~is_frequent).drop("grade")
 
 
 def _draw(
@@ -119,7 +137,7 @@ def _draw(
     count: np.ndarray,
     temperature: np.ndarray,
     keys: np.ndarray,
-    step: int,
+    step: np.ndarray,
 ) -> np.ndarray:
     """Draw one edge for each walk, whose tiers are the ``count`` from ``first``, most frequent first."""
     starts = np.cumsum(count) - count
@@ -138,7 +156,7 @@ def _draw_from_tiers(tiers: pa.Array, temperature: pa.Array, key: pa.Array, step
     flat = {name: tiers.flatten().field(name).to_numpy() for name in ("first", "n", "size")}
     count = tiers.value_lengths().to_numpy()
     return pa.array(
-        _draw(flat, np.cumsum(count) - count, count, temperature.to_numpy(), key.to_numpy(), step[0].as_py())
+        _draw(flat, np.cumsum(count) - count, count, temperature.to_numpy(), key.to_numpy(), step.to_numpy())
     )
 
 
@@ -156,15 +174,17 @@ def _as_arrays(edges: pa.Table) -> dict:
     }
 
 
-def _walk(model: dict, history: pa.Array, temperature: np.ndarray, keys: np.ndarray, length: int) -> pa.ListArray:
-    """Advance a batch of prompts together, and return each one's symbols."""
+def _walk(
+    model: dict, history: pa.Array, temperature: np.ndarray, keys: np.ndarray, steps: np.ndarray, length: int
+) -> pa.ListArray:
+    """Advance a batch of prompts together, each from its own step up to ``length``, and return their new symbols."""
     state = pc.index_in(history, model["histories"]).fill_null(-1).to_numpy().copy()
     edges = np.full((len(state), length), -1, dtype=np.int32)
-    for step in range(length):
-        going = np.flatnonzero(state >= 0)
+    for taken in range(length):
+        going = np.flatnonzero((state >= 0) & (steps + taken < length))
         if len(going) == 0:
             break
         first, stop = model["first_tier"][state[going]], model["first_tier"][state[going] + 1]
-        edges[going, step] = drawn = _draw(model["tiers"], first, stop - first, temperature[going], keys[going], step)
-        state[going] = model["leads_to"][drawn]
+        drawn = _draw(model["tiers"], first, stop - first, temperature[going], keys[going], steps[going] + taken)
+        edges[going, taken], state[going] = drawn, model["leads_to"][drawn]
     return to_lists(model["symbols"].take(edges[edges >= 0]), (edges >= 0).sum(axis=1))

@@ -9,11 +9,11 @@ successors as the language has words.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.characters import WORDS_AND_MARKS
-from lexmill.functions.expressions import ColumnOrName, or_empty
+from lexmill.functions.expressions import ColumnOrName, fill_nulls, or_empty
 from lexmill.functions.tokens import surround, tokenize
 from lexmill.operators.sequences import UNKNOWN
 from lexmill.operators.vocabulary import count_occurrences
@@ -26,17 +26,18 @@ PADDING = "~"
 
 @dataclass(frozen=True)
 class Unit:
-    """What a model takes for one symbol, and what stands between symbols in a history."""
+    """What a model takes for one symbol, what stands between symbols in a history, and what pads a text."""
 
     pattern: str
     separator: str
+    padding: str = PADDING
 
     def symbols(self, text: ColumnOrName) -> Column:
         return tokenize(or_empty(text), self.pattern)
 
     def history(self, symbols: ColumnOrName, length: int) -> Column:
         """The last ``length`` symbols, padded on the left."""
-        padded = surround(symbols, length, PADDING)
+        padded = surround(symbols, length, self.padding)
         return F.array_join(F.slice(padded, -length, length), self.separator) if length else F.lit("")
 
 
@@ -44,19 +45,19 @@ CHARACTER = Unit("(?s).", "")
 WORD = Unit(WORDS_AND_MARKS, " ")
 
 
-def count_ngrams(sequences: DataFrame, symbols: Column, names: Sequence[str]) -> DataFrame:
-    """Count every run of ``len(names)`` symbols: one column per name, and ``n``."""
+def count_ngrams(sequences: DataFrame, symbols: Column, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count every run of ``len(names)`` symbols, per group if ``by`` is given: one column per name, and ``n``."""
     runs = F.greatest(F.array_size("symbols") - (len(names) - 1), F.lit(0))
     shifted = (F.slice("symbols", first, runs).alias(name) for first, name in enumerate(names, start=1))
-    ngrams = sequences.select(symbols.alias("symbols")).select(F.inline(F.arrays_zip(*shifted)))
-    return ngrams.groupBy(*names).agg(F.count("*").alias("n"))
+    ngrams = sequences.select(*by, symbols.alias("symbols")).select(*by, F.inline(F.arrays_zip(*shifted)))
+    return ngrams.groupBy(*by, *names).agg(F.count("*").alias("n"))
 
 
 def count_transitions(pieces: DataFrame, unit: Unit, order: int) -> DataFrame:
     """``history``, ``next`` and ``n``: how often each symbol follows the ``order`` symbols before it."""
     if unit == CHARACTER:
         return _character_transitions(pieces, order)
-    return _transitions(pieces.withColumn("symbols", unit.symbols("piece")), unit, order)
+    return count_symbol_transitions(pieces.withColumn("symbols", unit.symbols("piece")), unit, order)
 
 
 def _character_transitions(pieces: DataFrame, order: int) -> DataFrame:
@@ -66,11 +67,19 @@ def _character_transitions(pieces: DataFrame, order: int) -> DataFrame:
     return counts.select(F.left("term", F.lit(order)).alias("history"), F.right("term", F.lit(1)).alias("next"), "n")
 
 
-def _transitions(pieces: DataFrame, unit: Unit, order: int) -> DataFrame:
+def count_symbol_transitions(pieces: DataFrame, unit: Unit, order: int, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``count_transitions`` for pieces that are already cut into ``symbols``."""
     before = [f"symbol_{index}" for index in range(order)]
-    padded = F.when(F.col("piece_no") == 0, surround("symbols", order, PADDING)).otherwise(F.col("symbols"))
-    counts = count_ngrams(pieces, padded, [*before, "next"])
-    return counts.select(F.concat_ws(unit.separator, *before).alias("history"), "next", "n")
+    padded = F.when(F.col("piece_no") == 0, surround("symbols", order, unit.padding)).otherwise(F.col("symbols"))
+    counts = count_ngrams(pieces, padded, [*before, "next"], by)
+    return counts.select(*by, F.concat_ws(unit.separator, *before).alias("history"), "next", "n")
+
+
+def load_transitions(spark: SparkSession, path: str, unit: Unit) -> tuple[DataFrame, int]:
+    """The transitions of a saved character or word model, and its order."""
+    saved = spark.read.parquet(path).withColumnsRenamed({"next_char": "next", "next_word": "next"})
+    first = saved.select(F.array_size(unit.symbols("history"))).first()
+    return saved.select("history", "next", "n"), first[0] if first else 0
 
 
 def with_probabilities(transitions: DataFrame) -> DataFrame:
@@ -97,16 +106,14 @@ class BackoffModel:
     @classmethod
     def fit(cls, pieces: DataFrame, ids: Sequence[str], order: int = 2, min_count: int = 2) -> "BackoffModel":
         words = pieces.select(*ids, WORD.symbols("piece").alias("symbols"))
-        repeated_from_last_piece = F.when(F.col("piece_no") > 0, order).otherwise(0)
-        counts = count_occurrences(words, F.slice("symbols", repeated_from_last_piece + 1, F.array_size("symbols")))
-        known = stage(counts.where(F.col("n") >= min_count))
-        return cls(known, _transitions(_hide_rare(words, ids, known), WORD, order), order)
+        known = frequent_words(words, order, min_count)
+        return cls(known, count_symbol_transitions(hide_rare(words, ids, known), WORD, order), order)
 
     def predict(self, prompts: DataFrame, ids: Sequence[str], text: str, k: int, min_successors: int) -> DataFrame:
         """Each prompt's ``k`` likeliest next words, after its longest history with enough successors."""
         words = prompts.select(*ids, WORD.symbols(text).alias("symbols"))
         asked = checkpoint(
-            _hide_rare(words, ids, self.known_words).select(*ids, self._endings(WORD.history("symbols", self.order)))
+            hide_rare(words, ids, self.known_words).select(*ids, self._endings(WORD.history("symbols", self.order)))
         )
 
         shortened = self.transitions.select("next", "n", self._endings("history"))
@@ -126,6 +133,14 @@ class BackoffModel:
         return F.posexplode(histories).alias("history_length", "history")
 
 
-def _hide_rare(sequences: DataFrame, ids: Sequence[str], known: Measured) -> DataFrame:
-    word = F.when(F.isnotnull("n"), F.col("term")).otherwise(UNKNOWN)
-    return lookup_elements(sequences, ids, "symbols", known, on="term", value=word, into="symbols")
+def frequent_words(pieces: DataFrame, overlap: int, min_count: int) -> Measured:
+    """The ``symbols`` that occur at least ``min_count`` times, not counting the overlap of the pieces twice."""
+    repeated_from_last_piece = F.when(F.col("piece_no") > 0, overlap).otherwise(0)
+    counts = count_occurrences(pieces, F.slice("symbols", repeated_from_last_piece + 1, F.array_size("symbols")))
+    return stage(counts.where(F.col("n") >= min_count))
+
+
+def hide_rare(sequences: DataFrame, ids: Sequence[str], known: Measured, unknown: str = UNKNOWN) -> DataFrame:
+    """Replace each of the ``symbols`` that is no ``term`` of ``known``."""
+    found = lookup_elements(sequences, ids, "symbols", known, on="term", value="term", into="symbols")
+    return found.withColumn("symbols", fill_nulls("symbols", unknown))

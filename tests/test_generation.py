@@ -1,6 +1,10 @@
 """Sampled text follows the corpus, the counts and the temperature, whichever way it is walked."""
 
 from collections import Counter
+from functools import partial
+from itertools import chain
+from math import log
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +12,18 @@ from pyspark.sql import functions as F
 from lexmill.jobs import language
 from lexmill.operators.generation import Sampler
 from lexmill.operators.language_models import CHARACTER
-from tests.support import assert_same_rows, read, rows, with_tables, words_and_marks
+from lexmill.plans.lookups import BROADCAST_SETTING
+from lexmill.plans.staging import measure
+from tests.support import (
+    assert_same_rows,
+    read,
+    recorded_plans,
+    rows,
+    with_tables,
+    words_and_marks,
+    written,
+    written_csv,
+)
 
 
 @pytest.mark.parametrize(
@@ -39,6 +54,80 @@ def test_a_model_too_large_to_broadcast_draws_the_same_text(spark, edge_dir, req
     assert_same_rows(job(spark, edge_dir, length=3), expected)
 
 
+def test_a_partly_broadcast_model_needs_far_fewer_joins_than_symbols(spark):
+    common = [(history, symbol, 1000) for history in "~ab" for symbol in "ab"]
+    rare = [edge for code in range(0x100, 0x110) for edge in (("a", chr(code), 1), (chr(code), "b", 1))]
+    model = spark.createDataFrame(common + rare, "history string, next string, n bigint")
+
+    def generate():
+        prompts = spark.range(5).withColumn("prompt", F.lit(""))
+        return rows(Sampler(CHARACTER, 1, 1000, 0).generate(model, prompts, "id", "prompt", F.lit(1.0)))
+
+    expected = generate()
+    assert all(len(text) == 1000 for *_, text in expected) and not all(text.isascii() for *_, text in expected)
+    spark.conf.set(BROADCAST_SETTING, str(measure(model).bytes - 1))
+    try:
+        with recorded_plans() as plans:
+            assert_same_rows(generate(), expected)
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+    assert 0 < sum("_draw_from_tiers" in plan for plan in plans) < 20
+
+
+@pytest.mark.parametrize(
+    "train, use",
+    [
+        (partial(language.char_language_model, order=3), partial(language.generate_characters, length=20)),
+        (partial(language.word_language_model, order=3), language.generate_words),
+    ],
+)
+def test_a_saved_model_generates_without_the_corpus(spark, edge_dir, tmp_path, train, use):
+    train(spark, edge_dir, output_dir=str(tmp_path))
+    no_corpus, saved = with_tables(edge_dir, tmp_path / "data", text_files=[]), str(written(spark, tmp_path, "model"))
+    assert_same_rows(use(spark, no_corpus, saved_model=saved), rows(use(spark, edge_dir, order=3)))
+
+
+def plain_losses(training: list[list[str]], held_out: dict[int, list[str]]) -> list[tuple]:
+    """The three smoothings, with 0 as the start symbol, 1 as the unknown one and None for any."""
+    known = {token for token, n in Counter(chain(*training)).items() if n >= 2}
+    counts, size, losses = Counter(), len(known) + 1, []
+
+    def trigrams(tokens):
+        padded = [0, 0, *(token if token in known else 1 for token in tokens)]
+        return list(zip(padded, padded[1:], padded[2:]))
+
+    def estimates(a, b, c):
+        pairs = [((a, b, c), (a, b, None)), ((None, b, c), (None, b, None)), ((None, None, c), (None, None, None))]
+        return [(counts[seen], counts[total]) for seen, total in pairs], chain(*pairs)
+
+    for trigram in chain(*map(trigrams, training)):
+        counts.update(estimates(*trigram)[1])
+    for file_id, tokens in held_out.items():
+        chances = []
+        for (abc, ab), (bc, b), (c, total) in (estimates(*trigram)[0] for trigram in trigrams(tokens)):
+            mixed = fmean(seen / of for seen, of in ((abc, ab), (bc, b), (c + 1, total + size)) if of)
+            chances.append(((abc + 1) / (ab + size), (abc + 0.01) / (ab + 0.01 * size), mixed))
+        for name, column in zip(("add_one", "add_k", "interpolated"), zip(*chances)):
+            losses.append((file_id, name, len(tokens), sum(t not in known for t in tokens), -fmean(map(log, column))))
+    return losses
+
+
+def test_smoothings_of_a_saved_trigram_model(spark, edge_dir, tmp_path):
+    files = sorted((file["file_id"], words_and_marks(file["content"])) for file in read(edge_dir, "text_files"))
+    training, held_out = [tokens for _, tokens in files[: len(files) * 4 // 5]], dict(files[len(files) * 4 // 5 :])
+    result = language.evaluate_saved_language_model(spark, edge_dir, output_dir=str(tmp_path))
+    assert_same_rows(result, plain_losses(training, held_out))
+    assert len(written_csv(spark, tmp_path, "smoothings")) == 3
+
+    texts = {1: "<s> <unk> ~ neverseen", 2: "", 3: "the"}
+    new_files = [{"file_id": file_id, "path": str(file_id), "content": text} for file_id, text in texts.items()]
+    new, saved = with_tables(edge_dir, tmp_path / "new", text_files=new_files), str(written(spark, tmp_path, "model"))
+    expected = plain_losses(training, {file_id: words_and_marks(text) for file_id, text in texts.items()})
+    assert_same_rows(language.evaluate_saved_language_model(spark, new, saved_model=saved), expected)
+    continued = [row.generated.split() for row in language.continue_prompts(spark, new, saved_model=saved).collect()]
+    assert max(map(len, continued)) == 25 and set(chain(*continued)) <= {"<unk>", *chain(*training)}
+
+
 def test_only_the_seed_decides(spark, edge_dir, tmp_path):
     result = rows(language.generate_characters(spark, edge_dir, length=50))
     reordered = with_tables(
