@@ -8,6 +8,7 @@ from lexmill.functions.tokens import Analyzer, tokenize
 from lexmill.jobs import inputs
 from lexmill.models.topics import TopicModel, leading_topics, typical_documents
 from lexmill.operators.keywords import extract_keywords
+from lexmill.plans.lookups import lookup
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
 from lexmill.sources.word_lists import stop_words
@@ -36,7 +37,8 @@ def report_topic_digest(spark: SparkSession, data_dir: str, *, topics: int = 5,
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     keywords = model.top_terms(TERMS_PER_TOPIC).groupBy("topic").agg(in_order.alias("keywords"))
     typical = typical_documents(model.mixtures(), inputs.LINE_IDS, lines)
-    return typical.join(keywords, "topic").select("topic", "rank", "keywords", *inputs.LINE_IDS, "text", "share")
+    quoted = lookup(inputs.report_lines(spark, data_dir), typical.join(keywords, "topic"), inputs.LINE_IDS)
+    return quoted.select("topic", "rank", "keywords", *inputs.LINE_IDS, "text", "share")
 
 
 def line_topic_mixtures(
@@ -60,5 +62,5 @@ def report_keywords(spark: SparkSession, data_dir: str, *, top: int = 5) -> Data
 def _word_topics(spark: SparkSession, data_dir: str, topics: int) -> TopicModel:
     """Topics over the counts of the 20,000 most frequent words, without numbers and stop words."""
     words = Analyzer(pattern=LONG_LETTER_RUNS, stop_words=stop_words(spark, data_dir, "en"))
-    lines = inputs.report_lines(spark, data_dir).withColumn("terms", words("text"))
+    lines = inputs.report_lines(spark, data_dir).select(*inputs.LINE_IDS, words("text").alias("terms"))
     return TopicModel.fit(lines, inputs.LINE_IDS, "terms", topics, max_terms=20_000, seed=SEED)

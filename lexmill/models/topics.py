@@ -15,10 +15,10 @@ from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import Measured, stage
 
-# Inferring a mixture is far more work than a gradient of a linear model, so it gets more tasks.
-_WORK_PER_BYTE = 50
-# Online updates from fewer documents than this are too noisy.
-_SMALLEST_BATCH = 4_000
+# A pass over the topics is more work than a gradient of a linear model, so it gets more tasks.
+_WORK_PER_BYTE = 4
+# Just above 1, the least that this optimizer allows, so that a document favours few topics.
+_CONCENTRATION = 1.01
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,14 @@ class TopicModel:
         max_terms: int,
         seed: int,
         use_idf: bool = False,
-        iterations: int = 20,
+        passes: int = 30,
     ) -> "TopicModel":
         """Fit on the counts, or plain TF-IDF, of the most frequent terms. Documents without any are left out.
 
-        It uses online variational Bayes (Hoffman, Blei and Bach, 2010), whose batches add up to at
-        least the size of the corpus.
+        It uses expectation maximization, in which every one of the ``passes`` sees every document. MLlib's online
+        optimizer draws its batches with replacement, and so misses documents even at a sampling rate of 1.
         """
-        counter = TermCounter(max_terms, max_terms, inputCol=terms, outputCol="counts", idCols=list(ids)).fit(documents)
+        counter = TermCounter(max_terms, inputCol=terms, outputCol="counts", idCols=list(ids)).fit(documents)
         if counter.vocabulary.rows == 0:
             raise ValueError("The documents hold no terms to find topics in.")
         occurrences = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, n: total + n)
@@ -54,16 +54,17 @@ class TopicModel:
         vectors = counted.frame.withColumn("n_words", occurrences.cast("int")).where(F.col("n_words") > 0)
         if use_idf:
             vectors = IDF(inputCol="counts", outputCol="features").fit(counted.frame).transform(vectors)
+        else:
+            vectors = vectors.withColumnRenamed("counts", "features")
         lda = LDA(
             k=topics,
             seed=seed,
-            featuresCol="features" if use_idf else "counts",
-            maxIter=iterations,
-            subsamplingRate=min(1.0, max(1 / iterations, _SMALLEST_BATCH / max(counted.rows, 1))),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
+            maxIter=passes,
+            optimizer="em",
+            docConcentration=[_CONCENTRATION],
         )
-        return cls(lda.fit(vectors.coalesce(training_tasks(counted, _WORK_PER_BYTE))), counter.vocabulary, vectors)
+        fitted = lda.fit(vectors.coalesce(training_tasks(counted, _WORK_PER_BYTE)))
+        return cls(fitted.toLocal(), counter.vocabulary, vectors)
 
     def top_terms(self, k: int) -> DataFrame:
         """``topic``, ``rank``, ``term`` and ``weight``, the term's probability within the topic."""
