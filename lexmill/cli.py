@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +18,11 @@ Job = Callable[..., DataFrame]
 
 _OPTION_KINDS = {
     str: {},
-    str | None: {},
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
+    Sequence[float]: {"nargs": "+", "type": float},
 }
 
 
@@ -51,17 +53,24 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_KINDS:
+            if option.kind is option.KEYWORD_ONLY and _kind(option) is not None:
                 _add_option(command, option)
     return parser
 
 
+def _kind(option: inspect.Parameter) -> dict | None:
+    """How to parse the first of an option's types that a command line can spell, if it has one."""
+    annotation = option.annotation
+    types = get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
+    return next((_OPTION_KINDS[one] for one in types if one in _OPTION_KINDS), None)
+
+
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     presence = {"required": True} if option.default is option.empty else {
         "default": option.default,
         "help": "default: %(default)s",
     }
-    command.add_argument(f"--{option.name.replace('_', '-')}", **presence, **_OPTION_KINDS[option.annotation])
+    command.add_argument(f"--{option.name.replace('_', '-')}", **presence, **_kind(option))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,13 +7,16 @@ from lexmill.functions.annotations import NOUN_PHRASE, iob_spans, iob_tags, phra
 from lexmill.functions.characters import WORDS_AND_MARKS
 from lexmill.functions.tokens import tokenize
 from lexmill.jobs import inputs
-from lexmill.models.annotators import GazetteerAnnotator, NeuralAnnotator
+from lexmill.models.annotators import GazetteerAnnotator
+from lexmill.models.pretrained import PretrainedAnnotator
 from lexmill.models.taggers import OUTSIDE, EntityTagger, WordClassTagger, entity_tags_or_outside, is_annotated
 from lexmill.operators import entities, splits
 from lexmill.operators.metrics import tagging_scores
 from lexmill.operators.segmentation import locate_sentences, locate_tokens
+from lexmill.operators.vocabulary import count_occurrences
+from lexmill.plans.ranking import top_rows
 from lexmill.sources.outputs import job_output
-from lexmill.sources.tables import read_corpus
+from lexmill.sources.tables import read_corpus, read_table
 from lexmill.sources.word_lists import word_list
 
 
@@ -105,18 +108,17 @@ def pretrained_report_annotation(
 ) -> DataFrame:
     """Annotate the report lines with saved word-class, embedding and neural entity models; count the entities.
 
-    Unlike a gazetteer, the network also finds names that no list holds. Without ``models_dir``, the
-    models are first trained on the tagged sentences and saved as ``models`` for later runs. The
-    annotated lines are written as ``annotations``.
+    Unlike a gazetteer, the network also finds names that no list holds. The models are the tables
+    ``tagger_weights``, ``token_vectors`` and ``entity_network`` of ``models_dir``, or else of the data folder.
+    It writes the ``annotations`` and all ``entity_counts``, and reports the 100 ``top_entities``.
     """
+    models = ("tagger_weights", "token_vectors", "entity_network")
+    annotator = PretrainedAnnotator(*(read_table(spark, models_dir or data_dir, name) for name in models))
     with job_output(spark, output_dir) as output:
-        if models_dir is None:
-            models_dir, vectors = output.path("models"), inputs.word_vectors(spark, data_dir)
-            NeuralAnnotator.fit(_sentences(spark, data_dir), "sentence_id", vectors).save(models_dir)
-        annotator = NeuralAnnotator.load(spark, models_dir)
         lines = output.table("annotations", annotator.annotate(inputs.report_lines(spark, data_dir), inputs.LINE_IDS))
-    found = lines.select("file_id", F.inline(F.arrays_zip("entities", "entity_labels")).alias("entity", "label"))
-    return found.groupBy("entity", "label").agg(F.count("*").alias("n"), F.count_distinct("file_id").alias("n_files"))
+        counts = output.table("entity_counts", count_occurrences(lines, "entities").toDF("entity", "n"))
+        output.report("top_entities", top_rows(counts, [-F.col("n"), "entity"], 100))
+    return lines
 
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:

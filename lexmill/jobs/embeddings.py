@@ -1,15 +1,17 @@
 """Jobs that apply pretrained word vectors, and that learn vectors from co-occurrence."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmill.functions.characters import WORDS, WORDS_AND_MARKS
 from lexmill.functions.tokens import Analyzer, tokenize
 from lexmill.jobs import inputs
+from lexmill.models.skipgram import fit_skipgram
 from lexmill.operators import embeddings
 from lexmill.operators.cooccurrence import learn_word_vectors, neighbour_probabilities
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
-from lexmill.sources.word_vectors import DIMENSION
+from lexmill.sources.word_vectors import DIMENSION, write_word_vectors
 
 # A fixed attention query, for when no trained one is at hand.
 DEFAULT_ATTENTION = tuple((component % 7 - 3) / 10 for component in range(DIMENSION))
@@ -57,3 +59,25 @@ def svd_word_vectors(spark: SparkSession, data_dir: str, *, rank: int = 32, outp
     vectors = learn_word_vectors(read_corpus(spark, data_dir, "review_files"), Analyzer(pattern=WORDS)("content"), rank)
     with job_output(spark, output_dir) as output:
         return output.table("vectors", vectors)
+
+
+def train_skipgram_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: int = 2,
+    passes: int = 2,
+    seed: int = 0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train skip-gram vectors for every word of the text files, to use in place of pretrained ones.
+
+    They are written as the table ``vectors`` and as the text ``vector_lines``, frequent words first. Long files are
+    cut into pieces of a few thousand characters, and a word's context ends with its piece.
+    """
+    pieces = inputs.report_pieces(spark, data_dir, WORDS, overlap=0, text=F.lower("content"))
+    sentences = pieces.select(tokenize("piece", WORDS).alias("words"))
+    with job_output(spark, output_dir) as output:
+        vectors = output.table("vectors", fit_skipgram(sentences, "words", DIMENSION, window, passes, seed))
+        write_word_vectors(vectors, output.path("vector_lines"))
+    return vectors

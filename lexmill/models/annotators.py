@@ -1,29 +1,20 @@
-"""Annotators that add every layer to a table of ids and text, one array column per layer. Null text is empty."""
+"""An annotator that adds every layer to a table of ids and text, one array column per layer. Null text is empty."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.annotations import WORD_SHAPES, iob_spans, letters_only, phrase_spans, span_text, word_shape
+from lexmill.functions.annotations import letters_only, phrase_spans, span_text
 from lexmill.functions.characters import SENTENCES, WORDS_AND_MARKS
-from lexmill.functions.expressions import constant, or_empty
+from lexmill.functions.expressions import fill_nulls, or_empty
 from lexmill.functions.tokens import tokenize
-from lexmill.models.networks import MAX_FROZEN_VECTORS, RecurrentTagger, freeze_vectors
-from lexmill.models.taggers import DEFAULT_WORD_CLASS, WordClassTagger, entity_tags_or_outside, is_annotated
-from lexmill.models.training import Checkpoints, Epoch, Trainer, predict
-from lexmill.operators.embeddings import embedding_matrix
+from lexmill.models.taggers import DEFAULT_WORD_CLASS, WordClassTagger
 from lexmill.operators.entities import match_gazetteer, with_mentions
-from lexmill.operators.sequences import encode
-from lexmill.operators.vocabulary import index_by_frequency
 from lexmill.plans.lookups import lookup_elements
-from lexmill.plans.staging import Measured, checkpoint, measure
 
 LAYERS = ("sentences", "tokens", "normalized", "pos_tags", "chunks", "entities")
-_MAX_ENTITY_TAGS = 1_000
-_SHAPE_IDS = len(WORD_SHAPES) + 1
 
 
 @dataclass(frozen=True)
@@ -40,74 +31,13 @@ class GazetteerAnnotator:
         return _with_surface_layers(mentioned).withColumn("entities", F.col("mentions.name")).select(*ids, *LAYERS)
 
 
-@dataclass(frozen=True)
-class NeuralAnnotator:
-    """A word-class table, an embedding matrix and a recurrent entity tagger, trained once and saved together."""
-
-    word_classes: WordClassTagger
-    matrix: DataFrame
-    tags: Sequence[str]
-    trained: Epoch
-
-    @classmethod
-    def fit(cls, sentences: DataFrame, id_column: str, vectors: DataFrame, epochs: int = 4) -> "NeuralAnnotator":
-        """Learn from ``tokens``, ``pos_tags`` and ``entity_tags``, on top of pretrained word ``vectors``."""
-        word_classes = WordClassTagger.from_sentences(sentences, "pos_tags")
-        gold = entity_tags_or_outside().alias("gold")
-        annotated = sentences.where(is_annotated("entity_tags")).select(id_column, "tokens", gold)
-        tags = sorted(tag for (tag,) in annotated.select(F.explode("gold")).distinct().take(_MAX_ENTITY_TAGS + 1))
-        if len(tags) > _MAX_ENTITY_TAGS:
-            raise ValueError(f"The sentences hold more than {_MAX_ENTITY_TAGS} different entity tags.")
-
-        vocabulary = index_by_frequency(annotated, "tokens", 1, MAX_FROZEN_VECTORS - 1)
-        matrix = checkpoint(embedding_matrix(vocabulary, vectors))
-        network = RecurrentTagger(freeze_vectors(matrix), len(tags), _SHAPE_IDS)
-
-        tag_ids = F.transform("gold", lambda tag: F.array_position(constant(tags, "array<string>"), tag) - 1)
-        inputs = _network_inputs(annotated, [id_column], vocabulary)
-        examples = inputs.select(id_column, "token_ids", "shape_ids", tag_ids.alias("tag_ids"))
-        trained = Trainer.over(network, examples, [id_column], batch_size=32).train(epochs, learning_rate=0.01)
-        return cls(word_classes, matrix, tags, trained)
-
-    def save(self, path: str) -> None:
-        spark = self.matrix.sparkSession
-        self.word_classes.save(f"{path}/word_classes")
-        self.matrix.write.parquet(f"{path}/embeddings")
-        spark.createDataFrame(pa.table({"tag": self.tags})).coalesce(1).write.parquet(f"{path}/entity_tags")
-        Checkpoints(spark, f"{path}/entity_network").save(self.trained)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NeuralAnnotator":
-        return cls(
-            WordClassTagger.load(spark, f"{path}/word_classes"),
-            spark.read.parquet(f"{path}/embeddings"),
-            sorted(tag for (tag,) in spark.read.parquet(f"{path}/entity_tags").collect()),
-            Checkpoints(spark, f"{path}/entity_network").latest(),
-        )
-
-    def annotate(self, texts: DataFrame, ids: Sequence[str], text: str = "text") -> DataFrame:
-        """The usual layers, then each token's ``entity_tags`` and each entity's ``entity_labels``."""
-        network = RecurrentTagger(freeze_vectors(self.matrix), len(self.tags), _SHAPE_IDS)
-        vocabulary = measure(self.matrix.select("term", "term_id"))
-        classed = _with_word_classes(_tokenize(texts, ids, text), ids, self.word_classes)
-        inputs = _network_inputs(classed, ids, vocabulary)
-        predicted = predict(network, self.trained.weights, inputs, [*ids, "text", "tokens", "pos_tags"], "tag_ids")
-        names = constant(list(self.tags), "array<string>")
-        tagged = predicted.withColumn("entity_tags", F.transform("tag_ids", lambda tag_id: F.get(names, tag_id)))
-        return (
-            _with_surface_layers(tagged.withColumn("spans", iob_spans("entity_tags")))
-            .withColumn("entities", F.transform("spans", lambda span: span_text("tokens", span)))
-            .select(*ids, *LAYERS, "entity_tags", F.col("spans.label").alias("entity_labels"))
-        )
-
-
 def _tokenize(texts: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     return texts.select(*ids, or_empty(text).alias("text")).withColumn("tokens", tokenize("text", WORDS_AND_MARKS))
 
 
 def _with_word_classes(tokenized: DataFrame, ids: Sequence[str], tagger: WordClassTagger) -> DataFrame:
-    tag = F.coalesce("tag", F.lit(DEFAULT_WORD_CLASS))
-    return lookup_elements(tokenized, ids, "tokens", tagger.word_tags(), on="token", value=tag, into="pos_tags")
+    tagged = lookup_elements(tokenized, ids, "tokens", tagger.word_tags(), on="token", value="tag", into="pos_tags")
+    return tagged.withColumn("pos_tags", fill_nulls("pos_tags", DEFAULT_WORD_CLASS))
 
 
 def _with_surface_layers(tagged: DataFrame) -> DataFrame:
@@ -118,10 +48,3 @@ def _with_surface_layers(tagged: DataFrame) -> DataFrame:
             "chunks": F.transform(phrase_spans("pos_tags"), lambda span: span_text("tokens", span)),
         }
     )
-
-
-def _network_inputs(tokenized: DataFrame, ids: Sequence[str], vocabulary: Measured) -> DataFrame:
-    """Add ``token_ids``, and ``shape_ids`` from 1 for the ``WORD_SHAPES`` and 0 for any mark."""
-    shapes = constant(list(WORD_SHAPES), "array<string>")
-    shape_ids = F.transform("tokens", lambda token: F.zeroifnull(F.array_position(shapes, word_shape(token))))
-    return encode(tokenized, ids, "tokens", vocabulary, "token_ids", unknown_id=0).withColumn("shape_ids", shape_ids)

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,7 @@ class AuthorModel:
         cls, posts: DataFrame, id_column: str, text: str, author: str, stop_words: Collection[str]
     ) -> "AuthorModel":
         cleaner = TextCleaner("social", CleaningRules(stop_words=stop_words), inputCol="post", outputCol="text")
-        counter, *rest = classifiers.tfidf_svm(Analyzer(longest_ngram=2)).getStages()
-        pipeline = Pipeline(stages=[Pipeline(stages=[cleaner, counter]), *rest])
+        pipeline = classifiers.after_cleaning(cleaner, classifiers.tfidf_svm(Analyzer(longest_ngram=2)))
         examples = posts.select(id_column, text, author).toDF("id", "post", "author")
         return cls(classifiers.fit_on_names(pipeline, examples, "author"))
 

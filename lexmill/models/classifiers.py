@@ -7,45 +7,67 @@ and shared by the later stages, by all settings of a search and by all folds.
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.characters import BETWEEN_WHITE_SPACE, WORDS
-from lexmill.functions.expressions import sigmoid
 from lexmill.functions.tokens import Analyzer
 from lexmill.models.estimators import LinearClassifier, stage_examples
-from lexmill.models.stages import LogRatioScaler, SmoothedTfidf, StyleFeatures, TermCounter, TermExtractor
+from lexmill.models.stages import (
+    LogRatioScaler,
+    SmoothedTfidf,
+    StyleFeatures,
+    TermCounter,
+    TermExtractor,
+    class_probability,
+)
 from lexmill.operators.splits import fold_sets
 from lexmill.plans.concurrency import side_by_side
 from lexmill.plans.staging import checkpoint
 
+# An analyzer, or any stage that turns ``text`` into the array ``terms``.
+Tokenizer = Analyzer | Transformer
+
 FOLDED_BIGRAMS = Analyzer(fold_ascii=True, longest_ngram=2)
+RAW_BIGRAMS = Analyzer(lowercase=False, pattern=BETWEEN_WHITE_SPACE, longest_ngram=2)
 # The values of C that tuning tries.
 COSTS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
 
 
-def term_counts(analyzer: Analyzer, into: str = "counts") -> Pipeline:
+def term_counts(analyzer: Tokenizer, into: str = "counts") -> Pipeline:
     """The stages that turn ``text`` into a vector of term counts."""
-    return Pipeline(
-        stages=[
-            TermExtractor(analyzer, inputCol="text", outputCol="terms"),
-            TermCounter(inputCol="terms", outputCol=into, idCols=["id"]),
-        ]
-    )
+    if isinstance(analyzer, Analyzer):
+        analyzer = TermExtractor(analyzer, inputCol="text", outputCol="terms")
+    return Pipeline(stages=[analyzer, TermCounter(inputCol="terms", outputCol=into, idCols=["id"])])
+
+
+def after_cleaning(cleaner: Transformer | None, pipeline: Pipeline) -> Pipeline:
+    """The pipeline with a stage that writes ``text`` put at the start of its first stage."""
+    first, *rest = pipeline.getStages()
+    return pipeline if cleaner is None else Pipeline(stages=[Pipeline(stages=[cleaner, first]), *rest])
+
+
+def on_tfidf(classifier: Estimator, analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
+    """Any classifier of ``features``, on unit-length TF-IDF."""
+    return Pipeline(stages=[term_counts(analyzer), SmoothedTfidf(inputCol="counts", outputCol="features"), classifier])
+
+
+def tfidf_logistic(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
+    """Logistic regression on unit-length TF-IDF."""
+    return on_tfidf(LinearClassifier("logistic"), analyzer)
 
 
-def tfidf_svm(analyzer: Analyzer = FOLDED_BIGRAMS, max_share: float = 1.0) -> Pipeline:
+def tfidf_svm(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
     """A support vector machine on unit-length TF-IDF."""
-    weighting = SmoothedTfidf(max_share, inputCol="counts", outputCol="features")
-    return Pipeline(stages=[term_counts(analyzer), weighting, LinearClassifier("svm")])
+    return on_tfidf(LinearClassifier("svm"), analyzer)
 
 
-def nb_logistic(analyzer: Analyzer = FOLDED_BIGRAMS) -> Pipeline:
+def nb_logistic(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
     """Logistic regression on TF-IDF that is scaled by naive Bayes log ratios."""
     return Pipeline(
         stages=[
@@ -74,11 +96,10 @@ def combined_logistic(stop_words: Collection[str], patterns: Iterable[str], cost
     )
 
 
-def hashed_logistic(buckets: int = 2**18, cost: float = 100.0) -> Pipeline:
+def hashed_logistic(analyzer: Tokenizer = RAW_BIGRAMS, buckets: int = 2**18, cost: float = 100.0) -> Pipeline:
     """Logistic regression, for any number of classes, on hashed unigrams and bigrams of uncleaned text."""
-    analyzer = Analyzer(lowercase=False, pattern=BETWEEN_WHITE_SPACE, longest_ngram=2)
     counting = [
-        TermExtractor(analyzer, inputCol="text", outputCol="terms"),
+        term_counts(analyzer).getStages()[0],
         HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts"),
     ]
     weighting = SmoothedTfidf(inputCol="counts", outputCol="features")
@@ -89,22 +110,27 @@ def hashed_logistic(buckets: int = 2**18, cost: float = 100.0) -> Pipeline:
 class NamedModel:
     """A pipeline that jobs can ask for by name, and the metric by which its cost is chosen."""
 
-    build: Callable[[], Pipeline]
+    build: Callable[..., Pipeline]
     selection_metric: str
 
 
 MODELS = {
     "svm": NamedModel(tfidf_svm, "f1"),
+    "logistic": NamedModel(tfidf_logistic, "auc"),
     "nb_logistic": NamedModel(nb_logistic, "auc"),
     "hashed_logistic": NamedModel(hashed_logistic, "auc"),
 }
 
 
-def named_model(name: str) -> NamedModel:
-    """Look up a model in ``MODELS``, with an error that lists the choices."""
-    if name not in MODELS:
-        raise ValueError(f"Unknown model {name!r}; choose one of {', '.join(MODELS)}.")
-    return MODELS[name]
+def named_model(model: str | Estimator) -> NamedModel:
+    """Look up a name in ``MODELS``, or wrap one's own pipeline, or one's own classifier of TF-IDF ``features``."""
+    if isinstance(model, Pipeline):
+        return NamedModel(lambda *_: model, "auc")
+    if isinstance(model, Estimator):
+        return NamedModel(partial(on_tfidf, model), "auc")
+    if model not in MODELS:
+        raise ValueError(f"Unknown model {model!r}; choose one of {', '.join(MODELS)}.")
+    return MODELS[model]
 
 
 def fit(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
@@ -133,8 +159,7 @@ def score(model: Transformer, examples: DataFrame) -> DataFrame:
     """
     scored = model.transform(examples)
     margin = vector_to_array(F.col("rawPrediction"))[1]
-    probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else sigmoid(margin)
-    return scored.select(*examples.columns, margin.alias("margin"), probability.alias("probability"))
+    return scored.select(*examples.columns, margin.alias("margin"), class_probability(scored).alias("probability"))
 
 
 def score_settings(
@@ -142,7 +167,7 @@ def score_settings(
 ) -> DataFrame:
     """Fit the last stage once per value of its ``param``, and score the validation examples with each fit.
 
-    Gives one row per value and example: the param, ``label``, ``margin`` and ``probability``.
+    Gives one row per value and example: the param, ``id``, ``label``, ``margin`` and ``probability``.
     """
     *preparation, classifier = pipeline.getStages()
     counter, counted = _count(pipeline, train)
@@ -150,9 +175,9 @@ def score_settings(
     settings = [{classifier.getParam(param): value} for value in values]
     fits = classifier.fitMultiple(weighting.transform(counted), settings)
     models = dict(side_by_side(train.sparkSession, lambda _: next(fits), values))
-    held_out = checkpoint(weighting.transform(counter.transform(validation)).select("label", "features"))
+    held_out = checkpoint(weighting.transform(counter.transform(validation)).select("id", "label", "features"))
     scores = (score(models[index], held_out).withColumn(param, F.lit(value)) for index, value in enumerate(values))
-    return reduce(DataFrame.unionByName, scores).select(param, "label", "margin", "probability")
+    return reduce(DataFrame.unionByName, scores).select(param, "id", "label", "margin", "probability")
 
 
 def score_out_of_fold(pipeline: Pipeline, examples: DataFrame, folds: int) -> DataFrame:

@@ -1,5 +1,9 @@
-"""MLlib's classifiers as stages that size themselves to the data they are fitted on."""
+"""MLlib's classifiers as stages that size themselves to the data they are fitted on.
 
+A fit ends when its objective stops improving. If it reaches ``maxIter`` first, it logs a warning.
+"""
+
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
@@ -7,45 +11,64 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasTol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.models.stages import Stage, param
-from lexmill.plans.staging import Measured, stage
+from lexmill.plans.ranking import number_rows
+from lexmill.plans.staging import Measured, measure, stage
+
+logger = logging.getLogger(__name__)
+
+ITERATIONS_SETTING = "spark.lexmill.maxIterations"
+DEFAULT_ITERATIONS = 1000
 
 _TRAINING_BYTES_PER_TASK = 8 * 2**20
+_DENSE_VALUES_PER_TASK = 2**20
+_MAX_DENSE_TASKS = 4096
 _ANCHOR_WEIGHT = 1e-14
 # What the anchor adds to every feature's weighted sum of squares, at a cost of 1 or more.
 _ANCHOR_SQUARES = 20.0
 
 
-class _Classifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter):
-    def _stage(self, dataset: DataFrame) -> Measured:
-        return stage_examples(dataset.select(self.getLabelCol(), self.getFeaturesCol()))
+class _Classifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasTol):
+    def _examples(self, dataset: DataFrame) -> DataFrame:
+        return dataset.select(self.getLabelCol(), self.getFeaturesCol())
+
+    def _converge(self, estimator: Estimator, examples: DataFrame) -> Model:
+        configured = int(examples.sparkSession.conf.get(ITERATIONS_SETTING, str(DEFAULT_ITERATIONS)))
+        limit = self.getMaxIter() if self.isSet("maxIter") else configured
+        model = estimator.setMaxIter(limit).setTol(self.getTol()).fit(examples)
+        summary = model.summary() if callable(model.summary) else model.summary
+        if summary.totalIterations >= limit:
+            logger.warning("%s has not converged in %d iterations; raise %s.", self.uid, limit, ITERATIONS_SETTING)
+        return model
 
 
 class LinearClassifier(_Classifier):
     """An ``svm`` or ``logistic`` classifier, regularized by a cost C on the summed loss.
 
     MLlib averages the loss, so the same C needs a ``regParam`` that falls with the number of examples.
+    The examples are read a few times before MLlib caches them, so they should be cheap to derive.
     """
 
     kind = param("kind", "svm or logistic")
     cost = param("cost", "the weight C of the loss against the L2 penalty")
 
-    def __init__(self, kind: str = "logistic", cost: float = 1.0, maxIter: int = 20, **params):
-        super().__init__(kind=kind, cost=cost, maxIter=maxIter, **params)
+    def __init__(self, kind: str = "logistic", cost: float = 1.0, tol: float = 1e-4, **params):
+        super().__init__(kind=kind, cost=cost, tol=tol, **params)
 
     def _fit(self, dataset: DataFrame) -> Model:
-        return self._fit_staged(self._stage(dataset))
+        return self._fit_measured(measure(self._examples(dataset)))
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, Model]]:
-        """Fit several settings on one staged copy of the examples. The iterator is thread-safe."""
-        examples = self._stage(dataset)
-        return map(lambda index: (index, self.copy(paramMaps[index])._fit_staged(examples)), range(len(paramMaps)))
+        """Fit several settings on examples that are measured once. The iterator is thread-safe."""
+        examples = measure(self._examples(dataset))
+        return map(lambda index: (index, self.copy(paramMaps[index])._fit_measured(examples)), range(len(paramMaps)))
 
-    def _fit_staged(self, examples: Measured) -> Model:
+    def _fit_measured(self, examples: Measured) -> Model:
+        _require_some(examples)
         kind, label, weighted = self.getOrDefault("kind"), self.getLabelCol(), self._with_anchor(examples.frame)
         if kind == "svm":
             # Declaring both classes lets the fit go on when the examples hold only one.
@@ -56,17 +79,15 @@ class LinearClassifier(_Classifier):
             weightCol="weight",
             regParam=1 / (self.getOrDefault("cost") * examples.rows),
             standardization=False,
-            maxIter=self.getMaxIter(),
-            tol=1e-4,
         )
-        return estimator.fit(weighted.coalesce(training_tasks(examples)))
+        return self._converge(estimator, weighted.coalesce(training_tasks(examples)))
 
     def _with_anchor(self, examples: DataFrame) -> DataFrame:
         """Add ``weight``, and one example of negligible weight that is huge in every feature.
 
         MLlib always optimizes over features divided by their deviation. That blows up the penalty on
         rare terms, and the optimizer then stalls far from the optimum. The extra example leaves the loss
-        as it is but puts a floor under every deviation, so some twenty iterations come close to it.
+        as it is but puts a floor under every deviation, so that a few dozen iterations reach it.
         """
         label, features = examples.first()
         value = math.sqrt(_ANCHOR_SQUARES * max(1.0, 1 / self.getOrDefault("cost")) / _ANCHOR_WEIGHT)
@@ -77,31 +98,39 @@ class LinearClassifier(_Classifier):
 
 
 class DenseNetwork(_Classifier):
-    """A multilayer perceptron on standardized features, for any number of classes counted from 0."""
+    """A multilayer perceptron on standardized features, for any number of classes counted from 0.
+
+    MLlib averages over blocks of rows, so the examples are laid out by their content and number alone. The network
+    then does not depend on the size of the cluster.
+    """
 
     hidden = param("hidden", "the sizes of the hidden layers")
 
-    def __init__(self, hidden: Sequence[int] = (12,), maxIter: int = 30, **params):
-        super().__init__(hidden=list(hidden), maxIter=maxIter, **params)
+    def __init__(self, hidden: Sequence[int] = (12,), tol: float = 1e-2, **params):
+        super().__init__(hidden=list(hidden), tol=tol, **params)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        label, staged = self.getLabelCol(), self._stage(dataset)
-        examples = staged.frame.coalesce(training_tasks(staged, work_per_byte=self.getOrDefault("hidden")[0]))
-        scaler = StandardScaler(withMean=True, inputCol=self.getFeaturesCol(), outputCol="standardized").fit(examples)
-        classes = max(2, int(examples.agg(F.max(label)).first()[0]) + 1)
+        label, features, staged = self.getLabelCol(), self.getFeaturesCol(), stage_examples(self._examples(dataset))
+        scaler = StandardScaler(withMean=True, inputCol=features, outputCol="standardized").fit(staged.frame)
+        classes = max(2, int(staged.frame.agg(F.max(label)).first()[0]) + 1)
         sizes = [len(scaler.mean), *self.getOrDefault("hidden"), classes]
-        network = MultilayerPerceptronClassifier(
-            featuresCol="standardized", labelCol=label, layers=sizes, maxIter=self.getMaxIter(), seed=0
-        )
-        return PipelineModel([scaler, network.fit(scaler.transform(examples))])
+        tasks = min(_MAX_DENSE_TASKS, math.ceil(staged.rows * sum(sizes) / _DENSE_VALUES_PER_TASK))
+        numbered = number_rows(staged.frame, [F.xxhash64(F.unwrap_udt(features), label)], "_place").frame
+        dealt = numbered.repartitionById(tasks, (F.col("_place") % tasks).cast("int"))
+        examples = dealt.sortWithinPartitions("_place").drop("_place")
+        network = MultilayerPerceptronClassifier(featuresCol="standardized", labelCol=label, layers=sizes, seed=0)
+        return PipelineModel([scaler, self._converge(network, scaler.transform(examples))])
 
 
 def stage_examples(examples: DataFrame) -> Measured:
     """Checkpoint training examples, so that no iteration and no lost executor has to derive them again."""
-    staged = stage(examples)
-    if staged.rows == 0:
+    return _require_some(stage(examples))
+
+
+def _require_some(examples: Measured) -> Measured:
+    if examples.rows == 0:
         raise ValueError("There are no labelled examples to train on.")
-    return staged
+    return examples
 
 
 def training_tasks(examples: Measured, work_per_byte: float = 1) -> int:

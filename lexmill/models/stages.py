@@ -7,25 +7,26 @@ from dataclasses import asdict
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lexmill.functions import presets
-from lexmill.functions.expressions import indexes, or_empty
+from lexmill.functions.expressions import indexes, or_empty, sigmoid
 from lexmill.functions.style import pattern_counts, style_features
 from lexmill.functions.tokens import Analyzer, tally
+from lexmill.operators.metrics import decide
 from lexmill.operators.sequences import encode
 from lexmill.operators.vocabulary import index_by_frequency
 from lexmill.plans.staging import Measured, measure
 
-SLOTS_SETTING = "spark.lexmill.featureSlots"
-DEFAULT_SLOTS = 2**18
+MODEL_BYTES_SETTING = "spark.lexmill.modelBytes"
+DEFAULT_MODEL_BYTES = 2**30
 
 CLEANING_PRESETS = {
     "plain_words": lambda text, _: presets.plain_words(text),
@@ -42,6 +43,16 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
+def require_model_fits(spark: SparkSession, size: int, what: str) -> None:
+    """Refuse a model that is too large for MLlib, which holds all of it in every task and for every update."""
+    limit = int(spark.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+    if size > limit:
+        raise ValueError(
+            f"The {what} take {size} bytes, and {MODEL_BYTES_SETTING} allows {limit}. Raise it together with the "
+            "memory of the cluster, or choose a model of fixed size, such as hashed_logistic."
+        )
+
+
 def _as_json(settings: object) -> str:
     return json.dumps(asdict(settings), default=list)
 
@@ -83,25 +94,23 @@ class TermExtractor(Stage, Transformer, HasInputCol, HasOutputCol):
 
 class _CounterParams(HasInputCol, HasOutputCol):
     idCols = param("idCols", "the columns that identify a row")
-    maxSlots = param("maxSlots", f"the largest size of the vectors; the setting {SLOTS_SETTING} if None")
 
 
 class TermCounter(Stage, Estimator, _CounterParams):
-    """Like ``CountVectorizer``, but its vocabulary is a table and may have any size.
+    """Like ``CountVectorizer``, but its vocabulary is a table. Every term has a slot of its own.
 
-    MLlib keeps a model's coefficients in one array, so the vectors need a bound. If the vocabulary has
-    more terms than ``maxSlots``, the rarest terms share the last quarter of the slots; none is dropped.
+    MLlib keeps a model's coefficients in one array, so a vocabulary too large for that is an error.
     """
 
     maxTerms = param("maxTerms", "keep only this many of the most frequent terms; all if None")
 
-    def __init__(self, maxTerms: int | None = None, maxSlots: int | None = None, **params):
-        super().__init__(maxTerms=maxTerms, maxSlots=maxSlots, **params)
+    def __init__(self, maxTerms: int | None = None, **params):
+        super().__init__(maxTerms=maxTerms, **params)
 
     def _fit(self, dataset: DataFrame) -> "TermCounterModel":
         vocabulary = index_by_frequency(dataset, self.getInputCol(), max_terms=self.getOrDefault("maxTerms"))
-        slots = self.getOrDefault("maxSlots") or int(dataset.sparkSession.conf.get(SLOTS_SETTING, str(DEFAULT_SLOTS)))
-        return self._copyValues(TermCounterModel(vocabulary.select("term", "term_id")), {self.maxSlots: slots})
+        require_model_fits(dataset.sparkSession, 8 * vocabulary.rows, f"coefficients of {vocabulary.rows} terms")
+        return self._copyValues(TermCounterModel(vocabulary.select("term", F.col("term_id").cast("int"))))
 
 
 class TermCounterModel(Stage, Model, _CounterParams):
@@ -112,13 +121,9 @@ class TermCounterModel(Stage, Model, _CounterParams):
         self.vocabulary = vocabulary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms, slot = self.getInputCol(), F.col("term_id")
-        size = min(max(self.vocabulary.rows, 1), self.getOrDefault("maxSlots"))
-        if self.vocabulary.rows > size:
-            own = size * 3 // 4
-            slot = F.when(slot < own, slot).otherwise(own + slot % (size - own))
-        slots = self.vocabulary.select("term", slot.cast("int").alias("term_id"))
-        counted = encode(dataset, self.getOrDefault("idCols"), terms, slots, into=terms).withColumn(terms, tally(terms))
+        terms, size = self.getInputCol(), max(self.vocabulary.rows, 1)
+        encoded = encode(dataset, self.getOrDefault("idCols"), terms, self.vocabulary, into=terms)
+        counted = encoded.withColumn(terms, tally(terms))
         vector = _sparse_vector(size, F.col(terms)["term"], F.col(terms)["tf"])
         return counted.withColumn(terms, vector).withColumnRenamed(terms, self.getOutputCol())
 
@@ -152,6 +157,22 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 
 
+class Decision(Stage, Transformer):
+    """Sets ``prediction`` to 1 where a binary model's probability of class 1 is above ``threshold``, else to 0."""
+
+    threshold = param("threshold", "the probability above which an example is flagged")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("prediction", decide(class_probability(dataset), self.getOrDefault("threshold")))
+
+
+def class_probability(scored: DataFrame) -> Column:
+    """The probability of class 1. A model without one, such as an SVM, gets the logistic function of its margin."""
+    if "probability" in scored.columns:
+        return vector_to_array(F.col("probability"))[1]
+    return sigmoid(vector_to_array(F.col("rawPrediction"))[1])
+
+
 class StyleFeatures(Stage, Transformer, HasInputCol, HasOutputCol):
     """A vector of the eight style counts and of each pattern's matches, all as ``scale * ln(1 + count)``."""
 

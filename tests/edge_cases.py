@@ -148,7 +148,7 @@ def _extra_rows() -> dict[str, list[dict]]:
             {"vec_id": -n - 1, "embedding": values, "label": label}
             for n, (values, label) in enumerate([*logits, ([1e30, 1e30, -1e30], 1)])
         ],
-        "word_lists": [],
+        **dict.fromkeys(["word_lists", "tagger_weights", "token_vectors", "entity_network"], []),
     }
 
 

@@ -5,11 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexmill.jobs import annotation, topics
 from lexmill.models.annotators import GazetteerAnnotator
+from lexmill.models.pretrained import PretrainedAnnotator
 from lexmill.models.taggers import EntityTagger, WordClassTagger
 from lexmill.models.topics import TopicModel
+from lexmill.sources.tables import read_table
 from tests.support import assert_same_rows, read, report_lines, rows, word_list, words_and_marks, written, written_csv
 
 
@@ -84,19 +87,59 @@ def test_entity_tagger_gives_a_row_for_every_token(spark, edge_dir):
     assert result.where("predicted IS NULL OR (split = 'new') <> (gold IS NULL)").isEmpty()
 
 
-def test_neural_annotator_finds_listed_names_without_the_list(spark, sample_dir, edge_dir, tmp_path):
-    found = rows(annotation.pretrained_report_annotation(spark, sample_dir, output_dir=str(tmp_path)))
-    listed = Counter(rows(annotation.tag_entities(spark, sample_dir).select("text", "label")))
-    assert (listed & Counter({row[:2]: row[2] for row in found})).total() > 0.6 * listed.total()
-
-    models_dir = str(written(spark, tmp_path, "models"))
-    annotation.pretrained_report_annotation(spark, edge_dir, models_dir=models_dir, output_dir=str(tmp_path))
-    annotated = spark.read.parquet(str(written(spark, tmp_path, "annotations")))
-    lines = annotated.selectExpr("file_id", "line_no", "size(entity_tags)")
-    assert_same_rows(
-        lines, [(file_id, number, len(words_and_marks(text))) for file_id, number, text in report_lines(edge_dir)]
+def apply_saved_models(data_dir):
+    """A function that tags one line's tokens with the saved models, token by token."""
+    votes, units = defaultdict(list), sorted(read(data_dir, "entity_network"), key=lambda unit: unit["unit_no"])
+    for row in read(data_dir, "tagger_weights"):
+        votes[row["feature"], row["term"]].append((row["tag"], row["weight"]))
+    vectors = {row["token"]: row["vector"] for row in read(data_dir, "token_vectors")}
+    hidden, output = (
+        np.array([[*unit["weights"], unit["bias"]] for unit in units if unit["layer"] == layer])
+        for layer in ("hidden", "output")
     )
 
+    def tag(tokens: list[str]) -> tuple:
+        found = [vectors.get(token, vectors["<Unk>" if "A" <= token[0] <= "Z" else "<unk>"]) for token in tokens]
+        padded, classes, tags, names = np.pad(found, ((2, 2), (0, 0))), [], ["O"], []
+        for at, (token, previous) in enumerate(zip(tokens, [None, *tokens])):
+            totals = Counter()
+            for name, weight in votes["word", token] + votes["suffix", token[-3:]] + votes["previous", previous]:
+                totals[name] += weight
+            classes.append(min(totals, key=lambda name: (-totals[name], name), default="NN"))
+            scores = output @ np.append((hidden @ np.append(padded[at : at + 5], 1)).clip(min=0), 1)
+            tags.append(min(zip(-scores, (unit["tag"] for unit in units if unit["layer"] == "output")))[1])
+            if tags[-1] == f"I-{tags[-2][2:]}":
+                names[-1] += f" {token}"
+            elif tags[-1] != "O":
+                names.append(token)
+        return tokens, classes, tags[1:], names
+
+    return tag
+
+
+def test_saved_models_annotate_every_line(spark, edge_dir, tmp_path):
+    tag = apply_saved_models(edge_dir)
+    expected = [(file_id, number, *tag(words_and_marks(text))) for file_id, number, text in report_lines(edge_dir)]
+    assert_same_rows(annotation.pretrained_report_annotation(spark, edge_dir, output_dir=str(tmp_path)), expected)
+    mentions = Counter(name for line in expected for name in line[-1])
+    reported = [(-int(record["n"]), record["entity"]) for record in written_csv(spark, tmp_path, "top_entities")]
+    assert reported and reported == sorted((-n, name) for name, n in mentions.items())[:100]
+
+
+def test_saved_models_annotate_any_table_without_broadcasts(spark, edge_dir, no_broadcast):
+    texts = spark.createDataFrame([(1, "Then Zyx Qwv left."), (2, None), (3, " ")], "n int, body string")
+    models = (read_table(spark, edge_dir, name) for name in ("tagger_weights", "token_vectors", "entity_network"))
+    first = apply_saved_models(edge_dir)(["Then", "Zyx", "Qwv", "left", "."])
+    annotated = PretrainedAnnotator(*models).annotate(texts, ["n"], "body")
+    assert_same_rows(annotated, [(1, *first), (2, [], [], [], []), (3, [], [], [], [])])
+
+
+def test_every_line_reaches_the_topics(spark):
+    """Each line has a term of its own, whose counts in the topics show how often the last pass saw that line."""
+    lines = spark.range(6000).withColumn("terms", F.array_repeat(F.col("id").cast("string"), 50))
+    model = TopicModel.fit(lines, ["id"], "terms", topics=2, max_terms=6000, seed=1, passes=1)
+    assert model.lda.topicsMatrix().toArray().sum(axis=1) == pytest.approx([50] * 6000)
+
 
 def test_planted_topics_are_found(spark):
     rng = np.random.default_rng(0)

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from lexmill.functions.characters import BETWEEN_WHITE_SPACE
 from lexmill.functions.presets import CleaningRules
@@ -16,7 +17,7 @@ from lexmill.models import classifiers
 from lexmill.models.authors import AuthorModel
 from lexmill.models.estimators import LinearClassifier
 from lexmill.models.scoring import ExternalModel, TermWeightModel
-from lexmill.models.stages import SmoothedTfidf, TermCounter, TextCleaner
+from lexmill.models.stages import MODEL_BYTES_SETTING, SmoothedTfidf, TermCounter, TextCleaner
 from lexmill.sources.word_lists import word_list
 from tests.support import (
     assert_same_rows,
@@ -64,13 +65,40 @@ def test_stages_compose_and_are_saved_with_their_pipeline(spark, tmp_path):
     assert not second.any()
 
 
-def test_rare_terms_share_slots_but_are_all_counted(spark):
-    words = [f"w{n}" for n in range(20) for _ in range(20 - n)]
-    documents = spark.createDataFrame([(1, words)], "id int, terms array<string>")
-    counter = TermCounter(maxSlots=8, inputCol="terms", outputCol="counts", idCols=["id"])
-    counts = counter.fit(documents).transform(documents).first().counts.toArray()
-    assert counts[:6].tolist() == [20, 19, 18, 17, 16, 15]
-    assert len(counts) == 8 and counts.sum() == len(words)
+def test_the_svm_stops_on_tolerance_below_the_objective_of_a_plain_fit(spark, caplog):
+    rng, cost = np.random.default_rng(0), 10.0
+    x = (rng.random((300, 200)) < 1 / np.arange(2, 202)) * rng.random(200)
+    signs = np.where(x @ rng.normal(size=200) + rng.normal(size=300) / 4 > 0, 1, -1)
+    labelled = [(int(sign > 0), Vectors.dense(row)) for sign, row in zip(signs, x)]
+    examples = spark.createDataFrame(labelled, ["label", "features"]).coalesce(1)
+
+    def objective(model) -> float:
+        weights = model.coefficients.toArray()
+        return weights @ weights / (2 * cost * len(x)) + (1 - signs * (x @ weights + model.intercept)).clip(0).mean()
+
+    model = LinearClassifier("svm", cost).fit(examples)
+    assert model.summary().totalIterations > 20 and "not converged" not in caplog.text
+    assert model.summary().objectiveHistory[-1] == pytest.approx(objective(model), rel=1e-5)
+    assert objective(model) < objective(LinearSVC(regParam=1 / (cost * len(x)), standardization=False).fit(examples))
+    LinearClassifier("svm", cost, maxIter=3).fit(examples)
+    assert "not converged in 3 iterations" in caplog.text
+
+
+def test_every_term_of_a_large_vocabulary_has_its_own_exact_weight(spark):
+    terms = F.sequence(F.lit(0), 149_999 + 150_000 * F.col("id")).cast("array<string>")
+    documents = spark.range(2).withColumn("terms", terms)
+    counter = TermCounter(inputCol="terms", outputCol="counts", idCols=["id"])
+    pipeline = Pipeline(stages=[counter, SmoothedTfidf(inputCol="counts", outputCol="features")])
+    weights = pipeline.fit(documents).transform(documents).where("id = 1").select("features").first()[0].toArray()
+    expected = np.repeat([1, np.log(3 / 2) + 1], 150_000)
+    assert np.allclose(weights, expected / np.linalg.norm(expected), rtol=1e-9, atol=0)
+
+    spark.conf.set(MODEL_BYTES_SETTING, str(8 * 299_999))
+    try:
+        with pytest.raises(ValueError, match="300000 terms"):
+            counter.fit(documents)
+    finally:
+        spark.conf.unset(MODEL_BYTES_SETTING)
 
 
 def test_any_estimator_can_be_tuned(spark):
@@ -79,7 +107,7 @@ def test_any_estimator_can_be_tuned(spark):
     )
     pipeline = Pipeline(stages=[classifiers.term_counts(Analyzer(), "features"), NaiveBayes()])
     scores = rows(classifiers.score_settings(pipeline, examples, examples, "smoothing", [0.5, 2.0]))
-    correct = Counter(value for value, label, _, probability in scores if label == (probability > 0.5))
+    correct = Counter(value for value, _, label, _, probability in scores if label == (probability > 0.5))
     assert correct == {0.5: 20, 2.0: 20} and len(scores) == 40
 
 
@@ -87,14 +115,15 @@ def test_any_estimator_can_be_tuned(spark):
     ("job", "threshold"),
     [(question_models.question_baseline_svm, 0), (question_models.combined_feature_classifier, 0.35)],
 )
-def test_held_out_questions_are_ranked_well(spark, sample_dir, tmp_path, job, threshold):
-    questions, result = labelled_questions(sample_dir), rows(job(spark, sample_dir, output_dir=str(tmp_path)))
+def test_held_out_questions_are_ranked_well(spark, large_dir, tmp_path, job, threshold):
+    questions, result = labelled_questions(large_dir), rows(job(spark, large_dir, output_dir=str(tmp_path)))
     assert_same_rows(
         [row[:2] for row in result], [(q["qid"], q["target"]) for q in questions[len(questions) * 4 // 5 :]]
     )
     _, targets, scores, predictions = zip(*result)
     assert list(predictions) == [int(score > threshold) for score in scores]
-    assert auc(targets, scores) > 0.7
+    assert auc(targets, scores) >= 0.85
+    assert 2 * np.dot(targets, predictions) / (sum(targets) + sum(predictions)) >= 0.55
     assert float(written_csv(spark, tmp_path, "test")[0]["auc"]) == pytest.approx(auc(targets, scores))
 
 
@@ -116,38 +145,38 @@ def test_held_out_labels_do_not_reach_the_model(spark, edge_dir, tmp_path):
         (question_models.tune_nb_logistic_cost, "nb_logistic", "auc"),
     ]
 )
-def test_the_best_cost_is_marked_and_written(spark, sample_dir, tmp_path, job, model, metric):
-    result = sorted(job(spark, sample_dir, output_dir=str(tmp_path)).collect())
-    sizes = Counter(question["target"] for question in labelled_questions(sample_dir))
+def test_the_best_cost_is_marked_and_written(spark, large_dir, tmp_path, job, model, metric):
+    result = sorted(job(spark, large_dir, output_dir=str(tmp_path)).collect())
+    sizes = Counter(question["target"] for question in labelled_questions(large_dir))
     held_out = tuple(sizes[target] - sizes[target] * 4 // 5 for target in (1, 0))
     assert [row[:3] for row in result] == [(cost, *held_out) for cost in (0.01, 0.1, 0.5, 1, 2, 10)]
     best = max(result, key=lambda row: row[metric])
     assert [row for row in result if row.is_best] == [best]
-    assert best.auc > 0.7
+    assert best.auc >= 0.85 and max(row.f1 for row in result) >= 0.55
     (report,) = written_csv(spark, tmp_path, f"best_{model}")
     assert (float(report["best_param"]), float(report["best_score"])) == (best.cost, best[metric])
 
 
-def test_holdout_thresholds_from_a_fit_and_from_its_saved_copy(spark, sample_dir, tmp_path):
-    result = sorted(question_models.evaluate_holdout_thresholds(spark, sample_dir, output_dir=str(tmp_path)).collect())
+def test_holdout_thresholds_from_a_fit_and_from_its_saved_copy(spark, large_dir, tmp_path):
+    result = sorted(question_models.evaluate_holdout_thresholds(spark, large_dir, output_dir=str(tmp_path)).collect())
     assert [row.threshold_pct for row in result] == list(range(51))
     best = max(result, key=lambda row: row.f1)
     assert [row for row in result if row.is_best] == [best]
-    assert best.f1 >= 0.35
+    assert best.f1 >= 0.6
     assert len(written_csv(spark, tmp_path, "thresholds_nb_logistic")) == 51
     saved = str(written(spark, tmp_path, "model"))
     assert_same_rows(
-        question_models.evaluate_holdout_thresholds(spark, sample_dir, saved_model=saved), map(tuple, result)
+        question_models.evaluate_holdout_thresholds(spark, large_dir, saved_model=saved), map(tuple, result)
     )
 
 
-def test_cross_validation_averages_the_best_thresholds(spark, sample_dir, tmp_path):
-    result = sorted(question_models.cross_validate_thresholds(spark, sample_dir, output_dir=str(tmp_path)).collect())
+def test_cross_validation_averages_the_best_thresholds(spark, large_dir, tmp_path):
+    result = sorted(question_models.cross_validate_thresholds(spark, large_dir, output_dir=str(tmp_path)).collect())
     assert [row[:2] for row in result] == [(fold, threshold) for fold in range(5) for threshold in range(51)]
     best = [max(result[51 * fold : 51 * fold + 51], key=lambda row: row.f1) for fold in range(5)]
     assert [row for row in result if row.is_best] == best
-    assert sum(row.tp + row.fp + row.fn + row.tn for row in best) == len(labelled_questions(sample_dir))
-    assert np.mean([row.f1 for row in best]) >= 0.35
+    assert sum(row.tp + row.fp + row.fn + row.tn for row in best) == len(labelled_questions(large_dir))
+    assert np.mean([row.f1 for row in best]) >= 0.6
     assert np.array([row.mean_threshold for row in result]) == pytest.approx(
         np.mean([row.threshold_pct for row in best]) / 100
     )
@@ -155,15 +184,15 @@ def test_cross_validation_averages_the_best_thresholds(spark, sample_dir, tmp_pa
     assert list(report[0]) == ["threshold_pct", *(f"f1_fold_{n}" for n in range(5))]
 
 
-def test_submission_covers_every_unlabelled_question(spark, sample_dir, tmp_path):
-    questions = read(sample_dir, "questions")
-    hidden = {q["qid"]: q["target"] for q in labelled_questions(sample_dir)[::5]}
+def test_submission_covers_every_unlabelled_question(spark, large_dir, tmp_path):
+    questions = read(large_dir, "questions")
+    hidden = {q["qid"]: q["target"] for q in labelled_questions(large_dir)[::5]}
     blanked = [q | {"target": None} if q["qid"] in hidden else q for q in questions]
-    data_dir = with_tables(sample_dir, tmp_path / "data", questions=blanked)
+    data_dir = with_tables(large_dir, tmp_path / "data", questions=blanked)
     result = rows(question_models.create_submission(spark, data_dir, output_dir=str(tmp_path)))
     assert sorted(row[0] for row in result) == sorted(q["qid"] for q in blanked if q["target"] is None)
-    assert auc(*zip(*((hidden[qid], probability) for qid, probability, _ in result if qid in hidden))) > 0.7
-    assert any(prediction for _, _, prediction in result)
+    assert auc(*zip(*((hidden[qid], probability) for qid, probability, _ in result if qid in hidden))) >= 0.85
+    assert 0.4 <= np.mean([prediction for _, _, prediction in result]) / np.mean(list(hidden.values())) <= 2
     submitted = [
         (record["qid"], int(record["prediction"])) for record in written_csv(spark, tmp_path, "submission_nb_logistic")
     ]
@@ -182,13 +211,13 @@ def test_jobs_refuse_unknown_models_and_missing_data(spark, edge_dir, tmp_path):
         )
 
 
-def test_label_line_classifier(spark, sample_dir, tmp_path):
-    result = sorted(question_models.label_lines_classifier(spark, sample_dir, output_dir=str(tmp_path)).collect())
-    questions = labelled_questions(sample_dir)
+def test_label_line_classifier(spark, large_dir, tmp_path):
+    result = sorted(question_models.label_lines_classifier(spark, large_dir, output_dir=str(tmp_path)).collect())
+    questions = labelled_questions(large_dir)
     support = Counter(f"__label__{question['target']}" for question in questions[len(questions) * 4 // 5 :])
     assert [row[:2] for row in result] == sorted(support.items())
     assert sum(row.predicted for row in result) == support.total() == int(written_csv(spark, tmp_path, "test")[0]["n"])
-    assert result[0].f1 > 0.9 and result[1].correct > 0
+    assert result[0].f1 > 0.9 and result[1].f1 >= 0.4
     model = PipelineModel.load(str(written(spark, tmp_path, "model")))
     assert model.transform(spark.createDataFrame([("",)], "text string")).first().predicted == "__label__0"
 
@@ -197,26 +226,26 @@ def test_label_line_classifier(spark, sample_dir, tmp_path):
     "job",
     [sentiment.review_sentiment_unigrams, sentiment.review_sentiment_bigrams, sentiment.review_centroid_classifier],
 )
-def test_review_sentiment(spark, sample_dir, tmp_path, job):
-    result = job(spark, sample_dir, output_dir=str(tmp_path)).collect()
+def test_review_sentiment(spark, large_dir, tmp_path, job):
+    result = job(spark, large_dir, output_dir=str(tmp_path)).collect()
     accuracies = [float(report["accuracy"]) for report in written_csv(spark, tmp_path, "test")]
     paths = [
-        file["path"] for file in read(sample_dir, "review_files") if file["path"].startswith(("test/neg/", "test/pos/"))
+        file["path"] for file in read(large_dir, "review_files") if file["path"].startswith(("test/neg/", "test/pos/"))
     ]
     assert sorted(row.path for row in result) == sorted(paths * len(accuracies))
     assert np.mean(accuracies) == pytest.approx(np.mean([row.sentiment == row.prediction for row in result]))
-    assert min(accuracies) > 0.6
+    assert min(accuracies) >= (0.85 if job is sentiment.review_sentiment_bigrams else 0.8)
 
 
-def test_author_classifier(spark, sample_dir, tmp_path):
-    posts = sorted((post["post_id"], post["username"]) for post in latest_posts(sample_dir) if post["username"])
+def test_author_classifier(spark, large_dir, tmp_path):
+    posts = sorted((post["post_id"], post["username"]) for post in latest_posts(large_dir) if post["username"])
     (first, _), (second, size) = Counter(author for _, author in posts).most_common(2)
     kept = [post for author in (first, second) for post in [post for post in posts if post[1] == author][:size]]
-    result = rows(social.author_classifier(spark, sample_dir, new_texts=["", "HEJ hej"], output_dir=str(tmp_path)))
+    result = rows(social.author_classifier(spark, large_dir, new_texts=["", "HEJ hej"], output_dir=str(tmp_path)))
     assert_same_rows([row[:2] for row in result], kept)
     correct = [author == predicted for _, author, split, predicted in result if split == "test"]
     assert len(correct) == -(-2 * size // 10)
-    assert np.mean(correct) >= 0.65
+    assert np.mean(correct) >= 0.78
 
     texts = spark.createDataFrame([(1, ""), (2, None), (3, "Hej hej")], "n int, body string")
     predicted = rows(AuthorModel.load(str(written(spark, tmp_path, "model"))).predict(texts, "n", "body"))

@@ -1,121 +1,68 @@
-"""Gradients against finite differences, the data-parallel trainer, and the network jobs."""
+"""The categorizer, and the classifiers on dense features and word vectors."""
 
-from types import SimpleNamespace
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
-from lexmill.jobs import neural
-from lexmill.models import networks
+from lexmill.jobs import embeddings, ingestion, neural
 from lexmill.models.estimators import DenseNetwork
-from lexmill.models.training import Checkpoints, Trainer, predict
+from lexmill.operators.splits import repeat_to_balance
 from tests.support import assert_same_rows, auc, labelled_questions, read, rows, with_tables, written, written_csv
 
-VECTORS = SimpleNamespace(value=np.random.default_rng(0).normal(size=(5, 4)))
-SEQUENCES = [[1, 2, 0], [3], [4, 4, 1, 2]]
-BATCH = pa.record_batch(
-    {
-        "label": [1, 0, 1],
-        "features": VECTORS.value[:3].tolist(),
-        **dict.fromkeys(["slots", "token_ids", "shape_ids", "input_ids"], SEQUENCES),
-        **dict.fromkeys(["tag_ids", "target_ids"], [[0, 1, 2], [1], [2, 2, 0, 1]]),
-    }
-)
-NETWORKS = {
-    "bag": networks.BagOfNgrams(buckets=6),
-    "dense": networks.DenseClassifier(inputs=4, hidden=(5, 3), class_weights=(0.5, 2.0)),
-    "max": networks.RecurrentClassifier(vectors=VECTORS, units=3, hidden=(4,), pooling="max"),
-    "attention": networks.RecurrentClassifier(vectors=VECTORS, units=3, hidden=(4,), pooling="attention"),
-    "tagger": networks.RecurrentTagger(VECTORS, tags=3, shapes=5, units=3),
-    "characters": networks.CharacterNetwork("abcde", length=1, embedding=2, units=3),
-}
-
-
-@pytest.mark.parametrize("name", NETWORKS)
-def test_gradients_match_finite_differences(name):
-    network, rng = NETWORKS[name], np.random.default_rng(1)
-    weights = {key: rng.normal(size=array.shape) / 2 for key, array in network.initial_weights(rng).items()}
-    _, gradients = network.gradients(weights, BATCH, np.random.default_rng(2))
-    for key, array in weights.items():
-        step = 1e-6 * rng.normal(size=array.shape)
-        up, down = (
-            network.gradients(weights | {key: array + sign * step}, BATCH, np.random.default_rng(2))[0]
-            for sign in (1, -1)
-        )
-        assert (up - down) / 2 == pytest.approx((gradients[key] * step).sum(), rel=1e-4, abs=1e-13), key
-
-
-@pytest.fixture(scope="module")
-def quadrants(spark):
-    """Points whose label no straight line can predict."""
-    x, y = F.sin("id"), F.sin(F.col("id") * 1.7)
-    return spark.range(20_000).select("id", F.array(x, y).alias("features"), (x * y > 0).cast("int").alias("label"))
-
-
-def test_training_in_several_waves_sees_every_example_and_learns(quadrants):
-    network = networks.DenseClassifier(inputs=2, hidden=(16,))
-    trainer = Trainer.over(network, quadrants, ["id"], batch_size=2, steps_per_wave=40)
-    assert len(trainer.waves) > 1
-    assert sum(wave.count() for wave in trainer.waves) == quadrants.count()
-    (epoch,) = trainer.epochs(1, learning_rate=0.02)
-    scored = rows(predict(network, epoch.weights, quadrants, ["label"], "p"))
-    assert np.mean([label == (p > 0.5) for label, p in scored]) > 0.95
-
-
-def test_training_stops_after_two_epochs_without_gain(quadrants):
-    trainer = Trainer.over(networks.DenseClassifier(inputs=2), quadrants.limit(10), ["id"], batch_size=8)
-    losses = iter([3, 4, 2, 2, 5, 1])
-    assert [epoch.number for epoch in trainer.improvements(lambda _: next(losses), 10, 0.01)] == [1, 3]
-    assert next(losses) == 1
-
-
-def test_categorizer_improves_and_continues_from_its_saved_model(spark, sample_dir, tmp_path):
-    history = sorted(neural.train_text_categorizer(spark, sample_dir, output_dir=str(tmp_path)).collect())
-    n = len(labelled_questions(sample_dir))
+
+def test_categorizer_improves_and_continues_from_its_saved_model(spark, large_dir, tmp_path):
+    history = sorted(neural.train_text_categorizer(spark, large_dir, output_dir=str(tmp_path)).collect())
+    n = len(labelled_questions(large_dir))
     assert [row[:2] for row in history] == [(iteration, n - n * 4 // 5) for iteration in range(1, 21)]
     assert all(row.tp + row.fp + row.fn + row.tn == row.n_eval for row in history)
-    assert history[-1].loss < history[0].loss and history[-1].f1 > 0.1
+    assert history[-1].loss < history[0].loss and history[-1].f1 >= 0.55
     saved_model = str(written(spark, tmp_path, "model"))
-    (continued,) = neural.train_text_categorizer(spark, sample_dir, passes=1, saved_model=saved_model).collect()
-    assert continued.iteration == 21 and continued.loss < history[9].loss
+    (continued,) = neural.train_text_categorizer(spark, large_dir, passes=1, saved_model=saved_model).collect()
+    assert continued.iteration == 21 and continued.loss < history[-1].loss
 
 
-@pytest.mark.parametrize("job", [neural.embedding_network_classifier, neural.recurrent_question_classifier])
-def test_vector_networks_rank_validation_questions(spark, sample_dir, tmp_path, job):
-    result = rows(job(spark, sample_dir, output_dir=str(tmp_path)))
-    assert_same_rows([row[:2] for row in result], [(q["qid"], q["target"]) for q in labelled_questions(sample_dir)])
+def test_vector_network_ranks_validation_questions(spark, large_dir, tmp_path):
+    result = rows(neural.embedding_network_classifier(spark, large_dir, output_dir=str(tmp_path)))
+    assert_same_rows([row[:2] for row in result], [(q["qid"], q["target"]) for q in labelled_questions(large_dir)])
     assert all(prediction == (probability > 0.35) for *_, probability, prediction in result)
     area = auc(*zip(*((target, probability) for _, target, split, probability, _ in result if split == "validation")))
-    assert area > 0.65
+    assert area >= 0.85
     assert float(written_csv(spark, tmp_path, "validation")[0]["auc"]) == pytest.approx(area)
 
 
-def test_equal_and_empty_questions_get_equal_scores(spark, edge_dir):
-    for result in (
-        neural.embedding_network_classifier(spark, edge_dir, epochs=1),
-        neural.recurrent_question_classifier(spark, edge_dir, pooling="max", most_epochs=1),
-    ):
-        scores = dict(rows(result.select("qid", "probability")))
-        assert scores["edge0"] == scores["edge1"] and scores["edge15"] == scores["edge16"]
+def test_scores_depend_neither_on_the_cluster_nor_on_how_vectors_are_stored(spark, edge_dir, tmp_path, monkeypatch):
+    scores = dict(rows(neural.embedding_network_classifier(spark, edge_dir).select("qid", "probability")))
+    assert scores["edge0"] == scores["edge1"] and scores["edge15"] == scores["edge16"]
 
+    ingestion.load_word_vectors(spark, edge_dir, output_dir=str(tmp_path))
+    no_file, saved = with_tables(edge_dir, tmp_path / "data", vector_lines=[]), str(written(spark, tmp_path, "vectors"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    again = neural.embedding_network_classifier(spark, no_file, saved_vectors=saved)
+    assert dict(rows(again.select("qid", "probability"))) == pytest.approx(scores, abs=1e-4)
+
+
+def test_training_can_start_from_a_saved_embedding_matrix(spark, sample_dir, tmp_path):
+    embeddings.build_embedding_matrix(spark, sample_dir, output_dir=str(tmp_path))
+    no_file, saved = with_tables(sample_dir, tmp_path / "data", vector_lines=[]), written(spark, tmp_path, "")
+    result = neural.tuned_threshold_submission(spark, no_file, saved_vectors=str(saved / "embedding_matrix"))
+    assert auc(*zip(*rows(result.where("split = 'validation'").select("target", "probability")))) >= 0.6
 
-def test_a_saved_recurrent_classifier_scores_the_same(spark, edge_dir, tmp_path):
-    trained = rows(
-        neural.recurrent_question_classifier(spark, edge_dir, units=8, most_epochs=1, output_dir=str(tmp_path))
-    )
-    saved_model = str(written(spark, tmp_path, "model"))
-    assert_same_rows(neural.recurrent_question_classifier(spark, edge_dir, saved_model=saved_model), trained)
 
+def test_balancing_repeats_and_drops_nothing(spark):
+    examples = spark.range(14).selectExpr("id", "int(id < 3) AS label")
+    copies = Counter(rows(repeat_to_balance(examples, "id", "label", seed=0)))
+    assert sorted((label, n) for (_, label), n in copies.items()) == [(0, 1)] * 11 + [(1, 3), (1, 4), (1, 4)]
 
-def test_submission_uses_the_best_validation_threshold(spark, sample_dir, tmp_path):
-    result = neural.tuned_threshold_submission(spark, sample_dir, output_dir=str(tmp_path)).collect()
-    assert len(result) == len(read(sample_dir, "questions"))
+
+def test_submission_uses_the_best_validation_threshold(spark, large_dir, tmp_path):
+    result = neural.tuned_threshold_submission(spark, large_dir, output_dir=str(tmp_path)).collect()
+    assert len(result) == len(read(large_dir, "questions"))
     targets, scores = np.array([(row.target, row.probability) for row in result if row.split == "validation"]).T
-    assert auc(targets, scores) > 0.6
+    assert auc(targets, scores) >= 0.85
     best = max(
         range(10, 51), key=lambda pct: (targets * (scores > pct / 100)).sum() / (targets + (scores > pct / 100)).sum()
     )
@@ -140,26 +87,11 @@ def test_dense_network_takes_more_than_two_classes(spark):
     assert DenseNetwork().fit(examples).transform(examples).where("label <> prediction").isEmpty()
 
 
-def test_vector_classifier_skips_unusable_rows_and_finds_planted_classes(spark, edge_dir, tmp_path):
-    unusable = [row for row in read(edge_dir, "embeddings") if row["vec_id"] < 0]
-    planted = [{"vec_id": n, "embedding": [n % 4 + n % 7 / 20, n % 5, n % 2, 1], "label": n % 4} for n in range(200)]
-    result = rows(neural.dense_vector_classifier(spark, with_tables(edge_dir, tmp_path, embeddings=unusable + planted)))
-    assert len(result) == 40
-    assert all(label == prediction for _, label, prediction in result)
-
-
-def test_generator_learns_a_repeating_text(spark, edge_dir, tmp_path):
-    verse = "the quick brown 😀 jumps. "
-    files = [{"file_id": 1, "path": "a", "content": verse * 6000}, {"file_id": 2, "path": "b", "content": ""}]
-    prompts = [
-        {"prompt_id": 1, "prompt": "the qui", "temperature": 0.1},
-        {"prompt_id": 2, "prompt": "雲"},
-        {"prompt_id": 3},
-    ]
-    data_dir = with_tables(edge_dir, tmp_path / "data", text_files=files, prompts=prompts)
-    result = sorted(
-        neural.recurrent_text_generator(spark, data_dir, epochs=3, length=40, output_dir=str(tmp_path)).collect()
-    )
-    assert "the qui" + result[0].generated == (verse * 2)[:47]
-    assert all(len(row.generated) == 40 and set(row.generated) <= set(verse + "\n") for row in result)
-    assert Checkpoints(spark, str(written(spark, tmp_path, "model/checkpoints"))).latest().number == 3
+def test_style_alone_says_something(spark, large_dir):
+    assert auc(*zip(*rows(neural.dense_feature_network(spark, large_dir).select("target", "probability")))) >= 0.6
+
+
+def test_word_classes_are_read_from_word_vectors(spark, sample_dir):
+    result = rows(neural.dense_vector_classifier(spark, sample_dir))
+    assert len({label for _, label, _ in result}) > 5
+    assert np.mean([label == prediction for _, label, prediction in result]) > 0.8
