@@ -52,13 +52,13 @@ def assign_ids(
     if max_terms is None:
         return number_rows(terms, order_by, "term_id", first_id)
     counts = checkpoint(terms)
-    numbered = number_rows(counts.where(F.col("n") >= _cut_off(counts, max_terms)), order_by, "term_id", first_id)
+    numbered = number_rows(counts.where(F.col("n") >= cut_off_count(counts, max_terms)), order_by, "term_id", first_id)
     kept = numbered.where(F.col("term_id") < first_id + max_terms).select(*terms.columns, F.col("term_id").cast("int"))
     return kept if numbered.rows <= max_terms else stage(kept.frame)
 
 
-def _cut_off(counts: DataFrame, max_terms: int) -> int:
-    """The count of the last term that stays. N tokens give at most the root of 2N different counts."""
+def cut_off_count(counts: DataFrame, max_terms: int) -> int:
+    """The count ``n`` of the term at that rank, or 0. N tokens give at most the root of 2N different counts."""
     ranked = 0
     for n, terms in sorted(counts.groupBy("n").count().collect(), reverse=True):
         ranked += terms
