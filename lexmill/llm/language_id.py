@@ -10,11 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import constant
+from lexmill.llm.code_points import character_class, lower_code_points
 from lexmill.llm.rows import annotate, values
 from lexmill.plans.arrays import from_matrix, to_matrix
 
@@ -26,7 +26,7 @@ _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 _LONGEST_NGRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_WORD = r"\p{L}[\p{L}\p{M}]*"
+_IN_WORD = character_class(r"[\p{L}\p{M}]")
 _MAX_CLUSTERING_STEPS = 50
 
 SparseVector = tuple[np.ndarray, np.ndarray]
@@ -121,8 +121,9 @@ def _inverse_frequencies(texts: DataFrame, documents: int) -> np.ndarray:
 
 def _ngram_counts(text: str | None) -> SparseVector:
     """The buckets of the n-grams of a text's lower-cased words, with a space around each word, and their counts."""
-    words = regex.findall(_WORD, (text or "").lower())
-    letters = np.frombuffer((f" {' '.join(words)} " if words else "").encode("utf-32-le"), np.uint32)
+    characters = lower_code_points(text if any(map(str.isalpha, text or "")) else None)
+    in_word = _IN_WORD.take(characters)
+    letters = np.maximum(characters * in_word, ord(" "))[np.append(True, in_word[1:] | in_word[:-1])]
     hashes = [letters * _MULTIPLIER]
     for length in range(1, _LONGEST_NGRAM):
         hashes.append((hashes[-1][:-1] ^ letters[length:]) * _MULTIPLIER)
