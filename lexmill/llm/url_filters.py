@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import ColumnOrName, or_empty
 from lexmill.llm.rows import ascii_lower, attach_by_group, unused_name
+from lexmill.plans.arrays import from_rows
 from lexmill.plans.staging import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -87,7 +88,7 @@ def _innermost_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
                 _advance(stack, key, verdict)
                 if stack and address is not None:
                     matches.append((address, *stack[-1]))
-            yield _batch(matches, _MATCH)
+            yield from_rows(matches, _MATCH)
 
     return events.mapInArrow(sweep, "address string, rule_key string, verdict string")
 
@@ -103,7 +104,7 @@ def _stacks_at_starts(events: DataFrame) -> list[Stack]:
         for batch in batches:
             for part, key, verdict in zip(*batch.to_pydict().values()):
                 _advance(stacks.setdefault(part, []), key, verdict)
-        yield _batch([(part, *rule) for part, stack in stacks.items() for rule in stack], _OPEN_RULE)
+        yield from_rows([(part, *rule) for part, stack in stacks.items() for rule in stack], _OPEN_RULE)
 
     intervals = events.where(F.col("address").isNull()).drop("address")
     stack, at_starts = [], []
@@ -119,7 +120,3 @@ def _advance(stack: Stack, key: str, verdict: str | None) -> None:
         stack.pop()
     if verdict is not None:
         stack.append((key, verdict))
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
