@@ -10,16 +10,21 @@ and the same search finds the very ids that merging would.
 """
 
 import codecs
-from collections.abc import Callable, Sequence
-from itertools import chain, groupby, pairwise
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import compress, count, pairwise
 from math import inf
+from operator import ne
 
-from ahocorasick import Automaton
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lexmill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Memo, PieceModel, read_tokenizer_file
-from lexmill.llm.rows import annotate
+from lexmill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel, read_tokenizer_file
+from lexmill.llm.rows import annotate, annotate_batches
 
+_PAIRS_PER_PIECE = 4096
 _REPLACE_EACH_BYTE = "lexmill.replace_each_byte"
 
 
@@ -35,13 +40,14 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     def start() -> Callable:
         encoder, decoder = PieceEncoder(model), PieceDecoder(model)
 
-        def encode(text: str | None) -> tuple[list[int], int, bool]:
-            ids = encoder.encode(text or "")
-            return ids, len(ids), decoder.decode(ids) == (text or "")
+        def encode(texts: pa.Array) -> tuple:
+            ids = encoder.encode(texts)
+            decoded = (decoder.decode(some.values.to_numpy().tolist()) for some in ids)
+            return ids, ids.value_lengths(), [back == (text.as_py() or "") for back, text in zip(decoded, texts)]
 
         return encode
 
-    return annotate(docs, text, start, "token_ids array<int>, n_tokens long, lossless boolean")
+    return annotate_batches(docs, text, start, "token_ids array<int>, n_tokens long, lossless boolean")
 
 
 def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -59,49 +65,118 @@ def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids"
     return annotate(rows, token_ids, start, "decoded string")
 
 
+class _State(dict):
+    """A prefix of a piece, as a map from the next character to the next state.
+
+    ``failure`` is its longest proper suffix that is a state too. ``outputs`` are the pieces that end in it, longest
+    first: its own, and those that its output link leads to. A step over the failure link is taken once and remembered.
+    """
+
+    __slots__ = ("failure", "outputs")
+
+    def __init__(self):
+        self.failure, self.outputs = None, ()
+
+    def __missing__(self, character: str) -> "_State":
+        target = self[character] = self if self.failure is None else self.failure[character]
+        return target
+
+
+def _automaton(outputs: dict[str, tuple]) -> _State:
+    """The start state of the Aho-Corasick automaton that gives these outputs for these pieces."""
+    root = _State()
+    for piece, output in outputs.items():
+        state = root
+        for character in piece:
+            state = state[character] if character in state else state.setdefault(character, _State())
+        state.outputs = (output,)
+    waiting = deque([root])
+    while waiting:
+        state = waiting.popleft()
+        for character, child in state.items():
+            child.failure = root if state is root else state.failure[character]
+            child.outputs += child.failure.outputs
+            waiting.append(child)
+    return root
+
+
+class _Memo(dict):
+    """The results of a function by argument, computed on first use. It starts afresh when it is full."""
+
+    __slots__ = ("compute", "capacity")
+
+    def __init__(self, compute: Callable, capacity: int):
+        self.compute, self.capacity = compute, capacity
+
+    def __missing__(self, key):
+        if len(self) >= self.capacity:
+            self.clear()
+        value = self[key] = self.compute(key)
+        return value
+
+
 class PieceEncoder:
-    """One task's automaton, with the encodings of the words it has met."""
+    """One task's automaton, with what it has learned about pairs of pieces."""
 
     def __init__(self, model: PieceModel):
-        ids, byte_ids = model.ids_of(NORMAL), model.ids_of(BYTE)
-        self._by_merges = model.algorithm == BPE
-        self._scores = {piece: model.scores[number] for piece, number in ids.items()}
-        self._ids, self._alphabet = ids, frozenset(piece for piece in ids if len(piece) == 1)
-        self._byte_ids = [byte_ids[f"<0x{byte:02X}>"] for byte in range(256)] if byte_ids else None
-        self._unknown_id = model.kinds.index(UNKNOWN)
-        self._automaton = Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if self._by_merges else score))
-        self._automaton.make_automaton()
-        self._pre_tokens = model.pre_tokenizer()
-        self._words, self._histories, self._neighbours = Memo(self._word), Memo(self._history), Memo(self._stay_apart)
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._words.__getitem__, self._pre_tokens(text))))
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        if self._alphabet.issuperset(word):
-            return self._best_path(word)
-        runs = ((known, "".join(run)) for known, run in groupby(word, self._alphabet.__contains__))
-        return tuple(chain.from_iterable(self._best_path(run) if known else self._spell(run) for known, run in runs))
-
-    def _spell(self, unknown: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in unknown.encode()] if self._byte_ids else [self._unknown_id]
-
-    def _best_path(self, word: str) -> tuple[int, ...]:
-        # Both lists are indexed by a path's last character, so that the empty path lies at -1.
-        best, last = [-inf] * len(word) + [0.0], [""] * (len(word) + 1)
-        neighbours = self._neighbours if self._by_merges else None
-        for end, (piece, length, score) in self._automaton.iter(word):
-            before = end - length
-            score += best[before]
-            if score > best[end] and (neighbours is None or neighbours[last[before], piece]):
-                best[end], last[end] = score, piece
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            ids.append(self._ids[last[end]])
-            end -= len(last[end])
-        return tuple(reversed(ids))
+        self._ids, self._byte_ids = model.ids_of(NORMAL), model.ids_of(BYTE)
+        self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
+        self._unknown_id, self._pre_tokens = model.kinds.index(UNKNOWN), model.pre_tokenizer()
+        self._histories = _Memo(self._history, len(model.pieces))
+
+        def output(piece: str) -> tuple:
+            may_follow = _Memo(partial(self._may_follow, piece), _PAIRS_PER_PIECE) if model.algorithm == BPE else None
+            return piece, len(piece), self._scores[piece], may_follow
+
+        self._start = _automaton({piece: output(piece) for piece in self._ids})
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Every distinct word of the batch is searched once."""
+        words = self._pre_tokens(texts)
+        distinct = words.flatten().dictionary_encode()
+        order = pc.sort_indices(distinct.dictionary)
+        paths = pa.array(self._best_paths(distinct.dictionary.take(order).to_pylist()), pa.list_(pa.int32()))
+        by_word = paths.take(pc.sort_indices(order)).take(distinct.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+
+    def _best_paths(self, sorted_words: list[str]) -> Iterator[tuple[int, ...]]:
+        """Search each word, starting where it parts from the one before.
+
+        After so many characters, the lists hold the automaton's state, and the best path's score and last piece.
+        """
+        previous, states, best, last = "", [self._start], [0.0], [""]
+        for word in sorted_words:
+            shared = next(compress(count(), map(ne, previous, word)), len(previous))
+            del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
+            for character in word[shared:]:
+                state = states[-1][character]
+                # A character outside the vocabulary has no output, and every path must take it as it is.
+                highest, chosen = -inf if state.outputs else best[-1], character
+                for piece, length, score, may_follow in state.outputs:
+                    if may_follow is None:
+                        if best[-length] + score > highest:
+                            highest, chosen = best[-length] + score, piece
+                    elif may_follow[last[-length]]:
+                        highest, chosen = 0.0, piece
+                        break
+                states.append(state)
+                best.append(highest)
+                last.append(chosen)
+            previous = word
+            yield self._trace_back(last)
+
+    def _trace_back(self, last: list[str]) -> tuple[int, ...]:
+        ids, end, known = [], len(last) - 1, self._ids
+        while end:
+            piece = last[end]
+            if piece in known:
+                ids.append(known[piece])
+            elif self._byte_ids:
+                ids += [self._byte_ids[f"<0x{byte:02X}>"] for byte in reversed(piece.encode())]
+            elif ids[-1:] != [self._unknown_id]:
+                ids.append(self._unknown_id)
+            end -= len(piece)
+        return tuple(ids[::-1])
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """The first symbol, the last symbol and the priority of the next merge, at each step of merging a piece."""
@@ -115,18 +190,18 @@ class PieceEncoder:
             at = priorities.index(highest)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _may_follow(self, piece: str, previous: str) -> bool:
         """Whether both pieces are finished before a merge across their border has its turn. Ties go to the left."""
-        if not pair[0]:
-            return self._histories[pair[1]][-1][0] == pair[1]
-        left_steps, right_steps = iter(self._histories[pair[0]]), iter(self._histories[pair[1]])
+        if not previous:
+            return self._histories[piece][-1][0] == piece
+        left_steps, right_steps = iter(self._histories[previous]), iter(self._histories[piece])
         (_, left, left_next), (right, _, right_next) = next(left_steps), next(right_steps)
         while True:
             across = self._scores.get(left + right, -inf)
             if across > left_next and across >= right_next:
                 return False
             if left_next == right_next == -inf:
-                return (left, right) == pair
+                return (left, right) == (previous, piece)
             if left_next >= right_next:
                 _, left, left_next = next(left_steps)
             else:

@@ -1,14 +1,17 @@
 """The vocabulary and settings in a SentencePiece ``.model`` file."""
 
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
+from lexmill.plans.arrays import to_lists
+
 SPACE = "▁"
 
 # Values of the file format's enumerations of model types and piece types.
@@ -18,7 +21,6 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # A normalizer specification without character map, dummy prefix or removal of extra spaces. Appended to a model
 # file, it overrides the one in the file.
 _NO_NORMALIZATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
-_MEMO_ENTRIES = 400_000
 
 
 def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
@@ -29,20 +31,6 @@ def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
-class Memo(dict):
-    """The results of a function by argument, computed on first use. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 @dataclass(frozen=True)
 class PieceModel:
     """A unigram or BPE model. ``pieces``, ``scores`` and ``kinds`` are indexed by token id."""
@@ -77,12 +65,33 @@ class PieceModel:
         """The library's view of the model, or one for text that is normalized already."""
         return SentencePieceProcessor(model_proto=self.serialized + (b"" if normalizing else _NO_NORMALIZATION))
 
-    def pre_tokenizer(self) -> Callable[[str], list[str]]:
-        """A function that normalizes a text and cuts it where the vocabulary proves that no piece can cross."""
+    def pre_tokenizer(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A function that normalizes texts and cuts them before each run of spaces. Null counts as empty.
+
+        It cuts only if the vocabulary proves that no piece can cross there.
+        """
         normalize = self.processor().normalize
         spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self.ids_of(NORMAL))
-        pattern = re.compile("(?s).+" if spans_words else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        return lambda text: pattern.findall(normalize(text))
+
+        def pre_tokens(texts: pa.Array) -> pa.ListArray:
+            normalized = pa.array([normalize(text.as_py() or "").encode() for text in texts], pa.binary())
+            _, offsets, data = normalized.buffers()
+            borders = np.frombuffer(offsets, np.int32, len(texts) + 1)
+            runs = borders if spans_words else _space_runs(np.frombuffer(data, np.uint8, borders[-1]))
+            cuts = np.sort(np.concatenate([borders, runs], dtype=np.int32), kind="stable")
+            cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+            words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+            return to_lists(words, np.diff(np.searchsorted(cuts, borders)))
+
+        return pre_tokens
+
+
+def _space_runs(utf8: np.ndarray) -> np.ndarray:
+    """The offsets at which runs of the space symbol begin."""
+    first, second, third = SPACE.encode()
+    spaces = np.flatnonzero(utf8 == first)
+    spaces = spaces[(utf8[spaces + 1] == second) & (utf8[spaces + 2] == third)]
+    return spaces[np.diff(spaces, prepend=spaces[:1]) != 3]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:

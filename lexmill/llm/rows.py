@@ -7,13 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexmill.functions.expressions import ColumnOrName, as_column
 from lexmill.plans.lookups import fits_broadcast
 from lexmill.plans.staging import Measured
 
-_ROWS_PER_RESULT_BATCH = 512
 _SALTS = 256
 
 
@@ -42,27 +41,45 @@ def values(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 def annotate(rows: DataFrame, value: ColumnOrName, start: Callable[[], Callable], fields: str) -> DataFrame:
-    """Add ``fields`` to every row, without a shuffle.
+    """Like ``annotate_batches``, for a function that turns one value into a tuple of the fields."""
 
-    Each task calls ``start`` once for a function that turns one value into a tuple of the fields. Only ``value``
-    travels to Python, in Arrow batches.
+    def start_on_batches() -> Callable:
+        work = start()
+        return lambda batch: zip(*(work(item.as_py()) for item in batch))
+
+    return annotate_batches(rows, value, start_on_batches, fields, batch_bytes=2**20)
+
+
+def annotate_batches(
+    rows: DataFrame, value: ColumnOrName, start: Callable[[], Callable], fields: str, batch_bytes: int = 16 * 2**20
+) -> DataFrame:
+    """Add ``fields`` to every row, without a shuffle. Only ``value`` travels to Python.
+
+    Each task calls ``start`` once for a function that turns an Arrow array of values, of about ``batch_bytes`` or a
+    single value, into one column per field.
     """
     schema = T.StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(schema)
+    arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
-        for batch in batches:
+        for part in (part for batch in batches for part in in_parts(batch, batch_bytes)):
             work = work or start()
-            for first in range(0, len(batch), _ROWS_PER_RESULT_BATCH):
-                yield pa.array([work(item.as_py()) for item in batch.slice(first, _ROWS_PER_RESULT_BATCH)], arrow_type)
+            yield pa.record_batch(list(work(part)), schema=arrow_schema).to_struct_array()
 
     # Behind a generator the result is computed once, even if it is both filtered on and returned.
     name = unused_name(rows, "result")
     return _unpack(rows.withColumn(name, F.explode(F.array(compute(value)))), name)
 
 
+def in_parts(batch: pa.Array, most_bytes: int) -> list[pa.Array]:
+    """Halve an array until each part is small enough or a single value."""
+    if len(batch) <= 1 or batch.nbytes <= most_bytes:
+        return [batch] if len(batch) else []
+    return in_parts(batch[: len(batch) // 2], most_bytes) + in_parts(batch[len(batch) // 2 :], most_bytes)
+
+
 def attach_by_group(rows: DataFrame, group: Column, spread_by: ColumnOrName, results: DataFrame) -> DataFrame:
     """Add the other columns of ``results``, which has one row per ``key``, to all rows whose ``group`` is that key.
 

@@ -6,23 +6,32 @@ pre-tokens, count the whole ones as 1, and run the merges only for the rest, onc
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexmill.llm.piece_model import NORMAL, Memo, PieceModel, read_tokenizer_file
-from lexmill.llm.rows import annotate
+from lexmill.functions.expressions import or_empty
+from lexmill.llm.piece_model import NORMAL, PieceModel, read_tokenizer_file
+from lexmill.llm.rows import annotate_batches
 
 
 class Stages(NamedTuple):
-    """A tokenizer taken apart. ``split`` gives the pre-tokens of a text and its number of special tokens."""
+    """A tokenizer taken apart.
 
-    vocabulary: Iterable[str]
-    split: Callable[[str], tuple[list[str], int]]
-    merge: Callable[[str], list]
+    ``split`` gives the pre-tokens of each text, with null for a special token. ``merge`` gives the number of tokens
+    of each pre-token.
+    """
+
+    vocabulary: list[str]
+    split: Callable[[pa.Array], pa.ListArray]
+    merge: Callable[[list[str]], list[int]]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", *, limit: int = 4096) -> DataFrame:
@@ -36,30 +45,34 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", *, li
     whole = whole_tokens(take_apart(serialized))
 
     def start() -> Callable:
-        stages = take_apart(serialized)
-        merged_lengths = Memo(lambda pre_token: len(stages.merge(pre_token)))
-
-        def count(text: str | None) -> tuple[int, int, int]:
-            pre_tokens, special = stages.split(text or "")
-            rest = [merged_lengths[pre_token] for pre_token in pre_tokens if pre_token not in whole]
-            direct = len(pre_tokens) - len(rest)
-            return len((text or "").encode()), special + direct + sum(rest), direct
+        return partial(_count, take_apart(serialized), whole)
 
-        return count
-
-    counted = annotate(docs, text, start, "n_bytes long, n_tokens long, n_whole long")
+    counted = annotate_batches(docs, or_empty(text), start, "n_bytes long, n_tokens long, n_whole long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def whole_tokens(stages: Stages) -> frozenset[str]:
+def whole_tokens(stages: Stages) -> pa.Array:
     """The vocabulary strings that, as a pre-token, encode to exactly one token."""
-    return frozenset(string for string in stages.vocabulary if len(stages.merge(string)) == 1)
+    return pa.array(stages.vocabulary).filter(np.array(stages.merge(stages.vocabulary)) == 1)
+
+
+def _count(stages: Stages, whole: pa.Array, texts: pa.Array) -> tuple:
+    pre_tokens = stages.split(texts)
+    distinct = pre_tokens.flatten().dictionary_encode(null_encoding="encode")
+    direct = np.array(pc.or_(pc.is_in(distinct.dictionary, whole), distinct.dictionary.is_null()), bool)
+    lengths = np.ones(len(direct), np.int32)
+    lengths[~direct] = stages.merge(distinct.dictionary.filter(~direct).to_pylist())
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, values[distinct.indices].cumsum()][pre_tokens.offsets])
+
+    return pc.binary_length(texts), per_text(lengths), per_text(direct)
 
 
 def _sentencepiece_stages(serialized: bytes) -> Stages:
     model = PieceModel.parse(serialized)
-    pre_tokens = model.pre_tokenizer()
-    return Stages(model.ids_of(NORMAL), lambda text: (pre_tokens(text), 0), model.processor(normalizing=False).encode)
+    encode = partial(model.processor(normalizing=False).encode, num_threads=1)
+    return Stages(list(model.ids_of(NORMAL)), model.pre_tokenizer(), lambda words: list(map(len, encode(words))))
 
 
 def _json_stages(serialized: bytes) -> Stages:
@@ -74,9 +87,14 @@ def _json_stages(serialized: bytes) -> Stages:
         for late in (False, True)
     )
 
-    def split(text: str) -> tuple[list[str], int]:
-        normalized = map(normalizer.normalize_str if normalizer else str, before.split(text))
-        parts = [part for stretch in normalized for part in after.split(stretch)]
-        return [word for part in parts if part for word, _ in pre_tokenizer.pre_tokenize_str(part)], len(parts) - 1
+    def split(text: str) -> list[str | None]:
+        normalized, words = map(normalizer.normalize_str if normalizer else str, before.split(text)), []
+        for part in (part for stretch in normalized for part in after.split(stretch)):
+            words += [*(word for word, _ in pre_tokenizer.pre_tokenize_str(part)), None]
+        return words[:-1]
 
-    return Stages(tokenizer.get_vocab(with_added_tokens=False), split, tokenizer.model.tokenize)
+    return Stages(
+        list(tokenizer.get_vocab(with_added_tokens=False)),
+        lambda texts: pa.concat_arrays([pa.array([split(text.as_py())], pa.list_(pa.string())) for text in texts]),
+        lambda words: [len(tokenizer.model.tokenize(word)) for word in words],
+    )

@@ -2,6 +2,7 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from lexmill.llm import jobs
 from lexmill.llm.piece_encoding import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
-from lexmill.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, Memo, PieceModel
+from lexmill.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from lexmill.llm.token_counts import count_tokens
 from tests.llm.conftest import AWKWARD_TEXTS, assert_keeps_other_columns
 from tests.support import read, rows
@@ -42,11 +43,11 @@ def codec(library):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(text=TEXTS)
-def test_viterbi_finds_the_ids_that_merging_gives(library, codec, text):
-    ids = codec[0].encode(text)
-    assert ids == library.encode(text)
-    assert codec[1].decode(ids) == text.replace("▁", " ")
+@given(texts=st.lists(TEXTS, min_size=1, max_size=3))
+def test_viterbi_finds_the_ids_that_merging_gives(library, codec, texts):
+    encoded = codec[0].encode(pa.array(texts)).to_pylist()
+    assert encoded == [library.encode(text) for text in texts]
+    assert [codec[1].decode(ids) for ids in encoded] == [text.replace("▁", " ") for text in texts]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -62,10 +63,10 @@ def test_random_vocabularies_with_ties_and_unknown_characters(algorithm, seed):
     longer = ("".join(draw.choices("abc▁" if seed % 2 else "abc", k=draw.randint(2, 5))) for _ in range(40))
     model = PieceModel.parse(model_file(algorithm, {piece: -draw.randint(1, 9) for piece in [*"abc▁", *longer]}))
     encoder, decoder, library = PieceEncoder(model), PieceDecoder(model), model.processor()
-    for _ in range(200):
-        text = "".join(draw.choices("aaabbcc x", k=draw.randint(0, 30)))
-        assert encoder.encode(text) == library.encode(text)
-        assert decoder.decode(library.encode(text)) == library.decode(library.encode(text))
+    texts = ["".join(draw.choices("aaabbcc x", k=draw.randint(0, 30))) for _ in range(200)]
+    encoded = encoder.encode(pa.array(texts)).to_pylist()
+    assert encoded == library.encode(texts)
+    assert list(map(decoder.decode, encoded)) == list(map(library.decode, encoded))
 
 
 def test_documents_are_encoded_and_counted_as_by_the_library(spark, sample_dir, library):
@@ -113,9 +114,3 @@ def test_a_piece_that_merging_never_reaches_takes_no_shortcut(spark, tmp_path):
 def test_unsupported_models_are_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel.parse(model_file(3, {"a": -1}))
-
-
-def test_a_memo_stays_bounded():
-    memo = Memo(lambda number: -number)
-    assert all(memo[number] == -number for number in range(1_000_000))
-    assert len(memo) < 500_000
