@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
 from types import UnionType
@@ -40,11 +40,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="lexmill", description="Text analytics jobs for Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (available or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -73,9 +73,9 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     command.add_argument(f"--{option.name.replace('_', '-')}", **presence, **_kind(option))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run one job, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(available).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lexmill").setLevel(logging.INFO)
