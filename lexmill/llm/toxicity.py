@@ -7,18 +7,17 @@ as an insult and the name of a group, can be toxic together.
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.llm.code_points import character_class, lower_code_points
 from lexmill.llm.rows import annotate
 
-_WORD = r"\w+"
+_IN_WORD = character_class(r"\w")
+_PLACE_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 _STEM_LENGTHS = (4, 5, 6)
 
 _STEPS = 400
@@ -32,7 +31,7 @@ _INITIAL_FACTOR_SCALE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known terms, a weight and a row of factors for each, and the bias."""
+    """The hashes of the known terms, a weight and a column of factors for each, and the bias."""
 
     terms: pd.Index
     weights: np.ndarray
@@ -48,8 +47,8 @@ class ToxicityModel:
 
     def _judge(self, threshold: float, text: str | None) -> tuple[float, int]:
         known = _known(self.terms, _term_hashes(text))
-        margin, _ = _margins(self.weights[known], self.factors[known], np.array([len(known)]))
-        score = float(_sigmoid(self.bias + margin[0]))
+        margin, _ = _margins(self.weights[known], self.factors.take(known, axis=1), np.array([len(known)]))
+        score = float(_sigmoid(self.bias + float(margin[0])))
         return score, int(score >= threshold)
 
 
@@ -80,7 +79,7 @@ def fit_toxicity_model(
 
     bias = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
     if toxic.all() or not toxic.any():
-        return ToxicityModel(pd.Index([], dtype=np.int32), np.zeros(0), np.zeros((0, rank)), bias)
+        return ToxicityModel(pd.Index([], dtype=np.int32), np.zeros(0), np.zeros((rank, 0)), bias)
     terms, telling = _choose_terms(examples, toxic, min_documents)
     weights, factors, bias = _descend([_known(terms, example) for example in examples], toxic, telling, rank, bias)
     clean_share, toxic_share = (min(1, examples_per_class / class_sizes[value]) for value in (0, 1))
@@ -99,10 +98,19 @@ def _draw_examples(texts: DataFrame, marks: DataFrame, per_class: int) -> tuple[
 
 def _term_hashes(text: str | None) -> np.ndarray:
     """The distinct hashes of a text's lower-cased words, and of their beginnings, which inflected forms share."""
-    words = set(regex.findall(_WORD, (text or "").lower()))
-    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
-    hashes = chain(map(crc32, map(str.encode, words)), map(crc32, map(str.encode, stems), repeat(1)))
-    return np.sort(np.fromiter(set(hashes), np.uint32).view(np.int32))
+    characters = lower_code_points(text)
+    in_word = _IN_WORD.take(characters)
+    borders = np.flatnonzero(in_word[1:] != in_word[:-1])
+    lengths, letters = borders[1::2] - borders[::2], characters[in_word]
+    starts = lengths.cumsum() - lengths
+    # A term hashes to the sum of its letters, each times a random number for its place in the word.
+    places = np.arange(len(letters)) - starts.repeat(lengths)
+    sums = np.append(np.uint64(0), letters * _PLACE_MULTIPLIERS.take(places % len(_PLACE_MULTIPLIERS))).cumsum()
+    hashes = [~(sums[starts + lengths] - sums[starts])]
+    for length in _STEM_LENGTHS:
+        long_enough = starts[lengths >= length]
+        hashes.append(sums[long_enough + length] - sums[long_enough])
+    return np.unique_counts((np.concatenate(hashes) >> 32).astype(np.int32)).values
 
 
 def _known(terms: pd.Index, hashes: np.ndarray) -> np.ndarray:
@@ -130,37 +138,46 @@ def _margins(weights: np.ndarray, factors: np.ndarray, lengths: np.ndarray) -> t
     The sum over pairs takes linear time. It is divided by the root of the number of terms, or the many chance
     pairs of a long text would drown its telling terms.
     """
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    totals = np.stack([np.bincount(owner, column, len(lengths)) for column in factors.T], axis=1)
-    partners = (np.repeat(totals, lengths, axis=0) - factors) / np.repeat(np.sqrt(lengths), lengths)[:, None]
-    return np.bincount(owner, weights + np.einsum("ij,ij->i", factors, partners) / 2, len(lengths)), partners
+    scale = lengths.clip(min=1).astype(factors.dtype) ** -0.5
+    partners = (_sum_by_text(factors, lengths).repeat(lengths, axis=1) - factors) * scale.repeat(lengths)
+    return _sum_by_text(weights + (factors * partners).sum(axis=0) / 2, lengths), partners
+
+
+def _sum_by_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    sums = np.zeros((*values.shape[:-1], len(lengths)), values.dtype)
+    sums[..., lengths > 0] = np.add.reduceat(values, (lengths.cumsum() - lengths)[lengths > 0], axis=-1)
+    return sums
 
 
 def _descend(
     examples: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray, rank: int, bias: float
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Minimize the penalized log loss by AdaGrad. Column 0 of the parameters is the weight, the rest the factors."""
+    """Minimize the penalized log loss by AdaGrad. Row 0 of the parameters holds the weights, the rest the factors."""
+
+    def per_parameter(for_telling: float, for_context: float, for_factors: float | np.ndarray) -> np.ndarray:
+        factors = np.broadcast_to(for_factors, (rank, len(telling)))
+        return np.vstack([np.where(telling, for_telling, for_context), factors], dtype=np.float32)
+
     random = np.random.default_rng(0)
-    parameters = random.normal(0, _INITIAL_FACTOR_SCALE, (len(telling), 1 + rank))
-    rates, decay = np.full_like(parameters, _FACTOR_RATE), np.full_like(parameters, _FACTOR_DECAY)
-    parameters[:, 0] = 0
-    rates[:, 0] = np.where(telling, _TELLING_RATE, _CONTEXT_RATE)
-    decay[:, 0] = np.where(telling, _TELLING_DECAY, _CONTEXT_DECAY)
-    squares, bias_squares = np.full_like(parameters, 0.01), 0.01
+    parameters = per_parameter(0, 0, random.normal(0, _INITIAL_FACTOR_SCALE, (rank, len(telling))))
+    rates = per_parameter(_TELLING_RATE, _CONTEXT_RATE, _FACTOR_RATE)
+    decay = per_parameter(_TELLING_DECAY, _CONTEXT_DECAY, _FACTOR_DECAY)
+    squares, bias_squares, lengths = np.full_like(parameters, 0.01), 0.01, np.array(list(map(len, examples)))
     for _ in range(_STEPS):
         batch = random.choice(len(examples), min(len(examples), _EXAMPLES_PER_STEP), replace=False)
-        terms, lengths = np.concatenate([examples[row] for row in batch]), np.array([len(examples[r]) for r in batch])
-        used = parameters.take(terms, axis=0)
-        margins, partners = _margins(used[:, 0], used[:, 1:], lengths)
-        errors = _sigmoid(bias + margins) - toxic[batch]
-        by_term = np.repeat(errors, lengths)
-        gradient = np.stack([np.bincount(terms, by_term * slope, len(telling)) for slope in (1, *partners.T)], axis=1)
-        gradient = gradient + decay * parameters * (len(batch) / len(examples))
+        terms = np.concatenate([examples[row] for row in batch], dtype=np.intp)
+        used = parameters.take(terms, axis=1)
+        margins, partners = _margins(used[0], used[1:], lengths[batch])
+        errors = _sigmoid(bias + margins.astype(float)) - toxic[batch]
+        by_term = errors.repeat(lengths[batch])
+        gradient = decay * parameters * (len(batch) / len(examples))
+        for row, slope in zip(gradient, (1, *partners)):
+            row += np.bincount(terms, by_term * slope, len(telling))
         squares += gradient**2
         parameters -= rates * gradient / np.sqrt(squares)
         bias_squares += errors.sum() ** 2
         bias -= _TELLING_RATE * errors.sum() / np.sqrt(bias_squares)
-    return parameters[:, 0], parameters[:, 1:], float(bias)
+    return parameters[0], parameters[1:], float(bias)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -61,7 +61,7 @@ def test_linear_time_sum_equals_the_sum_over_pairs():
     draw = np.random.default_rng(0)
     weights, factors = draw.normal(size=6), draw.normal(size=(6, 3))
     pairs = sum(factors[i] @ factors[j] for i, j in itertools.combinations(range(1, 6), 2))
-    margins, _ = _margins(weights, factors, np.array([1, 0, 5]))
+    margins, _ = _margins(weights, factors.T, np.array([1, 0, 5]))
     assert margins == pytest.approx([weights[0], 0, weights[1:].sum() + pairs / 5**0.5])
 
 
