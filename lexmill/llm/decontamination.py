@@ -7,15 +7,18 @@ scanned, and a hit counts only if the words are equal too. Only hits are shuffle
 
 import math
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.characters import escape
 from lexmill.functions.expressions import ColumnOrName, bind, or_empty
-from lexmill.llm.rows import ascii_lower, document_key, join_documents, unused_name
+from lexmill.llm.rows import document_key, join_documents, unused_name
 from lexmill.plans.staging import Measured, stage
 
-_WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_WORD_CHARACTER = f"[^{escape(_SEPARATORS)}]"
 _BROADCAST_BYTES = 256 * 2**20
 
 
@@ -51,7 +54,7 @@ class Decontaminator:
         empty text has no words and is clean.
         """
         words = unused_name(docs, "words")
-        counted = docs.withColumn(words, F.regexp_count(or_empty(text), F.lit(f"{_WORD_CHARACTER}+")).cast("long"))
+        counted = docs.withColumn(words, F.array_size(_words(text)).cast("long"))
         joined = join_documents(counted, document_key(id_column, text), self._findings(docs, text, id_column), "left")
         spans = F.coalesce("spans", F.array())
         results = {
@@ -91,7 +94,9 @@ class Decontaminator:
 
 
 def _words(text: ColumnOrName) -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(f"{_WORD_CHARACTER}+"), 0)
+    """One translation and a split at spaces, which is faster than a regular expression."""
+    spaced = F.translate(or_empty(text), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _starts() -> Column:

@@ -66,7 +66,8 @@ def test_awkward_rows(spark, awkward_docs):
     cleaner = Decontaminator(tables(spark, [(1, "the gulls follow"), (1, "the gulls follow"), (2, "and")], [])[0])
     report = cleaner.report(awkward_docs)
     assert_keeps_other_columns(report, "spans")
-    assert report.count() == len(AWKWARD_TEXTS)
+    lengths = [(n, len(re.findall(r"(?:[A-Za-z0-9]|[^\x00-\x7F])+", text or ""))) for n, text in AWKWARD_TEXTS]
+    assert_same_rows(report.select("doc_id", "n_words"), lengths)
     hits = [(7, 4), (7, 4), (8, 4), (None, 4), (-9, 120_000)]
     assert_same_rows(report.where("contaminated").select("doc_id", "n_hit"), hits)
     for kept, count in ((cleaner.drop_documents(awkward_docs), 9), (cleaner.remove_spans(awkward_docs), 14)):
