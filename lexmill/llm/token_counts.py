@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from lexmill.functions.expressions import or_empty
 from lexmill.llm.piece_model import NORMAL, PieceModel, read_tokenizer_file
 from lexmill.llm.rows import annotate_batches
+from lexmill.llm.word_cache import WordCache
 
 
 class Stages(NamedTuple):
@@ -45,7 +46,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", *, li
     whole = whole_tokens(take_apart(serialized))
 
     def start() -> Callable:
-        return partial(_count, take_apart(serialized), whole)
+        stages = take_apart(serialized)
+        merged = WordCache(lambda words: pa.array(stages.merge(words.to_pylist()), pa.int32()))
+        return partial(_count, stages, whole, merged)
 
     counted = annotate_batches(docs, or_empty(text), start, "n_bytes long, n_tokens long, n_whole long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -56,15 +59,15 @@ def whole_tokens(stages: Stages) -> pa.Array:
     return pa.array(stages.vocabulary).filter(np.array(stages.merge(stages.vocabulary)) == 1)
 
 
-def _count(stages: Stages, whole: pa.Array, texts: pa.Array) -> tuple:
+def _count(stages: Stages, whole: pa.Array, merged: WordCache, texts: pa.Array) -> tuple:
     pre_tokens = stages.split(texts)
-    distinct = pre_tokens.flatten().dictionary_encode(null_encoding="encode")
-    direct = np.array(pc.or_(pc.is_in(distinct.dictionary, whole), distinct.dictionary.is_null()), bool)
+    words = pre_tokens.flatten()
+    direct = np.array(pc.or_(pc.is_in(words, whole), words.is_null()), bool)
     lengths = np.ones(len(direct), np.int32)
-    lengths[~direct] = stages.merge(distinct.dictionary.filter(~direct).to_pylist())
+    lengths[~direct] = merged.results(words.filter(~direct))
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.diff(np.r_[0, values[distinct.indices].cumsum()][pre_tokens.offsets])
+        return np.diff(np.r_[0, values.cumsum()][pre_tokens.offsets])
 
     return pc.binary_length(texts), per_text(lengths), per_text(direct)
 

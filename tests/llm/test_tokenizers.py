@@ -3,6 +3,7 @@ import random
 import struct
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from lexmill.llm import jobs
 from lexmill.llm.piece_encoding import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from lexmill.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from lexmill.llm.token_counts import count_tokens
+from lexmill.llm.word_cache import WordCache
 from tests.llm.conftest import AWKWARD_TEXTS, assert_keeps_other_columns
 from tests.support import read, rows
 
@@ -114,3 +116,16 @@ def test_a_piece_that_merging_never_reaches_takes_no_shortcut(spark, tmp_path):
 def test_unsupported_models_are_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel.parse(model_file(3, {"a": -1}))
+
+
+def test_the_word_cache_computes_each_word_once_until_it_is_full():
+    asked = []
+
+    def lengths(words):
+        asked.extend(words.to_pylist())
+        return pc.utf8_length(words)
+
+    cache = WordCache(lengths, most_bytes=100)
+    for words in (["bb", "a", "bb"], ["a", "c" * 100], [], ["a"]):
+        assert cache.results(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
+    assert asked == ["a", "bb", "c" * 100, "a"]
