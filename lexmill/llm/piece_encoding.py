@@ -18,11 +18,11 @@ from math import inf
 from operator import ne
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lexmill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel, read_tokenizer_file
 from lexmill.llm.rows import annotate, annotate_batches
+from lexmill.llm.word_cache import WordCache
 
 _PAIRS_PER_PIECE = 4096
 _REPLACE_EACH_BYTE = "lexmill.replace_each_byte"
@@ -116,7 +116,7 @@ class _Memo(dict):
 
 
 class PieceEncoder:
-    """One task's automaton, with what it has learned about pairs of pieces."""
+    """One task's automaton, with what it has learned about words and about pairs of pieces."""
 
     def __init__(self, model: PieceModel):
         self._ids, self._byte_ids = model.ids_of(NORMAL), model.ids_of(BYTE)
@@ -129,14 +129,12 @@ class PieceEncoder:
             return piece, len(piece), self._scores[piece], may_follow
 
         self._start = _automaton({piece: output(piece) for piece in self._ids})
+        self._paths = WordCache(lambda words: pa.array(self._best_paths(words.to_pylist()), pa.list_(pa.int32())))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every distinct word of the batch is searched once."""
+        """The ids of each text. A word that the task has met before is not searched again."""
         words = self._pre_tokens(texts)
-        distinct = words.flatten().dictionary_encode()
-        order = pc.sort_indices(distinct.dictionary)
-        paths = pa.array(self._best_paths(distinct.dictionary.take(order).to_pylist()), pa.list_(pa.int32()))
-        by_word = paths.take(pc.sort_indices(order)).take(distinct.indices)
+        by_word = self._paths.results(words.flatten())
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _best_paths(self, sorted_words: list[str]) -> Iterator[tuple[int, ...]]:

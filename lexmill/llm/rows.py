@@ -47,11 +47,11 @@ def annotate(rows: DataFrame, value: ColumnOrName, start: Callable[[], Callable]
         work = start()
         return lambda batch: zip(*(work(item.as_py()) for item in batch))
 
-    return annotate_batches(rows, value, start_on_batches, fields, batch_bytes=2**20)
+    return annotate_batches(rows, value, start_on_batches, fields)
 
 
 def annotate_batches(
-    rows: DataFrame, value: ColumnOrName, start: Callable[[], Callable], fields: str, batch_bytes: int = 16 * 2**20
+    rows: DataFrame, value: ColumnOrName, start: Callable[[], Callable], fields: str, batch_bytes: int = 2 * 2**20
 ) -> DataFrame:
     """Add ``fields`` to every row, without a shuffle. Only ``value`` travels to Python.
 
@@ -67,6 +67,8 @@ def annotate_batches(
         for part in (part for batch in batches for part in in_parts(batch, batch_bytes)):
             work = work or start()
             yield pa.record_batch(list(work(part)), schema=arrow_schema).to_struct_array()
+            # Workers outlive their tasks, and would otherwise keep their peak memory through later stages.
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator the result is computed once, even if it is both filtered on and returned.
     name = unused_name(rows, "result")
