@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from lexmill.llm.code_points import character_class, lower_code_points
 from lexmill.llm.rows import annotate
+from lexmill.plans.ranking import top_per_group
 
 _IN_WORD = character_class(r"\w")
 _PLACE_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 _STEM_LENGTHS = (4, 5, 6)
 
+# Small task results pass through one by one, whereas a single large one is buffered several times over.
+_FETCHED_PARTS = 128
+
 _STEPS = 400
 _EXAMPLES_PER_STEP = 256
 # The step size and the weight decay of terms that are evidence on their own, of all other terms, and of factors.
@@ -91,9 +95,12 @@ def _draw_examples(texts: DataFrame, marks: DataFrame, per_class: int) -> tuple[
     clean, toxic = (marks.where(F.col("label") == value).orderBy(F.xxhash64("id")).limit(per_class) for value in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("digest", F.xxhash64("text", "label"))
     hashed = annotate(chosen, "text", lambda: lambda text: (_term_hashes(text),), "terms array<int>")
-    # The limit holds the bound even if ids are repeated among the documents.
-    table = hashed.select("digest", "label", "terms").distinct().orderBy("digest").limit(2 * per_class).toArrow()
-    return [terms.values.to_numpy() for terms in table["terms"]], table["label"].to_numpy() == 1
+    # One text per id holds the bound even if ids are repeated among the documents.
+    one_each = top_per_group(hashed.drop("text"), ["id"], ["digest"], 1)
+    table = one_each.select("digest", "label", "terms").repartition(_FETCHED_PARTS).toArrow()
+    _, distinct = np.unique(table["digest"].to_numpy(), return_index=True)
+    examples = [terms.values.to_numpy() for terms in table["terms"]]
+    return [examples[row] for row in distinct], table["label"].to_numpy()[distinct] == 1
 
 
 def _term_hashes(text: str | None) -> np.ndarray:
