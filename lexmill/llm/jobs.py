@@ -13,6 +13,7 @@ from lexmill.llm.decontamination import Decontaminator
 from lexmill.llm.language_id import LanguageIdentifier, fit_language_identifier
 from lexmill.llm.piece_encoding import encode_pieces
 from lexmill.llm.ppm import fit_partial_match_model
+from lexmill.llm.rows import document_key
 from lexmill.llm.sharding import assign_shards
 from lexmill.llm.simhash import near_duplicate_groups
 from lexmill.llm.token_counts import count_tokens
@@ -148,7 +149,10 @@ def score_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a byte-level PPM model and a word baseline, both learned from six sevenths."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", _in_fold(2, of=7))
     training = docs.where(~F.col("held_out"))
-    scored = fit_word_baseline(training).score(fit_partial_match_model(training).score(docs))
+    # Two scans, joined without the text, keep a task from running two Python workers at once.
+    keyed = docs.withColumn("key", document_key("doc_id", "text"))
+    baseline = fit_word_baseline(training).score(keyed.select("key", "text")).dropDuplicates(["key"])
+    scored = fit_partial_match_model(training).score(keyed).join(baseline, "key")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

@@ -10,7 +10,7 @@ shorter context, by a factor that is folded into the cost of the escape when the
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.rows import annotate, document_key, join_documents, values
+from lexmill.llm.counting import partial_counts
+from lexmill.llm.rows import annotate, annotate_batches, document_key, join_documents, values
 from lexmill.plans.lookups import fits_broadcast, lookup, lookup_each
 from lexmill.plans.staging import Measured, checkpoint, stage
 
@@ -29,8 +30,7 @@ MAX_ORDER = 6
 _BEFORE, _END = b"\xfe", b"\xff"
 _ALPHABET = 256
 _ROOT = 1
-_BYTES_AT_ONCE = 2**21
-_NODES_PER_FLUSH = 2**21
+_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class PartialMatchModel:
         task gets a copy and no text is shuffled. A larger trie is joined, with the same result.
         """
         if fits_broadcast(self.trie):
-            return annotate(docs, text, self._coder(), "score double, bits_per_byte double")
+            return annotate_batches(docs, text, self._coder(), "score double, bits_per_byte double")
         key = document_key(id_column, text)
         return join_documents(docs, key, stage(self._score_by_joins(docs.select(key.alias("key"), text))), "left")
 
@@ -64,19 +64,22 @@ class PartialMatchModel:
             # A node that is not found has index -1: it predicts nothing, and leaving it is free.
             hit, escape = np.append(hits, np.nan), np.append(escapes, 0.0)
 
-            def code(text: str | None) -> tuple[float, float]:
-                total, length = 0.0, 0
-                for pending in _leaves(text, order, fold_case):
-                    length += len(pending)
-                    for depth in range(order, -1, -1):
-                        costs = hit[find(pending)]
-                        missed = np.isnan(costs)
-                        total, pending = total + costs.sum(where=~missed), pending[missed]
-                        if not len(pending):
-                            break
-                        total += escape[find(pending >> 8)].sum()
-                        pending = pending % _ALPHABET**depth + _ALPHABET**depth
-                return total, -total * math.log2(10) / length
+            def costs(leaves: np.ndarray, depth: int) -> np.ndarray:
+                found = hit[find(leaves)]
+                missed = np.flatnonzero(np.isnan(found))
+                found[missed] = escape[find(leaves[missed] >> 8)]
+                if depth and len(missed):
+                    found[missed] += costs(leaves[missed] % _ALPHABET**depth + _ALPHABET**depth, depth - 1)
+                return found
+
+            def code(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+                scores, lengths = np.zeros((2, len(texts)))
+                for rows, leaves in _in_bulk((text.as_py() for text in texts), order, fold_case):
+                    sizes = np.array(list(map(len, leaves)))
+                    sums = np.add.reduceat(costs(np.concatenate(leaves), order), sizes.cumsum() - sizes)
+                    np.add.at(scores, rows, sums)
+                    np.add.at(lengths, rows, sizes)
+                return scores, -scores * math.log2(10) / lengths
 
             return code
 
@@ -122,7 +125,8 @@ def fit_partial_match_model(
         raise ValueError(f"order must be between 0 and {MAX_ORDER}.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_leaves(leaves for text in values(batches) for leaves in _leaves(text, order, fold_case))
+        bulks = _in_bulk(values(batches), order, fold_case)
+        return partial_counts((pa.array(np.concatenate(leaves)) for _, leaves in bulks), "leaf")
 
     leaves = docs.select(text).mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
     lengths = leaves.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
@@ -173,26 +177,16 @@ def _leaves(text: str | None, order: int, fold_case: bool) -> Iterator[np.ndarra
         yield windows[first : first + _BYTES_AT_ONCE] & (marker - 1) | marker
 
 
-def _count_leaves(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's leaves in bounded memory, and hand the sums over whenever that is full."""
-    sums = pa.table({"leaf": np.empty(0, np.int64), "n": np.empty(0, np.int64)})
-    for leaves in _in_bulk(arrays):
-        counted = pa.Table.from_arrays(pa.array(leaves).value_counts().flatten(), sums.column_names)
-        added = pa.concat_tables([sums, counted]).group_by("leaf", use_threads=False).aggregate([("n", "sum")])
-        sums = added.select(["leaf", "n_sum"]).rename_columns(sums.column_names)
-        if len(sums) >= _NODES_PER_FLUSH:
-            yield from sums.to_batches()
-            sums = sums.slice(0, 0)
-    yield from sums.to_batches()
-
-
-def _in_bulk(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting, size = [], 0
-    for array in arrays:
-        waiting.append(array)
-        size += len(array)
-        if size >= _BYTES_AT_ONCE:
-            yield np.concatenate(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield np.concatenate(waiting)
+def _in_bulk(texts: Iterable[str | None], order: int, fold_case: bool) -> Iterator[tuple[list, list]]:
+    """The leaves of many short texts, or of part of a long one, at a time, with the number of each array's text."""
+    rows, arrays, size = [], [], 0
+    for row, text in enumerate(texts):
+        for leaves in _leaves(text, order, fold_case):
+            rows.append(row)
+            arrays.append(leaves)
+            size += len(leaves)
+            if size >= _BYTES_AT_ONCE:
+                yield rows, arrays
+                rows, arrays, size = [], [], 0
+    if rows:
+        yield rows, arrays

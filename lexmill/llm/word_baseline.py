@@ -1,26 +1,29 @@
 """An add-one word unigram model, the yardstick that a document's score under a richer model is read against.
 
 Tokens are words parted by ASCII white space, with A to Z lower-cased, and then one end token. The vocabulary grows
-with the corpus and stays a table. Only its most frequent words, a fixed number, are sent to the tasks. They are most
+with the corpus and stays a table. Only its most frequent words, up to a fixed number, go to the tasks. They are most
 of any text and include every hot key; the other words get their exact counts by a join.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.rows import annotate, unused_name, values
+from lexmill.llm.counting import partial_counts
+from lexmill.llm.rows import annotate_batches, in_parts, unused_name
+from lexmill.operators.vocabulary import cut_off_count
+from lexmill.plans.arrays import to_lists
 from lexmill.plans.lookups import salted_lookup
 from lexmill.plans.staging import checkpoint
 
-_END = b""
-_LOOKED_UP = "struct<tokens long, known long, logs double, rest array<binary>>"
-_WORDS_PER_FLUSH = 2**19
+_LOOKED_UP = "struct<tokens long, known long, logs double, rest array<string>>"
+_BYTES_AT_ONCE = 8 * 2**20
 # Longer words are always joined, which bounds the bytes of those that are sent to the tasks.
 _LONGEST_SENT_WORD = 64
 
@@ -40,22 +43,21 @@ class WordBaseline:
         empty and has only its end token. ``frequent_words`` affects only speed.
         """
         short = self.counts.where(F.octet_length("word") <= _LONGEST_SENT_WORD)
-        frequent = short.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", F.log10(F.col("n") + 1))
-        words, logs = frequent.toArrow().combine_chunks().columns
-
-        def start():
-            known = dict(zip(words.to_pylist(), logs.to_pylist()))
-
-            def look_up(text: str | None) -> tuple:
-                tokens = _tokens(text)
-                found = list(map(known.get, tokens))
-                rest = [token for token, log in zip(tokens, found) if log is None]
-                return ((len(tokens), len(tokens) - len(rest), sum(filter(None, found)), rest),)
-
-            return look_up
+        # Finding the cut-off first keeps the tasks from sending that many words each to a single one.
+        frequent = short.where(F.col("n") > cut_off_count(short, frequent_words + 1)).toArrow()
+        words, logs = frequent["word"].combine_chunks(), np.append(np.log10(frequent["n"].to_numpy() + 1), 0)
+
+        def look_up(texts: pa.Array) -> list[pa.Array]:
+            tokens = _tokens(texts)
+            lengths, starts = tokens.value_lengths().to_numpy(), tokens.offsets.to_numpy()[:-1]
+            found = logs[pc.index_in(tokens.flatten(), words).fill_null(-1)]
+            known = np.add.reduceat(found > 0, starts)
+            rest = to_lists(tokens.flatten().filter(found == 0), lengths - known)
+            fields = {"tokens": lengths, "known": known, "logs": np.add.reduceat(found, starts), "rest": rest}
+            return [pa.record_batch(fields).to_struct_array()]
 
         sent, joined, row = (unused_name(docs, stem) for stem in ("sent", "joined", "row"))
-        looked_up = annotate(docs, text, start, f"{sent} {_LOOKED_UP}")
+        looked_up = annotate_batches(docs, text, lambda: look_up, f"{sent} {_LOOKED_UP}", _BYTES_AT_ONCE)
         frozen = checkpoint(looked_up.drop(text).withColumn(row, F.monotonically_increasing_id()))
         rest = salted_lookup(frozen.select(row, F.explode(f"{sent}.rest").alias("word")), self.counts, ["word"])
         sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
@@ -74,26 +76,18 @@ class WordBaseline:
 
 def fit_word_baseline(docs: DataFrame, text: str = "text") -> WordBaseline:
     """Count every token of every row; there may be none. Each task adds up its own words before the shuffle."""
-    partial_counts = docs.select(text).mapInArrow(_count_words, "word binary, n long")
-    counts = checkpoint(partial_counts.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
-    tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    return WordBaseline(counts, tokens or 0, distinct)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in in_parts(batch.column(0), _BYTES_AT_ONCE))
+        return partial_counts((_tokens(texts).flatten() for texts in parts), "word")
 
-def _tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), _END]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
+    by_task = docs.select(text).mapInArrow(count, "word string, n long")
+    counts = checkpoint(by_task.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    return WordBaseline(counts, tokens or 0, distinct)
 
-    def flush() -> pa.RecordBatch:
-        columns = {"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())}
-        counts.clear()
-        return pa.record_batch(columns)
 
-    for text in values(batches):
-        counts.update(_tokens(text))
-        if len(counts) >= _WORDS_PER_FLUSH:
-            yield flush()
-    yield flush()
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """The end token is the empty string, which splitting gives after a closing space."""
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))

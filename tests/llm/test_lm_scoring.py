@@ -3,10 +3,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexmill.llm import jobs, ppm
+from lexmill.llm.counting import partial_counts
 from lexmill.llm.ppm import fit_partial_match_model
 from lexmill.llm.word_baseline import fit_word_baseline
 from tests.llm.conftest import AWKWARD_TEXTS, PLAIN_TEXT, assert_keeps_other_columns
@@ -89,14 +90,13 @@ def test_a_trie_too_large_to_broadcast_gives_the_same_scores(spark, no_broadcast
     assert_scores_match(spark, TRAINING, 2)
 
 
-def test_bounded_buffers_lose_no_count(monkeypatch):
-    whole = Counter(np.concatenate(list(ppm._leaves(PLAIN_TEXT * 3, 2, True))).tolist())
-    monkeypatch.setattr(ppm, "_BYTES_AT_ONCE", 7)
-    monkeypatch.setattr(ppm, "_NODES_PER_FLUSH", 20)
+def test_bounded_buffers_lose_nothing(spark, monkeypatch):
     summed = Counter()
-    for batch in ppm._count_leaves(ppm._leaves(PLAIN_TEXT * 3, 2, True)):
+    for batch in partial_counts((pa.array(word) for word in PLAIN_TEXT.split()), "letter", most_values=8):
         summed.update(dict(zip(*batch.to_pydict().values())))
-    assert summed == whole
+    assert summed == Counter(PLAIN_TEXT.replace(" ", ""))
+    monkeypatch.setattr(ppm, "_BYTES_AT_ONCE", 7)
+    assert_scores_match(spark, TRAINING, 3)
 
 
 @pytest.mark.parametrize("training, frequent_words", [(TRAINING, 0), (TRAINING, 2), ([], 2)])
