@@ -22,6 +22,7 @@ from lexmill.plans.ranking import number_rows, top_per_group
 from lexmill.plans.staging import checkpoint, stage
 
 _BUCKET_ROWS = 512
+_QUERIES_AT_ONCE = 2048
 _FOCUS_COORDINATES = 4
 # A product of two gathered vectors costs about as much as this many within one matrix product.
 _GATHER_COST = 8
@@ -46,7 +47,7 @@ def top_k_products(
     component is null or not finite. Shorter vectors are padded with zeros. A repeated candidate row is listed
     repeatedly, a repeated query row is searched once, and query rows with one id share one list.
 
-    A task holds ``block_rows`` candidates and about a quarter as many queries, however many vectors are equal.
+    A task holds ``block_rows`` candidates and about as many queries, however many vectors are equal.
     """
     whole = all(isinstance(side.schema[vector].dataType.elementType, T.IntegralType) for side in (queries, candidates))
     number = "bigint" if whole else "double"
@@ -54,28 +55,31 @@ def top_k_products(
     numbered = number_rows(_usable(candidates, vector, id_column, number), [F.desc("norm"), "id"], "position")
     blocks = numbered.frame.withColumn("block", quotient("position", block_rows))
     longest = sorted((norm for _, norm in blocks.groupBy("block").max("norm").collect()), reverse=True)
-    batches = max(1, math.ceil(4 * asked.rows / block_rows))
+    batches = max(1, math.ceil(asked.rows / block_rows))
     batched = asked.frame.withColumn("batch", F.pmod(F.xxhash64("id", "vector"), F.lit(batches)))
 
-    def search(routed: DataFrame) -> DataFrame:
-        visited = blocks.join(routed.select("block", "batch").distinct(), "block")
+    def search(routed: DataFrame, visited: DataFrame) -> DataFrame:
+        def search_cell(batch: pa.Table, block: pa.Table) -> pa.Table:
+            parts = (batch.slice(first, _QUERIES_AT_ONCE) for first in range(0, len(batch) or 1, _QUERIES_AT_ONCE))
+            return pa.concat_tables(_search_block(part, block, k, exclude_own_id) for part in parts)
+
         cells = routed.groupBy("block", "batch").cogroup(visited.toDF(*visited.columns).groupBy("block", "batch"))
-        return cells.applyInArrow(
-            lambda batch, block: _search_block(batch, block, k, exclude_own_id),
-            f"query_id long, candidate_id long, score {number}",
-        )
+        return cells.applyInArrow(search_cell, f"query_id long, candidate_id long, score {number}")
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "candidate_id"], k)
 
-    first = checkpoint(best(search(batched.withColumns({"block": F.lit(0).cast("long"), "floor": F.lit(-math.inf)}))))
+    zero = F.lit(0).cast("long")
+    to_all = blocks.where(F.col("block") == 0).withColumn("batch", F.explode(F.sequence(zero, F.lit(batches - 1))))
+    first = checkpoint(best(search(batched.withColumns({"block": zero, "floor": F.lit(-math.inf)}), to_all)))
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     bounded = batched.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
     reachable = F.filter(
         constant(longest, "array<double>"), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor")
     )
     routed = bounded.select("*", F.posexplode(reachable).alias("block", "longest")).where(F.col("block") > 0)
-    rest = search(routed.withColumn("block", F.col("block").cast("long")).drop("longest"))
+    routed = routed.withColumn("block", F.col("block").cast("long")).drop("longest")
+    rest = search(routed, blocks.join(routed.select("block", "batch").distinct(), "block"))
     return best(first.drop("rank").union(rest)).select("query_id", "rank", "candidate_id", "score")
 
 
@@ -105,7 +109,7 @@ def _search_block(batch: pa.Table, block: pa.Table, k: int, exclude_own_id: bool
     block = block.sort_by("position")
     for first in range(0, len(block), _BUCKET_ROWS):
         bucket = _Vectors(block.slice(first, _BUCKET_ROWS), width)
-        if queries.exact.dtype.kind == "i" and queries.norms.max() * bucket.norms[0] >= 2.0**63:
+        if queries.exact.dtype.kind == "i" and queries.norms.max(initial=0) * bucket.norms[0] >= 2.0**63:
             raise OverflowError("These integer vectors are too long for 64-bit products; cast them to double.")
         asker, member = _candidates(queries, focus, floors, bucket, k, exclude_own_id)
         found = asker, bucket.ids[member], _products(queries.exact, asker, bucket.exact, member)

@@ -4,7 +4,7 @@ import pytest
 
 from lexmill.llm import jobs, jobs_sql, vector_search
 from lexmill.llm.vector_search import top_k_products
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, assert_scalable_plans, recorded_plans, rows
 
 INTEGERS = "vec_id long, embedding array<long>"
 
@@ -31,8 +31,10 @@ def samples(kind: str) -> np.ndarray:
     return vectors[kind].round().astype(np.int64)
 
 
-def test_job_matches_sql(spark, sample_dir):
-    assert_matches_sql(jobs.search_embeddings(spark, sample_dir), jobs_sql.LARGEST_INNER_PRODUCTS, sample_dir)
+def test_job_matches_sql_without_a_join_of_all_pairs(spark, sample_dir):
+    with recorded_plans() as plans:
+        assert_matches_sql(jobs.search_embeddings(spark, sample_dir), jobs_sql.LARGEST_INNER_PRODUCTS, sample_dir)
+    assert_scalable_plans(plans)
 
 
 @pytest.mark.parametrize("kind", ["few dimensions", "skewed lengths", "a third are copies", "negative scores"])
