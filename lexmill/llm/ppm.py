@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from lexmill.llm.counting import partial_counts
 from lexmill.llm.rows import annotate, annotate_batches, document_key, join_documents, values
-from lexmill.plans.lookups import fits_broadcast, lookup, lookup_each
+from lexmill.operators.vocabulary import cut_off_count
+from lexmill.plans.lookups import broadcast_limit, fits_broadcast, lookup, lookup_each
 from lexmill.plans.staging import Measured, checkpoint, stage
 
 MAX_ORDER = 6
@@ -31,16 +32,19 @@ _BEFORE, _END = b"\xfe", b"\xff"
 _ALPHABET = 256
 _ROOT = 1
 _BYTES_AT_ONCE = 2**20
+_BYTES_PER_NODE = 24
 
 
 @dataclass(frozen=True)
 class PartialMatchModel:
     """A pretrained model. Each ``node`` of the ``trie`` has two log10 costs.
 
-    ``hit`` is that of its last byte after the others, and ``escape`` that of leaving it as a context.
+    ``hit`` is that of its last byte after the others, and ``escape`` that of leaving it as a context. ``leaves`` has
+    the training count ``n`` of each deepest ``node``.
     """
 
     trie: Measured
+    leaves: DataFrame
     order: int
     fold_case: bool
 
@@ -48,7 +52,8 @@ class PartialMatchModel:
         """Add ``score``, the log10 probability of each whole text and its end, and ``bits_per_byte``, its code length.
 
         A null text counts as empty, and has the cost of its end alone. If the measured size of the trie allows, each
-        task gets a copy and no text is shuffled. A larger trie is joined, with the same result.
+        task gets a copy. Of a larger trie it gets the most frequent leaves, which code most of any text, and the other
+        bytes are priced by joins. The result is the same.
         """
         if fits_broadcast(self.trie):
             return annotate_batches(docs, text, self._coder(), "score double, bits_per_byte double")
@@ -86,17 +91,43 @@ class PartialMatchModel:
         return start
 
     def _score_by_joins(self, keyed: DataFrame) -> DataFrame:
-        order, fold_case = self.order, self.fold_case
+        fields = "sent double, length long, leaf array<long>, times array<long>"
+        coded = annotate(keyed.toDF("key", "text"), "text", self._frequent_coder(), fields)
+        # Row numbers keep wholly repeated rows apart, and spread them over tasks.
+        frozen = checkpoint(coded.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        rest = frozen.select("row", F.inline(F.arrays_zip("leaf", "times")))
+        priced = lookup(rest, self._price(checkpoint(rest.select("leaf").distinct())), "leaf")
+        joined = priced.groupBy("row").agg(F.sum(F.col("times") * F.col("cost")).alias("joined"))
+        total = F.col("sent") + F.zeroifnull("joined")
+        results = total.alias("score"), (-total * math.log2(10) / F.col("length")).alias("bits_per_byte")
+        return frozen.join(joined, "row", "left").select("key", *results).dropDuplicates(["key"])
+
+    def _frequent_coder(self) -> Callable[[], Callable]:
+        """A text's cost under as many leaves as fit a broadcast, its length, and its other leaves with their counts."""
+        room = max(0, broadcast_limit(self.leaves.sparkSession) // _BYTES_PER_NODE)
+        frequent = self.leaves.where(F.col("n") > cut_off_count(self.leaves, room + 1))
+        table = self.trie.frame.join(frequent, "node", "semi").select("node", "hit").toArrow()
+        nodes, hits, order, fold_case = table["node"].to_numpy(), table["hit"].to_numpy(), self.order, self.fold_case
+
+        def start() -> Callable:
+            find = pd.Index(nodes).get_indexer
 
-        def tally(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(np.concatenate(list(_leaves(text, order, fold_case))), return_counts=True)
+            def code(text: str | None) -> tuple[float, int, np.ndarray, np.ndarray]:
+                cost, length, rest = 0.0, 0, []
+                for leaves in _leaves(text, order, fold_case):
+                    places = find(leaves)
+                    cost, length = cost + hits[places[places >= 0]].sum(), length + len(leaves)
+                    rest.append(leaves[places < 0])
+                return cost, length, *np.unique(np.concatenate(rest), return_counts=True)
 
-        distinct = keyed.toDF("key", "text").distinct()
-        tallied = annotate(distinct, "text", lambda: tally, "leaf array<long>, times array<long>")
-        used = checkpoint(tallied.drop("text")).select("key", F.inline(F.arrays_zip("leaf", "times")))
+            return code
+
+        return start
 
+    def _price(self, leaves: DataFrame) -> DataFrame:
+        """The ``cost`` of each ``leaf``, seen in training or not, by one join with each level of the trie."""
         paths, tables, cost = {}, [], F.lit(0.0)
-        for depth in range(order + 1):
+        for depth in range(self.order + 1):
             paths[f"hit_{depth}"] = _suffix(F.col("leaf"), F.lit(depth + 1))
             paths[f"escape_{depth}"] = F.shiftright(paths[f"hit_{depth}"], 8)
             cost = F.coalesce(f"hit_{depth}_cost", F.coalesce(f"escape_{depth}_cost", F.lit(0.0)) + cost)
@@ -105,12 +136,7 @@ class PartialMatchModel:
             first = _ALPHABET ** (int(depth) + (kind == "hit"))
             level = self.trie.where(F.col("node").between(first, 2 * first - 1))
             tables.append((level.select(F.col("node").alias(name), F.col(kind).alias(f"{name}_cost")).frame, [name]))
-        leaves = checkpoint(used.select("leaf").distinct()).withColumns(paths)
-        priced = lookup(used, lookup_each(leaves, tables, "left").select("leaf", cost.alias("cost")), "leaf")
-        total = F.sum(F.col("times") * F.col("cost"))
-        return priced.groupBy("key").agg(
-            total.alias("score"), (-total * math.log2(10) / F.sum("times")).alias("bits_per_byte")
-        )
+        return lookup_each(leaves.withColumns(paths), tables, "left").select("leaf", cost.alias("cost"))
 
 
 def fit_partial_match_model(
@@ -131,7 +157,9 @@ def fit_partial_match_model(
     leaves = docs.select(text).mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
     lengths = leaves.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
     nodes = lengths.groupBy(_suffix(F.col("leaf"), F.col("length")).alias("node"), "length").agg(F.sum("n").alias("n"))
-    return PartialMatchModel(stage(_with_costs(checkpoint(nodes))), order, fold_case)
+    nodes = checkpoint(nodes)
+    deepest = nodes.where(F.col("length") == order + 1).select("node", "n")
+    return PartialMatchModel(stage(_with_costs(nodes)), deepest, order, fold_case)
 
 
 def _with_costs(nodes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from lexmill.llm import jobs, ppm
 from lexmill.llm.counting import partial_counts
 from lexmill.llm.ppm import fit_partial_match_model
 from lexmill.llm.word_baseline import fit_word_baseline
+from lexmill.plans.lookups import BROADCAST_SETTING
 from tests.llm.conftest import AWKWARD_TEXTS, PLAIN_TEXT, assert_keeps_other_columns
 from tests.support import assert_same_rows, read, rows
 
@@ -90,6 +91,17 @@ def test_a_trie_too_large_to_broadcast_gives_the_same_scores(spark, no_broadcast
     assert_scores_match(spark, TRAINING, 2)
 
 
+def test_only_the_rare_leaves_of_a_large_trie_are_joined(spark, no_broadcast, awkward_docs):
+    training = ["abracadabra"] * 50 + TRAINING
+    model, plain = fit_partial_match_model(frame(spark, training), order=2), PlainPartialMatcher(training, 2)
+    spark.conf.set(BROADCAST_SETTING, model.trie.bytes // 8)
+    code = model._frequent_coder()()
+    assert len(code("abracadabra")[2]) == 0 < len(code(PLAIN_TEXT)[2])
+    result = model.score(awkward_docs)
+    assert_keeps_other_columns(result, "score")
+    assert_same_rows(result.select("doc_id", "score"), [(number, plain.score(text)) for number, text in AWKWARD_TEXTS])
+
+
 def test_bounded_buffers_lose_nothing(spark, monkeypatch):
     summed = Counter()
     for batch in partial_counts((pa.array(word) for word in PLAIN_TEXT.split()), "letter", most_values=8):
