@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and pass it to ``body``.
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexmill.functions.expressions import named
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SLOT_BYTES = 8
 _setup_lock = threading.Lock()
@@ -54,6 +56,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, as Parquet at a new ``path``. That is smaller, and can be read by column and by range."""
+    path = path or scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table with its exact row count and its approximate size in memory."""
@@ -84,8 +93,12 @@ def measure(frame: DataFrame) -> Measured:
 
 def size_figures(frame: DataFrame) -> list[Column]:
     """The aggregates that give the rows and the bytes of a table."""
-    row_bytes = reduce(operator.add, (_bytes(F.col(column.name), column.dataType) for column in frame.schema))
-    return [F.count("*"), F.sum(row_bytes)]
+    return [F.count("*"), F.sum(row_bytes(frame))]
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """The room that each row takes in memory."""
+    return reduce(operator.add, (_bytes(named(column.name), column.dataType) for column in frame.schema))
 
 
 def stage(frame: DataFrame | Measured) -> Measured:
@@ -101,7 +114,10 @@ def _bytes(value: Column, data_type: T.DataType) -> Column:
         return _bytes(F.unwrap_udt(value), data_type.sqlType())
     nothing = F.lit(0).cast("long")
     if isinstance(data_type, T.StructType):
-        content = reduce(operator.add, (_bytes(value[part.name], part.dataType) for part in data_type))
+        content = reduce(operator.add, (_bytes(value[part.name], part.dataType) for part in data_type), nothing)
+    elif isinstance(data_type, T.MapType):
+        keys, values = T.ArrayType(data_type.keyType), T.ArrayType(data_type.valueType)
+        content = _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
     elif isinstance(data_type, (T.StringType, T.BinaryType)):
         content = F.octet_length(value)
     elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):

@@ -16,8 +16,9 @@ from lexmill.operators.vocabulary import count_occurrences
 from lexmill.operators.weighting import fit_idf, tfidf
 from lexmill.plans.arrays import sum_parts
 from lexmill.plans.lookups import lookup, lookup_elements
+from lexmill.plans.packing import broadcast_parts, spread_by_size
 from lexmill.plans.ranking import number_rows, number_within, top_per_group, top_rows
-from lexmill.plans.staging import shared_folder, stage
+from lexmill.plans.staging import measure, shared_folder, stage
 from tests.support import assert_same_rows, assert_scalable_plans, auc, plan_of, recorded_plans, rows
 
 
@@ -145,6 +146,31 @@ def test_measured_size_follows_the_content(spark):
     assert 12_000 < staged.bytes < 40_000
 
 
+def test_columns_of_any_name_and_type_are_measured(spark):
+    text = "repeat('x', 1000)"
+    values = [text, f"array({text})", f"named_struct('a.b', {text})", f"map(1, {text})"]
+    odd = spark.range(3).selectExpr("id", *values).toDF("id", "meta.url", "meta.tags", "back`tick", "a map")
+    assert 12_000 < number_rows(odd, ["id"], "n").bytes < 13_000
+
+
+def test_work_is_spread_by_its_size(spark):
+    work = spark.range(1003).withColumn("size", F.when(F.col("id") < 3, 90_000).otherwise(F.col("id")))
+    spread = spread_by_size(work, "size", task_bytes=50_000)
+    tasks = sorted(rows(spread.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size"))))
+    assert [task[1:] for task in tasks[:3]] == [(1, 90_000)] * 3
+    assert sum(count for _, count, _ in tasks) == 1003
+    assert all(45_000 < size < 47_000 for _, _, size in tasks[3:])
+    assert spread_by_size(work.limit(0), "size", task_bytes=50_000).collect() == []
+
+
+def test_each_part_of_a_broadcast_keeps_the_limit_or_is_one_row(spark):
+    table = stage(spark.range(40).selectExpr("id", "repeat('x', if(id = 7, 9000, int(id * 20))) AS text"))
+    parts = [measure(part) for part in broadcast_parts(table, 8000)]
+    assert all(part.bytes <= 8000 or part.rows == 1 for part in parts)
+    assert_same_rows([row for part in parts for row in rows(part.frame)], rows(table.frame))
+    assert len(list(broadcast_parts(table))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
