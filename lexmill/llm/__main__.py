@@ -14,6 +14,9 @@ JOBS = [
     jobs.judge_page_urls,
     jobs.shard_documents,
     jobs.score_predictability,
+    jobs.deduplicate_lines,
+    jobs.search_benchmark_items,
+    jobs.list_collocations,
 ]
 
 if __name__ == "__main__":

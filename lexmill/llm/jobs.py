@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import all_finite, or_empty
+from lexmill.llm.collocations import mine_collocations
 from lexmill.llm.decontamination import Decontaminator
 from lexmill.llm.language_id import LanguageIdentifier, fit_language_identifier
+from lexmill.llm.lexical_search import LexicalIndex
+from lexmill.llm.line_dedup import drop_repeated_lines
 from lexmill.llm.piece_encoding import encode_pieces
 from lexmill.llm.ppm import fit_partial_match_model
 from lexmill.llm.rows import document_key
@@ -158,6 +161,27 @@ def score_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop each line of 20 characters or more that three documents share, from all but the last of them.
+
+    It returns the number of lines, of dropped lines, and a digest of what is left.
+    """
+    cleaned = drop_repeated_lines(read_documents(spark, data_dir), min_length=20, min_documents=3, keep="largest")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, by BM25. The index goes to a new ``index_dir``."""
+    index = LexicalIndex.build(read_documents(spark, data_dir), path=index_dir)
+    found = index.search(read(spark, data_dir, "benchmark"), k=10, k1_tenths=8, b_percent=75)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def list_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 phrases of two to four words that hold together best, of those seen 30 times."""
+    return mine_collocations(read_documents(spark, data_dir), longest=4, min_count=30, absorbing_percent=80, top=2000)
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     """Whether a row is held out of training. Folds follow from the id alone, and a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

@@ -53,3 +53,78 @@ SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
 """
+
+LINES_LEFT_AFTER_DEDUPLICATION = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, position, line, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position FROM split)
+), repeated AS (
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT doc_id, position, line, coalesce(keeper = doc_id, true) AS stays FROM lines LEFT JOIN repeated USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (stays), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+BEST_MATCHING_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT side, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT 'doc' AS side, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE side = 'doc' GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_documents
+), lengths AS (
+    SELECT doc_id, 100 - 75 + 75 * sum(tf) * n_documents // n_terms AS m
+    FROM postings, corpus GROUP BY doc_id, n_documents, n_terms
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM terms JOIN postings USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id)
+    WHERE side = 'item' GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+STRONGEST_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w
+    FROM documents
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM (
+        SELECT lang, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words
+        FROM pieces, range(1, 5) sizes(size)
+    ) GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) >= 2 AND f >= 30
+), cuts AS (
+    SELECT c.lang, c.words, a, head.f AS l, rest.f AS r, (2000000::HUGEINT * a // (head.f + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), inner_phrases AS (
+    SELECT lang, words[i:j] AS words, max(a) AS around FROM candidates, range(1, 4) firsts(i), range(2, 5) lasts(j)
+    WHERE i < j AND j <= len(candidates.words) AND j - i + 1 < len(candidates.words) GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang
+), standing AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, a, l, r, n, score
+    FROM cuts LEFT JOIN inner_phrases USING (lang, words) JOIN totals USING (lang)
+    WHERE 100 * coalesce(around, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM standing QUALIFY rank <= 2000
+"""

@@ -23,14 +23,22 @@ AWKWARD_TEXTS = [
     (10, "x" * 50_000),
 ]
 # Names that the operators use for results and for their own working columns.
-CLASHING = "score key row text_hash _result _key _cell _placing _parsed _row _sent spans words group rank slot".split()
+CLASHING = """score key row text_hash _result _key _cell _placing _parsed _row _sent spans words group rank slot
+    n_lines _dropped position hash lines term part path block id _word _bits""".split()
+DOTTED = {
+    "meta.tags": "map('a', 1)",
+    "meta.url": "'here'",
+    "meta.parts": "array('one')",
+    "meta.origin": "named_struct('site.name', 'there')",
+}
 
 
 @pytest.fixture
 def awkward_docs(spark):
-    """``doc_id`` and ``text``, among columns with clashing names, a dotted name and a map."""
+    """``doc_id`` and ``text``, among columns with clashing names, and with dotted names and nested types."""
     docs = spark.createDataFrame(AWKWARD_TEXTS, "doc_id long, text string")
-    return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING), "map('a', 1) AS `meta.tags`")
+    others = dict.fromkeys(CLASHING, "'mine'") | DOTTED
+    return docs.selectExpr("*", *(f"{value} AS `{name}`" for name, value in others.items()))
 
 
 @pytest.fixture
@@ -47,4 +55,5 @@ def assert_keeps_other_columns(result, *replaced: str) -> None:
     """The columns of ``awkward_docs`` came through untouched, but for those that are results."""
     kept = [name for name in CLASHING if name not in replaced]
     assert len(set(result.columns)) == len(result.columns)
-    assert result.select(*kept, "`meta.tags`.a").distinct().collect() == [("mine",) * len(kept) + (1,)]
+    dotted = "`meta.tags`.a", "`meta.url`", "`meta.parts`[0]", "`meta.origin`.`site.name`"
+    assert result.selectExpr(*kept, *dotted).distinct().collect() == [(*["mine"] * len(kept), 1, "here", "one", "there")]
