@@ -1,12 +1,13 @@
 """Jobs that turn raw files into tables, and tables into files for other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmill.jobs import inputs
 from lexmill.operators.segmentation import split_lines
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import scratch_path
+from lexmill.sources.csv_parts import PART_BYTES
 from lexmill.sources.label_lines import label_line, write_label_lines
 from lexmill.sources.merge_table import MergeTable
 from lexmill.sources.outputs import job_output
@@ -21,16 +22,18 @@ def ingest_question_files(
     *,
     train_dir: str | None = None,
     test_dir: str | None = None,
+    part_bytes: int = PART_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Read delivered question CSV files into the table ``records``, and return the valid ones.
 
     A record with the wrong number of fields, no qid or a bad target is quarantined in the partition
     ``status=rejected`` with its path, its raw text and the reason. The files are those of the data
-    folder, or those of ``train_dir`` and the optional ``test_dir``.
+    folder, or those of ``train_dir`` and the optional ``test_dir``. These are shared among tasks in
+    parts of about ``part_bytes``, whose size never changes the result.
     """
     if train_dir or test_dir:
-        files = read_deliveries(spark, train_dir, test_dir)
+        files = read_deliveries(spark, train_dir, test_dir, part_bytes)
     else:
         files = read_corpus(spark, data_dir, "question_files")
     rejected = F.isnotnull("reason")
@@ -42,6 +45,19 @@ def ingest_question_files(
     return stored.where(F.col("status") == "valid").select("path", *TRAIN_SCHEMA.names)
 
 
+def audit_question_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each delivered file and reason how many records are rejected, to send back to whoever made the file.
+
+    Each row has the file's number of records, and the raw text of the first one with that fault. Files without
+    faults have no row.
+    """
+    records = delivered_records(read_corpus(spark, data_dir, "question_files"))
+    example = F.min_by(F.when(F.isnotnull("reason"), F.col("record")), "record_no").alias("first_record")
+    counted = records.groupBy("path", "reason").agg(F.count("*").alias("n_rejected"), example)
+    faults = counted.withColumn("n_records", F.sum("n_rejected").over(Window.partitionBy("path")))
+    return faults.where(F.isnotnull("reason")).select("path", "reason", "n_rejected", "n_records", "first_record")
+
+
 def upsert_question_deliveries(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
     """Merge deliveries of new and corrected questions into the stored table at ``table_dir``.
 

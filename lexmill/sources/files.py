@@ -6,54 +6,97 @@ one place. So folders of whole files are listed and read inside tasks, through A
 
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lexmill.plans.arrays import from_rows
+from lexmill.plans.packing import spread_by_size
 from lexmill.plans.ranking import number_rows
-from lexmill.plans.staging import Measured, measure, stage
+from lexmill.plans.staging import stage
 from lexmill.sources.folders import StoragePath
 
 _FOLDERS_PER_TASK = 100
-_FILES_PER_TASK = 10_000
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file takes about as long as working through this much text.
+_OPENING_BYTES = 16 * 2**10
 _BYTES_PER_BATCH = 16 * 2**20
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.int64()})
-_PART = pa.schema({"path": pa.string(), "modified_at": pa.int64(), "part_no": pa.int32(), "content": pa.binary()})
+_ENTRY = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64(), "is_folder": pa.bool_()}
+)
 
-Cutter = Callable[[pa.NativeFile], Iterable[bytes]]
+# Takes an open file and a range of its bytes, and gives the values of some fields.
+RangeWork = Callable[[pa.NativeFile, int, int], tuple]
 
 
-def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every UTF-8 file under ``root`` as ``path`` (relative to the root), ``modified_at`` and ``content``.
+@dataclass(frozen=True)
+class FileTree:
+    """All ``files`` under a root, as ``path`` (relative to the root), ``modified_at`` and ``size``.
 
     Any name counts, and so does an empty file. Only Hadoop's checksum ``.x.crc`` beside a file ``x`` is passed over.
+    A name says nothing about how its file is read.
     """
-    return read_file_parts(spark, root, lambda file: [file.read()]).drop("part_no")
 
+    uri: str
+    files: DataFrame
 
-def read_file_parts(spark: SparkSession, root: str, cut: Cutter) -> DataFrame:
-    """Like ``read_whole_files``, with a row and a ``part_no`` for each part that ``cut`` reads from an open file."""
-    uri = re.sub("^s3[an]:", "s3:", StoragePath(spark, root).uri())
-    files = _list_tree(spark, uri).spread("path", rows_per_task=_FILES_PER_TASK)
-    parts = files.mapInArrow(partial(_read, uri, cut), from_arrow_schema(_PART))
-    return parts.withColumns(
-        {"modified_at": F.timestamp_micros("modified_at"), "content": F.make_valid_utf8(parts.content.cast("string"))}
-    )
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> "FileTree":
+        """List a tree level by level, many folders at a time."""
+        uri = re.sub("^s3[an]:", "s3:", StoragePath(spark, root).uri())
+        folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+        while not folders.isEmpty():
+            levels.append(stage(folders.mapInArrow(partial(_list, uri), from_arrow_schema(_ENTRY))))
+            folders = levels[-1].where(F.col("is_folder")).spread("path", rows_per_task=_FOLDERS_PER_TASK)
+        entries = reduce(DataFrame.union, (level.frame for level in levels))
+        return cls(uri, entries.where(~F.col("is_folder")).drop("is_folder"))
+
+    def whole_files(self) -> DataFrame:
+        """The files, each with the range of all its bytes."""
+        return self.files.withColumns({"start": F.lit(0).cast("long"), "stop": F.col("size")})
+
+    def map_ranges(self, ranges: DataFrame, work: RangeWork, fields: str) -> DataFrame:
+        """Add ``fields`` to rows that each name the bytes of a ``path`` from ``start`` up to ``stop``.
+
+        Tasks get about equal bytes, however unequal the ranges are.
+        """
+        added = StructType.fromDDL(fields)
+        dealt = spread_by_size(ranges, F.col("stop") - F.col("start") + _OPENING_BYTES, _BYTES_PER_TASK)
+        return dealt.mapInArrow(
+            partial(_map_ranges, self.uri, work, to_arrow_schema(added)), StructType([*ranges.schema, *added])
+        )
 
+    def read(self, ranges: DataFrame, compression: str | None = None) -> DataFrame:
+        """Add the ``content`` of each range, as UTF-8 in which bad bytes become the replacement character."""
 
-def _list_tree(spark: SparkSession, uri: str) -> Measured:
-    """The files of a tree, found level by level with many folders at a time."""
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
-    while not folders.isEmpty():
-        levels.append(stage(folders.mapInArrow(partial(_list, uri), from_arrow_schema(_ENTRY))))
-        folders = levels[-1].where(F.col("is_folder")).spread("path", rows_per_task=_FOLDERS_PER_TASK)
-    return measure(reduce(DataFrame.union, (level.frame for level in levels)).where(~F.col("is_folder")))
+        def content(file: pa.NativeFile, start: int, stop: int) -> tuple[bytes]:
+            return (pa.input_stream(pa.py_buffer(file.read_at(stop - start, start)), compression).read(),)
+
+        raw = self.map_ranges(ranges, content, "content binary")
+        return raw.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def read_whole_files(spark: SparkSession, root: str, compression: str | None = None) -> DataFrame:
+    """Every file of a ``FileTree`` as ``path``, ``modified_at`` and ``content``.
+
+    Files are unpacked only if a ``compression``, such as ``gzip`` or ``zstd``, is named for all of them.
+    """
+    tree = FileTree.under(spark, root)
+    return tree.read(tree.whole_files(), compression).select("path", "modified_at", "content")
+
+
+def read_numbered_files(spark: SparkSession, root: str, compression: str | None = None) -> DataFrame:
+    """Every file as ``file_id`` (from 0 in path order), ``path`` and ``content``. Only the names are sorted."""
+    tree = FileTree.under(spark, root)
+    numbered = number_rows(tree.whole_files(), ["path"], "file_id").frame
+    return tree.read(numbered, compression).select("file_id", "path", "content")
 
 
 def _list(uri: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,25 +105,27 @@ def _list(uri: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found = system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
         checksums = {f".{entry.base_name}.crc" for entry in found}
         entries = [
-            (posixpath.join(folder, entry.base_name), not entry.is_file, (entry.mtime_ns or 0) // 1000)
+            (posixpath.join(folder, entry.base_name), (entry.mtime_ns or 0) // 1000, entry.size, not entry.is_file)
             for entry in found
             if entry.type in (fs.FileType.File, fs.FileType.Directory) and entry.base_name not in checksums
         ]
         yield from_rows(entries, _ENTRY)
 
 
-def _read(uri: str, cut: Cutter, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_ranges(
+    uri: str, work: RangeWork, fields: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
-    parts, size = [], 0
-    for entry in (entry for batch in files for entry in batch.to_pylist()):
-        with system.open_input_stream(posixpath.join(root, entry["path"])) as file:
-            for number, content in enumerate(cut(file)):
-                parts.append((entry["path"], entry["modified_at"], number, content))
-                size += len(content)
-                if size >= _BYTES_PER_BATCH:
-                    yield from_rows(parts, _PART)
-                    parts, size = [], 0
-    yield from_rows(parts, _PART)
+    for batch in batches:
+        results, size = [], 0
+        for done, row in enumerate(batch.select(["path", "start", "stop"]).to_pylist(), 1):
+            with system.open_input_file(posixpath.join(root, row["path"])) as file:
+                results.append(tuple(work(file, row["start"], row["stop"])))
+            size += row["stop"] - row["start"]
+            if size >= _BYTES_PER_BATCH or done == len(batch):
+                columns = [*batch[done - len(results) : done].columns, *from_rows(results, fields).columns]
+                yield pa.record_batch(columns, [*batch.column_names, *fields.names])
+                results, size = [], 0
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -93,9 +138,3 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("index"),
     )
     return number_rows(lines, ["file", "block", "index"], "line_no").frame.select("line_no", "line")
-
-
-def read_numbered_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as ``file_id`` (from 0 in path order), ``path`` and ``content``."""
-    numbered = number_rows(read_whole_files(spark, root), ["path"], "file_id").frame
-    return numbered.select("file_id", "path", "content")

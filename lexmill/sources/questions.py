@@ -4,55 +4,36 @@ Merging needs each record's place in its file, and Spark's CSV reader gives neit
 a bad record. So records are parsed from whole texts, and a large file is first cut, between records, into parts.
 """
 
-from collections.abc import Iterator
-from typing import BinaryIO
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from lexmill.sources.files import read_file_parts
+from lexmill.sources.csv_parts import FIELD, PART_BYTES, QUOTED, RECORD, read_csv_parts
+from lexmill.sources.files import FileTree
 from lexmill.sources.folders import StoragePath
 
 TEST_SCHEMA = StructType([StructField("qid", StringType()), StructField("question_text", StringType())])
 TRAIN_SCHEMA = StructType([*TEST_SCHEMA, StructField("target", IntegerType())])
 
-_PART_BYTES = 8 * 2**20
 _RECORDS_PER_PART = 2**32
-_RECORD_END = r"(?:\r?\n|\z)"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?>{_QUOTED}(?=,|{_RECORD_END})|(?:[^,\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 
 
-def read_deliveries(spark: SparkSession, train_dir: str | None, test_dir: str | None = None) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, train_dir: str | None, test_dir: str | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The files of a train folder and an optional test one: ``path``, ``received_at``, ``part_no``, ``content``."""
     if not train_dir:
         raise ValueError("A folder of training files is required.")
 
     def read(folder: str, prefix: str) -> DataFrame:
         path = F.concat(F.lit(prefix), "path").alias("path")
-        parts = read_file_parts(spark, folder, cut_between_records)
+        parts = read_csv_parts(FileTree.under(spark, folder), part_bytes)
         return parts.select(path, F.col("modified_at").alias("received_at"), "part_no", "content")
 
     train = read(train_dir, "train/")
     return train.unionByName(read(test_dir, "test/")) if test_dir else train
 
 
-def cut_between_records(file: BinaryIO, part_bytes: int = _PART_BYTES) -> Iterator[bytes]:
-    """Read a CSV file in parts that end at a line break outside quotes."""
-    rest = b""
-    while block := file.read(part_bytes):
-        data = np.frombuffer(rest + block, np.uint8)
-        quoted = np.logical_xor.accumulate(data == ord('"'))
-        end = np.flatnonzero((data == ord("\n")) & ~quoted).max(initial=-1) + 1 if len(block) == part_bytes else 0
-        part, rest = data[:end].tobytes(), data[end:].tobytes()
-        if part.strip(b"\r\n"):
-            yield part
-    yield rest
-
-
 def read_delivery_tree(spark: SparkSession, root: str) -> DataFrame:
     """The deliveries in ``root/train`` and, if it exists, ``root/test``."""
     test_dir = f"{root}/test"
@@ -67,10 +48,10 @@ def delivered_records(files: DataFrame) -> DataFrame:
     """
 
     def with_fields(record: Column) -> Column:
-        fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+        fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
         return F.struct(record.alias("record"), F.transform(fields, _unquote).alias("fields"))
 
-    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
+    lines = F.array_remove(F.regexp_extract_all("content", F.lit(RECORD), 1), "")
     others = [name for name in files.columns if name not in ("content", "part_no")]
     part_no = F.col("part_no") if "part_no" in files.columns else F.lit(0)
     records = (
@@ -94,4 +75,4 @@ def delivered_records(files: DataFrame) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+    return F.when(field.rlike(rf"\A{QUOTED}\z"), inside).otherwise(field)

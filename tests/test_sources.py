@@ -1,17 +1,18 @@
 """Raw files, stored tables and job output."""
 
 import csv
+import gzip
 import io
-from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexmill.jobs import ingestion
-from lexmill.sources.files import read_file_parts
+from lexmill.sources.files import read_whole_files
 from lexmill.sources.folders import VersionedFolder
 from lexmill.sources.label_lines import read_label_lines
-from lexmill.sources.questions import cut_between_records, delivered_records
+from lexmill.sources.questions import delivered_records, read_deliveries
 from lexmill.sources.tables import read_table
 from tests.support import assert_same_rows, read, rows, with_tables, written
 
@@ -92,7 +93,7 @@ def test_review_tree_equals_its_table_with_empty_files_and_odd_names(spark, edge
 
 
 def test_every_file_of_a_folder_is_a_review_whatever_its_name(spark, tmp_path):
-    files = {"a.txt": "plain", "_b.txt": "underscore", ".c.txt": "dot", "empty": ""}
+    files = {"a.txt": "plain", "_b.txt": "underscore", ".c.txt": "dot", "empty": "", "a.gz": "no zip", "b.bz2": "nor"}
     folder = tmp_path / "review_files/train/pos"
     folder.mkdir(parents=True)
     for name, content in (files | {".a.txt.crc": "checksum"}).items():
@@ -101,12 +102,29 @@ def test_every_file_of_a_folder_is_a_review_whatever_its_name(spark, tmp_path):
     assert_same_rows(ingestion.load_review_folders(spark, str(tmp_path)), expected)
 
 
+def test_files_are_unpacked_only_on_request(spark, tmp_path):
+    (tmp_path / "packed.txt").write_bytes(gzip.compress("två\nrader".encode()))
+    unpacked = read_whole_files(spark, str(tmp_path), compression="gzip")
+    assert rows(unpacked.select("path", "content")) == [("packed.txt", "två\nrader")]
+
+
+def test_a_few_large_files_among_many_small_ones_give_even_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    sizes = [8_000_000] * 3 + [30_000 + 500 * number for number in range(200)]
+    for number, size in enumerate(sizes):
+        (tmp_path / f"{number}.txt").write_text("x" * size)
+    files = read_whole_files(spark, str(tmp_path)).select(F.spark_partition_id().alias("task"), F.length("content"))
+    loads = [load for *_, load in rows(files.groupBy("task").sum())]
+    assert sum(loads) == sum(sizes) and len(loads) == 6
+    assert max(loads) == 8_000_000 and min(loads) > 5_000_000
+
+
 def test_a_large_delivery_is_read_in_parts(spark, tmp_path):
     records = [(f"q{number}", f'line\n"{number}",\r\né' * (number % 9), number % 2) for number in range(200)]
     (tmp_path / "train").mkdir()
     with (tmp_path / "train/large.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("qid", "question_text", "target"), *records])
-    parts = read_file_parts(spark, str(tmp_path), partial(cut_between_records, part_bytes=64))
+    parts = read_deliveries(spark, str(tmp_path / "train"), part_bytes=64)
     assert parts.count() > 100
     parsed = delivered_records(parts).orderBy("record_no").fillna("")
     assert rows(parsed.select("qid", "question_text", "target")) == records
