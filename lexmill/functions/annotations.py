@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexmill.functions.expressions import ColumnOrName, as_column, bind, constant, indexes
+from lexmill.functions.expressions import ColumnOrName, as_column, between, bind, constant, indexes
 
 NOUN_PHRASE = "<DT>?<JJ>*<NN>"
 WORD_SHAPES = {"x": r"\A\p{Ll}", "Xx": r"\A\p{Lu}\p{Ll}", "X": r"\A\p{L}", "0": r"\A\p{N}"}
@@ -29,7 +29,7 @@ def word_shape(token: ColumnOrName) -> Column:
 
 def span_text(tokens: ColumnOrName, span: Column) -> Column:
     """The span's non-null tokens joined by spaces."""
-    return F.array_join(F.slice(tokens, span["start"] + 1, span["end"] - span["start"]), " ")
+    return F.array_join(between(tokens, span["start"], span["end"]), " ")
 
 
 def phrase_spans(tags: ColumnOrName, grammar: str = NOUN_PHRASE) -> Column:
@@ -101,17 +101,27 @@ def iob_tags(spans: ColumnOrName, token_count: Column) -> Column:
 
 
 def leftmost_longest(spans: ColumnOrName) -> Column:
-    """Resolve overlaps: going left to right, keep the longest span at each place and continue behind it."""
+    """Resolve overlaps: going left to right, keep the longest span at each place and continue behind it.
 
-    def order(left: Column, right: Column) -> Column:
-        tied = left["start"] == right["start"]
-        return F.when(tied, right["end"] - left["end"]).otherwise(left["start"] - right["start"])
+    A fold would copy the kept spans at every step. Instead the borders are written out in text order, ``(7,`` where
+    span 7 starts and ``)7,`` where it ends. One scan then takes a start and skips to its end, which is all it has to
+    remember. Of equal spans the first listed is kept. No span may be empty.
+    """
+
+    def borders(span: Column, number: Column) -> Column:
+        def border(at: Column, order: Column, bracket: str) -> Column:
+            fields = {"at": at, "order": order, "number": number, "mark": F.concat(F.lit(bracket), number, F.lit(","))}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        # At one place the ends come first, and then the starts from the longest span down.
+        return F.array(border(span["start"], -span["end"], "("), border(span["end"], F.lit(-(2**31)), ")"))
 
-    def keep_if_free(kept: Column, span: Column) -> Column:
-        taken = span["start"] < F.try_element_at(kept, F.lit(-1))["end"]
-        return F.when(taken, kept).otherwise(F.array_append(kept, span))
+    def kept(all_spans: Column) -> Column:
+        marks = F.array_join(F.sort_array(F.flatten(F.transform(all_spans, borders)))["mark"], "")
+        numbers = F.regexp_extract_all(marks, F.lit(r"\((\d+),.*?\)\1,"), 1).cast("array<int>")
+        return F.transform(numbers, lambda number: F.get(all_spans, number))
 
-    return F.aggregate(F.array_sort(spans, order), F.slice(spans, 1, 0), keep_if_free)
+    return bind(spans, lambda all_spans: F.when(F.array_size(all_spans) > 1, kept(all_spans)).otherwise(all_spans))
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -37,6 +37,11 @@ def indexes(array: ColumnOrName) -> Column:
     return F.transform(array, lambda _, index: index)
 
 
+def between(array: ColumnOrName, start: Column, end: Column) -> Column:
+    """The elements from ``start`` up to ``end``, counted from 0. In a lambda, ``slice`` would copy all the others."""
+    return F.transform(F.array_repeat(F.lit(0), end - start), lambda _, step: F.get(array, start + step))
+
+
 def all_finite(numbers: ColumnOrName) -> Column:
     """Whether an array is free of infinities and NaNs; null if it holds a null."""
     return F.forall(numbers, lambda number: F.abs(number) < float("inf"))

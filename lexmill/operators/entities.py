@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.annotations import leftmost_longest
-from lexmill.operators.segmentation import with_token_ends
+from lexmill.functions.expressions import between, bind
+from lexmill.operators.segmentation import spaced_tokens, with_token_ends
 from lexmill.operators.vocabulary import count_occurrences
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_rows
@@ -51,12 +52,15 @@ def with_mentions(lines: DataFrame, ids: Sequence[str], mentions: DataFrame) ->
 def locate_mentions(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One row per mention in lines of ``text``, ``tokens`` and ``mentions``, with its offsets and wording."""
 
-    def locate(mention: Column) -> Column:
-        start = F.get("token_ends", mention["start"]) - F.length(F.get("tokens", mention["start"]))
-        end = F.get("token_ends", mention["end"] - 1)
-        return F.struct(start, end, F.substring("text", start + 1, end - start), mention["label"])
+    def locate(spaced: Column, mention: Column) -> Column:
+        first = F.get("tokens", mention["start"])
+        start, end = F.get("token_ends", mention["start"]) - F.length(first), F.get("token_ends", mention["end"] - 1)
+        # A substring would count code points from the start of the line, for every mention anew.
+        wording = F.concat(first, F.array_join(between(spaced, mention["start"] + 1, mention["end"]), ""))
+        return F.struct(start, end, wording, mention["label"])
 
-    located = F.inline(F.transform("mentions", locate)).alias("start_offset", "end_offset", "text", "label")
+    all_located = bind(spaced_tokens("text"), lambda spaced: F.transform("mentions", lambda one: locate(spaced, one)))
+    located = F.inline(all_located).alias("start_offset", "end_offset", "text", "label")
     return with_token_ends(lines.where(F.array_size("mentions") > 0), "text").select(*ids, located)
 
 

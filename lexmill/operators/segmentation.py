@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -37,9 +37,14 @@ def locate_tokens(documents: DataFrame, ids: Sequence[str], text: str) -> DataFr
     return tokens.withColumn("normalized", F.nullif(letters_only("token"), F.lit("")))
 
 
+def spaced_tokens(text: str, pattern: str = WORDS_AND_MARKS) -> Column:
+    """Each match with the white space before it. Only white space may lie between matches."""
+    return tokenize(text, _after_white_space(pattern))
+
+
 def with_token_ends(documents: DataFrame, text: str, pattern: str = WORDS_AND_MARKS) -> DataFrame:
     """Add ``token_ends``, the end offset of each match. Only white space may lie between matches."""
-    strides = F.transform(tokenize(text, _after_white_space(pattern)), lambda piece: F.length(piece))
+    strides = F.transform(spaced_tokens(text, pattern), lambda piece: F.length(piece))
     return documents.withColumn("token_ends", _running_totals(strides))
 
 

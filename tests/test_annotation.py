@@ -1,19 +1,32 @@
 """Annotators, the entity taggers and topic models."""
 
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexmill.functions.annotations import leftmost_longest
 from lexmill.jobs import annotation, topics
 from lexmill.models.annotators import GazetteerAnnotator
 from lexmill.models.pretrained import PretrainedAnnotator
 from lexmill.models.taggers import EntityTagger, WordClassTagger
 from lexmill.models.topics import TopicModel
 from lexmill.sources.tables import read_table
-from tests.support import assert_same_rows, read, report_lines, rows, word_list, words_and_marks, written, written_csv
+from tests.support import (
+    assert_same_rows,
+    read,
+    report_lines,
+    rows,
+    with_tables,
+    word_list,
+    words_and_marks,
+    written,
+    written_csv,
+)
 
 
 def annotate(text: str, tag_of: dict, gazetteer) -> tuple:
@@ -187,3 +200,37 @@ def test_mixtures_and_their_digest(spark, sample_dir, tmp_path):
     assert all(text == texts[file_id, line_no] for *_, file_id, line_no, text, _ in digest)
     assert (np.diff(np.reshape([row[6] for row in digest], (5, 5))) <= 0).all()
     assert len({word for row in digest for word in row[2]}) >= 20
+
+
+def test_overlaps_are_resolved_as_by_a_plain_sweep(spark):
+    draw, lines, expected = random.Random(0), [], []
+    for _ in range(300):
+        starts = draw.choices(range(25), k=draw.randrange(30))
+        spans, kept = [(start, start + draw.randint(1, 5), str(n)) for n, start in enumerate(starts)], []
+        for span in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if not kept or span[0] >= kept[-1][1]:
+                kept.append(span)
+        lines.append((spans,))
+        expected.append((kept,))
+    frame = spark.createDataFrame([*lines, (None,)], "spans array<struct<start: int, end: int, label: string>>")
+    assert frame.select(leftmost_longest("spans")).collect() == [*expected, (None,)]
+
+
+def test_a_line_with_100000_mentions_takes_seconds(spark, edge_dir, tmp_path):
+    # Made-up names. Of the three that overlap in each repeat, the leftmost and longest wins.
+    names = {"Åsa": "PER", "Åsa Berg": "PER", "Berg AB": "ORG"}
+    entries = [
+        {"entry_no": number, "list_name": "gazetteer", "term": name, "mapped": label}
+        for number, (name, label) in enumerate(names.items())
+    ]
+    files = [{"file_id": 1, "path": "one line", "content": "Åsa  Berg AB " * 100_000}]
+    data_dir = with_tables(edge_dir, tmp_path, word_lists=entries, text_files=files)
+    began = time.monotonic()
+    tagged = rows(annotation.tag_entities(spark, data_dir))
+    counted = rows(annotation.report_entity_counts(spark, data_dir))
+    ((entities, chunks),) = rows(annotation.annotate_reports(spark, data_dir).select("entities", "chunks"))
+    # In quadratic time, each of the three takes several minutes.
+    assert time.monotonic() - began < 150
+    assert tagged == [(1, 0, 13 * number, 13 * number + 9, "Åsa  Berg", "PER") for number in range(100_000)]
+    assert counted == [(1, "Åsa Berg", 100_000)]
+    assert entities == ["Åsa Berg"] * 100_000 and len(chunks) == 300_000
