@@ -5,7 +5,7 @@ the table is broadcast only if its measured size allows; otherwise the join is s
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -30,10 +30,15 @@ _SAMPLED_ROWS_PER_SALT = 100
 _MAX_HOT_KEYS = 100_000
 
 
+def driver_heap(spark: SparkSession) -> int:
+    """The most bytes that the driver's JVM may take."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes to broadcast. Unless it is set, it also leaves room in the heap where broadcasts are built."""
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST_BYTE))))
+    default = min(DEFAULT_BROADCAST_BYTES, driver_heap(spark) // _HEAP_PER_BROADCAST_BYTE)
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -101,17 +106,27 @@ def lookup_elements(
     on: str,
     value: ColumnOrName,
     into: str,
+    finish: Callable[[Column], Column] = as_column,
 ) -> DataFrame:
     """Look up every element of an array and put the results, in order, in the column ``into``.
 
     ``table`` has one row per key ``on``. An element's result is that row's ``value``, or null without a match.
-    ``ids`` must identify a row. Null and empty arrays stay as they are. If the table fits a broadcast, the lookup
-    happens within the row and nothing is shuffled.
+    Null and empty arrays stay as they are. ``finish`` may turn the array of results into something else. If the table
+    fits a broadcast, the lookup happens within the row and nothing is shuffled. Otherwise rows are put together again
+    by their ``ids``, which must identify them; without any, they are numbered in a checkpoint first.
     """
     table = stage(table).select(F.col(on).alias("_key"), as_column(value).alias("_value"))
     if fits_broadcast(table) and isinstance(table.frame.schema["_key"].dataType, AtomicType):
         # Behind a generator the lookup runs once, however often its result is used.
-        return rows.withColumn(into, F.explode(F.array(_lookup_in_row(elements, table.frame))))
+        return rows.withColumn(into, F.explode(F.array(finish(_lookup_in_row(elements, table.frame)))))
+    identified = rows if ids else checkpoint(rows.withColumn("_number", F.monotonically_increasing_id()))
+    joined = _lookup_by_join(identified, ids or ["_number"], elements, table, into)
+    return joined.withColumn(into, finish(F.col(into))).select(*dict.fromkeys([*rows.columns, into]))
+
+
+def _lookup_by_join(
+    rows: DataFrame, ids: Sequence[str], elements: ColumnOrName, table: Measured, into: str
+) -> DataFrame:
     kept = [name for name in rows.columns if name not in (*ids, into)]
     # The other columns ride on a row's first element, which saves joining them back.
     rest = F.array(F.struct(*kept, F.array_size("_elements").alias("_length"))).alias("_rest")
@@ -124,23 +139,36 @@ def lookup_elements(
         F.collect_list(F.struct("_position", "_value")).alias("_entries"),
     )
     values = F.slice(F.sort_array("_entries")["_value"], 1, F.col("_rest._length"))
-    unpacked = regrouped.select(*ids, *(F.col("_rest")[name].alias(name) for name in kept), values.alias(into))
-    return unpacked.select(*dict.fromkeys([*rows.columns, into]))
+    return regrouped.select(*ids, *(F.col("_rest")[name].alias(name) for name in kept), values.alias(into))
 
 
 def _lookup_in_row(elements: ColumnOrName, table: DataFrame) -> Column:
     entries = table.where(F.isnotnull("_key")).toArrow()
     shared = table.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+    size = len(entries)
 
     @F.arrow_udf(ArrayType(table.schema["_value"].dataType).toNullable())
-    def look_up(arrays: pa.Array) -> pa.Array:
-        (keys, values), asked = shared.value, arrays.flatten().dictionary_encode()
-        # Hashing the batch's distinct elements is cheaper than hashing the table anew for every batch.
-        places = pc.index_in(keys, asked.dictionary).fill_null(len(asked.dictionary)).to_numpy()
-        entry = np.full(len(asked.dictionary) + 1, -1)
-        entry[places] = np.arange(len(keys))
-        found = values.take(pa.array(entry, mask=entry < 0).take(asked.indices))
-        offsets = pc.subtract(arrays.offsets, arrays.offsets[0])
-        return pa.ListArray.from_arrays(offsets, found, mask=arrays.is_null())
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The table is read once for as many elements as it has entries. That needs no index beside it in any worker.
+        for arrays in _gather(batches, size):
+            (keys, values), asked = shared.value, arrays.flatten().dictionary_encode()
+            places = pc.index_in(keys, asked.dictionary).fill_null(len(asked.dictionary)).to_numpy()
+            entry = np.full(len(asked.dictionary) + 1, -1)
+            entry[places] = np.arange(len(keys))
+            found = values.take(pa.array(entry, mask=entry < 0).take(asked.indices))
+            yield pa.ListArray.from_arrays(arrays.offsets, found, mask=arrays.is_null())
 
     return look_up(elements)
+
+
+def _gather(batches: Iterator[pa.Array], elements: int) -> Iterator[pa.Array]:
+    """Join batches of lists until they hold so many elements, a list counting as one more."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch) + len(batch.flatten())
+        if size >= elements:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)

@@ -69,6 +69,20 @@ def test_element_lookup_on_a_very_long_array(spark):
     assert codes == [-number if number < 5 else None for number in numbers]
 
 
+def test_element_lookup_over_many_batches_that_are_smaller_than_the_table(spark):
+    documents = spark.range(75_000, numPartitions=1).selectExpr("id", "if(id % 9 = 0, null, array(id)) AS numbers")
+    table = spark.range(50_000).selectExpr("id AS number", "-id AS code")
+    result = lookup_elements(documents, ["id"], "numbers", table, on="number", value="code", into="numbers")
+    assert rows(result) == [(n, [-n if n < 50_000 else None] if n % 9 else None) for n in range(75_000)]
+
+
+def test_element_lookup_by_join_keeps_repeated_rows_without_ids(spark, no_broadcast):
+    documents = spark.createDataFrame([(["b", "a"],), (["b", "a"],), ([],)], "words array<string>")
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "word string, code int")
+    result = lookup_elements(documents, [], "words", table, on="word", value="code", into="words", finish=F.reverse)
+    assert sorted(rows(result)) == [([],), ([1, 2],), ([1, 2],)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 50_000])
 def test_row_numbers_have_no_gaps(spark, size):
     numbered = number_rows(
