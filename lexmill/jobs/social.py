@@ -106,17 +106,19 @@ def author_classifier(
     spark: SparkSession,
     data_dir: str,
     *,
+    authors: int = 2,
     new_texts: Sequence[str] = (),
     seed: int = inputs.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Learn to tell the two most prolific authors apart, on equally many posts of each.
+    """Learn to tell the most prolific ``authors`` apart, two by default, on equally many posts of each.
 
-    A tenth of the posts is held out for the report per author, and the likely author of each of the
-    ``new_texts`` is reported too. Given an ``output_dir``, the ``model`` is saved for ``AuthorModel.load``.
+    A tenth of the posts is held out for the report per author, and for ``confusion.csv``, which tells who is taken
+    for whom. The likely author of each of the ``new_texts`` is reported too. Given an ``output_dir``, the ``model`` is
+    saved for ``AuthorModel.load``.
     """
     posts = checkpoint(_signed_posts(spark, data_dir).select("post_id", "username", "tweet"))
-    prolific = posts.groupBy("username").count().orderBy(F.desc("count"), "username").limit(2)
+    prolific = posts.groupBy("username").count().orderBy(F.desc("count"), "username").limit(authors)
     balanced = splits.balance(lookup(posts, prolific, "username", "semi"), "username", ["post_id"]).drop("class_rank")
     split = checkpoint(splits.split_at_random(balanced, "post_id", 0.9, seed, names=("train", "test")))
     train = splits.part(split, "train")
@@ -124,7 +126,9 @@ def author_classifier(
     predicted = model.predict(split, "post_id", "tweet").select("post_id", "username", "split", "predicted")
     with job_output(spark, output_dir) as output:
         predictions = output.table("predictions", predicted)
-        output.report("authors", classification_report(splits.part(predictions, "test"), "username", "predicted"))
+        tested = splits.part(predictions, "test")
+        output.report("authors", classification_report(tested, "username", "predicted"))
+        output.report("confusion", tested.groupBy("username", "predicted").agg(F.count("*").alias("n")))
         if new_texts:
             texts = spark.createDataFrame(list(enumerate(new_texts)), "number int, new_text string")
             output.report("new_texts", model.predict(texts, "number", "new_text"))

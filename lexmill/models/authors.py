@@ -1,4 +1,4 @@
-"""Telling two authors apart by their posts."""
+"""Telling authors apart by their posts."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from lexmill.models.stages import TextCleaner
 
 @dataclass(frozen=True)
 class AuthorModel:
-    """An SVM on the unigram and bigram TF-IDF of cleaned posts."""
+    """An SVM on the unigram and bigram TF-IDF of cleaned posts; beyond two authors, one for each against the rest."""
 
     pipeline: PipelineModel
 
@@ -29,7 +29,7 @@ class AuthorModel:
         return cls(classifiers.fit_on_names(pipeline, examples, "author"))
 
     def predict(self, texts: DataFrame, id_column: str, text: str) -> DataFrame:
-        """Add ``predicted``, the likelier author. Empty and null texts get one too."""
+        """Add ``predicted``, the likeliest author. Empty and null texts get one too."""
         examples = texts.withColumns({"id": F.col(id_column), "post": F.col(text)})
         return self.pipeline.transform(examples).select(*texts.columns, "predicted")
 

@@ -1,8 +1,8 @@
 """Linear text classifiers as pipelines, and the ways to fit, tune and cross-validate a pipeline.
 
-Examples have the columns ``id``, ``text`` and ``label``. In every pipeline here, the first stage turns
-text into counts. It is the costly one and learns nothing but an index, so its output is computed once
-and shared by the later stages, by all settings of a search and by all folds.
+Examples have the columns ``id``, ``text`` and ``label``. In every pipeline here, the first stage turns text into
+``terms``. It is the costly one and learns nothing, so its output is computed once and shared by the later stages, by
+all settings of a search and by all folds. Fits that run side by side share the budget in ``models.memory``.
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -10,22 +10,16 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.characters import BETWEEN_WHITE_SPACE, WORDS
 from lexmill.functions.tokens import Analyzer
-from lexmill.models.estimators import LinearClassifier, stage_examples
-from lexmill.models.stages import (
-    LogRatioScaler,
-    SmoothedTfidf,
-    StyleFeatures,
-    TermCounter,
-    TermExtractor,
-    class_probability,
-)
+from lexmill.models.estimators import LinearClassifier, fit_each, stage_examples
+from lexmill.models.stages import StyleFeatures, TermExtractor, class_probability
+from lexmill.models.vectorizers import TfidfVectorizer
 from lexmill.operators.splits import fold_sets
 from lexmill.plans.concurrency import side_by_side
 from lexmill.plans.staging import checkpoint
@@ -39,11 +33,20 @@ RAW_BIGRAMS = Analyzer(lowercase=False, pattern=BETWEEN_WHITE_SPACE, longest_ngr
 COSTS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
 
 
-def term_counts(analyzer: Tokenizer, into: str = "counts") -> Pipeline:
-    """The stages that turn ``text`` into a vector of term counts."""
-    if isinstance(analyzer, Analyzer):
-        analyzer = TermExtractor(analyzer, inputCol="text", outputCol="terms")
-    return Pipeline(stages=[analyzer, TermCounter(inputCol="terms", outputCol=into, idCols=["id"])])
+def tokenizing(analyzer: Tokenizer) -> Transformer:
+    """The stage that turns ``text`` into ``terms``."""
+    return TermExtractor(analyzer, inputCol="text", outputCol="terms") if isinstance(analyzer, Analyzer) else analyzer
+
+
+def tfidf_of_terms(into: str = "features", **options) -> TfidfVectorizer:
+    """The stage that turns ``terms`` into unit-length TF-IDF."""
+    return TfidfVectorizer(inputCol="terms", outputCol=into, idCols=["id"], **options)
+
+
+def with_settings(pipeline: Pipeline, **params) -> Pipeline:
+    """The pipeline with these params of its last stage, such as ``cost`` or ``balanced``."""
+    *stages, last = pipeline.getStages()
+    return Pipeline(stages=[*stages, last.copy({last.getParam(name): value for name, value in params.items()})])
 
 
 def after_cleaning(cleaner: Transformer | None, pipeline: Pipeline) -> Pipeline:
@@ -54,7 +57,7 @@ def after_cleaning(cleaner: Transformer | None, pipeline: Pipeline) -> Pipeline:
 
 def on_tfidf(classifier: Estimator, analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
     """Any classifier of ``features``, on unit-length TF-IDF."""
-    return Pipeline(stages=[term_counts(analyzer), SmoothedTfidf(inputCol="counts", outputCol="features"), classifier])
+    return Pipeline(stages=[tokenizing(analyzer), tfidf_of_terms(), classifier])
 
 
 def tfidf_logistic(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
@@ -69,27 +72,20 @@ def tfidf_svm(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
 
 def nb_logistic(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
     """Logistic regression on TF-IDF that is scaled by naive Bayes log ratios."""
-    return Pipeline(
-        stages=[
-            term_counts(analyzer),
-            SmoothedTfidf(inputCol="counts", outputCol="tfidf"),
-            LogRatioScaler(inputCol="tfidf", outputCol="features"),
-            LinearClassifier("logistic"),
-        ]
-    )
+    return Pipeline(stages=[tokenizing(analyzer), tfidf_of_terms(logRatios=True), LinearClassifier("logistic")])
 
 
 def combined_logistic(stop_words: Collection[str], patterns: Iterable[str], cost: float = 10.0) -> Pipeline:
     """Logistic regression on the TF-IDF of words and character trigrams, style counts and pattern matches."""
-    counting = [
-        term_counts(Analyzer(pattern=WORDS, char_ngram=3)),
+    reading = [
+        tokenizing(Analyzer(pattern=WORDS, char_ngram=3)),
         # The scale brings the counts near the unit length of the TF-IDF.
         StyleFeatures(stop_words, patterns, scale=0.15, inputCol="text", outputCol="style"),
     ]
     return Pipeline(
         stages=[
-            Pipeline(stages=counting),
-            SmoothedTfidf(inputCol="counts", outputCol="tfidf"),
+            Pipeline(stages=reading),
+            tfidf_of_terms("tfidf"),
             VectorAssembler(inputCols=["tfidf", "style"], outputCol="features"),
             LinearClassifier("logistic", cost),
         ]
@@ -97,13 +93,19 @@ def combined_logistic(stop_words: Collection[str], patterns: Iterable[str], cost
 
 
 def hashed_logistic(analyzer: Tokenizer = RAW_BIGRAMS, buckets: int = 2**18, cost: float = 100.0) -> Pipeline:
-    """Logistic regression, for any number of classes, on hashed unigrams and bigrams of uncleaned text."""
-    counting = [
-        term_counts(analyzer).getStages()[0],
-        HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts"),
-    ]
-    weighting = SmoothedTfidf(inputCol="counts", outputCol="features")
-    return Pipeline(stages=[Pipeline(stages=counting), weighting, LinearClassifier("logistic", cost)])
+    """Logistic regression, for any number of classes, on hashed unigrams and bigrams of uncleaned text.
+
+    It needs no vocabulary, and the size of the model follows from ``buckets`` alone.
+    """
+    return Pipeline(
+        stages=[
+            tokenizing(analyzer),
+            HashingTF(numFeatures=buckets, inputCol="terms", outputCol="counts"),
+            IDF(minDocFreq=1, inputCol="counts", outputCol="tfidf"),
+            Normalizer(inputCol="tfidf", outputCol="features"),
+            LinearClassifier("logistic", cost),
+        ]
+    )
 
 
 @dataclass(frozen=True)
@@ -135,9 +137,15 @@ def named_model(model: str | Estimator) -> NamedModel:
 
 def fit(pipeline: Pipeline, examples: DataFrame) -> PipelineModel:
     """Like ``pipeline.fit``, but the first stage runs over the examples only once."""
-    counter, counted = _count(pipeline, examples)
-    rest = Pipeline(stages=pipeline.getStages()[1:]).fit(counted)
-    return PipelineModel([*_flat_stages(counter), *_flat_stages(rest)])
+    tokenizer, tokenized = _tokenize(pipeline, examples)
+    return PipelineModel([*_flat_stages(tokenizer), *_fit_later_stages(pipeline, tokenized).stages])
+
+
+def _fit_later_stages(pipeline: Pipeline, tokenized: DataFrame) -> PipelineModel:
+    _, *preparation, classifier = pipeline.copy().getStages()
+    weighting = Pipeline(stages=preparation).fit(tokenized)
+    ((_, model),) = fit_each(classifier, weighting.transform(tokenized), [{}])
+    return PipelineModel([*_flat_stages(weighting), *_flat_stages(model)])
 
 
 def _flat_stages(model: Transformer) -> list[Transformer]:
@@ -159,7 +167,8 @@ def score(model: Transformer, examples: DataFrame) -> DataFrame:
     """
     scored = model.transform(examples)
     margin = vector_to_array(F.col("rawPrediction"))[1]
-    return scored.select(*examples.columns, margin.alias("margin"), class_probability(scored).alias("probability"))
+    kept = [name for name in examples.columns if name in scored.columns]
+    return scored.select(*kept, margin.alias("margin"), class_probability(scored).alias("probability"))
 
 
 def score_settings(
@@ -169,31 +178,32 @@ def score_settings(
 
     Gives one row per value and example: the param, ``id``, ``label``, ``margin`` and ``probability``.
     """
-    *preparation, classifier = pipeline.getStages()
-    counter, counted = _count(pipeline, train)
-    weighting = Pipeline(stages=preparation[1:]).fit(counted)
-    settings = [{classifier.getParam(param): value} for value in values]
-    fits = classifier.fitMultiple(weighting.transform(counted), settings)
-    models = dict(side_by_side(train.sparkSession, lambda _: next(fits), values))
-    held_out = checkpoint(weighting.transform(counter.transform(validation)).select("id", "label", "features"))
-    scores = (score(models[index], held_out).withColumn(param, F.lit(value)) for index, value in enumerate(values))
+    _, *preparation, classifier = pipeline.getStages()
+    tokenizer, tokenized = _tokenize(pipeline, train)
+    weighting = Pipeline(stages=preparation).fit(tokenized)
+    held_out = checkpoint(weighting.transform(tokenizer.transform(validation)).select("id", "label", "features"))
+    fits = fit_each(classifier, weighting.transform(tokenized), [{classifier.getParam(param): one} for one in values])
+
+    def score_next(_: float) -> DataFrame:
+        index, model = next(fits)
+        # Once its scores are stored, nothing holds the model, so finished fits take no room on the driver.
+        return checkpoint(score(model, held_out).drop("features")).withColumn(param, F.lit(values[index]))
+
+    scores = side_by_side(train.sparkSession, score_next, values)
     return reduce(DataFrame.unionByName, scores).select(param, "id", "label", "margin", "probability")
 
 
 def score_out_of_fold(pipeline: Pipeline, examples: DataFrame, folds: int) -> DataFrame:
-    """Score each ``fold`` with a fit on the other folds: ``id``, ``fold``, ``label`` and ``probability``.
-
-    The shared term index leaks nothing, since terms that the training folds lack get weight 0.
-    """
-    _, counted = _count(pipeline, examples)
+    """Score each ``fold`` with a fit on the other folds: ``id``, ``fold``, ``label`` and ``probability``."""
+    _, tokenized = _tokenize(pipeline, examples)
 
     def score_fold(sets: tuple[DataFrame, DataFrame]) -> DataFrame:
-        model = Pipeline(stages=pipeline.getStages()[1:]).copy().fit(sets[0])
-        return score(model, sets[1]).select("id", "fold", "label", "probability")
+        scored = score(_fit_later_stages(pipeline, sets[0]), sets[1])
+        return checkpoint(scored.select("id", "fold", "label", "probability"))
 
-    return reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, score_fold, fold_sets(counted, folds)))
+    return reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, score_fold, fold_sets(tokenized, folds)))
 
 
-def _count(pipeline: Pipeline, examples: DataFrame) -> tuple[Transformer, DataFrame]:
-    (counter,) = Pipeline(stages=pipeline.getStages()[:1]).fit(examples).stages
-    return counter, stage_examples(counter.transform(examples).drop("text", "terms")).frame
+def _tokenize(pipeline: Pipeline, examples: DataFrame) -> tuple[Transformer, DataFrame]:
+    (tokenizer,) = Pipeline(stages=pipeline.getStages()[:1]).fit(examples).stages
+    return tokenizer, stage_examples(tokenizer.transform(examples).drop("text")).frame

@@ -1,4 +1,4 @@
-"""MLlib's classifiers as stages that size themselves to the data they are fitted on.
+"""Linear classifiers that size themselves to their data, and fitting any classifier within the memory budget.
 
 A fit ends when its objective stops improving. If it reaches ``maxIter`` first, it logs a warning.
 """
@@ -6,18 +6,23 @@ A fit ends when its objective stops improving. If it reaches ``maxIter`` first,
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasTol
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.models.stages import Stage, param
-from lexmill.plans.ranking import number_rows
-from lexmill.plans.staging import Measured, measure, stage
+from lexmill.models.memory import admitted, model_budget, optimizer_bytes
+from lexmill.models.stages import HighestMargin, Stage, param
+from lexmill.models.table_solver import INTERCEPT_SLOT, TableLinearModel, descend
+from lexmill.operators.splits import balancing_weights
+from lexmill.plans.concurrency import side_by_side
+from lexmill.plans.staging import Measured, checkpoint, size_figures, stage
 
 logger = logging.getLogger(__name__)
 
@@ -25,112 +30,185 @@ ITERATIONS_SETTING = "spark.lexmill.maxIterations"
 DEFAULT_ITERATIONS = 1000
 
 _TRAINING_BYTES_PER_TASK = 8 * 2**20
-_DENSE_VALUES_PER_TASK = 2**20
-_MAX_DENSE_TASKS = 4096
 _ANCHOR_WEIGHT = 1e-14
 # What the anchor adds to every feature's weighted sum of squares, at a cost of 1 or more.
 _ANCHOR_SQUARES = 20.0
+# A single step along a kink of the hinge may gain little, so a fit in a table is judged by several.
+_JUDGED_STEPS = 3
 
 
-class _Classifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasTol):
-    def _examples(self, dataset: DataFrame) -> DataFrame:
-        return dataset.select(self.getLabelCol(), self.getFeaturesCol())
+@dataclass(frozen=True)
+class _TrainingSet:
+    """Examples in shared storage, the size of each class from 0, and the length of their feature vectors."""
 
-    def _converge(self, estimator: Estimator, examples: DataFrame) -> Model:
-        configured = int(examples.sparkSession.conf.get(ITERATIONS_SETTING, str(DEFAULT_ITERATIONS)))
-        limit = self.getMaxIter() if self.isSet("maxIter") else configured
-        model = estimator.setMaxIter(limit).setTol(self.getTol()).fit(examples)
-        summary = model.summary() if callable(model.summary) else model.summary
-        if summary.totalIterations >= limit:
-            logger.warning("%s has not converged in %d iterations; raise %s.", self.uid, limit, ITERATIONS_SETTING)
-        return model
+    examples: Measured
+    class_sizes: Sequence[int]
+    width: int
+
+    @classmethod
+    def stage(cls, examples: DataFrame, label: str, features: str) -> "_TrainingSet":
+        frozen, vector = checkpoint(examples), F.unwrap_udt(features)
+        width = F.max(F.coalesce(vector["size"], F.array_size(vector["values"])))
+        classes = frozen.groupBy(F.col(label).cast("int")).agg(*size_figures(frozen), width).collect()
+        require_examples(len(classes))
+        labels, rows, sizes, widths = zip(*classes)
+        class_sizes = np.bincount(labels, rows, minlength=2).astype(int).tolist()
+        return cls(Measured(frozen, sum(rows), sum(sizes)), class_sizes, max(widths))
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.examples.frame.sparkSession
+
+    @property
+    def is_binary(self) -> bool:
+        return len(self.class_sizes) == 2
 
+    def fitting_bytes(self) -> int:
+        """What MLlib needs on the driver to fit a linear model to these examples."""
+        return optimizer_bytes(self.width * (1 if self.is_binary else len(self.class_sizes)))
 
-class LinearClassifier(_Classifier):
-    """An ``svm`` or ``logistic`` classifier, regularized by a cost C on the summed loss.
+    def against_rest(self, label: str, value: int) -> "_TrainingSet":
+        """The same examples with this class as 1 and all others as 0."""
+        frame, size = self.examples.frame, self.class_sizes[value]
+        relabelled = replace(self.examples, frame=frame.withColumn(label, (F.col(label) == value).cast("int")))
+        return _TrainingSet(relabelled, [self.examples.rows - size, size], self.width)
 
-    MLlib averages the loss, so the same C needs a ``regParam`` that falls with the number of examples.
-    The examples are read a few times before MLlib caches them, so they should be cheap to derive.
+
+class LinearClassifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasTol):
+    """An ``svm`` or ``logistic`` classifier of labels from 0, regularized by a cost C on the summed loss.
+
+    With more than two classes, the logistic model is multinomial, and the SVM is one model per class against the
+    rest. MLlib does the fit if its optimizer has room in the memory budget. A binary model that is too large for
+    that is fitted to the same objective in a table, by ``table_solver``.
     """
 
     kind = param("kind", "svm or logistic")
     cost = param("cost", "the weight C of the loss against the L2 penalty")
+    balanced = param("balanced", "whether to weight the examples so that all classes weigh the same")
 
-    def __init__(self, kind: str = "logistic", cost: float = 1.0, tol: float = 1e-4, **params):
-        super().__init__(kind=kind, cost=cost, tol=tol, **params)
+    def __init__(self, kind: str = "logistic", cost: float = 1.0, tol: float = 1e-4, balanced: bool = False, **params):
+        super().__init__(kind=kind, cost=cost, tol=tol, balanced=balanced, **params)
 
     def _fit(self, dataset: DataFrame) -> Model:
-        return self._fit_measured(measure(self._examples(dataset)))
+        return self._fit_staged(self._stage(dataset))
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, Model]]:
-        """Fit several settings on examples that are measured once. The iterator is thread-safe."""
-        examples = measure(self._examples(dataset))
-        return map(lambda index: (index, self.copy(paramMaps[index])._fit_measured(examples)), range(len(paramMaps)))
+        """Fit several settings on examples that are staged once. The iterator is thread-safe."""
+        training = self._stage(dataset)
+        return map(lambda index: (index, self.copy(paramMaps[index])._fit_staged(training)), range(len(paramMaps)))
+
+    def _stage(self, dataset: DataFrame) -> _TrainingSet:
+        columns = self.getLabelCol(), self.getFeaturesCol()
+        return _TrainingSet.stage(dataset.select(*columns), *columns)
+
+    def _fit_staged(self, training: _TrainingSet) -> Model:
+        label, sizes = self.getLabelCol(), training.class_sizes
+        weights = balancing_weights(sizes) if self.getOrDefault("balanced") else [1.0] * len(sizes)
+        weight = F.get(F.lit(list(weights)), F.col(label).cast("int")).alias("weight")
+        training, total = replace(training, examples=training.examples.select("*", weight)), np.dot(weights, sizes)
+        if training.is_binary or self.getOrDefault("kind") == "logistic":
+            return self._fit_weighted(training, total)
+
+        margins = [f"_margin_{value}" for value in range(len(sizes))]
+
+        def fit_against_rest(value: int) -> Model:
+            model = self._fit_weighted(training.against_rest(label, value), total)
+            return model.copy({model.rawPredictionCol: margins[value], model.predictionCol: ""})
 
-    def _fit_measured(self, examples: Measured) -> Model:
-        _require_some(examples)
-        kind, label, weighted = self.getOrDefault("kind"), self.getLabelCol(), self._with_anchor(examples.frame)
+        models = side_by_side(training.spark, fit_against_rest, range(len(sizes)))
+        return PipelineModel([*models, HighestMargin(inputCols=margins)])
+
+    def _fit_weighted(self, training: _TrainingSet, total_weight: float) -> Model:
+        configured = int(training.spark.conf.get(ITERATIONS_SETTING, str(DEFAULT_ITERATIONS)))
+        limit = self.getMaxIter() if self.isSet("maxIter") else configured
+        if training.is_binary and training.fitting_bytes() > model_budget(training.spark):
+            logger.info("%d coefficients are too many for the driver, and are fitted in a table.", training.width)
+            model, iterations = self._fit_in_table(training, limit)
+        else:
+            with admitted(training.spark, training.fitting_bytes(), f"{training.width} features"):
+                model, iterations = self._fit_in_mllib(training, limit, total_weight)
+        if iterations >= limit:
+            logger.warning("%s has not converged in %d iterations; raise %s.", self.uid, limit, ITERATIONS_SETTING)
+        return model
+
+    def _fit_in_table(self, training: _TrainingSet, limit: int) -> tuple[Model, int]:
+        kind, examples = self.getOrDefault("kind"), training.examples.frame.toDF("label", "features", "weight")
+        objectives = [math.inf] * _JUDGED_STEPS
+        for steps, point in enumerate(descend(examples, kind, self.getOrDefault("cost"))):
+            if steps >= limit or objectives[-_JUDGED_STEPS] - point.objective <= self.getTol() * point.objective:
+                break
+            objectives.append(point.objective)
+        columns = {"featuresCol": self.getFeaturesCol(), "probabilityCol": "" if kind == "svm" else "probability"}
+        return TableLinearModel(stage(point.coefficients().frame), **columns), steps
+
+    def _fit_in_mllib(self, training: _TrainingSet, limit: int, total_weight: float) -> tuple[Model, int]:
+        kind, label, examples = self.getOrDefault("kind"), self.getLabelCol(), self._with_anchor(training)
         if kind == "svm":
             # Declaring both classes lets the fit go on when the examples hold only one.
-            weighted = weighted.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
+            examples = examples.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
         estimator = {"svm": LinearSVC, "logistic": LogisticRegression}[kind](
             featuresCol=self.getFeaturesCol(),
             labelCol=label,
             weightCol="weight",
-            regParam=1 / (self.getOrDefault("cost") * examples.rows),
+            # MLlib averages the loss, so the same C needs a penalty that falls with the number of examples.
+            regParam=1 / (self.getOrDefault("cost") * total_weight),
             standardization=False,
+            maxIter=limit,
+            tol=self.getTol(),
         )
-        return self._converge(estimator, weighted.coalesce(training_tasks(examples)))
+        model = estimator.fit(examples.coalesce(training_tasks(training.examples)))
+        return model, (model.summary() if callable(model.summary) else model.summary).totalIterations
 
-    def _with_anchor(self, examples: DataFrame) -> DataFrame:
-        """Add ``weight``, and one example of negligible weight that is huge in every feature.
+    def _with_anchor(self, training: _TrainingSet) -> DataFrame:
+        """The examples, and one more of negligible weight that is huge in every feature.
 
         MLlib always optimizes over features divided by their deviation. That blows up the penalty on
         rare terms, and the optimizer then stalls far from the optimum. The extra example leaves the loss
         as it is but puts a floor under every deviation, so that a few dozen iterations reach it.
         """
-        label, features = examples.first()
         value = math.sqrt(_ANCHOR_SQUARES * max(1.0, 1 / self.getOrDefault("cost")) / _ANCHOR_WEIGHT)
         # Adding the id, which is 0, keeps the optimizer from folding the vector into a huge literal.
-        huge = array_to_vector(F.array_repeat(F.col("id") + value, features.size))
-        anchor = examples.sparkSession.range(1, numPartitions=1).select(F.lit(label), huge, F.lit(_ANCHOR_WEIGHT))
-        return examples.withColumn("weight", F.lit(1.0)).union(anchor)
+        huge = array_to_vector(F.array_repeat(F.col("id") + value, training.width))
+        label = F.lit(int(np.argmax(training.class_sizes)))
+        anchor = training.spark.range(1, numPartitions=1).select(label, huge, F.lit(_ANCHOR_WEIGHT))
+        return training.examples.frame.union(anchor)
+
 
+def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
+    """A binary ``LinearClassifier``'s model as ``slot`` and ``coefficient``, with the ``INTERCEPT_SLOT``."""
+    if isinstance(model, TableLinearModel):
+        return model.table.frame
+    coefficients = model.coefficients.toArray()
+    slots = np.append(np.arange(len(coefficients)), INTERCEPT_SLOT).astype(np.int32)
+    return spark.createDataFrame(pa.table({"slot": slots, "coefficient": np.append(coefficients, model.intercept)}))
 
-class DenseNetwork(_Classifier):
-    """A multilayer perceptron on standardized features, for any number of classes counted from 0.
 
-    MLlib averages over blocks of rows, so the examples are laid out by their content and number alone. The network
-    then does not depend on the size of the cluster.
+def fit_each(classifier: Estimator, examples: DataFrame, settings: Sequence[dict]) -> Iterator[tuple[int, Model]]:
+    """Like ``classifier.fitMultiple``, but a classifier from another library waits for the memory budget too.
+
+    It is taken to need as much as a linear model of the same features.
     """
+    if isinstance(classifier, Stage) or not (classifier.hasParam("labelCol") and classifier.hasParam("featuresCol")):
+        return classifier.fitMultiple(examples, settings)
+    training = _TrainingSet.stage(examples, classifier.getLabelCol(), classifier.getFeaturesCol())
+
+    def fit(index: int) -> tuple[int, Model]:
+        with admitted(training.spark, training.fitting_bytes(), f"{training.width} features"):
+            return index, classifier.copy(settings[index]).fit(training.examples.frame)
 
-    hidden = param("hidden", "the sizes of the hidden layers")
+    return map(fit, range(len(settings)))
 
-    def __init__(self, hidden: Sequence[int] = (12,), tol: float = 1e-2, **params):
-        super().__init__(hidden=list(hidden), tol=tol, **params)
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        label, features, staged = self.getLabelCol(), self.getFeaturesCol(), stage_examples(self._examples(dataset))
-        scaler = StandardScaler(withMean=True, inputCol=features, outputCol="standardized").fit(staged.frame)
-        classes = max(2, int(staged.frame.agg(F.max(label)).first()[0]) + 1)
-        sizes = [len(scaler.mean), *self.getOrDefault("hidden"), classes]
-        tasks = min(_MAX_DENSE_TASKS, math.ceil(staged.rows * sum(sizes) / _DENSE_VALUES_PER_TASK))
-        numbered = number_rows(staged.frame, [F.xxhash64(F.unwrap_udt(features), label)], "_place").frame
-        dealt = numbered.repartitionById(tasks, (F.col("_place") % tasks).cast("int"))
-        examples = dealt.sortWithinPartitions("_place").drop("_place")
-        network = MultilayerPerceptronClassifier(featuresCol="standardized", labelCol=label, layers=sizes, seed=0)
-        return PipelineModel([scaler, self._converge(network, scaler.transform(examples))])
+def require_examples(count: int) -> None:
+    if count == 0:
+        raise ValueError("There are no labelled examples to train on.")
 
 
 def stage_examples(examples: DataFrame) -> Measured:
     """Checkpoint training examples, so that no iteration and no lost executor has to derive them again."""
-    return _require_some(stage(examples))
-
-
-def _require_some(examples: Measured) -> Measured:
-    if examples.rows == 0:
-        raise ValueError("There are no labelled examples to train on.")
-    return examples
+    staged = stage(examples)
+    require_examples(staged.rows)
+    return staged
 
 
 def training_tasks(examples: Measured, work_per_byte: float = 1) -> int:

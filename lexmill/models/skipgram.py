@@ -1,41 +1,42 @@
 """Skip-gram word vectors, trained by MLlib."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.models.stages import require_model_fits
+from lexmill.models.memory import admitted
 from lexmill.operators.vocabulary import count_occurrences
 from lexmill.plans.staging import checkpoint, stage
 
-_WORDS_PER_TASK = 5_000_000
-_FEWEST_TASKS = 4
+# MLlib holds an input and an output vector of floats per word, and also their broadcasts and the updates to them.
+_BYTES_PER_COMPONENT = 2 * 4 * 4
 
 
-def fit_skipgram(sentences: DataFrame, words: str, dimension: int, window: int, passes: int, seed: int) -> DataFrame:
+def fit_skipgram(
+    sentences: DataFrame, words: str, dimension: int, window: int, passes: int, seed: int, replicas: int = 4
+) -> DataFrame:
     """Every ``word``, however rare, with its occurrences ``n`` and its ``vector``. No context crosses rows.
 
-    Tasks train on their own share of the text and are averaged after each pass. Their number follows the amount of
-    text and not the cluster. MLlib holds all vectors in one array, so too large a vocabulary is an error.
+    So many ``replicas`` train side by side, each on its own share of the text, and are averaged after each pass. Their
+    number is part of the model and never changes by itself; give a large corpus one for every few million words.
+    MLlib holds all vectors on the driver, so a vocabulary beyond the budget in ``models.memory`` is an error.
     """
     sentences = checkpoint(sentences.select(F.col(words).alias("words")).where(F.array_size("words") > 0))
     counts = stage(count_occurrences(sentences, "words").withColumnRenamed("term", "word"))
     if counts.rows < 2:
         # With nothing to predict, any direction is as good as another.
         return counts.frame.withColumn("vector", F.array_repeat(F.lit(dimension**-0.5).cast("float"), dimension))
-    require_model_fits(sentences.sparkSession, 2 * 4 * dimension * counts.rows, f"vectors of {counts.rows} words")
-    tasks = max(_FEWEST_TASKS, math.ceil(counts.frame.agg(F.sum("n")).first()[0] / _WORDS_PER_TASK))
     trainer = Word2Vec(
         inputCol="words",
         vectorSize=dimension,
         minCount=1,
         windowSize=window,
         maxIter=passes,
-        numPartitions=tasks,
+        numPartitions=replicas,
         seed=seed,
     )
-    vectors = trainer.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+    with admitted(sentences.sparkSession, _BYTES_PER_COMPONENT * dimension * counts.rows, f"{counts.rows} words"):
+        model = trainer.fit(sentences)
+    vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
     return counts.frame.join(vectors, "word")

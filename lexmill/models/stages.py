@@ -4,30 +4,21 @@ import json
 from collections.abc import Collection, Iterable
 from dataclasses import asdict
 
-import numpy as np
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml import Model, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from lexmill.functions import presets
-from lexmill.functions.expressions import indexes, or_empty, sigmoid
+from lexmill.functions.expressions import or_empty, sigmoid
 from lexmill.functions.style import pattern_counts, style_features
-from lexmill.functions.tokens import Analyzer, tally
+from lexmill.functions.tokens import Analyzer
 from lexmill.operators.metrics import decide
-from lexmill.operators.sequences import encode
-from lexmill.operators.vocabulary import index_by_frequency
 from lexmill.plans.staging import Measured, measure
 
-MODEL_BYTES_SETTING = "spark.lexmill.modelBytes"
-DEFAULT_MODEL_BYTES = 2**30
-
 CLEANING_PRESETS = {
     "plain_words": lambda text, _: presets.plain_words(text),
     "social": lambda text, rules: presets.social(text, rules.stop_words),
@@ -43,17 +34,8 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
-def require_model_fits(spark: SparkSession, size: int, what: str) -> None:
-    """Refuse a model that is too large for MLlib, which holds all of it in every task and for every update."""
-    limit = int(spark.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
-    if size > limit:
-        raise ValueError(
-            f"The {what} take {size} bytes, and {MODEL_BYTES_SETTING} allows {limit}. Raise it together with the "
-            "memory of the cluster, or choose a model of fixed size, such as hashed_logistic."
-        )
-
-
-def _as_json(settings: object) -> str:
+def as_json(settings: object) -> str:
+    """A dataclass in the form in which a param can hold it."""
     return json.dumps(asdict(settings), default=list)
 
 
@@ -72,7 +54,7 @@ class TextCleaner(Stage, Transformer, HasInputCol, HasOutputCol):
     rules = param("rules", "the word lists of the chain, as JSON")
 
     def __init__(self, preset: str = "plain_words", rules: presets.CleaningRules = presets.CleaningRules(), **params):
-        super().__init__(preset=preset, rules=_as_json(rules), **params)
+        super().__init__(preset=preset, rules=as_json(rules), **params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         clean, rules = CLEANING_PRESETS[self.getOrDefault("preset")], json.loads(self.getOrDefault("rules"))
@@ -85,76 +67,49 @@ class TermExtractor(Stage, Transformer, HasInputCol, HasOutputCol):
     analyzer = param("analyzer", "the fields of an Analyzer, as JSON")
 
     def __init__(self, analyzer: Analyzer = Analyzer(), **params):
-        super().__init__(analyzer=_as_json(analyzer), **params)
+        super().__init__(analyzer=as_json(analyzer), **params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         analyze = Analyzer(**json.loads(self.getOrDefault("analyzer")))
         return dataset.withColumn(self.getOutputCol(), analyze(or_empty(self.getInputCol())))
 
 
-class _CounterParams(HasInputCol, HasOutputCol):
-    idCols = param("idCols", "the columns that identify a row")
-
-
-class TermCounter(Stage, Estimator, _CounterParams):
-    """Like ``CountVectorizer``, but its vocabulary is a table. Every term has a slot of its own.
-
-    MLlib keeps a model's coefficients in one array, so a vocabulary too large for that is an error.
-    """
-
-    maxTerms = param("maxTerms", "keep only this many of the most frequent terms; all if None")
+class TableModel(Stage, Model):
+    """A fitted stage that keeps what it has learned in a ``table`` of any size, which is saved with it."""
 
-    def __init__(self, maxTerms: int | None = None, **params):
-        super().__init__(maxTerms=maxTerms, **params)
-
-    def _fit(self, dataset: DataFrame) -> "TermCounterModel":
-        vocabulary = index_by_frequency(dataset, self.getInputCol(), max_terms=self.getOrDefault("maxTerms"))
-        require_model_fits(dataset.sparkSession, 8 * vocabulary.rows, f"coefficients of {vocabulary.rows} terms")
-        return self._copyValues(TermCounterModel(vocabulary.select("term", F.col("term_id").cast("int"))))
-
-
-class TermCounterModel(Stage, Model, _CounterParams):
-    """Replaces the terms column by a sparse vector of counts. Unseen terms are ignored."""
-
-    def __init__(self, vocabulary: Measured | None = None, **params):
+    def __init__(self, table: Measured | None = None, **params):
         super().__init__(**params)
-        self.vocabulary = vocabulary
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms, size = self.getInputCol(), max(self.vocabulary.rows, 1)
-        encoded = encode(dataset, self.getOrDefault("idCols"), terms, self.vocabulary, into=terms)
-        counted = encoded.withColumn(terms, tally(terms))
-        vector = _sparse_vector(size, F.col(terms)["term"], F.col(terms)["tf"])
-        return counted.withColumn(terms, vector).withColumnRenamed(terms, self.getOutputCol())
+        self.table = table
 
     def write(self) -> DefaultParamsWriter:
-        return _VocabularyWriter(self)
+        return _TableWriter(self)
 
     @classmethod
     def read(cls) -> DefaultParamsReader:
-        return _VocabularyReader(cls)
+        return _TableReader(cls)
 
 
-class _VocabularyWriter(DefaultParamsWriter):
+class _TableWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.vocabulary.frame.write.parquet(f"{path}/vocabulary")
+        self.instance.table.frame.write.parquet(f"{path}/table")
 
 
-class _VocabularyReader(DefaultParamsReader):
-    def load(self, path: str) -> TermCounterModel:
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> TableModel:
         model = super().load(path)
-        model.vocabulary = measure(self.sparkSession.read.parquet(f"{path}/vocabulary"))
+        model.table = measure(self.sparkSession.read.parquet(f"{path}/table"))
         return model
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Build an MLlib vector inside the JVM. No cast leads to its type, but the JSON reader does."""
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+class HighestMargin(Stage, Transformer, HasInputCols):
+    """Joins the raw predictions of one model per class into one, and predicts the highest, or the first of equals."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        margins = F.array(*(vector_to_array(F.col(name))[1] for name in self.getInputCols()))
+        highest = F.array_position("rawPrediction", F.array_max("rawPrediction")) - 1
+        outputs = {"prediction": highest.cast("double"), "rawPrediction": array_to_vector(F.col("rawPrediction"))}
+        return dataset.withColumn("rawPrediction", margins).withColumns(outputs).drop(*self.getInputCols())
 
 
 class Decision(Stage, Transformer):
@@ -192,53 +147,3 @@ class StyleFeatures(Stage, Transformer, HasInputCol, HasOutputCol):
         counts = F.concat(F.array(*style), pattern_counts(text, self.getOrDefault("patterns")))
         damped = F.transform(counts, lambda count: self.getOrDefault("scale") * F.log1p(F.zeroifnull(count)))
         return styled.withColumn(output, array_to_vector(damped))
-
-
-class SmoothedTfidf(Stage, Estimator, HasInputCol, HasOutputCol):
-    """Scales count vectors by ``ln((1 + N) / (1 + df)) + 1`` and then to unit length.
-
-    Terms that no fitted document holds, or more than ``maxShare`` of them, get weight 0.
-    """
-
-    maxShare = param("maxShare", "the highest share of documents that a term may be in")
-
-    def __init__(self, maxShare: float = 1.0, **params):
-        super().__init__(maxShare=maxShare, **params)
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        (df,), (n,) = _feature_totals(dataset, self.getInputCol(), [F.count_if(F.col("value") != 0)])
-        idf = np.where((df > 0) & (df / n <= self.getOrDefault("maxShare")), np.log((1 + n) / (1 + df)) + 1, 0.0)
-        scaled = f"{self.getOutputCol()}_unnormalized"
-        return PipelineModel(
-            [
-                ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=self.getInputCol(), outputCol=scaled),
-                Normalizer(inputCol=scaled, outputCol=self.getOutputCol()),
-            ]
-        )
-
-
-class LogRatioScaler(Stage, Estimator, HasInputCol, HasOutputCol, HasLabelCol):
-    """Multiplies each feature by its naive Bayes log ratio between class 1 and 0 (Wang and Manning, 2012)."""
-
-    def _fit(self, dataset: DataFrame) -> ElementwiseProduct:
-        label = F.col(self.getLabelCol())
-        class_sums = [F.sum(F.when(label == value, F.col("value")).otherwise(0.0)) for value in (0, 1)]
-        sums, sizes = _feature_totals(dataset, self.getInputCol(), class_sums)
-        rates = (sums + 1) / (sizes[:, None] + 1)
-        ratios = Vectors.dense(np.log(rates[1] / rates[0]))
-        return ElementwiseProduct(scalingVec=ratios, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
-
-
-def _feature_totals(dataset: DataFrame, column: str, aggregates: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """Aggregates of each feature's stored ``value``s, one row per aggregate, and of a feature that is always 1.
-
-    It groups by feature, whereas ``Summarizer`` would send a dense vector from every task to a single one.
-    """
-    vector = F.unwrap_udt(column)
-    size = F.coalesce(vector["size"], F.array_size(vector["values"]))
-    slots = F.array_append(F.coalesce(vector["indices"], indexes(vector["values"])), size)
-    entries = F.inline(F.arrays_zip(slots, F.array_append(vector["values"], 1.0))).alias("slot", "value")
-    slot, *figures = dataset.drop("slot", "value").select("*", entries).groupBy("slot").agg(*aggregates).toArrow()
-    totals = np.zeros((len(figures), np.max(slot) + 1))
-    totals[:, slot.to_numpy()] = [figure.to_numpy() for figure in figures]
-    return totals[:, :-1], totals[:, -1]

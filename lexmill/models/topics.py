@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.models.estimators import training_tasks
-from lexmill.models.stages import TermCounter
+from lexmill.models.vectorizers import TermCounter
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
 from lexmill.plans.staging import Measured, stage
@@ -47,7 +47,7 @@ class TopicModel:
         optimizer draws its batches with replacement, and so misses documents even at a sampling rate of 1.
         """
         counter = TermCounter(max_terms, inputCol=terms, outputCol="counts", idCols=list(ids)).fit(documents)
-        if counter.vocabulary.rows == 0:
+        if counter.table.rows == 0:
             raise ValueError("The documents hold no terms to find topics in.")
         occurrences = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, n: total + n)
         counted = stage(counter.transform(documents))
@@ -64,7 +64,7 @@ class TopicModel:
             docConcentration=[_CONCENTRATION],
         )
         fitted = lda.fit(vectors.coalesce(training_tasks(counted, _WORK_PER_BYTE)))
-        return cls(fitted.toLocal(), counter.vocabulary, vectors)
+        return cls(fitted.toLocal(), counter.table, vectors)
 
     def top_terms(self, k: int) -> DataFrame:
         """``topic``, ``rank``, ``term`` and ``weight``, the term's probability within the topic."""

@@ -37,10 +37,15 @@ def f1_score(tp: ColumnOrName = "tp", fp: ColumnOrName = "fp", fn: ColumnOrName
     return ratio(doubled, doubled + as_column(fp) + as_column(fn))
 
 
-def log_loss(label: str, probability: str) -> Column:
-    """The aggregate mean binary cross-entropy, with probabilities kept away from 0 and 1."""
+def mean_surprise(probability: ColumnOrName) -> Column:
+    """The aggregate mean cross-entropy, from the probability of each true class, which is kept away from 0 and 1."""
     clipped = F.least(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)), F.lit(1 - _SMALLEST_PROBABILITY))
-    return F.avg(-F.log(F.when(F.col(label) == 1, clipped).otherwise(1 - clipped)))
+    return F.avg(-F.log(clipped))
+
+
+def log_loss(label: str, probability: str) -> Column:
+    """The aggregate mean binary cross-entropy, from the probability of class 1."""
+    return mean_surprise(F.when(F.col(label) == 1, F.col(probability)).otherwise(1 - F.col(probability)))
 
 
 def binary_metrics(

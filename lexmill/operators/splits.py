@@ -101,12 +101,17 @@ def balance(examples: DataFrame, label: str, order_by: Sequence[ColumnOrName], s
 
 
 def repeat_to_balance(examples: DataFrame, id_column: str, label: str, seed: int) -> DataFrame:
-    """Repeat the examples of the smaller classes, as evenly as possible, until all classes are as large as any."""
-    ranked = number_within(examples.select(id_column, label), [label], [random_key(seed, id_column), id_column], "rank")
-    largest = ranked.agg(F.max("group_size")).scalar()
-    copies = quotient(largest - 1 - F.col("rank"), F.col("group_size")) + 1
-    counted = lookup(examples, ranked.select(id_column, copies.alias("_copies")), id_column)
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(examples.columns)
+    """Repeat the examples of the smaller classes, as evenly as possible, until all classes are as large as any.
+
+    Only the ids are ranked, to find up to which one a class needs a copy more. Examples are repeated where they lie.
+    """
+    order = F.struct(random_key(seed, id_column).alias("draw"), F.col(id_column).alias("id"))
+    ranked = number_within(examples.select(label, order.alias("_cut")), [label], ["_cut"], "rank")
+    sized = ranked.withColumn("largest", ranked.agg(F.max("group_size")).scalar())
+    cuts = sized.where(F.col("rank") == F.col("largest") % F.col("group_size"))
+    quotas = cuts.select(label, "_cut", quotient("largest", F.col("group_size")).alias("_copies"))
+    copies = F.sequence(F.lit(1), F.col("_copies") + (order < F.col("_cut")).cast("int"))
+    return lookup(examples, quotas, label).withColumn("_copy", F.explode(copies)).select(examples.columns)
 
 
 def category_flags(label: ColumnOrName, categories: Sequence[str]) -> Column:
@@ -124,10 +129,14 @@ def index_labels(examples: DataFrame, label: str, by: Sequence[str]) -> DataFram
     return sized.select(*by, label, "n", "label_index", weight.alias("weight"))
 
 
-def class_weights(examples: DataFrame, label: str) -> tuple[float, float]:
-    """The weights of class 0 and class 1 that make the two weigh the same in total."""
-    sizes = examples.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first()
-    return tuple(sum(sizes) / (2 * max(size, 1)) for size in sizes)
+def balancing_weights(class_sizes: Sequence[int]) -> tuple[float, ...]:
+    """The weight of an example of each class that makes all classes weigh the same in total."""
+    return tuple(sum(class_sizes) / (len(class_sizes) * max(size, 1)) for size in class_sizes)
+
+
+def class_weights(examples: DataFrame, label: str) -> tuple[float, ...]:
+    """The ``balancing_weights`` of class 0 and class 1."""
+    return balancing_weights(examples.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
 
 
 def shuffle(examples: DataFrame, ids: Sequence[str], seed: int) -> Measured:

@@ -1,12 +1,15 @@
 """Moving numeric arrays between Spark rows and NumPy, and adding up arrays from many tasks."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from lexmill.functions.expressions import quotient
+from lexmill.functions.expressions import ColumnOrName, quotient
+from lexmill.functions.randomness import random_key
 
 PARTIAL_SUM = "part int, values array<double>"
 _FAN_IN = 16
@@ -38,6 +41,16 @@ def from_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def block_of(keys: Sequence[ColumnOrName], blocks: int) -> Column:
+    """A block number from 0 that depends only on a row's keys."""
+    return F.pmod(random_key(0, *keys), F.lit(blocks)).cast("int")
+
+
+def deal(frame: DataFrame, keys: Sequence[ColumnOrName], tasks: int) -> DataFrame:
+    """Put each row in the task that its keys decide, the same on any cluster."""
+    return frame.repartitionById(tasks, block_of(keys, tasks))
+
+
 def by_block(frame: DataFrame, blocks: int, column: str = "block") -> GroupedData:
     """Group rows by a block number from 0, one block per task. Hashing would leave some tasks with several."""
     return frame.repartitionById(blocks, column).groupBy(column)

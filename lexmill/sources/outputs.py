@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.plans.staging import scratch_path
@@ -51,6 +52,10 @@ class Output:
         self.csv(name, computed.coalesce(1))
         return computed
 
+    def report_rows(self, spark: SparkSession, name: str, rows: list[dict]) -> None:
+        """Like ``report``, for figures that are at hand already."""
+        self.report(name, spark.createDataFrame(pa.Table.from_pylist(rows)))
+
 
 @contextmanager
 def job_output(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:

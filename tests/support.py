@@ -70,6 +70,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Session settings that hold within the block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The plans of everything that is checkpointed, written or fetched within the block."""

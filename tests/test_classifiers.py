@@ -17,7 +17,8 @@ from lexmill.models import classifiers
 from lexmill.models.authors import AuthorModel
 from lexmill.models.estimators import LinearClassifier
 from lexmill.models.scoring import ExternalModel, TermWeightModel
-from lexmill.models.stages import MODEL_BYTES_SETTING, SmoothedTfidf, TermCounter, TextCleaner
+from lexmill.models.stages import TextCleaner
+from lexmill.models.vectorizers import TermCounter, TermVectors
 from lexmill.sources.word_lists import word_list
 from tests.support import (
     assert_same_rows,
@@ -25,6 +26,7 @@ from tests.support import (
     labelled_questions,
     latest_posts,
     read,
+    recorded_plans,
     rows,
     with_tables,
     written,
@@ -52,8 +54,8 @@ def test_stages_compose_and_are_saved_with_their_pipeline(spark, tmp_path):
     examples = spark.createDataFrame([(1, "AA colour"), (2, "aa cc")], "id int, raw string")
     stages = [
         TextCleaner("spaced", CleaningRules(replacements={"colour": "bb"}), inputCol="raw", outputCol="text"),
-        classifiers.term_counts(Analyzer(pattern=BETWEEN_WHITE_SPACE)),
-        SmoothedTfidf(inputCol="counts", outputCol="features"),
+        classifiers.tokenizing(Analyzer(pattern=BETWEEN_WHITE_SPACE)),
+        classifiers.tfidf_of_terms(),
     ]
     Pipeline(stages=stages).fit(examples).save(str(tmp_path / "model"))
     new = spark.createDataFrame([(1, "colour unseen aa"), (2, None)], examples.schema)
@@ -87,25 +89,67 @@ def test_the_svm_stops_on_tolerance_below_the_objective_of_a_plain_fit(spark, ca
 def test_every_term_of_a_large_vocabulary_has_its_own_exact_weight(spark):
     terms = F.sequence(F.lit(0), 149_999 + 150_000 * F.col("id")).cast("array<string>")
     documents = spark.range(2).withColumn("terms", terms)
-    counter = TermCounter(inputCol="terms", outputCol="counts", idCols=["id"])
-    pipeline = Pipeline(stages=[counter, SmoothedTfidf(inputCol="counts", outputCol="features")])
-    weights = pipeline.fit(documents).transform(documents).where("id = 1").select("features").first()[0].toArray()
+    weights = classifiers.tfidf_of_terms().fit(documents).transform(documents).where("id = 1").first()[1].toArray()
     expected = np.repeat([1, np.log(3 / 2) + 1], 150_000)
     assert np.allclose(weights, expected / np.linalg.norm(expected), rtol=1e-9, atol=0)
 
-    spark.conf.set(MODEL_BYTES_SETTING, str(8 * 299_999))
-    try:
-        with pytest.raises(ValueError, match="300000 terms"):
-            counter.fit(documents)
-    finally:
-        spark.conf.unset(MODEL_BYTES_SETTING)
+
+def test_idf_and_log_ratios_are_columns_of_a_saved_table_that_is_never_fetched(spark, request, tmp_path, monkeypatch):
+    counts, labels = np.random.default_rng(0).poisson(0.6, (30, 5)) + [1, 0, 0, 0, 0], np.arange(30) % 3 // 2
+    documents = [(n, np.repeat(list("abcde"), counts[n]).tolist(), int(labels[n])) for n in range(30)]
+    examples = spark.createDataFrame(documents, "id int, terms array<string>, label int")
+    # The first term is in every document, and so beyond the share.
+    idf = np.log(31 / (1 + np.count_nonzero(counts[:, 1:], axis=0))) + 1
+    tfidf = counts[:, 1:] * idf / np.linalg.norm(counts[:, 1:] * idf, axis=1, keepdims=True).clip(min=1e-9)
+    rates = [(tfidf[labels == value].sum(axis=0) + 1) / ((labels == value).sum() + 1) for value in (0, 1)]
+    ratios = np.log(rates[1] / rates[0])
+
+    request.getfixturevalue("no_broadcast")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(examples), "toArrow", None)
+        classifiers.tfidf_of_terms(maxShare=0.9, logRatios=True).fit(examples).save(str(tmp_path / "model"))
+        model = TermVectors.load(str(tmp_path / "model"))
+        vectors = np.array([row.features.toArray() for row in sorted(model.transform(examples).collect())])
+    slots, *learned = zip(*rows(model.table.frame.orderBy("term").select("term_id", "idf", "log_ratio")))
+    assert np.allclose(learned, [idf, ratios]) and np.allclose(vectors[:, slots], tfidf * ratios)
+
+
+def test_a_fit_tokenizes_its_text_once(spark):
+    examples = spark.range(20).selectExpr("id", "concat('word', id % 4) AS text", "int(id % 2) AS label")
+    with recorded_plans() as plans:
+        classifiers.fit(classifiers.nb_logistic(), examples)
+    assert sum(plan.count("regexp_extract_all") for plan in plans) == 1
+
+
+def test_balanced_classes_weigh_as_if_the_rare_one_were_repeated(spark):
+    rng = np.random.default_rng(0)
+    points = [(int(n < 20), Vectors.dense(rng.normal(n < 20, 1, 2))) for n in range(100)]
+    rare, repeated = (spark.createDataFrame(some, ["label", "features"]) for some in (points, points + 3 * points[:20]))
+    # Weights keep the total at 100, whereas repeating raises it to 160.
+    weighted = LinearClassifier(cost=1.6, tol=1e-8, balanced=True).fit(rare)
+    expected = LinearClassifier(cost=1.0, tol=1e-8).fit(repeated)
+    assert [*weighted.coefficients, weighted.intercept] == pytest.approx(
+        [*expected.coefficients, expected.intercept], abs=1e-3
+    )
+
+
+def test_an_svm_of_three_classes_takes_the_highest_margin_against_the_rest(spark):
+    rng = np.random.default_rng(0)
+    points = [(n % 3, Vectors.dense(rng.normal(np.eye(3)[n % 3], 0.3))) for n in range(90)]
+    examples = spark.createDataFrame(points, ["label", "features"])
+    scored = LinearClassifier("svm").fit(examples).transform(examples).collect()
+    last = LinearClassifier("svm").fit(examples.withColumn("label", F.expr("int(label = 2)")))
+    assert [row.rawPrediction[2] for row in scored] == pytest.approx([last.predictRaw(x)[1] for _, x in points])
+    assert all(row.prediction == np.argmax(row.rawPrediction) for row in scored)
+    assert np.mean([row.prediction == row.label for row in scored]) > 0.9
 
 
 def test_any_estimator_can_be_tuned(spark):
     examples = spark.createDataFrame(
         [(n, ("good fine", "bad poor")[n % 2], n % 2) for n in range(20)], "id int, text string, label int"
     )
-    pipeline = Pipeline(stages=[classifiers.term_counts(Analyzer(), "features"), NaiveBayes()])
+    counter = TermCounter(inputCol="terms", outputCol="features")
+    pipeline = Pipeline(stages=[classifiers.tokenizing(Analyzer()), counter, NaiveBayes()])
     scores = rows(classifiers.score_settings(pipeline, examples, examples, "smoothing", [0.5, 2.0]))
     correct = Counter(value for value, _, label, _, probability in scores if label == (probability > 0.5))
     assert correct == {0.5: 20, 2.0: 20} and len(scores) == 40
@@ -254,6 +298,23 @@ def test_author_classifier(spark, large_dir, tmp_path):
     assert reported == [author for _, body, author in sorted(predicted) if body is not None]
 
 
+def test_three_authors_are_told_apart(spark, large_dir, tmp_path):
+    sizes = Counter(post["username"] for post in latest_posts(large_dir) if post["username"]).most_common(3)
+    result = social.author_classifier(spark, large_dir, authors=3, output_dir=str(tmp_path)).collect()
+    assert Counter(row.username for row in result) == {author: sizes[-1][1] for author, _ in sizes}
+    confusion = Counter((row.username, row.predicted) for row in result if row.split == "test")
+    for author, _ in sizes:
+        assert confusion[author, author] > 0.6 * sum(confusion[author, other] for other, _ in sizes)
+    reported = written_csv(spark, tmp_path, "confusion")
+    assert {(row["username"], row["predicted"]): int(row["n"]) for row in reported} == confusion
+
+    predicted = {row.post_id: row.predicted for row in result[:100]}
+    texts = [(post["post_id"], post["tweet"]) for post in latest_posts(large_dir) if post["post_id"] in predicted]
+    model = AuthorModel.load(str(written(spark, tmp_path, "model")))
+    again = model.predict(spark.createDataFrame(texts, "n long, body string"), "n", "body")
+    assert dict(rows(again.drop("body"))) == predicted
+
+
 def test_saved_and_external_models(spark, sample_dir, tmp_path):
     TermWeightModel.from_word_list(word_list(spark, sample_dir, "term_weights")).save(str(tmp_path / "model"))
     from_saved = question_models.batch_score_questions(spark, sample_dir, saved_model=str(tmp_path / "model"))

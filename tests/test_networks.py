@@ -9,9 +9,22 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from lexmill.jobs import embeddings, ingestion, neural
-from lexmill.models.estimators import DenseNetwork
+from lexmill.models.networks import DenseNetwork
+from lexmill.operators import embeddings as pooling
 from lexmill.operators.splits import repeat_to_balance
-from tests.support import assert_same_rows, auc, labelled_questions, read, rows, with_tables, written, written_csv
+from lexmill.plans.lookups import BROADCAST_SETTING
+from tests.support import (
+    assert_same_rows,
+    auc,
+    labelled_questions,
+    read,
+    recorded_plans,
+    rows,
+    settings,
+    with_tables,
+    written,
+    written_csv,
+)
 
 
 def test_categorizer_improves_and_continues_from_its_saved_model(spark, large_dir, tmp_path):
@@ -35,7 +48,11 @@ def test_vector_network_ranks_validation_questions(spark, large_dir, tmp_path):
 
 
 def test_scores_depend_neither_on_the_cluster_nor_on_how_vectors_are_stored(spark, edge_dir, tmp_path, monkeypatch):
-    scores = dict(rows(neural.embedding_network_classifier(spark, edge_dir).select("qid", "probability")))
+    with recorded_plans() as plans:
+        scores = dict(rows(neural.embedding_network_classifier(spark, edge_dir).select("qid", "probability")))
+    # The vectors are attached in one plan, after its last shuffle.
+    (attaching,) = (plan for plan in plans if "max_vector" in plan)
+    assert attaching.index("MapInArrow") < attaching.index("Exchange")
     assert scores["edge0"] == scores["edge1"] and scores["edge15"] == scores["edge16"]
 
     ingestion.load_word_vectors(spark, edge_dir, output_dir=str(tmp_path))
@@ -45,6 +62,21 @@ def test_scores_depend_neither_on_the_cluster_nor_on_how_vectors_are_stored(spar
     assert dict(rows(again.select("qid", "probability"))) == pytest.approx(scores, abs=1e-4)
 
 
+def test_documents_are_dealt_alike_whether_vectors_are_broadcast_or_joined(spark, monkeypatch):
+    documents = spark.range(200).selectExpr("id", "array(string(id % 50), 'unknown') AS tokens")
+    vectors = spark.range(50).selectExpr("string(id) AS word", "array(float(id), float(1)) AS vector")
+
+    def layout():
+        pooled = pooling.pool_vectors(documents, ["id"], "tokens", vectors, pooling.Pooling(["max"], dimension=2), 3)
+        return sorted(rows(pooled.selectExpr("spark_partition_id()", "*")))
+
+    broadcast = layout()
+    monkeypatch.setattr(pooling, "_DOCUMENTS_PER_BLOCK", 20)
+    with settings(spark, {BROADCAST_SETTING: -1}):
+        assert layout() == broadcast
+    assert {row[0] for row in broadcast} == {0, 1, 2}
+
+
 def test_training_can_start_from_a_saved_embedding_matrix(spark, sample_dir, tmp_path):
     embeddings.build_embedding_matrix(spark, sample_dir, output_dir=str(tmp_path))
     no_file, saved = with_tables(sample_dir, tmp_path / "data", vector_lines=[]), written(spark, tmp_path, "")
@@ -87,8 +119,13 @@ def test_dense_network_takes_more_than_two_classes(spark):
     assert DenseNetwork().fit(examples).transform(examples).where("label <> prediction").isEmpty()
 
 
-def test_style_alone_says_something(spark, large_dir):
-    assert auc(*zip(*rows(neural.dense_feature_network(spark, large_dir).select("target", "probability")))) >= 0.6
+def test_style_alone_says_something_and_training_tells_why_it_stopped(spark, large_dir, tmp_path):
+    result = neural.dense_feature_network(spark, large_dir, output_dir=str(tmp_path))
+    assert auc(*zip(*rows(result.select("target", "probability")))) >= 0.6
+    (best,), losses = written_csv(spark, tmp_path, "best"), written_csv(spark, tmp_path, "rounds")
+    losses = [float(record["val_loss"]) for record in losses]
+    assert best["stopped_by"] == "patience" and min(losses[-2:]) >= min(losses[:-2]) - 0.002
+    assert (int(best["best_round"]), float(best["best_score"])) == (np.argmin(losses) + 1, min(losses))
 
 
 def test_word_classes_are_read_from_word_vectors(spark, sample_dir):
