@@ -11,8 +11,8 @@ import numpy as np
 # NumPy pays per call, so the best few intervals are split together: about this many pairs of an interval and a term.
 _PAIRS_AT_ONCE = 2048
 _IMPACT_SHIFT = 32
-# An interval is a row of these four numbers.
-_FIRST, _STOP, _BOUND, _PIVOT = range(4)
+# An interval is a row of four numbers: its first document, the one after its last, its bound, and where to split it.
+_FIRST, _BOUND = 0, 2
 
 
 class PostingLists:

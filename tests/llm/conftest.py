@@ -56,4 +56,5 @@ def assert_keeps_other_columns(result, *replaced: str) -> None:
     kept = [name for name in CLASHING if name not in replaced]
     assert len(set(result.columns)) == len(result.columns)
     dotted = "`meta.tags`.a", "`meta.url`", "`meta.parts`[0]", "`meta.origin`.`site.name`"
-    assert result.selectExpr(*kept, *dotted).distinct().collect() == [(*["mine"] * len(kept), 1, "here", "one", "there")]
+    expected = (*["mine"] * len(kept), 1, "here", "one", "there")
+    assert result.selectExpr(*kept, *dotted).distinct().collect() == [expected]

@@ -46,7 +46,7 @@ def posting_lists(impacts: np.ndarray) -> PostingLists:
 def count_steps(monkeypatch) -> list[int]:
     """A list that gets the number of intervals split in each step of a search."""
     steps, intervals = [], PostingLists._intervals
-    monkeypatch.setattr(PostingLists, "_intervals", lambda *given: steps.append(given[-1].shape[1]) or intervals(*given))
+    monkeypatch.setattr(PostingLists, "_intervals", lambda *args: steps.append(args[-1].shape[1]) or intervals(*args))
     return steps
 
 
