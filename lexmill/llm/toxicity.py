@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.llm.code_points import character_class, lower_code_points
+from lexmill.llm.factorization_machine import Examples, Machine, fit_machine, sigmoid
 from lexmill.llm.rows import annotate
 from lexmill.plans.ranking import top_per_group
 
@@ -24,35 +25,26 @@ _STEM_LENGTHS = (4, 5, 6)
 # Small task results pass through one by one, whereas a single large one is buffered several times over.
 _FETCHED_PARTS = 128
 
-_STEPS = 400
-_EXAMPLES_PER_STEP = 256
-# The step size and the weight decay of terms that are evidence on their own, of all other terms, and of factors.
-_TELLING_RATE, _TELLING_DECAY = 3.0, 0.002
-_CONTEXT_RATE, _CONTEXT_DECAY = 0.003, 20.0
-_FACTOR_RATE, _FACTOR_DECAY = 0.1, 3.0
-_INITIAL_FACTOR_SCALE = 0.01
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known terms, a weight and a column of factors for each, and the bias."""
+    """A machine over a fixed space of 32-bit hashes. Only those of ``terms`` are stored; all others are still 0."""
 
     terms: pd.Index
-    weights: np.ndarray
-    factors: np.ndarray
-    bias: float
+    machine: Machine
 
     def score(self, docs: DataFrame, text: str = "text", *, threshold: float = 0.7) -> DataFrame:
         """Add ``score``, the probability that a whole text is toxic, and ``predicted``, 1 from ``threshold`` on.
 
-        A null or empty text, like one without known terms, gets the score of the bias alone.
+        A null or empty text, like one without known terms, gets the score of the bias alone. Equal texts get equal
+        scores, and an empty table gives an empty table. A text takes about 50 bytes of memory per character.
         """
         return annotate(docs, text, lambda: partial(self._judge, threshold), "score double, predicted int")
 
     def _judge(self, threshold: float, text: str | None) -> tuple[float, int]:
         known = _known(self.terms, _term_hashes(text))
-        margin, _ = _margins(self.weights[known], self.factors.take(known, axis=1), np.array([len(known)]))
-        score = float(_sigmoid(self.bias + float(margin[0])))
+        margins, *_ = self.machine.margins(known, np.array([len(known)]))
+        score = float(sigmoid(margins[0]))
         return score, int(score >= threshold)
 
 
@@ -65,13 +57,14 @@ def fit_toxicity_model(
     *,
     examples_per_class: int = 10_000,
     rank: int = 4,
-    min_documents: int = 20,
+    max_epochs: int = 50,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1. Of contradicting labels, 1 counts.
 
     The fit uses the whole texts of at most ``examples_per_class`` documents of each class, drawn by a hash of their
-    id; equal texts count once. The bias is then corrected for the unequal sampling. A term is learned if it occurs
-    in ``min_documents`` examples, or if it goes with one class far more often than chance allows.
+    id; equal texts count once. The bias is then corrected for the unequal sampling. Every term of these texts is
+    learned, in whole epochs. The penalties and the number of epochs are chosen on a fifth of the same texts: training
+    ends when two epochs lower the mean log loss there by less than 0.001, or after ``max_epochs``.
 
     Without examples of both classes, every text gets the smoothed share of toxic examples, which is 0.5 for none.
     """
@@ -81,13 +74,15 @@ def fit_toxicity_model(
     class_sizes = dict(marks.groupBy("label").count().collect())
     examples, toxic = _draw_examples(texts, marks, examples_per_class)
 
-    bias = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
     if toxic.all() or not toxic.any():
-        return ToxicityModel(pd.Index([], dtype=np.int32), np.zeros(0), np.zeros((rank, 0)), bias)
-    terms, telling = _choose_terms(examples, toxic, min_documents)
-    weights, factors, bias = _descend([_known(terms, example) for example in examples], toxic, telling, rank, bias)
+        bias = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
+        return ToxicityModel(pd.Index([], np.int32), Machine(np.zeros(0, bool), np.zeros(0), np.zeros((rank, 0)), bias))
+    terms = pd.Index(pd.unique(np.concatenate(examples)))
+    examples = Examples([_known(terms, example) for example in examples], toxic, len(terms))
+    machine = fit_machine(examples, rank, max_epochs)
     clean_share, toxic_share = (min(1, examples_per_class / class_sizes[value]) for value in (0, 1))
-    return ToxicityModel(terms, weights, factors, bias + np.log(clean_share / toxic_share))
+    machine.bias += np.log(clean_share / toxic_share)
+    return ToxicityModel(terms, machine)
 
 
 def _draw_examples(texts: DataFrame, marks: DataFrame, per_class: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -123,69 +118,3 @@ def _term_hashes(text: str | None) -> np.ndarray:
 def _known(terms: pd.Index, hashes: np.ndarray) -> np.ndarray:
     positions = terms.get_indexer(hashes)
     return positions[positions >= 0].astype(np.int32)
-
-
-def _choose_terms(examples: list[np.ndarray], toxic: np.ndarray, min_documents: int) -> tuple[pd.Index, np.ndarray]:
-    """The terms to learn, and which of them pass a G-test against the class, corrected for the number of terms."""
-    terms, seen = np.unique(np.concatenate(examples), return_counts=True)
-    in_toxic = np.concatenate([examples[row] for row in np.flatnonzero(toxic)])
-    seen_toxic = np.bincount(np.searchsorted(terms, in_toxic), minlength=len(terms))
-    evidence = sum(
-        count * np.log(np.maximum(count, 1) / (seen * share))
-        for count, share in ((seen_toxic, toxic.mean()), (seen - seen_toxic, 1 - toxic.mean()))
-    )
-    telling = evidence > np.log(len(terms) + 1)
-    chosen = telling | (seen >= min_documents)
-    return pd.Index(terms[chosen]), telling[chosen]
-
-
-def _margins(weights: np.ndarray, factors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds, without bias, of texts whose terms lie end to end, and their derivative by each factor.
-
-    The sum over pairs takes linear time. It is divided by the root of the number of terms, or the many chance
-    pairs of a long text would drown its telling terms.
-    """
-    scale = lengths.clip(min=1).astype(factors.dtype) ** -0.5
-    partners = (_sum_by_text(factors, lengths).repeat(lengths, axis=1) - factors) * scale.repeat(lengths)
-    return _sum_by_text(weights + (factors * partners).sum(axis=0) / 2, lengths), partners
-
-
-def _sum_by_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    sums = np.zeros((*values.shape[:-1], len(lengths)), values.dtype)
-    sums[..., lengths > 0] = np.add.reduceat(values, (lengths.cumsum() - lengths)[lengths > 0], axis=-1)
-    return sums
-
-
-def _descend(
-    examples: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray, rank: int, bias: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Minimize the penalized log loss by AdaGrad. Row 0 of the parameters holds the weights, the rest the factors."""
-
-    def per_parameter(for_telling: float, for_context: float, for_factors: float | np.ndarray) -> np.ndarray:
-        factors = np.broadcast_to(for_factors, (rank, len(telling)))
-        return np.vstack([np.where(telling, for_telling, for_context), factors], dtype=np.float32)
-
-    random = np.random.default_rng(0)
-    parameters = per_parameter(0, 0, random.normal(0, _INITIAL_FACTOR_SCALE, (rank, len(telling))))
-    rates = per_parameter(_TELLING_RATE, _CONTEXT_RATE, _FACTOR_RATE)
-    decay = per_parameter(_TELLING_DECAY, _CONTEXT_DECAY, _FACTOR_DECAY)
-    squares, bias_squares, lengths = np.full_like(parameters, 0.01), 0.01, np.array(list(map(len, examples)))
-    for _ in range(_STEPS):
-        batch = random.choice(len(examples), min(len(examples), _EXAMPLES_PER_STEP), replace=False)
-        terms = np.concatenate([examples[row] for row in batch], dtype=np.intp)
-        used = parameters.take(terms, axis=1)
-        margins, partners = _margins(used[0], used[1:], lengths[batch])
-        errors = _sigmoid(bias + margins.astype(float)) - toxic[batch]
-        by_term = errors.repeat(lengths[batch])
-        gradient = decay * parameters * (len(batch) / len(examples))
-        for row, slope in zip(gradient, (1, *partners)):
-            row += np.bincount(terms, by_term * slope, len(telling))
-        squares += gradient**2
-        parameters -= rates * gradient / np.sqrt(squares)
-        bias_squares += errors.sum() ** 2
-        bias -= _TELLING_RATE * errors.sum() / np.sqrt(bias_squares)
-    return parameters[0], parameters[1:], float(bias)
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2

@@ -1,12 +1,15 @@
 import dataclasses
 import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from lexmill.llm import jobs
-from lexmill.llm.toxicity import _margins, fit_toxicity_model
+from lexmill.llm.factorization_machine import Examples, Machine, fit_machine
+from lexmill.llm.toxicity import _term_hashes, fit_toxicity_model
 from tests.llm.conftest import AWKWARD_TEXTS, assert_keeps_other_columns
 from tests.support import auc, read, rows, with_tables
 
@@ -30,6 +33,10 @@ def rude_word(spark, count: int):
     return spark.createDataFrame(posts, SCHEMA)
 
 
+def without_factors(model):
+    return dataclasses.replace(model, machine=dataclasses.replace(model.machine, factors=0 * model.machine.factors))
+
+
 def test_held_out_documents_are_told_apart(spark, large_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read(large_dir, "labels")}
     result = jobs.score_toxicity(spark, large_dir).collect()
@@ -52,17 +59,68 @@ def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
 def test_factors_learn_pairs_that_weights_cannot(spark):
     training, new = paired_words(spark, range(1500)), paired_words(spark, range(1500, 2000))
     model = fit_toxicity_model(training, training)
-    additive = dataclasses.replace(model, factors=0 * model.factors)
+    additive = without_factors(model)
     assert np.mean([row.predicted == row.toxic for row in model.score(new).collect()]) > 0.98
     assert auc(*zip(*rows(additive.score(new).select("toxic", "score")))) < 0.6
 
 
+def test_pairs_planted_at_the_ends_of_whole_documents_need_the_factors(spark, large_dir):
+    draw, docs = random.Random(0), []
+    for doc in read(large_dir, "documents")[:2000]:
+        # Made-up slurs and groups, in a third of the documents.
+        slur, group, planted = draw.randrange(2), draw.randrange(2), draw.random() < 1 / 3
+        text = f"{('zib', 'vok')[slur]} {doc['text']} {('elf', 'orc')[group]}" if planted else doc["text"]
+        docs.append((doc["doc_id"], text, int(planted and slur == group)))
+    training, new = (spark.createDataFrame(some, SCHEMA) for some in (docs[:1500], docs[1500:]))
+    model = fit_toxicity_model(training, training)
+    assert model.score(new).where("predicted <> toxic").count() <= 2
+    assert without_factors(model).score(new).where("predicted = 1").isEmpty()
+
+
+def test_every_example_is_in_every_epoch_and_every_term_is_learned(monkeypatch, caplog):
+    # Term 0 gives the class away, and each example has one term of its own.
+    toxic = np.arange(1, 3001) % 4 == 0
+    examples = Examples([np.array([0, n] if flag else [n], np.int32) for n, flag in enumerate(toxic, 1)], toxic, 3001)
+    seen, margins = Counter(), Machine.margins
+
+    def counting(machine, terms, lengths):
+        seen.update(terms[terms > 0].tolist() if len(machine.telling) == examples.vocabulary else [])
+        return margins(machine, terms, lengths)
+
+    monkeypatch.setattr(Machine, "margins", counting)
+    with caplog.at_level("INFO"):
+        machine = fit_machine(examples, rank=2, max_epochs=50)
+    epochs = int(re.search(r"chose (\d+) of", caplog.text)[1])
+    assert epochs < 50 and seen == dict.fromkeys(range(1, 3001), epochs)
+    assert np.array_equal(np.sign(machine.weights[1:]), 2 * toxic - 1)
+
+
 def test_linear_time_sum_equals_the_sum_over_pairs():
     draw = np.random.default_rng(0)
     weights, factors = draw.normal(size=6), draw.normal(size=(6, 3))
     pairs = sum(factors[i] @ factors[j] for i, j in itertools.combinations(range(1, 6), 2))
-    margins, _ = _margins(weights, factors.T, np.array([1, 0, 5]))
-    assert margins == pytest.approx([weights[0], 0, weights[1:].sum() + pairs / 5**0.5])
+    margins, *_ = Machine(np.ones(6, bool), weights, factors.T, 0.0).margins(np.arange(6), np.array([1, 0, 5]))
+    assert margins == pytest.approx([weights[0], 0, weights[1:].sum() + pairs])
+
+
+def test_scores_equal_a_plain_sum_over_the_terms_and_pairs_of_each_word(spark):
+    posts, draw = rude_word(spark, 300), np.random.default_rng(0)
+    model = fit_toxicity_model(posts, posts)
+    machine = model.machine
+    machine.weights, machine.factors = (draw.normal(0, 0.4, part.shape) for part in (machine.weights, machine.factors))
+    texts = ["GROBNIK, note 7: w3 w3!", "grobber w1 w2 unseen 12", "notes", "", None]
+
+    def brute_force(text: str | None) -> float:
+        hashes = {term for word in re.findall(r"\w+", text or "") for term in _term_hashes(word)}
+        known = [model.terms.get_loc(term) for term in hashes if term in model.terms]
+        value = {term: 1 if machine.telling[term] else len(known) ** -0.5 for term in known}
+        margin = machine.bias + sum(machine.weights[term] * value[term] for term in known)
+        for one, other in itertools.combinations(known, 2):
+            margin += machine.factors[:, one] @ machine.factors[:, other] * value[one] * value[other]
+        return 1 / (1 + np.exp(-margin))
+
+    scored = model.score(spark.createDataFrame(zip(texts), "text string")).collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(brute_force, texts)), rel=1e-5)
 
 
 def test_a_sample_still_finds_an_insult_at_the_end_of_a_long_text(spark):
