@@ -5,7 +5,6 @@ of the benchmark are broadcast. Every window of a document is hashed and probed
 scanned, and a hit counts only if the words are equal too. Only hits are shuffled.
 """
 
-import math
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,18 +14,22 @@ from pyspark.sql import functions as F
 from lexmill.functions.characters import escape
 from lexmill.functions.expressions import ColumnOrName, bind, or_empty
 from lexmill.llm.rows import document_key, join_documents, unused_name
-from lexmill.plans.staging import Measured, stage
+from lexmill.plans.packing import broadcast_parts
+from lexmill.plans.staging import Measured, checkpoint, stage
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _WORD_CHARACTER = f"[^{escape(_SEPARATORS)}]"
-_BROADCAST_BYTES = 256 * 2**20
 
 
 class Decontaminator:
     """The windows of a benchmark: every ``window`` consecutive words of an item, or all words of a shorter item.
 
     Items without words have no window. Items with a null id mark text but are not named in results. If the windows
-    take more than ``broadcast_bytes``, they are split by hash, and documents are scanned once for each part.
+    take more than ``broadcast_bytes``, by default the session's broadcast limit, they are split into parts. Documents
+    are then scanned once for each part, whose hits are stored before the next is broadcast.
+
+    Repeated rows fare alike, an empty benchmark leaves all documents clean, and an empty table gives an empty table.
+    Time is linear in a text's length, and a task must hold the words of the longest.
     """
 
     def __init__(
@@ -36,14 +39,14 @@ class Decontaminator:
         id_column: str = "item_id",
         *,
         window: int = 10,
-        broadcast_bytes: int = _BROADCAST_BYTES,
+        broadcast_bytes: int | None = None,
     ):
         items = benchmark.select(F.col(id_column).cast("string").alias("item"), _words(text).alias("words"))
         items = items.withColumn("length", F.least(F.array_size("words"), F.lit(window))).where(F.col("length") > 0)
         placed = items.withColumn("start", F.explode(_starts()))
         windows = placed.groupBy(_window().alias("window")).agg(F.collect_set("item").alias("items"))
         staged = stage(windows.withColumn("hash", F.xxhash64("window")))
-        self._windows, self._parts = staged.frame, max(1, math.ceil(staged.bytes / broadcast_bytes))
+        self._parts = list(broadcast_parts(staged, broadcast_bytes))
         self._lengths = [length for length, in staged.frame.select(F.array_size("window")).distinct().collect()]
 
     def report(self, docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -86,8 +89,9 @@ class Decontaminator:
             .withColumn("length", F.explode(F.lit(self._lengths).cast("array<int>")))
             .withColumn("start", F.explode(_starts()))
         )
-        parts = (self._windows.where(F.pmod("hash", F.lit(self._parts)) == part) for part in range(self._parts))
-        hits = reduce(DataFrame.union, (_verified_hits(probes, part) for part in parts))
+        # Nothing keeps the plan behind a checkpoint, so Spark frees each part's broadcast.
+        earlier = [checkpoint(_verified_hits(probes, part)) for part in self._parts[:-1]]
+        hits = reduce(DataFrame.union, earlier, _verified_hits(probes, self._parts[-1]))
         found = hits.groupBy("key").agg(F.collect_set("place").alias("places"), F.collect_set("items").alias("items"))
         item_ids = F.sort_array(F.array_distinct(F.flatten("items")))
         return stage(found.select("key", _runs(F.col("places")).alias("spans"), item_ids.alias("item_ids")))

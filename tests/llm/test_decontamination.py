@@ -58,7 +58,10 @@ def test_random_texts_against_brute_force(spark, no_broadcast, broadcast_bytes):
 
     benchmark, frame = tables(spark, [(item, " ".join(words)) for item, words in items], map(" ".join, docs))
     cleaner = Decontaminator(benchmark, window=4, broadcast_bytes=broadcast_bytes)
-    assert_same_rows(cleaner.report(frame).select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+    with recorded_plans() as plans:
+        assert_same_rows(cleaner.report(frame).select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+    broadcasts = [plan.count("BroadcastExchange") for plan in plans]
+    assert max(broadcasts) == 1 and (sum(broadcasts) > 1) == (broadcast_bytes < 2**20)
     assert [text.split() for _, text in sorted(rows(cleaner.remove_spans(frame)))] == remains
 
 
