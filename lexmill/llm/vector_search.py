@@ -1,27 +1,39 @@
 """Exact top-k inner product search by norm-bucketed retrieval (Teflioudi, Gemulla and Mykytiuk 2015).
 
-Vectors are sorted by length and cut into blocks, the work of one task, and those into buckets of similar length. To
+Vectors are sorted by length and cut into buckets of similar length, which are dealt out to the tasks in turn. To
 enter a query's top k, a vector must reach the k-th best score so far. For a bucket this means a least cosine, the
 *local threshold*. Above 1 the bucket is skipped. Otherwise the threshold bounds both the length and each coordinate
 of the vectors that can pass; the cheaper bound picks the candidates, and their products are computed.
 
-The block of the longest vectors is searched first. A query then goes only to blocks that can still improve on it.
+The buckets stay where they are, and the queries are broadcast to them in waves of checked size. A wave searches the
+longest vectors first, and then blocks that grow eightfold, each with the k-th best scores of all before it. So a block
+returns some 7k rows per query, however many tasks it lies in, and nothing else is shuffled.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexmill.functions.expressions import all_finite, constant, quotient
+from lexmill.functions.expressions import all_finite, quotient
+from lexmill.llm.words import in_shards
 from lexmill.plans.arrays import flat_values
+from lexmill.plans.packing import broadcast_parts
 from lexmill.plans.ranking import number_rows, top_per_group
 from lexmill.plans.staging import checkpoint, stage
 
 _BUCKET_ROWS = 512
+_BLOCK_GROWTH = 8
+_BYTES_PER_TASK = 32 * 2**20
+# Queries share a matrix product if the numbers of vectors that are long enough for them differ by less than this.
+_PREFIX_STEP = 64
 _QUERIES_AT_ONCE = 2048
 _FOCUS_COORDINATES = 4
 # A product of two gathered vectors costs about as much as this many within one matrix product.
@@ -39,6 +51,7 @@ def top_k_products(
     *,
     exclude_own_id: bool = True,
     block_rows: int = 8192,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``candidate_id`` and ``score`` of each query's ``k`` largest inner products.
 
@@ -47,40 +60,49 @@ def top_k_products(
     component is null or not finite. Shorter vectors are padded with zeros. A repeated candidate row is listed
     repeatedly, a repeated query row is searched once, and query rows with one id share one list.
 
-    A task holds ``block_rows`` candidates and about as many queries, however many vectors are equal.
+    An empty table on either side gives no rows. The first block has ``block_rows`` candidates. A wave of queries takes
+    at most ``wave_bytes``, by default the broadcast limit, and a task holds one wave and 32 MB of candidates.
     """
     whole = all(isinstance(side.schema[vector].dataType.elementType, T.IntegralType) for side in (queries, candidates))
     number = "bigint" if whole else "double"
     asked = stage(_usable(queries, vector, id_column, number).distinct())
     numbered = number_rows(_usable(candidates, vector, id_column, number), [F.desc("norm"), "id"], "position")
-    blocks = numbered.frame.withColumn("block", quotient("position", block_rows))
-    longest = sorted((norm for _, norm in blocks.groupBy("block").max("norm").collect()), reverse=True)
-    batches = max(1, math.ceil(asked.rows / block_rows))
-    batched = asked.frame.withColumn("batch", F.pmod(F.xxhash64("id", "vector"), F.lit(batches)))
-
-    def search(routed: DataFrame, visited: DataFrame) -> DataFrame:
-        def search_cell(batch: pa.Table, block: pa.Table) -> pa.Table:
-            parts = (batch.slice(first, _QUERIES_AT_ONCE) for first in range(0, len(batch) or 1, _QUERIES_AT_ONCE))
-            return pa.concat_tables(_search_block(part, block, k, exclude_own_id) for part in parts)
-
-        cells = routed.groupBy("block", "batch").cogroup(visited.toDF(*visited.columns).groupBy("block", "batch"))
-        return cells.applyInArrow(search_cell, f"query_id long, candidate_id long, score {number}")
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["query_id"], [F.desc("score"), "candidate_id"], k)
-
-    zero = F.lit(0).cast("long")
-    to_all = blocks.where(F.col("block") == 0).withColumn("batch", F.explode(F.sequence(zero, F.lit(batches - 1))))
-    first = checkpoint(best(search(batched.withColumns({"block": zero, "floor": F.lit(-math.inf)}), to_all)))
-    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    bounded = batched.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-    reachable = F.filter(
-        constant(longest, "array<double>"), lambda norm: norm * F.col("norm") * (1 + _SLACK) >= F.col("floor")
-    )
-    routed = bounded.select("*", F.posexplode(reachable).alias("block", "longest")).where(F.col("block") > 0)
-    routed = routed.withColumn("block", F.col("block").cast("long")).drop("longest")
-    rest = search(routed, blocks.join(routed.select("block", "batch").distinct(), "block"))
-    return best(first.drop("rank").union(rest)).select("query_id", "rank", "candidate_id", "score")
+    context, position = queries.sparkSession.sparkContext, F.col("position")
+    tasks = max(context.defaultParallelism, math.ceil(numbered.bytes / _BYTES_PER_TASK))
+    task = (quotient(position, _BUCKET_ROWS) % tasks).cast("int")
+    dealt = checkpoint(numbered.frame.repartitionById(tasks, task).sortWithinPartitions(position))
+
+    def search(wave: DataFrame) -> DataFrame:
+        hit = f"query_id long, candidate_id long, score {number}"
+        best, start, stop = queries.sparkSession.createDataFrame([], f"{hit}, rank int").limit(0), 0, block_rows
+        while start < numbered.rows:
+            lasts = best.where(F.col("rank") == k).drop("rank").toDF("id", "last_id", "last_score")
+            floor = F.coalesce(F.col("last_score").cast("double"), F.lit(-math.inf))
+            shared = context.broadcast(wave.join(lasts, "id", "left").withColumn("floor", floor).toArrow())
+            block = dealt.where(position.between(start, stop - 1))
+            found = block.mapInArrow(partial(_search_task, shared, k, exclude_own_id), hit).union(best.drop("rank"))
+            best = checkpoint(top_per_group(found, ["query_id"], [F.desc("score"), "candidate_id"], k))
+            shared.destroy()
+            start, stop = stop, stop * _BLOCK_GROWTH
+        return best.select("query_id", "rank", "candidate_id", "score")
+
+    return reduce(DataFrame.union, map(search, broadcast_parts(asked, wave_bytes)))
+
+
+def _search_task(
+    wave: Broadcast, k: int, exclude_own_id: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best among a task's candidates, as far as they beat the last of its list so far."""
+    score, last_score = pc.field("score"), pc.field("last_score")
+    wins_tie = (score == last_score) & (pc.field("candidate_id") < pc.field("last_id"))
+    for candidates in map(pa.table, in_shards(batches, _BYTES_PER_TASK)):
+        for first in range(0, len(wave.value), _QUERIES_AT_ONCE):
+            queries = wave.value.slice(first, _QUERIES_AT_ONCE)
+            found = _search_block(queries, candidates, k, exclude_own_id)
+            lasts = queries.select(["last_id", "last_score"]).take(pc.index_in(found["query_id"], queries["id"]))
+            compared = pa.table([*found.columns, *lasts.columns], [*found.column_names, *lasts.column_names])
+            better = compared.filter(last_score.is_null() | (score > last_score) | wins_tie)
+            yield from better.select(found.column_names).to_batches()
 
 
 def _usable(rows: DataFrame, vector: str, id_column: str, number: str) -> DataFrame:
@@ -145,9 +167,12 @@ def _candidates(
     if exclude_own_id:
         inside &= queries.ids[live[row]] != bucket.ids[member]
 
-    prefix = long_enough[~by_coordinate].max(initial=0)
-    asker, other = _scan_prefix(queries, live[~by_coordinate], floors, bucket, prefix, k, exclude_own_id)
-    return np.concatenate([live[row[inside]], asker]), np.concatenate([member[inside], other])
+    prefixes = (-(-long_enough // _PREFIX_STEP) * _PREFIX_STEP).clip(max=len(bucket.ids))
+    scans = (
+        _scan_prefix(queries, live[~by_coordinate & (prefixes == rows)], floors, bucket, rows, k, exclude_own_id)
+        for rows in np.unique(prefixes[~by_coordinate])
+    )
+    return tuple(map(np.concatenate, zip((live[row[inside]], member[inside]), *scans)))
 
 
 def _feasible_region(coordinates: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

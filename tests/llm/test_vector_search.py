@@ -45,6 +45,16 @@ def test_blocks_against_brute_force(spark, kind):
     assert sorted(rows(found)) == brute_force(vectors, range(0, len(vectors), 8), 5)
 
 
+def test_waves_of_queries_meet_the_buckets_where_they_lie(spark):
+    vectors = samples("a third are copies")[:600]
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), INTEGERS)
+    with recorded_plans() as plans:
+        found = top_k_products(frame.where("vec_id % 8 = 0"), frame, 5, block_rows=16, wave_bytes=10_000)
+    assert sorted(rows(found)) == brute_force(vectors, range(0, len(vectors), 8), 5)
+    searches = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
+    assert len(searches) == 3 * 3 and not any("Exchange" in below for below in searches)
+
+
 @pytest.mark.parametrize("kind", ["few dimensions", "skewed lengths"])
 def test_bounds_spare_most_products(monkeypatch, kind):
     vectors = samples(kind)
