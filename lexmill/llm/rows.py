@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexmill.functions.expressions import ColumnOrName, as_column
+from lexmill.llm.bloom import BloomFilter
 from lexmill.plans.lookups import fits_broadcast
 from lexmill.plans.staging import Measured
 
@@ -99,12 +100,20 @@ def attach_by_group(rows: DataFrame, group: Column, spread_by: ColumnOrName, res
 def join_documents(rows: DataFrame, key: Column, results: Measured, how: str) -> DataFrame:
     """A ``left``, ``semi`` or ``anti`` join with ``results``, which has one row per document ``key``.
 
-    If the measured size of the results allows a broadcast, the texts stay where they are.
+    If the measured size of the results allows a broadcast, the texts stay where they are. Beyond that, the rows that a
+    Bloom filter clears still go past the join. Only if not even that fits are all rows shuffled.
     """
     key_name, result_name = unused_name(rows, "key"), unused_name(rows, "result")
-    table = _packed(results.frame, key_name, result_name)
-    table = F.broadcast(table) if fits_broadcast(results) else table
-    joined = rows.withColumn(key_name, key).join(table, key_name, how).drop(key_name)
+    keyed, table = rows.withColumn(key_name, key), _packed(results.frame, key_name, result_name)
+    cleared = None
+    if fits_broadcast(results):
+        table = F.broadcast(table)
+    elif bloom := BloomFilter.of(results, "key"):
+        keyed, cleared = bloom.sift(keyed, key_name)
+    joined = keyed.join(table, key_name, how).drop(key_name)
+    if cleared is not None and how != "semi":
+        no_result = [F.lit(None)] if how == "left" else []
+        joined = joined.union(cleared.drop(key_name).select("*", *no_result))
     return _unpack(joined, result_name) if how == "left" else joined
 
 
