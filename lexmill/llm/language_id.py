@@ -49,7 +49,8 @@ class LanguageIdentifier:
         rejected, though ``lang_pred`` still names the nearest language.
 
         A text that is null or has no letter is ``und`` with score 0, and is rejected. A model that has learned no
-        language calls every text ``und`` and rejects only those.
+        language calls every text ``und`` and rejects only those. An empty table gives an empty table. A text takes
+        about 50 bytes of memory per character.
         """
         fields = "lang_pred string, score double, distance double, rejected boolean"
         return annotate(docs, text, lambda: partial(self._judge, self._reach(), max_distance), fields)

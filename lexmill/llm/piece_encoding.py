@@ -33,7 +33,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
 
     No begin or end token is added. Characters outside the vocabulary become byte pieces, or the unknown piece if the
     model has none. ``lossless`` tells whether decoding gives the text back; it does not where the model normalizes,
-    and a literal ``▁`` comes back as a space. A null text counts as empty and has no tokens.
+    and a literal ``▁`` comes back as a space. A null text counts as empty and has no tokens, and an empty table gives
+    an empty table. A text may be of any length, so long as a task can hold it with its words and ids.
     """
     model = PieceModel.parse(read_tokenizer_file(docs.sparkSession, model_path))
 

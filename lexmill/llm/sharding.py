@@ -33,6 +33,10 @@ def assign_shards(
     counts as 0. A group larger than a shard's fair share gets a shard of its own, and with few groups some shards
     stay empty. Shards depend only on the groups and their sizes, not on the order or partitioning of the rows.
     ``block_groups``, the groups that one task places, should be many times ``shards``.
+
+    Groups of equal size are placed in the order of their hash, which is also their order within a shard. The rows of
+    a group, repeated ones too, keep the order in which they were read. An empty table gives an empty table. A row
+    may be as large as a task can hold; only its size is looked at.
     """
     name = unused_name(rows, "placing")
     facts = F.struct(

@@ -57,7 +57,8 @@ def near_duplicate_groups(
     """The id, ``fingerprint`` and ``component_id`` of every row; other columns are not carried along.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the smallest id that
-    links lead to, or null if all of them are null. Texts without words are copies of one another.
+    links lead to, or null if all of them are null. Texts without words are copies of one another, and so are repeated
+    rows. An empty table gives no rows. A text may be of any length, so long as a task can hold it with its shingles.
     """
     members = _members(docs, text, id_column, shingle_words, max_distance)
     return members.select(F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))

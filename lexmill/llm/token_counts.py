@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", *, li
     """Add ``n_bytes``, ``n_tokens``, ``n_whole`` (tokens counted by the shortcut) and ``over_limit``.
 
     ``tokenizer_path`` is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file. Counts equal that library's
-    for the whole text, without added special tokens, truncation or padding. A null text counts as empty.
+    for the whole text, without added special tokens, truncation or padding. A null text counts as empty, and an empty
+    table gives an empty table. A text may be of any length, so long as a task can hold it with its pre-tokens.
     """
     serialized = read_tokenizer_file(docs.sparkSession, tokenizer_path)
     take_apart = _json_stages if tokenizer_path.endswith(".json") else _sentencepiece_stages

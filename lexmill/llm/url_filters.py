@@ -37,6 +37,7 @@ def judge_urls(
     ``rules`` has the columns ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the path
     starts with its own. The longest rule wins; on a tie the one with the longer host, and then ``block``. A null path
     fits every path, and a rule without a host, or with a verdict other than ``allow`` or ``block``, is ignored.
+    Without rules every page gets the ``default``, and an empty table gives an empty table. URLs are compared whole.
     """
     parsed = unused_name(pages, "parsed")
     host, path = (F.regexp_extract(or_empty(url), _URL, group) for group in (1, 2))

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +49,31 @@ def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
     assert sorted(after) == sorted(before)
 
 
+def test_scores_equal_plain_tfidf_and_cosines(spark):
+    training = [(invented(letters, seed)[:40], letters) for letters in ("abc", "bcd") for seed in range(8)]
+    new = [(invented(letters, 99)[:60].upper(), None) for letters in ("ab", "bcd", "abcd")]
+
+    def ngrams(text: str) -> Counter:
+        spaced = f" {' '.join(text.lower().split())} "
+        found = (spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+        return Counter(ngram for ngram in found if ngram != " ")
+
+    def unit(weights: dict) -> Counter:
+        return Counter({ngram: weight / math.hypot(*weights.values()) for ngram, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        counts = ngrams(text).items()
+        return unit({ngram: (1 + math.log(tf)) * (math.log(17 / (1 + df[ngram])) + 1) for ngram, tf in counts})
+
+    df = Counter(ngram for text, _ in training for ngram in ngrams(text))
+    sums = {name: sum((vector(text) for text, lang in training if lang == name), Counter()) for name in ("abc", "bcd")}
+    model = fit_language_identifier(spark.createDataFrame(training, SCHEMA), centroids_per_language=1)
+    for row in model.identify(spark.createDataFrame(new, SCHEMA)).collect():
+        cosines = {name: sum(unit(sums[name])[n] * x for n, x in vector(row.text).items()) for name in sums}
+        assert row.lang_pred == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(cosines[row.lang_pred], abs=1e-5)
+
+
 def test_a_language_in_two_scripts_needs_several_centroids(spark, examples, model):
     new = spark.createDataFrame([(invented(letters, 99), None) for letters in ("aeiklmn", "аеиклмн")], SCHEMA)
     several = model.identify(new).collect()

@@ -30,6 +30,20 @@ def test_differencing_beats_greedy_placement_on_the_classic_case():
     assert largest_differencing(np.array([5, 3]), np.array([2, 5, 0])).tolist() == [2, 0]
 
 
+def test_shards_equal_plain_differencing_of_lists(spark):
+    draw = np.random.default_rng(0)
+    table = list(zip(draw.integers(60, size=200).tolist(), draw.integers(10**9, size=200).tolist()))
+    groups = Counter()
+    for group, size in table:
+        groups[group] += size
+    partitions = [[0, 0, 0, 0, size] for size in groups.values()]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda sums: sums[-1] - sums[0])
+        partitions.append(sorted(map(sum, zip(partitions.pop(), reversed(partitions.pop())))))
+    placed = assign_shards(spark.createDataFrame(table, "group int, size long"), 5, "size", "group")
+    assert loads_of(rows(placed), 5) == partitions[0]
+
+
 def test_documents_fill_forty_even_shards(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in read(sample_dir, "documents")}
     result = jobs.shard_documents(spark, sample_dir).collect()
