@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, toxicity, near duplicates, benchmark leaks, SentencePiece.
 
 Each stage takes the documents that the one before kept. The first four return the rows they keep, unchanged,
-whatever columns those have. Every stage accepts an empty table.
+whatever columns those have. Every stage accepts an empty table and reads whole texts, of any length that a task can
+hold about fifty times over. Repeated rows fare alike, except that only one of them survives near-dedup.
 """
 
 from collections.abc import Callable
