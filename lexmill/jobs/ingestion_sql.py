@@ -35,6 +35,12 @@ SELECT path, reason, count(*) AS n_rejected, (sum(count(*)) OVER (PARTITION BY p
 FROM {_DELIVERED} GROUP BY path, reason QUALIFY reason IS NOT NULL
 """
 
+UPSERT_QUESTION_DELIVERIES = f"""
+SELECT qid, question_text, target, path AS source_path
+FROM (SELECT * FROM {_DELIVERED} WHERE reason IS NULL UNION ALL BY NAME SELECT * FROM questions)
+QUALIFY row_number() OVER (PARTITION BY qid ORDER BY received_at DESC NULLS LAST, path DESC, record_no DESC) = 1
+"""
+
 LOAD_REVIEW_FOLDERS = f"SELECT * FROM {REVIEWS}"
 
 LOAD_WORD_VECTORS = f"SELECT * FROM {VECTORS}"

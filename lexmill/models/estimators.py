@@ -135,7 +135,8 @@ class LinearClassifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter
         kind, examples = self.getOrDefault("kind"), training.examples.frame.toDF("label", "features", "weight")
         objectives = [math.inf] * _JUDGED_STEPS
         for steps, point in enumerate(descend(examples, kind, self.getOrDefault("cost"))):
-            if steps >= limit or objectives[-_JUDGED_STEPS] - point.objective <= self.getTol() * point.objective:
+            gain = objectives[-_JUDGED_STEPS] - point.objective
+            if steps >= limit or gain <= self.getTol() * max(1.0, point.objective):
                 break
             objectives.append(point.objective)
         columns = {"featuresCol": self.getFeaturesCol(), "probabilityCol": "" if kind == "svm" else "probability"}

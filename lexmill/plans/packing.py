@@ -24,9 +24,10 @@ def spread_by_size(rows: DataFrame, size: ColumnOrName, task_bytes: int) -> Data
 
 
 def broadcast_parts(table: Measured, most_bytes: int | None = None) -> Iterator[DataFrame]:
-    """A table in parts that each take at most ``most_bytes``, by default the broadcast limit, or are a single row.
+    """A table in parts that each take at most ``most_bytes``, or are a single row.
 
-    The limit holds only if the caller is done with one part before it broadcasts the next.
+    The default is the broadcast limit, but 1 MB at least. It holds only if the caller is done with one part before it
+    broadcasts the next.
     """
     most_bytes = most_bytes or max(broadcast_limit(table.frame.sparkSession), _SMALLEST_BROADCAST_BYTES)
     if table.bytes <= most_bytes:
