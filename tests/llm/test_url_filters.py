@@ -64,7 +64,7 @@ def test_awkward_rows_and_empty_tables(spark, awkward_docs, no_docs):
     rules = spark.createDataFrame(jobs.URL_RULES, RULES)
     pages = awkward_docs.selectExpr("*", "concat('http://net/es/', text) AS host", "0 AS rule", "0 AS verdict")
     judged = judge_urls(pages, rules, "host", "doc_id")
-    assert_keeps_other_columns(judged)
+    assert_keeps_other_columns(judged, "path")
     expected = [(number, "allow" if text is None else "block") for number, text in AWKWARD_TEXTS]
     assert_same_rows(judged.select("doc_id", "verdict"), expected)
     assert judge_urls(no_docs, rules, "text", "doc_id").collect() == []
