@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexmill.llm.interval_search import PostingLists
-from lexmill.llm.words import SplitTexts, in_shards
+from lexmill.llm.rows import in_shards
+from lexmill.llm.words import SplitTexts
 from lexmill.plans.arrays import flat_values, to_lists
 from lexmill.plans.lookups import lookup
 from lexmill.plans.packing import broadcast_parts

@@ -27,8 +27,8 @@ from lexmill.functions.characters import escape
 from lexmill.functions.expressions import constant, quotient
 from lexmill.functions.tokens import tokenize
 from lexmill.llm.automata import CountAutomaton
-from lexmill.llm.rows import ascii_lower
-from lexmill.llm.words import SplitTexts, in_shards
+from lexmill.llm.rows import ascii_lower, in_shards
+from lexmill.llm.words import SplitTexts
 from lexmill.plans.arrays import by_block, from_rows
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import number_rows
@@ -119,7 +119,7 @@ def count_phrases(
 ) -> PhraseCounts:
     """Count the runs of up to ``longest`` words per ``group`` of a table of ``text``, and keep the frequent ones.
 
-    A task holds the phrases of about ``shard_bytes`` of text, or of one longer text, in twenty times that memory.
+    A task holds the phrases of about ``shard_bytes`` of text, or of one longer text, in about 25 times that memory.
     """
     ranges = _choose_ranges(texts, longest, shard_bytes, fan_out)
     schema = from_arrow_schema(_PIECE)

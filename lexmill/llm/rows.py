@@ -83,6 +83,20 @@ def in_parts(batch: pa.Array, most_bytes: int) -> list[pa.Array]:
     return in_parts(batch[: len(batch) // 2], most_bytes) + in_parts(batch[len(batch) // 2 :], most_bytes)
 
 
+def in_shards(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches of nearly ``most_bytes``. Only a single row can make a larger one."""
+    held, size = [], 0
+    for part in (part for batch in batches for part in in_parts(batch, most_bytes // 8)):
+        if held and size + part.nbytes > most_bytes:
+            shard, held, size = pa.concat_batches(held), [], 0
+            yield shard
+            pa.default_memory_pool().release_unused()
+        held.append(part)
+        size += part.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def attach_by_group(rows: DataFrame, group: Column, spread_by: ColumnOrName, results: DataFrame) -> DataFrame:
     """Add the other columns of ``results``, which has one row per ``key``, to all rows whose ``group`` is that key.
 

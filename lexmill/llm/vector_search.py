@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexmill.functions.expressions import all_finite, quotient
-from lexmill.llm.words import in_shards
+from lexmill.llm.rows import in_shards
 from lexmill.plans.arrays import flat_values
 from lexmill.plans.packing import broadcast_parts
 from lexmill.plans.ranking import number_rows, top_per_group

@@ -1,27 +1,9 @@
 """Inside a task: cutting megabytes of text into words at once, without a Python object per word."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lexmill.llm.rows import in_parts
-
-
-def in_shards(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A task's rows in batches of nearly ``most_bytes``. Only a single row can make a larger one."""
-    held, size = [], 0
-    for part in (part for batch in batches for part in in_parts(batch, most_bytes // 8)):
-        if held and size + part.nbytes > most_bytes:
-            shard, held, size = pa.concat_batches(held), [], 0
-            yield shard
-            pa.default_memory_pool().release_unused()
-        held.append(part)
-        size += part.nbytes
-    if held:
-        yield pa.concat_batches(held)
-
 
 def as_strings(letters: bytes | np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Cut UTF-8 bytes into consecutive strings of the given lengths."""
