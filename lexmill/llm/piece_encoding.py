@@ -13,7 +13,7 @@ import codecs
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import compress, count, pairwise
+from itertools import compress, count, groupby, pairwise
 from math import inf
 from operator import ne
 
@@ -219,10 +219,14 @@ class PieceDecoder:
             UNKNOWN: lambda piece: processor.decode([processor.unk_id()]).encode(),
         }
         self._bytes = [surfaces[kind](piece) for piece, kind in zip(model.pieces, model.kinds)]
+        self._controls = {number for number, kind in enumerate(model.kinds) if kind == CONTROL}
         self._pieces, self._has_dummy_prefix = model.pieces, processor.normalize("a").startswith(SPACE)
         codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1))
 
     def decode(self, ids: Sequence[int]) -> str:
-        text = b"".join(map(self._bytes.__getitem__, ids)).decode(errors=_REPLACE_EACH_BYTE)
+        # A control piece has no text, but the bytes on its two sides never make up one character.
+        controls = self._controls
+        runs = [ids] if controls.isdisjoint(ids) else (run for _, run in groupby(ids, controls.__contains__))
+        text = "".join(b"".join(map(self._bytes.__getitem__, run)).decode(errors=_REPLACE_EACH_BYTE) for run in runs)
         first = next((self._pieces[number] for number in ids if self._bytes[number]), "")
         return text[1:] if self._has_dummy_prefix and first.startswith(SPACE) else text

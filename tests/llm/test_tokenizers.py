@@ -5,7 +5,7 @@ import struct
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -54,6 +54,7 @@ def test_viterbi_finds_the_ids_that_merging_gives(library, codec, texts):
 
 @settings(max_examples=1000, deadline=None, database=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=8))
+@example(ids=[197, 1, 131])
 def test_any_ids_decode_as_in_the_library(library, codec, ids):
     assert codec[1].decode(ids) == library.decode(ids)
 
