@@ -10,13 +10,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.expressions import constant
 from lexmill.llm.code_points import character_class, lower_code_points
 from lexmill.llm.rows import annotate, values
+from lexmill.llm.samples import within_budget
 from lexmill.plans.arrays import from_matrix, to_matrix
+from lexmill.plans.staging import checkpoint
 
 UNDETERMINED = "und"
 # At 256 KB each, this many centroids make a model of 256 MB.
@@ -78,17 +80,21 @@ def fit_language_identifier(
     *,
     centroids_per_language: int = 4,
     examples_per_language: int = 2000,
+    bytes_per_language: int = 32 * 2**20,
 ) -> LanguageIdentifier:
     """Learn from the rows that have a language and a text with a letter; there may be none.
 
     Document frequencies count all of them. Each language is then clustered in its own task, on at most
-    ``examples_per_language`` distinct whole texts, drawn by a hash of the text.
+    ``examples_per_language`` distinct whole texts, drawn by a hash of the text. The draw ends sooner with the text at
+    which it reaches ``bytes_per_language``.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    figures = F.count("*").alias("rows"), F.count_distinct("draw").alias("texts"), F.min("draw").alias("least")
-    sizes = drawn.groupBy("language").agg(*figures).take(MAX_CENTROIDS + 1)
+    copies = drawn.groupBy("language", "draw")
+    distinct = checkpoint(copies.agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes")))
+    figures = F.sum("rows").alias("rows"), F.count("*").alias("texts"), F.min("draw").alias("least")
+    sizes = distinct.groupBy("language").agg(*figures).take(MAX_CENTROIDS + 1)
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"A model holds at most {MAX_CENTROIDS} centroids; use fewer languages or fewer for each.")
     idf = _inverse_frequencies(labelled.select("text"), sum(size.rows for size in sizes))
@@ -99,13 +105,18 @@ def fit_language_identifier(
         return pa.table({"language": examples["language"][: len(found)], "centroid": from_matrix(found)})
 
     shares = {size.language: max(examples_per_language / size.texts, size.least) for size in sizes}
-    sample = drawn.where(F.col("draw") <= constant(shares, "map<string, double>")[F.col("language")]).distinct()
+    affordable = within_budget(distinct.where(_drawn_up_to(shares)), "language", ["draw"], "bytes", bytes_per_language)
+    sample = drawn.where(_drawn_up_to(dict(affordable.groupBy("language").max("draw").collect()))).distinct()
     fitted = sample.groupBy("language").applyInArrow(cluster, "language string, centroid array<float>")
     table = fitted.toArrow().sort_by("language")
     centroids = np.ascontiguousarray(to_matrix(table["centroid"], _BUCKETS).T)
     return LanguageIdentifier(idf, centroids, table["language"].to_pylist())
 
 
+def _drawn_up_to(last_draws: dict[str, float]) -> Column:
+    return F.col("draw") <= constant(last_draws, "map<string, double>")[F.col("language")]
+
+
 def _inverse_frequencies(texts: DataFrame, documents: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(_BUCKETS, np.int64)

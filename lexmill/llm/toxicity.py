@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from lexmill.llm.code_points import character_class, lower_code_points
 from lexmill.llm.factorization_machine import Examples, Machine, fit_machine, sigmoid
 from lexmill.llm.rows import annotate
+from lexmill.llm.samples import within_budget
 from lexmill.plans.ranking import top_per_group
+from lexmill.plans.staging import checkpoint
 
 _IN_WORD = character_class(r"\w")
 _PLACE_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
@@ -56,15 +58,19 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     examples_per_class: int = 10_000,
+    terms_per_class: int = 10_000_000,
     rank: int = 4,
     max_epochs: int = 50,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1. Of contradicting labels, 1 counts.
 
     The fit uses the whole texts of at most ``examples_per_class`` documents of each class, drawn by a hash of their
-    id; equal texts count once. The bias is then corrected for the unequal sampling. Every term of these texts is
-    learned, in whole epochs. The penalties and the number of epochs are chosen on a fifth of the same texts: training
-    ends when two epochs lower the mean log loss there by less than 0.001, or after ``max_epochs``.
+    id; equal texts count once. The draw ends sooner with the text at which the distinct terms of each add up to
+    ``terms_per_class``, of four bytes each. The bias is then corrected for the unequal sampling.
+
+    Every term of these texts is learned, in whole epochs. The penalties and the number of epochs are chosen on a fifth
+    of the same texts: training ends when two epochs lower the mean log loss there by less than 0.001, or after
+    ``max_epochs``.
 
     Without examples of both classes, every text gets the smoothed share of toxic examples, which is 0.5 for none.
     """
@@ -72,7 +78,7 @@ def fit_toxicity_model(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     marks = marks.agg(F.max(F.col(label).cast("int")).alias("label")).join(texts.select("id"), "id", "semi")
     class_sizes = dict(marks.groupBy("label").count().collect())
-    examples, toxic = _draw_examples(texts, marks, examples_per_class)
+    examples, toxic, drawn = _fetch(_draw_examples(texts, marks, examples_per_class, terms_per_class))
 
     if toxic.all() or not toxic.any():
         bias = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
@@ -80,22 +86,29 @@ def fit_toxicity_model(
     terms = pd.Index(pd.unique(np.concatenate(examples)))
     examples = Examples([_known(terms, example) for example in examples], toxic, len(terms))
     machine = fit_machine(examples, rank, max_epochs)
-    clean_share, toxic_share = (min(1, examples_per_class / class_sizes[value]) for value in (0, 1))
+    clean_share, toxic_share = (drawn[value] / class_sizes[value] for value in (0, 1))
     machine.bias += np.log(clean_share / toxic_share)
     return ToxicityModel(terms, machine)
 
 
-def _draw_examples(texts: DataFrame, marks: DataFrame, per_class: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The term hashes and the classes of the sample. Ids are drawn first, so that no text is shuffled."""
+def _draw_examples(texts: DataFrame, marks: DataFrame, per_class: int, terms_per_class: int) -> DataFrame:
+    """The ``digest``, ``label`` and hashed ``terms`` of the sample. Ids are drawn first, so no text is shuffled."""
     clean, toxic = (marks.where(F.col("label") == value).orderBy(F.xxhash64("id")).limit(per_class) for value in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("digest", F.xxhash64("text", "label"))
     hashed = annotate(chosen, "text", lambda: lambda text: (_term_hashes(text),), "terms array<int>")
     # One text per id holds the bound even if ids are repeated among the documents.
-    one_each = top_per_group(hashed.drop("text"), ["id"], ["digest"], 1)
-    table = one_each.select("digest", "label", "terms").repartition(_FETCHED_PARTS).toArrow()
+    one_each = checkpoint(top_per_group(hashed.drop("text"), ["id"], ["digest"], 1))
+    sizes = one_each.select("id", "label", F.array_size("terms").alias("size"))
+    affordable = within_budget(sizes, "label", [F.xxhash64("id")], "size", terms_per_class).select("id")
+    return one_each.join(F.broadcast(affordable), "id", "semi").select("digest", "label", "terms")
+
+
+def _fetch(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The terms of each distinct text, whether it is toxic, and how many documents were drawn of each class."""
+    table = sample.repartition(_FETCHED_PARTS).toArrow()
     _, distinct = np.unique(table["digest"].to_numpy(), return_index=True)
-    examples = [terms.values.to_numpy() for terms in table["terms"]]
-    return [examples[row] for row in distinct], table["label"].to_numpy()[distinct] == 1
+    examples, labels = [terms.values.to_numpy() for terms in table["terms"]], table["label"].to_numpy()
+    return [examples[row] for row in distinct], labels[distinct] == 1, np.bincount(labels, minlength=2)
 
 
 def _term_hashes(text: str | None) -> np.ndarray:
