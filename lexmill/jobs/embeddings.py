@@ -67,19 +67,20 @@ def train_skipgram_vectors(
     *,
     window: int = 2,
     passes: int = 2,
-    replicas: int = 4,
+    min_blocks: int = 4,
     seed: int = 0,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train skip-gram vectors for every word of the text files, to use in place of pretrained ones.
 
     They are written as the table ``vectors`` and as the text ``vector_lines``, frequent words first. Long files are
-    cut into pieces of a few thousand characters, and a word's context ends with its piece. ``replicas`` of the model
-    train in parallel and are averaged; give a large corpus one for every few million words.
+    cut into pieces of a few thousand characters, and a word's context ends with its piece. At least ``min_blocks``
+    tasks train at a time, each on its own part of the one model.
     """
     pieces = inputs.report_pieces(spark, data_dir, WORDS, overlap=0, text=F.lower("content"))
     sentences = pieces.select(tokenize("piece", WORDS).alias("words"))
+    fitted = fit_skipgram(sentences, "words", DIMENSION, window, passes, seed, min_blocks)
     with job_output(spark, output_dir) as output:
-        vectors = output.table("vectors", fit_skipgram(sentences, "words", DIMENSION, window, passes, seed, replicas))
+        vectors = output.table("vectors", fitted.select("word", "n", "vector"))
         write_word_vectors(vectors, output.path("vector_lines"))
     return vectors

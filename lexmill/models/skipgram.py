@@ -1,42 +1,149 @@
-"""Skip-gram word vectors, trained by MLlib."""
+"""Skip-gram word vectors with negative sampling (Mikolov and others 2013), whose parameters stay in a table.
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+The corpus is read twice, for its words and for the summed weight of each pair of a word and a context. Words are
+dealt into blocks, which cuts the pairs into a grid of cells. The cells of one diagonal share no parameter, so tasks
+train them side by side, with the result of training them one after another (Gemulla and others 2011). Nothing is
+averaged, and the driver holds no vector. Even the commonest word has only one pair per context, so no cell is hot.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.models.memory import admitted
-from lexmill.operators.vocabulary import count_occurrences
-from lexmill.plans.staging import checkpoint, stage
+from lexmill.functions.expressions import quotient
+from lexmill.models.negative_sampling import record_type, train_cell
+from lexmill.operators.vocabulary import count_occurrences, total
+from lexmill.plans.arrays import by_block, from_matrix
+from lexmill.plans.lookups import lookup_each
+from lexmill.plans.ranking import number_rows
+from lexmill.plans.staging import Measured, checkpoint, stage, store
 
-# MLlib holds an input and an output vector of floats per word, and also their broadcasts and the updates to them.
-_BYTES_PER_COMPONENT = 2 * 4 * 4
+_BLOCK_BYTES = 64 * 2**20
+_PAIRS_PER_CELL = 2_000_000
+# The pairs of a word with more than about this share of the text weigh less.
+_COMMON_SHARE = 1e-3
+_START_LENGTH = 0.1
+_BLOCKS = "block int, is_context boolean, parameters binary"
+_VECTORS = "word string, n long, vector array<float>, context_vector array<float>"
 
 
 def fit_skipgram(
-    sentences: DataFrame, words: str, dimension: int, window: int, passes: int, seed: int, replicas: int = 4
+    sentences: DataFrame, words: str, dimension: int, window: int, passes: int, seed: int, min_blocks: int = 4
 ) -> DataFrame:
-    """Every ``word``, however rare, with its occurrences ``n`` and its ``vector``. No context crosses rows.
+    """Every ``word``, however rare, with its occurrences ``n``, its ``vector`` and its ``context_vector``.
+
+    No context crosses rows, and a word that has none keeps its small random start. There are ``min_blocks`` blocks, or
+    as many more as keep a task's memory bounded. So many tasks train at a time, and a pass takes so many steps, each
+    of which is checkpointed. The result depends on the text and the arguments alone, not on the cluster.
+    """
+    if min(dimension, window, passes, min_blocks) < 1:
+        raise ValueError("The dimension, the window, the passes and the blocks must each be at least 1.")
+    sentences = checkpoint(sentences.select(F.col(words).alias("words")))
+    counts = count_occurrences(sentences, "words").withColumnRenamed("term", "word")
+    vocabulary = number_rows(counts, [F.desc("n"), "word"], "id")
+    pairs = stage(_numbered_pairs(context_weights(sentences, "words", window), vocabulary))
+
+    by_memory = vocabulary.rows * record_type(dimension).itemsize / _BLOCK_BYTES
+    blocks = math.ceil(max(min_blocks, by_memory, math.sqrt(2 * pairs.rows / _PAIRS_PER_CELL)))
+    grid = _Grid(max(1, min(blocks, vocabulary.rows)), dimension, seed % 2**64)
+    dealt = by_block(vocabulary.frame.withColumn("block", (F.col("id") % grid.blocks).cast("int")), grid.blocks)
+    cells, model = _cells(pairs.frame, grid.blocks), dealt.applyInArrow(lambda block: grid.start(block), _BLOCKS)
+    for step in range(passes * grid.blocks):
+        model = checkpoint(_train_diagonal(grid, step, model, cells))
+    named = by_block(model, grid.blocks).cogroup(dealt)
+    return named.applyInArrow(lambda trained, block: grid.list_vectors(trained, block), _VECTORS)
+
+
+def context_weights(sentences: DataFrame, words: str, window: int) -> DataFrame:
+    """Each two words, the ``lesser`` and the ``greater``, that occur within ``window`` places, and their ``weight``.
+
+    An occurrence weighs 1 for neighbours, and ``1 / window`` less for each place further. A null takes up a place.
+    """
+    shifted = (F.slice(words, 1 + step, F.array_size(words)).alias(str(step)) for step in range(window + 1))
+    followers = F.array(*map(str, range(1, window + 1)))
+    places = sentences.select(F.inline(F.arrays_zip(*shifted)))
+    near = places.select(F.col("0").alias("word"), F.posexplode(followers).alias("gap", "other")).dropna()
+    pair = F.least("word", "other").alias("lesser"), F.greatest("word", "other").alias("greater")
+    return near.groupBy(*pair).agg((F.sum(window - F.col("gap")) / window).alias("weight"))
+
+
+def _numbered_pairs(pairs: DataFrame, vocabulary: Measured) -> DataFrame:
+    """The pairs by ids. Common words are not skipped at random; their pairs get the weight that this would leave."""
+    rarity = _COMMON_SHARE * total(vocabulary.frame, F.sum("n")) / F.col("n")
+    kept = F.least(F.sqrt(rarity) + rarity, F.lit(1.0))
+
+    def facts(side: str) -> Measured:
+        return vocabulary.select(F.col("word").alias(side), F.col("id").alias(f"{side}_id"), kept.alias(f"{side}_kept"))
+
+    numbered = lookup_each(pairs, [(facts(side), [side]) for side in ("lesser", "greater")])
+    weight = F.col("weight") * F.col("lesser_kept") * F.col("greater_kept")
+    return numbered.select("lesser_id", "greater_id", weight.cast("float").alias("weight"))
 
-    So many ``replicas`` train side by side, each on its own share of the text, and are averaged after each pass. Their
-    number is part of the model and never changes by itself; give a large corpus one for every few million words.
-    MLlib holds all vectors on the driver, so a vocabulary beyond the budget in ``models.memory`` is an error.
+
+def _cells(pairs: DataFrame, blocks: int) -> DataFrame:
+    """Each pair in both directions, as slots, with the word's ``block``. A step reads only its ``diagonal``."""
+    both = pairs.select(F.stack(F.lit(2), "lesser_id", "greater_id", "greater_id", "lesser_id"), "weight")
+    word, context = F.col("word"), F.col("context")
+    places = {
+        "diagonal": F.pmod(context - word, F.lit(blocks)),
+        "block": word % blocks,
+        "word": quotient(word, blocks),
+        "context": quotient(context, blocks),
+    }
+    narrow = (place.cast("int").alias(name) for name, place in places.items())
+    return store(both.toDF("word", "context", "weight").select(*narrow, "weight").orderBy("diagonal", "block"))
+
+
+def _train_diagonal(grid: "_Grid", step: int, model: DataFrame, cells: DataFrame) -> DataFrame:
+    """Bring each block of words together with one block of contexts and their pairs, and train both."""
+    diagonal = step % grid.blocks
+    meeting = F.pmod(F.col("block") - F.when(F.col("is_context"), diagonal).otherwise(0), F.lit(grid.blocks))
+    pairs = cells.where(F.col("diagonal") == diagonal).drop("diagonal")
+    met = by_block(model.withColumn("cell", meeting), grid.blocks, "cell").cogroup(by_block(pairs, grid.blocks))
+    return met.applyInArrow(lambda blocks, cell: grid.train(step, blocks, cell), _BLOCKS)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """What tasks do with blocks. A word lies in block ``id % blocks``, at slot ``id // blocks``.
+
+    A model has two rows per block, which hold the ``parameters`` of its words as words and as contexts.
     """
-    sentences = checkpoint(sentences.select(F.col(words).alias("words")).where(F.array_size("words") > 0))
-    counts = stage(count_occurrences(sentences, "words").withColumnRenamed("term", "word"))
-    if counts.rows < 2:
-        # With nothing to predict, any direction is as good as another.
-        return counts.frame.withColumn("vector", F.array_repeat(F.lit(dimension**-0.5).cast("float"), dimension))
-    trainer = Word2Vec(
-        inputCol="words",
-        vectorSize=dimension,
-        minCount=1,
-        windowSize=window,
-        maxIter=passes,
-        numPartitions=replicas,
-        seed=seed,
-    )
-    with admitted(sentences.sparkSession, _BYTES_PER_COMPONENT * dimension * counts.rows, f"{counts.rows} words"):
-        model = trainer.fit(sentences)
-    vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
-    return counts.frame.join(vectors, "word")
+
+    blocks: int
+    dimension: int
+    seed: int
+
+    def start(self, vocabulary: pa.Table) -> pa.Table:
+        block = vocabulary["block"][0].as_py()
+        words, contexts = np.zeros((2, len(vocabulary)), record_type(self.dimension))
+        contexts["n"] = vocabulary.sort_by("id")["n"].to_numpy()
+        draws = np.random.default_rng([self.seed, block]).standard_normal(words["vector"].shape, np.float32)
+        words["vector"] = draws * (_START_LENGTH / math.sqrt(self.dimension))
+        return _pack(block, words, block, contexts)
+
+    def train(self, step: int, blocks: pa.Table, pairs: pa.Table) -> pa.Table:
+        block, (words, contexts) = blocks["cell"][0].as_py(), self._unpack(blocks)
+        ordered = pairs.sort_by([("word", "ascending"), ("context", "ascending")])
+        columns = (ordered[name].to_numpy() for name in ("word", "context", "weight"))
+        train_cell(words, contexts, *columns, np.random.default_rng([self.seed, block, step + 1]))
+        return _pack(block, words, (block + step) % self.blocks, contexts)
+
+    def list_vectors(self, blocks: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        ordered, (words, contexts) = vocabulary.sort_by("id"), self._unpack(blocks)
+        vectors = {"vector": from_matrix(words["vector"]), "context_vector": from_matrix(contexts["vector"])}
+        return pa.table({"word": ordered["word"], "n": ordered["n"], **vectors})
+
+    def _unpack(self, blocks: pa.Table) -> list[np.ndarray]:
+        """The parameters of a block of words, and those of a block of contexts."""
+        stored = blocks.sort_by("is_context")["parameters"]
+        return [np.frombuffer(parameters.as_buffer(), record_type(self.dimension)).copy() for parameters in stored]
+
+
+def _pack(block: int, words: np.ndarray, context_block: int, contexts: np.ndarray) -> pa.Table:
+    blocks = pa.array([block, context_block], pa.int32())
+    return pa.table({"block": blocks, "is_context": [False, True], "parameters": [words.tobytes(), contexts.tobytes()]})

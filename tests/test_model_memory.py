@@ -114,8 +114,12 @@ def test_the_guard_counts_the_optimizers_copies(spark, texts):
     with settings(spark, {MODEL_BYTES_SETTING: FIT_BYTES - 1}):
         with pytest.raises(ValueError, match="7 features"):
             classifiers.fit(classifiers.on_tfidf(LogisticRegression(), Analyzer()), texts)
-        with pytest.raises(ValueError, match="7 words"):
-            fit_skipgram(texts.select(F.split("text", " ").alias("words")), "words", 300, window=1, passes=1, seed=0)
+
+
+def test_skipgram_vectors_take_nothing_of_the_budget(spark, texts):
+    sentences = texts.select(F.split("text", " ").alias("words"))
+    with settings(spark, {MODEL_BYTES_SETTING: 0}):
+        assert fit_skipgram(sentences, "words", 300, window=1, passes=1, seed=0, min_blocks=1).count() == 7
 
 
 def test_a_logistic_model_beyond_the_budget_reaches_the_same_optimum_in_a_table(spark, problem, tmp_path):
