@@ -4,11 +4,13 @@ Spark's own readers pass over empty files and names that start with a dot or an
 one place. So folders of whole files are listed and read inside tasks, through Arrow's file systems.
 """
 
+import os
 import posixpath
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,10 +26,12 @@ from lexmill.plans.staging import stage
 from lexmill.sources.folders import StoragePath
 
 _FOLDERS_PER_TASK = 100
+_NAMES_AT_ONCE = 10_000
 _BYTES_PER_TASK = 128 * 2**20
 # Opening a file takes about as long as working through this much text.
 _OPENING_BYTES = 16 * 2**10
 _BYTES_PER_BATCH = 16 * 2**20
+_CHECKSUM = re.compile(r"\.(.+)\.crc", re.DOTALL)
 _ENTRY = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64(), "is_folder": pa.bool_()}
 )
@@ -49,11 +53,17 @@ class FileTree:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "FileTree":
-        """List a tree level by level, many folders at a time."""
+        """List a tree level by level, many folders at a time.
+
+        A folder gives its names as one sequence. Looking each of them up, which is the slow part on a mounted file
+        system, is shared evenly among tasks, also if one folder holds all files.
+        """
         uri = re.sub("^s3[an]:", "s3:", StoragePath(spark, root).uri())
         folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
         while not folders.isEmpty():
-            levels.append(stage(folders.mapInArrow(partial(_list, uri), from_arrow_schema(_ENTRY))))
+            names = stage(folders.mapInArrow(partial(_list, uri), from_arrow_schema(_ENTRY)))
+            dealt = names.spread("path", rows_per_task=_NAMES_AT_ONCE)
+            levels.append(stage(dealt.mapInArrow(partial(_complete, uri), dealt.schema)))
             folders = levels[-1].where(F.col("is_folder")).spread("path", rows_per_task=_FOLDERS_PER_TASK)
         entries = reduce(DataFrame.union, (level.frame for level in levels))
         return cls(uri, entries.where(~F.col("is_folder")).drop("is_folder"))
@@ -101,15 +111,44 @@ def read_numbered_files(spark: SparkSession, root: str, compression: str | None
 
 def _list(uri: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
-    for folder in (path for batch in folders for path in batch["path"].to_pylist()):
-        found = system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
-        checksums = {f".{entry.base_name}.crc" for entry in found}
-        entries = [
-            (posixpath.join(folder, entry.base_name), (entry.mtime_ns or 0) // 1000, entry.size, not entry.is_file)
-            for entry in found
-            if entry.type in (fs.FileType.File, fs.FileType.Directory) and entry.base_name not in checksums
-        ]
-        yield from_rows(entries, _ENTRY)
+    paths = (path for batch in folders for path in batch["path"].to_pylist())
+    entries = (entry for folder in paths for entry in folder_entries(system, root, folder))
+    while some := list(islice(entries, _NAMES_AT_ONCE)):
+        yield from_rows(some, _ENTRY)
+
+
+def folder_entries(system: fs.FileSystem, root: str, folder: str) -> Iterator[tuple]:
+    """A mounted file system streams bare names. Other stores tell a whole folder at once, with times and sizes."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(posixpath.join(root, folder)) as names:
+            yield from ((posixpath.join(folder, found.name), None, None, None) for found in names)
+    else:
+        listed = system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+        yield from filter(None, (_entry(folder, found) for found in listed))
+
+
+def _entry(folder: str, found: fs.FileInfo) -> tuple | None:
+    """None for what is neither a file nor a folder, such as a pipe or a broken link."""
+    if found.type not in (fs.FileType.File, fs.FileType.Directory):
+        return None
+    return posixpath.join(folder, found.base_name), (found.mtime_ns or 0) // 1000, found.size, not found.is_file
+
+
+def _complete(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the bare names, and leave out checksums."""
+    system, root = fs.FileSystem.from_uri(uri)
+
+    def completed(entry: dict) -> tuple | None:
+        folder, name = posixpath.split(entry["path"])
+        owner = _CHECKSUM.fullmatch(name)
+        if owner and system.get_file_info(posixpath.join(root, folder, owner[1])).is_file:
+            return None
+        if entry["is_folder"] is None:
+            return _entry(folder, system.get_file_info(posixpath.join(root, folder, name)))
+        return tuple(entry.values())
+
+    for batch in batches:
+        yield from_rows(list(filter(None, map(completed, batch.to_pylist()))), _ENTRY)
 
 
 def _map_ranges(
