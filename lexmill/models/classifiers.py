@@ -65,9 +65,9 @@ def tfidf_logistic(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
     return on_tfidf(LinearClassifier("logistic"), analyzer)
 
 
-def tfidf_svm(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
-    """A support vector machine on unit-length TF-IDF."""
-    return on_tfidf(LinearClassifier("svm"), analyzer)
+def tfidf_svm(analyzer: Tokenizer = FOLDED_BIGRAMS, squared_hinge: bool = False) -> Pipeline:
+    """A support vector machine on unit-length TF-IDF, with the hinge loss or its square."""
+    return on_tfidf(LinearClassifier("squared_svm" if squared_hinge else "svm"), analyzer)
 
 
 def nb_logistic(analyzer: Tokenizer = FOLDED_BIGRAMS) -> Pipeline:
@@ -118,6 +118,7 @@ class NamedModel:
 
 MODELS = {
     "svm": NamedModel(tfidf_svm, "f1"),
+    "squared_svm": NamedModel(partial(tfidf_svm, squared_hinge=True), "f1"),
     "logistic": NamedModel(tfidf_logistic, "auc"),
     "nb_logistic": NamedModel(nb_logistic, "auc"),
     "hashed_logistic": NamedModel(hashed_logistic, "auc"),

@@ -28,7 +28,9 @@ logger = logging.getLogger(__name__)
 
 ITERATIONS_SETTING = "spark.lexmill.maxIterations"
 DEFAULT_ITERATIONS = 1000
+KINDS = ("logistic", "svm", "squared_svm")
 
+_MLLIB_ESTIMATORS = {"logistic": LogisticRegression, "svm": LinearSVC}
 _TRAINING_BYTES_PER_TASK = 8 * 2**20
 _ANCHOR_WEIGHT = 1e-14
 # What the anchor adds to every feature's weighted sum of squares, at a cost of 1 or more.
@@ -63,9 +65,14 @@ class _TrainingSet:
     def is_binary(self) -> bool:
         return len(self.class_sizes) == 2
 
+    @property
+    def outputs(self) -> int:
+        """How many coefficients a linear model of these examples has for each feature."""
+        return 1 if self.is_binary else len(self.class_sizes)
+
     def fitting_bytes(self) -> int:
         """What MLlib needs on the driver to fit a linear model to these examples."""
-        return optimizer_bytes(self.width * (1 if self.is_binary else len(self.class_sizes)))
+        return optimizer_bytes(self.width * self.outputs)
 
     def against_rest(self, label: str, value: int) -> "_TrainingSet":
         """The same examples with this class as 1 and all others as 0."""
@@ -75,18 +82,23 @@ class _TrainingSet:
 
 
 class LinearClassifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasTol):
-    """An ``svm`` or ``logistic`` classifier of labels from 0, regularized by a cost C on the summed loss.
+    """A linear classifier of labels from 0, regularized by a cost C on the summed loss.
+
+    Its ``kind`` is ``logistic``, ``svm`` with the hinge loss, or ``squared_svm`` with the square of it. That square
+    has no kinks, so its fit goes on to the optimum where one of the plain hinge may stall. With more than two classes,
+    the logistic model is multinomial, and an SVM is one model per class against the rest.
 
-    With more than two classes, the logistic model is multinomial, and the SVM is one model per class against the
-    rest. MLlib does the fit if its optimizer has room in the memory budget. A binary model that is too large for
-    that is fitted to the same objective in a table, by ``table_solver``.
+    MLlib does the fit if its optimizer has room in the memory budget. A model that is too large for that is fitted to
+    the same objective in a table, by ``table_solver``. So is every ``squared_svm``, since MLlib lacks its loss.
     """
 
-    kind = param("kind", "svm or logistic")
+    kind = param("kind", "logistic, svm or squared_svm")
     cost = param("cost", "the weight C of the loss against the L2 penalty")
     balanced = param("balanced", "whether to weight the examples so that all classes weigh the same")
 
     def __init__(self, kind: str = "logistic", cost: float = 1.0, tol: float = 1e-4, balanced: bool = False, **params):
+        if kind not in KINDS:
+            raise ValueError(f"Unknown kind {kind!r}; choose one of {', '.join(KINDS)}.")
         super().__init__(kind=kind, cost=cost, tol=tol, balanced=balanced, **params)
 
     def _fit(self, dataset: DataFrame) -> Model:
@@ -121,8 +133,9 @@ class LinearClassifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter
     def _fit_weighted(self, training: _TrainingSet, total_weight: float) -> Model:
         configured = int(training.spark.conf.get(ITERATIONS_SETTING, str(DEFAULT_ITERATIONS)))
         limit = self.getMaxIter() if self.isSet("maxIter") else configured
-        if training.is_binary and training.fitting_bytes() > model_budget(training.spark):
-            logger.info("%d coefficients are too many for the driver, and are fitted in a table.", training.width)
+        too_large = training.fitting_bytes() > model_budget(training.spark)
+        if too_large or self.getOrDefault("kind") not in _MLLIB_ESTIMATORS:
+            logger.info("%d coefficients are fitted in a table.", training.width * training.outputs)
             model, iterations = self._fit_in_table(training, limit)
         else:
             with admitted(training.spark, training.fitting_bytes(), f"{training.width} features"):
@@ -134,20 +147,20 @@ class LinearClassifier(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter
     def _fit_in_table(self, training: _TrainingSet, limit: int) -> tuple[Model, int]:
         kind, examples = self.getOrDefault("kind"), training.examples.frame.toDF("label", "features", "weight")
         objectives = [math.inf] * _JUDGED_STEPS
-        for steps, point in enumerate(descend(examples, kind, self.getOrDefault("cost"))):
+        for steps, point in enumerate(descend(examples, kind, self.getOrDefault("cost"), training.outputs)):
             gain = objectives[-_JUDGED_STEPS] - point.objective
             if steps >= limit or gain <= self.getTol() * max(1.0, point.objective):
                 break
             objectives.append(point.objective)
-        columns = {"featuresCol": self.getFeaturesCol(), "probabilityCol": "" if kind == "svm" else "probability"}
-        return TableLinearModel(stage(point.coefficients().frame), **columns), steps
+        columns = {"featuresCol": self.getFeaturesCol(), "probabilityCol": "probability" if kind == "logistic" else ""}
+        return TableLinearModel(stage(point.coefficients().frame), training.outputs, **columns), steps
 
     def _fit_in_mllib(self, training: _TrainingSet, limit: int, total_weight: float) -> tuple[Model, int]:
         kind, label, examples = self.getOrDefault("kind"), self.getLabelCol(), self._with_anchor(training)
         if kind == "svm":
             # Declaring both classes lets the fit go on when the examples hold only one.
             examples = examples.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        estimator = {"svm": LinearSVC, "logistic": LogisticRegression}[kind](
+        estimator = _MLLIB_ESTIMATORS[kind](
             featuresCol=self.getFeaturesCol(),
             labelCol=label,
             weightCol="weight",
