@@ -10,7 +10,7 @@ no prompt is ever paired with all the successors of its history.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -23,9 +23,9 @@ from pyspark.sql.types import LongType
 from lexmill.functions.randomness import random_key, uniform_at_step
 from lexmill.operators.language_models import Unit
 from lexmill.plans.arrays import to_lists
-from lexmill.plans.lookups import broadcast_limit, fits_broadcast, lookup
+from lexmill.plans.lookups import broadcast_limit, fits_broadcast, lookup, salted_lookup
 from lexmill.plans.ranking import number_rows
-from lexmill.plans.staging import Measured, size_figures, stage
+from lexmill.plans.staging import Measured, measure, size_figures, stage, store
 
 # Weights are scaled to whole numbers, whose sums do not depend on which prompts share a batch.
 _WEIGHT_SCALE = 2**40
@@ -64,7 +64,8 @@ class Sampler:
             staged = stage(walks)
             while not staged.frame.where(is_going).isEmpty():
                 advanced = walk_on(step_by_join(staged.where(is_going)))
-                staged = stage(staged.frame.where(~is_going).unionByName(advanced).repartition("id"))
+                # A checkpoint would keep the plan's size estimate, whose digits double with each round's self-join.
+                staged = measure(store(staged.frame.where(~is_going).unionByName(advanced).repartition("id")))
             walks = staged.frame
         return walks.select("id", "start", "generated").toDF(id_column, "start_history", "generated")
 
@@ -102,7 +103,8 @@ class Sampler:
         numbered = number_rows(model, ["history", F.desc("n"), "next"], "edge")
         tiers = numbered.frame.groupBy("history", "n").agg(F.min("edge").alias("first"), F.count("*").alias("size"))
         in_order = F.sort_array(F.collect_list(F.struct("first", "n", "size")))
-        histories = stage(tiers.groupBy("history").agg(in_order.alias("tiers")))
+        histories = measure(store(tiers.groupBy("history").agg(in_order.alias("tiers"))))
+        edges = replace(numbered, frame=store(numbered.frame.select("edge", "next")))
 
         def step_by_join(walks: Measured) -> DataFrame:
             def join(rows: DataFrame, table: Measured, key: str) -> DataFrame:
@@ -110,7 +112,7 @@ class Sampler:
 
             at_history = join(walks.frame.drop("start", "generated"), histories, "history")
             at_edge = at_history.select("id", _draw_from_tiers("tiers", "temperature", "key", "step").alias("edge"))
-            drawn = walks.frame.join(join(at_edge, numbered.select("edge", "next"), "edge"), "id", "left")
+            drawn = walks.frame.join(join(at_edge, edges, "edge"), "id", "left")
             advanced = self._advanced(F.col("next"), 1)
             advanced["history"] = F.when(F.isnotnull("next"), advanced["history"])
             return drawn.withColumns(advanced).drop("edge", "next")
@@ -124,7 +126,7 @@ def _split_by_frequency(model: Measured) -> tuple[DataFrame, DataFrame | None]:
         return model.frame, None
     # Eight grades per doubling of a history's count leave a few hundred grades to collect.
     grades = model.frame.groupBy("history").agg(F.floor(8 * F.log2(F.sum("n"))).alias("grade"))
-    graded = lookup(model.frame, grades, "history")
+    graded = store(salted_lookup(model.frame, grades, ["history"]))
     sizes = sorted(graded.groupBy("grade").agg(*size_figures(model.frame)).collect(), reverse=True)
     limit, totals = broadcast_limit(model.frame.sparkSession), accumulate(size for _, _, size in sizes)
     is_frequent = F.col("grade").isin([row.grade for row, total in zip(sizes, totals) if total <= limit])

@@ -151,3 +151,11 @@ def test_draws_follow_tempered_counts(spark, temperature):
     for symbol, weight in weights.items():
         assert drawn[symbol] / drawn.total() == pytest.approx(weight / sum(weights.values()), abs=0.01)
     assert len(set(texts)) == len(texts)
+
+
+def test_size_estimates_do_not_grow_with_the_rounds_of_joins(spark, no_broadcast):
+    model = spark.createDataFrame([("~", "a", 1), ("a", "a", 1)], "history string, next string, n bigint")
+    prompts = spark.range(2).withColumn("prompt", F.lit(""))
+    generated = Sampler(CHARACTER, 1, 3, 0).generate(model, prompts, "id", "prompt", F.lit(1.0))
+    assert_same_rows(generated, [(0, "~", "aaa"), (1, "~", "aaa")])
+    assert int(str(generated._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**20
