@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from lexmill.jobs import embeddings, ingestion, neural
+from lexmill.models.categorizer import TextCategorizer
 from lexmill.models.networks import DenseNetwork
 from lexmill.operators import embeddings as pooling
 from lexmill.operators.splits import repeat_to_balance
@@ -38,6 +39,24 @@ def test_categorizer_improves_and_continues_from_its_saved_model(spark, large_di
     assert continued.iteration == 21 and continued.loss < history[-1].loss
 
 
+def test_passes_look_no_terms_up_and_report_what_their_models_score(spark):
+    texts = [(0, "good day", 0, "train"), (1, "bad day", 1, "train"), (2, None, 0, "train"), (3, "bad", 1, "test")]
+    examples = spark.createDataFrame(texts, "id int, text string, label int, split string")
+    passes = TextCategorizer.untrained(spark).train(examples, 2)
+    first = next(passes)
+    with recorded_plans() as plans:
+        (second,) = passes
+    assert not any("look_up" in plan for plan in plans)
+    for model, figures in (first, second):
+        ((probability,),) = rows(model.score(examples.where("split = 'test'")).select("probability"))
+        assert (figures["test"].n, figures["train"].n) == (1, 3)
+        assert figures["test"].loss == pytest.approx(-np.log(probability))
+
+    ((further, _),) = second[0].train(examples.where("id = 0"), 1)
+    before, after = (one.terms.frame.where("term = 'bad'").first() for one in (second[0], further))
+    assert after.weight == pytest.approx(before.weight + 0.8 * before.velocity)
+
+
 def test_vector_network_ranks_validation_questions(spark, large_dir, tmp_path):
     result = rows(neural.embedding_network_classifier(spark, large_dir, output_dir=str(tmp_path)))
     assert_same_rows([row[:2] for row in result], [(q["qid"], q["target"]) for q in labelled_questions(large_dir)])
