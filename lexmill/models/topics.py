@@ -1,15 +1,16 @@
-"""Topic models: MLlib's latent Dirichlet allocation, read back as tables of terms and mixtures."""
+"""Topic models: latent Dirichlet allocation, read back as tables of terms and mixtures."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.models.estimators import training_tasks
+from lexmill.models.topic_fitting import fit_topics
 from lexmill.models.vectorizers import TermCounter
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
@@ -56,15 +57,9 @@ class TopicModel:
             vectors = IDF(inputCol="counts", outputCol="features").fit(counted.frame).transform(vectors)
         else:
             vectors = vectors.withColumnRenamed("counts", "features")
-        lda = LDA(
-            k=topics,
-            seed=seed,
-            maxIter=passes,
-            optimizer="em",
-            docConcentration=[_CONCENTRATION],
-        )
-        fitted = lda.fit(vectors.coalesce(training_tasks(counted, _WORK_PER_BYTE)))
-        return cls(fitted.toLocal(), counter.table, vectors)
+        features = vectors.select("features").coalesce(training_tasks(counted, _WORK_PER_BYTE))
+        fitted = fit_topics(features, counter.table.rows, topics, _CONCENTRATION, passes, seed)
+        return cls(fitted, counter.table, vectors)
 
     def top_terms(self, k: int) -> DataFrame:
         """``topic``, ``rank``, ``term`` and ``weight``, the term's probability within the topic."""
