@@ -30,6 +30,7 @@ _OVERSAMPLING = 3
 # A Gram matrix squares the spread of singular values, and doubles resolve about 10^12 of it.
 _MAX_SPREAD = 1e5
 _NEGLIGIBLE = 1e-7
+_COMPONENTS_AT_ONCE = 8
 
 
 def factorize_symmetric(
@@ -132,19 +133,25 @@ def _multiply(block: pa.Table, basis: np.ndarray, blocks: int) -> pa.Table:
     entries = np.frombuffer(b"".join(block["entries"].to_pylist()), _ENTRY)
     row, column, value = entries["row"].astype(np.intp), entries["column"].astype(np.intp), entries["value"].copy()
     rows, copies = flat_values(block["rows"]), flat_values(block["copies"])
-    product = np.array([np.bincount(row, value * component[column], len(rows)) for component in basis.T.copy()]).T
 
     source = np.repeat(np.arange(len(rows)), copies)
     copy_no = np.arange(len(source)) - np.repeat(np.cumsum(copies) - copies, copies)
     target = (rows[source] + copy_no) % blocks
     source = source[np.argsort(target, kind="stable")]
     targets, sizes = np.unique(target, return_counts=True)
-    values = [product[source[end - size : end]].tobytes() for size, end in zip(sizes, np.cumsum(sizes))]
+
+    # The product is by far the largest array, so it is written once, in the order and the buffer in which it is sent.
+    product = np.empty((len(source), basis.shape[1]))
+    for first in range(0, basis.shape[1], _COMPONENTS_AT_ONCE):
+        some = slice(first, first + _COMPONENTS_AT_ONCE)
+        sums = [np.bincount(row, value * component[column], len(rows))[source] for component in basis[:, some].T.copy()]
+        product[:, some] = np.transpose(sums)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)) * product[0].nbytes, pa.int32())
     return pa.table(
         {
             "block": targets.astype(np.int32),
             "ids": to_lists(rows[source], sizes),
-            "values": pa.array(values, pa.binary()),
+            "values": pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(product)]),
         }
     )
 
