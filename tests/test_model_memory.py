@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.tokens import Analyzer
 from lexmill.models import classifiers
-from lexmill.models.estimators import LinearClassifier, coefficient_table
+from lexmill.models.estimators import LinearClassifier, coefficient_table, training_tasks
 from lexmill.models.memory import MODEL_BYTES_SETTING, admitted, optimizer_bytes
 from lexmill.models.selection import ModelSearch
 from lexmill.models.skipgram import fit_skipgram
 from lexmill.models.table_solver import TableLinearModel, descend
 from lexmill.plans.concurrency import side_by_side
+from lexmill.plans.staging import Measured
 from tests.support import assert_same_rows, assert_scalable_plans, recorded_plans, rows, settings
 
 # The made-up texts below have seven terms.
@@ -160,3 +161,11 @@ def test_steps_in_a_table_are_the_same_when_nothing_is_fetched(problem, request,
     monkeypatch.setattr(type(weighted), "toArrow", None)
     assert [point.objective for point in islice(descend(weighted, "logistic", 1.0), 2)] == pytest.approx(broadcast)
     assert broadcast[0] == pytest.approx(200 * np.log(2))
+
+
+def test_what_a_training_task_reads_does_not_grow_with_the_examples(spark):
+    frame, cores = spark.range(1), spark.sparkContext.defaultParallelism
+    assert training_tasks(Measured(frame, 1, 2**10)) == 1
+    assert training_tasks(Measured(frame, 1, cores * 2**26)) == cores
+    for size in (cores * 2**30, cores * 2**36):
+        assert size / training_tasks(Measured(frame, 1, size)) <= 2**28
