@@ -12,7 +12,7 @@ from lexmill.operators import weighting
 from lexmill.operators.splits import part
 from lexmill.operators.vocabulary import assign_ids, index_alphabetically, total
 from lexmill.plans.lookups import lookup
-from lexmill.plans.staging import checkpoint, measure
+from lexmill.plans.staging import measure, store
 from lexmill.sources.outputs import job_output
 from lexmill.sources.tables import read_corpus
 from lexmill.sources.word_lists import rule_lists, stop_words
@@ -79,7 +79,7 @@ def nb_log_ratios(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     questions, terms = inputs.labelled_questions(spark, data_dir), FOLDED_BIGRAMS("question_text")
     weights = weighting.tfidf(questions, ["qid", "target"], terms, weighting.fit_idf(questions, terms))
-    weights = checkpoint(weights.select("qid", "target", "term", "tfidf"))
+    weights = store(weights.select("qid", "target", "term", "tfidf"))
     with job_output(spark, output_dir) as output:
         ratios = output.table("log_ratios", weighting.log_ratios(weights, questions, "target"))
         output.table("scaled_features", weighting.scale_by_log_ratios(weights, measure(ratios)).drop("tfidf"))

@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     labelled_questions,
     nfkd,
+    plan_of,
     read,
     rows,
     word_list,
@@ -192,3 +193,11 @@ def test_selected_posts_round_trip_through_csv(spark, edge_dir, tmp_path):
 def test_columns_can_be_kept_as_lower_case_text(spark):
     frame = spark.createDataFrame([("Ab", (True,))], "a string, b struct<c: boolean>")
     assert rows(keep_columns(frame, ["a", "b.c", "b.d", "a.c"], lowercase=True)) == [("ab", "true")]
+
+
+def test_tfidf_of_a_large_vocabulary_keeps_each_document_together(spark, no_broadcast):
+    documents = spark.createDataFrame([(1, ["a", "b", "a", "c"]), (2, None), (3, ["b"])], "id int, terms array<string>")
+    idf = spark.createDataFrame([("a", 2.0), ("b", 3.0)], "term string, idf double")
+    weights = weighting.tfidf(documents, ["id"], "terms", idf)
+    assert_same_rows(rows(weights), [(1, "a", 2, 2.0, 0.8), (1, "b", 1, 3.0, 0.6), (3, "b", 1, 3.0, 1.0)])
+    assert "Window" not in plan_of(weights)
