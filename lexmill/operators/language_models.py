@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.characters import WORDS_AND_MARKS
-from lexmill.functions.expressions import ColumnOrName, fill_nulls, or_empty
+from lexmill.functions.expressions import ColumnOrName, or_empty
 from lexmill.functions.tokens import surround, tokenize
 from lexmill.operators.sequences import UNKNOWN
 from lexmill.operators.vocabulary import count_occurrences
@@ -142,5 +142,7 @@ def frequent_words(pieces: DataFrame, overlap: int, min_count: int) -> Measured:
 
 def hide_rare(sequences: DataFrame, ids: Sequence[str], known: Measured, unknown: str = UNKNOWN) -> DataFrame:
     """Replace each of the ``symbols`` that is no ``term`` of ``known``."""
-    found = lookup_elements(sequences, ids, "symbols", known, on="term", value="term", into="symbols")
-    return found.withColumn("symbols", fill_nulls("symbols", unknown))
+    # A mark for an answer spares every worker a second copy of the vocabulary and of the text.
+    found = lookup_elements(sequences, ids, "symbols", known, on="term", value=F.lit(True), into="_known")
+    hidden = F.zip_with("symbols", "_known", lambda symbol, is_known: F.when(is_known, symbol).otherwise(unknown))
+    return found.withColumn("symbols", hidden).drop("_known")

@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from lexmill.operators.conflation import conflate
 from lexmill.operators.metrics import roc_auc
 from lexmill.operators.vocabulary import count_occurrences
 from lexmill.operators.weighting import fit_idf, tfidf
+from lexmill.plans import lookups
 from lexmill.plans.arrays import sum_parts
 from lexmill.plans.lookups import lookup, lookup_elements
 from lexmill.plans.packing import broadcast_parts, spread_by_size
@@ -193,3 +195,11 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+
+
+def test_a_batch_of_long_lists_is_looked_up_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(lookups, "_ELEMENTS_PER_SLICE", 100)
+    lists = [None, [], *([str(number)] * 30 for number in range(50))]
+    parts = list(lookups._gather(iter([pa.array(lists)]), 10))
+    assert [one for part in parts for one in part.to_pylist()] == lists
+    assert max(len(part.flatten()) for part in parts) <= 130
