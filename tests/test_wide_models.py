@@ -4,9 +4,11 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from lexmill.models import estimators
+from lexmill.functions.tokens import Analyzer
+from lexmill.models import classifiers, estimators
 from lexmill.models.estimators import LinearClassifier
 from lexmill.models.table_solver import TableLinearModel
+from tests.support import assert_same_rows, rows
 
 WIDE = 300_000
 
@@ -31,3 +33,12 @@ def test_a_wide_model_is_fitted_in_a_table_although_the_driver_has_room(spark, w
     classifier, labelled = LinearClassifier("logistic", maxIter=2), examples(spark, WIDE)
     fits = [model for _, model in classifier.fitMultiple(labelled, [{classifier.cost: 0.5}, {classifier.cost: 10.0}])]
     assert all(isinstance(model, TableLinearModel) and is_right(model, labelled) for model in fits)
+
+
+def test_the_terms_of_much_text_are_kept_as_parquet_and_give_the_same_scores(spark, monkeypatch):
+    columns = "id", "concat('aa', id % 3, ' bb', id % 4) AS text", "int(id % 6 < 2) AS label"
+    texts, pipeline = spark.range(60, numPartitions=1).selectExpr(*columns), classifiers.tfidf_logistic(Analyzer())
+    expected = rows(classifiers.score(classifiers.fit(pipeline, texts), texts))
+    monkeypatch.setattr(estimators, "_MOST_CHECKPOINTED_TEXT_BYTES", 100)
+    assert classifiers._tokenize(pipeline, texts)[1].inputFiles()
+    assert_same_rows(classifiers.score(classifiers.fit(pipeline, texts), texts), expected)
