@@ -42,3 +42,11 @@ def test_the_terms_of_much_text_are_kept_as_parquet_and_give_the_same_scores(spa
     monkeypatch.setattr(estimators, "_MOST_CHECKPOINTED_TEXT_BYTES", 100)
     assert classifiers._tokenize(pipeline, texts)[1].inputFiles()
     assert_same_rows(classifiers.score(classifiers.fit(pipeline, texts), texts), expected)
+
+
+def test_the_gradients_of_all_tasks_count_together(spark, monkeypatch):
+    classifier, labelled = LinearClassifier("svm", maxIter=2), examples(spark, WIDE // 3)
+    assert not isinstance(classifier.fit(labelled), TableLinearModel)
+    monkeypatch.setattr(estimators, "training_tasks", lambda _: 3)
+    model = classifier.fit(labelled)
+    assert isinstance(model, TableLinearModel) and is_right(model, labelled)
