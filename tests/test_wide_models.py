@@ -6,6 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from lexmill.functions.tokens import Analyzer
 from lexmill.models import classifiers, estimators
+from lexmill.models.compression import NgramTrainer
 from lexmill.models.estimators import LinearClassifier
 from lexmill.models.table_solver import TableLinearModel
 from tests.support import assert_same_rows, rows
@@ -50,3 +51,9 @@ def test_the_gradients_of_all_tasks_count_together(spark, monkeypatch):
     monkeypatch.setattr(estimators, "training_tasks", lambda _: 3)
     model = classifier.fit(labelled)
     assert isinstance(model, TableLinearModel) and is_right(model, labelled)
+
+
+def test_the_ngram_trainer_keeps_the_terms_of_much_text_as_parquet(spark, monkeypatch):
+    monkeypatch.setattr(estimators, "_MOST_CHECKPOINTED_TEXT_BYTES", 0)
+    kept = NgramTrainer(spark.range(1).selectExpr("id", "'aa Bb' AS text", "1 AS label"))._examples
+    assert kept.inputFiles() and rows(kept) == [(0, 1, ["aa", "Bb", "aa Bb"])]
