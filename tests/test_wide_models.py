@@ -57,3 +57,8 @@ def test_the_ngram_trainer_keeps_the_terms_of_much_text_as_parquet(spark, monkey
     monkeypatch.setattr(estimators, "_MOST_CHECKPOINTED_TEXT_BYTES", 0)
     kept = NgramTrainer(spark.range(1).selectExpr("id", "'aa Bb' AS text", "1 AS label"))._examples
     assert kept.inputFiles() and rows(kept) == [(0, 1, ["aa", "Bb", "aa Bb"])]
+
+
+def test_a_wide_svm_sends_no_dense_gradient(spark, without_mllib):
+    labelled = examples(spark, WIDE)
+    assert is_right(LinearClassifier("svm", maxIter=2).fit(labelled), labelled)
