@@ -5,6 +5,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from lexmill.functions.tokens import Analyzer
+from lexmill.jobs import sentiment
 from lexmill.models import classifiers, estimators
 from lexmill.models.compression import NgramTrainer
 from lexmill.models.estimators import LinearClassifier
@@ -62,3 +63,10 @@ def test_the_ngram_trainer_keeps_the_terms_of_much_text_as_parquet(spark, monkey
 def test_a_wide_svm_sends_no_dense_gradient(spark, without_mllib):
     labelled = examples(spark, WIDE)
     assert is_right(LinearClassifier("svm", maxIter=2).fit(labelled), labelled)
+
+
+def test_the_terms_of_many_reviews_are_kept_as_parquet(spark, monkeypatch):
+    monkeypatch.setattr(estimators, "_MOST_CHECKPOINTED_TEXT_BYTES", 0)
+    reviews = spark.range(1).selectExpr("id", "1 AS label", "'train' AS split", "'Not bad' AS text")
+    kept = sentiment._tokenized(reviews, classifiers.FOLDED_BIGRAMS)
+    assert kept.inputFiles() and rows(kept) == [(0, 1, "train", ["not", "bad", "not bad"])]
