@@ -1,16 +1,20 @@
-"""Skip-gram word vectors with negative sampling (Mikolov and others 2013), whose parameters stay in a table.
+"""Skip-gram word vectors with negative sampling (Mikolov and others 2013), whose parameters stay on the executors.
 
 The corpus is read twice, for its words and for the summed weight of each pair of a word and a context. Words are
 dealt into blocks, which cuts the pairs into a grid of cells. The cells of one diagonal share no parameter, so tasks
 train them side by side, with the result of training them one after another (Gemulla and others 2011). Nothing is
 averaged, and the driver holds no vector. Even the commonest word has only one pair per context, so no cell is hot.
+A block of words stays where it is, and only the blocks of contexts move on from step to step.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,10 @@ from lexmill.functions.expressions import quotient
 from lexmill.models.negative_sampling import record_type, train_cell
 from lexmill.operators.vocabulary import count_occurrences, total
 from lexmill.plans.arrays import by_block, from_matrix
+from lexmill.plans.iteration import Steps
 from lexmill.plans.lookups import lookup_each
 from lexmill.plans.ranking import number_rows
+from lexmill.plans.sparse_blocks import batches_of, meet, send, send_batches
 from lexmill.plans.staging import Measured, checkpoint, stage, store
 
 _BLOCK_BYTES = 64 * 2**20
@@ -37,8 +43,8 @@ def fit_skipgram(
     """Every ``word``, however rare, with its occurrences ``n``, its ``vector`` and its ``context_vector``.
 
     No context crosses rows, and a word that has none keeps its small random start. There are ``min_blocks`` blocks, or
-    as many more as keep a task's memory bounded. So many tasks train at a time, and a pass takes so many steps, each
-    of which is checkpointed. The result depends on the text and the arguments alone, not on the cluster.
+    as many more as keep a task's memory bounded. So many tasks train at a time, and a pass takes so many steps. The
+    result depends on the text and the arguments alone, not on the cluster.
     """
     if min(dimension, window, passes, min_blocks) < 1:
         raise ValueError("The dimension, the window, the passes and the blocks must each be at least 1.")
@@ -50,11 +56,14 @@ def fit_skipgram(
     by_memory = vocabulary.rows * record_type(dimension).itemsize / _BLOCK_BYTES
     blocks = math.ceil(max(min_blocks, by_memory, math.sqrt(2 * pairs.rows / _PAIRS_PER_CELL)))
     grid = _Grid(max(1, min(blocks, vocabulary.rows)), dimension, seed % 2**64)
-    dealt = by_block(vocabulary.frame.withColumn("block", (F.col("id") % grid.blocks).cast("int")), grid.blocks)
-    cells, model = _cells(pairs.frame, grid.blocks), dealt.applyInArrow(lambda block: grid.start(block), _BLOCKS)
-    for step in range(passes * grid.blocks):
-        model = checkpoint(_train_diagonal(grid, step, model, cells))
-    named = by_block(model, grid.blocks).cogroup(dealt)
+    dealt = vocabulary.frame.withColumn("block", (F.col("id") % grid.blocks).cast("int"))
+    cells, spark = _cells(pairs.frame, grid.blocks), sentences.sparkSession
+    with Steps(spark, meet(grid.start, _to_blocks(dealt.drop("word"), grid.blocks))) as steps:
+        for step in range(passes * grid.blocks):
+            steps.attempt(_train_diagonal(grid, step, steps.state, cells)).count()
+            steps.accept()
+        model = checkpoint(spark.createDataFrame(meet(grid.as_rows, steps.state), _BLOCKS))
+    named = by_block(model, grid.blocks).cogroup(by_block(dealt, grid.blocks))
     return named.applyInArrow(lambda trained, block: grid.list_vectors(trained, block), _VECTORS)
 
 
@@ -98,40 +107,59 @@ def _cells(pairs: DataFrame, blocks: int) -> DataFrame:
     return store(both.toDF("word", "context", "weight").select(*narrow, "weight").orderBy("diagonal", "block"))
 
 
-def _train_diagonal(grid: "_Grid", step: int, model: DataFrame, cells: DataFrame) -> DataFrame:
-    """Bring each block of words together with one block of contexts and their pairs, and train both."""
-    diagonal = step % grid.blocks
-    meeting = F.pmod(F.col("block") - F.when(F.col("is_context"), diagonal).otherwise(0), F.lit(grid.blocks))
-    pairs = cells.where(F.col("diagonal") == diagonal).drop("diagonal")
-    met = by_block(model.withColumn("cell", meeting), grid.blocks, "cell").cogroup(by_block(pairs, grid.blocks))
-    return met.applyInArrow(lambda blocks, cell: grid.train(step, blocks, cell), _BLOCKS)
+def _to_blocks(rows: DataFrame, blocks: int) -> RDD:
+    """Bring rows to the task of their ``block``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            numbers, rest = batch["block"].to_numpy(), batch.drop_columns("block")
+            yield from ((int(number), rest.filter(numbers == number)) for number in np.unique(numbers))
+
+    return send_batches(rows, deal, blocks)
+
+
+def _train_diagonal(grid: "_Grid", step: int, model: RDD, cells: DataFrame) -> RDD:
+    """Bring each block of words its next block of contexts and their pairs, and train both."""
+    pairs = _to_blocks(cells.where(F.col("diagonal") == step % grid.blocks).drop("diagonal"), grid.blocks)
+    contexts = send(meet(partial(grid.pass_on, step), model), grid.blocks)
+    return meet(partial(grid.train, step), model, contexts, pairs)
 
 
 @dataclass(frozen=True)
 class _Grid:
     """What tasks do with blocks. A word lies in block ``id % blocks``, at slot ``id // blocks``.
 
-    A model has two rows per block, which hold the ``parameters`` of its words as words and as contexts.
+    In training, a block holds its words and the block of contexts that they met last. A trained model has two rows per
+    block, which hold the ``parameters`` of its words as words and as contexts.
     """
 
     blocks: int
     dimension: int
     seed: int
 
-    def start(self, vocabulary: pa.Table) -> pa.Table:
-        block = vocabulary["block"][0].as_py()
+    def start(self, block: int, pieces: list) -> Iterator[tuple]:
+        vocabulary = pa.Table.from_batches(batches_of(pieces))
         words, contexts = np.zeros((2, len(vocabulary)), record_type(self.dimension))
         contexts["n"] = vocabulary.sort_by("id")["n"].to_numpy()
         draws = np.random.default_rng([self.seed, block]).standard_normal(words["vector"].shape, np.float32)
         words["vector"] = draws * (_START_LENGTH / math.sqrt(self.dimension))
-        return _pack(block, words, block, contexts)
+        yield block, (words, block, contexts)
 
-    def train(self, step: int, blocks: pa.Table, pairs: pa.Table) -> pa.Table:
-        block, (words, contexts) = blocks["cell"][0].as_py(), self._unpack(blocks)
-        ordered = pairs.sort_by([("word", "ascending"), ("context", "ascending")])
-        columns = (ordered[name].to_numpy() for name in ("word", "context", "weight"))
-        train_cell(words, contexts, *columns, np.random.default_rng([self.seed, block, step + 1]))
-        return _pack(block, words, (block + step) % self.blocks, contexts)
+    def pass_on(self, step: int, _: int, items: list) -> Iterator[tuple]:
+        ((_, context_block, contexts),) = items
+        yield (context_block - step) % self.blocks, contexts
+
+    def train(self, step: int, block: int, items: list) -> Iterator[tuple]:
+        (words, *_), contexts, *pieces = items
+        if pieces:
+            pairs = pa.Table.from_batches(batches_of(pieces)).sort_by([("word", "ascending"), ("context", "ascending")])
+            columns = (pairs[name].to_numpy() for name in ("word", "context", "weight"))
+            train_cell(words, contexts, *columns, np.random.default_rng([self.seed, block, step + 1]))
+        yield block, (words, (block + step) % self.blocks, contexts)
+
+    def as_rows(self, block: int, items: list) -> list[tuple]:
+        ((words, context_block, contexts),) = items
+        return [(block, False, words.tobytes()), (context_block, True, contexts.tobytes())]
 
     def list_vectors(self, blocks: pa.Table, vocabulary: pa.Table) -> pa.Table:
         ordered, (words, contexts) = vocabulary.sort_by("id"), self._unpack(blocks)
@@ -142,8 +170,3 @@ class _Grid:
         """The parameters of a block of words, and those of a block of contexts."""
         stored = blocks.sort_by("is_context")["parameters"]
         return [np.frombuffer(parameters.as_buffer(), record_type(self.dimension)).copy() for parameters in stored]
-
-
-def _pack(block: int, words: np.ndarray, context_block: int, contexts: np.ndarray) -> pa.Table:
-    blocks = pa.array([block, context_block], pa.int32())
-    return pa.table({"block": blocks, "is_context": [False, True], "parameters": [words.tobytes(), contexts.tobytes()]})
