@@ -54,3 +54,13 @@ def test_a_large_dictionary_is_applied_without_regrouping_elements(spark, no_bro
     assert "collect_list" not in plan_of(found)
     expected = [(n, [("a", n)], None if n == 5 else [1, 2 if n % 9 == 3 else None, None, 1]) for n in range(40)]
     assert_same_rows(found, expected)
+
+
+def test_messages_meet_their_block_without_another_python_worker(spark):
+    messages = sparse_blocks.send(spark.sparkContext.parallelize([(0, "a"), (1, "b")], 2), 2)
+    blocks = messages.mapValues(str.upper).cache()
+    met = sparse_blocks.meet(lambda number, items: [(number, items)], blocks, messages)
+    assert met.collect() == [(0, ["A", "a"]), (1, ["B", "b"])]
+    # One makes the blocks, and one lets them meet. The others send the messages.
+    assert met.toDebugString().count(b"PythonRDD[") - 2 * messages.toDebugString().count(b"PythonRDD[") <= 2
+    blocks.unpersist()
