@@ -98,7 +98,8 @@ def _share_out(blocks: list[Block], odds: Iterable[np.ndarray]) -> tuple[list[np
         shares *= block.values / shares.sum(axis=0)
         by_document.append(np.add.reduceat(shares, np.cumsum(block.lengths) - block.lengths, axis=1))
         by_term = np.zeros((len(shares), block.width)) if by_term is None else by_term
-        for sums, its_shares in zip(by_term, shares):
+        # ``add.at`` is ten times slower on an array whose dtype was unpickled than on a view with NumPy's own.
+        for sums, its_shares in zip(by_term, shares.view(np.float64)):
             np.add.at(sums, block.columns, its_shares)
     return by_document, by_term
 

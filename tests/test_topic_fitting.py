@@ -1,10 +1,12 @@
 """Topics that are fitted with the documents in place, against MLlib's. The documents are made up."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.clustering import LDA
 
-from lexmill.models import topics
+from lexmill.models import topic_fitting, topics
 from lexmill.models.topics import TopicModel
 from lexmill.plans import sparse_blocks
 from tests.support import settings
@@ -25,3 +27,21 @@ def test_topics_equal_mllibs_without_its_graph_of_documents(spark, monkeypatch,
     assert model.lda.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-9)
     ours, theirs = (one.transform(model.documents).select("topicDistribution") for one in (model.lda, expected))
     assert np.array(ours.collect()) == pytest.approx(np.array(theirs.collect()), rel=1e-9)
+
+
+def test_a_pass_adds_up_terms_on_numpys_fast_path(monkeypatch):
+    block = sparse_blocks.Block({}, np.array([2, 1]), np.array([0, 1, 1]), np.array([1.0, 2.0, 4.0]), 2)
+    odds, add, added = pickle.loads(pickle.dumps(np.ones((2, 3)))), np.add, []
+
+    class Recording:
+        reduceat = add.reduceat
+
+        @staticmethod
+        def at(sums, places, shares):
+            added.append(shares.dtype is np.dtype(float))
+            add.at(sums, places, shares)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", Recording)
+        _, by_term = topic_fitting._share_out([block], [odds])
+    assert by_term.tolist() == [[0.5, 3.0]] * 2 and added == [True, True]
