@@ -19,6 +19,7 @@ from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.models.topic_inference import GAMMA_SHAPE
 from lexmill.plans.arrays import flat_values, slices_by_length
 from lexmill.plans.iteration import Steps
 from lexmill.plans.sparse_blocks import ENTRIES_PER_PIECE, Block, batches_of, count_blocks, meet, send_batches
@@ -26,7 +27,6 @@ from lexmill.plans.staging import scratch_path
 from lexmill.sources.folders import StoragePath
 
 _TERM_CONCENTRATION = 1.1
-_GAMMA_SHAPE = 100.0
 # The constants of ``java.util.Random``.
 _MULTIPLIER, _INCREMENT, _MODULUS = 0x5DEECE66D, 11, 2**48
 
@@ -124,7 +124,7 @@ def _uniform(seed: int, skip: int, size: int) -> np.ndarray:
 def _as_model(spark: SparkSession, counts: np.ndarray, concentration: float, seed: int) -> LocalLDAModel:
     """MLlib's model of these counts. It has no public constructor, so it is loaded from its saved form."""
     path, (topics, terms) = scratch_path(spark, "topics"), counts.shape
-    priors = Vectors.dense([concentration] * topics), _TERM_CONCENTRATION, _GAMMA_SHAPE
+    priors = Vectors.dense([concentration] * topics), _TERM_CONCENTRATION, GAMMA_SHAPE
     names = ["topicsMatrix", "docConcentration", "topicConcentration", "gammaShape"]
     row = spark.sparkContext.parallelize([(DenseMatrix(terms, topics, counts.ravel()), *priors)], 1)
     spark.createDataFrame(row, names).withColumn("vocabSize", F.lit(terms)).write.parquet(f"{path}/data")

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.models.estimators import training_tasks
 from lexmill.models.topic_fitting import fit_topics
+from lexmill.models.topic_inference import infer_mixtures
 from lexmill.models.vectorizers import TermCounter
 from lexmill.plans.lookups import lookup
 from lexmill.plans.ranking import top_per_group
@@ -69,11 +69,8 @@ class TopicModel:
 
     def mixtures(self) -> DataFrame:
         """The documents with ``n_words`` and ``mixture``, their share of each topic."""
-        inferred = self.lda.transform(self.documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        # MLlib gives zeros to a document whose terms all weigh 0. Knowing nothing means equal shares.
-        equal_shares = F.array_repeat(F.lit(1 / self.lda.getK()), self.lda.getK())
-        mixture = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(equal_shares)
-        return inferred.withColumn("mixture", mixture).drop("counts", "features", "topicDistribution")
+        mixture = infer_mixtures(self.documents.sparkSession, self.lda, "features")
+        return self.documents.withColumn("mixture", mixture).drop("counts", "features")
 
 
 def leading_topics(mixture: str, k: int) -> Column:

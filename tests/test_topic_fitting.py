@@ -45,3 +45,14 @@ def test_a_pass_adds_up_terms_on_numpys_fast_path(monkeypatch):
         patch.setattr(np, "add", Recording)
         _, by_term = topic_fitting._share_out([block], [odds])
     assert by_term.tolist() == [[0.5, 3.0]] * 2 and added == [True, True]
+
+
+def test_mixtures_equal_mllibs_without_taking_one_document_at_a_time(spark, monkeypatch):
+    terms = "concat(array('all'), slice(transform(sequence(1, 9), n -> string(id * n % 37)), 1, int(id % 10))) AS terms"
+    documents = spark.range(200, numPartitions=2).selectExpr("id", terms)
+    model = TopicModel.fit(documents, ["id"], "terms", 3, max_terms=100, seed=5, use_idf=True, passes=4)
+    theirs = sorted(model.lda.transform(model.documents).select("id", "topicDistribution").collect())
+    expected = np.array([shares if shares.numNonzeros() else [1 / 3] * 3 for _, shares in theirs])
+    monkeypatch.setattr(type(model.lda), "_transform", None)
+    ours = sorted(model.mixtures().select("id", "mixture").collect())
+    assert np.array([shares for _, shares in ours]) == pytest.approx(expected, abs=1e-9)
