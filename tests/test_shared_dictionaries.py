@@ -2,7 +2,10 @@
 
 import pytest
 
+from lexmill.models.table_solver import TableLinearModel
+from lexmill.models.vectorizers import TermCounter
 from lexmill.plans import lookups
+from lexmill.plans.staging import measure
 from tests.support import assert_same_rows, plan_of
 
 
@@ -27,3 +30,13 @@ def test_a_large_dictionary_reaches_the_tasks_without_the_driver_or_a_shuffle(sp
 def test_it_is_broadcast_if_arrow_cannot_read_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(lookups.StoragePath, "uri", lambda _: "unknown://store/folder")
     assert_same_rows(looked_up(spark), EXPECTED)
+
+
+def test_large_vocabularies_and_coefficients_score_without_the_driver(spark, monkeypatch):
+    texts = spark.range(2, numPartitions=1).selectExpr("id", "array('good', string(id), 'good') AS terms")
+    counter = TermCounter(inputCol="terms", outputCol="features").fit(texts)
+    table = spark.createDataFrame([(-1, 0.5), (0, 1.0), (1, -4.0)], "slot int, coefficient double")
+    monkeypatch.setattr(lookups, "_MOST_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(type(texts), "toArrow", None)
+    scored = TableLinearModel(measure(table)).transform(counter.transform(texts))
+    assert [row.rawPrediction[1] for row in scored.collect()] == [-1.5, 2.5]
