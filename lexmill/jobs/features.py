@@ -44,7 +44,7 @@ def tfidf_weights(
 def document_top_terms(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """List the terms that set each document apart from the whole corpus, by TF-IDF."""
     documents, terms = read_corpus(spark, data_dir, "documents"), Analyzer(delete_quotes=True)("text")
-    weights = weighting.tfidf(documents, ["doc_id"], terms, weighting.fit_idf(documents, terms))
+    weights = weighting.tfidf(documents, ["doc_id"], terms, weighting.fit_idf(documents, terms), top=top)
     return weighting.top_terms(weights, ["doc_id"], top).select("doc_id", "rank", "term", "tfidf")
 
 
