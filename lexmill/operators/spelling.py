find_misspellings: join longer words on deletions, not on every edit

Symptom: find_misspellings shuffled 626 MB for 28 MB of questions and vector lines.
Evidence: Both sides were expanded to every deleted, blanked or swapped form before the shuffle, about 200 keys per dictionary word; the two-edit join alone read 20.6 million rows (299 MB).
Fix: Words of 5 to 32 characters meet entries on a hash of what is left after up to two deletions, and the edit rules are applied inside the join. Shorter words keep their exact keys, which now cover only short entries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1207 -> 445 s, shuffle 6.95 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 638 -> 273 MB; at 6 GB of input CPU 5344 -> 1323 s, shuffle 42.55 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 1097 -> 436 s, shuffle 6.95 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 638 -> 273 MB.

@@ -1,13 +1,16 @@
-"""Spelling correction as an equi-join between words and a ranked dictionary.
+"""Spelling correction as equi-joins between words and a ranked dictionary.
 
 An edit deletes a character, swaps two neighbours, or replaces one with or inserts a letter a-z.
 Trying all 26 letters would give over 100,000 strings per word. Instead both sides move towards a
-common key:
+common key. Short words have many near misses in a dictionary, so their keys are exact:
 
 * a word deletes characters, swaps them, and blanks those that are to be replaced;
 * a dictionary entry blanks letters that were put in by replacing, and drops those that were inserted.
 
-Equal keys whose edits add up are always a true match, so the join yields no pairs to be thrown away.
+Equal keys whose edits add up are always a true match, so that join yields no pairs to be thrown away.
+Longer words have too many such keys to shuffle. They meet entries on remnants, which are what is left of
+both after up to two deletions, and each pair is checked where it is joined.
+
 Words must not hold spaces, because a space is the blank. A dictionary has ``word`` and a unique ``rank``.
 """
 
@@ -25,14 +28,32 @@ from lexmill.functions.characters import LETTER_RUNS
 from lexmill.functions.expressions import quotient
 from lexmill.functions.tokens import tokenize
 from lexmill.plans.lookups import lookup, lookup_elements
-from lexmill.plans.staging import Measured, stage
+from lexmill.plans.staging import Measured, measure, stage
 
 MAX_EDITS = 2
 
-# A word has about 5 * length^2 keys. Words longer than this are matched by their thirds instead.
+# A word has about 5 * length^2 exact keys. They are worth it where a remnant would have two characters or fewer.
+_LONGEST_SHORT_WORD = MAX_EDITS + 2
+# A word has about length^2 / 2 remnants. Words longer than this are matched by their thirds instead.
 _LONGEST_KEYED_WORD = 32
 _WORDS_PER_TASK = 20_000
 
+# What "word entry" looks like without their common beginning and ending, if they are at most so many edits apart.
+# A deletion, insertion or replacement turns .? into [a-z]?.
+_DIFFERENCES = {
+    1: [r".? [a-z]?", r"(.)(.) \2\1"],
+    2: [
+        r".?(?<a>.*).? [a-z]?\k<a>[a-z]?",  # no swap
+        r"(?<b>.)(?<c>.)(?<d>.*).? \k<c>\k<b>\k<d>[a-z]?",  # a swap in front
+        r".?(?<e>.*)(?<f>.)(?<g>.) [a-z]?\k<e>\k<g>\k<f>",  # a swap at the end
+        r"(?<h>.)(?<i>.)(?<j>.*)(?<k>.)(?<l>.) \k<i>\k<h>\k<j>\k<l>\k<k>",  # a swap at both ends
+        r"(?<m>.).(?<n>.) \k<n>\k<m>",  # a swap across a deletion
+        r"(?<o>.)(?<p>.) \k<p>[a-z]\k<o>",  # a swap across an insertion
+        r"(?<q>.)(?<r>..) \k<r>\k<q>",  # one character swapped twice to the right
+        r"(?<s>..)(?<t>.) \k<t>\k<s>",  # one character swapped twice to the left
+    ],
+}
+
 
 def known_words(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
     """The rows whose ``word`` is in the dictionary."""
@@ -78,22 +99,24 @@ def correct_texts(documents: DataFrame, ids: Sequence[str], text: str, dictionar
 
 @dataclass(frozen=True)
 class _EditIndex:
-    """A dictionary with the ``keys`` of its entries. No word longer than ``reach`` can match any of them."""
+    """A dictionary with its ``keys`` for short words and its ``remnants``. No word longer than ``reach`` can match."""
 
     dictionary: Measured
     keys: Measured
+    remnants: Measured
     reach: int
 
     @classmethod
     def build(cls, dictionary: DataFrame | Measured, best_only: bool) -> "_EditIndex":
-        """With ``best_only``, a key keeps only its top-ranked entry, so that the join multiplies nothing."""
+        """With ``best_only``, a key keeps only its top-ranked entry, so that its join multiplies nothing."""
         dictionary, length = stage(dictionary), F.length("word")
-        keyed = dictionary.where(length <= _LONGEST_KEYED_WORD + MAX_EDITS)
-        keys = _entry_keys(keyed.spread("rank", rows_per_task=_WORDS_PER_TASK))
+        short = _spread(dictionary, "rank", 0, _LONGEST_SHORT_WORD + MAX_EDITS)
+        keys = _entry_keys(short).where(F.length("key") <= _LONGEST_SHORT_WORD)
         if best_only:
             keys = keys.groupBy("key", "inserts").agg(F.min("rank").alias("rank"))
+        remnants = _entry_remnants(_spread(dictionary, "rank", 0, _LONGEST_KEYED_WORD + MAX_EDITS))
         longest = dictionary.frame.agg(F.max(length)).first()[0] or 0
-        return cls(dictionary, stage(keys), longest + MAX_EDITS)
+        return cls(dictionary, stage(keys), measure(remnants), longest + MAX_EDITS)
 
     def within_reach(self, words: DataFrame) -> Measured:
         """The distinct unknown words that are short enough to match."""
@@ -101,10 +124,13 @@ class _EditIndex:
         return stage(unknown_words(distinct, self.dictionary))
 
     def matches(self, words: Measured, edits: int) -> DataFrame:
-        """``word``, the ``rank`` of an entry that so many ``edits`` reach, once per way of editing."""
+        """``word``, the ``rank`` of an entry that so many ``edits`` reach, once or more."""
         length = F.length("word")
-        keyed = words.where(length <= _LONGEST_KEYED_WORD).spread("word", rows_per_task=_WORDS_PER_TASK)
-        found = lookup(_word_keys(keyed, edits), self.keys, ["key", "inserts"]).select("word", "rank")
+        short = _spread(words, "word", 0, _LONGEST_SHORT_WORD)
+        longer = _spread(words, "word", _LONGEST_SHORT_WORD + 1, _LONGEST_KEYED_WORD)
+        exact = lookup(_word_keys(short, edits), self.keys, ["key", "inserts"])
+        checked = lookup(_word_remnants(longer, edits), self.remnants, "remnant").where(_is_within(edits))
+        found = exact.select("word", "rank").union(checked.select("word", "rank"))
         if self.reach > _LONGEST_KEYED_WORD:
             long_entries = self.dictionary.frame.where(length > _LONGEST_KEYED_WORD - MAX_EDITS)
             found = found.union(_long_matches(words.frame.where(length > _LONGEST_KEYED_WORD), long_entries, edits))
@@ -115,6 +141,11 @@ class _EditIndex:
         return lookup(matches, entries, "rank").select("word", name, "edits")
 
 
+def _spread(words: Measured, by: str, shortest: int, longest: int) -> DataFrame:
+    """The rows whose ``word`` has one of these lengths, in tasks that are small enough to make their keys."""
+    return words.where(F.length("word").between(shortest, longest)).spread(by, rows_per_task=_WORDS_PER_TASK)
+
+
 def _splice(removed: int, inserted: Column) -> Column:
     """The key with ``removed`` characters at position ``at`` replaced."""
     return F.overlay("key", inserted, "at", removed)
@@ -161,6 +192,58 @@ def _entry_keys(dictionary: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).drop("at")
 
 
+def _character(offset: int = 0) -> Column:
+    """The key's character so far from position ``at``. Beyond the key's end it is empty."""
+    return F.substring("key", F.col("at") + offset, 1)
+
+
+def _starts_run() -> Column:
+    """Whether ``at`` is the first of its equal neighbours. Deleting any of them leaves the same key."""
+    return (F.col("at") == 1) | (_character() != _character(-1))
+
+
+def _word_remnants(words: DataFrame, edits: int) -> DataFrame:
+    """``word`` and the hash of each ``remnant`` that it may share with an entry at most so many ``edits`` away.
+
+    A replaced or swapped letter is left out on both sides. But an entry leaves out only a-z, so the word makes
+    any swap of two other characters itself.
+    """
+    deleted = F.when((F.col("at") >= F.col("last")) & _starts_run(), _splice(1, F.lit("")))
+    no_letters = ~_character().between("a", "z") & ~_character(1).between("a", "z")
+    swappable = no_letters & (F.col("at") < F.length("key")) & (_character() != _character(1))
+    swapped = F.when(swappable, _splice(2, F.concat(_character(1), _character())))
+    # Edits are made from left to right. The position beyond the end stands for making no further edit.
+    positions = F.sequence(F.greatest(F.col("last") - 1, F.lit(1)), F.length("key") + 1)
+    keys = words.select("word", F.col("word").alias("key"), F.lit(1).alias("at"))
+    for _ in range(edits):
+        keys = keys.withColumn("last", F.col("at")).withColumn("at", F.explode(positions))
+        keys = keys.withColumn("key", F.explode(F.array(deleted, swapped))).where(F.isnotnull("key"))
+    return keys.select(F.hash("key").alias("remnant"), "word")
+
+
+def _entry_remnants(dictionary: DataFrame) -> DataFrame:
+    """``entry``, ``rank`` and the hash of each ``remnant`` that lacks up to two of its letters a-z."""
+    droppable = (F.col("at") > F.length("key")) | _character().between("a", "z") & _starts_run()
+    keys = dictionary.select(F.col("word").alias("entry"), "rank", F.col("word").alias("key"), F.lit(1).alias("at"))
+    for _ in range(MAX_EDITS):
+        keys = keys.withColumn("at", F.explode(F.sequence("at", F.length("key") + 1)))
+        keys = keys.where(droppable).withColumn("key", _splice(1, F.lit("")))
+    reachable = keys.where(F.length("key") > _LONGEST_SHORT_WORD - MAX_EDITS)
+    return reachable.select(F.hash("key").alias("remnant"), "entry", "rank")
+
+
+def _is_within(edits: int) -> Column:
+    """Whether at most so many ``edits`` turn ``word`` into ``entry``."""
+    without_beginning = F.regexp_replace(F.concat_ws(" ", "word", "entry"), r"\A([^ ]*)([^ ]*+) \1", "$2 ")
+    difference = F.regexp_replace(without_beginning, r"\A([^ ]*?)([^ ]*+) ([^ ]*)\2\z", "$1 $3")
+    fits = difference.rlike(rf"(?s)\A(?:{'|'.join(_DIFFERENCES[edits])})\z")
+    # Cheaper tests settle most pairs. ``levenshtein`` knows no swaps and brings in any character, not only a-z.
+    close_without_swaps, only_letters = F.levenshtein("word", "entry", edits) >= 0, ~F.col("entry").rlike("[^a-z]")
+    # If an edit is a swap, either side has at most one character that the other lacks.
+    may_swap = (F.length(F.btrim("word", "entry")) <= 1) & (F.length(F.btrim("entry", "word")) <= 1)
+    return F.when(close_without_swaps, only_letters | fits).otherwise(may_swap & fits)
+
+
 def _long_matches(words: DataFrame, dictionary: DataFrame, edits: int) -> DataFrame:
     """Match long words exactly, in time linear in their length.
 

@@ -9,6 +9,8 @@ import pytest
 
 from lexmill.jobs import spelling as jobs
 from lexmill.operators import spelling
+from lexmill.plans.lookups import lookup
+from lexmill.plans.staging import stage
 from tests.support import assert_same_rows, read, word_vectors
 
 
@@ -46,11 +48,16 @@ def runs(text: str) -> list[str]:
     return ["".join(run) for _, run in groupby(text, str.isalpha)]
 
 
-def check_operators(spark, words, dictionary):
+def as_tables(spark, words, dictionary):
     word_rows = spark.createDataFrame([(word,) for word in words], "word string")
     entries = spark.createDataFrame(
         [(entry, rank) for rank, entry in enumerate(dictionary)], "word string, rank bigint"
     )
+    return word_rows, entries
+
+
+def check_operators(spark, words, dictionary):
+    word_rows, entries = as_tables(spark, words, dictionary)
     assert_same_rows(spelling.known_words(word_rows, entries), [(word,) for word in words if word in dictionary])
     assert_same_rows(spelling.candidates(word_rows, entries), all_candidates(words, dictionary))
     assert_same_rows(
@@ -68,6 +75,14 @@ def test_all_short_strings(spark, request, broadcast):
     check_operators(spark, SHORT_STRINGS, random.Random(broadcast).sample(SHORT_STRINGS, 100))
 
 
+@pytest.mark.parametrize("template, broadcast", [("{}aCb", True), ("b\n😁{}", True), ("aC{}b", False)])
+def test_all_short_strings_within_longer_words(spark, request, template, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    words = [template.format(part) for part in ["", *SHORT_STRINGS]]
+    check_operators(spark, words, [words[0], *random.Random(template).sample(words[1:], 40)])
+
+
 def test_the_check_of_long_pairs_agrees_on_short_strings():
     for word, entry in product(SHORT_STRINGS[::3], SHORT_STRINGS):
         assert word == entry or spelling.edits_between(word, entry) == fewest_edits(word, entry), (word, entry)
@@ -82,6 +97,45 @@ def test_words_on_both_sides_of_the_long_word_limit(spark):
     check_operators(spark, words, dictionary)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_null_empty_and_repeated_rows(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    # The misspellings are made up for this test.
+    words, entries = as_tables(spark, [None, "", "speling", "speling", "pselilng"], [None, "a", "spelling", "spelling"])
+    once, twice = [("", "a", 1)], [("speling", "spelling", 1), ("pselilng", "spelling", 2)]
+    assert_same_rows(spelling.candidates(words, entries), once + 2 * twice)
+    assert_same_rows(spelling.corrections(words, entries), once + twice)
+    assert_same_rows(spelling.candidates(words, entries.limit(0)), [])
+    assert_same_rows(spelling.corrections(words.limit(0), entries), [])
+
+    texts = spark.createDataFrame([(1, None), (None, ""), (2, "a speling?"), (2, "a speling?")], "id int, text string")
+    assert_same_rows(
+        spelling.correct_texts(texts, ["id"], "text", entries).drop("text"),
+        [(1, None, None), (None, "", 0), (2, "a spelling?", 1), (2, "a spelling?", 1)],
+    )
+
+
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """For each join that the operators make, the rows of its two sides. Large tables would shuffle them all."""
+    sizes = []
+
+    def counting(rows, table, *arguments):
+        sizes.append(rows.count() + stage(table).frame.count())
+        return lookup(rows, table, *arguments)
+
+    monkeypatch.setattr(spelling, "lookup", counting)
+    return sizes
+
+
+# Ten different letters leave 1 + 10 + 45 strings after up to two deletions. The misspellings are made up.
+@pytest.mark.parametrize("word, entry, most", [("bakcgroumd", "background", 2 * 56), ("a" * 28, "a" * 30, 2 * 3)])
+def test_a_longer_word_is_joined_once_per_distinct_remnant(spark, joined_rows, word, entry, most):
+    assert_same_rows(spelling.corrections(*as_tables(spark, [word], [entry])), [(word, entry, 2)])
+    assert max(joined_rows) <= most
+
+
 def test_question_jobs(spark, edge_dir):
     dictionary = list(word_vectors(edge_dir))
     questions = sorted(read(edge_dir, "questions"), key=lambda question: question["row_no"])
