correct_question_spelling: give the one-edit join only the keys it needs

Symptom: correct_question_spelling shuffled 548 MB for 28 MB of input, and still 152 MB once longer words were joined on deletions.
Evidence: The one-edit and the two-edit join each shuffled all 2.19 million dictionary remnants (30 MB), although only the 0.42 million that lack at most one letter can give a one-edit match.
Fix: The dictionary's remnants are generated for the number of edits that a join looks for. The smaller set keeps the measured size of the full one, so nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1365 -> 577 s, shuffle 7.58 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 285 MB; at 6 GB of input CPU 5940 -> 1890 s, shuffle 45.73 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 1267 -> 622 s, shuffle 7.58 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 285 MB.

@@ -99,11 +99,14 @@ def correct_texts(documents: DataFrame, ids: Sequence[str], text: str, dictionar
 
 @dataclass(frozen=True)
 class _EditIndex:
-    """A dictionary with its ``keys`` for short words and its ``remnants``. No word longer than ``reach`` can match."""
+    """A dictionary with its ``keys`` for short words, and its ``remnants`` for longer ones by the number of edits.
+
+    No word longer than ``reach`` can match any entry.
+    """
 
     dictionary: Measured
     keys: Measured
-    remnants: Measured
+    remnants: dict[int, Measured]
     reach: int
 
     @classmethod
@@ -114,9 +117,12 @@ class _EditIndex:
         keys = _entry_keys(short).where(F.length("key") <= _LONGEST_SHORT_WORD)
         if best_only:
             keys = keys.groupBy("key", "inserts").agg(F.min("rank").alias("rank"))
-        remnants = _entry_remnants(_spread(dictionary, "rank", 0, _LONGEST_KEYED_WORD + MAX_EDITS))
+        entries = _spread(dictionary, "rank", 0, _LONGEST_KEYED_WORD + MAX_EDITS)
+        far = measure(_entry_remnants(entries, 2))
+        # These are a subset, so the measured size bounds them too.
+        near = replace(far, frame=_entry_remnants(entries, 1))
         longest = dictionary.frame.agg(F.max(length)).first()[0] or 0
-        return cls(dictionary, stage(keys), measure(remnants), longest + MAX_EDITS)
+        return cls(dictionary, stage(keys), {1: near, 2: far}, longest + MAX_EDITS)
 
     def within_reach(self, words: DataFrame) -> Measured:
         """The distinct unknown words that are short enough to match."""
@@ -129,7 +135,7 @@ class _EditIndex:
         short = _spread(words, "word", 0, _LONGEST_SHORT_WORD)
         longer = _spread(words, "word", _LONGEST_SHORT_WORD + 1, _LONGEST_KEYED_WORD)
         exact = lookup(_word_keys(short, edits), self.keys, ["key", "inserts"])
-        checked = lookup(_word_remnants(longer, edits), self.remnants, "remnant").where(_is_within(edits))
+        checked = lookup(_word_remnants(longer, edits), self.remnants[edits], "remnant").where(_is_within(edits))
         found = exact.select("word", "rank").union(checked.select("word", "rank"))
         if self.reach > _LONGEST_KEYED_WORD:
             long_entries = self.dictionary.frame.where(length > _LONGEST_KEYED_WORD - MAX_EDITS)
@@ -221,11 +227,11 @@ def _word_remnants(words: DataFrame, edits: int) -> DataFrame:
     return keys.select(F.hash("key").alias("remnant"), "word")
 
 
-def _entry_remnants(dictionary: DataFrame) -> DataFrame:
-    """``entry``, ``rank`` and the hash of each ``remnant`` that lacks up to two of its letters a-z."""
+def _entry_remnants(dictionary: DataFrame, edits: int) -> DataFrame:
+    """``entry``, ``rank`` and the hash of each ``remnant`` that lacks at most ``edits`` of its letters a-z."""
     droppable = (F.col("at") > F.length("key")) | _character().between("a", "z") & _starts_run()
     keys = dictionary.select(F.col("word").alias("entry"), "rank", F.col("word").alias("key"), F.lit(1).alias("at"))
-    for _ in range(MAX_EDITS):
+    for _ in range(edits):
         keys = keys.withColumn("at", F.explode(F.sequence("at", F.length("key") + 1)))
         keys = keys.where(droppable).withColumn("key", _splice(1, F.lit("")))
     reachable = keys.where(F.length("key") > _LONGEST_SHORT_WORD - MAX_EDITS)

@@ -136,6 +136,14 @@ def test_a_longer_word_is_joined_once_per_distinct_remnant(spark, joined_rows, w
     assert max(joined_rows) <= most
 
 
+def test_the_search_for_one_edit_joins_no_remnants_of_two(spark, joined_rows):
+    # The misspelling is made up for this test.
+    texts, entries = as_tables(spark, ["bakcground?"], ["background"])
+    assert_same_rows(spelling.correct_texts(texts, [], "word", entries), [("bakcground?", "background?", 1)])
+    one_edit, two_edits = sorted(joined_rows)[-2:]
+    assert (one_edit, two_edits) == (2 * 11, 56)
+
+
 def test_question_jobs(spark, edge_dir):
     dictionary = list(word_vectors(edge_dir))
     questions = sorted(read(edge_dir, "questions"), key=lambda question: question["row_no"])
