spelling_candidates: meet the dictionary in one join instead of four

Symptom: spelling_candidates shuffled 362 MB for 28 MB of input, and still 115 MB once longer words were joined on deletions.
Evidence: Short and longer words each had a join per distance, although the two-edit join also meets every one-edit pair; the keys for short words, which grow with the dictionary, were broadcast on their own (15 MB).
Fix: All keys go through one join, and each pair that passes is labelled with its number of edits. The index is broadcast only if the whole of it is measured to be small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 980 -> 444 s, shuffle 4.98 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 287 MB; at 6 GB of input CPU 4392 -> 1498 s, shuffle 29.75 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 969 -> 484 s, shuffle 4.98 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 287 MB.

@@ -1,4 +1,4 @@
-"""Spelling correction as equi-joins between words and a ranked dictionary.
+"""Spelling correction as an equi-join between words and a ranked dictionary.
 
 An edit deletes a character, swaps two neighbours, or replaces one with or inserts a letter a-z.
 Trying all 26 letters would give over 100,000 strings per word. Instead both sides move towards a
@@ -7,9 +7,9 @@ common key. Short words have many near misses in a dictionary, so their keys are
 * a word deletes characters, swaps them, and blanks those that are to be replaced;
 * a dictionary entry blanks letters that were put in by replacing, and drops those that were inserted.
 
-Equal keys whose edits add up are always a true match, so that join yields no pairs to be thrown away.
-Longer words have too many such keys to shuffle. They meet entries on remnants, which are what is left of
-both after up to two deletions, and each pair is checked where it is joined.
+Equal keys whose edits add up are always a true match, but longer words have too many of them to shuffle.
+These meet entries on remnants, which are what is left of both after up to two deletions. Only the hash of
+a key or remnant is joined on, and each pair is checked where it is joined.
 
 Words must not hold spaces, because a space is the blank. A dictionary has ``word`` and a unique ``rank``.
 """
@@ -68,8 +68,7 @@ def unknown_words(words: DataFrame, dictionary: DataFrame | Measured) -> DataFra
 def candidates(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
     """Every ``candidate`` one or two ``edits`` away from each distinct ``word`` outside the dictionary."""
     index = _EditIndex.build(dictionary, best_only=False)
-    unknown = index.within_reach(words)
-    found = index.matches(unknown, 1).unionByName(index.matches(unknown, 2))
+    found = index.matches(index.within_reach(words), [1, 2])
     return index.name_entries(found.groupBy("word", "rank").agg(F.min("edits").alias("edits")), "candidate")
 
 
@@ -78,7 +77,7 @@ def corrections(words: DataFrame, dictionary: DataFrame | Measured) -> DataFrame
     index = _EditIndex.build(dictionary, best_only=True)
 
     def best(unsolved: Measured, edits: int) -> DataFrame:
-        return index.matches(unsolved, edits).groupBy("word", "edits").agg(F.min("rank").alias("rank"))
+        return index.matches(unsolved, [edits]).groupBy("word", "edits").agg(F.min("rank").alias("rank"))
 
     unknown = index.within_reach(words)
     near = stage(best(unknown, 1))
@@ -99,48 +98,53 @@ def correct_texts(documents: DataFrame, ids: Sequence[str], text: str, dictionar
 
 @dataclass(frozen=True)
 class _EditIndex:
-    """A dictionary with its ``keys`` for short words, and its ``remnants`` for longer ones by the number of edits.
+    """A dictionary with the hashed ``keys`` and remnants of its entries, by the number of edits that they serve.
 
     No word longer than ``reach`` can match any entry.
     """
 
     dictionary: Measured
-    keys: Measured
-    remnants: dict[int, Measured]
+    keys: dict[int, Measured]
     reach: int
 
     @classmethod
     def build(cls, dictionary: DataFrame | Measured, best_only: bool) -> "_EditIndex":
-        """With ``best_only``, a key keeps only its top-ranked entry, so that its join multiplies nothing."""
+        """With ``best_only``, an exact key keeps only its top-ranked entry, so that it multiplies no rows."""
         dictionary, length = stage(dictionary), F.length("word")
         short = _spread(dictionary, "rank", 0, _LONGEST_SHORT_WORD + MAX_EDITS)
         keys = _entry_keys(short).where(F.length("key") <= _LONGEST_SHORT_WORD)
         if best_only:
-            keys = keys.groupBy("key", "inserts").agg(F.min("rank").alias("rank"))
+            best = F.min_by("entry", "rank").alias("entry"), F.min("rank").alias("rank")
+            keys = keys.groupBy("key", "inserts").agg(*best)
+        exact = stage(keys.select(F.hash("key", "inserts").alias("hash"), "entry", "rank"))
+
         entries = _spread(dictionary, "rank", 0, _LONGEST_KEYED_WORD + MAX_EDITS)
-        far = measure(_entry_remnants(entries, 2))
-        # These are a subset, so the measured size bounds them too.
-        near = replace(far, frame=_entry_remnants(entries, 1))
+        remnants = measure(_entry_remnants(entries, MAX_EDITS))
+        # Every part grows with the dictionary, so none is broadcast unless the whole index is small.
+        rows, size = exact.rows + remnants.rows, exact.bytes + remnants.bytes
+        by_edits = {n: Measured(exact.frame.unionByName(_entry_remnants(entries, n)), rows, size) for n in (1, 2)}
         longest = dictionary.frame.agg(F.max(length)).first()[0] or 0
-        return cls(dictionary, stage(keys), {1: near, 2: far}, longest + MAX_EDITS)
+        return cls(dictionary, by_edits, longest + MAX_EDITS)
 
     def within_reach(self, words: DataFrame) -> Measured:
         """The distinct unknown words that are short enough to match."""
         distinct = words.select("word").where(F.length("word") <= self.reach).distinct()
         return stage(unknown_words(distinct, self.dictionary))
 
-    def matches(self, words: Measured, edits: int) -> DataFrame:
-        """``word``, the ``rank`` of an entry that so many ``edits`` reach, once or more."""
-        length = F.length("word")
+    def matches(self, words: Measured, edits: list[int]) -> DataFrame:
+        """``word``, an entry's ``rank`` and one of these numbers of ``edits`` that reaches it, once or more."""
+        length, fewest, most = F.length("word"), min(edits), max(edits)
         short = _spread(words, "word", 0, _LONGEST_SHORT_WORD)
         longer = _spread(words, "word", _LONGEST_SHORT_WORD + 1, _LONGEST_KEYED_WORD)
-        exact = lookup(_word_keys(short, edits), self.keys, ["key", "inserts"])
-        checked = lookup(_word_remnants(longer, edits), self.remnants[edits], "remnant").where(_is_within(edits))
-        found = exact.select("word", "rank").union(checked.select("word", "rank"))
+        exact = [_word_keys(short, n).select(F.hash("key", "inserts").alias("hash"), "word") for n in edits]
+        # Short words have few keys but many matches. Sharing one join spreads them over all of its tasks.
+        keys = reduce(DataFrame.unionByName, [*exact, _word_remnants(longer, most)])
+        pairs = lookup(keys, self.keys[most], "hash").where(_is_within(most))
+        found = pairs.select("word", "rank", F.when(_is_within(fewest), fewest).otherwise(most).alias("edits"))
         if self.reach > _LONGEST_KEYED_WORD:
             long_entries = self.dictionary.frame.where(length > _LONGEST_KEYED_WORD - MAX_EDITS)
             found = found.union(_long_matches(words.frame.where(length > _LONGEST_KEYED_WORD), long_entries, edits))
-        return found.withColumn("edits", F.lit(edits))
+        return found
 
     def name_entries(self, matches: DataFrame, name: str) -> DataFrame:
         entries = self.dictionary.select("rank", F.col("word").alias(name))
@@ -188,11 +192,13 @@ def _entry_keys(dictionary: DataFrame) -> DataFrame:
         return choices.select(
             _splice(1, F.col("filler")).alias("key"),
             (F.col("inserts") + F.col("dropped")).alias("inserts"),
+            "entry",
             "rank",
             "at",
         )
 
-    levels = [dictionary.select(F.col("word").alias("key"), F.lit(0).alias("inserts"), "rank", F.lit(1).alias("at"))]
+    entries = dictionary.select(F.col("word").alias("entry"), "rank")
+    levels = [entries.withColumns({"key": F.col("entry"), "inserts": F.lit(0), "at": F.lit(1)})]
     for _ in range(MAX_EDITS):
         levels.append(undo(levels[-1]))
     return reduce(DataFrame.unionByName, levels).drop("at")
@@ -209,7 +215,7 @@ def _starts_run() -> Column:
 
 
 def _word_remnants(words: DataFrame, edits: int) -> DataFrame:
-    """``word`` and the hash of each ``remnant`` that it may share with an entry at most so many ``edits`` away.
+    """``word`` and the ``hash`` of each remnant that it may share with an entry at most so many ``edits`` away.
 
     A replaced or swapped letter is left out on both sides. But an entry leaves out only a-z, so the word makes
     any swap of two other characters itself.
@@ -224,18 +230,18 @@ def _word_remnants(words: DataFrame, edits: int) -> DataFrame:
     for _ in range(edits):
         keys = keys.withColumn("last", F.col("at")).withColumn("at", F.explode(positions))
         keys = keys.withColumn("key", F.explode(F.array(deleted, swapped))).where(F.isnotnull("key"))
-    return keys.select(F.hash("key").alias("remnant"), "word")
+    return keys.select(F.hash("key").alias("hash"), "word")
 
 
 def _entry_remnants(dictionary: DataFrame, edits: int) -> DataFrame:
-    """``entry``, ``rank`` and the hash of each ``remnant`` that lacks at most ``edits`` of its letters a-z."""
+    """``entry``, ``rank`` and the ``hash`` of each remnant that lacks at most ``edits`` of its letters a-z."""
     droppable = (F.col("at") > F.length("key")) | _character().between("a", "z") & _starts_run()
     keys = dictionary.select(F.col("word").alias("entry"), "rank", F.col("word").alias("key"), F.lit(1).alias("at"))
     for _ in range(edits):
         keys = keys.withColumn("at", F.explode(F.sequence("at", F.length("key") + 1)))
         keys = keys.where(droppable).withColumn("key", _splice(1, F.lit("")))
     reachable = keys.where(F.length("key") > _LONGEST_SHORT_WORD - MAX_EDITS)
-    return reachable.select(F.hash("key").alias("remnant"), "entry", "rank")
+    return reachable.select(F.hash("key").alias("hash"), "entry", "rank")
 
 
 def _is_within(edits: int) -> Column:
@@ -250,7 +256,7 @@ def _is_within(edits: int) -> Column:
     return F.when(close_without_swaps, only_letters | fits).otherwise(may_swap & fits)
 
 
-def _long_matches(words: DataFrame, dictionary: DataFrame, edits: int) -> DataFrame:
+def _long_matches(words: DataFrame, dictionary: DataFrame, edits: list[int]) -> DataFrame:
     """Match long words exactly, in time linear in their length.
 
     An entry is cut into three pieces with a gap between them. Two edits leave one piece whole and move
@@ -268,7 +274,8 @@ def _long_matches(words: DataFrame, dictionary: DataFrame, edits: int) -> DataFr
     guesses = words.withColumn("length", F.explode(F.transform(nearby, lambda change: F.length("word") + change)))
     shifted = pieces(guesses.withColumn("shift", F.explode(nearby)), "word", F.col("shift"))
     pairs = lookup(shifted, pieces(entries, "entry", F.lit(0)), ["length", "third", "piece"])
-    return pairs.select("word", "entry", "rank").distinct().where(_count_edits("word", "entry") == edits).drop("entry")
+    counted = pairs.select("word", "entry", "rank").distinct().withColumn("edits", _count_edits("word", "entry"))
+    return counted.where(F.col("edits").isin(edits)).drop("entry")
 
 
 @F.arrow_udf(IntegerType())

@@ -1,6 +1,7 @@
 """The spelling join against trying every edit."""
 
 import random
+import re
 import string
 from collections import Counter
 from itertools import groupby, product
@@ -9,9 +10,9 @@ import pytest
 
 from lexmill.jobs import spelling as jobs
 from lexmill.operators import spelling
-from lexmill.plans.lookups import lookup
+from lexmill.plans.lookups import BROADCAST_SETTING, lookup
 from lexmill.plans.staging import stage
-from tests.support import assert_same_rows, read, word_vectors
+from tests.support import assert_same_rows, plan_of, read, settings, word_vectors
 
 
 def neighbours(word: str, letters) -> set[str]:
@@ -144,6 +145,21 @@ def test_the_search_for_one_edit_joins_no_remnants_of_two(spark, joined_rows):
     assert (one_edit, two_edits) == (2 * 11, 56)
 
 
+def test_candidates_at_both_distances_come_from_one_join(spark, joined_rows):
+    # The misspelling is made up for this test.
+    found = spelling.candidates(*as_tables(spark, ["bakcground"], ["background", "backgrounds"]))
+    assert_same_rows(found, [("bakcground", "background", 1), ("bakcground", "backgrounds", 2)])
+    # The other joins hold no more than the three words and the two pairs.
+    assert [rows for rows in joined_rows if rows > 4] == [56 + 56 + 67]
+
+
+def test_short_and_longer_words_share_one_join_of_a_large_index(spark):
+    words, entries = as_tables(spark, ["an", "backgrounds"], ["a", "background"])
+    with settings(spark, {BROADCAST_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(spelling.candidates(words, entries))
+    assert re.findall(r"(\w+)Join \[(\w+).*Inner", plan) == [("BroadcastHash", "rank"), ("SortMerge", "hash")]
+
+
 def test_question_jobs(spark, edge_dir):
     dictionary = list(word_vectors(edge_dir))
     questions = sorted(read(edge_dir, "questions"), key=lambda question: question["row_no"])
